@@ -1,0 +1,17 @@
+"""The periods that the ready-made queries work on. The jobs themselves take any period."""
+
+from datetime import date
+
+from bureaumill.operators.window import MonthWindow
+
+# Year and month of the monthly run.
+MONTHLY_RUN = (2024, 2)
+# First year and month, then last year and month, of the history that the tables should hold.
+HISTORY = (2021, 1, 2024, 9)
+# The year whose scores later months are compared with.
+SCORE_BASELINE_YEAR = 2021
+# Models learn from the time before this day, and are tested on the time from it on.
+MODEL_TEST_FROM = date(2024, 1, 1)
+
+MONTHLY_WINDOW = MonthWindow.of(*MONTHLY_RUN)
+HISTORY_WINDOW = MonthWindow.of(*HISTORY)
