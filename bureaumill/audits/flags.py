@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.functions.months import file_month
-from bureaumill.layouts.profiles import RAW
+from bureaumill.layouts.profiles import HEADER, RAW
 from bureaumill.operators.match_flags import split_flag_list
+from bureaumill.plans.summaries import match_flag, stored_rows
+from bureaumill.sources.warehouse import Warehouse
+
+
+def stored_flag_links(warehouse: Warehouse) -> DataFrame:
+    """:func:`flag_links` for the raw tables under a target."""
+    stored_flags = stored_rows(warehouse, list(warehouse.profile.tables), match_flag)
+    return flag_links(warehouse.table(HEADER).read(), stored_flags)
 
 
 def flag_links(header: DataFrame, stored_flags: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ class Clustering:
         if not count:
             return cls(origin, origin, [origin])
         points = borrowers.select(array_to_vector(F.array(*_scaled(means, deviations))).alias("features"))
-        model = KMeans(k=clusters, maxIter=100, tol=0.01, seed=0).fit(points)
+        # The default block solver fails when there are fewer distinct points than clusters.
+        model = KMeans(k=clusters, maxIter=100, tol=0.01, seed=0, solver="row").fit(points)
         # Sorted by score, so that a label means much the same from one fit to the next.
         return cls(means, deviations, sorted(centre.tolist() for centre in model.clusterCenters()))
 

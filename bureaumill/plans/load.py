@@ -6,6 +6,7 @@ any process that knows the target and the run id.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Collection, Iterable, Sequence
@@ -31,6 +32,8 @@ from bureaumill.sources.scratch import checkpoint
 from bureaumill.sources.stored_table import Entry, Step
 from bureaumill.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 RUNS = "runs"
 
 
@@ -107,6 +110,7 @@ class Load:
             return Entry(step, table.write(rows), replaced)
 
         if names:
+            _log.info("run %s, attempt %d: building %s", self.run_id, step.attempt, names)
             build_tables(self.deliveries(), self.warehouse, names, write)
         return names
 

@@ -36,8 +36,10 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
         F.from_json("value", schema, _JSON_OPTIONS).alias("row"),
     )
     fits_schema = F.isnotnull("row") & F.isnull(f"row.{_UNPARSED}")
+    # Spark's parsers stop after the first value, and would drop the second of two glued lines.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "line", F.lit(",0]"))).eqNullSafe(2)
     status = (
-        F.when(~fits_schema & F.try_parse_json("line").isNull(), MALFORMED)
+        F.when(~is_one_value | (~fits_schema & F.try_parse_json("line").isNull()), MALFORMED)
         .when(F.isnull("row.file_date"), UNDATED)
         .otherwise(LOADED)
     )

@@ -1,12 +1,14 @@
 """The input tables and their declared schemas."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
 from bureaumill.sources.files import Folder
-from bureaumill.sources.stored_table import MANIFEST, StoredTable
+from bureaumill.sources.stored_table import DATA, MANIFEST, StoredTable
 
 # One delivery of a report: the five columns that parsing reads.
 DELIVERY_SCHEMA = StructType(
@@ -51,9 +53,14 @@ def input_path(data_dir: str, name: str = "raw_reports") -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at a path, under the declared schema of the named input table."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of a data folder, under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """One input table of a data folder."""
+    return read_table(spark, input_path(data_dir, name), name)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +74,19 @@ def read_source(spark: SparkSession, source: str, files: Sequence[str] | None =
     A ``file_month`` partition column is kept, so that a month filter can skip folders. ``files``
     restricts the read to files seen earlier, which hides deliveries that have landed since.
     """
-    folder = Folder(spark, source)
     reader = spark.read.schema(DELIVERY_SCHEMA)
-    if files and folder.is_folder():
-        return reader.option("basePath", source).parquet(*files)
-    if folder.is_folder(MANIFEST):
+    if Folder(spark, source).is_folder(MANIFEST):
         deliveries = StoredTable(spark, source, DELIVERY_SCHEMA).read()
+        source = f"{source}/{DATA}"
     else:
         deliveries = reader.parquet(source)
-    return deliveries.limit(0) if files == [] else deliveries
+    if files is None or set(files) == set(deliveries.inputFiles()):
+        return deliveries
+    if not files:
+        return deliveries.limit(0)
+    return reader.option("basePath", source).parquet(*map(_literal_path, files))
+
+
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path in which nothing is encoded, and nothing acts as a wildcard."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

@@ -15,6 +15,7 @@ Appends may run at the same time; a partition must have only one job rewriting i
 
 import hashlib
 import json
+import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -24,6 +25,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from bureaumill.sources.files import Folder, FreshFolder
 
+_log = logging.getLogger(__name__)
+
 DATA = "data"
 MANIFEST = "manifest"
 
@@ -143,6 +146,7 @@ class StoredTable:
     def record(self, entry: Entry) -> None:
         """Record a step as finished, which makes its rows visible all at once."""
         self._root.create_text(f"{MANIFEST}/{entry.step.file_name}", json.dumps(asdict(entry)))
+        _log.info("run %s finished %s", entry.step.run_id, self.path)
 
     def unused_folders(self) -> list[str]:
         """The paths of replaced rows and of unfinished writes, those still running included."""

@@ -40,6 +40,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _files()
+
+
 def statement(name: str) -> str:
     """The statement of that name as a single self-contained SELECT."""
     return complete(_files()[name].read_text())

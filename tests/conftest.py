@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from bureaumill.session import session_builder
+from tests.builders import write_data_folder
+from tests.damaged_data import write_damaged_data
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +41,18 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_dir(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def damaged_dir(spark, tiny_dir, tmp_path_factory) -> str:
+    return write_damaged_data(tiny_dir, tmp_path_factory.mktemp("damaged"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def target(tmp_path) -> str:
+    return str(tmp_path / "target")
