@@ -9,26 +9,13 @@ from pyspark.sql import functions as F
 
 from bureaumill.analytics.features import first_score
 from bureaumill.functions.text import is_blank, strip
-from bureaumill.layouts.header import header_field
 from bureaumill.layouts.profiles import TYPED
 from bureaumill.layouts.tables import SegmentTable
-from bureaumill.operators.hits import explode_hits
-from bureaumill.operators.markers import has_hit
-from bureaumill.operators.ordering import report_position, reports_in_ranges
-from bureaumill.operators.reports import (
-    PARTNER,
-    body,
-    latest_reports,
-    of_latest,
-    partner_reports,
-)
-from bureaumill.operators.segments import (
-    field_value,
-    is_kept,
-    typed_fields,
-    with_first_typed,
-    with_typed_arrays,
-)
+from bureaumill.operators.hits import hit_rows, report_hits, with_hits
+from bureaumill.operators.ordering import first_position, ordered_reports
+from bureaumill.operators.reports import PARTNER, header_value, of_partners, only_reports
+from bureaumill.operators.segments import typed_array, typed_fields, with_first_typed
+from bureaumill.operators.ties import COMPACT_ORDER, comparable_reports, latest_per, of_latest
 from bureaumill.operators.timeline import join_as_of, with_trailing_count
 from bureaumill.operators.verdicts import by_table
 from bureaumill.sources.scratch import checkpoint
@@ -47,28 +34,35 @@ _RECORD_FIELDS = {
 
 
 def latest_profiles(deliveries: DataFrame) -> DataFrame:
-    """One record per partner, taken from its latest report alone. Only that report is parsed."""
-    latest = latest_reports(deliveries, n_reports=F.count("*"), first_file_date=F.min("file_date"))
-    segments = with_typed_arrays(
-        latest,
-        CA=["province", "postal_code"],
-        ES=["employer", "monthly_salary"],
-        BS=["product_score"],
+    """One record per partner, taken from its latest report alone."""
+    described = comparable_reports(of_partners(deliveries)).select(
+        *COMPACT_ORDER,
+        strip(header_value("last_name")).alias("last_name"),
+        strip(header_value("first_name")).alias("first_name"),
+        header_value("subjects_birth_age_date").alias("birth_date"),
+        report_hits(["CA", "ES", "BS"]),
     )
-    address, job = F.get("CA", 0), F.get("ES", 0)
-    return segments.select(
+    latest = latest_per(
+        described, PARTNER, n_reports=F.count("*"), first_file_date=F.min("file_date")
+    ).withColumns(
+        {
+            "address": F.get(typed_array("CA", "province", "postal_code"), 0),
+            "job": F.get(typed_array("ES", "employer", "monthly_salary"), 0),
+        }
+    )
+    return latest.select(
         PARTNER,
         "n_reports",
         "first_file_date",
         "id",
         "file_date",
-        strip(header_field("last_name").text(body())).alias("last_name"),
-        strip(header_field("first_name").text(body())).alias("first_name"),
-        header_field("subjects_birth_age_date").value(body()).alias("birth_date"),
-        strip(address["province"]).alias("province"),
-        strip(address["postal_code"]).alias("postal_code"),
-        strip(job["employer"]).alias("employer"),
-        job["monthly_salary"].alias("monthly_salary"),
+        "last_name",
+        "first_name",
+        "birth_date",
+        strip("address.province").alias("province"),
+        strip("address.postal_code").alias("postal_code"),
+        strip("job.employer").alias("employer"),
+        "job.monthly_salary",
         first_score(),
     )
 
@@ -78,7 +72,7 @@ def address_periods(deliveries: DataFrame) -> DataFrame:
     names = ("street_number", "street", "postal_code")
     address = F.struct(*(strip(field).alias(name) for field, name in zip(ADDRESS_FIELDS, names)))
     daily = (
-        with_first_typed(partner_reports(deliveries), "CA", ADDRESS_FIELDS)
+        with_first_typed(comparable_reports(of_partners(deliveries)), "CA", *ADDRESS_FIELDS)
         .groupBy(PARTNER, "file_date")
         .agg(of_latest(address).alias("address"))
     )
@@ -98,7 +92,7 @@ def address_periods(deliveries: DataFrame) -> DataFrame:
 def merged_inquiries(deliveries: DataFrame) -> DataFrame:
     """Each inquiry once per partner, with the partner's inquiries in the 30 days up to it."""
     inquiries = typed_fields(
-        partner_reports(deliveries),
+        only_reports(of_partners(deliveries)),
         "inquries",
         ["date_inquiry", "member_number"],
         keep=[PARTNER, "id", "file_date"],
@@ -115,10 +109,10 @@ def merged_inquiries(deliveries: DataFrame) -> DataFrame:
 def public_records(deliveries: DataFrame) -> DataFrame:
     """Each bankruptcy, collection, judgment and garnishment once, in its latest reported state."""
     codes = TYPED.codes(_RECORD_FIELDS)
-    reports = reports_in_ranges(deliveries.where(F.isnotnull(PARTNER)))
-    placed = reports.where(has_hit(body(), codes)).withColumn("position", report_position())
+    found = with_hits(ordered_reports(of_partners(deliveries)), codes)
+    placed = found.withColumn("position", first_position(F.size("hits")))
     record = by_table((TYPED.tables[name] for name in _RECORD_FIELDS), _public_record)
-    records = explode_hits(placed, codes, keep=[PARTNER, "file_date", "position"]).select(
+    records = hit_rows(placed, codes, keep=[PARTNER, "file_date", "position"]).select(
         "*", F.inline(record)
     )
     state = F.max_by(F.struct("amount", "closed_month"), F.col("position") + F.col("order_in_segment"))
@@ -133,10 +127,9 @@ def public_records(deliveries: DataFrame) -> DataFrame:
 
 def applications_with_report(applications: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each application with its partner's newest report of the last 90 days, and that one's score."""
-    daily_reports = latest_reports(deliveries, per_day=True, n_reports=F.count("*"))
-    daily = with_typed_arrays(daily_reports, BS=["product_score"]).select(
-        PARTNER, "file_date", "n_reports", "id", first_score()
-    )
+    found = comparable_reports(of_partners(deliveries)).select("*", report_hits(["BS"]))
+    scored = found.select(*COMPACT_ORDER, first_score())
+    daily = latest_per(scored, PARTNER, "file_date", n_reports=F.count("*"))
     return join_as_of(applications, daily, PARTNER, "applied_on", MAX_REPORT_AGE_DAYS).select(
         "application_id",
         F.col("latest.id").alias("report_id"),
@@ -151,13 +144,13 @@ def _first_and_last_seen() -> tuple[Column, Column]:
     return F.min("file_date").alias("first_seen"), F.max("file_date").alias("last_seen")
 
 
-def _public_record(table: SegmentTable) -> Column:
+def _public_record(table: SegmentTable, hit: Column) -> Column:
     """An array with a kept hit's record under common field names; null for a rejected hit."""
-    opened, number, amount, closed = (field_value(table, name) for name in _RECORD_FIELDS[table.name])
+    opened, number, amount, closed = (table.value(name, hit) for name in _RECORD_FIELDS[table.name])
     record = F.struct(
         F.when(~is_blank(opened), opened).alias("opened_month"),
         strip(number).alias("reference_no"),
         amount.alias("amount"),
         F.when(~is_blank(closed), closed).alias("closed_month"),
     )
-    return F.when(is_kept(table), F.array(record))
+    return F.when(table.keeps(hit), F.array(record))

@@ -5,41 +5,38 @@ from pyspark.sql import functions as F
 
 from bureaumill.functions.arrays import array_sum
 from bureaumill.functions.convert import to_digit
-from bureaumill.operators.segments import with_typed_arrays
+from bureaumill.operators.segments import typed_array
 
+FEATURE_CODES = ("TC", "IQ", "CO", "BP", "BS")
 REVOLVING = "R"
 RECENT_INQUIRY_DAYS = 90
 
 
 def first_score() -> Column:
-    """A report's score: that of its first kept score segment, from the typed array ``BS``."""
-    return F.get("BS", 0)["product_score"].alias("score")
-
-
-def credit_features(reports: DataFrame, *keep: str) -> DataFrame:
-    """The ``keep`` columns and each report's trades, inquiries, public records and score in brief."""
-    segments = with_typed_arrays(
-        reports,
-        TC=["type_code", "rate_code", "high_credit", "terms", "balance", "past_due"],
-        IQ=["date_inquiry"],
-        CO=["balance"],
-        BP=["date_filed"],
-        BS=["product_score"],
+    """A report's score: that of the first kept score segment among its ``hits``."""
+    return F.get(typed_array("BS", "product_score"), 0)["product_score"].alias("score")
+
+
+def credit_features(found: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and each report in brief, from its ``hits`` of :data:`FEATURE_CODES`."""
+    trade_fields = ("type_code", "rate_code", "high_credit", "terms", "balance", "past_due")
+    segments = found.withColumns(
+        {"trades": typed_array("TC", *trade_fields), "collections": typed_array("CO", "balance")}
     )
-    revolving = F.filter("TC", _has_revolving_limit)
+    revolving = F.filter("trades", _has_revolving_limit)
     utilization = F.try_divide(array_sum(revolving["balance"]), array_sum(revolving["high_credit"]))
     return segments.select(
         *keep,
-        _count("TC").alias("n_trades"),
-        array_sum(F.col("TC.balance")).alias("total_balance"),
-        array_sum(F.col("TC.past_due")).alias("total_past_due"),
-        array_sum(F.col("TC.terms")).alias("monthly_payments"),
+        _count("trades").alias("n_trades"),
+        array_sum(F.col("trades.balance")).alias("total_balance"),
+        array_sum(F.col("trades.past_due")).alias("total_past_due"),
+        array_sum(F.col("trades.terms")).alias("monthly_payments"),
         utilization.alias("revolving_utilization"),
-        F.array_max(F.transform("TC.rate_code", to_digit)).alias("worst_rate"),
-        _count(F.filter("IQ", _is_recent)).alias("n_inquiries_90d"),
-        _count("CO").alias("n_collections"),
-        array_sum(F.col("CO.balance")).alias("collection_balance"),
-        _count("BP").alias("n_bankruptcies"),
+        F.array_max(F.transform("trades.rate_code", to_digit)).alias("worst_rate"),
+        _count(F.filter(typed_array("IQ", "date_inquiry"), _is_recent)).alias("n_inquiries_90d"),
+        _count("collections").alias("n_collections"),
+        array_sum(F.col("collections.balance")).alias("collection_balance"),
+        _count(typed_array("BP", "date_filed")).alias("n_bankruptcies"),
         first_score(),
     )
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from bureaumill.analytics.customers import ADDRESS_FIELDS
 from bureaumill.functions.text import matches, strip
-from bureaumill.layouts.header import header_field
 from bureaumill.operators.graph import connected_nodes, nearest_sources
-from bureaumill.operators.reports import PARTNER, body, only_reports
+from bureaumill.operators.reports import PARTNER, header_value, only_reports
 from bureaumill.operators.segments import typed_fields
 from bureaumill.sources.scratch import checkpoint
 
@@ -19,9 +18,8 @@ MAX_ALERT_HOPS = 5
 
 def cluster_identities(deliveries: DataFrame) -> DataFrame:
     """Each report id with its cluster: the ids chained to it by identity number, or name and birth."""
-    bodies = only_reports(deliveries).select("id", PARTNER, body().alias("mfile"))
     identities = F.array_compact(F.array(_identity_number(), _name_and_birth()))
-    headers = checkpoint(bodies.select("id", PARTNER, identities.alias("identities")))
+    headers = checkpoint(only_reports(deliveries).select("id", PARTNER, identities.alias("identities")))
     links = headers.select(F.col("id").alias("node"), F.explode("identities").alias("link"))
 
     components = connected_nodes(links).withColumnRenamed("node", "id")
@@ -43,21 +41,21 @@ def alert_distances(deliveries: DataFrame, max_hops: int = MAX_ALERT_HOPS) -> Da
     addresses = typed_fields(reports, "address", ADDRESS_FIELDS, keep=["id"])
     address = _joint_key(*(strip(name) for name in ADDRESS_FIELDS))
     links = checkpoint(addresses.select(node, address.alias("link")).distinct()).dropna()
-    alerted = reports.where(header_field("alert_indicator_flag").text(body()) == ALERT).select(node)
+    alerted = reports.where(header_value("alert_indicator_flag") == ALERT).select(node)
     return nearest_sources(links, alerted, max_hops).toDF("id", "hops", "nearest_alert_id")
 
 
 def _identity_number() -> Column:
-    number = header_field("subjects_sin").text(F.col("mfile"))
+    number = header_value("subjects_sin")
     return F.when(matches(number, "(?!0{9})[0-9]{9}"), number)
 
 
 def _name_and_birth() -> Column:
     names = (
-        F.translate(strip(header_field(name).text(F.col("mfile"))), ascii_lowercase, ascii_uppercase)
+        F.translate(strip(header_value(name)), ascii_lowercase, ascii_uppercase)
         for name in ("last_name", "first_name")
     )
-    birth = header_field("subjects_birth_age_date").value(F.col("mfile"))
+    birth = header_value("subjects_birth_age_date")
     return _joint_key(*names, birth.cast("string"))
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from bureaumill.functions.text import is_blank, strip
 from bureaumill.operators.graph import top_ancestors
-from bureaumill.operators.reports import PARTNER, latest_reports, partner_reports
-from bureaumill.operators.segments import typed_fields
+from bureaumill.operators.reports import PARTNER, of_partners, only_reports
+from bureaumill.operators.segments import typed_fields, typed_hit_fields
+from bureaumill.operators.ties import latest_hits
 
 # The standard error of the estimated partner counts.
 REACH_ERROR = 0.02
@@ -18,9 +19,8 @@ def group_exposure(members: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.col("member_number").alias("node"), F.col("parent_member_number").alias("parent")
     )
     groups = top_ancestors(owners).toDF("member_number", "group_member_number")
-    trades = typed_fields(
-        latest_reports(deliveries), "trade_check", ["member_number", "balance"], keep=[PARTNER]
-    )
+    latest = latest_hits(deliveries, ["TC"])
+    trades = typed_hit_fields(latest, "trade_check", ["member_number", "balance"], keep=[PARTNER])
     exposure = (
         trades.withColumn("member_number", strip("member_number"))
         .join(groups, "member_number")
@@ -41,7 +41,7 @@ def member_reach(deliveries: DataFrame) -> DataFrame:
     The estimate depends only on the set of partners, not on repeats or the order of rows.
     """
     inquiries = typed_fields(
-        partner_reports(deliveries), "inquries", ["member_number"], keep=[PARTNER, "file_date"]
+        only_reports(of_partners(deliveries)), "inquries", ["member_number"], keep=[PARTNER, "file_date"]
     )
     periods = F.array(F.col("file_date").cast("string").substr(1, 4), F.lit("all"))
     return (

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from bureaumill.functions.convert import to_digit
 from bureaumill.functions.months import file_month
 from bureaumill.functions.text import strip
-from bureaumill.operators.ordering import report_position, reports_in_ranges
-from bureaumill.operators.reports import PARTNER, only_reports
-from bureaumill.operators.segments import typed_fields
+from bureaumill.layouts.segments import codes_of
+from bureaumill.operators.hits import with_hits
+from bureaumill.operators.ordering import first_position, ordered_reports
+from bureaumill.operators.reports import PARTNER, of_partners, only_reports
+from bureaumill.operators.segments import typed_fields, typed_hit_fields
 
 # Revolving, instalment, open and mortgage accounts.
 ACCOUNT_TYPES = ("R", "I", "O", "M")
@@ -59,9 +61,9 @@ def balance_quantiles(deliveries: DataFrame) -> DataFrame:
 def roll_rates(deliveries: DataFrame) -> DataFrame:
     """How often accounts move from one payment rating to another between monthly observations."""
     account = (PARTNER, "member_number", "account_number")
-    reports = reports_in_ranges(deliveries.where(F.isnotnull(PARTNER)))
-    trades = typed_fields(
-        reports.withColumn("position", report_position()),
+    found = with_hits(ordered_reports(of_partners(deliveries)), codes_of("trade_check"))
+    trades = typed_hit_fields(
+        found.withColumn("position", first_position(F.size("hits"))),
         "trade_check",
         ["member_number", "account_number", "rate_code", "balance"],
         keep=[PARTNER, "file_date", "position"],

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bureaumill.analytics import customers, links, members, portfolio, scores
-from bureaumill.analytics.features import credit_features
+from bureaumill.analytics.features import FEATURE_CODES, credit_features
+from bureaumill.operators.hits import report_hits
 from bureaumill.operators.reports import PARTNER, only_reports
 from bureaumill.schedule import SCORE_BASELINE_YEAR
 from bureaumill.sources.inputs import read_deliveries, read_input
@@ -11,8 +12,8 @@ from bureaumill.sources.inputs import read_deliveries, read_input
 
 def report_credit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One underwriting row per report: trades, inquiries, collections, bankruptcies and score."""
-    reports = only_reports(read_deliveries(spark, data_dir))
-    return credit_features(reports, "id", "file_date", PARTNER)
+    found = only_reports(read_deliveries(spark, data_dir)).select("*", report_hits(FEATURE_CODES))
+    return credit_features(found, "id", "file_date", PARTNER)
 
 
 def partner_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bureaumill.functions.months import file_month
-from bureaumill.operators.reports import PARTNER, of_latest, only_reports
+from bureaumill.operators.reports import PARTNER, of_partners, only_reports
 from bureaumill.operators.segments import with_first_typed
+from bureaumill.operators.ties import comparable_reports, of_latest
 
 BAND_WIDTH = 50
 # The stability index pools all scores below the second band, and all from the last band on.
@@ -14,16 +15,16 @@ STABILITY_BANDS = range(300, 851, BAND_WIDTH)
 _SMOOTHING = 0.5
 
 
-def scored_reports(deliveries: DataFrame) -> DataFrame:
+def with_score(reports: DataFrame) -> DataFrame:
     """The reports that have a score, with that ``score``."""
-    scored = with_first_typed(only_reports(deliveries), "BS", ["product_score"])
+    scored = with_first_typed(reports, "BS", "product_score")
     return scored.withColumnRenamed("product_score", "score")
 
 
 def band_migration(deliveries: DataFrame) -> DataFrame:
     """How partners move between score bands from one scored day to the next."""
     daily = (
-        scored_reports(deliveries.where(F.isnotnull(PARTNER)))
+        with_score(comparable_reports(of_partners(deliveries)))
         .groupBy(PARTNER, "file_date")
         .agg(of_latest("score").alias("score"))
     )
@@ -49,7 +50,7 @@ def population_stability(deliveries: DataFrame, baseline_year: int) -> DataFrame
         F.greatest(_band("score"), F.lit(STABILITY_BANDS[0])), F.lit(STABILITY_BANDS[-1])
     )
     monthly = (
-        scored_reports(deliveries)
+        with_score(only_reports(deliveries))
         .groupBy(file_month(), (F.year("file_date") == baseline_year).alias("in_baseline"))
         .agg(
             F.count("*").alias("n_scored"),

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.functions.text import strip
+from bureaumill.functions.wide import applied
 from bureaumill.layouts.fields import Field
+from bureaumill.layouts.header import HEADER_WIDTH
 from bureaumill.layouts.profiles import HEADER, TYPED, Profile
 from bureaumill.operators.frames import small_frame
 from bureaumill.operators.hits import explode_hits
-from bureaumill.operators.reports import body, only_reports
-from bureaumill.operators.segments import is_kept
+from bureaumill.operators.reports import body_slice, only_reports
 from bureaumill.operators.verdicts import by_table
 
 # A table name with one of its converted fields. In rows, its place in a list stands for it.
@@ -67,11 +68,11 @@ def _printed_values(
     names = [name for name in profile.tables if name in dict(converted)]
     of_kept_hit = by_table(
         (profile.tables[name] for name in names),
-        lambda table: F.when(is_kept(table), values(table.name, F.col("segment_text"))),
+        lambda table, hit: F.when(table.keeps(hit), values(table.name, hit)),
     )
     from_hits = explode_hits(reports, profile.codes(names), keep=()).select(F.inline(of_kept_hit))
-    bodies = reports.select(body().alias("mfile"))
-    return from_hits.unionByName(bodies.select(F.inline(values(HEADER, F.col("mfile")))))
+    of_header = applied(lambda record: values(HEADER, record), body_slice(0, HEADER_WIDTH))
+    return from_hits.unionByName(reports.select(F.inline(of_header)))
 
 
 def _is_readable(converted: Sequence[_Converted]) -> Column:

@@ -77,7 +77,7 @@ def unknown_segments(reports: DataFrame) -> DataFrame:
         start = F.coalesce(hit_end(previous), F.lit(HEADER_WIDTH))
         end = F.coalesce(F.get(hits, index)["hit_offset"], F.length("mfile"))
         # Up to the end of the previous segment's last line there is only its padding.
-        width = F.coalesce(F.length(previous["segment_text"]), F.lit(HEADER_WIDTH))
+        width = start - F.coalesce(previous["hit_offset"], F.lit(0))
         has_room = end - start > F.pmod(-width, LINE_WIDTH)
         return F.when(has_room, F.substr("mfile", start + 1, end - start))
 

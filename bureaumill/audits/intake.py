@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.functions.months import file_month
-from bureaumill.functions.text import cut
 from bureaumill.layouts.header import HEADER_WIDTH
-from bureaumill.operators.reports import DELIVERY_KEY, TEXT, body, has_body
+from bureaumill.operators.reports import DELIVERY_KEY, TEXT, body_slice, has_body
 
 
 def intake_funnel(deliveries: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def intake_funnel(deliveries: DataFrame) -> DataFrame:
         "n_null_text": F.isnull(TEXT),
         "n_no_body": ~has_body(),
         "n_with_body": has_body(),
-        "n_short_header": has_body() & (cut(body(), HEADER_WIDTH - 1, HEADER_WIDTH) == ""),
+        "n_short_header": has_body() & (body_slice(HEADER_WIDTH - 1, HEADER_WIDTH) == ""),
         "n_late": F.col("loaded_at").cast("date") > F.last_day("file_date"),
     }
     distinct_rows = deliveries.groupBy(*DELIVERY_KEY, F.unhex(F.sha2(TEXT, 256))).agg(

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from bureaumill.functions.months import file_month
 from bureaumill.functions.text import matches
-from bureaumill.layouts.header import COUNT_WIDTH, COUNTER_SLOTS, header_field
+from bureaumill.layouts.header import COUNT_WIDTH, COUNTER_SLOTS
 from bureaumill.layouts.profiles import RAW, TYPED, Profile
 from bureaumill.layouts.segments import ALL_CODES, SEGMENTS
 from bureaumill.operators.frames import small_frame
-from bureaumill.operators.hits import explode_hits, with_hit_counts
-from bureaumill.operators.reports import body, only_reports
+from bureaumill.operators.hits import declared_count, explode_hits, hit_counts
+from bureaumill.operators.reports import header_value, only_reports
 from bureaumill.operators.verdicts import kept_by
 
 
@@ -39,19 +39,17 @@ def counter_reconciliation(deliveries: DataFrame) -> DataFrame:
 
     More hits than declared point to look-alikes; fewer point to segments that were cut off or lost.
     """
-    counter = header_field("segment_counter").text(body())
+    counter = header_value("segment_counter")
     readable = matches(counter, f"[0-9]{{{COUNT_WIDTH * len(COUNTER_SLOTS)}}}")
-    counted = with_hit_counts(only_reports(deliveries).where(readable))
-    by_code = counted.select(file_month(), counter.alias("counter"), "hit_counts").select(
+    reports = only_reports(deliveries).where(readable)
+    by_code = reports.select(file_month(), counter.alias("counter"), hit_counts()).select(
         "file_month", "counter", F.posexplode_outer("hit_counts").alias("index", "found")
     )
-    slot = F.lit([COUNTER_SLOTS.index(code) for code in ALL_CODES])[F.col("index")]
     declared, found = F.col("declared"), F.col("found")
     return (
-        by_code.withColumn(
-            "declared", F.substring("counter", slot * COUNT_WIDTH + 1, COUNT_WIDTH).cast("int")
-        )
-        .groupBy("file_month", F.lit(list(ALL_CODES))[F.col("index")].alias("segment_code"))
+        by_code.withColumn("segment_code", F.lit(list(ALL_CODES))[F.col("index")])
+        .withColumn("declared", declared_count(F.col("counter"), F.col("segment_code")).cast("int"))
+        .groupBy("file_month", "segment_code")
         .agg(
             F.count("*").alias("n_reports"),
             F.sum(declared).alias("n_declared"),

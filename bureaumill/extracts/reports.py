@@ -1,11 +1,9 @@
 """Views of the reports that belong to no single profile table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bureaumill.extracts.raw import raw_address
-from bureaumill.layouts.segments import ALL_CODES
-from bureaumill.operators.hits import with_hit_counts
+from bureaumill.operators.hits import count_rows, hit_counts
 from bureaumill.operators.joins import join_header
 from bureaumill.operators.overlap import overlap_free
 from bureaumill.operators.reports import body, only_reports
@@ -28,10 +26,8 @@ def scan_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report and code with hits, their number before any rule."""
-    counted = with_hit_counts(only_reports(read_deliveries(spark, data_dir)))
-    by_code = F.map_from_arrays(F.lit(list(ALL_CODES)), F.col("hit_counts").cast("array<bigint>"))
-    counts = counted.select("id", "file_date", F.explode(by_code).alias("segment_code", "n_hits"))
-    return counts.where(F.col("n_hits") > 0)
+    counted = only_reports(read_deliveries(spark, data_dir)).select("id", "file_date", hit_counts())
+    return count_rows(counted)
 
 
 def overlap_free_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,6 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, zero, lambda total, value: total + F.coalesce(value, zero))
 
 
-def occurrences(values: Column, value: Column | str) -> Column:
-    """How often ``value`` occurs in an array."""
-    return F.size(values) - F.size(F.array_remove(values, value))
-
-
 def running_sum(values: Column) -> Column:
     """The inclusive prefix sums of a non-empty array.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # "." also matches line breaks, and "\s" matches all Unicode white space.
 REGEX_FLAGS = "(?sU)"
+_SHORT_WALK = 16
 
 
 def cut(text: Column, start: int, end: int) -> Column:
@@ -16,6 +17,19 @@ def cut(text: Column, start: int, end: int) -> Column:
     return text.substr(start + 1, end - start)
 
 
+def cut_record(record: Column, start: int, end: int) -> Column:
+    """The same as :func:`cut`, and faster when many slices are taken from one short record.
+
+    Spark finds a character offset by walking the UTF-8 bytes from the start, for every slice anew. In
+    a record of plain ASCII, which most are, it is also the byte offset.
+    """
+    if start < _SHORT_WALK:
+        return cut(record, start, end)
+    by_bytes = cut(record.cast("binary"), start, end).cast("string")
+    is_ascii = F.octet_length(record) == F.length(record)
+    return F.when(is_ascii, by_bytes).otherwise(cut(record, start, end))
+
+
 def whole(pattern: str) -> str:
     """A regular expression that must cover an entire value."""
     return rf"{REGEX_FLAGS}\A(?:{pattern})\z"

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructField
 
 from bureaumill.functions import convert
-from bureaumill.functions.text import cut, strip_left
+from bureaumill.functions.text import cut_record, strip_left
 
 
 def _unchanged(text: Column) -> Column:
@@ -63,7 +63,7 @@ class Field:
 
     def text(self, record: Column) -> Column:
         """The field as rules see it, before any conversion."""
-        return self.kind.prepare(cut(record, self.start, self.end))
+        return self.kind.prepare(cut_record(record, self.start, self.end))
 
     def value(self, record: Column) -> Column:
         """The field as it is stored."""

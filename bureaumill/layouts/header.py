@@ -44,8 +44,3 @@ COUNTER_SLOTS = tuple(
     "CA FA F2 AK FN DT ES EF E2 -- -- OI BP CO FM LI FO NR MI TL FC GN TC NT CS "
     "FB FI LO IQ CD BS".split()
 )
-
-
-def header_field(name: str) -> Field:
-    """The header field of that name."""
-    return {field.name: field for field in HEADER_FIELDS}[name]

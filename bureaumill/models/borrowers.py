@@ -8,8 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bureaumill.analytics.features import credit_features
-from bureaumill.operators.reports import PARTNER, latest_reports
+from bureaumill.analytics.features import FEATURE_CODES, credit_features
+from bureaumill.operators.reports import PARTNER
+from bureaumill.operators.ties import latest_hits
 from bureaumill.sources.files import Folder
 from bureaumill.sources.scratch import checkpoint
 
@@ -72,8 +73,8 @@ class Clustering:
 
 def credit_profiles(deliveries: DataFrame, model_folder: str) -> DataFrame:
     """Cluster the partners whose latest report has a score, and store the clustering in the folder."""
-    latest = credit_features(latest_reports(deliveries), PARTNER).select(PARTNER, *MEASURES)
-    borrowers = checkpoint(latest).where(F.isnotnull("score"))
+    latest = credit_features(latest_hits(deliveries, FEATURE_CODES), PARTNER)
+    borrowers = checkpoint(latest.select(PARTNER, *MEASURES)).where(F.isnotnull("score"))
     clustering = Clustering.fit(borrowers)
     clustering.save(deliveries.sparkSession, model_folder)
     return clustering.assign(borrowers)

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bureaumill.analytics.features import credit_features
+from bureaumill.analytics.features import FEATURE_CODES, credit_features
 from bureaumill.models.classifier import train_and_report
-from bureaumill.operators.reports import PARTNER, latest_reports
+from bureaumill.operators.hits import report_hits
+from bureaumill.operators.reports import PARTNER, of_partners
+from bureaumill.operators.ties import COMPACT_ORDER, comparable_reports, latest_per
 from bureaumill.operators.timeline import join_as_of
 from bureaumill.sources.scratch import checkpoint
 
@@ -45,8 +47,9 @@ def default_probabilities(
 
 def application_features(applications: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add the model's inputs, from the partner's last report on or before the application day."""
-    daily_reports = latest_reports(deliveries, per_day=True, n_reports=F.count("*"))
-    daily = credit_features(daily_reports, PARTNER, "file_date", "n_reports")
+    found = comparable_reports(of_partners(deliveries)).select("*", report_hits(FEATURE_CODES))
+    described = credit_features(found, *COMPACT_ORDER)
+    daily = latest_per(described, PARTNER, "file_date", n_reports=F.count("*"))
     as_of = join_as_of(applications, daily, PARTNER, "applied_on")
     return as_of.withColumns(
         {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in _features().items()}

@@ -10,19 +10,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.functions.convert import to_integer
-from bureaumill.layouts.header import COUNT_WIDTH, COUNTER_SLOTS, HEADER_WIDTH, header_field
-from bureaumill.layouts.profiles import RAW, get_profile
+from bureaumill.layouts.header import HEADER_WIDTH
+from bureaumill.layouts.profiles import get_profile
 from bureaumill.layouts.segments import ALL_CODES, LINE_WIDTH
+from bureaumill.layouts.tables import SegmentTable
 from bureaumill.models.classifier import train_and_report
-from bureaumill.operators.hits import explode_located_hits, with_located_hits
-from bureaumill.operators.ordering import report_position, reports_in_ranges
+from bureaumill.operators.hits import code_of, declared_count, located_hit_rows, with_located_hits
+from bureaumill.operators.ordering import first_position, ordered_reports
 from bureaumill.operators.overlap import hit_end
-from bureaumill.operators.reports import body
-from bureaumill.operators.verdicts import kept_by
+from bureaumill.operators.reports import header_value
+from bureaumill.operators.verdicts import by_table
 from bureaumill.sources.scratch import checkpoint
 
 HIT_KEY = ("id", "segment_code", "order_in_segment")
 
+# The yes-or-no observations about a hit, in the order of their bits. An unknown one counts as no.
+TRAITS = (
+    "starts_line",
+    "in_header",
+    "in_line_with_earlier",
+    "in_line_with_later",
+    "inside_previous",
+    "covers_next",
+    "is_last",
+    "passes_rules",
+    "is_declared",
+    "none_declared",
+)
+
 # With both options, the typed rules cover all codes but FB and accept dated entries.
 _ALL_TYPED_RULES = get_profile("typed", "dormant", "year_first")
 
@@ -47,61 +62,52 @@ def genuine_probabilities(
 
 def described_hits(deliveries: DataFrame) -> DataFrame:
     """Each distinct hit with its ``traits`` as bits, from the latest of the reports that have it."""
-    reports = reports_in_ranges(deliveries).withColumns(
-        {"position": report_position(), "counter": header_field("segment_counter").text(body())}
+    # The hits are reduced to their traits first, so that ordering the reports moves no text.
+    reports = with_located_hits(ordered_reports(deliveries)).withColumns(
+        {"hits": F.transform("hits", _in_context), "counter": header_value("segment_counter")}
     )
-    with_neighbours = with_located_hits(reports).withColumn("hits", F.transform("hits", _in_context))
-    hits = explode_located_hits(with_neighbours, keep=["id", "file_date", "position", "counter"])
-    slot = F.array_position(F.lit(list(COUNTER_SLOTS)), F.col("segment_code")) - 1
-    declared = to_integer(F.substr("counter", (slot * COUNT_WIDTH + 1).cast("int"), F.lit(COUNT_WIDTH)))
-    bits = (F.when(trait, 1 << bit).otherwise(0) for bit, trait in enumerate(_traits().values()))
+    placed = reports.withColumn("position", first_position(F.size("hits")))
+    hits = located_hit_rows(placed, keep=["id", "file_date", "position", "counter"])
+    declared = to_integer(declared_count(F.col("counter"), F.col("segment_code")))
+    announced = _bits(is_declared=F.col("order_in_segment") <= declared, none_declared=declared == 0)
     return (
-        hits.withColumn("declared", declared)
-        .withColumn("traits", sum(bits, F.lit(0)))
+        hits.withColumn("traits", F.col("traits") + announced)
         .groupBy(*HIT_KEY)
         .agg(*(F.max_by(name, "position").alias(name) for name in ("file_date", "traits")))
     )
 
 
 def _in_context(hit: Column, index: Column) -> Column:
-    """A located hit with what its two neighbours on either side say about it."""
-    offset = hit["hit_offset"]
+    """A located hit cut down to its code, with the traits that its text and neighbours give it."""
+    text, offset = hit["segment_text"], hit["hit_offset"]
 
     def neighbour(distance: int) -> Column:
         return F.get("hits", index + distance)
 
     def in_line_with(*distances: int) -> Column:
-        gaps = (F.pmod(neighbour(distance)["hit_offset"] - offset, LINE_WIDTH) for distance in distances)
-        return F.least(*gaps) == 0
-
-    return F.struct(
-        offset.alias("hit_offset"),
-        hit["segment_text"].alias("segment_text"),
-        in_line_with(-1, -2).alias("in_line_with_earlier"),
-        in_line_with(1, 2).alias("in_line_with_later"),
-        (hit_end(neighbour(-1)) > offset).alias("inside_previous"),
-        (hit_end(hit) > neighbour(1)["hit_offset"]).alias("covers_next"),
-        neighbour(1).isNull().alias("is_last"),
+        gaps = ((neighbour(distance)["hit_offset"] - offset) for distance in distances)
+        return F.least(*(F.pmod(gap, LINE_WIDTH) for gap in gaps)) == 0
+
+    traits = _bits(
+        starts_line=offset % LINE_WIDTH == 0,
+        in_header=offset < HEADER_WIDTH,
+        in_line_with_earlier=in_line_with(-1, -2),
+        in_line_with_later=in_line_with(1, 2),
+        inside_previous=hit_end(neighbour(-1)) > offset,
+        covers_next=hit_end(hit) > neighbour(1)["hit_offset"],
+        is_last=neighbour(1).isNull(),
+        passes_rules=by_table(_ALL_TYPED_RULES.tables.values(), SegmentTable.keeps, text),
     )
+    return F.struct(code_of(text).alias("segment_text"), traits.alias("traits"))
 
 
-def _traits() -> dict[str, Column]:
-    """Yes-or-no observations about a hit; an unknown one counts as no."""
-    context = ("in_line_with_earlier", "in_line_with_later", "inside_previous", "covers_next", "is_last")
-    return {
-        **{name: F.col(name) for name in context},
-        "starts_line": F.col("hit_offset") % LINE_WIDTH == 0,
-        "in_header": F.col("hit_offset") < HEADER_WIDTH,
-        "is_declared": F.col("order_in_segment") <= F.col("declared"),
-        "none_declared": F.col("declared") == 0,
-        "passes_raw_rules": kept_by(RAW),
-        "passes_typed_rules": kept_by(_ALL_TYPED_RULES),
-    }
+def _bits(**traits: Column) -> Column:
+    return sum(F.when(holds, 1 << TRAITS.index(name)).otherwise(0) for name, holds in traits.items())
 
 
 def _features() -> dict[str, Column]:
     """The model's inputs, from the columns of :func:`described_hits`."""
     return {
-        **{name: F.getbit("traits", F.lit(bit)).cast("int") for bit, name in enumerate(_traits())},
+        **{name: F.getbit("traits", F.lit(bit)).cast("int") for bit, name in enumerate(TRAITS)},
         **{f"is_{code}": (F.col("segment_code") == code).cast("int") for code in ALL_CODES},
     }

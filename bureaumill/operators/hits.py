@@ -1,14 +1,17 @@
 """From reports to their marker hits, before any rule. None of this shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bureaumill.functions.arrays import occurrences
+from bureaumill.functions.wide import applied
+from bureaumill.layouts.header import COUNT_WIDTH, COUNTER_SLOTS
 from bureaumill.layouts.segments import ALL_CODES, SEGMENTS
 from bureaumill.operators import markers
-from bureaumill.operators.reports import body
+from bureaumill.operators.reports import TEXT, body
+
+REPORT_KEYS = ("id", "file_date")
 
 
 def code_of(hit_text: Column) -> Column:
@@ -16,61 +19,109 @@ def code_of(hit_text: Column) -> Column:
     return hit_text.substr(1, 2)
 
 
+def place_of(code: Column, codes: Sequence[str]) -> Column:
+    """The place of a code in a list, counted from 1; 0 if it isn't listed."""
+    return F.find_in_set(code, F.lit(",".join(codes)))
+
+
 def segment_property(code: Column, name: str, codes: Sequence[str] = ALL_CODES) -> Column:
-    """Look up ``family``, ``description`` or ``width`` of the segment with that code."""
-    values = {known: getattr(SEGMENTS[known], name) for known in codes}
-    if len(set(values.values())) == 1:
-        return F.lit(values[codes[0]])
-    return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[code]
+    """Look up ``family``, ``description`` or ``width`` for one of the codes."""
+    values = [getattr(SEGMENTS[known], name) for known in codes]
+    if len(set(values)) == 1:
+        return F.lit(values[0])
+    return F.element_at(F.lit(values), place_of(code, codes))
 
 
-def explode_hits(
-    reports: DataFrame, codes: Sequence[str] = ALL_CODES, keep: Sequence[str] = ("id", "file_date")
-) -> DataFrame:
-    """One row per hit: the ``keep`` columns, segment_code, order_in_segment and segment_text."""
-    texts = markers.hit_texts(body(), codes)
+def report_hits(codes: Sequence[str]) -> Column:
+    """``hits``: an array with the texts of a report's hits of the codes, in order of position."""
+    return markers.hit_texts(body(), codes).alias("hits")
+
+
+def with_hits(reports: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Add :func:`report_hits`. Reports without a hit may be dropped before they are searched."""
+    candidates = reports.where(markers.may_have_hit(F.col(TEXT), codes))
+    return candidates.select("*", report_hits(codes))
+
+
+def hit_rows(found: DataFrame, codes: Sequence[str], keep: Sequence[str] = REPORT_KEYS) -> DataFrame:
+    """One row per element of ``hits``: ``keep``, segment_code, order_in_segment and segment_text."""
     if len(codes) > 1:
-        reports = _explode_codes(reports.select(*keep, texts.alias("hits")), keep, lambda hit: hit)
-        texts = F.col("hits")
-    hits = reports.select(*keep, F.posexplode(texts).alias("index", "segment_text"))
+        found = _one_row_per_code(found, keep, lambda hit: hit)
+    hits = _one_row_per_hit(found, keep).withColumnRenamed("hit", "segment_text")
     return hits.select(*keep, *_identity(F.col("segment_text")), "segment_text")
 
 
+def explode_hits(
+    reports: DataFrame, codes: Sequence[str] = ALL_CODES, keep: Sequence[str] = REPORT_KEYS
+) -> DataFrame:
+    """Search the reports for the codes, and give one row per hit as :func:`hit_rows` does."""
+    return hit_rows(with_hits(reports, codes), codes, keep)
+
+
 def with_located_hits(reports: DataFrame) -> DataFrame:
     """Add ``hits``: the hits of all codes by position, each a (hit_offset, segment_text)."""
-    measured = reports.withColumns(
-        {
-            "strides": markers.hit_strides(body(), ALL_CODES),
-            "segment_text": markers.hit_texts(body(), ALL_CODES),
-        }
+    offsets = applied(markers.hit_offsets, markers.hit_strides(body(), ALL_CODES))
+    texts = markers.hit_texts(body(), ALL_CODES)
+    return reports.withColumn(
+        "hits", F.arrays_zip(offsets.alias("hit_offset"), texts.alias("segment_text"))
     )
-    offsets = markers.hit_offsets(F.col("strides")).alias("hit_offset")
-    located = measured.withColumn("hits", F.arrays_zip(offsets, "segment_text"))
-    return located.drop("strides", "segment_text")
 
 
-def explode_located_hits(located: DataFrame, keep: Sequence[str] = ("id", "file_date")) -> DataFrame:
-    """Like :func:`explode_hits`, from a ``hits`` array; every field of a hit becomes a column."""
-    by_code = _explode_codes(located, keep, lambda hit: hit["segment_text"])
-    hits = by_code.select(*keep, F.posexplode("hits").alias("index", "hit"))
+def located_hit_rows(located: DataFrame, keep: Sequence[str] = REPORT_KEYS) -> DataFrame:
+    """Like :func:`hit_rows` for located hits; every field of a hit becomes a column."""
+    hits = _one_row_per_hit(_one_row_per_code(located, keep, lambda hit: hit["segment_text"]), keep)
     return hits.select(*keep, *_identity(F.col("hit.segment_text")), "hit.*")
 
 
-def with_hit_counts(reports: DataFrame, codes: Sequence[str] = ALL_CODES) -> DataFrame:
-    """Add ``hit_counts``: an array with the number of hits of each of ``codes``."""
-    found = F.col("hit_codes")
-    counts = F.array(*(occurrences(found, code) for code in codes))
-    listed = reports.withColumn("hit_codes", markers.hit_codes(body(), codes))
-    return listed.withColumn("hit_counts", counts).drop("hit_codes")
+def hit_counts(codes: Sequence[str] = ALL_CODES, hits: Column | None = None) -> Column:
+    """An array with a report's number of hits per code, from its ``hits`` or else from its body."""
+    if hits is None:
+        found = markers.hit_markers(body(), codes)
+    else:
+        found = F.transform(hits, lambda hit: hit.substr(1, markers.MARKER_LENGTH))
+
+    def count_each(listed: Column) -> Column:
+        def count(code: Column) -> Column:
+            removed = F.octet_length(listed) - F.octet_length(F.replace(listed, code))
+            return F.shiftright(removed, 1)
+
+        return F.transform(F.split(F.lit(" ".join(codes)), " "), count)
+
+    return applied(count_each, F.concat_ws("", found)).alias("hit_counts")
+
+
+def declared_count(counter: Column, code: Column) -> Column:
+    """The digits with which a header's ``segment_counter`` declares the segments of a code."""
+    start = (place_of(code, COUNTER_SLOTS) - 1) * COUNT_WIDTH
+    return F.substring(counter, start + 1, COUNT_WIDTH)
 
 
-def _explode_codes(reports: DataFrame, keep: Sequence[str], text_of) -> DataFrame:
-    """Split each report's ``hits`` into one row per code, so that a position is an ordinal."""
+def count_rows(counted: DataFrame) -> DataFrame:
+    """Turn the ``hit_counts`` of all codes into a (segment_code, n_hits) row per code with hits."""
+    keep = [name for name in counted.columns if name != "hit_counts"]
+    counts = counted.select(*keep, F.posexplode_outer("hit_counts").alias("index", "n_hits"))
+    return counts.where(F.col("n_hits") > 0).select(
+        *keep,
+        F.lit(list(ALL_CODES))[F.col("index")].alias("segment_code"),
+        F.col("n_hits").cast("bigint"),
+    )
+
+
+def _one_row_per_code(
+    found: DataFrame, keep: Sequence[str], text_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Split each report's ``hits`` by code, so that a hit's index gives its order_in_segment."""
     codes = F.array_distinct(F.transform("hits", lambda hit: code_of(text_of(hit))))
     groups = F.transform(
         codes, lambda code: F.filter("hits", lambda hit: text_of(hit).startswith(code))
     )
-    return reports.select(*keep, F.explode(groups).alias("hits"))
+    return found.select(*keep, F.explode(groups).alias("hits"))
+
+
+def _one_row_per_hit(found: DataFrame, keep: Sequence[str]) -> DataFrame:
+    # Given a bare column, Spark infers a filter on its size, for which it searches the text again.
+    hits = F.concat(F.col("hits"))
+    return found.select(*keep, F.posexplode(hits).alias("index", "hit"))
 
 
 def _identity(hit_text: Column) -> tuple[Column, Column]:

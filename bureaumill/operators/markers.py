@@ -5,10 +5,12 @@ code is searched on its own, left to right and without overlap, so ``" CA CA "``
 two markers share a space) while ``" CA FA "`` holds two.
 
 One regular expression reproduces all those separate searches in a single pass over the text, which
-is about five times faster than one pass per code.
+is several times faster than one pass per code.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,34 +19,20 @@ from bureaumill.functions.arrays import running_sum
 from bureaumill.layouts.segments import SEGMENTS
 
 MARKER_LENGTH = 3
+# A plain byte search is about ten times faster than the regular expression, but needs a pass per code.
+_MAX_CODES_TO_PRECHECK = 6
 
 
-def _marker_pattern(codes: Sequence[str]) -> str:
-    """Matches the code (group 1) and its trailing space, once per hit."""
-    first, second = ("".join(sorted(set(letters))) for letters in zip(*codes))
-    loose = "|".join(code for code in codes if not SEGMENTS[code].anchored)
-    anchored = "|".join(code for code in codes if SEGMENTS[code].anchored)
-
-    # Two character classes dismiss almost every position before any alternative is tried.
-    candidate = f"([{first}][{second}]) "
-    # The previous hit (which ends at \G) must not be the same code, owning the leading space.
-    space_is_free = r"(?<!(?=\1 \G).{6})"
-    confirmations = []
-    if loose:
-        confirmations.append(f"(?<=(?:{loose}) )")
-    if anchored:
-        confirmations.append(f"(?<= (?:{anchored}) ){space_is_free}")
-    return f"(?s){candidate}(?:{'|'.join(confirmations)})"
-
-
-def has_hit(body: Column, codes: Sequence[str]) -> Column:
-    """Whether the body holds a hit of any of the codes."""
-    return body.rlike(_marker_pattern(codes))
+def may_have_hit(text: Column, codes: Sequence[str]) -> Column:
+    """A quick test that is true at least for every text with a hit of one of the codes."""
+    if len(codes) > _MAX_CODES_TO_PRECHECK:
+        return F.lit(True)
+    return reduce(operator.or_, (text.contains(f"{code} ") for code in codes))
 
 
-def hit_codes(body: Column, codes: Sequence[str]) -> Column:
-    """The code of every hit, in order of position."""
-    return F.regexp_extract_all(body, F.lit(_marker_pattern(codes)), 1)
+def hit_markers(body: Column, codes: Sequence[str]) -> Column:
+    """The code and trailing space of every hit, in order of position."""
+    return F.regexp_extract_all(body, F.lit(_marker_pattern(codes)), 0)
 
 
 def hit_texts(body: Column, codes: Sequence[str]) -> Column:
@@ -52,13 +40,13 @@ def hit_texts(body: Column, codes: Sequence[str]) -> Column:
 
     The text is captured by looking ahead, not consumed, so hits inside it are still found.
     """
-    texts = "|".join(f"{code}.{{0,{SEGMENTS[code].width - len(code)}}}" for code in codes)
+    texts = "|".join(f"{code}.{{0,{SEGMENTS[code].width - len(code)}}}+" for code in codes)
     pattern = f"{_marker_pattern(codes)}(?<=(?=({texts})).{{{MARKER_LENGTH}}})"
     return F.regexp_extract_all(body, F.lit(pattern), 2)
 
 
 def hit_strides(body: Column, codes: Sequence[str]) -> Column:
-    """The distances from the start of the body to the first hit, from hit to hit, and to the end."""
+    """The distances from the body's start to the first hit, from hit to hit, and to its end."""
     between_markers = F.split(body, _marker_pattern(codes))
     return F.transform(
         between_markers,
@@ -69,3 +57,17 @@ def hit_strides(body: Column, codes: Sequence[str]) -> Column:
 def hit_offsets(strides: Column) -> Column:
     """The position of every hit's first letter, from the result of :func:`hit_strides`."""
     return F.slice(running_sum(strides), 1, F.size(strides) - 1)
+
+
+def _marker_pattern(codes: Sequence[str]) -> str:
+    """Matches the code and its trailing space, once per hit. It has one group, for its own use."""
+    never = "(?!)"
+    loose = "|".join(code for code in codes if not SEGMENTS[code].anchored) or never
+    anchored = "|".join(code for code in codes if SEGMENTS[code].anchored) or never
+
+    # The pattern starts with the cheapest test there is, since that runs at every position.
+    first, second = ("".join(sorted(set(letters))) for letters in zip(*codes))
+    candidate = codes[0] if len(codes) == 1 else f"[{first}][{second}]"
+    # The previous hit, which ends at \G, must not be of the same code and own the leading space.
+    space_is_free = r"(?<!(?=\1 \G).{6})"
+    return f"(?s){candidate} (?:(?<=(?:{loose}) )|(?<= ({anchored}) ){space_is_free})"

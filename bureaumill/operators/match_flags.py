@@ -9,101 +9,104 @@ over the reports within each range.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.functions.text import zero_padded
 from bureaumill.layouts.tables import SegmentTable
-from bureaumill.operators import markers
 from bureaumill.operators.frames import small_frame
-from bureaumill.operators.hits import explode_hits, with_hit_counts
-from bureaumill.operators.ordering import reports_in_ranges, within_range
-from bureaumill.operators.reports import body
+from bureaumill.operators.hits import hit_counts, hit_rows, place_of, with_hits
+from bureaumill.operators.markers import may_have_hit
+from bureaumill.operators.ordering import in_order_ranges, sum_before
+from bureaumill.operators.reports import TEXT, only_reports
+from bureaumill.operators.ties import comparable_reports
 
 COUNT_DIGITS = 10
 FLAG_SEPARATOR = ", "
+_DATE_DIGITS = 8
 
 
 class HitNumbering:
     """The numbers of all hits of some tables in a set of deliveries.
 
-    Creating it counts the hits per range, in one scan; the frames it returns are lazy.
+    Creating it counts the hits per range, in one scan; the frames that it returns are lazy.
     """
 
     def __init__(self, deliveries: DataFrame, tables: Sequence[SegmentTable]):
+        ranged = in_order_ranges(deliveries)
         self._tables = tuple(tables)
-        self._reports = reports_in_ranges(deliveries)
-        self._range_starts = self._count_earlier_ranges()
+        self._reports = comparable_reports(ranged)
+        self._earlier_ranges = _count_earlier_ranges(only_reports(ranged), tables)
 
     def flagged_hits(self, tables: Sequence[SegmentTable]) -> DataFrame:
-        """One row per hit of the given tables, with its ``match_flag``."""
+        """One row per hit of some of the tables, with its ``match_flag``."""
         codes = _codes(tables)
-        numbered = self._number(self._reports.where(markers.has_hit(body(), codes)), tables)
-        first_numbers = []
-        for table in tables:
-            number = F.col(f"{table.name}_start")
-            for code in table.codes:
-                first_numbers += [F.lit(code), number]
-                number = number + _hit_count(codes, code)
-        numbered = numbered.withColumns(
-            {"first_number": F.create_map(*first_numbers), "report_key": _report_key()}
+        counted = with_hits(self._reports, codes).select("*", hit_counts(codes, F.col("hits")))
+        code_starts = (
+            F.col(f"{table.name}_start") + _count(codes, table.codes[:earlier])
+            for table in tables
+            for earlier in range(len(table.codes))
+        )
+        numbered = self._with_starts(counted, tables).withColumns(
+            {"code_starts": F.array(*code_starts), "report_key": _report_key()}
         )
-        hits = explode_hits(numbered, codes, ("id", "file_date", "report_key", "first_number"))
+        hits = hit_rows(numbered, codes, ("id", "file_date", "report_key", "code_starts"))
         code = F.col("segment_code")
-        number = F.col("first_number")[code] + F.col("order_in_segment") - 1
-        return hits.withColumn("match_flag", _flag(code, number)).drop("report_key", "first_number")
+        start = F.element_at("code_starts", place_of(code, codes))
+        flag = _flag(code, start + F.col("order_in_segment") - 1)
+        return hits.withColumn("match_flag", flag).drop("report_key", "code_starts")
 
     def reports_with_flag_lists(self) -> DataFrame:
         """Every report with ``<family>_nrecords`` and ``<family>_flag`` for each table."""
         codes = _codes(self._tables)
         columns = {}
         for table in self._tables:
-            columns[f"{table.name}_nrecords"] = _family_count(codes, table).cast("bigint")
+            columns[f"{table.name}_nrecords"] = _count(codes, table.codes)
             columns[f"{table.name}_flag"] = _flag_list(codes, table)
-        numbered = self._number(self._reports, self._tables).withColumn("report_key", _report_key())
-        return numbered.withColumns(columns)
+        numbered = self._with_starts(self._reports.select("*", hit_counts(codes)), self._tables)
+        return numbered.withColumn("report_key", _report_key()).withColumns(columns)
 
-    def _count_earlier_ranges(self) -> DataFrame:
-        """Per range and table, the hits in all earlier ranges. The number of ranges is bounded."""
-        codes = _codes(self._tables)
-        sums = (F.sum(_family_count(codes, table)) for table in self._tables)
-        totals = sorted(
-            with_hit_counts(self._reports, codes).groupBy("order_range").agg(*sums).collect()
-        )
-        ranges, *counts = zip(*totals) if totals else [()]
-        starts = (accumulate(table_counts, initial=0) for table_counts in counts)
-        columns = ["order_range int", *(f"{table.name}_before bigint" for table in self._tables)]
-        return small_frame(self._reports.sparkSession, zip(ranges, *starts), ", ".join(columns))
-
-    def _number(self, reports: DataFrame, tables: Sequence[SegmentTable]) -> DataFrame:
-        """Add ``hit_counts`` and, per table, ``<table>_start``: the number of the first hit."""
+    def _with_starts(self, counted: DataFrame, tables: Sequence[SegmentTable]) -> DataFrame:
+        """Add ``<table>_start``, the number of the report's first hit, for each table."""
         codes = _codes(tables)
-        earlier = within_range().rowsBetween(Window.unboundedPreceding, -1)
-        firsts = {
+        starts = {
             f"{table.name}_start": F.col(f"{table.name}_before")
-            + F.coalesce(F.sum(_family_count(codes, table)).over(earlier), F.lit(0))
+            + sum_before(_count(codes, table.codes))
             for table in tables
         }
-        counted = with_hit_counts(reports, codes)
-        return counted.join(F.broadcast(self._range_starts), "order_range").withColumns(firsts)
+        return counted.join(F.broadcast(self._earlier_ranges), "order_range", "left").withColumns(starts)
 
 
 def split_flag_list(flag_list: Column) -> Column:
     """The flags of a non-empty list. A separator counts only after a date and count, not in an id."""
-    return F.split(flag_list, f"{FLAG_SEPARATOR}(?<=[0-9]{{{8 + COUNT_DIGITS}}}{FLAG_SEPARATOR})")
+    flag_end = f"[0-9]{{{_DATE_DIGITS + COUNT_DIGITS}}}"
+    return F.split(flag_list, f"{FLAG_SEPARATOR}(?<={flag_end}{FLAG_SEPARATOR})")
+
+
+def _count_earlier_ranges(reports: DataFrame, tables: Sequence[SegmentTable]) -> DataFrame:
+    """Per range and table, the hits in all earlier ranges. The number of ranges is bounded."""
+    codes = _codes(tables)
+    totals = sorted(
+        reports.where(may_have_hit(F.col(TEXT), codes))
+        .select("order_range", hit_counts(codes))
+        .groupBy("order_range")
+        .agg(*(F.sum(_count(codes, table.codes)).alias(table.name) for table in tables))
+        .collect()
+    )
+    ranges = (row["order_range"] for row in totals)
+    before = (accumulate([row[table.name] for row in totals], initial=0) for table in tables)
+    columns = ["order_range int", *(f"{table.name}_before bigint" for table in tables)]
+    return small_frame(reports.sparkSession, zip(ranges, *before), ", ".join(columns))
 
 
 def _codes(tables: Sequence[SegmentTable]) -> list[str]:
     return [code for table in tables for code in table.codes]
 
 
-def _hit_count(codes: Sequence[str], code: str) -> Column:
-    return F.expr(f"hit_counts[{codes.index(code)}]")
-
-
-def _family_count(codes: Sequence[str], table: SegmentTable) -> Column:
-    first, *others = (_hit_count(codes, code) for code in table.codes)
-    return sum(others, first)
+def _count(counted_codes: Sequence[str], codes: Sequence[str]) -> Column:
+    """A report's hits of some codes, from its ``hit_counts``."""
+    terms = (f"hit_counts[{counted_codes.index(code)}]" for code in codes)
+    return F.expr(" + ".join(["0L", *terms]))
 
 
 def _report_key() -> Column:
@@ -114,8 +117,8 @@ def _flag(code: Column, number: Column) -> Column:
     return F.concat(code, "report_key", zero_padded(number, COUNT_DIGITS))
 
 
-def _flag_list(codes: Sequence[str], table: SegmentTable) -> Column:
-    in_order = F.concat(*(F.array_repeat(F.lit(code), _hit_count(codes, code)) for code in table.codes))
-    first = F.col(f"{table.name}_start")
-    flags = F.transform(in_order, lambda code, index: _flag(code, first + index))
+def _flag_list(counted_codes: Sequence[str], table: SegmentTable) -> Column:
+    repeats = (F.array_repeat(F.lit(code), _count(counted_codes, [code]).cast("int")) for code in table.codes)
+    start = F.col(f"{table.name}_start")
+    flags = F.transform(F.concat(*repeats), lambda code, index: _flag(code, start + index))
     return F.array_join(flags, FLAG_SEPARATOR)

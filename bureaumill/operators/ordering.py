@@ -2,75 +2,91 @@
 
 The order is cut into consecutive ranges at sampled rows. The cut points are fixed before the job
 starts, so a row's range follows from its values alone: separate jobs and retried tasks all agree on
-it, which would not hold for ``repartitionByRange``. Sampling reads only the four key columns, so
-report texts are neither scanned for it nor collected.
+it, which would not hold for ``repartitionByRange``. Sampling reads only the key columns.
 """
 
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from bureaumill.operators.frames import small_frame
-from bureaumill.operators.reports import DELIVERY_KEY, REPORT_ORDER, TEXT, only_reports
+from bureaumill.operators.reports import DELIVERY_KEY, TEXT
+from bureaumill.operators.ties import COMPACT_ORDER, comparable_reports
 from bureaumill.sources.scratch import Scratch
 
 # Ranges vary in size. With several per shuffle partition, the partitions come out about even.
 RANGES_PER_PARTITION = 16
 # Bounds everything that is collected or broadcast per range, however large the input is.
-MAX_RANGES = 2**16 - 1
+MAX_RANGES = 2**16
 _POSITION_BITS = 46
 
 
-def reports_in_ranges(deliveries: DataFrame) -> DataFrame:
-    """The reports with an ``order_range``; a lower range never holds a later report."""
-    keys = DELIVERY_KEY
-    cut_points = _sample_cut_points(deliveries, keys)
-    if max(Counter(cut_points).values(), default=0) > RANGES_PER_PARTITION:
-        # One key fills more than a partition, so it must be cut as well: by text, and among exact
-        # copies by an arbitrary number, which is stored so that it stays the same.
-        numbered = deliveries.withColumn("copy", F.monotonically_increasing_id())
-        deliveries = Scratch(deliveries.sparkSession).stage(numbered)
-        keys = (*REPORT_ORDER, "copy")
-        cut_points = _sample_cut_points(deliveries, keys)
-    return _with_range(only_reports(deliveries), keys, cut_points).drop("copy")
+def in_order_ranges(deliveries: DataFrame) -> DataFrame:
+    """Add an ``order_range``; a lower range never holds a row that is later in report order."""
+    partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
+    fraction = wanted / max(deliveries.count(), wanted)
 
+    def sample(rows: DataFrame, *columns: Column | str) -> list[Row]:
+        return rows.select(*columns).sample(fraction, seed=0).collect()
 
-def within_range() -> WindowSpec:
-    """The reports of one range, in report order."""
-    return Window.partitionBy("order_range").orderBy(*REPORT_ORDER)
+    key_hash = F.xxhash64(*DELIVERY_KEY).alias("key_hash")
+    cut_points = sample(deliveries, *DELIVERY_KEY, key_hash)
+    repeats = Counter(point.key_hash for point in cut_points)
+    crowded = [key for key, count in repeats.items() if count > RANGES_PER_PARTITION]
+    if not crowded:
+        return _with_range(deliveries, DELIVERY_KEY, cut_points)
 
+    # A key that fills more than a partition must be cut as well: by text, and among exact copies by
+    # an arbitrary number, which is stored so that it stays the same.
+    finer = {"crowd_text": F.col(TEXT), "crowd_number": F.monotonically_increasing_id()}
+    crowd = deliveries.where(key_hash.isin(crowded)).withColumns(finer)
+    rows = deliveries.where(~key_hash.isin(crowded)).unionByName(
+        Scratch(deliveries.sparkSession).stage(crowd), allowMissingColumns=True
+    )
+    keys = (*DELIVERY_KEY, *finer)
+    return _with_range(rows, keys, sample(rows, *keys)).drop(*finer)
 
-def report_position() -> Column:
-    """A number that rises with report order, for the rows of :func:`reports_in_ranges`.
 
-    It stands in for the text when each of a report's many segments must carry its order. Reports
-    lie at least their length apart, so adding ``order_in_segment`` also orders their hits.
-    """
-    earlier = within_range().rowsBetween(Window.unboundedPreceding, -1)
-    range_start = F.shiftleft(F.col("order_range").cast("bigint"), _POSITION_BITS)
-    return range_start + F.coalesce(F.sum(F.octet_length(TEXT)).over(earlier), F.lit(0))
+def ordered_reports(deliveries: DataFrame) -> DataFrame:
+    """The reports with all that :func:`sum_before` and :func:`first_position` need."""
+    return comparable_reports(in_order_ranges(deliveries))
 
 
-def _sample_cut_points(deliveries: DataFrame, keys: Sequence[str]) -> list[Row]:
-    partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
-    fraction = min(1.0, wanted / max(deliveries.count(), 1))
-    return deliveries.select(*keys).sample(fraction, seed=0).collect()
-
-
-def _with_range(reports: DataFrame, keys: Sequence[str], cut_points: list[Row]) -> DataFrame:
-    """Add the number of cut points at or before each row, found by an unrolled binary search."""
-    in_order = sorted(cut_points, key=lambda row: [(value is not None, value) for value in row])
-    schema = StructType().add("points", ArrayType(reports.select(*keys).schema))
-    points = small_frame(reports.sparkSession, [([row.asDict() for row in in_order],)], schema)
-    sorted_points, key, passed = points.scalar(), F.struct(*keys), F.col("order_range")
-
-    reports = reports.withColumn("order_range", F.lit(0))
-    for bit in reversed(range(len(cut_points).bit_length())):
-        further = passed + (1 << bit)
-        reached = F.try_element_at(sorted_points, further) <= key
-        reports = reports.withColumn("order_range", F.when(reached, further).otherwise(passed))
-    return reports
+def sum_before(value: Column) -> Column:
+    """The sum of a value over the earlier reports of the same range."""
+    in_order = Window.partitionBy("order_range").orderBy(*COMPACT_ORDER)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
+def first_position(n_items: Column) -> Column:
+    """A number that rises with report order, leaving room for ``n_items`` positions per report.
+
+    With it, each of a report's segments can carry its place in the order as a single number.
+    """
+    return F.shiftleft(F.col("order_range").cast("bigint"), _POSITION_BITS) + sum_before(n_items)
+
+
+def _with_range(rows: DataFrame, keys: Sequence[str], cut_points: list[Row]) -> DataFrame:
+    """Add the number of cut points at or before each row, found by binary search."""
+    points = sorted(
+        ({key: point[key] for key in keys} for point in cut_points),
+        key=lambda point: [(value is not None, value) for value in point.values()],
+    )
+    schema = StructType().add("points", ArrayType(rows.select(*keys).schema))
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at("cut_points", passed + step) <= F.struct(*keys)
+        return F.when(reached, passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in range(len(points).bit_length(), -1, -1)]
+    # As a subquery, the points reach each task once and stay out of the text of the plan.
+    return (
+        rows.withColumn("cut_points", small_frame(rows.sparkSession, [(points,)], schema).scalar())
+        .withColumn("order_range", F.aggregate(F.lit(steps), F.lit(0), advance))
+        .drop("cut_points")
+    )

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.layouts.header import HEADER_WIDTH
-from bureaumill.operators.hits import code_of, with_located_hits
+from bureaumill.operators.hits import code_of, segment_property, with_located_hits
 
 
 def hit_end(hit: Column) -> Column:
-    """Where a located hit's last field ends, or the body if that ends first."""
-    return hit["hit_offset"] + F.length(hit["segment_text"])
+    """Where a located hit's last field ends."""
+    return hit["hit_offset"] + segment_property(code_of(hit["segment_text"]), "width")
 
 
 def taken_indexes(hits: Column) -> Column:

@@ -6,10 +6,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bureaumill.functions.wide import select_wide
+from bureaumill.layouts.header import HEADER_WIDTH
 from bureaumill.layouts.profiles import HEADER, Profile
 from bureaumill.operators.hits import explode_hits
 from bureaumill.operators.match_flags import HitNumbering
-from bureaumill.operators.reports import body, only_reports
+from bureaumill.operators.reports import body, body_slice, only_reports
 from bureaumill.operators.segments import segment_rows
 
 
@@ -44,8 +46,10 @@ class ParsedReports:
         if name != HEADER:
             return segment_rows(self.hits([name]), self.profile.tables[name])
         reports = self._numbering.reports_with_flag_lists() if self._numbering else self._reports
-        sliced = reports.withColumn("mfile", body()).withColumns(_header_values(self.profile))
-        return sliced.selectExpr(*self.profile.schema(HEADER).names)
+        with_texts = reports.withColumns({"mfile": body(), "record": body_slice(0, HEADER_WIDTH)})
+        values = _header_values(self.profile)
+        columns = (values.get(name, name) for name in self.profile.schema(HEADER).names)
+        return select_wide(with_texts, *columns, carrier="file_date")
 
 
 def parse_table(deliveries: DataFrame, profile: Profile, name: str) -> DataFrame:
@@ -55,4 +59,5 @@ def parse_table(deliveries: DataFrame, profile: Profile, name: str) -> DataFrame
 
 @cache
 def _header_values(profile: Profile) -> dict[str, Column]:
-    return {field.name: field.value(F.col("mfile")) for field in profile.header_fields}
+    record = F.col("record")
+    return {field.name: field.value(record).alias(field.name) for field in profile.header_fields}

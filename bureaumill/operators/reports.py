@@ -7,7 +7,7 @@ runs from the first ``FULL`` to the end of the text. Repeated rows are separate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bureaumill.layouts.header import BODY_START
+from bureaumill.layouts.header import BODY_START, HEADER_FIELDS
 
 TEXT = "file_raw_content"
 PARTNER = "business_partner_id"
@@ -27,36 +27,27 @@ def body() -> Column:
     return F.substr(TEXT, F.instr(TEXT, BODY_START))
 
 
+def body_slice(start: int, end: int) -> Column:
+    """The slice ``[start:end]`` of a report's body, without copying the rest of it."""
+    return F.substr(TEXT, F.instr(TEXT, BODY_START) + start, F.lit(end - start))
+
+
+def header_value(name: str) -> Column:
+    """One field of a report's header, as the typed header table has it."""
+    field = {field.name: field for field in HEADER_FIELDS}[name]
+    return field.kind.read(body_slice(field.start, field.end))
+
+
 def only_reports(deliveries: DataFrame) -> DataFrame:
     """Drop deliveries without a date, without a text or without a body."""
     return deliveries.where(F.col("file_date").isNotNull() & has_body())
 
 
-def partner_reports(deliveries: DataFrame) -> DataFrame:
-    """The reports that belong to a partner."""
-    return only_reports(deliveries).where(F.col(PARTNER).isNotNull())
+def of_partners(deliveries: DataFrame) -> DataFrame:
+    """The rows that belong to a partner."""
+    return deliveries.where(F.col(PARTNER).isNotNull())
 
 
 def first_deliveries(deliveries: DataFrame, count: int) -> DataFrame:
-    """The first rows in report order: a sample that doesn't depend on how the source is laid out."""
+    """The first rows in report order: a sample that doesn't depend on the source's layout."""
     return deliveries.orderBy(*REPORT_ORDER).limit(count)
-
-
-def of_latest(value: Column | str) -> Column:
-    """An aggregate: the value on a group's last row in report order.
-
-    Each task reduces its rows first, so a partner with millions of reports is no hot spot.
-    """
-    return F.max_by(value, F.struct(*REPORT_ORDER))
-
-
-def latest_reports(deliveries: DataFrame, per_day: bool = False, **aggregates: Column) -> DataFrame:
-    """The last report in report order of each partner, or of each of its days.
-
-    Any further aggregates are taken over all reports of the group.
-    """
-    group = (PARTNER, "file_date") if per_day else (PARTNER,)
-    latest = F.max(F.struct(*REPORT_ORDER[len(group) :])).alias("latest")
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    grouped = partner_reports(deliveries).groupBy(*group).agg(latest, *named)
-    return grouped.select(*group, "latest.*", *aggregates)

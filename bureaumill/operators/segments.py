@@ -1,4 +1,4 @@
-"""From hits to segment rows: apply a table's rules, then slice and convert its fields."""
+"""From hits to segments: apply a table's rules, then slice and convert its fields."""
 
 from collections.abc import Sequence
 from functools import cache
@@ -6,36 +6,26 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bureaumill.functions.wide import select_wide
 from bureaumill.layouts.profiles import TYPED
+from bureaumill.layouts.segments import SEGMENTS
 from bureaumill.layouts.tables import SegmentTable
-from bureaumill.operators import markers
-from bureaumill.operators.hits import explode_hits, segment_property
-from bureaumill.operators.reports import body
-
-
-@cache
-def is_kept(table: SegmentTable) -> Column:
-    """Whether the table's rules keep the hit in ``segment_text``."""
-    return table.keeps(F.col("segment_text"))
-
-
-@cache
-def field_value(table: SegmentTable, name: str) -> Column:
-    """One of the table's fields, read from ``segment_text``."""
-    return table.value(name, F.col("segment_text")).alias(name)
+from bureaumill.operators.hits import hit_rows, segment_property, with_hits
 
 
 def segment_rows(hits: DataFrame, table: SegmentTable) -> DataFrame:
     """The table's rows from hits of its codes. A ``match_flag`` of the hits is passed on."""
     description = segment_property(F.col("segment_code"), "description", table.codes)
-    return hits.where(is_kept(table)).select(
+    return select_wide(
+        hits.where(_is_kept(table)),
         *(["match_flag"] if "match_flag" in hits.columns else []),
         F.col("id").alias("bus_ptnr"),
         "file_date",
-        *(field_value(table, field.name) for field in table.fields),
+        *(_field_value(table, field.name) for field in table.fields),
         "segment_code",
         description.alias("segment_description"),
         "order_in_segment",
+        carrier="order_in_segment",
     )
 
 
@@ -46,32 +36,44 @@ def typed_fields(
 
     This saves analyses the join of a segment table with the header table.
     """
+    return typed_hit_fields(with_hits(reports, TYPED.tables[family].codes), family, fields, keep)
+
+
+def typed_hit_fields(
+    found: DataFrame, family: str, fields: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """:func:`typed_fields` for rows that already have the family's ``hits``."""
     table = TYPED.tables[family]
-    kept = explode_hits(reports, table.codes, keep).where(is_kept(table))
-    return kept.select(*keep, "order_in_segment", *(field_value(table, name) for name in fields))
+    kept = hit_rows(found, table.codes, keep).where(_is_kept(table))
+    # Behind a generator the fields are read once; a later filter would otherwise read them again.
+    values = F.inline(F.array(F.struct(*(_field_value(table, name) for name in fields))))
+    return kept.select(*keep, "order_in_segment", values)
 
 
-def with_typed_arrays(reports: DataFrame, **fields_by_code: Sequence[str]) -> DataFrame:
-    """Add one array per code, named like it: the kept hits in order, as structs of some fields.
+def typed_array(code: str, *fields: str) -> Column:
+    """From a report's ``hits``: the kept ones of a code in order, as structs of some typed fields.
 
-    Facts about a single report can be read from these arrays without a shuffle, and without a key
+    Facts about a single report can be read from such arrays without a shuffle, and without a key
     that tells repeated reports apart.
     """
-    tables = {code: table for table in TYPED.tables.values() for code in table.codes}
+    table = TYPED.tables[SEGMENTS[code].family]
+    kept = F.filter("hits", lambda hit: hit.startswith(code) & table.keeps(hit))
+    return F.transform(
+        kept, lambda hit: F.struct(*(table.value(name, hit).alias(name) for name in fields))
+    )
 
-    def kept_structs(code: str, names: Sequence[str]) -> Column:
-        table = tables[code]
-        kept = F.filter("hit_texts", lambda hit: hit.startswith(code) & table.keeps(hit))
-        return F.transform(
-            kept, lambda hit: F.struct(*(table.value(name, hit).alias(name) for name in names))
-        )
 
-    arrays = {code: kept_structs(code, names) for code, names in fields_by_code.items()}
-    scanned = reports.withColumn("hit_texts", markers.hit_texts(body(), list(fields_by_code)))
-    return scanned.withColumns(arrays).drop("hit_texts")
+def with_first_typed(reports: DataFrame, code: str, *fields: str) -> DataFrame:
+    """The reports that have a kept hit of the code, with some fields of the first such hit."""
+    first = F.slice(typed_array(code, *fields), 1, 1)
+    return with_hits(reports, [code]).select(*reports.columns, F.inline(first))
 
 
-def with_first_typed(reports: DataFrame, code: str, fields: Sequence[str]) -> DataFrame:
-    """The reports that have a kept hit of the code, with some fields of the first such hit."""
-    with_array = with_typed_arrays(reports, **{code: fields})
-    return with_array.select(*reports.columns, F.inline(F.slice(code, 1, 1)))
+@cache
+def _is_kept(table: SegmentTable) -> Column:
+    return table.keeps(F.col("segment_text"))
+
+
+@cache
+def _field_value(table: SegmentTable, name: str) -> Column:
+    return table.value(name, F.col("segment_text")).alias(name)

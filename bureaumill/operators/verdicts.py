@@ -1,4 +1,4 @@
-"""Judging hits of any code in one pass, for audits that look at all tables at once."""
+"""Judging hits of any code in one pass, for jobs that look at many tables at once."""
 
 from collections.abc import Callable, Iterable
 from functools import cache
@@ -6,23 +6,38 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bureaumill.functions.wide import applied
 from bureaumill.layouts.profiles import Profile
 from bureaumill.layouts.tables import SegmentTable
-from bureaumill.operators.segments import is_kept
+from bureaumill.operators.hits import code_of, place_of
 
 
-def by_table(tables: Iterable[SegmentTable], value: Callable[[SegmentTable], Column]) -> Column:
-    """The value for the table that takes a hit's ``segment_code``; null if none does."""
-    choice = F.when(F.lit(False), None)
-    for table in tables:
-        choice = choice.when(F.col("segment_code").isin(*table.codes), value(table))
-    return choice
+def by_table(
+    tables: Iterable[SegmentTable],
+    value: Callable[[SegmentTable, Column], Column],
+    hit_text: Column | str = "segment_text",
+) -> Column:
+    """``value(table, hit_text)`` for the table that takes the hit's code; null if none does."""
+    tables = list(tables)
+    codes = [code for table in tables for code in table.codes]
+
+    def choose(hit: Column) -> Column:
+        def at_place(place: Column) -> Column:
+            choice, codes_so_far = F.when(place == 0, None), 0
+            for table in tables:
+                codes_so_far += len(table.codes)
+                choice = choice.when(place <= codes_so_far, value(table, hit))
+            return choice
+
+        return applied(at_place, place_of(code_of(hit), codes))
+
+    return applied(choose, hit_text)
 
 
 @cache
 def kept_by(profile: Profile) -> Column:
     """Whether some table of the profile keeps the hit."""
-    return by_table(profile.tables.values(), is_kept).otherwise(False)
+    return by_table(profile.tables.values(), SegmentTable.keeps).eqNullSafe(True)
 
 
 @cache
@@ -32,10 +47,10 @@ def failed_fields(profile: Profile) -> Column:
     A rule that any of several fields can satisfy names all of them.
     """
 
-    def failures(table: SegmentTable) -> Column:
+    def failures(table: SegmentTable, hit: Column) -> Column:
         failed: dict[str, Column] = {}
         for rule in table.rules:
-            fails = ~table.passes(rule, F.col("segment_text"))
+            fails = ~table.passes(rule, hit)
             for name in rule.checks:
                 failed[name] = failed[name] | fails if name in failed else fails
         return F.concat_ws(",", *(F.when(failed[name], name) for name in sorted(failed)))

@@ -9,7 +9,7 @@ from bureaumill.layouts.profiles import TYPED, Profile
 from bureaumill.operators.frames import balanced
 from bureaumill.operators.hits import (
     explode_hits,
-    explode_located_hits,
+    located_hit_rows,
     segment_property,
     with_located_hits,
 )
@@ -29,7 +29,7 @@ QUARANTINE_SCHEMA = (
 
 def all_hits(deliveries: DataFrame) -> DataFrame:
     """Every hit of every code with its position in the body and its text."""
-    return explode_located_hits(with_located_hits(only_reports(deliveries))).select(
+    return located_hit_rows(with_located_hits(only_reports(deliveries))).select(
         "id",
         "file_date",
         segment_property(F.col("segment_code"), "family").alias("family"),

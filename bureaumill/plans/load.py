@@ -148,7 +148,7 @@ class DryRun:
         """Per requested table, the number of rows that a real run would store for the sample."""
         profile, counted = self.request.profile, []
         if self._parsed.families:
-            name = by_table(profile.tables.values(), lambda table: F.lit(table.name))
+            name = by_table(profile.tables.values(), lambda table, _: F.lit(table.name))
             counted.append(self._hits.where(kept_by(profile)).select(name.alias("table_name")))
         if HEADER in self.request.tables:
             counted.append(only_reports(self._sample).select(F.lit(HEADER).alias("table_name")))

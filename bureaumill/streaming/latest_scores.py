@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bureaumill.analytics.scores import scored_reports
-from bureaumill.operators.reports import PARTNER, of_latest
+from bureaumill.analytics.scores import with_score
+from bureaumill.operators.reports import PARTNER, REPORT_ORDER, of_partners, only_reports
 from bureaumill.streaming.job import PartnerTableJob
 
 SHARP_DROP = 50
@@ -26,9 +26,9 @@ class LatestScoreStream(PartnerTableJob):
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         return (
-            scored_reports(deliveries.where(F.isnotnull(PARTNER)))
+            with_score(only_reports(of_partners(deliveries)))
             .groupBy(PARTNER, "file_date")
-            .agg(of_latest(F.struct("id", "score")).alias("winner"))
+            .agg(F.max_by(F.struct("id", "score"), F.struct(*REPORT_ORDER)).alias("winner"))
             .select(PARTNER, "file_date", "winner.*")
         )
 

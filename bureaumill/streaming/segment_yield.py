@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bureaumill.layouts.segments import ALL_CODES
 from bureaumill.operators.frames import balanced
-from bureaumill.operators.hits import with_hit_counts
+from bureaumill.operators.hits import count_rows, hit_counts
 from bureaumill.operators.reports import TEXT, only_reports
 from bureaumill.sources.stored_table import Step, StoredTable
 from bureaumill.streaming.job import StreamJob
@@ -31,19 +30,16 @@ class SegmentYieldStream(StreamJob):
         )
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
-        counted = with_hit_counts(only_reports(deliveries)).select(
-            "id", "file_date", F.unhex(F.sha2(TEXT, 256)).alias("digest"), "hit_counts"
+        counted = only_reports(deliveries).select(
+            "id", "file_date", F.unhex(F.sha2(TEXT, 256)).alias("digest"), hit_counts()
         )
-        by_code = F.map_from_arrays(F.lit(list(ALL_CODES)), "hit_counts")
         return (
-            counted.dropDuplicates(["id", "file_date", "digest"])
-            .select("file_date", F.explode(by_code).alias("segment_code", "hits"))
-            .where(F.col("hits") > 0)
+            count_rows(counted.dropDuplicates(["id", "file_date", "digest"]))
             .groupBy(F.trunc("file_date", "week").alias("week_start"), "segment_code")
             .agg(
-                F.sum("hits").alias("n_hits"),
+                F.sum("n_hits").alias("n_hits"),
                 F.count("*").alias("n_deliveries"),
-                F.max("hits").cast("bigint").alias("max_hits"),
+                F.max("n_hits").alias("max_hits"),
             )
         )
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bureaumill.layouts.segments import ALL_CODES, SEGMENTS
-from bureaumill.operators.hits import explode_hits, with_hit_counts
+from bureaumill.operators.hits import explode_hits, hit_counts
 from bureaumill.operators.overlap import overlap_free
 from bureaumill.plans.hit_tables import all_hits
 from tests.builders import address, deliveries_frame, delivery, header, record, score
@@ -64,7 +64,7 @@ def test_every_way_of_searching_equals_a_plain_search(spark, soups):
         chosen = [(key, code, order, text) for key, code, order, _, text in expected if code in codes]
         assert bag(explode_hits(reports, codes, keep=["id"])) == Counter(chosen)
     counts = Counter(hit[:2] for hit in expected)
-    for report in with_hit_counts(reports).collect():
+    for report in reports.select("id", hit_counts()).collect():
         assert report.hit_counts == [counts[report.id, code] for code in ALL_CODES]
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from bureaumill.layouts.profiles import HEADER, RAW
-from bureaumill.operators.ordering import reports_in_ranges
+from bureaumill.operators.ordering import in_order_ranges
 from bureaumill.operators.parsing import parse_table
 from tests.builders import address, deliveries_frame, delivery, header, inquiry
 from tests.compare import bag
@@ -48,7 +48,7 @@ def test_a_crowd_of_copies_is_split_and_still_numbered_without_gaps(spark):
     others = [delivery(f"{n}", header() + inquiry(), partner=f"P{n % 10}") for n in range(4_000)]
     reports = deliveries_frame(spark, crowd + others)
 
-    in_ranges = reports_in_ranges(reports).where("id = 'crowd'")
+    in_ranges = in_order_ranges(reports).where("id = 'crowd'")
     assert max(Counter(row.order_range for row in in_ranges.collect()).values()) < 500
 
     counts = parse_table(reports, RAW, "inquries").select(F.right("match_flag", F.lit(10)))
