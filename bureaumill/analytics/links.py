@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bureaumill.analytics.customers import ADDRESS_FIELDS
 from bureaumill.functions.text import matches, strip
 from bureaumill.operators.graph import connected_nodes, nearest_sources
+from bureaumill.operators.joins import join_summary
 from bureaumill.operators.reports import PARTNER, header_value, only_reports
 from bureaumill.operators.segments import typed_fields
 from bureaumill.sources.scratch import checkpoint
@@ -31,7 +32,8 @@ def cluster_identities(deliveries: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("n_ids"),
         F.count_distinct(PARTNER).alias("n_partners"),
     )
-    return members.select("id", "component").distinct().join(clusters, "component").drop("component")
+    ids = members.select("id", "component").distinct()
+    return join_summary(ids, clusters, ["component"]).drop("component")
 
 
 def alert_distances(deliveries: DataFrame, max_hops: int = MAX_ALERT_HOPS) -> DataFrame:

@@ -12,6 +12,7 @@ from bureaumill.functions.text import matches, strip
 from bureaumill.layouts.header import HEADER_WIDTH
 from bureaumill.layouts.segments import ALL_CODES, LINE_WIDTH
 from bureaumill.operators.hits import code_of, with_located_hits
+from bureaumill.operators.joins import join_summary
 from bureaumill.operators.markers import MARKER_LENGTH
 from bureaumill.operators.overlap import hit_end, taken_indexes
 from bureaumill.operators.reports import body, only_reports
@@ -120,7 +121,7 @@ def _with_types(fields: DataFrame, segments: DataFrame) -> DataFrame:
     start, end, value = F.col("start_offset"), F.col("end_offset"), F.col("value")
     value_type = F.coalesce(*(F.when(matches(value, form), name) for name, form in VALUE_FORMS.items()))
     votes = (
-        segments.join(fields, "segment_code")
+        join_summary(segments, fields, ["segment_code"])
         .withColumn("value", strip(F.substr("segment_text", start + 1, end - start)))
         .groupBy(*fields.columns, value_type.alias("field_type"))
         .agg(F.count("*").alias("n_values"), F.min(value).alias("example"))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from bureaumill.functions.months import file_month
 from bureaumill.layouts.header import HEADER_WIDTH
-from bureaumill.operators.reports import DELIVERY_KEY, TEXT, body_slice, has_body
+from bureaumill.operators.reports import DELIVERY_KEY, TEXT, body_slice, has_body, text_digest
 
 
 def intake_funnel(deliveries: DataFrame) -> DataFrame:
     """Per month: rows, ids, and the rows that are null, bodiless, usable, short, repeated or late.
 
-    Repeats are recognised by a SHA-256 digest of the text, so no text is shuffled.
+    Repeats are recognised by a digest of the text, so no text is shuffled.
     """
     conditions = {
         "n_null_text": F.isnull(TEXT),
@@ -20,7 +20,7 @@ def intake_funnel(deliveries: DataFrame) -> DataFrame:
         "n_short_header": has_body() & (body_slice(HEADER_WIDTH - 1, HEADER_WIDTH) == ""),
         "n_late": F.col("loaded_at").cast("date") > F.last_day("file_date"),
     }
-    distinct_rows = deliveries.groupBy(*DELIVERY_KEY, F.unhex(F.sha2(TEXT, 256))).agg(
+    distinct_rows = deliveries.groupBy(*DELIVERY_KEY, text_digest()).agg(
         F.count("*").alias("n_rows"),
         *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
     )

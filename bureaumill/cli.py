@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bureaumill.catalog import ready_made_queries
 from bureaumill.layouts.profiles import PROFILE_OPTIONS, get_profile
 from bureaumill.plans.backfill import run_backfill
+from bureaumill.plans.compaction import compact_warehouse
 from bureaumill.plans.corrections import ReportTable, SegmentRefresh
 from bureaumill.plans.load import restart_load, run_load
 from bureaumill.plans.progress import LEFT, load_progress
@@ -116,6 +117,15 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     SegmentRefresh(warehouse).apply(read_table(spark, args.corrections, "report_corrections"))
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small writes in a profile's tables, and list the folders that are no longer used."""
+    warehouse = Warehouse(spark, args.target, get_profile(args.profile, *args.options))
+    compact_warehouse(warehouse)
+    for name in warehouse.profile.table_names:
+        for folder in warehouse.table(name).unused_folders():
+            print(folder)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the deliveries that land in a folder."""
     deliveries = read_landing(spark, args.landing, args.files_per_batch)
@@ -167,6 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     command(ingest, "export", "target")
     command(merge, "source", "corrections", "target")
     profile_options(command(refresh, "corrections", "target"), "typed")
+    compacting = command(compact, "target")
+    compacting.add_argument("--profile", choices=PROFILE_OPTIONS, default="typed")
+    profile_options(compacting, *PROFILE_OPTIONS)
 
     streaming = command(stream)
     streaming.add_argument("name", choices=STREAMS)

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from bureaumill.layouts.fields import TEXT, Field
-from bureaumill.layouts.header import HEADER_FIELDS
+from bureaumill.layouts.header import COUNTER_SLOTS, HEADER_FIELDS
 from bureaumill.layouts.raw import raw_tables
 from bureaumill.layouts.tables import SegmentTable
 from bureaumill.layouts.typed import typed_tables
@@ -16,6 +16,12 @@ HEADER = "header"
 
 PROFILE_OPTIONS = {"raw": ("strict",), "typed": ("dormant", "year_first")}
 
+# Two tables go by other names in the numbered scheme.
+_NUMBERED_SPELLINGS = {
+    "trade_check": "trade_check_for_check",
+    "local_special_service": "locate_special_service",
+}
+
 
 def _strings(*names: str) -> list[StructField]:
     return [StructField(name, StringType()) for name in names]
@@ -46,6 +52,12 @@ class Profile:
         names = self.tables if table_names is None else table_names
         return tuple(code for name in names if name != HEADER for code in self.tables[name].codes)
 
+    def numbered_name(self, table_name: str) -> str:
+        """A table's name with the numbers that its codes have in the header's segment counter."""
+        numbers = [COUNTER_SLOTS.index(code) + 1 for code in self.codes([table_name])] or [0]
+        spelling = _NUMBERED_SPELLINGS.get(table_name, table_name)
+        return "_".join(["segment", *map(str, numbers), spelling])
+
     def schema(self, table_name: str) -> StructType:
         """The declared schema of a table."""
         if table_name == HEADER:

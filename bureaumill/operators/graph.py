@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.operators.frames import union_all
+from bureaumill.operators.joins import join_summary
 from bureaumill.sources.scratch import checkpoint, scratch_space
 
 
@@ -25,7 +26,7 @@ def connected_nodes(links: DataFrame) -> DataFrame:
     """
     hubs = links.groupBy("link").agg(F.min("node").alias("other"))
     with scratch_space(links.sparkSession) as scratch:
-        edges = scratch.stage(_undirected(links.join(hubs, "link")))
+        edges = scratch.stage(_undirected(join_summary(links, hubs, ["link"])))
         merges = []
         for passes in count():
             if merges and edges.isEmpty():
@@ -56,7 +57,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame, max_hops: int) -> Data
         # A neighbour of the last ring lies in that ring, the one before it, or the next.
         seen = union_all(rings[-2:]).select("node")
         ring = (
-            links.join(open_links, "link")
+            join_summary(links, open_links, ["link"])
             .groupBy("node")
             .agg(F.lit(len(rings)).alias("hops"), F.min("source").alias("source"))
             .join(seen, "node", "left_anti")
@@ -72,22 +73,20 @@ def top_ancestors(parents: DataFrame) -> DataFrame:
     the loop's smallest node. Each pass doubles the distance that the nodes have followed their chain.
     """
     listed = parents.select(F.col("node").alias("parent"), F.col("node").alias("ancestor"))
-    chains = checkpoint(
-        parents.join(listed, "parent", "left").select(
-            "node", F.coalesce("ancestor", "node").alias("ancestor"), F.col("node").alias("least")
-        )
-    )
-    # After as many steps as there are nodes, every chain has reached its loop and every loop has been
-    # walked in full. A top without a parent is a loop of one.
-    for _ in range(chains.count().bit_length()):
-        chains = checkpoint(
-            _with_onward(chains).select(
+    with scratch_space(parents.sparkSession) as scratch:
+        chains = scratch.stage(
+            parents.join(listed, "parent", "left").select(
                 "node",
-                F.col("onward.ancestor").alias("ancestor"),
-                F.least("least", "onward.least").alias("least"),
+                F.coalesce("ancestor", "node").alias("ancestor"),
+                F.col("node").alias("least"),
             )
         )
-    return _with_onward(chains).select("node", F.col("onward.least").alias("top"))
+        # After as many steps as there are nodes, every chain has reached its loop and every loop
+        # has been walked in full. A top without a parent is a loop of one.
+        for _ in range(chains.count().bit_length()):
+            least = F.least("least", "onward.least").alias("least")
+            chains = scratch.stage(_with_onward(chains).select("node", "onward.ancestor", least))
+        return checkpoint(_with_onward(chains).select("node", F.col("onward.least").alias("top")))
 
 
 def _undirected(pairs: DataFrame) -> DataFrame:

@@ -1,20 +1,44 @@
-"""Reading a segment table together with its header table."""
+"""Joins that hold up when one key has a large share of all rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 HEADER_JOIN_COLUMNS = ("id", "business_partner_id")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows with a summary that was aggregated by the same keys.
+
+    A plain join would reuse the summary's partitioning, and adaptive execution splits a crowded key
+    only when both sides are shuffled for the join itself. A redundant join key makes sure of that.
+    """
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, summary))
+    return left.join(right, ["key_hash", *keys]).drop("key_hash")
+
+
 def join_header(header: DataFrame, segments: DataFrame, header_column: str = "id") -> DataFrame:
     """Every header with its segment rows, or once with nulls, ordered by id and file_date.
 
     A segment row matches on ``file_date`` and ``bus_ptnr``. Loads fill ``bus_ptnr`` with the report
     id; pass ``header_column="business_partner_id"`` for tables in which it holds the partner.
+
+    Each of k repeated headers matches the segments of all k. To keep those pairs out of the join
+    and the sort, every input partition counts its repeats, and they are multiplied out last.
     """
     if header_column not in HEADER_JOIN_COLUMNS:
         raise ValueError(f"header_column must be one of {HEADER_JOIN_COLUMNS}")
+    header_columns = ["id", "file_date", "file_name"]
     segment_columns = [name for name in segments.columns if name not in ("file_date", "file_month")]
-    keys = header.select("id", "file_date", "file_name", header[header_column].alias("link"))
-    linked = segments.withColumn("link", segments["bus_ptnr"])
-    joined = keys.join(linked, ["link", "file_date"], "left")
-    return joined.select("id", "file_date", "file_name", *segment_columns).orderBy("id", "file_date")
+
+    counted = (
+        header.withColumns({"link": F.col(header_column), "part": F.spark_partition_id()})
+        .groupBy(*header_columns, "link", "part")
+        .count()
+    )
+    joined = counted.join(segments.withColumn("link", F.col("bus_ptnr")), ["link", "file_date"], "left")
+    # The last two sort keys only let a crowded id and date spread over several partitions.
+    in_order = joined.orderBy("id", "file_date", "part", segment_columns[0])
+    repeats = F.explode(F.array_repeat(F.lit(True), F.col("count").cast("int")))
+    return in_order.withColumn("repeat", repeats).select(*header_columns, *segment_columns)

@@ -38,6 +38,11 @@ def header_value(name: str) -> Column:
     return field.kind.read(body_slice(field.start, field.end))
 
 
+def text_digest() -> Column:
+    """The SHA-256 digest of a delivery's text, which stands in for it in tests of equality."""
+    return F.unhex(F.sha2(TEXT, 256)).alias("text_digest")
+
+
 def only_reports(deliveries: DataFrame) -> DataFrame:
     """Drop deliveries without a date, without a text or without a body."""
     return deliveries.where(F.col("file_date").isNotNull() & has_body())
@@ -50,4 +55,7 @@ def of_partners(deliveries: DataFrame) -> DataFrame:
 
 def first_deliveries(deliveries: DataFrame, count: int) -> DataFrame:
     """The first rows in report order: a sample that doesn't depend on the source's layout."""
-    return deliveries.orderBy(*REPORT_ORDER).limit(count)
+    # Every task hands in its own first rows, so find the last key before any texts are involved.
+    key = F.struct(*DELIVERY_KEY)
+    last_key = deliveries.select(*DELIVERY_KEY).orderBy(*DELIVERY_KEY).limit(count).agg(F.max(key))
+    return deliveries.where(key <= last_key.scalar()).orderBy(*REPORT_ORDER).limit(count)

@@ -22,19 +22,23 @@ COMPACT_ORDER = (*DELIVERY_KEY, TIE_TEXT)
 BITMAP_WORDS = 2**22
 
 
-def comparable_reports(deliveries: DataFrame) -> DataFrame:
-    """The reports with a ``tie_text``: their text if it may have to break a tie, else null."""
-    key = F.col("key_hash")
-    word = F.pmod(F.shiftright(key, 6), BITMAP_WORDS).alias("word")
+def with_repeat_mark(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``may_repeat``: true for every row that shares its keys with another, and for few others."""
+    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
+    word = F.pmod(F.shiftright("key_hash", 6), BITMAP_WORDS).alias("word")
     bit = F.expr("shiftleft(1L, int(key_hash & 63))")
-    key_hash = F.xxhash64(*DELIVERY_KEY).alias("key_hash")
 
-    repeated = deliveries.groupBy(key_hash).count().where(F.col("count") > 1)
+    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1)
     bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("marks"))
-    reports = only_reports(deliveries).select("*", key_hash).select("*", word)
-    tie_text = F.when(F.col("marks").bitwiseAND(bit) != 0, F.col(TEXT))
-    marked = reports.join(F.broadcast(bitmap), "word", "left")
-    return marked.select(*deliveries.columns, tie_text.alias(TIE_TEXT))
+    is_marked = F.coalesce("marks", F.lit(0)).bitwiseAND(bit) != 0
+    looked_up = hashed.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    return looked_up.select(*rows.columns, is_marked.alias("may_repeat"))
+
+
+def comparable_reports(deliveries: DataFrame) -> DataFrame:
+    """The reports with a ``tie_text``: their text if it may have to break a tie, else null."""
+    reports = only_reports(with_repeat_mark(deliveries, DELIVERY_KEY))
+    return reports.withColumn(TIE_TEXT, F.when(F.col("may_repeat"), F.col(TEXT))).drop("may_repeat")
 
 
 def of_latest(value: Column | str) -> Column:

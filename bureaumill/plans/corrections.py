@@ -5,7 +5,6 @@ the last change that they applied to an id, deletes included, so changes may com
 order. Only the months that hold or receive a changed report are rewritten.
 """
 
-import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +14,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from bureaumill.functions.months import file_month
 from bureaumill.operators.frames import balanced
 from bureaumill.operators.reports import REPORT_ORDER
+from bureaumill.operators.ties import with_repeat_mark
 from bureaumill.plans.build import build_tables
 from bureaumill.plans.summaries import report_id, stored_rows
 from bureaumill.sources.inputs import DELIVERY_COLUMNS, DELIVERY_SCHEMA, INPUT_SCHEMAS
@@ -39,8 +39,12 @@ def winning_changes(corrections: DataFrame) -> DataFrame:
 
 def last_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per id, the row that landed last; among ties, the last in report order."""
+    marked = with_repeat_mark(deliveries, ["id"])
     last = F.max(F.struct("loaded_at", *REPORT_ORDER)).alias("last")
-    return deliveries.groupBy("id").agg(last).select(*(f"last.{name}" for name in DELIVERY_COLUMNS))
+    # Most ids come only once, and those rows need no shuffle.
+    repeated = marked.where("may_repeat").groupBy("id").agg(last).select("last.*")
+    single = marked.where(~F.col("may_repeat"))
+    return single.select(*DELIVERY_COLUMNS).unionByName(repeated.select(*DELIVERY_COLUMNS))
 
 
 class ReportTable:
@@ -71,7 +75,7 @@ class ReportTable:
 
     def apply(self, corrections: DataFrame) -> None:
         """Insert, replace and delete rows. Changes of any other type go to ``unknown_changes``."""
-        step = _new_step()
+        step = Step.unique("corrections")
         self._set_aside(corrections, step)
         with scratch_space(self.spark) as scratch:
             stored = self.stored.read()
@@ -110,7 +114,7 @@ class SegmentRefresh:
         The changes are noted as applied last. After a stop, applying them again is harmless for the
         tables that were already done, and completes the others.
         """
-        step = _new_step()
+        step = Step.unique("corrections")
         with scratch_space(self.warehouse.spark) as scratch:
             pending = _not_yet_applied(winning_changes(corrections), self.applied.read())
             changes = scratch.stage(pending)
@@ -137,10 +141,6 @@ def _is_understood() -> Column:
     return F.coalesce(F.col("change_type").isin(UPSERT, DELETE), F.lit(False))
 
 
-def _new_step() -> Step:
-    return Step(f"corrections-{uuid.uuid4().hex}")
-
-
 def _not_yet_applied(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """Drop the changes whose id has already had the same change or a later one."""
     seen = applied.select(F.col("id").alias("seen_id"), F.col("change_id").alias("seen_change"))
@@ -163,7 +163,7 @@ def _swap_rows(
     few, and shuffles otherwise.
     """
     replaced = table.folders(months)
-    stored = table.read(months)
+    stored = table.read_folders(replaced)
     changed_ids = changes.select(F.col("id").alias("changed_id"))
     untouched = stored.join(changed_ids, report_id(stored) == F.col("changed_id"), "left_anti")
     rows = balanced(untouched.unionByName(new_rows), "file_month")

@@ -1,5 +1,7 @@
 """Tables of hits rather than of segments: all hits before any rule, and the rejected ones."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -65,8 +67,16 @@ def quarantine_table(spark: SparkSession, target: str, profile: Profile = TYPED)
 
 
 def append_hits(table: StoredTable, hits: DataFrame, step: Step) -> None:
-    """Store hits in month folders, sorted by code so that a reader of one code skips the others."""
+    """Store hits in month folders, sorted by code within each file."""
     if table.is_finished(step):
         return
     clustered = balanced(hits.select("*", file_month()), "file_month")
     table.append(clustered.sortWithinPartitions("file_month", "segment_code"), step)
+
+
+def read_hits(
+    table: StoredTable, months: Collection[str] | None = None, codes: Collection[str] | None = None
+) -> DataFrame:
+    """Stored hits of some months and codes. Folders and Parquet statistics skip all the others."""
+    hits = table.read(months).drop("file_month")
+    return hits if codes is None else hits.where(F.col("segment_code").isin(*codes))

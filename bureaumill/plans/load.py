@@ -77,12 +77,9 @@ class Load:
 
     def finished(self) -> dict[str, int]:
         """The finished tables, each with the attempt that finished it."""
-        return {
-            name: entry.step.attempt
-            for name in self.request.tables
-            for entry in self.warehouse.table(name).entries()
-            if entry.step.run_id == self.run_id
-        }
+        step = Step(self.run_id, self.request.window.months)
+        entries = {name: self.warehouse.table(name).entry(step) for name in self.request.tables}
+        return {name: entry.step.attempt for name, entry in entries.items() if entry}
 
     def left(self) -> list[str]:
         """The tables that are not finished."""

@@ -22,6 +22,7 @@ from bureaumill.plans.hit_tables import (
     append_hits,
     hits_table,
     quarantine_table,
+    read_hits,
     rejected_hits,
 )
 from bureaumill.plans.load import DryRun, Load, run_load
@@ -190,14 +191,14 @@ def segment_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every hit of all codes with its position and text, and return the table."""
     table = hits_table(spark, new_folder(spark, "hits"))
     append_hits(table, all_hits(read_deliveries(spark, data_dir)), ALL_REPORTS)
-    return table.read().drop("file_month")
+    return read_hits(table)
 
 
 def rejected_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every hit that the typed rules reject, and return the table."""
     table = quarantine_table(spark, new_folder(spark, "quarantine"))
     append_hits(table, rejected_hits(read_deliveries(spark, data_dir)), ALL_REPORTS)
-    return table.read().drop("file_month")
+    return read_hits(table)
 
 
 def _load(spark: SparkSession, data_dir: str, *window: int, **options) -> Load | DryRun:

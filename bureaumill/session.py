@@ -14,6 +14,7 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A load runs two dozen different plans side by side, and a stream runs them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams accept rows however late, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -10,6 +10,10 @@ from bureaumill.sources.files import FreshFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A staged table is read once or twice, by jobs that do much work per byte. Small row groups let many
+# tasks share one file, and dictionaries would cost more time than they save space.
+_STAGE_OPTIONS = {"parquet.block.size": 2 * 1024 * 1024, "parquet.enable.dictionary": False}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session falls back to a temporary one."""
@@ -37,6 +41,7 @@ class Scratch:
     """The intermediate tables of one job."""
 
     def __init__(self, spark: SparkSession):
+        self.spark = spark
         self.folder = FreshFolder(spark, shared_folder(spark), "scratch-")
 
     def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -44,10 +49,9 @@ class Scratch:
 
         Unlike a checkpoint, the result can be read by column and partition, and has a known size.
         """
-        spark = rows.sparkSession
-        path = FreshFolder(spark, self.folder.path, "stage-").path
-        rows.write.partitionBy(*partition_by).parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
+        path = FreshFolder(self.spark, self.folder.path, "stage-").path
+        rows.write.options(**_STAGE_OPTIONS).partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -16,6 +16,7 @@ Appends may run at the same time; a partition must have only one job rewriting i
 import hashlib
 import json
 import logging
+import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -47,6 +48,11 @@ class Step:
     months: list[str] = field(default_factory=list)
     attempt: int = 1
 
+    @classmethod
+    def unique(cls, purpose: str) -> "Step":
+        """A step of its own, for work that does no harm when it is repeated."""
+        return cls(f"{purpose}-{uuid.uuid4().hex}")
+
     @property
     def file_name(self) -> str:
         """The name of the step's manifest entry."""
@@ -81,12 +87,12 @@ class StoredTable:
         return self._root.path
 
     def entries(self) -> list[Entry]:
-        """The manifest. Entries never change, so each file is read only once."""
-        for name in self._root.list(MANIFEST):
-            if name not in self._entries:
-                entry = json.loads(self._root.read_text(f"{MANIFEST}/{name}"))
-                self._entries[name] = Entry(Step(**entry.pop("step")), **entry)
-        return list(self._entries.values())
+        """The whole manifest."""
+        return [self._read_entry(name) for name in self._root.list(MANIFEST)]
+
+    def entry(self, step: Step) -> Entry | None:
+        """The entry with which a step was recorded, if it was."""
+        return self._read_entry(step.file_name) if self.is_finished(step) else None
 
     def is_finished(self, step: Step) -> bool:
         """Whether the step has been recorded."""
@@ -104,33 +110,35 @@ class StoredTable:
             for entry in entries
             if run_id in (None, entry.step.run_id)
             for folder in entry.added
-            if folder not in replaced and (wanted is None or _partition_of(folder) in wanted)
+            if folder not in replaced and (wanted is None or partition_of(folder) in wanted)
         )
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted({_partition_of(folder) for folder in self.folders()})
+        return sorted({partition_of(folder) for folder in self.folders()})
 
-    def read(self, partitions: Collection[str] | None = None, run_id: str | None = None) -> DataFrame:
+    def read(
+        self, partitions: Collection[str] | None = None, run_id: str | None = None
+    ) -> DataFrame:
         """The current rows, optionally only of some partitions or one run."""
-        paths = [f"{self.path}/{DATA}/{folder}" for folder in self.folders(partitions, run_id)]
-        if not paths:
-            columns = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(0).select(*columns)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{DATA}")
-        return reader.parquet(*paths).drop("write_id")
+        return self.read_folders(self.folders(partitions, run_id))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not folders:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        data = f"{self.path}/{DATA}"
+        reader = self.spark.read.schema(self.schema).option("basePath", data)
+        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).drop("write_id")
 
     def append(self, rows: DataFrame, step: Step) -> None:
         """Add rows."""
-        self.record(Entry(step, self.write(rows), replaced=[]))
-
-    def replace(self, rows: DataFrame, step: Step, partitions: Collection[str] | None = None) -> None:
-        """Make the rows the content of some partitions, by default of the whole table.
+        self.replace([], rows, step)
 
-        A named partition that gets no rows ends up empty.
-        """
-        replaced = self.folders(partitions)
-        self.record(Entry(step, self.write(rows), replaced))
+    def replace(self, folders: Collection[str], rows: DataFrame, step: Step) -> None:
+        """Put rows in the place of those in some folders. A partition may end up empty."""
+        self.record(Entry(step, self.write(rows), list(folders)))
 
     def write(self, rows: DataFrame) -> list[str]:
         """Write rows that no reader sees yet, and return their folders."""
@@ -158,11 +166,19 @@ class StoredTable:
             if f"{write}/{partition}" not in current
         ]
 
+    def _read_entry(self, name: str) -> Entry:
+        """Entries never change, so each file is read only once."""
+        if name not in self._entries:
+            entry = json.loads(self._root.read_text(f"{MANIFEST}/{name}"))
+            self._entries[name] = Entry(Step(**entry.pop("step")), **entry)
+        return self._entries[name]
+
     def _require_schema(self, rows: DataFrame) -> None:
         declared = [(column.name, column.dataType.simpleString()) for column in self.schema]
         if rows.dtypes != declared:
             raise TypeError(f"{self.path} is declared as {declared}, but the rows are {rows.dtypes}")
 
 
-def _partition_of(folder: str) -> str:
+def partition_of(folder: str) -> str:
+    """The value of the partition column in one of a table's folders."""
     return folder.rpartition("=")[2]

@@ -26,8 +26,12 @@ class Warehouse:
         """The tables that hold rows."""
         return [name for name in self.profile.table_names if self.table(name).folders()]
 
-    def create_views(self, prefix: str | None = None) -> None:
-        """Make the tables' present rows available to SQL, by default as ``<profile>_<table>``."""
+    def create_views(self, prefix: str | None = None, numbered: bool = False) -> None:
+        """Make the tables' present rows available to SQL, by default as ``<profile>_<table>``.
+
+        ``numbered`` uses names such as ``<prefix>segment_1_2_3_address`` instead.
+        """
         prefix = f"{self.profile.name}_" if prefix is None else prefix
         for name in self.profile.table_names:
-            self.table(name).read().createOrReplaceTempView(f"{prefix}{name}")
+            view = self.profile.numbered_name(name) if numbered else name
+            self.table(name).read().createOrReplaceTempView(f"{prefix}{view}")

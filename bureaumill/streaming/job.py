@@ -24,22 +24,32 @@ def read_landing(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.parquet(folder)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task. As an aggregation, copies collapse
+    before the shuffle; a row is new as long as all its copies carry the same batch time.
+    """
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return timed.groupBy(*stream.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+
+
 class StreamJob(ABC):
     """A stream into tables under ``target``. Its progress and state are kept there as well."""
 
     name: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Go on from the stored progress: every ``interval``, or else until all that landed is done."""
+        """Go on from the stored progress: every ``interval``, or until all that landed is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(deliveries)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.target}/streams/{self.name}")
             .foreachBatch(lambda batch, batch_id: self.store(batch, self._step(batch_id)))
             .trigger(**trigger)
@@ -60,27 +70,24 @@ class StreamJob(ABC):
         return Step(f"{self.name}-{query_id}-{batch_id}")
 
 
-class PartnerTableJob(StreamJob):
-    """A stream that merges updates into a table of rows per partner.
-
-    The table is split into buckets by partner, and a batch rewrites only those that it touches. The
-    number of buckets must stay the same for the life of the table.
-    """
+class MergeJob(StreamJob):
+    """A stream that merges each batch into one table, rewriting only the partitions it touches."""
 
     schema: str
 
-    def __init__(self, spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.buckets = buckets
         self.table = StoredTable(
-            spark, f"{target}/{self.name}", StructType.fromDDL(self.schema), partition_by="bucket"
+            spark, f"{target}/{self.name}", StructType.fromDDL(self.schema), partition_by="part"
         )
-        if not all(bucket.endswith(f"-of-{buckets}") for bucket in self.table.partitions()):
-            raise ValueError(f"{self.table.path} was not written with {buckets} buckets")
+
+    @abstractmethod
+    def partition(self) -> Column:
+        """The partition of a row of the table or of a batch, as text."""
 
     @abstractmethod
     def merge(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """The new rows of some buckets, from their stored rows and a batch."""
+        """The new rows of some partitions, from their stored rows and a batch."""
 
     def store(self, batch: DataFrame, step: Step) -> None:
         with scratch_space(self.spark) as scratch:
@@ -88,10 +95,26 @@ class PartnerTableJob(StreamJob):
             updates = scratch.stage(batch)
             if self.table.is_finished(step):
                 return
-            touched = [row.bucket for row in updates.select(self._bucket()).distinct().collect()]
-            merged = self.merge(self.table.read(touched).drop("bucket"), updates)
-            self.table.replace(balanced(merged.select("*", self._bucket()), "bucket"), step, touched)
+            part = self.partition().alias("part")
+            touched = [row.part for row in updates.select(part).distinct().collect()]
+            folders = self.table.folders(touched)
+            merged = self.merge(self.table.read_folders(folders).drop("part"), updates)
+            self.table.replace(folders, balanced(merged.select("*", part), "part"), step)
+
+    def result(self) -> DataFrame:
+        """The stored rows."""
+        return self.table.read().drop("part")
+
+
+class PartnerMergeJob(MergeJob):
+    """A merge into buckets by partner, whose number must stay the same for the life of the table."""
+
+    def __init__(self, spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, target)
+        self.buckets = buckets
+        if not all(part.endswith(f"-of-{buckets}") for part in self.table.partitions()):
+            raise ValueError(f"{self.table.path} was not written with {buckets} buckets")
 
-    def _bucket(self) -> Column:
-        number = F.pmod(F.xxhash64(PARTNER), self.buckets).cast("string")
-        return F.concat(number, F.lit(f"-of-{self.buckets}")).alias("bucket")
+    def partition(self) -> Column:
+        bucket = F.pmod(F.xxhash64(PARTNER), self.buckets).cast("string")
+        return F.concat(bucket, F.lit(f"-of-{self.buckets}"))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from bureaumill.analytics.scores import with_score
 from bureaumill.operators.reports import PARTNER, REPORT_ORDER, of_partners, only_reports
-from bureaumill.streaming.job import PartnerTableJob
+from bureaumill.streaming.job import PartnerMergeJob
 
 SHARP_DROP = 50
 
 
-class LatestScoreStream(PartnerTableJob):
+class LatestScoreStream(PartnerMergeJob):
     """Keeps one row per partner, with the scores of its last two scored days.
 
     The stream's state holds the last report of each partner and day, with the text that may have to
@@ -18,7 +18,6 @@ class LatestScoreStream(PartnerTableJob):
     """
 
     name = "partner_latest_score"
-    output_mode = "update"
     schema = (
         f"{PARTNER} string, id string, file_date date, score bigint, "
         "previous_date date, previous_score bigint"
@@ -60,5 +59,4 @@ class LatestScoreStream(PartnerTableJob):
     def result(self) -> DataFrame:
         """The stored scores, with ``sharp_drop`` where the score fell by 50 points or more."""
         fall = F.coalesce(F.col("previous_score") - F.col("score"), F.lit(0))
-        scores = self.table.read().drop("previous_date", "bucket")
-        return scores.withColumn("sharp_drop", fall >= SHARP_DROP)
+        return super().result().drop("previous_date").withColumn("sharp_drop", fall >= SHARP_DROP)

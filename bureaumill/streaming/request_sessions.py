@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bureaumill.operators.reports import PARTNER
-from bureaumill.streaming.job import PartnerTableJob
+from bureaumill.streaming.job import PartnerMergeJob, first_arrivals
 
 MAX_GAP_DAYS = 30
 
 
-class RequestSessionStream(PartnerTableJob):
+class RequestSessionStream(PartnerMergeJob):
     """Keeps each partner's sessions: runs of requests that are at most 30 days apart.
 
     The stream only removes repeated requests. Sessions live in the table, where a late request can
@@ -20,7 +20,7 @@ class RequestSessionStream(PartnerTableJob):
     schema = f"{PARTNER} string, first_date date, last_date date, n_requests bigint"
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
-        return deliveries.select(PARTNER, "id", "file_date").dropna().dropDuplicates()
+        return first_arrivals(deliveries.select(PARTNER, "id", "file_date").dropna())
 
     def merge(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         # One span per partner and day, so that the calendar bounds the windows below.
@@ -42,7 +42,3 @@ class RequestSessionStream(PartnerTableJob):
             )
             .drop("session")
         )
-
-    def result(self) -> DataFrame:
-        """The stored sessions, open ones included."""
-        return self.table.read().drop("bucket")

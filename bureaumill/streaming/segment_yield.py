@@ -1,57 +1,41 @@
 """Weekly hit counts per segment code, to notice when the feed changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from bureaumill.operators.frames import balanced
 from bureaumill.operators.hits import count_rows, hit_counts
-from bureaumill.operators.reports import TEXT, only_reports
-from bureaumill.sources.stored_table import Step, StoredTable
-from bureaumill.streaming.job import StreamJob
+from bureaumill.operators.reports import only_reports, text_digest
+from bureaumill.streaming.job import MergeJob, first_arrivals
 
-SCHEMA = "week_start date, segment_code string, n_hits bigint, n_deliveries bigint, max_hits bigint"
 
-
-class SegmentYieldStream(StreamJob):
+class SegmentYieldStream(MergeJob):
     """Keeps hits, deliveries and the most hits in one delivery current, per week and code.
 
     Reports equal in id, date and text are one delivery, however far apart they arrive. The state
-    remembers a SHA-256 digest of each text rather than the text.
+    remembers a digest of each text rather than the text.
     """
 
     name = "segment_yield"
-    output_mode = "complete"
-
-    def __init__(self, spark: SparkSession, target: str):
-        super().__init__(spark, target)
-        self.table = StoredTable(
-            spark, f"{target}/{self.name}", StructType.fromDDL(SCHEMA), partition_by="year"
-        )
+    schema = (
+        "week_start date, segment_code string, n_hits bigint, n_deliveries bigint, max_hits bigint"
+    )
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
-        counted = only_reports(deliveries).select(
-            "id", "file_date", F.unhex(F.sha2(TEXT, 256)).alias("digest"), hit_counts()
-        )
+        counted = only_reports(deliveries).select("id", "file_date", text_digest(), hit_counts())
+        week_start = F.trunc("file_date", "week").alias("week_start")
+        return first_arrivals(counted).select(week_start, "hit_counts")
+
+    def partition(self) -> Column:
+        return F.year("week_start").cast("string")
+
+    def merge(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        new = count_rows(updates).withColumns({"n_deliveries": F.lit(1), "max_hits": F.col("n_hits")})
         return (
-            count_rows(counted.dropDuplicates(["id", "file_date", "digest"]))
-            .groupBy(F.trunc("file_date", "week").alias("week_start"), "segment_code")
+            stored.unionByName(new)
+            .groupBy("week_start", "segment_code")
             .agg(
                 F.sum("n_hits").alias("n_hits"),
-                F.count("*").alias("n_deliveries"),
-                F.max("n_hits").alias("max_hits"),
+                F.sum("n_deliveries").alias("n_deliveries"),
+                F.max("max_hits").alias("max_hits"),
             )
         )
-
-    def store(self, batch: DataFrame, step: Step) -> None:
-        if self.table.is_finished(step):
-            # Even a repeated batch is computed, because that is what advances the stream's state.
-            batch.write.format("noop").mode("append").save()
-            return
-        # The batch is the whole table, which has at most one row per calendar week and code.
-        weeks = batch.withColumn("year", F.year("week_start").cast("string"))
-        self.table.replace(balanced(weeks, "year"), step)
-
-    def result(self) -> DataFrame:
-        """The stored weekly counts."""
-        return self.table.read().drop("year")

@@ -24,6 +24,7 @@ def test_load_status_and_restart(run, tiny_dir, target):
     assert "[header, name]" in run("status", target)
     assert run("restart", target, "year") == "built name, header\n"
     assert run("restart", target, "year") == "nothing was left\n"
+    assert "typed_name/data/write_id=" in run("compact", target)
 
 
 def test_debug_load_shows_row_counts(run, tiny_dir, target):

@@ -185,3 +185,18 @@ def test_stored_tables_can_be_read_with_sql(spark, source, target):
         "SELECT id, balance FROM march_header JOIN march_trade_check ON id = bus_ptnr"
     )
     assert list(bag(joined)) == [("2024-03-01", 100)]
+
+
+def test_numbered_view_names():
+    names = [TYPED.numbered_name(name) for name in (HEADER, "address", "foreign_bureau")]
+    assert names == ["segment_0_header", "segment_1_2_3_address", "segment_27_foreign_bureau"]
+
+
+def test_a_catalog_table_is_a_source_that_a_restart_sees_unchanged(spark, source, target):
+    spark.catalog.createTable("landed_reports", source)
+    with stop_before_recording("typed_header"):
+        run_load(spark, "table:landed_reports", target, 2024, 2, tables=[], run_id="feb")
+    write_rows(f"{source}/late.parquet", "raw_reports", [delivery("late", REPORT)])
+    spark.catalog.refreshTable("landed_reports")
+    restart_load(spark, target, "feb")
+    assert report_ids(Warehouse(spark, target, TYPED), HEADER) == ["2024-02-01", "2024-02-29"]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from bureaumill.catalog import ready_made_queries
+from bureaumill.operators.joins import join_summary
 
 QUERIES = ready_made_queries()
 PER_REPORT = [
@@ -26,6 +27,7 @@ ORDERED = [
     "raw_trade_check",
     "trade_roll_rates",
     "public_record_timeline",
+    "partner_latest_profile",
     "address_history",
     "score_migration",
     "application_report_asof",
@@ -55,8 +57,8 @@ def test_texts_are_read_and_searched_once(plan_of, name):
     assert plan.count("regexp_extract_all") == 1
 
 
-@pytest.mark.parametrize("name", [*AGGREGATED, "report_intake_funnel", "conversion_failures"])
-def test_summaries_shuffle_no_text(plan_of, name):
+@pytest.mark.parametrize("name", [*AGGREGATED, *ORDERED, "report_intake_funnel", "flag_link_audit"])
+def test_texts_stay_out_of_shuffles_unless_they_break_a_tie(plan_of, name):
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(name))
     assert shuffled
     assert not any("file_raw_content" in columns for columns in shuffled)
@@ -74,3 +76,20 @@ def test_a_month_filter_reaches_the_scan(plan_of):
 def test_a_typed_table_reads_three_columns(plan_of):
     read = "ReadSchema: struct<id:string,file_date:date,file_raw_content:string>"
     assert read in plan_of("typed_trade_check")
+
+
+def test_the_cut_points_of_the_report_order_are_not_copied_into_rows(plan_of):
+    assert "cut_points" not in plan_of("raw_address")
+
+
+def test_a_crowded_key_is_split_when_rows_meet_their_own_summary(spark, capsys):
+    session = spark.newSession()
+    # Thresholds at which a few megabytes count as large.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = session.range(400_000, numPartitions=8).selectExpr("id", "if(id % 4 = 0, id, 0) AS key")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert joined.toArrow().num_rows == 400_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from bureaumill.operators.frames import small_frame
+from bureaumill.plans.compaction import compact_table
 from bureaumill.sources.scratch import scratch_space
 from bureaumill.sources.stored_table import Step, StoredTable
 
@@ -55,13 +56,22 @@ def test_replacing_can_empty_a_partition_and_deletes_nothing(open_table, rows, t
     table = open_table()
     table.append(rows((1, "2024-01"), (2, "2024-02"), (3, "2024-03")), Step("a"))
     before, files = table.read(), set(Path(target).rglob("*"))
-    table.replace(rows((4, "2024-02")), Step("b"), ["2024-02", "2024-03"])
+    table.replace(table.folders(["2024-02", "2024-03"]), rows((4, "2024-02")), Step("b"))
     assert values(table.read()) == [1, 4]
     assert table.partitions() == ["2024-01", "2024-02"]
     assert values(before) == [1, 2, 3]
     assert files <= set(Path(target).rglob("*"))
 
 
+def test_compaction_merges_folders_and_keeps_all_rows(open_table, rows):
+    table = open_table()
+    table.append(rows((1, "2024-01"), (2, "2024-02")), Step("a"))
+    table.append(rows((2, "2024-02")), Step("b"))
+    assert compact_table(table) == ["2024-02"]
+    assert (values(table.read()), len(table.folders())) == ([1, 2, 2], 2)
+    assert compact_table(table) == []
+
+
 def test_rows_of_another_schema_are_refused(open_table, rows):
     with pytest.raises(TypeError):
         open_table().write(rows((1, "2024-01")).selectExpr("string(value)", "file_month"))
