@@ -1 +1 @@
-"""Turns fixed-width consumer credit reports into tables, and those tables into answers, on Spark."""
+"""Turns fixed-width consumer credit reports into tables, and those into answers, on Spark."""

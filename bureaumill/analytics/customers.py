@@ -68,7 +68,7 @@ def latest_profiles(deliveries: DataFrame) -> DataFrame:
 
 
 def address_periods(deliveries: DataFrame) -> DataFrame:
-    """Each partner's current addresses as periods; ``valid_to`` is exclusive, and null for the last."""
+    """Each partner's current addresses as periods. ``valid_to`` is exclusive, or null if open."""
     names = ("street_number", "street", "postal_code")
     address = F.struct(*(strip(field).alias(name) for field, name in zip(ADDRESS_FIELDS, names)))
     daily = (
@@ -115,7 +115,8 @@ def public_records(deliveries: DataFrame) -> DataFrame:
     records = hit_rows(placed, codes, keep=[PARTNER, "file_date", "position"]).select(
         "*", F.inline(record)
     )
-    state = F.max_by(F.struct("amount", "closed_month"), F.col("position") + F.col("order_in_segment"))
+    position = F.col("position") + F.col("order_in_segment")
+    state = F.max_by(F.struct("amount", "closed_month"), position)
     key = (PARTNER, "segment_code", "opened_month", "reference_no")
     return (
         records.where(F.isnotnull("opened_month"))
@@ -126,7 +127,7 @@ def public_records(deliveries: DataFrame) -> DataFrame:
 
 
 def applications_with_report(applications: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each application with its partner's newest report of the last 90 days, and that one's score."""
+    """Each application with its partner's newest report of the last 90 days, and its score."""
     found = comparable_reports(of_partners(deliveries)).select("*", report_hits(["BS"]))
     scored = found.select(*COMPACT_ORDER, first_score())
     daily = latest_per(scored, PARTNER, "file_date", n_reports=F.count("*"))

@@ -18,9 +18,10 @@ MAX_ALERT_HOPS = 5
 
 
 def cluster_identities(deliveries: DataFrame) -> DataFrame:
-    """Each report id with its cluster: the ids chained to it by identity number, or name and birth."""
+    """Each report id with its cluster: all ids chained by identity number, or by name and birth."""
     identities = F.array_compact(F.array(_identity_number(), _name_and_birth()))
-    headers = checkpoint(only_reports(deliveries).select("id", PARTNER, identities.alias("identities")))
+    reports = only_reports(deliveries)
+    headers = checkpoint(reports.select("id", PARTNER, identities.alias("identities")))
     links = headers.select(F.col("id").alias("node"), F.explode("identities").alias("link"))
 
     components = connected_nodes(links).withColumnRenamed("node", "id")

@@ -36,12 +36,15 @@ def group_exposure(members: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def member_reach(deliveries: DataFrame) -> DataFrame:
-    """Per member, by year and overall: its inquiries and the estimated distinct partners behind them.
+    """Per member, by year and overall: its inquiries, and about how many partners they concern.
 
     The estimate depends only on the set of partners, not on repeats or the order of rows.
     """
     inquiries = typed_fields(
-        only_reports(of_partners(deliveries)), "inquries", ["member_number"], keep=[PARTNER, "file_date"]
+        only_reports(of_partners(deliveries)),
+        "inquries",
+        ["member_number"],
+        keep=[PARTNER, "file_date"],
     )
     periods = F.array(F.col("file_date").cast("string").substr(1, 4), F.lit("all"))
     return (

@@ -24,7 +24,8 @@ MIN_FRAMED_SHARE = 0.5
 # A column that fewer segments than this use counts as blank, since some segments are damaged.
 MAX_STRAY_SHARE = 0.1
 
-# The types that a field can be given, with the form of their stripped values. The first match counts.
+# The types that a field can be given, with the form of their stripped values. The first match
+# counts.
 VALUE_FORMS = {
     "date": "[0-9]{2}/[0-9]{2}/[0-9]{4}",
     "month": "[0-9]{2}/[0-9]{4}",
@@ -39,8 +40,8 @@ VALUE_FORMS = {
 _CODE = "[A-Z][A-Z0-9] "
 _FIRST_LINE = f"(?!{'|'.join(ALL_CODES)}){_CODE}.{{0,{LINE_WIDTH - MARKER_LENGTH - 1}}}"
 _FURTHER_LINE = rf"(?!\s{_CODE}).{{2,{LINE_WIDTH}}}"
-# Unknown segments that follow one another from the start of an unclaimed stretch. The last character
-# of each is left to stand in front of the next.
+# Unknown segments that follow one another from the start of an unclaimed stretch. The last
+# character of each is left to stand in front of the next.
 _UNKNOWN_SEGMENT = rf"(?s)\G\s++({_FIRST_LINE}(?:{_FURTHER_LINE})*+)"
 
 
@@ -48,7 +49,8 @@ def propose_layouts(deliveries: DataFrame, min_reports: int = MIN_REPORTS) -> Da
     """One row per unknown code and proposed field, with the evidence for both.
 
     ``start_offset`` and ``end_offset`` are a slice as in the known layouts. ``fill_share`` is the
-    share of segments in which the field isn't blank, ``type_share`` that of its values with the type.
+    share of segments in which the field isn't blank, ``type_share`` that of its values with the
+    type.
     """
     candidates = checkpoint(unknown_segments(only_reports(deliveries)))
     is_framed = (F.length("segment_text") + 1) % LINE_WIDTH == 0
@@ -119,7 +121,9 @@ def _field_boundaries(segments: DataFrame) -> DataFrame:
 def _with_types(fields: DataFrame, segments: DataFrame) -> DataFrame:
     """Give each field the commonest type among its values, and one such value."""
     start, end, value = F.col("start_offset"), F.col("end_offset"), F.col("value")
-    value_type = F.coalesce(*(F.when(matches(value, form), name) for name, form in VALUE_FORMS.items()))
+    value_type = F.coalesce(
+        *(F.when(matches(value, form), name) for name, form in VALUE_FORMS.items())
+    )
     votes = (
         join_summary(segments, fields, ["segment_code"])
         .withColumn("value", strip(F.substr("segment_text", start + 1, end - start)))

@@ -118,7 +118,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small writes in a profile's tables, and list the folders that are no longer used."""
+    """Merge the small writes in a profile's tables, and list the folders no longer in use."""
     warehouse = Warehouse(spark, args.target, get_profile(args.profile, *args.options))
     compact_warehouse(warehouse)
     for name in warehouse.profile.table_names:

@@ -20,8 +20,8 @@ def cut(text: Column, start: int, end: int) -> Column:
 def cut_record(record: Column, start: int, end: int) -> Column:
     """The same as :func:`cut`, and faster when many slices are taken from one short record.
 
-    Spark finds a character offset by walking the UTF-8 bytes from the start, for every slice anew. In
-    a record of plain ASCII, which most are, it is also the byte offset.
+    Spark finds a character offset by walking the UTF-8 bytes from the start, for every slice anew.
+    In a record of plain ASCII, which most are, it is also the byte offset.
     """
     if start < _SHORT_WALK:
         return cut(record, start, end)

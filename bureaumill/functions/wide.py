@@ -1,9 +1,9 @@
 """Keeping very large expressions fast.
 
 Whole-stage code generation puts all expressions of a projection or filter into one Java method, and
-the JVM doesn't compile methods over 8 KB. A table's worth of fields or rules is larger than that, and
-then runs three to five times slower. Spark leaves an operator that has a lambda out of whole-stage
-generation and splits its code into small methods, so these helpers add one.
+the JVM doesn't compile methods over 8 KB. A table's worth of fields or rules is larger than that,
+and then runs three to five times slower. Spark leaves an operator that has a lambda out of
+whole-stage generation and splits its code into small methods, so these helpers add one.
 """
 
 from collections.abc import Callable
@@ -21,5 +21,5 @@ def select_wide(rows: DataFrame, *columns: Column | str, carrier: str) -> DataFr
     """``select`` for many computed columns. ``carrier`` is any small column selected by name."""
     carried = applied(lambda value: value, carrier).alias(carrier)
     return rows.select(
-        *(carried if isinstance(column, str) and column == carrier else column for column in columns)
+        *(carried if isinstance(item, str) and item == carrier else item for item in columns)
     )

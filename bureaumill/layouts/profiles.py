@@ -94,7 +94,7 @@ def get_profile(name: str, *options: str) -> Profile:
     if name not in PROFILE_OPTIONS:
         raise ValueError(f"unknown profile {name!r}; choose from {list(PROFILE_OPTIONS)}")
     if unknown := sorted(set(options) - set(PROFILE_OPTIONS[name])):
-        raise ValueError(f"the {name} profile has no option {unknown}, only {PROFILE_OPTIONS[name]}")
+        raise ValueError(f"unknown options {unknown}; {name} has {PROFILE_OPTIONS[name]}")
     switches = dict.fromkeys(options, True)
     if name == "raw":
         printed = tuple(replace(field, kind=TEXT) for field in HEADER_FIELDS)

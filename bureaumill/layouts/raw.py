@@ -122,7 +122,7 @@ _STRICT_CHECKS = {
 
 
 def raw_tables(strict: bool = False) -> tuple[SegmentTable, ...]:
-    """The raw tables. ``strict`` also tests a second field in three tables that test only a date."""
+    """The raw tables. ``strict`` tests a second field in three tables that test only a date."""
     extra_checks = _STRICT_CHECKS if strict else {}
     return tuple(
         table.as_printed().require(**extra_checks.get(table.name, {})) for table in _TABLES

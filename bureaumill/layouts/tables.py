@@ -1,4 +1,4 @@
-"""Definitions of output tables: the codes a table takes, its columns, and the rules a hit must pass."""
+"""Defining an output table: the codes it takes, its columns, and the rules a hit must pass."""
 
 import operator
 from collections.abc import Callable, Mapping

@@ -39,7 +39,8 @@ class Clustering:
         origin = [0.0] * len(MEASURES)
         if not count:
             return cls(origin, origin, [origin])
-        points = borrowers.select(array_to_vector(F.array(*_scaled(means, deviations))).alias("features"))
+        point = array_to_vector(F.array(*_scaled(means, deviations)))
+        points = borrowers.select(point.alias("features"))
         # The default block solver fails when there are fewer distinct points than clusters.
         model = KMeans(k=clusters, maxIter=100, tol=0.01, seed=0, solver="row").fit(points)
         # Sorted by score, so that a label means much the same from one fit to the next.
@@ -72,7 +73,7 @@ class Clustering:
 
 
 def credit_profiles(deliveries: DataFrame, model_folder: str) -> DataFrame:
-    """Cluster the partners whose latest report has a score, and store the clustering in the folder."""
+    """Cluster the partners whose latest report has a score; store the clustering in the folder."""
     latest = credit_features(latest_hits(deliveries, FEATURE_CODES), PARTNER)
     borrowers = checkpoint(latest.select(PARTNER, *MEASURES)).where(F.isnotnull("score"))
     clustering = Clustering.fit(borrowers)

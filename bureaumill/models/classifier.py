@@ -20,7 +20,8 @@ MODEL_FILE = "model.json"
 QUALITY_FILE = "quality.json"
 # The penalty on the weights counts as much as this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 10
-# Sums over partitions differ in their last bits from fit to fit; rounding keeps that out of results.
+# Sums over partitions differ in their last bits from fit to fit; rounding keeps that out of
+# results.
 _PROBABILITY_DIGITS = 6
 
 
@@ -55,7 +56,8 @@ class Classifier:
 
         Without examples of both labels, the model gives every row the smoothed share of positives.
         """
-        positives, negatives = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+        label = F.col("label")
+        positives, negatives = examples.agg(F.count_if(label), F.count_if(~label)).first()
         if not positives or not negatives:
             return cls(math.log((positives + 1) / (negatives + 1)), {})
         vectors = examples.select(
@@ -88,7 +90,8 @@ class Classifier:
         n_examples, share, mean = scored.agg(F.count("*"), F.avg("label"), F.avg("p")).first()
         has_both_labels = n_examples > 0 and 0 < share < 1
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="p")
-        return Quality(n_examples, share, mean, evaluator.evaluate(scored) if has_both_labels else None)
+        area = evaluator.evaluate(scored) if has_both_labels else None
+        return Quality(n_examples, share, mean, area)
 
 
 def train_and_report(

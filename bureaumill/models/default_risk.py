@@ -17,10 +17,13 @@ TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
 
-# Product types get one indicator each by hash, so a new type needs no change and no pass over the data.
+# Product types get one indicator each by hash, so a new type needs no change and no pass over the
+# data.
 _PRODUCT_INDICATORS = 16
 # What stands in for the score of a report without one.
 _TYPICAL_SCORE = 680
+# Scores outside the bureau's scale are misprints, and must not dominate the fit.
+_SCORE_RANGE = (300, 900)
 
 
 def default_probabilities(
@@ -60,7 +63,8 @@ def _features() -> dict[str, Column]:
     """The inputs by name; a missing one counts as 0."""
     report = F.col("latest")
     age_years = F.datediff("applied_on", report["file_date"]) / 365
-    score = (_clamp(F.coalesce(report["score"], F.lit(_TYPICAL_SCORE)), 300, 900) - _TYPICAL_SCORE) / 100
+    printed_score = F.coalesce(report["score"], F.lit(_TYPICAL_SCORE))
+    score = (_clamp(printed_score, *_SCORE_RANGE) - _TYPICAL_SCORE) / 100
     product = F.pmod(F.xxhash64("product_type"), _PRODUCT_INDICATORS)
     return {
         "no_report": report.isNull(),

@@ -1,7 +1,7 @@
 """The probability that a marker hit is a real segment and not a look-alike.
 
-The field rules judge a hit by its own text. This model adds what lies around it: whether it starts a
-line, whether it sits inside another segment, and whether the header announces it.
+The field rules judge a hit by its own text. This model adds what lies around it: whether it starts
+a line, whether it sits inside another segment, and whether the header announces it.
 """
 
 from datetime import date
@@ -47,8 +47,8 @@ def genuine_probabilities(
 ) -> DataFrame:
     """Learn from the verdicts on reports before ``test_from`` and give every hit a ``p_genuine``.
 
-    Every verdict is one example. The model is stored in the folder, with its quality on the verdicts
-    on later reports.
+    Every verdict is one example. The model is stored in the folder, with its quality on the
+    verdicts on later reports.
     """
     hits = checkpoint(described_hits(deliveries)).withColumns(_features())
     labels = verdicts.select(*HIT_KEY, F.col("is_genuine").alias("label")).dropna()
@@ -61,7 +61,7 @@ def genuine_probabilities(
 
 
 def described_hits(deliveries: DataFrame) -> DataFrame:
-    """Each distinct hit with its ``traits`` as bits, from the latest of the reports that have it."""
+    """Each distinct hit with its ``traits`` as bits, from the latest report that has it."""
     # The hits are reduced to their traits first, so that ordering the reports moves no text.
     reports = with_located_hits(ordered_reports(deliveries)).withColumns(
         {"hits": F.transform("hits", _in_context), "counter": header_value("segment_counter")}
@@ -69,7 +69,8 @@ def described_hits(deliveries: DataFrame) -> DataFrame:
     placed = reports.withColumn("position", first_position(F.size("hits")))
     hits = located_hit_rows(placed, keep=["id", "file_date", "position", "counter"])
     declared = to_integer(declared_count(F.col("counter"), F.col("segment_code")))
-    announced = _bits(is_declared=F.col("order_in_segment") <= declared, none_declared=declared == 0)
+    is_declared = F.col("order_in_segment") <= declared
+    announced = _bits(is_declared=is_declared, none_declared=declared == 0)
     return (
         hits.withColumn("traits", F.col("traits") + announced)
         .groupBy(*HIT_KEY)
@@ -102,7 +103,7 @@ def _in_context(hit: Column, index: Column) -> Column:
 
 
 def _bits(**traits: Column) -> Column:
-    return sum(F.when(holds, 1 << TRAITS.index(name)).otherwise(0) for name, holds in traits.items())
+    return sum(F.when(seen, 1 << TRAITS.index(name)).otherwise(0) for name, seen in traits.items())
 
 
 def _features() -> dict[str, Column]:

@@ -3,8 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,18 +20,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A lookup table from a few Python rows. Going through Arrow needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def zero_if_null(*names: str) -> dict[str, Column]:
-    """Replacements for ``withColumns`` that turn the nulls of an outer join into zeros."""
-    return {name: F.coalesce(name, F.lit(0)) for name in names}
-
-
 def balanced(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Cluster rows for a partitioned write; large partitions are split and small ones combined."""
     return rows.hint("rebalance", *partition_by)

@@ -1,8 +1,8 @@
 """Graph algorithms as joins and aggregations.
 
-A shared value, such as an address, links its holders through the value itself and never pairwise, so
-the work stays linear when a third of all nodes share one. Every pass ends on shared storage, which
-keeps plans short and survives the loss of executors.
+A shared value, such as an address, links its holders through the value itself and never pairwise,
+so the work stays linear when a third of all nodes share one. Every pass ends on shared storage,
+which keeps plans short and survives the loss of executors.
 """
 
 from itertools import count
@@ -18,11 +18,13 @@ from bureaumill.sources.scratch import checkpoint, scratch_space
 def connected_nodes(links: DataFrame) -> DataFrame:
     """Label the nodes of (node, link) rows so that chains of shared links get one ``component``.
 
-    Nodes that share no link with another node are left out. The label is some node of the component.
+    Nodes that share no link with another node are left out. The label is some node of the
+    component.
 
     Each pass merges every node into the neighbour that comes first in a pseudo-random order, which
-    shrinks the graph by a constant factor whatever its shape (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). An order is used twice, since that collapses any star.
+    shrinks the graph by a constant factor whatever its shape (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). An order is used twice, since that collapses
+    any star.
     """
     hubs = links.groupBy("link").agg(F.min("node").alias("other"))
     with scratch_space(links.sparkSession) as scratch:
@@ -32,12 +34,12 @@ def connected_nodes(links: DataFrame) -> DataFrame:
             if merges and edges.isEmpty():
                 break
             merges.append(scratch.stage(_first_neighbours(edges, seed=passes // 2)))
-            edges = scratch.stage(_contract(edges, merges[-1]))
+            edges = scratch.stage(_between_merged(edges, merges[-1]))
 
         # Going backwards, each join is only as large as the graph was in that pass.
         labels = merges.pop()
         for merge in reversed(merges):
-            later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
+            later = labels.toDF("component", "final")
             labels = merge.join(later, "component", "left").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
@@ -53,7 +55,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame, max_hops: int) -> Data
     starts = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     rings = [checkpoint(starts.distinct())]
     while len(rings) <= max_hops and not rings[-1].isEmpty():
-        open_links = links.join(rings[-1], "node").groupBy("link").agg(F.min("source").alias("source"))
+        offers = links.join(rings[-1], "node")
+        open_links = offers.groupBy("link").agg(F.min("source").alias("source"))
         # A neighbour of the last ring lies in that ring, the one before it, or the next.
         seen = union_all(rings[-2:]).select("node")
         ring = (
@@ -69,8 +72,9 @@ def nearest_sources(links: DataFrame, sources: DataFrame, max_hops: int) -> Data
 def top_ancestors(parents: DataFrame) -> DataFrame:
     """For (node, parent) rows with unique nodes, each node's ``top``.
 
-    That is the first ancestor whose parent is null or no node. A chain that runs into a loop ends at
-    the loop's smallest node. Each pass doubles the distance that the nodes have followed their chain.
+    That is the first ancestor whose parent is null or no node. A chain that runs into a loop ends
+    at the loop's smallest node. Each pass doubles the distance that the nodes have followed their
+    chain.
     """
     listed = parents.select(F.col("node").alias("parent"), F.col("node").alias("ancestor"))
     with scratch_space(parents.sparkSession) as scratch:
@@ -90,7 +94,7 @@ def top_ancestors(parents: DataFrame) -> DataFrame:
 
 
 def _undirected(pairs: DataFrame) -> DataFrame:
-    """The distinct (node, other) pairs without loops, each once, whichever way round it came."""
+    """The distinct (node, other) pairs without loops, each in one direction only."""
     ends = ("node", "other")
     proper = pairs.where(F.col("node") != F.col("other"))
     return proper.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other")).distinct()
@@ -105,13 +109,13 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(best.alias("component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    other_merge = merge.select(F.col("node").alias("other"), F.col("component").alias("far"))
+def _between_merged(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    other_merge = merge.toDF("other", "far")
     renamed = edges.join(merge, "node").join(other_merge, "other")
-    return _undirected(renamed.select(F.col("component").alias("node"), F.col("far").alias("other")))
+    return _undirected(renamed.select("component", "far").toDF("node", "other"))
 
 
 def _with_onward(chains: DataFrame) -> DataFrame:
     """Add the chain that starts at each node's ancestor."""
-    onward = chains.select(F.struct("ancestor", "least").alias("onward"), F.col("node").alias("via"))
+    onward = chains.select("node", F.struct("ancestor", "least")).toDF("via", "onward")
     return chains.join(onward, F.col("ancestor") == F.col("via"))

@@ -43,8 +43,10 @@ def with_hits(reports: DataFrame, codes: Sequence[str]) -> DataFrame:
     return candidates.select("*", report_hits(codes))
 
 
-def hit_rows(found: DataFrame, codes: Sequence[str], keep: Sequence[str] = REPORT_KEYS) -> DataFrame:
-    """One row per element of ``hits``: ``keep``, segment_code, order_in_segment and segment_text."""
+def hit_rows(
+    found: DataFrame, codes: Sequence[str], keep: Sequence[str] = REPORT_KEYS
+) -> DataFrame:
+    """One row per element of ``hits``: ``keep``, segment_code, order_in_segment, segment_text."""
     if len(codes) > 1:
         found = _one_row_per_code(found, keep, lambda hit: hit)
     hits = _one_row_per_hit(found, keep).withColumnRenamed("hit", "segment_text")

@@ -37,7 +37,8 @@ def join_header(header: DataFrame, segments: DataFrame, header_column: str = "id
         .groupBy(*header_columns, "link", "part")
         .count()
     )
-    joined = counted.join(segments.withColumn("link", F.col("bus_ptnr")), ["link", "file_date"], "left")
+    linked = segments.withColumn("link", F.col("bus_ptnr"))
+    joined = counted.join(linked, ["link", "file_date"], "left")
     # The last two sort keys only let a crowded id and date spread over several partitions.
     in_order = joined.orderBy("id", "file_date", "part", segment_columns[0])
     repeats = F.explode(F.array_repeat(F.lit(True), F.col("count").cast("int")))

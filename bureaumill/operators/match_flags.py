@@ -74,11 +74,12 @@ class HitNumbering:
             + sum_before(_count(codes, table.codes))
             for table in tables
         }
-        return counted.join(F.broadcast(self._earlier_ranges), "order_range", "left").withColumns(starts)
+        placed = counted.join(F.broadcast(self._earlier_ranges), "order_range", "left")
+        return placed.withColumns(starts)
 
 
 def split_flag_list(flag_list: Column) -> Column:
-    """The flags of a non-empty list. A separator counts only after a date and count, not in an id."""
+    """The flags of a non-empty list. A separator inside an id doesn't split its flag."""
     flag_end = f"[0-9]{{{_DATE_DIGITS + COUNT_DIGITS}}}"
     return F.split(flag_list, f"{FLAG_SEPARATOR}(?<={flag_end}{FLAG_SEPARATOR})")
 
@@ -118,7 +119,10 @@ def _flag(code: Column, number: Column) -> Column:
 
 
 def _flag_list(counted_codes: Sequence[str], table: SegmentTable) -> Column:
-    repeats = (F.array_repeat(F.lit(code), _count(counted_codes, [code]).cast("int")) for code in table.codes)
+    repeats = (
+        F.array_repeat(F.lit(code), _count(counted_codes, [code]).cast("int"))
+        for code in table.codes
+    )
     start = F.col(f"{table.name}_start")
     flags = F.transform(F.concat(*repeats), lambda code, index: _flag(code, start + index))
     return F.array_join(flags, FLAG_SEPARATOR)

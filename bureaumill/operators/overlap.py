@@ -1,8 +1,8 @@
 """Cutting a report into segments that don't overlap.
 
-Walking the hits from left to right, a hit is taken when it starts after the header and after the end
-of the last taken hit. This removes marker look-alikes by position alone, without any field rule. The
-walk stays inside one report's array, so there is no shuffle.
+Walking the hits from left to right, a hit is taken when it starts after the header and after the
+end of the last taken hit. This removes marker look-alikes by position alone, without any field
+rule. The walk stays inside one report's array, so there is no shuffle.
 """
 
 from collections.abc import Sequence

@@ -35,7 +35,7 @@ class ParsedReports:
             self._numbering = HitNumbering(deliveries, [profile.tables[name] for name in numbered])
 
     def hits(self, families: Sequence[str] | None = None) -> DataFrame:
-        """One row per hit of some of the named families, by default all, from one pass over the texts."""
+        """One row per hit of some named families, by default all, from one search of the texts."""
         families = self.families if families is None else families
         if self._numbering:
             return self._numbering.flagged_hits([self.profile.tables[name] for name in families])

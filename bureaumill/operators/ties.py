@@ -1,9 +1,9 @@
 """Comparing reports in report order without shuffling all their texts.
 
-The text is the last criterion of report order and a hundred times larger than the others, yet it only
-matters for the few reports whose delivery key repeats. A pass over the key columns marks those keys in
-a bitmap of fixed size, and only marked reports carry their text on. As the bitmap fills up, more texts
-travel needlessly, but no result changes.
+The text is the last criterion of report order and a hundred times larger than the others, yet it
+only matters for the few reports whose delivery key repeats. A pass over the key columns marks those
+keys in a bitmap of fixed size, and only marked reports carry their text on. As the bitmap fills up,
+more texts travel needlessly, but no result changes.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ BITMAP_WORDS = 2**22
 
 
 def with_repeat_mark(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``may_repeat``: true for every row that shares its keys with another, and for few others."""
+    """Add ``may_repeat``: true for all rows that share their keys with another, and few others."""
     hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
     word = F.pmod(F.shiftright("key_hash", 6), BITMAP_WORDS).alias("word")
     bit = F.expr("shiftleft(1L, int(key_hash & 63))")
@@ -50,7 +50,7 @@ def of_latest(value: Column | str) -> Column:
 
 
 def latest_per(described: DataFrame, *group: str, **aggregates: Column) -> DataFrame:
-    """Per group of comparable reports, the columns of its latest, and aggregates over all of them."""
+    """Per group of comparable reports: the columns of the latest, and aggregates over all."""
     columns = [name for name in described.columns if name not in (*group, TEXT, TIE_TEXT)]
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     grouped = described.groupBy(*group).agg(of_latest(F.struct(*columns)).alias("latest"), *named)

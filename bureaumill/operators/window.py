@@ -51,7 +51,8 @@ class MonthWindow:
 
     def select(self, deliveries: DataFrame) -> DataFrame:
         """The rows dated in the window. The filter reaches Parquet statistics and month folders."""
-        dated = deliveries.where(F.expr(f"file_date BETWEEN DATE '{self.first_day}' AND DATE '{self.last_day}'"))
+        first, last = (F.lit(str(day)).cast("date") for day in (self.first_day, self.last_day))
+        dated = deliveries.where(F.col("file_date").between(first, last))
         if "file_month" not in deliveries.columns:
             return dated
         months = self.months

@@ -1,8 +1,8 @@
 """Building and storing many tables from one pass over the reports.
 
 The texts are searched once for all codes. Their hits are shuffled by family and month and staged on
-shared storage, so that each table is then a shuffle-free job that reads only its own hits and writes
-few, well-filled files per month. A crowded month is split by adaptive execution.
+shared storage, so that each table is then a shuffle-free job that reads only its own hits and
+writes few, well-filled files per month. A crowded month is split by adaptive execution.
 """
 
 from collections.abc import Callable, Sequence

@@ -9,7 +9,7 @@ from bureaumill.sources.warehouse import Warehouse
 
 
 def compact_table(table: StoredTable, min_folders: int = 2) -> list[str]:
-    """Rewrite each partition that has at least ``min_folders`` folders, and return those partitions.
+    """Rewrite and return the partitions that have at least ``min_folders`` folders.
 
     Rows that are appended meanwhile stay as they are. Rewritten rows no longer belong to their run.
     """

@@ -159,8 +159,8 @@ def _swap_rows(
 ) -> Entry:
     """Rewrite the months without the rows of the changed ids, and add the new rows to any month.
 
-    The changes are a staged table, so Spark knows their size: it broadcasts their ids while they are
-    few, and shuffles otherwise.
+    The changes are a staged table, so Spark knows their size: it broadcasts their ids while they
+    are few, and shuffles otherwise.
     """
     replaced = table.folders(months)
     stored = table.read_folders(replaced)

@@ -1,8 +1,8 @@
 """The load: parse the reports of a month or a range of months into the tables of a profile.
 
 A load stores its request under ``<target>/runs`` before it writes anything, and each table records
-when the run has finished it. What is left follows from the two, so a stopped run can be restarted by
-any process that knows the target and the run id.
+when the run has finished it. What is left follows from the two, so a stopped run can be restarted
+by any process that knows the target and the run id.
 """
 
 import json

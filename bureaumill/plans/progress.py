@@ -17,7 +17,7 @@ _RUN_SCHEMA = (
 
 
 def load_progress(spark: SparkSession, target: str) -> DataFrame:
-    """Per run and needed table: whether it is finished or left, and the attempt that finished it."""
+    """Per run and needed table: whether it is finished or left, and which attempt finished it."""
     root = Folder(spark, target)
 
     def read_json(schema: str, folders: list[str]) -> DataFrame:

@@ -130,7 +130,7 @@ def debug_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the history, then one month again by appending and by replacing; rows after each stage."""
+    """Load the history, then one month again by appending and by replacing; the rows after each."""
     source, target = input_path(data_dir), new_folder(spark, "reload")
 
     def stage(name: str, *window: int, **options: str) -> DataFrame:

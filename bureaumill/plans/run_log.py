@@ -1,4 +1,4 @@
-"""The log that earlier loads left behind: which requests are valid, and finishing the stopped ones."""
+"""The log that earlier loads left behind: checking its requests, and finishing the stopped ones."""
 
 from datetime import MAXYEAR, MINYEAR
 

@@ -14,7 +14,7 @@ LOADED = "loaded"
 MALFORMED = "malformed"
 UNDATED = "undated"
 
-QUARANTINE_SCHEMA = StructType([StructField(name, StringType()) for name in ("source_file", "line")])
+QUARANTINE_SCHEMA = StructType().add("source_file", StringType()).add("line", StringType())
 
 _UNPARSED = "unparsed"
 _JSON_OPTIONS = {
@@ -64,18 +64,19 @@ class ExportIntake:
     def ingest(self, folder: str, export_id: str | None = None) -> None:
         """Store the lines of an export, once per ``export_id``, which by default is its folder."""
         step = Step(export_id or folder)
-        left = [table for table in (self.quarantine, self.deliveries) if not table.is_finished(step)]
+        tables = (self.quarantine, self.deliveries)
+        left = [table for table in tables if not table.is_finished(step)]
         if not left:
             return
         with scratch_space(self.spark) as scratch:
-            lines = balanced(read_export(self.spark, folder).select("*", file_month()), "file_month")
-            lines = scratch.stage(lines, "status")
+            lines = read_export(self.spark, folder).select("*", file_month())
+            lines = scratch.stage(balanced(lines, "file_month"), "status")
             for table in left:
                 own = (F.col("status") == LOADED) == F.lit(table is self.deliveries)
                 table.append(lines.where(own).select(*table.schema.names), step)
 
     def summary(self) -> DataFrame:
-        """Per status and month: the stored lines and, if loaded, their null texts and characters."""
+        """Per status and month: the lines and, if loaded, their null texts and characters."""
         loaded = self.deliveries.read().groupBy(F.lit(LOADED).alias("status"), "file_month")
         refused = self.quarantine.read().groupBy("status", F.lit(NO_MONTH).alias("file_month"))
         return (

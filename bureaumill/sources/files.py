@@ -25,7 +25,7 @@ class Folder:
         return self._fs.isDirectory(self._at(name))
 
     def list(self, name: str = "") -> list[str]:
-        """The sorted names in the folder or a subfolder, without hidden ones; none if it is absent."""
+        """The sorted visible names in the folder or a subfolder; none if it doesn't exist."""
         if not self.exists(name):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))

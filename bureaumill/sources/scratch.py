@@ -10,8 +10,8 @@ from bureaumill.sources.files import FreshFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A staged table is read once or twice, by jobs that do much work per byte. Small row groups let many
-# tasks share one file, and dictionaries would cost more time than they save space.
+# A staged table is read once or twice, by jobs that do much work per byte. Small row groups let
+# many tasks share one file, and dictionaries would cost more time than they save space.
 _STAGE_OPTIONS = {"parquet.block.size": 2 * 1024 * 1024, "parquet.enable.dictionary": False}
 
 

@@ -176,7 +176,7 @@ class StoredTable:
     def _require_schema(self, rows: DataFrame) -> None:
         declared = [(column.name, column.dataType.simpleString()) for column in self.schema]
         if rows.dtypes != declared:
-            raise TypeError(f"{self.path} is declared as {declared}, but the rows are {rows.dtypes}")
+            raise TypeError(f"{self.path} is declared as {declared}, not as {rows.dtypes}")
 
 
 def partition_of(folder: str) -> str:

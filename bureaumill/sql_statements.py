@@ -1,7 +1,7 @@
 """The queries restated in plain SQL (DuckDB dialect), for checking the Spark jobs against.
 
-Each statement is a file in a ``sql`` folder beside its query's code. The statements share no layout or
-rule with the Spark code. They read the input tables as views, and one another by file name.
+Each statement is a file in a ``sql`` folder beside its query's code. The statements share no layout
+or rule with the Spark code. They read the input tables as views, and one another by file name.
 """
 
 import re
@@ -19,7 +19,8 @@ _SHORTHANDS = {
     ),
     "AS_INTEGER": f"CAST(nullif(regexp_extract(STRIP(@), '^{_INTEGER}$'), '') AS BIGINT)",
     "AS_AMOUNT": (
-        f"(CAST(nullif(regexp_extract(STRIP(@), '^[$]?{_SPACE}*({_INTEGER}){_SPACE}*[KM]?$', 1), '')"
+        "(CAST(nullif(regexp_extract(STRIP(@),"
+        f" '^[$]?{_SPACE}*({_INTEGER}){_SPACE}*[KM]?$', 1), '')"
         " AS BIGINT) * CASE right(STRIP(@), 1) WHEN 'K' THEN 1000 WHEN 'M' THEN 1000000 ELSE 1 END)"
     ),
     "MONTH_SHAPED": "regexp_full_match(@, '(?s)[0-9]{2}.[0-9]+')",

@@ -27,8 +27,8 @@ def read_landing(spark: SparkSession, folder: str, files_per_batch: int | None =
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
 
-    ``dropDuplicates`` would send every copy of a row to one task. As an aggregation, copies collapse
-    before the shuffle; a row is new as long as all its copies carry the same batch time.
+    ``dropDuplicates`` would send every copy of a row to one task. As an aggregation, copies
+    collapse before the shuffle; a row is new as long as all its copies carry the same batch time.
     """
     timed = stream.withColumn("batch_time", F.current_timestamp())
     is_new = F.min("batch_time") == F.max("batch_time")
@@ -107,7 +107,7 @@ class MergeJob(StreamJob):
 
 
 class PartnerMergeJob(MergeJob):
-    """A merge into buckets by partner, whose number must stay the same for the life of the table."""
+    """A merge into buckets by partner. Their number is fixed for the life of the table."""
 
     def __init__(self, spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, target)

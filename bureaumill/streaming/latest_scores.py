@@ -34,14 +34,17 @@ class LatestScoreStream(PartnerMergeJob):
     def merge(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         # A previous day never becomes the latest again, so it needs no id.
         previous = stored.where(F.isnotnull("previous_date")).select(
-            PARTNER, F.col("previous_date").alias("file_date"), F.col("previous_score").alias("score")
+            PARTNER,
+            F.col("previous_date").alias("file_date"),
+            F.col("previous_score").alias("score"),
         )
         days = (
             updates.withColumn("is_update", F.lit(True))
             .unionByName(stored.select(*updates.columns), allowMissingColumns=True)
             .unionByName(previous, allowMissingColumns=True)
         )
-        # An update has already beaten its day's stored report. A partner has at most two rows a day.
+        # An update has already beaten its day's stored report. A partner has at most two rows a
+        # day.
         newest_first = Window.partitionBy(PARTNER).orderBy(F.desc("file_date"), F.desc("is_update"))
         beaten = F.lag("file_date").over(newest_first).eqNullSafe(F.col("file_date"))
         winners = days.withColumn("beaten", beaten).where(~F.col("beaten"))

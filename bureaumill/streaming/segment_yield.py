@@ -29,7 +29,7 @@ class SegmentYieldStream(MergeJob):
         return F.year("week_start").cast("string")
 
     def merge(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        new = count_rows(updates).withColumns({"n_deliveries": F.lit(1), "max_hits": F.col("n_hits")})
+        new = count_rows(updates).selectExpr("*", "1 AS n_deliveries", "n_hits AS max_hits")
         return (
             stored.unionByName(new)
             .groupBy("week_start", "segment_code")

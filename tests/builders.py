@@ -50,13 +50,16 @@ def header(
     return record("FULL", {80: last_name, 106: first_name, 162: sin, 172: birth, 210: alert}, 4)
 
 
-def address(number: str = "12", street: str = "MAIN ST", city: str = "TOWN", code: str = "CA") -> str:
-    return record(code, {3: number, 14: street, 80: city, 101: "QQ", 104: "A1B2C3", 111: "03/2020"}, 2)
+def address(
+    number: str = "12", street: str = "MAIN ST", city: str = "TOWN", code: str = "CA"
+) -> str:
+    values = {3: number, 14: street, 80: city, 101: "QQ", 104: "A1B2C3", 111: "03/2020"}
+    return record(code, values, 2)
 
 
-def trade(balance: str = "$100", rate: str = "1", account: str = "777", opened: str = "01/2020") -> str:
-    values = {5: "I", 47: "123AB45678", 66: opened, 74: "$1K", 85: balance, 97: f"R{rate}", 120: account}
-    return record("TC", values, 3)
+def trade(balance: str = "$100", rate: str = "1", opened: str = "01/2020") -> str:
+    values = {5: "I", 47: "123AB45678", 66: opened, 74: "$1K", 85: balance, 97: f"R{rate}"}
+    return record("TC", {**values, 120: "777"}, 3)
 
 
 def inquiry(day: str = "01/15/2024", member: str = "123AB45678") -> str:

@@ -1,8 +1,8 @@
 """A data folder far dirtier than any real feed. All of the damage is made up for the tests.
 
-Reports from the smallest data set get stray characters, extra markers and early ends. Their keys are
-redrawn from a few values, so that ties, nulls and crowded keys are the rule; a third of all rows are
-copies of one report.
+Reports from the smallest data set get stray characters, extra markers and early ends. Their keys
+are redrawn from a few values, so that ties, nulls and crowded keys are the rule; a third of all
+rows are copies of one report.
 """
 
 import random
@@ -15,9 +15,10 @@ from bureaumill.layouts.segments import ALL_CODES
 from bureaumill.sources.inputs import input_path
 from tests.builders import Delivery, write_data_folder
 
-STRAY_CHARACTERS = "  0011259+-_$KMNV*/\\,Aaé\t\n\r\x85\xa0  ﻿٣我\U00020bb7"
-IDS = [f"{number}" for number in range(60)] + ["", "a, b", "É", "￮", "\U0001d4b5", "x'\"y"]
-PARTNERS = [None, "", "P0", "P0", "P0", "p0", "￮", "\U0001d4b5", *(f"P{n}" for n in range(1, 9))]
+STRAY_CHARACTERS = "  0011259+-_$KMNV*/\\,Aaé\t\n\r\x85\xa0\u2003\u2028\ufeff٣我\U00020bb7"
+IDS = [f"{number}" for number in range(60)] + ["", "a, b", "É", "\uffee", "\U0001d4b5", "x'\"y"]
+PARTNERS = [None, "", "P0", "P0", "P0", "p0", "\uffee", "\U0001d4b5"]
+PARTNERS += [f"P{number}" for number in range(1, 9)]
 DAYS = [
     None,
     *map(date.fromisoformat, "2020-12-31 2021-01-01 2021-12-31 2023-11-03 2024-01-02".split()),
@@ -32,7 +33,8 @@ def write_damaged_data(clean_dir: str, folder: Path) -> str:
 
     def some_delivery() -> Delivery:
         day = rng.choice(DAYS)
-        text = _damage(rng, rng.choice(clean)[:8000]) if rng.random() < 0.95 else rng.choice([None, ""])
+        has_text = rng.random() < 0.95
+        text = _damage(rng, rng.choice(clean)) if has_text else rng.choice([None, ""])
         landed = day and datetime(day.year, day.month, day.day) + timedelta(rng.choice([0, 1, 40]))
         file_name = rng.choice([None, "a.txt", "b.txt"])
         loaded_at = rng.choice([None, landed, landed])
@@ -71,7 +73,8 @@ def _damage(rng: random.Random, text: str) -> str:
     share = rng.choice([0.002, 0.01, 0.04])
     characters = [rng.choice(STRAY_CHARACTERS) if rng.random() < share else old for old in text]
     for _ in range(rng.randrange(4)):
-        markers = f" {rng.choice(ALL_CODES)}" * rng.randint(1, 4) + " " * rng.choice([1, 1, 90, 200])
+        markers = f" {rng.choice(ALL_CODES)}" * rng.randint(1, 4)
+        markers += " " * rng.choice([1, 1, 90, 200])
         characters.insert(rng.randint(0, len(characters)), markers)
     damaged = "".join(characters)
     return damaged[: rng.randint(0, len(damaged))] if rng.random() < 0.3 else damaged
@@ -91,7 +94,8 @@ def _run_log() -> list[tuple]:
         (0, 2, None, None),
         (2024, None, None, None),
     ]
-    runs = [("raw", *window, tables, ["address", "address", None], None, started) for window in windows]
+    finished = ["address", "address", None]
+    runs = [("raw", *window, tables, finished, None, started) for window in windows]
     runs += [
         ("typed", *windows[0], tables, None, False, None),
         ("typed", *windows[1], tables, ["header"], False, None),
@@ -105,5 +109,7 @@ def _run_log() -> list[tuple]:
 
 def _tangled_members(rng: random.Random, clean_dir: str) -> list[tuple]:
     """Random owners make long chains and several loops."""
-    listed = pq.read_table(input_path(clean_dir, "bureau_members"))["member_number"].to_pylist()[:300]
-    return [(number, None, None, None, rng.choice([*listed, None, "unlisted"])) for number in listed]
+    members = pq.read_table(input_path(clean_dir, "bureau_members"))
+    listed = members["member_number"].to_pylist()[:300]
+    owners = [*listed, None, "unlisted"]
+    return [(number, None, None, None, rng.choice(owners)) for number in listed]

@@ -7,7 +7,11 @@ from datetime import date
 import pytest
 
 from bureaumill.analytics import queries
-from bureaumill.analytics.customers import address_periods, applications_with_report, merged_inquiries
+from bureaumill.analytics.customers import (
+    address_periods,
+    applications_with_report,
+    merged_inquiries,
+)
 from bureaumill.analytics.links import cluster_identities
 from bureaumill.analytics.portfolio import roll_rates
 from bureaumill.analytics.scores import band_migration
@@ -70,8 +74,9 @@ def test_applications_see_only_the_last_90_days(spark):
 
 
 def test_the_text_decides_between_reports_with_the_same_keys(spark):
+    later_text = header("ZED") + trade(rate="9") + trade(rate="2") + score("-0001")
     rows = [
-        delivery("1", header("ZED") + trade(rate="9") + trade(rate="2") + score("-0001"), "2024-01-05"),
+        delivery("1", later_text, "2024-01-05"),
         delivery("1", header("ABE") + trade(rate="7") * 3 + score(800), "2024-01-05"),
         delivery("2", header() + trade(rate="3") + score(649), "2024-06-05"),
     ]
@@ -118,7 +123,8 @@ def test_identity_clusters_equal_a_plain_search(spark, data_dir):
 def test_member_reach_is_close_to_the_exact_count(spark, data_dir):
     exact = sql_rows(
         data_dir,
-        "SELECT STRIP(member_number) AS member, period, count(*), count(DISTINCT business_partner_id) "
+        "SELECT STRIP(member_number) AS member, period, "
+        "count(*), count(DISTINCT business_partner_id) "
         "FROM typed_inquries JOIN reports USING (report_no), "
         "unnest(['all', strftime(reports.file_date, '%Y')]) AS periods(period) "
         "WHERE member <> '' AND business_partner_id IS NOT NULL GROUP BY ALL",
@@ -135,8 +141,9 @@ def test_balance_quantiles_are_balances_near_their_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     groups = sql_rows(
         data_dir,
-        "SELECT year(file_date), if(type_code IN ('R', 'I', 'O', 'M'), type_code, 'other') AS kind, "
-        "list(balance ORDER BY balance) FROM typed_trade_check WHERE balance IS NOT NULL GROUP BY ALL",
+        "SELECT year(file_date), if(type_code IN ('R', 'I', 'O', 'M'), type_code, 'other'), "
+        "list(balance ORDER BY balance) "
+        "FROM typed_trade_check WHERE balance IS NOT NULL GROUP BY ALL",
     )
     estimated = sorted(queries.approx_balance_quantiles(spark, data_dir).collect())
     for row, (*key, balances) in zip(estimated, sorted(groups), strict=True):

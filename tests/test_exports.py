@@ -29,7 +29,8 @@ def test_texts_survive_unchanged(spark, export, target):
     texts = [None, "", "  padded  ", "a\r\nb c\x85", "\"quoted\" 'too' \\", "\t\xa0É\U00020bb7\x00"]
     intake = ExportIntake(spark, target)
     intake.ingest(export(*(line(str(number), text) for number, text in enumerate(texts))))
-    assert [row.file_raw_content for row in intake.deliveries.read().orderBy("id").collect()] == texts
+    stored = intake.deliveries.read().orderBy("id").collect()
+    assert [row.file_raw_content for row in stored] == texts
 
 
 def test_bad_lines_are_set_aside_with_their_reason(spark, export):

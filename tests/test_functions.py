@@ -40,7 +40,7 @@ def test_slices_count_code_points_and_end_quietly(evaluate):
 
 
 def test_stripping_knows_unicode_white_space(evaluate):
-    texts = all_texts("a \t\n\xa0　﻿", 4)
+    texts = all_texts("a \t\n\xa0\u3000\ufeff", 4)
     assert evaluate(strip, texts) == [text.strip() for text in texts]
     assert evaluate(strip_left, texts) == [text.lstrip() for text in texts]
 
@@ -85,7 +85,8 @@ def test_dates_are_read_by_position(evaluate):
         return date(month=int(text[:2]), day=int(text[3:5]), year=int(text[6:]))
 
     parts = ["02", "12", "13", "29", "30", "00", " 2", "2 ", "+2", "-2", "  ", "2x", "2_"]
-    years = ["2024", "2023", "1900", "1582", "0000", "9999", "20", "2", "", " 24", "+202", "-202", "2_24"]
+    years = ["2024", "2023", "1900", "1582", "0000", "9999", "20", "2", ""]
+    years += [" 24", "+202", "-202", "2_24"]
     texts = [
         f"{month}{separator}{day}{separator}{year}"
         for month, day, year, separator in product(parts, parts, years, "/-\n 7")
@@ -109,7 +110,8 @@ def test_year_first_is_not_checked_against_the_calendar(evaluate):
         (checks.month_shaped, ["03/2020", "13\n2020", "03/2"], ["", "       ", "03/2020\n", "03/"]),
         (checks.optional_month_shaped, ["03/2020", "", " \t\xa0"], [" 3/2020", "03/202 "]),
         (checks.date_shaped, ["01/31/2024", "99-99-9", "01/2024"], ["1/31/2024", "01/31/202 ", ""]),
-        (checks.month_or_date, ["03/2020", "01/31/2024", "01/31/20"], ["", "01/31/2", "03/2020   "]),
+        (checks.month_or_date, ["03/2020", "01/31/2024"], ["", "03/2020   "]),
+        (checks.month_or_date, ["01/31/20"], ["01/31/2"]),
         (checks.year_month, ["202013"], ["", "      ", "20203", "2020٣3"]),
         (checks.optional_year_month, ["202003", "", "      ", "202003 "], ["2020  ", "03/2020"]),
         (checks.optional_member_number, ["123AB45678", " 123éb4 ", ""], ["123AB", "12 BAD 345"]),
@@ -118,7 +120,8 @@ def test_year_first_is_not_checked_against_the_calendar(evaluate):
         (checks.optional_person_name, ["O'NEIL ", "\tJO", "   "], [" JO", "A/B", "A*", "JO 2"]),
         (checks.left_aligned, ["A ", "\tA"], ["", " A", "  "]),
         (checks.optional_left_aligned, ["A ", "", "  "], [" A"]),
-        (checks.signed_score, ["00756", "+0752", "-1   ", "  766"], ["", "     ", " +752", "+ 752", "+"]),
+        (checks.signed_score, ["00756", "  766"], ["", "     "]),
+        (checks.signed_score, ["+0752", "-1   "], [" +752", "+ 752", "+"]),
         (checks.length_is(2), ["AB", " \U00020bb7B\t"], ["A ", "", "A B"]),
         (checks.length_at_most(4), ["", "  ST G  ", "\U00020bb7" * 4], ["TOWNS", "A   B"]),
         (checks.one_of("L", " "), ["L", " "], ["", "l", "\t"]),

@@ -27,7 +27,8 @@ SHAPES = {
 @pytest.mark.parametrize("links", SHAPES.values(), ids=SHAPES)
 def test_connected_nodes(spark, links):
     found = defaultdict(list)
-    for node, label in connected_nodes(small_frame(spark, links, "node string, link string")).collect():
+    labels = connected_nodes(small_frame(spark, links, "node string, link string"))
+    for node, label in labels.collect():
         found[label].append(node)
     expected = [sorted(nodes) for nodes in components(links) if len(nodes) > 1]
     assert sorted(map(sorted, found.values())) == sorted(expected)

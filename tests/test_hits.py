@@ -13,8 +13,9 @@ from bureaumill.plans.hit_tables import all_hits
 from tests.builders import address, deliveries_frame, delivery, header, record, score
 from tests.compare import bag
 
-PIECES = [" ", " ", "\n", "X", "\U00020bb7", "C", "A", " CA", " CA ", " FA ", "ES ", " ES", "TC ", " IQ"]
-marker_soup = st.lists(st.sampled_from(PIECES) | st.sampled_from(ALL_CODES), max_size=60).map("".join)
+PIECES = [*"  \nX\U00020bb7CA", " CA", " CA ", " FA ", "ES ", " ES", "TC ", " IQ"]
+pieces = st.sampled_from(PIECES) | st.sampled_from(ALL_CODES)
+marker_soup = st.lists(pieces, max_size=60).map("".join)
 
 
 def plain_hits(body: str) -> list[tuple[str, int, int, str]]:
@@ -61,7 +62,7 @@ def test_every_way_of_searching_equals_a_plain_search(spark, soups):
 
     assert bag(all_hits(reports).drop("file_date", "family")) == Counter(expected)
     for codes in (ALL_CODES, ["CA"], ["ES"], ["FA", "ES", "CA"]):
-        chosen = [(key, code, order, text) for key, code, order, _, text in expected if code in codes]
+        chosen = [(*hit[:3], hit[4]) for hit in expected if hit[1] in codes]
         assert bag(explode_hits(reports, codes, keep=["id"])) == Counter(chosen)
     counts = Counter(hit[:2] for hit in expected)
     for report in reports.select("id", hit_counts()).collect():
@@ -78,4 +79,4 @@ def test_a_very_long_report_is_searched_to_its_end(spark):
 def test_overlap_free_segments_skip_look_alikes(spark):
     text = header(first_name="JAMES") + address(street="JONES CO LANE") + record("DT", {10: "BP "})
     segments = overlap_free(deliveries_frame(spark, [delivery("1", text)]), keep=()).collect()
-    assert [tuple(row) for row in segments] == [(1, "CA", 320, 2), (2, "DT", 480, 0), (3, "BP", 490, 0)]
+    assert segments == [(1, "CA", 320, 2), (2, "DT", 480, 0), (3, "BP", 490, 0)]

@@ -57,7 +57,7 @@ def test_windows_cover_whole_months():
         ((2024, 2), {"run_id": "../elsewhere"}),
     ],
 )
-def test_bad_requests_are_refused_before_anything_is_written(spark, source, target, window, options):
+def test_bad_requests_are_refused_before_any_write(spark, source, target, window, options):
     with pytest.raises(ValueError):
         run_load(spark, source, target, *window, **options)
     assert not Path(target).exists()
@@ -137,7 +137,8 @@ def test_a_run_id_stands_for_one_request(spark, source, target):
 def test_a_month_of_a_partitioned_source_reads_only_its_folder(spark, target, tmp_path):
     source = str(tmp_path / "by month")
     rows = deliveries_frame(spark, [delivery(day, REPORT, day) for day in DAYS])
-    rows.selectExpr("*", "left(id, 7) AS file_month").write.partitionBy("file_month").parquet(source)
+    by_month = rows.selectExpr("*", "left(id, 7) AS file_month")
+    by_month.write.partitionBy("file_month").parquet(source)
     # Made-up damage: reading this file would fail the load.
     Path(source, "file_month=2024-03", "broken.parquet").write_text("not Parquet")
     load = run_load(spark, source, target, 2024, 2, tables=[])

@@ -36,7 +36,8 @@ def test_flags_count_by_report_then_code_then_position_and_include_rejected_hits
 
 def test_flags_do_not_depend_on_how_the_source_is_laid_out(spark):
     rows = [
-        delivery(f"{n % 97}", header() + inquiry() * (n % 4), partner=f"P{n % 11}") for n in range(600)
+        delivery(f"{n % 97}", header() + inquiry() * (n % 4), partner=f"P{n % 11}")
+        for n in range(600)
     ]
     as_given = parse_table(deliveries_frame(spark, rows), RAW, "inquries")
     turned = parse_table(deliveries_frame(spark, rows[::-1]).repartition(13), RAW, "inquries")

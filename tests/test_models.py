@@ -46,7 +46,8 @@ def test_default_risk_on_later_applications(spark, large_dir, target):
 
 
 def test_default_risk_sees_neither_test_labels_nor_later_reports(spark, small_dir, target):
-    applications = read_input(spark, small_dir, "loan_applications").where("applied_on < '2024-07-01'")
+    applications = read_input(spark, small_dir, "loan_applications")
+    applications = applications.where("applied_on < '2024-07-01'")
     deliveries = read_deliveries(spark, small_dir)
     flipped = applications.withColumn(
         "defaulted", F.col("defaulted") != (F.col("applied_on") >= MODEL_TEST_FROM)
@@ -61,8 +62,10 @@ def test_every_application_gets_a_probability(spark, damaged_dir):
     scored = queries.default_risk_model(spark, damaged_dir)
     splits = run_sql(
         damaged_dir,
-        "SELECT application_id, CASE WHEN defaulted IS NULL OR applied_on IS NULL THEN 'unlabelled' "
-        "WHEN applied_on < '2024-01-01' THEN 'train' ELSE 'test' END AS split FROM loan_applications",
+        "SELECT application_id, CASE "
+        "WHEN defaulted IS NULL OR applied_on IS NULL THEN 'unlabelled' "
+        "WHEN applied_on < '2024-01-01' THEN 'train' ELSE 'test' END AS split "
+        "FROM loan_applications",
     )
     assert_same_table(scored.where("p_default BETWEEN 0 AND 1").drop("p_default"), splits)
 
@@ -76,8 +79,10 @@ def test_with_one_label_only_the_model_is_the_smoothed_share(spark):
 
 def test_false_hits_on_later_reports(spark, large_dir, target):
     verdicts = read_input(spark, large_dir, "hit_reviews").dropna()
-    scored = genuine_probabilities(read_deliveries(spark, large_dir), verdicts, MODEL_TEST_FROM, target)
-    test = scored.join(verdicts, list(HIT_KEY)).where(F.col("file_date") >= MODEL_TEST_FROM).toPandas()
+    deliveries = read_deliveries(spark, large_dir)
+    scored = genuine_probabilities(deliveries, verdicts, MODEL_TEST_FROM, target)
+    later = scored.where(F.col("file_date") >= MODEL_TEST_FROM)
+    test = later.join(verdicts, list(HIT_KEY)).toPandas()
     assert area_under_roc(test.is_genuine, test.p_genuine) >= 0.94
     assert stored_quality(target)["n_examples"] == len(test)
 

@@ -64,7 +64,9 @@ def test_texts_stay_out_of_shuffles_unless_they_break_a_tie(plan_of, name):
     assert not any("file_raw_content" in columns for columns in shuffled)
 
 
-@pytest.mark.parametrize("name", [*AGGREGATED, *ORDERED, "run_request_check", "load_coverage_audit"])
+@pytest.mark.parametrize(
+    "name", [*AGGREGATED, *ORDERED, "run_request_check", "load_coverage_audit"]
+)
 def test_nothing_passes_through_one_task_or_python(plan_of, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan_of(name))
 

@@ -102,7 +102,8 @@ def test_sessions_equal_a_plain_walk_whatever_the_batches(feed):
         for _ in range(400)
     ]
     sessions = []
-    for partner, day, _ in sorted({(r[3], r.file_date, r.id) for r in rows if r[3] and r.file_date}):
+    requests = {(row.business_partner_id, row.file_date, row.id) for row in rows}
+    for partner, day, _ in sorted(request for request in requests if None not in request):
         if sessions and sessions[-1][0] == partner and (day - sessions[-1][2]).days <= 30:
             sessions[-1] = (partner, sessions[-1][1], day, sessions[-1][3] + 1)
         else:

@@ -122,7 +122,8 @@ def test_header_join_matches_on_the_chosen_column_and_is_ordered(spark):
     )
 
     def pairs(*column: str) -> list:
-        return [(row.id, row.bus_ptnr) for row in join_header(headers, addresses, *column).collect()]
+        joined = join_header(headers, addresses, *column)
+        return [(row.id, row.bus_ptnr) for row in joined.collect()]
 
     assert pairs() == [("A", None), ("B", "B")]
     assert pairs("business_partner_id") == [("A", "B"), ("B", None)]
