@@ -6,7 +6,7 @@ from bureaumill.analytics import customers, links, members, portfolio, scores
 from bureaumill.analytics.features import FEATURE_CODES, credit_features
 from bureaumill.operators.hits import report_hits
 from bureaumill.operators.reports import PARTNER, only_reports
-from bureaumill.schedule import SCORE_BASELINE_YEAR
+from bureaumill.periods import SCORE_BASELINE_YEAR
 from bureaumill.sources.inputs import read_deliveries, read_input
 
 

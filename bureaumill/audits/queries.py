@@ -11,7 +11,7 @@ from bureaumill.audits.yields import counter_reconciliation, profile_yields
 from bureaumill.layouts.profiles import HEADER, RAW
 from bureaumill.operators.parsing import ParsedReports
 from bureaumill.operators.verdicts import kept_by
-from bureaumill.schedule import HISTORY_WINDOW
+from bureaumill.periods import HISTORY_WINDOW
 from bureaumill.sources.inputs import read_deliveries, read_input
 
 

@@ -7,9 +7,9 @@ from bureaumill.functions.months import file_month
 from bureaumill.functions.text import matches
 from bureaumill.layouts.header import COUNT_WIDTH, COUNTER_SLOTS
 from bureaumill.layouts.profiles import RAW, TYPED, Profile
-from bureaumill.layouts.segments import ALL_CODES, SEGMENTS
+from bureaumill.layouts.segments import SEGMENTS
 from bureaumill.operators.frames import small_frame
-from bureaumill.operators.hits import declared_count, explode_hits, hit_counts
+from bureaumill.operators.hits import code_array, declared_count, explode_hits, hit_counts
 from bureaumill.operators.reports import header_value, only_reports
 from bureaumill.operators.verdicts import kept_by
 
@@ -47,7 +47,7 @@ def counter_reconciliation(deliveries: DataFrame) -> DataFrame:
     )
     declared, found = F.col("declared"), F.col("found")
     return (
-        by_code.withColumn("segment_code", F.lit(list(ALL_CODES))[F.col("index")])
+        by_code.withColumn("segment_code", code_array()[F.col("index")])
         .withColumn("declared", declared_count(F.col("counter"), F.col("segment_code")).cast("int"))
         .groupBy("file_month", "segment_code")
         .agg(

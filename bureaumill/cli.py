@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bureaumill.catalog import ready_made_queries
+from bureaumill.errors import RequestError
 from bureaumill.layouts.profiles import PROFILE_OPTIONS, get_profile
 from bureaumill.plans.backfill import run_backfill
 from bureaumill.plans.compaction import compact_warehouse
@@ -36,10 +37,14 @@ SHOWN_ROWS = 100
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("bureaumill").setLevel(logging.INFO)
-    args.job(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+    try:
+        args.job(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+    except RequestError as error:
+        parser.error(str(error))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,7 +82,7 @@ def status(spark: SparkSession, args: argparse.Namespace) -> None:
         "run_id", "profile_name", "first_month", "last_month"
     )
     summary = runs.agg(F.count("attempt").alias("n_finished"), left.alias("left"))
-    _show(summary.orderBy(F.size("left").desc(), F.desc("run_id")))
+    summary.orderBy(F.size("left").desc(), F.desc("run_id")).show(SHOWN_ROWS, truncate=False)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -8,7 +8,7 @@ from bureaumill.operators.joins import join_header
 from bureaumill.operators.overlap import overlap_free
 from bureaumill.operators.reports import body, only_reports
 from bureaumill.operators.window import MonthWindow
-from bureaumill.schedule import HISTORY_WINDOW, MONTHLY_WINDOW
+from bureaumill.periods import HISTORY_WINDOW, MONTHLY_WINDOW
 from bureaumill.sources.inputs import read_deliveries
 
 _REPORT_KEYS = ("id", "file_name", "file_date", "business_partner_id")

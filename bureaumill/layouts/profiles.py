@@ -6,6 +6,7 @@ from functools import cache
 
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from bureaumill.errors import RequestError
 from bureaumill.layouts.fields import TEXT, Field
 from bureaumill.layouts.header import COUNTER_SLOTS, HEADER_FIELDS
 from bureaumill.layouts.raw import raw_tables
@@ -92,9 +93,9 @@ class Profile:
 def get_profile(name: str, *options: str) -> Profile:
     """The profile ``raw`` or ``typed``, with any of its options switched on."""
     if name not in PROFILE_OPTIONS:
-        raise ValueError(f"unknown profile {name!r}; choose from {list(PROFILE_OPTIONS)}")
+        raise RequestError(f"unknown profile {name!r}; choose from {list(PROFILE_OPTIONS)}")
     if unknown := sorted(set(options) - set(PROFILE_OPTIONS[name])):
-        raise ValueError(f"unknown options {unknown}; {name} has {PROFILE_OPTIONS[name]}")
+        raise RequestError(f"unknown options {unknown}; {name} has {PROFILE_OPTIONS[name]}")
     switches = dict.fromkeys(options, True)
     if name == "raw":
         printed = tuple(replace(field, kind=TEXT) for field in HEADER_FIELDS)

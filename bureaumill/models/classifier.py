@@ -1,4 +1,8 @@
-"""A logistic regression that is fitted, stored and evaluated the same way for every use."""
+"""A logistic regression that is fitted, stored and evaluated the same way for every use.
+
+*Examples* are rows with the feature columns, a boolean ``label``, and a ``count`` of how many equal
+examples the row stands for.
+"""
 
 import json
 import logging
@@ -52,20 +56,21 @@ class Classifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str]) -> "Classifier":
-        """Learn from numeric, non-null feature columns and a boolean ``label``.
+        """Learn from numeric, non-null feature columns.
 
         Without examples of both labels, the model gives every row the smoothed share of positives.
         """
-        label = F.col("label")
-        positives, negatives = examples.agg(F.count_if(label), F.count_if(~label)).first()
+        totals = dict(examples.groupBy("label").sum("count").collect())
+        positives, negatives = totals.get(True, 0), totals.get(False, 0)
         if not positives or not negatives:
             return cls(math.log((positives + 1) / (negatives + 1)), {})
         vectors = examples.select(
             F.col("label").cast("double"),
+            "count",
             array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
         )
         penalty = _PRIOR_EXAMPLES / (positives + negatives)
-        model = LogisticRegression(regParam=penalty, maxIter=100, tol=1e-4).fit(vectors)
+        model = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4).fit(vectors)
         return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
     @classmethod
@@ -86,12 +91,15 @@ class Classifier:
 
     def evaluate(self, examples: DataFrame) -> Quality:
         """Measure the model on labelled examples."""
-        scored = examples.select(F.col("label").cast("double"), self.probability().alias("p"))
-        n_examples, share, mean = scored.agg(F.count("*"), F.avg("label"), F.avg("p")).first()
-        has_both_labels = n_examples > 0 and 0 < share < 1
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="p")
-        area = evaluator.evaluate(scored) if has_both_labels else None
-        return Quality(n_examples, share, mean, area)
+        label, probability = F.col("label").cast("double"), self.probability().alias("p")
+        scored = examples.select(label, probability, "count")
+        sums = scored.selectExpr("sum(count)", "sum(count * label)", "sum(count * p)")
+        total, positives, expected = sums.first()
+        if not total:
+            return Quality(0, None, None, None)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="p", weightCol="count")
+        area = evaluator.evaluate(scored) if 0 < positives < total else None
+        return Quality(total, positives / total, expected / total, area)
 
 
 def train_and_report(

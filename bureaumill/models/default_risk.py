@@ -43,7 +43,8 @@ def default_probabilities(
     rows = checkpoint(
         described.select("application_id", "split", F.col("defaulted").alias("label"), *features)
     )
-    train, test = (rows.where(F.col("split") == name) for name in (TRAIN, TEST))
+    examples = rows.withColumn("count", F.lit(1))
+    train, test = (examples.where(F.col("split") == name) for name in (TRAIN, TEST))
     model = train_and_report(train, test, features, model_folder)
     return rows.select("application_id", "split", model.probability().alias("p_default"))
 

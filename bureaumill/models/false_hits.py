@@ -50,14 +50,19 @@ def genuine_probabilities(
     Every verdict is one example. The model is stored in the folder, with its quality on the
     verdicts on later reports.
     """
-    hits = checkpoint(described_hits(deliveries)).withColumns(_features())
+    hits = checkpoint(described_hits(deliveries))
+    features = _features()
     labels = verdicts.select(*HIT_KEY, F.col("is_genuine").alias("label")).dropna()
-    examples = checkpoint(hits.join(labels, list(HIT_KEY)))
-    is_early = F.col("file_date") < test_from
-    model = train_and_report(
-        examples.where(is_early), examples.where(~is_early), list(_features()), model_folder
-    )
-    return hits.select(*HIT_KEY, "file_date", model.probability().alias("p_genuine"))
+    # There are only so many combinations of traits, so the fit doesn't grow with the verdicts.
+    examples = checkpoint(
+        hits.join(labels, list(HIT_KEY))
+        .groupBy((F.col("file_date") < test_from).alias("early"), "segment_code", "traits", "label")
+        .count()
+    ).withColumns(features)
+    train, test = examples.where("early"), examples.where(~F.col("early"))
+    model = train_and_report(train, test, list(features), model_folder)
+    scored = hits.withColumns(features).withColumn("p_genuine", model.probability())
+    return scored.select(*HIT_KEY, "file_date", "p_genuine")
 
 
 def described_hits(deliveries: DataFrame) -> DataFrame:

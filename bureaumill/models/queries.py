@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bureaumill.models.borrowers import credit_profiles
 from bureaumill.models.default_risk import default_probabilities
 from bureaumill.models.false_hits import genuine_probabilities
-from bureaumill.schedule import MODEL_TEST_FROM
+from bureaumill.periods import MODEL_TEST_FROM
 from bureaumill.sources.inputs import read_deliveries, read_input
 from bureaumill.sources.scratch import new_folder
 

@@ -1,4 +1,9 @@
-"""From reports to their marker hits, before any rule. None of this shuffles."""
+"""From reports to their marker hits, before any rule. None of this shuffles.
+
+Searching a report gives the array column ``hits``, which other operators then work on in place or
+turn into rows. Its elements are the hits' texts; those of *located* hits are structs that also hold
+the offset, which costs a second search.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -19,6 +24,11 @@ def code_of(hit_text: Column) -> Column:
     return hit_text.substr(1, 2)
 
 
+def code_array(codes: Sequence[str] = ALL_CODES) -> Column:
+    """The codes as a constant array."""
+    return F.split(F.lit(",".join(codes)), ",")
+
+
 def place_of(code: Column, codes: Sequence[str]) -> Column:
     """The place of a code in a list, counted from 1; 0 if it isn't listed."""
     return F.find_in_set(code, F.lit(",".join(codes)))
@@ -83,11 +93,13 @@ def hit_counts(codes: Sequence[str] = ALL_CODES, hits: Column | None = None) ->
         found = F.transform(hits, lambda hit: hit.substr(1, markers.MARKER_LENGTH))
 
     def count_each(listed: Column) -> Column:
+        """Removing a code from the list of markers shortens it by two bytes per hit."""
+
         def count(code: Column) -> Column:
             removed = F.octet_length(listed) - F.octet_length(F.replace(listed, code))
-            return F.shiftright(removed, 1)
+            return F.when(listed.contains(code), F.shiftright(removed, 1)).otherwise(0)
 
-        return F.transform(F.split(F.lit(" ".join(codes)), " "), count)
+        return F.transform(code_array(codes), count)
 
     return applied(count_each, F.concat_ws("", found)).alias("hit_counts")
 
@@ -104,7 +116,7 @@ def count_rows(counted: DataFrame) -> DataFrame:
     counts = counted.select(*keep, F.posexplode_outer("hit_counts").alias("index", "n_hits"))
     return counts.where(F.col("n_hits") > 0).select(
         *keep,
-        F.lit(list(ALL_CODES))[F.col("index")].alias("segment_code"),
+        code_array()[F.col("index")].alias("segment_code"),
         F.col("n_hits").cast("bigint"),
     )
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bureaumill.errors import RequestError
+
 HEADER_JOIN_COLUMNS = ("id", "business_partner_id")
 
 
@@ -28,7 +30,7 @@ def join_header(header: DataFrame, segments: DataFrame, header_column: str = "id
     and the sort, every input partition counts its repeats, and they are multiplied out last.
     """
     if header_column not in HEADER_JOIN_COLUMNS:
-        raise ValueError(f"header_column must be one of {HEADER_JOIN_COLUMNS}")
+        raise RequestError(f"header_column must be one of {HEADER_JOIN_COLUMNS}")
     header_columns = ["id", "file_date", "file_name"]
     segment_columns = [name for name in segments.columns if name not in ("file_date", "file_month")]
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bureaumill.functions.text import zero_padded
 from bureaumill.layouts.tables import SegmentTable
 from bureaumill.operators.frames import small_frame
-from bureaumill.operators.hits import hit_counts, hit_rows, place_of, with_hits
+from bureaumill.operators.hits import code_array, hit_counts, hit_rows, place_of, with_hits
 from bureaumill.operators.markers import may_have_hit
 from bureaumill.operators.ordering import in_order_ranges, sum_before
 from bureaumill.operators.reports import TEXT, only_reports
@@ -42,40 +42,46 @@ class HitNumbering:
         """One row per hit of some of the tables, with its ``match_flag``."""
         codes = _codes(tables)
         counted = with_hits(self._reports, codes).select("*", hit_counts(codes, F.col("hits")))
-        code_starts = (
-            F.col(f"{table.name}_start") + _count(codes, table.codes[:earlier])
-            for table in tables
-            for earlier in range(len(table.codes))
-        )
-        numbered = self._with_starts(counted, tables).withColumns(
-            {"code_starts": F.array(*code_starts), "report_key": _report_key()}
-        )
+        numbered = self._numbered(counted, tables)
         hits = hit_rows(numbered, codes, ("id", "file_date", "report_key", "code_starts"))
         code = F.col("segment_code")
-        start = F.element_at("code_starts", place_of(code, codes))
-        flag = _flag(code, start + F.col("order_in_segment") - 1)
+        flag = _flag(code, place_of(code, codes) - 1, F.col("order_in_segment") - 1)
         return hits.withColumn("match_flag", flag).drop("report_key", "code_starts")
 
     def reports_with_flag_lists(self) -> DataFrame:
         """Every report with ``<family>_nrecords`` and ``<family>_flag`` for each table."""
         codes = _codes(self._tables)
+
+        def flags_of(code: Column, code_index: Column) -> Column:
+            repeated = F.array_repeat(code, F.get("hit_counts", code_index))
+            return F.transform(repeated, lambda _, earlier: _flag(code, code_index, earlier))
+
         columns = {}
         for table in self._tables:
+            flags = ", ".join(f"flags[{codes.index(code)}]" for code in table.codes)
             columns[f"{table.name}_nrecords"] = _count(codes, table.codes)
-            columns[f"{table.name}_flag"] = _flag_list(codes, table)
-        numbered = self._with_starts(self._reports.select("*", hit_counts(codes)), self._tables)
-        return numbered.withColumn("report_key", _report_key()).withColumns(columns)
+            columns[f"{table.name}_flag"] = F.expr(f"concat_ws('{FLAG_SEPARATOR}', {flags})")
+        numbered = self._numbered(self._reports.select("*", hit_counts(codes)), self._tables)
+        listed = numbered.withColumn("flags", F.transform(code_array(codes), flags_of))
+        return listed.withColumns(columns)
 
-    def _with_starts(self, counted: DataFrame, tables: Sequence[SegmentTable]) -> DataFrame:
-        """Add ``<table>_start``, the number of the report's first hit, for each table."""
+    def _numbered(self, counted: DataFrame, tables: Sequence[SegmentTable]) -> DataFrame:
+        """Add what flags are made of: ``report_key``, and the number of each code's first hit."""
         codes = _codes(tables)
-        starts = {
-            f"{table.name}_start": F.col(f"{table.name}_before")
-            + sum_before(_count(codes, table.codes))
-            for table in tables
+        in_range = {
+            f"{table.name}_in_range": sum_before(_count(codes, table.codes)) for table in tables
         }
-        placed = counted.join(F.broadcast(self._earlier_ranges), "order_range", "left")
-        return placed.withColumns(starts)
+        code_starts = (
+            F.expr(f"{table.name}_before + {table.name}_in_range") + _count(codes, table.codes[:n])
+            for table in tables
+            for n in range(len(table.codes))
+        )
+        report_key = F.concat("id", F.replace(F.col("file_date").cast("string"), F.lit("-")))
+        return (
+            counted.withColumns(in_range)
+            .join(F.broadcast(self._earlier_ranges), "order_range", "left")
+            .withColumns({"code_starts": F.array(*code_starts), "report_key": report_key})
+        )
 
 
 def split_flag_list(flag_list: Column) -> Column:
@@ -110,19 +116,7 @@ def _count(counted_codes: Sequence[str], codes: Sequence[str]) -> Column:
     return F.expr(" + ".join(["0L", *terms]))
 
 
-def _report_key() -> Column:
-    return F.concat("id", F.replace(F.col("file_date").cast("string"), F.lit("-")))
-
-
-def _flag(code: Column, number: Column) -> Column:
+def _flag(code: Column, code_index: Column, earlier_hits: Column) -> Column:
+    """The flag of a hit that has ``earlier_hits`` of its code before it in the report."""
+    number = F.get("code_starts", code_index) + earlier_hits
     return F.concat(code, "report_key", zero_padded(number, COUNT_DIGITS))
-
-
-def _flag_list(counted_codes: Sequence[str], table: SegmentTable) -> Column:
-    repeats = (
-        F.array_repeat(F.lit(code), _count(counted_codes, [code]).cast("int"))
-        for code in table.codes
-    )
-    start = F.col(f"{table.name}_start")
-    flags = F.transform(F.concat(*repeats), lambda code, index: _flag(code, start + index))
-    return F.array_join(flags, FLAG_SEPARATOR)

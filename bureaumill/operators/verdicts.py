@@ -21,17 +21,23 @@ def by_table(
     tables = list(tables)
     codes = [code for table in tables for code in table.codes]
 
-    def choose(hit: Column) -> Column:
-        def at_place(place: Column) -> Column:
-            choice, codes_so_far = F.when(place == 0, None), 0
-            for table in tables:
-                codes_so_far += len(table.codes)
-                choice = choice.when(place <= codes_so_far, value(table, hit))
-            return choice
+    def choose(hit: Column, place: Column, first: int, last: int) -> Column:
+        """Halve the tables from ``first`` through ``last`` until one is left."""
+        if first == last:
+            return value(tables[first], hit)
+        middle = (first + last) // 2
+        in_first_half = place <= codes.index(tables[middle].codes[-1]) + 1
+        return F.when(in_first_half, choose(hit, place, first, middle)).otherwise(
+            choose(hit, place, middle + 1, last)
+        )
 
-        return applied(at_place, place_of(code_of(hit), codes))
+    def of_hit(hit: Column) -> Column:
+        return applied(
+            lambda place: F.when(place > 0, choose(hit, place, 0, len(tables) - 1)),
+            place_of(code_of(hit), codes),
+        )
 
-    return applied(choose, hit_text)
+    return applied(of_hit, hit_text)
 
 
 @cache

@@ -7,6 +7,8 @@ from datetime import MAXYEAR, MINYEAR, date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bureaumill.errors import RequestError
+
 
 @dataclass(frozen=True)
 class MonthWindow:
@@ -25,14 +27,14 @@ class MonthWindow:
     ) -> "MonthWindow":
         """One month, or all months from the begin through the end."""
         if (end_year is None) != (end_month is None):
-            raise ValueError("give both end_year and end_month, or neither")
+            raise RequestError("give both end_year and end_month, or neither")
         begin = (begin_year, begin_month)
         end = begin if end_year is None else (end_year, end_month)
         for year, month in (begin, end):
             if year not in range(MINYEAR, MAXYEAR + 1) or month not in range(1, 13):
-                raise ValueError(f"there is no month {month} of year {year}")
+                raise RequestError(f"there is no month {month} of year {year}")
         if end < begin:
-            raise ValueError(f"the window ends in {end}, before it begins in {begin}")
+            raise RequestError(f"the window ends in {end}, before it begins in {begin}")
         return cls(date(*begin, 1), date(*end, calendar.monthrange(*end)[1]))
 
     @classmethod

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bureaumill.errors import RequestError
 from bureaumill.functions.months import file_month
 from bureaumill.layouts.profiles import get_profile
 from bureaumill.operators.window import MonthWindow
@@ -36,7 +37,7 @@ def run_backfill(
     months = MonthWindow.parse(first_month, last_month).months
     size = len(months) if months_per_step is None else months_per_step
     if size < 1:
-        raise ValueError("months_per_step must be positive")
+        raise RequestError("months_per_step must be positive")
     for start in range(0, len(months), size):
         if missing := unfinished_months(warehouse, months[start : start + size]):
             _load_months(read_source(spark, source), warehouse, missing)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from bureaumill.errors import RequestError
 from bureaumill.functions.months import file_month
 from bureaumill.operators.frames import balanced
 from bureaumill.operators.reports import REPORT_ORDER
@@ -100,7 +101,7 @@ class SegmentRefresh:
 
     def __init__(self, warehouse: Warehouse):
         if warehouse.profile.keyed:
-            raise ValueError("raw tables can't be corrected by report; reload their months instead")
+            raise RequestError("raw tables can't be corrected by report; reload their months")
         self.warehouse = warehouse
         self.applied = StoredTable(
             warehouse.spark,
@@ -115,24 +116,27 @@ class SegmentRefresh:
         tables that were already done, and completes the others.
         """
         step = Step.unique("corrections")
+        names = self.warehouse.loaded_table_names()
+        if not names:
+            raise RequestError(f"no typed table has been loaded under {self.warehouse.target}")
         with scratch_space(self.warehouse.spark) as scratch:
             pending = _not_yet_applied(winning_changes(corrections), self.applied.read())
             changes = scratch.stage(pending)
             if changes.isEmpty():
                 return
-            months = self._months_holding(changes)
+            months = self._months_holding(changes, names)
 
             def write(name: str, corrected: DataFrame) -> Entry:
                 table = self.warehouse.table(name)
                 return _swap_rows(table, months.get(name, []), changes, corrected, step)
 
-            build_tables(changes, self.warehouse, self.warehouse.profile.table_names, write)
+            build_tables(changes, self.warehouse, names, write)
             noted = changes.select("id", "change_id", "deleted", file_month())
             _upsert_by_id(self.applied, noted, step)
 
-    def _months_holding(self, changes: DataFrame) -> dict[str, list[str]]:
+    def _months_holding(self, changes: DataFrame, names: list[str]) -> dict[str, list[str]]:
         """Per table, the months with rows of a changed report."""
-        stored = stored_rows(self.warehouse, self.warehouse.profile.table_names, report_id)
+        stored = stored_rows(self.warehouse, names, report_id)
         changed = stored.join(changes.select(F.col("id").alias("report_id")), "report_id", "semi")
         return dict(changed.groupBy("table_name").agg(F.collect_set("file_month")).collect())
 

@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bureaumill.errors import RequestError
 from bureaumill.layouts.profiles import HEADER, get_profile
 from bureaumill.operators.frames import union_all
 from bureaumill.operators.parsing import ParsedReports
@@ -48,7 +49,7 @@ class Load:
         """Open a run from what is stored under the target."""
         runs = Folder(spark, f"{target}/{RUNS}")
         if not runs.exists(_run_file(run_id)):
-            raise LookupError(f"there is no run {run_id!r} under {target}")
+            raise RequestError(f"there is no run {run_id!r} under {target}")
         self._stored = json.loads(runs.read_text(_run_file(run_id)))
         self.run_id = run_id
         self.request = LoadRequest.from_dict(self._stored)
@@ -72,7 +73,7 @@ class Load:
             runs.create_text(_run_file(run_id), json.dumps({**wanted, "source_files": files}))
         load = cls(spark, target, run_id)
         if any(load._stored[key] != value for key, value in wanted.items()):
-            raise ValueError(f"run {run_id!r} already exists with another source or request")
+            raise RequestError(f"run {run_id!r} already exists with another source or request")
         return load
 
     def finished(self) -> dict[str, int]:
@@ -97,7 +98,7 @@ class Load:
         left = [name for name in self.request.tables if name not in finished]
         names = [name for name in left if only is None or name in only]
         if HEADER in names and names != left:
-            raise ValueError("the header table can only be finished last")
+            raise RequestError("the header table can only be finished last")
         months = self.request.window.months
         step = Step(self.run_id, months, attempt=max(finished.values(), default=0) + 1)
 
@@ -135,7 +136,7 @@ class DryRun:
     def table(self, name: str) -> DataFrame:
         """The rows that a real run would store in a table for the sample."""
         if name not in self.request.tables:
-            raise LookupError(f"table {name!r} is not part of the request")
+            raise RequestError(f"table {name!r} is not part of the request")
         if name == HEADER:
             return self._parsed.table(HEADER)
         table = self.request.profile.tables[name]
@@ -197,5 +198,5 @@ def restart_load(spark: SparkSession, target: str, run_id: str) -> list[str]:
 
 def _run_file(run_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id):
-        raise ValueError(f"a run id holds only letters, digits, '.', '_' and '-', not {run_id!r}")
+        raise RequestError(f"a run id holds only letters, digits, '.', '_' and '-', not {run_id!r}")
     return f"{run_id}.json"

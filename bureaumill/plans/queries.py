@@ -13,6 +13,7 @@ from bureaumill.layouts.profiles import RAW, TYPED, get_profile
 from bureaumill.layouts.segments import SEGMENTS
 from bureaumill.layouts.typed import DORMANT_TABLE_NAMES
 from bureaumill.operators.frames import small_frame, union_all
+from bureaumill.periods import HISTORY, HISTORY_WINDOW, MONTHLY_RUN
 from bureaumill.plans import summaries
 from bureaumill.plans.backfill import run_backfill
 from bureaumill.plans.build import append_tables
@@ -29,7 +30,6 @@ from bureaumill.plans.load import DryRun, Load, run_load
 from bureaumill.plans.request import REPLACE
 from bureaumill.plans.run_log import resume_runs
 from bureaumill.plans.summaries import for_every_table, max_flag, n_ids, n_rows, stored_rows
-from bureaumill.schedule import HISTORY, HISTORY_WINDOW, MONTHLY_RUN
 from bureaumill.sources.inputs import input_path, read_deliveries, read_input
 from bureaumill.sources.scratch import new_folder
 from bureaumill.sources.stored_table import Step

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from bureaumill.errors import RequestError
 from bureaumill.layouts.profiles import HEADER, Profile, get_profile
 from bureaumill.operators.window import MonthWindow
 
@@ -26,11 +27,11 @@ class LoadRequest:
 
     def __post_init__(self):
         if not self.tables:
-            raise ValueError("a load needs at least one table")
+            raise RequestError("a load needs at least one table")
         if self.mode not in MODES:
-            raise ValueError(f"unknown mode {self.mode!r}; choose from {MODES}")
+            raise RequestError(f"unknown mode {self.mode!r}; choose from {MODES}")
         if unknown := [name for name in self.tables if name not in self.profile.table_names]:
-            raise ValueError(f"the {self.profile.name} profile has no table {unknown}")
+            raise RequestError(f"the {self.profile.name} profile has no table {unknown}")
 
     @classmethod
     def of(

@@ -159,12 +159,11 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """The paths of replaced rows and of unfinished writes, those still running included."""
         current = set(self.folders())
-        return [
-            f"{self.path}/{DATA}/{write}/{partition}"
-            for write in self._root.list(DATA)
-            for partition in self._root.list(f"{DATA}/{write}")
-            if f"{write}/{partition}" not in current
-        ]
+        unused = []
+        for write in self._root.list(DATA):
+            folders = {f"{write}/{name}" for name in self._root.list(f"{DATA}/{write}")}
+            unused += sorted(folders - current) if folders & current else [write]
+        return [f"{self.path}/{DATA}/{folder}" for folder in unused]
 
     def _read_entry(self, name: str) -> Entry:
         """Entries never change, so each file is read only once."""

@@ -22,6 +22,10 @@ class Warehouse:
             self._tables[name] = StoredTable(self.spark, path, self.profile.schema(name))
         return self._tables[name]
 
+    def loaded_table_names(self) -> list[str]:
+        """The tables that some job has finished, even if without rows."""
+        return [name for name in self.profile.table_names if self.table(name).entries()]
+
     def stored_table_names(self) -> list[str]:
         """The tables that hold rows."""
         return [name for name in self.profile.table_names if self.table(name).folders()]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from bureaumill.errors import RequestError
 from bureaumill.operators.frames import balanced
 from bureaumill.operators.reports import PARTNER
 from bureaumill.sources.inputs import DELIVERY_SCHEMA
@@ -113,7 +114,7 @@ class PartnerMergeJob(MergeJob):
         super().__init__(spark, target)
         self.buckets = buckets
         if not all(part.endswith(f"-of-{buckets}") for part in self.table.partitions()):
-            raise ValueError(f"{self.table.path} was not written with {buckets} buckets")
+            raise RequestError(f"{self.table.path} was not written with {buckets} buckets")
 
     def partition(self) -> Column:
         bucket = F.pmod(F.xxhash64(PARTNER), self.buckets).cast("string")

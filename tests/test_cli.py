@@ -35,3 +35,9 @@ def test_debug_load_shows_row_counts(run, tiny_dir, target):
 def test_query_writes_its_result(spark, run, tiny_dir, target):
     run("query", "profile_yield_comparison", tiny_dir, "--output", target)
     assert spark.read.parquet(target).count() == 29
+
+
+def test_a_bad_request_ends_with_a_message(run, tiny_dir, target, capsys):
+    with pytest.raises(SystemExit):
+        run("load", input_path(tiny_dir), target, "2024-13")
+    assert "there is no month 13" in capsys.readouterr().err

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from bureaumill.errors import RequestError
 from bureaumill.layouts.profiles import HEADER, RAW, TYPED
 from bureaumill.operators.frames import small_frame
 from bureaumill.operators.parsing import parse_table
@@ -58,7 +59,7 @@ def test_windows_cover_whole_months():
     ],
 )
 def test_bad_requests_are_refused_before_any_write(spark, source, target, window, options):
-    with pytest.raises(ValueError):
+    with pytest.raises(RequestError):
         run_load(spark, source, target, *window, **options)
     assert not Path(target).exists()
 
@@ -128,9 +129,9 @@ def test_a_restart_gives_the_rows_of_an_uninterrupted_run(spark, source, target,
 
 def test_a_run_id_stands_for_one_request(spark, source, target):
     run_load(spark, source, target, 2024, 2, tables=[], run_id="feb")
-    with pytest.raises(ValueError):
+    with pytest.raises(RequestError):
         run_load(spark, source, target, 2024, 3, tables=[], run_id="feb")
-    with pytest.raises(LookupError):
+    with pytest.raises(RequestError):
         restart_load(spark, target, "mar")
 
 

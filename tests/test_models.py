@@ -14,7 +14,7 @@ from bureaumill.models.classifier import QUALITY_FILE, Classifier
 from bureaumill.models.default_risk import application_features, default_probabilities
 from bureaumill.models.false_hits import HIT_KEY, genuine_probabilities
 from bureaumill.operators.frames import small_frame
-from bureaumill.schedule import MODEL_TEST_FROM
+from bureaumill.periods import MODEL_TEST_FROM
 from bureaumill.sources.inputs import read_deliveries, read_input
 from bureaumill.sql_statements import complete
 from tests.builders import deliveries_frame, delivery, header, score
@@ -71,7 +71,8 @@ def test_every_application_gets_a_probability(spark, damaged_dir):
 
 
 def test_with_one_label_only_the_model_is_the_smoothed_share(spark):
-    examples = small_frame(spark, [(1.0, False), (2.0, False)], "x double, label boolean")
+    rows = [(1.0, False, 1), (2.0, False, 1)]
+    examples = small_frame(spark, rows, "x double, label boolean, count int")
     model = Classifier.fit(examples, ["x"])
     assert [row[0] for row in examples.select(model.probability()).collect()] == [0.25, 0.25]
     assert model.evaluate(examples).area_under_roc is None

@@ -1,13 +1,14 @@
 """What readers of a stored table see, and what stays on disk."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql.types import StructType
 
 from bureaumill.operators.frames import small_frame
 from bureaumill.plans.compaction import compact_table
-from bureaumill.sources.scratch import scratch_space
+from bureaumill.sources.scratch import scratch_space, shared_folder
 from bureaumill.sources.stored_table import Step, StoredTable
 
 
@@ -37,6 +38,11 @@ def test_rows_count_only_once_they_are_recorded(open_table, rows):
     assert len(open_table().unused_folders()) == 1
 
 
+def test_a_write_that_was_killed_halfway_is_listed_as_unused(open_table, target):
+    Path(target, "data", "write_id=wkilled", "_temporary").mkdir(parents=True)
+    assert open_table().unused_folders() == [f"{target}/data/write_id=wkilled"]
+
+
 def test_a_step_is_recorded_only_once(open_table, rows):
     open_table().append(rows((1, "2024-01")), Step("a"))
     with pytest.raises(FileExistsError):
@@ -80,5 +86,14 @@ def test_rows_of_another_schema_are_refused(open_table, rows):
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_the_block_ends(spark):
     with scratch_space(spark) as scratch:
         assert scratch.stage(spark.range(3)).count() == 3
-        assert scratch.folder.path.startswith(spark.sparkContext.getCheckpointDir())
+        assert scratch.folder.path.startswith(shared_folder(spark))
     assert not scratch.folder.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
