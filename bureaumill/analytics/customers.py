@@ -97,11 +97,10 @@ def merged_inquiries(deliveries: DataFrame) -> DataFrame:
         ["date_inquiry", "member_number"],
         keep=[PARTNER, "id", "file_date"],
     )
-    merged = (
-        inquiries.groupBy(PARTNER, "date_inquiry", strip("member_number").alias("member_number"))
+    merged = checkpoint(
+        inquiries.where(F.isnotnull("date_inquiry") & ~is_blank(F.col("member_number")))
+        .groupBy(PARTNER, "date_inquiry", strip("member_number").alias("member_number"))
         .agg(*_first_and_last_seen(), F.count_distinct("id").alias("n_report_ids"))
-        .transform(checkpoint)
-        .where(F.isnotnull("date_inquiry") & (F.col("member_number") != ""))
     )
     return with_trailing_count(merged, PARTNER, "date_inquiry", CREDIT_SEEKING_DAYS, "n_in_30_days")
 

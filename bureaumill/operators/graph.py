@@ -18,8 +18,7 @@ from bureaumill.sources.scratch import checkpoint, scratch_space
 def connected_nodes(links: DataFrame) -> DataFrame:
     """Label the nodes of (node, link) rows so that chains of shared links get one ``component``.
 
-    Nodes that share no link with another node are left out. The label is some node of the
-    component.
+    The label is some node of the component. Nodes that share no link are left out.
 
     Each pass merges every node into the neighbour that comes first in a pseudo-random order, which
     shrinks the graph by a constant factor whatever its shape (Bögeholz, Brand and Todor,
@@ -73,8 +72,7 @@ def top_ancestors(parents: DataFrame) -> DataFrame:
     """For (node, parent) rows with unique nodes, each node's ``top``.
 
     That is the first ancestor whose parent is null or no node. A chain that runs into a loop ends
-    at the loop's smallest node. Each pass doubles the distance that the nodes have followed their
-    chain.
+    at the loop's smallest node. Each pass doubles how far every chain has been followed.
     """
     listed = parents.select(F.col("node").alias("parent"), F.col("node").alias("ancestor"))
     with scratch_space(parents.sparkSession) as scratch:

@@ -84,7 +84,8 @@ def _with_range(rows: DataFrame, keys: Sequence[str], cut_points: list[Row]) ->
         return F.when(reached, passed + step).otherwise(passed)
 
     steps = [1 << bit for bit in range(len(points).bit_length(), -1, -1)]
-    # As a subquery, the points reach each task once and stay out of the text of the plan.
+    # As a subquery, the points reach each task once and stay out of the text of the plan. A lambda
+    # can't name a subquery itself, but the optimiser puts it in the place of the column.
     return (
         rows.withColumn("cut_points", small_frame(rows.sparkSession, [(points,)], schema).scalar())
         .withColumn("order_range", F.aggregate(F.lit(steps), F.lit(0), advance))

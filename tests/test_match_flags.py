@@ -44,7 +44,7 @@ def test_flags_do_not_depend_on_how_the_source_is_laid_out(spark):
     assert bag(as_given) == bag(turned)
 
 
-def test_a_crowd_of_copies_is_split_and_still_numbered_without_gaps(spark):
+def test_a_crowd_of_copies_is_split_and_still_numbered_without_gaps(spark, capsys):
     crowd = [delivery("crowd", header() + inquiry(), partner="P5")] * 2_000
     others = [delivery(f"{n}", header() + inquiry(), partner=f"P{n % 10}") for n in range(4_000)]
     reports = deliveries_frame(spark, crowd + others)
@@ -53,4 +53,6 @@ def test_a_crowd_of_copies_is_split_and_still_numbered_without_gaps(spark):
     assert max(Counter(row.order_range for row in in_ranges.collect()).values()) < 500
 
     counts = parse_table(reports, RAW, "inquries").select(F.right("match_flag", F.lit(10)))
+    counts.explain("formatted")
+    assert "cut_points" not in capsys.readouterr().out
     assert sorted(int(row[0]) for row in counts.collect()) == list(range(6_000))
