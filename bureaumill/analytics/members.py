@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.functions.text import is_blank, strip
+from bureaumill.operators.frames import broadcast_if_small
 from bureaumill.operators.graph import top_ancestors
 from bureaumill.operators.reports import PARTNER, of_partners, only_reports
 from bureaumill.operators.segments import typed_fields, typed_hit_fields
@@ -23,7 +24,7 @@ def group_exposure(members: DataFrame, deliveries: DataFrame) -> DataFrame:
     trades = typed_hit_fields(latest, "trade_check", ["member_number", "balance"], keep=[PARTNER])
     exposure = (
         trades.withColumn("member_number", strip("member_number"))
-        .join(groups, "member_number")
+        .join(broadcast_if_small(groups), "member_number")
         .groupBy("group_member_number")
         .agg(
             F.count("*").alias("n_trades"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bureaumill.functions.text import matches, strip
 from bureaumill.layouts.header import HEADER_WIDTH
 from bureaumill.layouts.segments import ALL_CODES, LINE_WIDTH
+from bureaumill.operators.frames import broadcast_if_small
 from bureaumill.operators.hits import code_of, with_located_hits
 from bureaumill.operators.joins import join_summary
 from bureaumill.operators.markers import MARKER_LENGTH
@@ -66,7 +67,7 @@ def propose_layouts(deliveries: DataFrame, min_reports: int = MIN_REPORTS) -> Da
         .where(F.col("n_reports") >= min_reports)
         .where(F.col("n_framed") >= MIN_FRAMED_SHARE * F.col("n_segments"))
     )
-    intact = candidates.where(is_framed).join(codes, "segment_code", "semi")
+    intact = candidates.where(is_framed).join(broadcast_if_small(codes), "segment_code", "semi")
     fields = _with_types(_field_boundaries(intact), intact)
     return codes.drop("n_framed").join(fields, "segment_code")
 

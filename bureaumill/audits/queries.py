@@ -7,7 +7,7 @@ from bureaumill.audits.discovery import propose_layouts
 from bureaumill.audits.flags import flag_links
 from bureaumill.audits.intake import intake_funnel
 from bureaumill.audits.runs import check_requests, load_coverage
-from bureaumill.audits.yields import counter_reconciliation, profile_yields
+from bureaumill.audits.yields import counter_reconciliation, hidden_losses, profile_yields
 from bureaumill.layouts.profiles import HEADER, RAW
 from bureaumill.operators.parsing import ParsedReports
 from bureaumill.operators.verdicts import kept_by
@@ -53,6 +53,11 @@ def segment_counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return counter_reconciliation(read_deliveries(spark, data_dir))
 
 
+def hidden_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and code, the segments that are lost because a line feed hides their marker."""
+    return hidden_losses(read_deliveries(spark, data_dir))
+
+
 def unknown_layout_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment codes that no layout describes, each with its proposed fields and their types."""
     return propose_layouts(read_deliveries(spark, data_dir))

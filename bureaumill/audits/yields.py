@@ -9,8 +9,9 @@ from bureaumill.layouts.header import COUNT_WIDTH, COUNTER_SLOTS
 from bureaumill.layouts.profiles import RAW, TYPED, Profile
 from bureaumill.layouts.segments import SEGMENTS
 from bureaumill.operators.frames import small_frame
-from bureaumill.operators.hits import code_array, declared_count, explode_hits, hit_counts
-from bureaumill.operators.reports import header_value, only_reports
+from bureaumill.operators.hits import code_array, code_of, declared_count, explode_hits, hit_counts
+from bureaumill.operators.markers import hidden_texts
+from bureaumill.operators.reports import body, header_value, only_reports
 from bureaumill.operators.verdicts import kept_by
 
 
@@ -58,3 +59,20 @@ def counter_reconciliation(deliveries: DataFrame) -> DataFrame:
             F.count_if(found < declared).alias("n_reports_under"),
         )
     )
+
+
+def hidden_losses(deliveries: DataFrame) -> DataFrame:
+    """Per month and code: the segments that no marker finds, and those each profile would keep.
+
+    Most markers start with a space, so a segment is invisible when the one before it ends in a line
+    feed. Being no hits, such segments show up neither in the tables nor among the rejected ones.
+    """
+    hidden = only_reports(deliveries).select(
+        file_month(), F.explode(hidden_texts(body())).alias("segment_text")
+    )
+    judged = hidden.withColumns({"in_raw": kept_by(RAW), "in_typed": kept_by(TYPED)})
+    return judged.groupBy("file_month", code_of(F.col("segment_text")).alias("segment_code")).agg(
+        F.count("*").alias("n_hidden"),
+        F.count_if("in_raw").alias("n_lost_raw"),
+        F.count_if("in_typed").alias("n_lost_typed"),
+    )

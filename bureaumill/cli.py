@@ -131,6 +131,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
             print(folder)
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Point views in a catalog database at the present rows of a profile's tables."""
+    warehouse = Warehouse(spark, args.target, get_profile(args.profile, *args.options))
+    warehouse.create_views(args.database, args.prefix, args.numbered)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the deliveries that land in a folder."""
     deliveries = read_landing(spark, args.landing, args.files_per_batch)
@@ -159,13 +165,14 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     def profile_options(subparser: argparse.ArgumentParser, *profiles: str) -> None:
+        if len(profiles) > 1:
+            subparser.add_argument("--profile", choices=profiles, default="typed")
         choices = [option for profile in profiles for option in PROFILE_OPTIONS[profile]]
         subparser.add_argument("--options", nargs="+", choices=choices, default=())
 
     loading = command(load, "source", "target")
     loading.add_argument("month", type=_year_and_month, help="YYYY-MM")
     loading.add_argument("--through", type=_year_and_month, default=(), help="the last month")
-    loading.add_argument("--profile", choices=PROFILE_OPTIONS, default="typed")
     profile_options(loading, *PROFILE_OPTIONS)
     loading.add_argument("--tables", nargs="*", help="the segment tables to build; default: all")
     loading.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
@@ -182,9 +189,11 @@ def _parser() -> argparse.ArgumentParser:
     command(ingest, "export", "target")
     command(merge, "source", "corrections", "target")
     profile_options(command(refresh, "corrections", "target"), "typed")
-    compacting = command(compact, "target")
-    compacting.add_argument("--profile", choices=PROFILE_OPTIONS, default="typed")
-    profile_options(compacting, *PROFILE_OPTIONS)
+    profile_options(command(compact, "target"), *PROFILE_OPTIONS)
+    publishing = command(publish, "target", "database")
+    publishing.add_argument("--prefix", help="the start of every view's name")
+    publishing.add_argument("--numbered", action="store_true", help="put segment numbers in names")
+    profile_options(publishing, *PROFILE_OPTIONS)
 
     streaming = command(stream)
     streaming.add_argument("name", choices=STREAMS)

@@ -52,12 +52,12 @@ def genuine_probabilities(
     """
     hits = checkpoint(described_hits(deliveries))
     features = _features()
-    labels = verdicts.select(*HIT_KEY, F.col("is_genuine").alias("label")).dropna()
+    labels = verdicts.groupBy(*HIT_KEY, F.col("is_genuine").alias("label")).count().dropna()
     # There are only so many combinations of traits, so the fit doesn't grow with the verdicts.
     examples = checkpoint(
         hits.join(labels, list(HIT_KEY))
         .groupBy((F.col("file_date") < test_from).alias("early"), "segment_code", "traits", "label")
-        .count()
+        .agg(F.sum("count").alias("count"))
     ).withColumns(features)
     train, test = examples.where("early"), examples.where(~F.col("early"))
     model = train_and_report(train, test, list(features), model_folder)

@@ -4,9 +4,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns.
@@ -32,3 +35,11 @@ def small_frame(
 def balanced(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Cluster rows for a partitioned write; large partitions are split and small ones combined."""
     return rows.hint("rebalance", *partition_by)
+
+
+def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
+    """Mark stored rows for broadcast if a count shows that they are few; else joins shuffle them.
+
+    Adaptive execution would find that out too, but only after shuffling the join's other side.
+    """
+    return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows

@@ -41,11 +41,16 @@ def hit_texts(body: Column, codes: Sequence[str]) -> Column:
 
     The text is captured by looking ahead, not consumed, so hits inside it are still found.
     """
-    texts = "|".join(f"{code}.{{0,{SEGMENTS[code].width - len(code)}}}+" for code in codes)
-    pattern = f"{_marker_pattern(codes)}(?<=(?=({texts})).{{{MARKER_LENGTH}}})"
+    pattern = f"{_marker_pattern(codes)}(?<={_text_ahead(codes)}.{{{MARKER_LENGTH}}})"
     return F.regexp_extract_all(body, F.lit(pattern), 2)
 
 
+def hidden_texts(body: Column) -> Column:
+    """The texts of codes that need a space in front, but follow some other white space."""
+    anchored = [code for code, segment in SEGMENTS.items() if segment.anchored]
+    return F.regexp_extract_all(body, F.lit(rf"(?sU)[^\S ]{_text_ahead(anchored)}"), 1)
+
+
 def hit_strides(body: Column, codes: Sequence[str]) -> Column:
     """The distances from the body's start to the first hit, from hit to hit, and to its end."""
     between_markers = F.split(body, _marker_pattern(codes))
@@ -60,6 +65,12 @@ def hit_offsets(strides: Column) -> Column:
     return F.slice(running_sum(strides), 1, F.size(strides) - 1)
 
 
+def _text_ahead(codes: Sequence[str]) -> str:
+    """Captures the segment that starts here, without consuming it."""
+    texts = (f"{code} .{{0,{SEGMENTS[code].width - MARKER_LENGTH}}}+" for code in codes)
+    return f"(?=({'|'.join(texts)}))"
+
+
 def _marker_pattern(codes: Sequence[str]) -> str:
     """Matches the code and its trailing space, once per hit. It has one group, for its own use."""
     never = "(?!)"

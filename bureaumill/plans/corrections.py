@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from bureaumill.errors import RequestError
 from bureaumill.functions.months import file_month
-from bureaumill.operators.frames import balanced
+from bureaumill.operators.frames import balanced, broadcast_if_small
 from bureaumill.operators.reports import REPORT_ORDER
 from bureaumill.operators.ties import with_repeat_mark
 from bureaumill.plans.build import build_tables
@@ -124,20 +124,21 @@ class SegmentRefresh:
             changes = scratch.stage(pending)
             if changes.isEmpty():
                 return
-            months = self._months_holding(changes, names)
+            ids = _ids_of(changes)
+            months = self._months_holding(ids, names)
 
             def write(name: str, corrected: DataFrame) -> Entry:
                 table = self.warehouse.table(name)
-                return _swap_rows(table, months.get(name, []), changes, corrected, step)
+                return _swap_rows(table, months.get(name, []), ids, corrected, step)
 
             build_tables(changes, self.warehouse, names, write)
             noted = changes.select("id", "change_id", "deleted", file_month())
             _upsert_by_id(self.applied, noted, step)
 
-    def _months_holding(self, changes: DataFrame, names: list[str]) -> dict[str, list[str]]:
+    def _months_holding(self, ids: DataFrame, names: list[str]) -> dict[str, list[str]]:
         """Per table, the months with rows of a changed report."""
         stored = stored_rows(self.warehouse, names, report_id)
-        changed = stored.join(changes.select(F.col("id").alias("report_id")), "report_id", "semi")
+        changed = stored.join(ids, F.col("report_id") == F.col("changed_id"), "semi")
         return dict(changed.groupBy("table_name").agg(F.collect_set("file_month")).collect())
 
 
@@ -152,23 +153,23 @@ def _not_yet_applied(changes: DataFrame, applied: DataFrame) -> DataFrame:
     return changes.join(seen, outdated, "left_anti")
 
 
+def _ids_of(staged: DataFrame) -> DataFrame:
+    return broadcast_if_small(staged.select(F.col("id").alias("changed_id")))
+
+
 def _upsert_by_id(table: StoredTable, rows: DataFrame, step: Step) -> None:
-    holding = table.read().join(rows.select("id"), "id", "semi").select("file_month").distinct()
-    months = [row.file_month for row in holding.collect()]
-    table.record(_swap_rows(table, months, rows, rows, step))
+    ids = _ids_of(rows)
+    holding = table.read().join(ids, F.col("id") == F.col("changed_id"), "semi")
+    months = [row.file_month for row in holding.select("file_month").distinct().collect()]
+    table.record(_swap_rows(table, months, ids, rows, step))
 
 
 def _swap_rows(
-    table: StoredTable, months: Collection[str], changes: DataFrame, new_rows: DataFrame, step: Step
+    table: StoredTable, months: Collection[str], ids: DataFrame, new_rows: DataFrame, step: Step
 ) -> Entry:
-    """Rewrite the months without the rows of the changed ids, and add the new rows to any month.
-
-    The changes are a staged table, so Spark knows their size: it broadcasts their ids while they
-    are few, and shuffles otherwise.
-    """
+    """Rewrite the months without the rows of the changed ids, and add the new rows to any month."""
     replaced = table.folders(months)
     stored = table.read_folders(replaced)
-    changed_ids = changes.select(F.col("id").alias("changed_id"))
-    untouched = stored.join(changed_ids, report_id(stored) == F.col("changed_id"), "left_anti")
+    untouched = stored.join(ids, report_id(stored) == F.col("changed_id"), "left_anti")
     rows = balanced(untouched.unionByName(new_rows), "file_month")
     return Entry(step, table.write(rows), replaced)

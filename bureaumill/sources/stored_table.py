@@ -17,6 +17,7 @@ import hashlib
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -132,6 +133,22 @@ class StoredTable:
         reader = self.spark.read.schema(self.schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{folder}" for folder in folders)).drop("write_id")
 
+    def as_sql(self) -> str:
+        """A SELECT of the current rows that needs no manifest: it names their folders."""
+        partitions_by_write = defaultdict(list)
+        for folder in self.folders():
+            write, partition = map(partition_of, folder.split("/"))
+            partitions_by_write[write].append(f"'{partition}'")
+        if not partitions_by_write:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._column_types())
+            return f"SELECT {', '.join(nulls)} LIMIT 0"
+        current = " OR ".join(
+            f"(write_id = '{write}' AND {self.partition_by} IN ({', '.join(partitions)}))"
+            for write, partitions in partitions_by_write.items()
+        )
+        files = f"parquet.`{self._root.uri()}/{DATA}`"
+        return f"SELECT {', '.join(self.schema.names)} FROM {files} WHERE {current}"
+
     def append(self, rows: DataFrame, step: Step) -> None:
         """Add rows."""
         self.replace([], rows, step)
@@ -142,7 +159,8 @@ class StoredTable:
 
     def write(self, rows: DataFrame) -> list[str]:
         """Write rows that no reader sees yet, and return their folders."""
-        self._require_schema(rows)
+        if rows.dtypes != self._column_types():
+            raise TypeError(f"{self.path} is declared as {self._column_types()}, not {rows.dtypes}")
         # The prefix keeps Spark from taking an id of digits for a number.
         folder = FreshFolder(self.spark, f"{self.path}/{DATA}", "write_id=w")
         rows.write.partitionBy(self.partition_by).parquet(folder.path)
@@ -172,10 +190,8 @@ class StoredTable:
             self._entries[name] = Entry(Step(**entry.pop("step")), **entry)
         return self._entries[name]
 
-    def _require_schema(self, rows: DataFrame) -> None:
-        declared = [(column.name, column.dataType.simpleString()) for column in self.schema]
-        if rows.dtypes != declared:
-            raise TypeError(f"{self.path} is declared as {declared}, not as {rows.dtypes}")
+    def _column_types(self) -> list[tuple[str, str]]:
+        return [(column.name, column.dataType.simpleString()) for column in self.schema]
 
 
 def partition_of(folder: str) -> str:

@@ -30,12 +30,16 @@ class Warehouse:
         """The tables that hold rows."""
         return [name for name in self.profile.table_names if self.table(name).folders()]
 
-    def create_views(self, prefix: str | None = None, numbered: bool = False) -> None:
+    def create_views(
+        self, database: str | None = None, prefix: str | None = None, numbered: bool = False
+    ) -> None:
         """Make the tables' present rows available to SQL, by default as ``<profile>_<table>``.
 
-        ``numbered`` uses names such as ``<prefix>segment_1_2_3_address`` instead.
+        With a ``database`` the views are kept in the catalog for other sessions; create them again
+        after each job that writes. ``numbered`` gives names like ``<prefix>segment_1_2_3_address``.
         """
         prefix = f"{self.profile.name}_" if prefix is None else prefix
+        kind, namespace = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
         for name in self.profile.table_names:
-            view = self.profile.numbered_name(name) if numbered else name
-            self.table(name).read().createOrReplaceTempView(f"{prefix}{view}")
+            view = f"{namespace}{prefix}{self.profile.numbered_name(name) if numbered else name}"
+            self.spark.sql(f"CREATE OR REPLACE {kind} {view} AS {self.table(name).as_sql()}")

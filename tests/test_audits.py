@@ -1,7 +1,8 @@
-"""Audits on hand-built input: layout discovery, and flag links in stored tables."""
+"""Audits on hand-built input: layout discovery, hidden segments and flag links."""
 
 from bureaumill.audits.discovery import propose_layouts
 from bureaumill.audits.flags import stored_flag_links
+from bureaumill.audits.yields import hidden_losses
 from bureaumill.plans.load import run_load
 from tests.builders import (
     address,
@@ -46,3 +47,10 @@ def test_flag_links_of_a_month_that_was_appended_twice(spark, target, tmp_path):
     for _ in range(2):
         load = run_load(spark, source, target, 2024, 2, profile="raw", tables=["address"])
     assert list(bag(stored_flag_links(load.warehouse))) == [("address", "2024-02", 6, 2, 4, 4, 2)]
+
+
+def test_segments_after_a_line_feed_are_counted_as_hidden(spark):
+    segments = [header(), address(), address(city="LONGTOWN"), trade()]
+    text = "".join(segment[:-1] + "\n" for segment in segments)
+    hidden = hidden_losses(deliveries_frame(spark, [delivery("1", text)]))
+    assert hidden.collect() == [("2024-02", "CA", 2, 1, 1)]

@@ -182,13 +182,24 @@ def test_logged_runs_are_resumed_once(spark, source, target):
 
 
 def test_stored_tables_can_be_read_with_sql(spark, source, target):
-    run_load(spark, source, target, 2024, 3, tables=TABLES).warehouse.create_views("march_")
+    run_load(spark, source, target, 2024, 3, tables=TABLES).warehouse.create_views(prefix="march_")
     joined = spark.sql(
         "SELECT id, balance FROM march_header JOIN march_trade_check ON id = bus_ptnr"
     )
     assert list(bag(joined)) == [("2024-03-01", 100)]
 
 
+def test_published_views_show_other_sessions_only_current_rows(spark, source, target):
+    run_load(spark, source, target, 2024, 2, 2024, 3, tables=[])
+    warehouse = run_load(spark, source, target, 2024, 2, tables=[], mode="replace").warehouse
+    spark.sql(f"CREATE DATABASE published LOCATION '{target}/catalog'")
+    warehouse.create_views("published", prefix="", numbered=True)
+    other = spark.newSession()
+    headers = other.table("published.segment_0_header").collect()
+    assert sorted(row.id for row in headers) == list(DAYS[3:])
+    assert other.table("published.segment_6_death").count() == 0
+
+
 def test_numbered_view_names():
     names = [TYPED.numbered_name(name) for name in (HEADER, "address", "foreign_bureau")]
     assert names == ["segment_0_header", "segment_1_2_3_address", "segment_27_foreign_bureau"]
