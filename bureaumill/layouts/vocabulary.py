@@ -2,7 +2,7 @@
 
 from bureaumill.functions.checks import length_at_most, one_of
 
-# The bureau abbreviates cities, so longer text in that field means the hit is misaligned.
+# The city field is 20 characters wide, but both profiles keep an address only up to this length.
 MAX_CITY_LENGTH = 4
 CITY = length_at_most(MAX_CITY_LENGTH)
 

@@ -21,6 +21,7 @@ from bureaumill.sources.scratch import Scratch
 RANGES_PER_PARTITION = 16
 # Bounds everything that is collected or broadcast per range, however large the input is.
 MAX_RANGES = 2**16
+MAX_SAMPLED_SHARE = 0.1
 _POSITION_BITS = 46
 
 
@@ -28,7 +29,7 @@ def in_order_ranges(deliveries: DataFrame) -> DataFrame:
     """Add an ``order_range``; a lower range never holds a row that is later in report order."""
     partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
-    fraction = wanted / max(deliveries.count(), wanted)
+    fraction = min(wanted / max(deliveries.count(), 1), MAX_SAMPLED_SHARE)
 
     def sample(rows: DataFrame, *columns: Column | str) -> list[Row]:
         return rows.select(*columns).sample(fraction, seed=0).collect()

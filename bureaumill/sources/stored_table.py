@@ -31,6 +31,8 @@ _log = logging.getLogger(__name__)
 
 DATA = "data"
 MANIFEST = "manifest"
+# A stream adds an entry per batch. Beyond this many unread ones, Spark reads them in parallel.
+_ENTRIES_WORTH_A_JOB = 50
 
 MANIFEST_SCHEMA = (
     "step struct<run_id: string, months: array<string>, attempt: int>, "
@@ -69,6 +71,12 @@ class Entry:
     added: list[str]
     replaced: list[str]
 
+    @classmethod
+    def from_json(cls, text: str) -> "Entry":
+        """The entry in a manifest file."""
+        values = json.loads(text)
+        return cls(Step(**values.pop("step")), **values)
+
 
 class StoredTable:
     """A table under ``path`` with a declared schema and one text column to partition by."""
@@ -89,7 +97,12 @@ class StoredTable:
 
     def entries(self) -> list[Entry]:
         """The whole manifest."""
-        return [self._read_entry(name) for name in self._root.list(MANIFEST)]
+        names = self._root.list(MANIFEST)
+        if len(names) - len(self._entries) > _ENTRIES_WORTH_A_JOB:
+            files = self.spark.read.text(f"{self.path}/{MANIFEST}")
+            for name, text in files.select("_metadata.file_name", "value").collect():
+                self._entries[name] = Entry.from_json(text)
+        return [self._read_entry(name) for name in names]
 
     def entry(self, step: Step) -> Entry | None:
         """The entry with which a step was recorded, if it was."""
@@ -186,8 +199,7 @@ class StoredTable:
     def _read_entry(self, name: str) -> Entry:
         """Entries never change, so each file is read only once."""
         if name not in self._entries:
-            entry = json.loads(self._root.read_text(f"{MANIFEST}/{name}"))
-            self._entries[name] = Entry(Step(**entry.pop("step")), **entry)
+            self._entries[name] = Entry.from_json(self._root.read_text(f"{MANIFEST}/{name}"))
         return self._entries[name]
 
     def _column_types(self) -> list[tuple[str, str]]:

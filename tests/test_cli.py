@@ -1,9 +1,13 @@
 """The command line, run in the test session."""
 
+import json
+
 import pytest
 
 from bureaumill.cli import main
 from bureaumill.sources.inputs import input_path
+from bureaumill.streaming.request_sessions import RequestSessionStream
+from tests.builders import delivery, header, trade, write_rows
 from tests.stops import stop_before_recording
 
 
@@ -41,3 +45,31 @@ def test_a_bad_request_ends_with_a_message(run, tiny_dir, target, capsys):
     with pytest.raises(SystemExit):
         run("load", input_path(tiny_dir), target, "2024-13")
     assert "there is no month 13" in capsys.readouterr().err
+
+
+def test_from_an_export_to_corrected_tables_in_the_catalog(spark, run, tmp_path, target):
+    row = {"id": "1", "file_date": "2024-02-10", "file_raw_content": header() + trade("$1")}
+    (tmp_path / "export.json").write_text(json.dumps(row))
+    change = (1, "upsert", *delivery("1", header() + trade("$2")))
+    corrections = write_rows(tmp_path / "changes.parquet", "report_corrections", [change])
+    spark.sql(f"CREATE DATABASE from_export LOCATION '{target}/catalog'")
+
+    run("ingest", str(tmp_path / "export.json"), target)
+    run("backfill", f"{target}/deliveries", target, "2024-01", "2024-02")
+    run("refresh", corrections, target)
+    run("publish", target, "from_export")
+    assert spark.sql("SELECT balance FROM from_export.typed_trade_check").collect() == [(2,)]
+
+
+def test_merge_and_resume(run, tiny_dir, tmp_path, target):
+    logged = (1, "raw", 2024, 2, None, None, ["death"], [], False, None)
+    run_log = write_rows(tmp_path / "log.parquet", "load_runs", [logged])
+    run("merge", input_path(tiny_dir), input_path(tiny_dir, "report_corrections"), target)
+    run("resume", run_log, f"{target}/reports", target)
+    assert "logged-1" in run("status", target)
+
+
+def test_a_stream_processes_what_has_landed_and_ends(spark, run, tmp_path, target):
+    write_rows(tmp_path / "landing" / "a.parquet", "raw_reports", [delivery("1", None)])
+    run("stream", "request_sessions", str(tmp_path / "landing"), target)
+    assert RequestSessionStream(spark, target).result().count() == 1

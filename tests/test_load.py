@@ -197,6 +197,7 @@ def test_published_views_show_other_sessions_only_current_rows(spark, source, ta
     other = spark.newSession()
     headers = other.table("published.segment_0_header").collect()
     assert sorted(row.id for row in headers) == list(DAYS[3:])
+    assert {row.file_month for row in headers} == {"2024-02", "2024-03"}
     assert other.table("published.segment_6_death").count() == 0
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from bureaumill.operators.frames import small_frame
 from bureaumill.plans.compaction import compact_table
 from bureaumill.sources.scratch import scratch_space, shared_folder
-from bureaumill.sources.stored_table import Step, StoredTable
+from bureaumill.sources.stored_table import Entry, Step, StoredTable
 
 
 @pytest.fixture
@@ -69,6 +69,13 @@ def test_replacing_can_empty_a_partition_and_deletes_nothing(open_table, rows, t
     assert files <= set(Path(target).rglob("*"))
 
 
+def test_a_long_manifest_is_read_whole(open_table):
+    entries = [Entry(Step(f"batch-{number:02}"), [], []) for number in range(60)]
+    for entry in entries:
+        open_table().record(entry)
+    assert sorted(open_table().entries(), key=lambda entry: entry.step.run_id) == entries
+
+
 def test_compaction_merges_folders_and_keeps_all_rows(open_table, rows):
     table = open_table()
     table.append(rows((1, "2024-01"), (2, "2024-02")), Step("a"))

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -117,3 +118,19 @@ def test_the_number_of_buckets_cannot_change(spark, feed, target):
     feed(RequestSessionStream, delivery("1", None))
     with pytest.raises(ValueError):
         RequestSessionStream(spark, target, buckets=3)
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, target):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = RequestSessionStream(spark, target)
+    running = job.start(read_landing(spark, str(landing)), interval="100 milliseconds")
+    try:
+        for number, request_id in enumerate("112"):
+            rows = [delivery(request_id, None)]
+            # A file must appear whole, so it is written under a hidden name first.
+            Path(write_rows(landing / ".draft", "raw_reports", rows)).rename(landing / f"{number}")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert [session.n_requests for session in job.result().collect()] == [2]
