@@ -35,8 +35,7 @@ def delinquency(deliveries: DataFrame) -> DataFrame:
             _total("past_due").alias("total_past_due"),
         )
     )
-    # Subtotals are taken from the few detail rows; a cube over the trades would copy each four
-    # times.
+    # Subtotals come from the few detail rows; a cube over the trades would copy each four times.
     dimensions, measures = details.columns[:2], details.columns[2:]
     totals = details.cube(*dimensions).agg(*(F.sum(name).alias(name) for name in measures))
     balance = F.col("total_balance")

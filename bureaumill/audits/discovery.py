@@ -25,8 +25,7 @@ MIN_FRAMED_SHARE = 0.5
 # A column that fewer segments than this use counts as blank, since some segments are damaged.
 MAX_STRAY_SHARE = 0.1
 
-# The types that a field can be given, with the form of their stripped values. The first match
-# counts.
+# The types that a field can get, by the form of its stripped values. The first match counts.
 VALUE_FORMS = {
     "date": "[0-9]{2}/[0-9]{2}/[0-9]{4}",
     "month": "[0-9]{2}/[0-9]{4}",
@@ -50,8 +49,8 @@ def propose_layouts(deliveries: DataFrame, min_reports: int = MIN_REPORTS) -> Da
     """One row per unknown code and proposed field, with the evidence for both.
 
     ``start_offset`` and ``end_offset`` are a slice as in the known layouts. ``fill_share`` is the
-    share of segments in which the field isn't blank, ``type_share`` that of its values with the
-    type.
+    share of segments in which the field isn't blank, and ``type_share`` is the share of those
+    values that have the proposed type.
     """
     candidates = checkpoint(unknown_segments(only_reports(deliveries)))
     is_framed = (F.length("segment_text") + 1) % LINE_WIDTH == 0

@@ -17,8 +17,7 @@ from bureaumill.layouts.fields import (
     Field,
 )
 
-# Reports are printed in lines of this width, without line breaks. An intact segment fills whole
-# lines.
+# Reports are printed in lines of this width, without line breaks. Intact segments fill whole lines.
 LINE_WIDTH = 80
 
 

@@ -6,8 +6,8 @@ from bureaumill.functions.checks import length_at_most, one_of
 MAX_CITY_LENGTH = 4
 CITY = length_at_most(MAX_CITY_LENGTH)
 
-# Allowed values per coded field. A space is a field left blank; "" is one that the report's end cut
-# off.
+# The allowed values of each coded field.
+# A space is a field left blank; "" is one that the end of the report has cut off.
 NAME_SUFFIX = one_of("SR", "JR", "1 ", "2 ", "3 ", "4 ", "XX", "  ", "")
 LEGAL_NAME_CHANGE = one_of("L", " ")
 BANKRUPTCY_FILER = one_of("S", "J", " ")

@@ -24,8 +24,7 @@ MODEL_FILE = "model.json"
 QUALITY_FILE = "quality.json"
 # The penalty on the weights counts as much as this many examples, so it fades as the data grows.
 _PRIOR_EXAMPLES = 10
-# Sums over partitions differ in their last bits from fit to fit; rounding keeps that out of
-# results.
+# Sums over partitions differ in their last bits from fit to fit, which results shouldn't show.
 _PROBABILITY_DIGITS = 6
 
 

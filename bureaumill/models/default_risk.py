@@ -17,8 +17,7 @@ TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
 
-# Product types get one indicator each by hash, so a new type needs no change and no pass over the
-# data.
+# Product types get their indicator by hash, so a new type needs no change here.
 _PRODUCT_INDICATORS = 16
 # What stands in for the score of a report without one.
 _TYPICAL_SCORE = 680

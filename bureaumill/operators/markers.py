@@ -19,8 +19,7 @@ from bureaumill.functions.arrays import running_sum
 from bureaumill.layouts.segments import SEGMENTS
 
 MARKER_LENGTH = 3
-# A plain byte search is about ten times faster than the regular expression, but needs a pass per
-# code.
+# A plain byte search is about ten times faster than the pattern, but needs one pass per code.
 _MAX_CODES_TO_PRECHECK = 6
 
 

@@ -11,7 +11,7 @@ from bureaumill.layouts.profiles import get_profile
 from bureaumill.operators.window import MonthWindow
 from bureaumill.plans.build import build_tables
 from bureaumill.sources.inputs import read_source
-from bureaumill.sources.stored_table import Entry, Step
+from bureaumill.sources.stored_table import Step
 from bureaumill.sources.warehouse import Warehouse
 
 BACKFILL_RUN = "backfill"
@@ -60,9 +60,10 @@ def _load_months(
     months = sorted({month for lacking in missing.values() for month in lacking})
     in_window = MonthWindow.parse(months[0], months[-1]).select(deliveries)
 
-    def write(name: str, rows: DataFrame) -> Entry:
+    def store(name: str, rows: DataFrame) -> None:
         if missing[name] != months:
             rows = rows.where(F.col("file_month").isin(missing[name]))
-        return Entry(Step(BACKFILL_RUN, missing[name]), warehouse.table(name).write(rows), [])
+        warehouse.table(name).append(rows, Step(BACKFILL_RUN, missing[name]))
 
-    build_tables(in_window.where(file_month().isin(months)), warehouse, list(missing), write)
+    in_months = in_window.where(file_month().isin(months))
+    build_tables(in_months, warehouse.profile, list(missing), store)

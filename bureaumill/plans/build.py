@@ -12,44 +12,39 @@ from pyspark.sql import functions as F
 
 from bureaumill.concurrency import in_parallel
 from bureaumill.functions.months import file_month
-from bureaumill.layouts.profiles import HEADER
+from bureaumill.layouts.profiles import HEADER, Profile
 from bureaumill.operators.frames import balanced
 from bureaumill.operators.hits import segment_property
 from bureaumill.operators.parsing import ParsedReports
 from bureaumill.operators.segments import segment_rows
 from bureaumill.sources.scratch import Scratch, scratch_space
-from bureaumill.sources.stored_table import Entry, Step
+from bureaumill.sources.stored_table import Step
 from bureaumill.sources.warehouse import Warehouse
 
-# Writes the rows of the named table and returns the manifest entry that will make them count.
-TableWriter = Callable[[str, DataFrame], Entry]
-
 
 def build_tables(
-    deliveries: DataFrame, warehouse: Warehouse, names: Sequence[str], write: TableWriter
+    deliveries: DataFrame,
+    profile: Profile,
+    names: Sequence[str],
+    store: Callable[[str, DataFrame], None],
 ) -> None:
-    """Parse the deliveries and store the named tables through ``write``.
+    """Parse the deliveries and hand each named table's rows to ``store``.
 
-    Each segment table is recorded as soon as it is written. The header is recorded after all of
-    them, so whoever finds a report's header also finds its segments.
+    The segment tables are built side by side. The header follows once all of them are finished, so
+    whoever finds a report's header also finds its segments.
     """
     if not names:
         return
-    parsed = ParsedReports(deliveries, warehouse.profile, names)
-    with scratch_space(warehouse.spark) as scratch:
+    parsed = ParsedReports(deliveries, profile, names)
+    with scratch_space(deliveries.sparkSession) as scratch:
         staged_hits = _stage_hits(parsed, scratch) if len(parsed.families) > 1 else None
 
-        def build(name: str) -> Entry:
-            entry = write(name, _rows_by_month(parsed, staged_hits, name))
-            if name != HEADER:
-                warehouse.table(name).record(entry)
-            return entry
+        def build(name: str) -> None:
+            store(name, _rows_by_month(parsed, staged_hits, name))
 
-        # The header is the largest table, so its files are started first.
-        started = sorted(names, key=lambda name: name != HEADER)
-        entries = in_parallel(warehouse.spark, build, started)
-    if HEADER in names:
-        warehouse.table(HEADER).record(entries[0])
+        in_parallel(deliveries.sparkSession, build, parsed.families)
+        if HEADER in names:
+            build(HEADER)
 
 
 def append_tables(
@@ -58,10 +53,10 @@ def append_tables(
     """Append the deliveries to each named table that has not finished the step before."""
     left = [name for name in names if not warehouse.table(name).is_finished(step)]
 
-    def write(name: str, rows: DataFrame) -> Entry:
-        return Entry(step, warehouse.table(name).write(rows), replaced=[])
+    def store(name: str, rows: DataFrame) -> None:
+        warehouse.table(name).append(rows, step)
 
-    build_tables(deliveries, warehouse, left, write)
+    build_tables(deliveries, warehouse.profile, left, store)
 
 
 def _stage_hits(parsed: ParsedReports, scratch: Scratch) -> DataFrame:

@@ -20,7 +20,7 @@ from bureaumill.plans.build import build_tables
 from bureaumill.plans.summaries import report_id, stored_rows
 from bureaumill.sources.inputs import DELIVERY_COLUMNS, DELIVERY_SCHEMA, INPUT_SCHEMAS
 from bureaumill.sources.scratch import scratch_space
-from bureaumill.sources.stored_table import Entry, Step, StoredTable
+from bureaumill.sources.stored_table import Step, StoredTable
 from bureaumill.sources.warehouse import Warehouse
 
 UPSERT = "upsert"
@@ -127,11 +127,10 @@ class SegmentRefresh:
             ids = _ids_of(changes)
             months = self._months_holding(ids, names)
 
-            def write(name: str, corrected: DataFrame) -> Entry:
-                table = self.warehouse.table(name)
-                return _swap_rows(table, months.get(name, []), ids, corrected, step)
+            def store(name: str, corrected: DataFrame) -> None:
+                _swap_rows(self.warehouse.table(name), months.get(name, []), ids, corrected, step)
 
-            build_tables(changes, self.warehouse, names, write)
+            build_tables(changes, self.warehouse.profile, names, store)
             noted = changes.select("id", "change_id", "deleted", file_month())
             _upsert_by_id(self.applied, noted, step)
 
@@ -161,15 +160,14 @@ def _upsert_by_id(table: StoredTable, rows: DataFrame, step: Step) -> None:
     ids = _ids_of(rows)
     holding = table.read().join(ids, F.col("id") == F.col("changed_id"), "semi")
     months = [row.file_month for row in holding.select("file_month").distinct().collect()]
-    table.record(_swap_rows(table, months, ids, rows, step))
+    _swap_rows(table, months, ids, rows, step)
 
 
 def _swap_rows(
     table: StoredTable, months: Collection[str], ids: DataFrame, new_rows: DataFrame, step: Step
-) -> Entry:
+) -> None:
     """Rewrite the months without the rows of the changed ids, and add the new rows to any month."""
     replaced = table.folders(months)
     stored = table.read_folders(replaced)
     untouched = stored.join(ids, report_id(stored) == F.col("changed_id"), "left_anti")
-    rows = balanced(untouched.unionByName(new_rows), "file_month")
-    return Entry(step, table.write(rows), replaced)
+    table.replace(replaced, balanced(untouched.unionByName(new_rows), "file_month"), step)

@@ -30,7 +30,7 @@ from bureaumill.plans.summaries import for_every_table, n_rows
 from bureaumill.sources.files import Folder
 from bureaumill.sources.inputs import read_source
 from bureaumill.sources.scratch import checkpoint
-from bureaumill.sources.stored_table import Entry, Step
+from bureaumill.sources.stored_table import Step
 from bureaumill.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -102,14 +102,14 @@ class Load:
         months = self.request.window.months
         step = Step(self.run_id, months, attempt=max(finished.values(), default=0) + 1)
 
-        def write(name: str, rows: DataFrame) -> Entry:
+        def store(name: str, rows: DataFrame) -> None:
             table = self.warehouse.table(name)
             replaced = table.folders(months) if self.request.mode == REPLACE else []
-            return Entry(step, table.write(rows), replaced)
+            table.replace(replaced, rows, step)
 
         if names:
             _log.info("run %s, attempt %d: building %s", self.run_id, step.attempt, names)
-            build_tables(self.deliveries(), self.warehouse, names, write)
+            build_tables(self.deliveries(), self.request.profile, names, store)
         return names
 
     def table(self, name: str) -> DataFrame:

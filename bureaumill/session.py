@@ -7,8 +7,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Report text compresses about sevenfold, so a split must be small on disk to stay small in a
-    # task.
+    # Report text compresses about sevenfold, so a small split already makes a large task.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     # A table has one folder per month; listing a few hundred does not need a job of its own.

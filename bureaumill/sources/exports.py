@@ -1,5 +1,7 @@
 """Taking in deliveries that were exported as JSON lines."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -10,6 +12,8 @@ from bureaumill.sources.inputs import DELIVERY_COLUMNS, DELIVERY_SCHEMA
 from bureaumill.sources.scratch import scratch_space
 from bureaumill.sources.stored_table import Step, StoredTable
 
+_log = logging.getLogger(__name__)
+
 LOADED = "loaded"
 MALFORMED = "malformed"
 UNDATED = "undated"
@@ -64,16 +68,16 @@ class ExportIntake:
     def ingest(self, folder: str, export_id: str | None = None) -> None:
         """Store the lines of an export, once per ``export_id``, which by default is its folder."""
         step = Step(export_id or folder)
-        tables = (self.quarantine, self.deliveries)
-        left = [table for table in tables if not table.is_finished(step)]
-        if not left:
+        if self.deliveries.is_finished(step):
+            _log.warning("export %s has been taken in before, and is skipped", step.run_id)
             return
         with scratch_space(self.spark) as scratch:
-            lines = read_export(self.spark, folder).select("*", file_month())
-            lines = scratch.stage(balanced(lines, "file_month"), "status")
-            for table in left:
-                own = (F.col("status") == LOADED) == F.lit(table is self.deliveries)
-                table.append(lines.where(own).select(*table.schema.names), step)
+            parsed = read_export(self.spark, folder).select("*", file_month())
+            lines = scratch.stage(balanced(parsed, "file_month"), "status")
+            is_loaded = F.col("status") == LOADED
+            for table, belongs in ((self.quarantine, ~is_loaded), (self.deliveries, is_loaded)):
+                if not table.is_finished(step):
+                    table.append(lines.where(belongs).select(*table.schema.names), step)
 
     def summary(self) -> DataFrame:
         """Per status and month: the lines and, if loaded, their null texts and characters."""

@@ -43,8 +43,7 @@ class LatestScoreStream(PartnerMergeJob):
             .unionByName(stored.select(*updates.columns), allowMissingColumns=True)
             .unionByName(previous, allowMissingColumns=True)
         )
-        # An update has already beaten its day's stored report. A partner has at most two rows a
-        # day.
+        # An update has already beaten its day's stored report, in the stream's state.
         newest_first = Window.partitionBy(PARTNER).orderBy(F.desc("file_date"), F.desc("is_update"))
         beaten = F.lag("file_date").over(newest_first).eqNullSafe(F.col("file_date"))
         winners = days.withColumn("beaten", beaten).where(~F.col("beaten"))
