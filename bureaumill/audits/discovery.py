@@ -5,17 +5,16 @@ lines that start like a segment. Laying all segments of such a code on top of ea
 fields: they are the runs of columns that are in use, between columns that are nearly always blank.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bureaumill.functions.text import matches, strip
 from bureaumill.layouts.header import HEADER_WIDTH
 from bureaumill.layouts.segments import ALL_CODES, LINE_WIDTH
 from bureaumill.operators.frames import broadcast_if_small
-from bureaumill.operators.hits import code_of, with_located_hits
+from bureaumill.operators.hits import code_of
 from bureaumill.operators.joins import join_summary
-from bureaumill.operators.markers import MARKER_LENGTH
-from bureaumill.operators.overlap import hit_end, taken_indexes
+from bureaumill.operators.markers import MARKER_LENGTH, unclaimed_texts
 from bureaumill.operators.reports import body, only_reports
 from bureaumill.sources.scratch import checkpoint
 
@@ -73,22 +72,10 @@ def propose_layouts(deliveries: DataFrame, min_reports: int = MIN_REPORTS) -> Da
 
 def unknown_segments(reports: DataFrame) -> DataFrame:
     """The stretches outside the header and all known segments that start with an unknown code."""
-    hits, taken = F.col("hits"), F.col("taken")
-
-    def gap_before(index: Column, position: Column) -> Column:
-        previous = F.get(hits, F.get(taken, position - 1))
-        start = F.coalesce(hit_end(previous), F.lit(HEADER_WIDTH))
-        end = F.coalesce(F.get(hits, index)["hit_offset"], F.length("mfile"))
-        # Up to the end of the previous segment's last line there is only its padding.
-        width = start - F.coalesce(previous["hit_offset"], F.lit(0))
-        has_room = end - start > F.pmod(-width, LINE_WIDTH)
-        return F.when(has_room, F.substr("mfile", start + 1, end - start))
-
-    walked = with_located_hits(reports).withColumns({"taken": taken_indexes(hits), "mfile": body()})
-    gaps = F.array_compact(F.transform(F.concat(taken, F.array(F.size(hits))), gap_before))
+    gaps = unclaimed_texts(F.substr(body(), F.lit(HEADER_WIDTH + 1)))
     texts = F.regexp_extract_all("gap", F.lit(_UNKNOWN_SEGMENT), 1)
     return (
-        walked.select("id", "file_date", F.explode(gaps).alias("gap"))
+        reports.select("id", "file_date", F.explode(gaps).alias("gap"))
         .select("id", "file_date", F.explode(texts).alias("segment_text"))
         .withColumn("segment_code", code_of(F.col("segment_text")))
     )

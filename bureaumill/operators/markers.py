@@ -50,6 +50,14 @@ def hidden_texts(body: Column) -> Column:
     return F.regexp_extract_all(body, F.lit(rf"(?sU)[^\S ]{_text_ahead(anchored)}"), 1)
 
 
+def unclaimed_texts(text: Column) -> Column:
+    """The stretches that remain when known segments are cut out of a text from left to right."""
+    rests = (
+        f"(?<={code} ).{{0,{segment.width - MARKER_LENGTH}}}+" for code, segment in SEGMENTS.items()
+    )
+    return F.split(text, f"{_marker_pattern(list(SEGMENTS))}(?:{'|'.join(rests)})")
+
+
 def hit_strides(body: Column, codes: Sequence[str]) -> Column:
     """The distances from the body's start to the first hit, from hit to hit, and to its end."""
     between_markers = F.split(body, _marker_pattern(codes))

@@ -19,22 +19,6 @@ def hit_end(hit: Column) -> Column:
     return hit["hit_offset"] + segment_property(code_of(hit["segment_text"]), "width")
 
 
-def taken_indexes(hits: Column) -> Column:
-    """The positions, in an array of located hits, of those that the walk takes."""
-
-    def walked(free_from: Column, taken: Column) -> Column:
-        return F.struct(free_from.alias("free_from"), taken.alias("taken"))
-
-    def visit(walk: Column, index: Column) -> Column:
-        hit = F.get(hits, index)
-        take = walked(hit_end(hit), F.concat(walk["taken"], F.array(index)))
-        return F.when(hit["hit_offset"] >= walk["free_from"], take).otherwise(walk)
-
-    indexes = F.transform(hits, lambda _, index: index)
-    start = walked(F.lit(HEADER_WIDTH), F.array().cast("array<int>"))
-    return F.aggregate(indexes, start, visit, lambda walk: walk["taken"])
-
-
 def overlap_free(reports: DataFrame, keep: Sequence[str] = ("id", "file_date")) -> DataFrame:
     """One row per taken hit, with the number of look-alikes that start inside it."""
     hits, taken = F.col("hits"), F.col("taken")
@@ -49,5 +33,24 @@ def overlap_free(reports: DataFrame, keep: Sequence[str] = ("id", "file_date"))
             (next_taken - index - 1).cast("bigint").alias("n_swallowed"),
         )
 
-    walked = with_located_hits(reports).withColumn("taken", taken_indexes(hits))
+    walked = with_located_hits(reports).withColumn("taken", _taken_indexes(hits))
     return walked.select(*keep, F.inline(F.transform(taken, describe)))
+
+
+def _taken_indexes(hits: Column) -> Column:
+    """The positions, in an array of located hits, of those that the walk takes.
+
+    They are gathered as text, since a growing array is copied element by element at every step.
+    """
+
+    def walked(free_from: Column, taken: Column) -> Column:
+        return F.struct(free_from.alias("free_from"), taken.alias("taken"))
+
+    def visit(walk: Column, index: Column) -> Column:
+        hit = F.get(hits, index)
+        take = walked(hit_end(hit), F.concat_ws(" ", walk["taken"], index.cast("string")))
+        return F.when(hit["hit_offset"] >= walk["free_from"], take).otherwise(walk)
+
+    indexes = F.transform(hits, lambda _, index: index)
+    start = walked(F.lit(HEADER_WIDTH), F.lit(None).cast("string"))
+    return F.split(F.aggregate(indexes, start, visit)["taken"], " ").cast("array<int>")
