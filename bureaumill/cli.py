@@ -61,6 +61,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
         header=args.header,
         mode=args.mode,
         debug=args.debug,
+        debug_rows=args.debug_rows,
         run_id=args.run_id,
     )
     if args.debug:
@@ -178,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
     loading.add_argument("--mode", choices=MODES, default=APPEND)
     loading.add_argument("--debug", action="store_true", help="parse a few rows and store nothing")
+    loading.add_argument("--debug-rows", type=int, help="the number of rows for --debug")
     loading.add_argument("--run-id", help="a name under which the run can be restarted")
 
     command(restart, "target", "run_id")

@@ -53,6 +53,10 @@ class Profile:
         names = self.tables if table_names is None else table_names
         return tuple(code for name in names if name != HEADER for code in self.tables[name].codes)
 
+    def table_named(self, name: str) -> str:
+        """The table that goes by a name, in either of its spellings."""
+        return {other: table for table, other in _NUMBERED_SPELLINGS.items()}.get(name, name)
+
     def numbered_name(self, table_name: str) -> str:
         """A table's name with the numbers that its codes have in the header's segment counter."""
         numbers = [COUNTER_SLOTS.index(code) + 1 for code in self.codes([table_name])] or [0]

@@ -28,7 +28,7 @@ from bureaumill.plans.build import build_tables
 from bureaumill.plans.request import APPEND, REPLACE, LoadRequest
 from bureaumill.plans.summaries import for_every_table, n_rows
 from bureaumill.sources.files import Folder
-from bureaumill.sources.inputs import read_source
+from bureaumill.sources.inputs import full_source_name, read_source
 from bureaumill.sources.scratch import checkpoint
 from bureaumill.sources.stored_table import Step
 from bureaumill.sources.warehouse import Warehouse
@@ -67,7 +67,7 @@ class Load:
         """Store a new run. Asking again for the same run id and request opens the stored run."""
         run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         runs = Folder(spark, f"{target}/{RUNS}")
-        wanted = {"run_id": run_id, "source": source, **request.to_dict()}
+        wanted = {"run_id": run_id, "source": full_source_name(spark, source), **request.to_dict()}
         if not runs.exists(_run_file(run_id)):
             files = read_source(spark, source).inputFiles()
             runs.create_text(_run_file(run_id), json.dumps({**wanted, "source_files": files}))
@@ -169,6 +169,7 @@ def run_load(
     header: bool = True,
     mode: str = APPEND,
     debug: bool = False,
+    debug_rows: int | None = None,
     run_id: str | None = None,
 ) -> Load | DryRun:
     """Load one month, or the months from the begin through the end, from ``source`` to ``target``.
@@ -180,12 +181,13 @@ def run_load(
         header: whether to build the header table.
         mode: ``append`` adds to what is stored; ``replace`` replaces the window's months.
         debug: parse only the first few rows and leave the target untouched.
+        debug_rows: how many rows that is; by default 20 for the raw profile and 200 for the typed.
         run_id: a name for the run. Calling again under the same name continues it.
     """
     window = MonthWindow.of(begin_year, begin_month, end_year, end_month)
     request = LoadRequest.of(get_profile(profile, *options), window, tables, header, mode)
     if debug:
-        return DryRun(read_source(spark, source), request)
+        return DryRun(read_source(spark, source), request, debug_rows)
     load = Load.create(spark, source, target, request, run_id)
     load.run()
     return load

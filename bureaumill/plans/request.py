@@ -43,8 +43,9 @@ class LoadRequest:
         mode: str = APPEND,
     ) -> "LoadRequest":
         """A request for some segment tables, by default all, with or without the header table."""
-        names = [*(profile.tables if segment_tables is None else segment_tables)]
-        return cls(profile, window, tuple(dict.fromkeys(names + [HEADER] * header)), mode)
+        chosen = profile.tables if segment_tables is None else segment_tables
+        names = [profile.table_named(name) for name in chosen] + ([HEADER] if header else [])
+        return cls(profile, window, tuple(dict.fromkeys(names)), mode)
 
     def to_dict(self) -> dict:
         """The request as plain values, for storing."""

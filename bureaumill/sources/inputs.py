@@ -89,7 +89,14 @@ def read_source(spark: SparkSession, source: str, files: Sequence[str] | None =
         return deliveries
     if not files:
         return deliveries.limit(0)
-    return reader.option("basePath", source).parquet(*map(_literal_path, files))
+    if Folder(spark, source).is_folder():
+        reader = reader.option("basePath", source)
+    return reader.parquet(*map(_literal_path, files))
+
+
+def full_source_name(spark: SparkSession, source: str) -> str:
+    """A source written so that it means the same from any working directory."""
+    return source if source.startswith(CATALOG_PREFIX) else Folder(spark, source).uri()
 
 
 def _read_catalog_table(spark: SparkSession, name: str, files: Sequence[str] | None) -> DataFrame:

@@ -83,6 +83,21 @@ def test_a_dry_run_parses_without_touching_the_target(spark, source, target):
     assert [row.match_flag[-2:] for row in dry_run.table("address").collect()] == ["00", "01"]
     assert dry_run.table(HEADER).count() == 2
     assert not Path(target).exists()
+    one_row = run_load(spark, source, target, 2024, 1, debug=True, debug_rows=1)
+    assert [row.id for row in one_row.table(HEADER).collect()] == ["2024-01-01"]
+
+
+def test_a_range_stores_the_rows_of_its_months_with_flags_that_count_on(spark, source, tmp_path):
+    def load(folder: str, *window: int) -> Warehouse:
+        request = {"profile": "raw", "tables": ["address"], "header": False}
+        return run_load(spark, source, str(tmp_path / folder), *window, **request).warehouse
+
+    load("monthly", 2024, 2)
+    monthly = load("monthly", 2024, 1).table("address").read()
+    in_one_run = load("range", 2024, 1, 2024, 2).table("address").read()
+    assert bag(monthly.drop("match_flag")) == bag(in_one_run.drop("match_flag"))
+    assert sorted(row.match_flag[-1] for row in monthly.collect()) == [*"0011"]
+    assert sorted(row.match_flag[-1] for row in in_one_run.collect()) == [*"0123"]
 
 
 def test_appending_repeats_a_month_and_replacing_cleans_it(spark, source, target):
@@ -204,13 +219,17 @@ def test_published_views_show_other_sessions_only_current_rows(spark, source, ta
 def test_numbered_view_names():
     names = [TYPED.numbered_name(name) for name in (HEADER, "address", "foreign_bureau")]
     assert names == ["segment_0_header", "segment_1_2_3_address", "segment_27_foreign_bureau"]
+    assert TYPED.table_named("locate_special_service") == "local_special_service"
 
 
-def test_a_catalog_table_is_a_source_that_a_restart_sees_unchanged(spark, source, target):
-    spark.catalog.createTable("landed_reports", source)
+@pytest.mark.parametrize("kind", ["catalog table", "wildcard"])
+def test_a_restart_sees_other_kinds_of_source_unchanged_too(spark, source, target, kind):
+    table = f"landed_for_{kind.replace(' ', '_')}"
+    spark.catalog.createTable(table, source)
+    name = f"table:{table}" if kind == "catalog table" else f"{source}/*.parquet"
     with stop_before_recording("typed_header"):
-        run_load(spark, "table:landed_reports", target, 2024, 2, tables=[], run_id="feb")
+        run_load(spark, name, target, 2024, 2, tables=[], run_id="feb")
     write_rows(f"{source}/late.parquet", "raw_reports", [delivery("late", REPORT)])
-    spark.catalog.refreshTable("landed_reports")
+    spark.catalog.refreshTable(table)
     restart_load(spark, target, "feb")
     assert report_ids(Warehouse(spark, target, TYPED), HEADER) == ["2024-02-01", "2024-02-29"]
