@@ -5,7 +5,8 @@ WITH observations AS (
     JOIN reports USING (report_no)
     WHERE segment_code = 'CA' AND business_partner_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY business_partner_id, reports.file_date ORDER BY report_no DESC, order_in_segment
+        PARTITION BY business_partner_id, reports.file_date
+        ORDER BY report_no DESC, order_in_segment
     ) = 1
 ),
 stays AS (
@@ -14,7 +15,8 @@ stays AS (
     FROM (
         SELECT *, row_number() OVER (PARTITION BY business_partner_id ORDER BY file_date)
             - row_number() OVER (
-                PARTITION BY business_partner_id, street_number, street, postal_code ORDER BY file_date
+                PARTITION BY business_partner_id, street_number, street, postal_code
+                ORDER BY file_date
             ) AS days_elsewhere
         FROM observations
     )

@@ -1,6 +1,7 @@
 WITH RECURSIVE homes AS (
     SELECT DISTINCT bus_ptnr AS id,
-        [STRIP(street_number), STRIP(street_name_direction_apartment), STRIP(postal_code)] AS address
+        [STRIP(street_number), STRIP(street_name_direction_apartment), STRIP(postal_code)]
+            AS address
     FROM typed_address
     WHERE NOT list_contains(address, '')
 ),

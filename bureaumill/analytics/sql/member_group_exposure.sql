@@ -8,7 +8,9 @@ WITH RECURSIVE owned AS (
 above(member_number, owner) AS (
     FROM owned
     UNION
-    SELECT above.member_number, owned.owner FROM above JOIN owned ON owned.member_number = above.owner
+    SELECT above.member_number, owned.owner
+    FROM above
+    JOIN owned ON owned.member_number = above.owner
 ),
 -- The top of a chain owns itself, like every member of a loop.
 member_groups AS (

@@ -4,7 +4,8 @@ WITH observations AS (
         CAST(AS_INTEGER(rate_code) AS INTEGER) AS from_rate, balance
     FROM typed_trade_check
     JOIN reports USING (report_no)
-    WHERE business_partner_id IS NOT NULL AND member <> '' AND account <> '' AND from_rate IS NOT NULL
+    WHERE business_partner_id IS NOT NULL AND member <> '' AND account <> ''
+        AND from_rate IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY business_partner_id, member, account, month
         ORDER BY report_no DESC, order_in_segment DESC

@@ -15,7 +15,7 @@ from bureaumill.plans.backfill import run_backfill
 from bureaumill.plans.compaction import compact_warehouse
 from bureaumill.plans.corrections import ReportTable, SegmentRefresh
 from bureaumill.plans.load import restart_load, run_load
-from bureaumill.plans.progress import LEFT, load_progress
+from bureaumill.plans.progress import own_run_log
 from bureaumill.plans.request import APPEND, MODES
 from bureaumill.plans.run_log import resume_runs
 from bureaumill.session import session_builder
@@ -78,12 +78,9 @@ def restart(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the loads under a target with the tables that they have left."""
-    left = F.sort_array(F.collect_list(F.when(F.col("status") == LEFT, F.col("table_name"))))
-    runs = load_progress(spark, args.target).groupBy(
-        "run_id", "profile_name", "first_month", "last_month"
-    )
-    summary = runs.agg(F.count("attempt").alias("n_finished"), left.alias("left"))
-    summary.orderBy(F.size("left").desc(), F.desc("run_id")).show(SHOWN_ROWS, truncate=False)
+    runs = own_run_log(spark, args.target).drop("debug_mode", "need_pushed", "already_pushed")
+    unfinished_first = runs.orderBy(F.size("left_pushed") == 0, F.desc("started_at"))
+    unfinished_first.show(SHOWN_ROWS, truncate=False)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:

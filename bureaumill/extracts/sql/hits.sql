@@ -1,4 +1,5 @@
--- Splitting a body at one marker gives the gaps between that code's hits; their lengths add up to offsets.
+-- Splitting a body at one marker gives the gaps between that code's hits.
+-- Their lengths add up to offsets.
 WITH gaps AS (
     SELECT report_no, segment_code, marker,
         unnest(lengths) AS gap, generate_subscripts(lengths, 1) AS order_in_segment

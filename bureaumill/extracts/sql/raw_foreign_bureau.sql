@@ -2,7 +2,8 @@ SELECT *
 FROM (
     SELECT
         report_no, match_flag, id AS bus_ptnr, file_date,
-        if(segment_code = 'FB', segment_text[4:10], segment_text[4:13]) AS date_reported_or_inquries,
+        if(segment_code = 'FB', segment_text[4:10], segment_text[4:13])
+            AS date_reported_or_inquries,
         if(segment_code = 'FB', segment_text[12:12], '') AS foreign_bureau_code,
         if(segment_code = 'FB', segment_text[14:31], segment_text[15:32]) AS city_narrative,
         if(segment_code = 'FB', segment_text[33:72], segment_text[34:53]) AS province_narrative,

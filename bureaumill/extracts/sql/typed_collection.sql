@@ -29,6 +29,7 @@ WHERE type IN ('P', 'U', ' ')
     AND BLANK_OR_SIX_DIGITS(date_paid)
     AND BLANK_OR_SIX_DIGITS(date_last_payment)
     AND BLANK_OR_MEMBER(member_number)
-    AND (BLANK(creditors_account_number_and_name) OR creditors_account_number_and_name NOT LIKE ' %')
+    AND (BLANK(creditors_account_number_and_name)
+        OR creditors_account_number_and_name NOT LIKE ' %')
     AND BLANK_OR_TWO_LETTERS(narrative_code_1)
     AND BLANK_OR_TWO_LETTERS(narrative_code_2)

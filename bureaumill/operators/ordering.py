@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from bureaumill.functions.wide import applied
 from bureaumill.operators.frames import small_frame
 from bureaumill.operators.reports import DELIVERY_KEY, TEXT
 from bureaumill.operators.ties import COMPACT_ORDER, comparable_reports
@@ -79,16 +80,19 @@ def _with_range(rows: DataFrame, keys: Sequence[str], cut_points: list[Row]) ->
         key=lambda point: [(value is not None, value) for value in point.values()],
     )
     schema = StructType().add("points", ArrayType(rows.select(*keys).schema))
+    steps = F.lit([1 << bit for bit in reversed(range(max(len(points).bit_length(), 1)))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.try_element_at("cut_points", passed + step) <= F.struct(*keys)
-        return F.when(reached, passed + step).otherwise(passed)
+    def points_passed(key: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            reached = F.try_element_at("cut_points", passed + step) <= key
+            return F.when(reached, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    steps = [1 << bit for bit in range(len(points).bit_length(), -1, -1)]
     # As a subquery, the points reach each task once and stay out of the text of the plan. A lambda
     # can't name a subquery itself, but the optimiser puts it in the place of the column.
     return (
         rows.withColumn("cut_points", small_frame(rows.sparkSession, [(points,)], schema).scalar())
-        .withColumn("order_range", F.aggregate(F.lit(steps), F.lit(0), advance))
+        .withColumn("order_range", applied(points_passed, F.struct(*keys)))
         .drop("cut_points")
     )

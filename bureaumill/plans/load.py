@@ -65,12 +65,14 @@ class Load:
         run_id: str | None = None,
     ) -> "Load":
         """Store a new run. Asking again for the same run id and request opens the stored run."""
-        run_id = run_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        now = datetime.now(UTC).replace(tzinfo=None)
+        run_id = run_id or f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         runs = Folder(spark, f"{target}/{RUNS}")
         wanted = {"run_id": run_id, "source": full_source_name(spark, source), **request.to_dict()}
         if not runs.exists(_run_file(run_id)):
             files = read_source(spark, source).inputFiles()
-            runs.create_text(_run_file(run_id), json.dumps({**wanted, "source_files": files}))
+            stored = {**wanted, "started_at": now.isoformat(), "source_files": files}
+            runs.create_text(_run_file(run_id), json.dumps(stored))
         load = cls(spark, target, run_id)
         if any(load._stored[key] != value for key, value in wanted.items()):
             raise RequestError(f"run {run_id!r} already exists with another source or request")

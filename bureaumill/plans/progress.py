@@ -1,6 +1,6 @@
-"""The state of all loads under a target, as a table."""
+"""The state of all loads under a target, as tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bureaumill.plans.load import RUNS
@@ -12,7 +12,7 @@ LEFT = "left"
 
 _RUN_SCHEMA = (
     "run_id string, profile_name string, first_month string, last_month string, mode string, "
-    "tables array<string>"
+    "started_at timestamp_ntz, tables array<string>"
 )
 
 
@@ -32,3 +32,31 @@ def load_progress(spark: SparkSession, target: str) -> DataFrame:
     status = F.when(F.isnull("attempt"), LEFT).otherwise(FINISHED)
     progress = needed.drop("tables").join(finished, ["run_id", "table_name"], "left")
     return progress.withColumn("status", status)
+
+
+def own_run_log(spark: SparkSession, target: str) -> DataFrame:
+    """One row per run with its needed, finished and left tables; ``started_at`` is in UTC.
+
+    It has the columns of the input table ``load_runs``, so the audits of past runs accept it.
+    """
+
+    def tables(*statuses: str) -> Column:
+        chosen = F.when(F.col("status").isin(*statuses), F.col("table_name"))
+        return F.sort_array(F.collect_list(chosen))
+
+    begin, end = F.col("first_month").cast("date"), F.col("last_month").cast("date")
+    runs = load_progress(spark, target).groupBy(
+        "run_id",
+        "profile_name",
+        F.year(begin).alias("begin_year"),
+        F.month(begin).alias("begin_month"),
+        F.year(end).alias("end_year"),
+        F.month(end).alias("end_month"),
+        F.lit(False).alias("debug_mode"),
+        "started_at",
+    )
+    return runs.agg(
+        tables(FINISHED, LEFT).alias("need_pushed"),
+        tables(FINISHED).alias("already_pushed"),
+        tables(LEFT).alias("left_pushed"),
+    )

@@ -10,6 +10,7 @@ stored AS (
     UNION ALL
     SELECT 'header', file_date, NULL FROM scan_range
 )
-SELECT table_name, strftime(file_date, '%Y-%m') AS file_month, count(*) AS n_rows, max(flag) AS max_flag
+SELECT table_name, strftime(file_date, '%Y-%m') AS file_month,
+    count(*) AS n_rows, max(flag) AS max_flag
 FROM stored
 GROUP BY ALL

@@ -6,7 +6,8 @@ WITH stored AS (
     GROUP BY ALL
 ),
 cells AS (
-    SELECT table_name, count(*) FILTER (NOT is_converted) AS n_null_values, sum(number) AS number_sum
+    SELECT table_name, count(*) FILTER (NOT is_converted) AS n_null_values,
+        sum(number) AS number_sum
     FROM converted_cells
     WHERE file_date BETWEEN '2024-02-01' AND '2024-02-29'
     GROUP BY ALL

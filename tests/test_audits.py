@@ -1,9 +1,12 @@
-"""Audits on hand-built input: layout discovery, hidden segments and flag links."""
+"""Audits on hand-built input: layout discovery, hidden segments, flag links and coverage."""
 
 from bureaumill.audits.discovery import propose_layouts
 from bureaumill.audits.flags import stored_flag_links
+from bureaumill.audits.runs import load_coverage
 from bureaumill.audits.yields import hidden_losses
+from bureaumill.operators.window import MonthWindow
 from bureaumill.plans.load import run_load
+from bureaumill.plans.progress import own_run_log
 from tests.builders import (
     address,
     deliveries_frame,
@@ -54,3 +57,18 @@ def test_segments_after_a_line_feed_are_counted_as_hidden(spark):
     text = "".join(segment[:-1] + "\n" for segment in segments)
     hidden = hidden_losses(deliveries_frame(spark, [delivery("1", text)]))
     assert hidden.collect() == [("2024-02", "CA", 2, 1, 1)]
+
+
+def test_coverage_of_a_target_shows_repeats_gaps_and_late_reports(spark, target, tmp_path):
+    on_time = delivery("1", header(), loaded_at="2000-01-01")
+    source = write_rows(tmp_path / "source.parquet", "raw_reports", [on_time])
+    for _ in range(2):
+        run_load(spark, source, target, 2024, 2, tables=[])
+    late = delivery("2", header(), loaded_at="2999-01-01")
+    landed = deliveries_frame(spark, [on_time, late, delivery("3", header(), "2024-03-01")])
+    coverage = load_coverage(own_run_log(spark, target), landed, MonthWindow.of(2024, 2, 2024, 3))
+    headers = coverage.where("profile_name = 'typed' AND table_name = 'header'")
+    assert sorted(row[2:] for row in headers.collect()) == [
+        ("2024-02", 2, 2, 1),
+        ("2024-03", 0, 1, 1),
+    ]

@@ -21,13 +21,13 @@ def run(spark, capsys):
 
 
 def test_load_status_and_restart(run, tiny_dir, target):
-    options = "2023-01 --through 2023-12 --tables address name --run-id year".split()
-    assert "year" not in run("status", target)
+    options = "2023-01 --through 2023-12 --tables address name --run-id all-2023".split()
+    assert "all-2023" not in run("status", target)
     with stop_before_recording("typed_name"):
         run("load", input_path(tiny_dir), target, *options)
     assert "[header, name]" in run("status", target)
-    assert run("restart", target, "year") == "built name, header\n"
-    assert run("restart", target, "year") == "nothing was left\n"
+    assert run("restart", target, "all-2023") == "built name, header\n"
+    assert run("restart", target, "all-2023") == "nothing was left\n"
     assert "typed_name/data/write_id=" in run("compact", target)
 
 
