@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from bureaumill.errors import RequestError
 from bureaumill.functions.months import file_month
-from bureaumill.operators.frames import balanced, broadcast_if_small
+from bureaumill.operators.frames import MAX_BROADCAST_ROWS, balanced
 from bureaumill.operators.reports import REPORT_ORDER
 from bureaumill.operators.ties import with_repeat_mark
 from bureaumill.plans.build import build_tables
@@ -48,6 +48,32 @@ def last_deliveries(deliveries: DataFrame) -> DataFrame:
     return single.select(*DELIVERY_COLUMNS).unionByName(repeated.select(*DELIVERY_COLUMNS))
 
 
+class _ChangedIds:
+    """The ids of some staged changes, broadcast if a count shows that they are few."""
+
+    def __init__(self, changes: DataFrame):
+        ids = changes.select(F.col("id").alias("changed_id"))
+        self.count = ids.count()
+        self._are_few = self.count <= MAX_BROADCAST_ROWS
+        self._ids = F.broadcast(ids) if self._are_few else ids
+
+    def rows_in(self, rows: DataFrame, id_column: Column) -> DataFrame:
+        """The rows that belong to a changed id."""
+        return rows.join(self._ids, id_column == F.col("changed_id"), "semi")
+
+    def swap_rows(
+        self, table: StoredTable, months: Collection[str], new_rows: DataFrame, step: Step
+    ) -> None:
+        """Rewrite the months without the rows of these ids, and add new rows to any month."""
+        replaced = table.folders(months)
+        stored = table.read_folders(replaced)
+        untouched = stored.join(self._ids, report_id(stored) == F.col("changed_id"), "left_anti")
+        if not self._are_few:
+            # A shuffled join scatters the rows, which otherwise stay together by month.
+            untouched = balanced(untouched, "file_month")
+        table.replace(replaced, untouched.unionByName(new_rows), step)
+
+
 class ReportTable:
     """One current row per report id, under ``<target>/reports``.
 
@@ -122,22 +148,22 @@ class SegmentRefresh:
         with scratch_space(self.warehouse.spark) as scratch:
             pending = _not_yet_applied(winning_changes(corrections), self.applied.read())
             changes = scratch.stage(pending)
-            if changes.isEmpty():
+            ids = _ChangedIds(changes)
+            if not ids.count:
                 return
-            ids = _ids_of(changes)
             months = self._months_holding(ids, names)
 
             def store(name: str, corrected: DataFrame) -> None:
-                _swap_rows(self.warehouse.table(name), months.get(name, []), ids, corrected, step)
+                ids.swap_rows(self.warehouse.table(name), months.get(name, []), corrected, step)
 
             build_tables(changes, self.warehouse.profile, names, store)
             noted = changes.select("id", "change_id", "deleted", file_month())
             _upsert_by_id(self.applied, noted, step)
 
-    def _months_holding(self, ids: DataFrame, names: list[str]) -> dict[str, list[str]]:
+    def _months_holding(self, ids: _ChangedIds, names: list[str]) -> dict[str, list[str]]:
         """Per table, the months with rows of a changed report."""
         stored = stored_rows(self.warehouse, names, report_id)
-        changed = stored.join(ids, F.col("report_id") == F.col("changed_id"), "semi")
+        changed = ids.rows_in(stored, F.col("report_id"))
         return dict(changed.groupBy("table_name").agg(F.collect_set("file_month")).collect())
 
 
@@ -152,22 +178,7 @@ def _not_yet_applied(changes: DataFrame, applied: DataFrame) -> DataFrame:
     return changes.join(seen, outdated, "left_anti")
 
 
-def _ids_of(staged: DataFrame) -> DataFrame:
-    return broadcast_if_small(staged.select(F.col("id").alias("changed_id")))
-
-
 def _upsert_by_id(table: StoredTable, rows: DataFrame, step: Step) -> None:
-    ids = _ids_of(rows)
-    holding = table.read().join(ids, F.col("id") == F.col("changed_id"), "semi")
-    months = [row.file_month for row in holding.select("file_month").distinct().collect()]
-    _swap_rows(table, months, ids, rows, step)
-
-
-def _swap_rows(
-    table: StoredTable, months: Collection[str], ids: DataFrame, new_rows: DataFrame, step: Step
-) -> None:
-    """Rewrite the months without the rows of the changed ids, and add the new rows to any month."""
-    replaced = table.folders(months)
-    stored = table.read_folders(replaced)
-    untouched = stored.join(ids, report_id(stored) == F.col("changed_id"), "left_anti")
-    table.replace(replaced, balanced(untouched.unionByName(new_rows), "file_month"), step)
+    ids = _ChangedIds(rows)
+    months = ids.rows_in(table.read(), F.col("id")).select("file_month").distinct().collect()
+    ids.swap_rows(table, [row.file_month for row in months], balanced(rows, "file_month"), step)

@@ -102,6 +102,12 @@ def test_a_refresh_rewrites_only_affected_months_and_ignores_stale_changes(spark
     assert files_under(target) == refreshed_files
 
 
+def test_changes_too_many_to_broadcast_give_the_same_tables(spark, refresh, monkeypatch):
+    monkeypatch.setattr("bureaumill.plans.corrections.MAX_BROADCAST_ROWS", 0)
+    refresh.apply(corrections(spark, CHANGES))
+    assert_refreshed(refresh.warehouse)
+
+
 def test_a_stopped_refresh_is_completed_by_repeating_it(spark, refresh):
     with stop_before_recording("typed_header"):
         refresh.apply(corrections(spark, CHANGES))
