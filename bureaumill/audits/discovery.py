@@ -12,15 +12,17 @@ from bureaumill.functions.text import matches, strip
 from bureaumill.layouts.header import HEADER_WIDTH
 from bureaumill.layouts.segments import ALL_CODES, LINE_WIDTH
 from bureaumill.operators.frames import broadcast_if_small
-from bureaumill.operators.hits import code_of
+from bureaumill.operators.hits import code_array, code_of
 from bureaumill.operators.joins import join_summary
 from bureaumill.operators.markers import MARKER_LENGTH, unclaimed_texts
-from bureaumill.operators.reports import body, only_reports
+from bureaumill.operators.reports import TEXT, body, only_reports
 from bureaumill.sources.scratch import checkpoint
 
 MIN_REPORTS = 3
 # A real code mostly fills whole lines between its neighbours; leftovers of damaged segments don't.
 MIN_FRAMED_SHARE = 0.5
+# Damage also uncovers the odd "ST" of a city name, but nearly all of those stay in an address.
+MIN_UNCLAIMED_SHARE = 0.1
 # A column that fewer segments than this use counts as blank, since some segments are damaged.
 MAX_STRAY_SHARE = 0.1
 
@@ -51,23 +53,11 @@ def propose_layouts(deliveries: DataFrame, min_reports: int = MIN_REPORTS) -> Da
     share of segments in which the field isn't blank, and ``type_share`` is the share of those
     values that have the proposed type.
     """
-    candidates = checkpoint(unknown_segments(only_reports(deliveries)))
-    is_framed = (F.length("segment_text") + 1) % LINE_WIDTH == 0
-    codes = checkpoint(
-        candidates.groupBy("segment_code")
-        .agg(
-            F.count("*").alias("n_segments"),
-            F.count_distinct("id").alias("n_reports"),
-            F.min("file_date").alias("first_seen"),
-            F.max("file_date").alias("last_seen"),
-            F.count_if(is_framed).alias("n_framed"),
-        )
-        .where(F.col("n_reports") >= min_reports)
-        .where(F.col("n_framed") >= MIN_FRAMED_SHARE * F.col("n_segments"))
-    )
-    intact = candidates.where(is_framed).join(broadcast_if_small(codes), "segment_code", "semi")
-    fields = _with_types(_field_boundaries(intact), intact)
-    return codes.drop("n_framed").join(fields, "segment_code")
+    reports = only_reports(deliveries)
+    candidates = checkpoint(unknown_segments(reports))
+    codes = _credible_codes(candidates, reports, min_reports)
+    intact = candidates.where("is_framed").join(broadcast_if_small(codes), "segment_code", "semi")
+    return codes.join(_with_types(_field_boundaries(intact), intact), "segment_code")
 
 
 def unknown_segments(reports: DataFrame) -> DataFrame:
@@ -78,6 +68,33 @@ def unknown_segments(reports: DataFrame) -> DataFrame:
         reports.select("id", "file_date", F.explode(gaps).alias("gap"))
         .select("id", "file_date", F.explode(texts).alias("segment_text"))
         .withColumn("segment_code", code_of(F.col("segment_text")))
+        .withColumn("is_framed", (F.length("segment_text") + 1) % LINE_WIDTH == 0)
+    )
+
+
+def _credible_codes(candidates: DataFrame, reports: DataFrame, min_reports: int) -> DataFrame:
+    """The codes that recur, fill whole lines, and aren't just words from other segments."""
+    recurring = checkpoint(
+        candidates.groupBy("segment_code")
+        .agg(
+            F.count("*").alias("n_segments"),
+            F.count_distinct("id").alias("n_reports"),
+            F.min("file_date").alias("first_seen"),
+            F.max("file_date").alias("last_seen"),
+            F.count_if("is_framed").alias("n_framed"),
+        )
+        .where(F.col("n_reports") >= min_reports)
+        .where(F.col("n_framed") >= MIN_FRAMED_SHARE * F.col("n_segments"))
+    )
+    # Two characters allow fewer than a thousand codes.
+    codes = code_array([row.segment_code for row in recurring.collect()])
+    space = F.lit(" ")
+    mentioned = F.filter(codes, lambda code: F.contains(TEXT, F.concat(space, code, space)))
+    mentions = reports.select(F.explode(mentioned).alias("segment_code")).groupBy("segment_code")
+    return checkpoint(
+        recurring.join(mentions.count(), "segment_code", "left")
+        .where(F.col("n_segments") >= MIN_UNCLAIMED_SHARE * F.coalesce("count", F.lit(0)))
+        .drop("n_framed", "count")
     )
 
 

@@ -43,6 +43,14 @@ def test_planted_layouts_are_discovered(spark):
     assert {(field.n_reports, field.type_share) for field in proposed} == {(30, 1.0)}
 
 
+def test_a_word_that_damage_uncovers_now_and_then_is_no_code(spark):
+    intact = header() + address(city="ST G") + score(700)
+    # Made-up damage: the first line of the address is blank.
+    damaged = intact[:320] + " " * 80 + intact[400:]
+    rows = [delivery(f"{n}", damaged if n < 5 else intact) for n in range(100)]
+    assert propose_layouts(deliveries_frame(spark, rows)).collect() == []
+
+
 def test_flag_links_of_a_month_that_was_appended_twice(spark, target, tmp_path):
     rejected = address(city="LONGTOWN")
     rows = [delivery("a, b", header() + address() + rejected), delivery("c", header() + rejected)]
