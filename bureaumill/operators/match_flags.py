@@ -17,9 +17,8 @@ from bureaumill.layouts.tables import SegmentTable
 from bureaumill.operators.frames import small_frame
 from bureaumill.operators.hits import code_array, hit_counts, hit_rows, place_of, with_hits
 from bureaumill.operators.markers import may_have_hit
-from bureaumill.operators.ordering import in_order_ranges, sum_before
-from bureaumill.operators.reports import TEXT, only_reports
-from bureaumill.operators.ties import comparable_reports
+from bureaumill.operators.ordering import ordered_reports, sum_before
+from bureaumill.operators.reports import TEXT
 
 COUNT_DIGITS = 10
 FLAG_SEPARATOR = ", "
@@ -33,10 +32,9 @@ class HitNumbering:
     """
 
     def __init__(self, deliveries: DataFrame, tables: Sequence[SegmentTable]):
-        ranged = in_order_ranges(deliveries)
         self._tables = tuple(tables)
-        self._reports = comparable_reports(ranged)
-        self._earlier_ranges = _count_earlier_ranges(only_reports(ranged), tables)
+        self._reports = ordered_reports(deliveries)
+        self._earlier_ranges = _count_earlier_ranges(self._reports, tables)
 
     def flagged_hits(self, tables: Sequence[SegmentTable]) -> DataFrame:
         """One row per hit of some of the tables, with its ``match_flag``."""

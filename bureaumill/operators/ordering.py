@@ -26,11 +26,32 @@ MAX_SAMPLED_SHARE = 0.1
 _POSITION_BITS = 46
 
 
-def in_order_ranges(deliveries: DataFrame) -> DataFrame:
+def ordered_reports(deliveries: DataFrame) -> DataFrame:
+    """The reports with all that :func:`sum_before` and :func:`first_position` need."""
+    n_rows = deliveries.count()
+    return comparable_reports(_in_order_ranges(deliveries, n_rows), n_rows)
+
+
+def sum_before(value: Column) -> Column:
+    """The sum of a value over the earlier reports of the same range."""
+    in_order = Window.partitionBy("order_range").orderBy(*COMPACT_ORDER)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
+def first_position(n_items: Column) -> Column:
+    """A number that rises with report order, leaving room for ``n_items`` positions per report.
+
+    With it, each of a report's segments can carry its place in the order as a single number.
+    """
+    return F.shiftleft(F.col("order_range").cast("bigint"), _POSITION_BITS) + sum_before(n_items)
+
+
+def _in_order_ranges(deliveries: DataFrame, n_rows: int) -> DataFrame:
     """Add an ``order_range``; a lower range never holds a row that is later in report order."""
     partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
-    fraction = min(wanted / max(deliveries.count(), 1), MAX_SAMPLED_SHARE)
+    fraction = min(wanted / max(n_rows, 1), MAX_SAMPLED_SHARE)
 
     def sample(rows: DataFrame, *columns: Column | str) -> list[Row]:
         return rows.select(*columns).sample(fraction, seed=0).collect()
@@ -53,26 +74,6 @@ def in_order_ranges(deliveries: DataFrame) -> DataFrame:
     return _with_range(rows, keys, sample(rows, *keys)).drop(*finer)
 
 
-def ordered_reports(deliveries: DataFrame) -> DataFrame:
-    """The reports with all that :func:`sum_before` and :func:`first_position` need."""
-    return comparable_reports(in_order_ranges(deliveries))
-
-
-def sum_before(value: Column) -> Column:
-    """The sum of a value over the earlier reports of the same range."""
-    in_order = Window.partitionBy("order_range").orderBy(*COMPACT_ORDER)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-
-def first_position(n_items: Column) -> Column:
-    """A number that rises with report order, leaving room for ``n_items`` positions per report.
-
-    With it, each of a report's segments can carry its place in the order as a single number.
-    """
-    return F.shiftleft(F.col("order_range").cast("bigint"), _POSITION_BITS) + sum_before(n_items)
-
-
 def _with_range(rows: DataFrame, keys: Sequence[str], cut_points: list[Row]) -> DataFrame:
     """Add the number of cut points at or before each row, found by binary search."""
     points = sorted(

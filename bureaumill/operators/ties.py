@@ -2,8 +2,8 @@
 
 The text is the last criterion of report order and a hundred times larger than the others, yet it
 only matters for the few reports whose delivery key repeats. A pass over the key columns marks those
-keys in a bitmap of fixed size, and only marked reports carry their text on. As the bitmap fills up,
-more texts travel needlessly, but no result changes.
+keys in a bitmap of bounded size, and only marked reports carry their text on. As the bitmap fills
+up, more texts travel needlessly, but no result changes.
 """
 
 from collections.abc import Sequence
@@ -18,26 +18,35 @@ TIE_TEXT = "tie_text"
 # Sorts the rows of comparable_reports exactly as report order does.
 COMPACT_ORDER = (*DELIVERY_KEY, TIE_TEXT)
 
-# The bitmap is broadcast as its non-zero 64-bit words, of which there can't be more than this.
-BITMAP_WORDS = 2**22
+_BITS_PER_ROW = 4
+# Spark builds bitmaps in blocks of this many bits.
+_BLOCK_BITS = 2**15
+# Bounds the broadcast at 512 MB. A billion repeated keys then mark one report in five.
+MAX_BITMAP_BITS = 2**32
 
 
-def with_repeat_mark(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``may_repeat``: true for all rows that share their keys with another, and few others."""
-    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
-    word = F.pmod(F.shiftright("key_hash", 6), BITMAP_WORDS).alias("word")
-    bit = F.expr("shiftleft(1L, int(key_hash & 63))")
+def with_repeat_mark(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Add ``may_repeat``: true for all rows that share their keys with another, and few others.
+
+    The bitmap is sized by ``n_rows``; the rows are counted unless the caller has done so.
+    """
+    n_rows = rows.count() if n_rows is None else n_rows
+    bits = min(max(n_rows * _BITS_PER_ROW, _BLOCK_BITS), MAX_BITMAP_BITS)
+    slot = F.pmod("key_hash", bits) + 1
+    block, position = F.bitmap_bucket_number(slot).alias("block"), F.bitmap_bit_position(slot)
 
+    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
     repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1)
-    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("marks"))
-    is_marked = F.coalesce("marks", F.lit(0)).bitwiseAND(bit) != 0
-    looked_up = hashed.select("*", word).join(F.broadcast(bitmap), "word", "left")
-    return looked_up.select(*rows.columns, is_marked.alias("may_repeat"))
+    # Shuffle the hashes; partial bitmaps would cost a whole block for nearly every one of them.
+    by_block = repeated.select("key_hash", block).repartition("block").groupBy("block")
+    bitmap = by_block.agg(F.bitmap_construct_agg(position).alias("marks"))
+    looked_up = hashed.select("*", block).join(F.broadcast(bitmap), "block", "left")
+    return looked_up.select(*rows.columns, _has_bit(F.col("marks"), position).alias("may_repeat"))
 
 
-def comparable_reports(deliveries: DataFrame) -> DataFrame:
+def comparable_reports(deliveries: DataFrame, n_rows: int | None = None) -> DataFrame:
     """The reports with a ``tie_text``: their text if it may have to break a tie, else null."""
-    reports = only_reports(with_repeat_mark(deliveries, DELIVERY_KEY))
+    reports = only_reports(with_repeat_mark(deliveries, DELIVERY_KEY, n_rows))
     return reports.withColumn(TIE_TEXT, F.when(F.col("may_repeat"), F.col(TEXT))).drop("may_repeat")
 
 
@@ -61,3 +70,10 @@ def latest_hits(deliveries: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Per partner, the keys of its latest report and that report's ``hits`` of some codes."""
     found = comparable_reports(of_partners(deliveries)).select(*COMPACT_ORDER, report_hits(codes))
     return latest_per(found, PARTNER)
+
+
+def _has_bit(bitmap: Column, position: Column) -> Column:
+    """Whether a bit is set; a null bitmap has none."""
+    byte = F.substring(bitmap, F.shiftright(position, 3).cast("int") + 1, 1)
+    value = F.conv(F.hex(byte), 16, 10).cast("int")
+    return F.getbit(value, (position % 8).cast("int")).eqNullSafe(1)

@@ -1,12 +1,14 @@
-"""Numbering hits in report order."""
+"""Numbering hits in report order, and finding the reports whose text matters for that order."""
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from bureaumill.layouts.profiles import HEADER, RAW
-from bureaumill.operators.ordering import in_order_ranges
+from bureaumill.operators.ordering import ordered_reports
 from bureaumill.operators.parsing import parse_table
+from bureaumill.operators.ties import with_repeat_mark
 from tests.builders import address, deliveries_frame, delivery, header, inquiry
 from tests.compare import bag
 
@@ -49,10 +51,20 @@ def test_a_crowd_of_copies_is_split_and_still_numbered_without_gaps(spark, capsy
     others = [delivery(f"{n}", header() + inquiry(), partner=f"P{n % 10}") for n in range(4_000)]
     reports = deliveries_frame(spark, crowd + others)
 
-    in_ranges = in_order_ranges(reports).where("id = 'crowd'")
+    in_ranges = ordered_reports(reports).where("id = 'crowd'")
     assert max(Counter(row.order_range for row in in_ranges.collect()).values()) < 500
 
     counts = parse_table(reports, RAW, "inquries").select(F.right("match_flag", F.lit(10)))
     counts.explain("formatted")
     assert "cut_points" not in capsys.readouterr().out
     assert sorted(int(row[0]) for row in counts.collect()) == list(range(6_000))
+
+
+@pytest.mark.parametrize(
+    ("assumed_rows", "needless_marks"), [(1, 20_000), (None, 1_000), (10**12, 0)]
+)
+def test_every_repeated_key_is_marked_at_any_bitmap_size(spark, assumed_rows, needless_marks):
+    rows = spark.range(200_000).selectExpr("id", "if(id < 6000, id div 2, id) AS key")
+    marked = with_repeat_mark(rows, ["key"], assumed_rows).where("may_repeat")
+    assert marked.where("id < 6000").count() == 6_000
+    assert marked.count() <= 6_000 + needless_marks
