@@ -8,7 +8,7 @@ whole-stage generation and splits its code into small methods, so these helpers
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -17,9 +17,6 @@ def applied(function: Callable[[Column], Column], value: Column | str) -> Column
     return F.transform(F.array(value), lambda element: function(element))[0]
 
 
-def select_wide(rows: DataFrame, *columns: Column | str, carrier: str) -> DataFrame:
-    """``select`` for many computed columns. ``carrier`` is any small column selected by name."""
-    carried = applied(lambda value: value, carrier).alias(carrier)
-    return rows.select(
-        *(carried if isinstance(item, str) and item == carrier else item for item in columns)
-    )
+def in_wide_select(column: Column | str) -> Column:
+    """A small column unchanged, in a form that has the code of its projection split up."""
+    return applied(lambda value: value, column)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.functions.text import zero_padded
+from bureaumill.functions.wide import in_wide_select
 from bureaumill.layouts.tables import SegmentTable
 from bureaumill.operators.frames import small_frame
 from bureaumill.operators.hits import code_array, hit_counts, hit_rows, place_of, with_hits
@@ -54,7 +55,7 @@ class HitNumbering:
             repeated = F.array_repeat(code, F.get("hit_counts", code_index))
             return F.transform(repeated, lambda _, earlier: _flag(code, code_index, earlier))
 
-        columns = {}
+        columns = {"file_date": in_wide_select("file_date")}
         for table in self._tables:
             flags = ", ".join(f"flags[{codes.index(code)}]" for code in table.codes)
             columns[f"{table.name}_nrecords"] = _count(codes, table.codes)

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bureaumill.functions.wide import select_wide
+from bureaumill.functions.wide import in_wide_select
 from bureaumill.layouts.header import HEADER_WIDTH
 from bureaumill.layouts.profiles import HEADER, Profile
 from bureaumill.operators.hits import explode_hits
@@ -47,9 +47,10 @@ class ParsedReports:
             return segment_rows(self.hits([name]), self.profile.tables[name])
         reports = self._numbering.reports_with_flag_lists() if self._numbering else self._reports
         with_texts = reports.withColumns({"mfile": body(), "record": body_slice(0, HEADER_WIDTH)})
-        values = _header_values(self.profile)
+        file_date = in_wide_select("file_date").alias("file_date")
+        values = {"file_date": file_date, **_header_values(self.profile)}
         columns = (values.get(name, name) for name in self.profile.schema(HEADER).names)
-        return select_wide(with_texts, *columns, carrier="file_date")
+        return with_texts.select(*columns)
 
 
 def parse_table(deliveries: DataFrame, profile: Profile, name: str) -> DataFrame:

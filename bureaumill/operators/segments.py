@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bureaumill.functions.wide import select_wide
+from bureaumill.functions.wide import in_wide_select
 from bureaumill.layouts.profiles import TYPED
 from bureaumill.layouts.segments import SEGMENTS
 from bureaumill.layouts.tables import SegmentTable
@@ -16,16 +16,14 @@ from bureaumill.operators.hits import hit_rows, segment_property, with_hits
 def segment_rows(hits: DataFrame, table: SegmentTable) -> DataFrame:
     """The table's rows from hits of its codes. A ``match_flag`` of the hits is passed on."""
     description = segment_property(F.col("segment_code"), "description", table.codes)
-    return select_wide(
-        hits.where(_is_kept(table)),
+    return hits.where(_is_kept(table)).select(
         *(["match_flag"] if "match_flag" in hits.columns else []),
         F.col("id").alias("bus_ptnr"),
         "file_date",
         *(_field_value(table, field.name) for field in table.fields),
         "segment_code",
         description.alias("segment_description"),
-        "order_in_segment",
-        carrier="order_in_segment",
+        in_wide_select("order_in_segment").alias("order_in_segment"),
     )
 
 

@@ -95,3 +95,14 @@ def test_a_crowded_key_is_split_when_rows_meet_their_own_summary(spark, capsys):
     assert joined.toArrow().num_rows == 400_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "name", ["typed_header", "typed_trade_check", "raw_header", "trade_roll_rates", *AGGREGATED]
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, tiny_dir, capsys, name):
+    session = spark.newSession()
+    # Adaptive plans generate their code only when they run.
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    QUERIES[name](session, tiny_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
