@@ -96,13 +96,12 @@ class Load:
 
     def run(self, only: Collection[str] | None = None) -> list[str]:
         """Build the tables that are left, or just some of them, and return their names."""
-        finished = self.finished()
-        left = [name for name in self.request.tables if name not in finished]
+        left = self.left()
         names = [name for name in left if only is None or name in only]
         if HEADER in names and names != left:
             raise RequestError("the header table can only be finished last")
         months = self.request.window.months
-        step = Step(self.run_id, months, attempt=max(finished.values(), default=0) + 1)
+        step = Step(self.run_id, months, attempt=max(self.finished().values(), default=0) + 1)
 
         def store(name: str, rows: DataFrame) -> None:
             table = self.warehouse.table(name)

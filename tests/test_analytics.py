@@ -11,6 +11,7 @@ from bureaumill.analytics.customers import (
     address_periods,
     applications_with_report,
     merged_inquiries,
+    public_records,
 )
 from bureaumill.analytics.links import cluster_identities
 from bureaumill.analytics.portfolio import roll_rates
@@ -18,9 +19,20 @@ from bureaumill.analytics.scores import band_migration
 from bureaumill.operators.frames import small_frame
 from bureaumill.sql_statements import complete
 from tests.brute_force import components
-from tests.builders import address, deliveries_frame, delivery, header, inquiry, score, trade
+from tests.builders import (
+    address,
+    deliveries_frame,
+    delivery,
+    header,
+    inquiry,
+    record,
+    score,
+    trade,
+)
 from tests.compare import bag, run_sql
 
+APPLICATION_SCHEMA = "application_id bigint, business_partner_id string, applied_on date"
+
 
 @pytest.fixture(params=["small_dir", "damaged_dir"])
 def data_dir(request) -> str:
@@ -59,7 +71,7 @@ def test_applications_see_only_the_last_90_days(spark):
     applications = small_frame(
         spark,
         [*((number, "P1", day) for number, day in enumerate(days)), (5, None, days[1])],
-        "application_id bigint, business_partner_id string, applied_on date",
+        APPLICATION_SCHEMA,
     )
     found = applications_with_report(applications, deliveries_frame(spark, reports))
     nothing = (None, None, None, 0)
@@ -73,16 +85,24 @@ def test_applications_see_only_the_last_90_days(spark):
     ]
 
 
-def test_the_text_decides_between_reports_with_the_same_keys(spark):
-    later_text = header("ZED") + trade(rate="9") + trade(rate="2") + score("-0001")
+@pytest.mark.parametrize("direction", [1, -1], ids=["as listed", "reversed"])
+def test_the_text_decides_between_reports_with_the_same_keys(spark, direction):
+    def bankruptcy(amount: str) -> str:
+        return record("BP", {5: "03/2020", 69: amount}, 2)
+
+    later = header("ZED") + bankruptcy("$5") + trade(rate="9") + trade(rate="2") + score("-0001")
+    earlier = header("ABE") + bankruptcy("$6") * 2 + trade(rate="7") * 3 + score(800)
     rows = [
-        delivery("1", later_text, "2024-01-05"),
-        delivery("1", header("ABE") + trade(rate="7") * 3 + score(800), "2024-01-05"),
+        delivery("1", later, "2024-01-05"),
+        delivery("1", earlier, "2024-01-05"),
         delivery("2", header() + trade(rate="3") + score(649), "2024-06-05"),
     ]
-    reports = deliveries_frame(spark, rows)
+    reports = deliveries_frame(spark, rows[::direction])
+    application = small_frame(spark, [(1, "P1", date(2024, 2, 1))], APPLICATION_SCHEMA)
     assert [row[:3] for row in roll_rates(reports).collect()] == [(2, 3, 1)]
     assert [row[:3] for row in band_migration(reports).collect()] == [(-50, 600, 1)]
+    assert [row.amount for row in public_records(reports).collect()] == [5]
+    assert [row.score for row in applications_with_report(application, reports).collect()] == [-1]
 
 
 def test_what_links_identities(spark):
