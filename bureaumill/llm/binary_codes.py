@@ -68,7 +68,8 @@ class MultiIndex:
         for radius in range(CODE_BITS + 1):
             ring, table = divmod(radius, SUBSTRINGS)
             probes = self._rings[ring] ^ keys[table]
-            rows = self._rows[table][ranges(self._starts[table][probes], self._sizes[table][probes])]
+            places = ranges(self._starts[table][probes], self._sizes[table][probes])
+            rows = self._rows[table][places]
             distances[rows] = np.bitwise_count(self._codes[rows] ^ code)
             if limit is None and np.count_nonzero(distances <= radius) >= count:
                 limit = radius + slack

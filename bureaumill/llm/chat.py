@@ -15,7 +15,6 @@ learned exactly once.
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -59,11 +58,11 @@ def rotate_perspectives(
 ) -> DataFrame:
     """One example per conversation and participant, from rows of (conv_id, turn, speaker, text).
 
-    - ``conv_id``, ``part``, ``n_turns``: a conversation of more than ``max_turns`` turns is cut into
-      consecutive parts, each rendered for those who speak in it. No turn is dropped.
+    - ``conv_id``, ``part``, ``n_turns``: a conversation of more than ``max_turns`` turns is cut
+      into consecutive parts, each rendered for those who speak in it. No turn is dropped.
     - ``perspective``: who is the assistant. ``system`` stays the system and has no perspective.
-    - ``text`` with ``loss_spans`` in code points, and ``token_ids`` with ``loss_mask``. The two turn
-      markers get the first ids after the vocabulary, so no message can forge one.
+    - ``text`` with ``loss_spans`` in code points, and ``token_ids`` with ``loss_mask``. The two
+      turn markers get the first ids after the vocabulary, so no message can forge one.
 
     Turns are ordered by number, nulls first; ties by speaker and text. A repeated row counts once.
     A null text is empty, a null speaker is ``unknown``, and rows without a ``conv_id`` form one
@@ -109,7 +108,8 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     long_turns = join_summary(placed, starts, ["key"]).select(
         *turns.columns, F.floor((F.col("place") - F.col("start")) / max_turns).alias("part")
     )
-    return turns.join(long_keys, "key", "left_anti").withColumn("part", first_part).union(long_turns)
+    short_turns = turns.join(long_keys, "key", "left_anti")
+    return short_turns.withColumn("part", first_part).union(long_turns)
 
 
 class _Piece(NamedTuple):
@@ -137,7 +137,7 @@ class _Template:
 
     def _encode(self, texts: list[str]) -> list[_Piece]:
         ids, offsets = self._encoder.encode(pa.array(texts, pa.string()))
-        return [_Piece(text, ids[start:end]) for text, (start, end) in zip(texts, pairwise(offsets))]
+        return list(map(_Piece, texts, np.split(ids, offsets[1:-1])))
 
     def _render(
         self, party: str, speakers: list[str], headers: dict[str, _Piece], messages: list[_Piece]

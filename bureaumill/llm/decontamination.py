@@ -6,8 +6,9 @@ the corpus, its *prefix*, are joined with the documents' shingles (Chaudhuri, Ga
 Primitive Operator for Similarity Joins", 2006). The two positions then say where the window would
 start; if it fits there, it is verified word by word.
 
-Texts are never shuffled. A Bloom filter of bounded size lets only those shingles leave the scan that
-the benchmark may have, each with the few words around it. The benchmark itself may have any size.
+Texts are never shuffled. A Bloom filter of bounded size lets only those shingles leave the scan
+that the benchmark may have, each with the few words around it. The benchmark itself may have any
+size.
 """
 
 from collections.abc import Iterator
@@ -262,8 +263,9 @@ def _scan(
 
         first = np.maximum(starts - reach, words.offsets[owners])
         last = np.minimum(ends + reach, words.offsets[owners + 1])
+        contexts = words.joined(first, last - first)
         found = pa.StructArray.from_arrays(
-            [shingles, starts - words.offsets[owners], starts - first, words.joined(first, last - first)],
+            [shingles, starts - words.offsets[owners], starts - first, contexts],
             ["shingle", "position", "before", "context"],
         )
         offsets = np.searchsorted(owners, np.arange(len(rows) + 1))

@@ -51,8 +51,8 @@ def identify_language(
 
     A text is rejected if its language is less probable than ``min_score``, or if it is unlike any
     learned language. A null text, one without a letter, and any text if there is no model, is
-    ``und`` with score 0, and rejected. Ties go to the first language in alphabetical order. Only the
-    text is read, so repeated rows get equal results. Nothing is shuffled.
+    ``und`` with score 0, and rejected. Ties go to the first language in alphabetical order. Only
+    the text is read, so repeated rows get equal results. Nothing is shuffled.
     """
 
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

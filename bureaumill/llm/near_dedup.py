@@ -94,7 +94,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The kept document of each group, with all its columns and, if it is repeated, all its rows."""
+    """The kept document of each group, with all its columns; if it is repeated, all its rows."""
     return without(documents, near_duplicate_groups(documents, similarity).where(~F.col("kept")))
 
 
@@ -116,7 +116,8 @@ def _links_between_classes(
     others = members.where(F.col("doc_id") != F.col("first"))
     links = scratch.stage(_links_to_firsts(others, texts, similarity))
     groups = smallest_linked(links, scratch).toDF("doc_id", "group")
-    others = others.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    others = others.join(groups, "doc_id", "left")
+    others = others.withColumn("group", F.coalesce("group", "doc_id"))
     unsettled = scratch.stage(_in_several_groups(scratch.stage(others.drop("first")), "bucket"))
     if unsettled.isEmpty():
         return links
@@ -185,7 +186,8 @@ def _links_in_tiles(unsettled: DataFrame, texts: DataFrame, similarity: Similari
     # Blocks of the largest group are numbered below 0, all others from 0.
     in_major, draw = F.col("group") == F.col("major"), F.xxhash64(*DOCUMENT_KEY)
     block = F.when(in_major, -1 - F.pmod(draw, "major_blocks")).otherwise(F.pmod(draw, "blocks"))
-    partners = F.sequence(F.when(in_major, 0).otherwise(-F.col("major_blocks")), F.col("blocks") - 1)
+    first_partner = F.when(in_major, 0).otherwise(-F.col("major_blocks"))
+    partners = F.sequence(first_partner, F.col("blocks") - 1)
     ends = ("block", "partner")
 
     def verify_tile(tile: pa.Table) -> pa.Table:
@@ -245,7 +247,8 @@ def _verify_pairs(
             for own, other in zip(*sides):
                 common = len(np.intersect1d(own, other, assume_unique=True))
                 similar.append(similarity.reaches(common, len(own) + len(other) - common))
-            yield pairs.select(["doc_id", "first"]).rename_columns(["node", "other"]).filter(similar)
+            links = pairs.select(["doc_id", "first"]).filter(similar)
+            yield links.rename_columns(["node", "other"])
 
 
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by multi-index hashing.
 
 Rows and queries are dealt into blocks of bounded size. A task indexes the binary codes of one block
-of rows, retrieves for each query of one block all codes within a Hamming radius, and reranks them by
-their true distance. The best of each block are then merged.
+of rows, retrieves for each query of one block all codes within a Hamming radius, and reranks them
+by their true distance. The best of each block are then merged.
 
 The radius adapts to each query: it reaches the k-th nearest code, plus a slack that is measured
 against brute force so that the wanted recall is met.
@@ -36,12 +36,12 @@ def nearest_neighbours(
     """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the
-    Euclidean distance in double precision, and ties go to the smaller id. Codes and slack are fitted
-    on at most ``sample_rows`` vectors, and every vector is indexed.
+    Euclidean distance in double precision, and ties go to the smaller id. Codes and slack are
+    fitted on at most ``sample_rows`` vectors, and every vector is indexed.
 
     A query never finds its own id, and finds all others if there are fewer than ``k``. A row takes
-    no part if its id is null, or its vector is null, zero, not finite throughout, or not of the most
-    common length. Rows with one id count as one, at their least distance.
+    no part if its id is null, or its vector is null, zero, not finite throughout, or not of the
+    most common length. Rows with one id count as one, at their least distance.
     """
     if min(k, sample_rows, block_rows) < 1 or not 0 < recall <= 1:
         raise ValueError("k and the numbers of rows must be positive, and recall at most 1")
@@ -51,9 +51,11 @@ def nearest_neighbours(
     if commonest is None:
         return _ranked(small_frame(vectors.sparkSession, [], from_arrow_schema(_FOUND)), k)
     dimensions, rows = commonest
-    vectors, queries = (side.where(F.size("embedding") == dimensions) for side in (vectors, queries))
+    fits = F.size("embedding") == dimensions
+    vectors, queries = vectors.where(fits), queries.where(fits)
 
-    sample = _matrix(vectors.orderBy(_draw(seed)).limit(sample_rows).toArrow())
+    drawn = vectors.where(F.pmod(_draw(seed), F.lit(rows)) < sample_rows)
+    sample = _matrix(drawn.orderBy(_draw(seed)).limit(sample_rows).toArrow())
     coder = Coder.fit(sample, np.random.default_rng(seed))
     slack = _calibrated_slack(sample, coder.encode(sample), k, recall)
 

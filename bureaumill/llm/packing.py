@@ -2,7 +2,8 @@
 
 A document is cut into pieces whose lengths are the binary digits of its token count. Every piece is
 a sequence of its own, and sequences of one length form a bucket from which batches are filled. No
-sequence crosses documents and none needs padding (Pouransari et al., "Dataset Decomposition", 2024).
+sequence crosses documents and none needs padding (Pouransari et al., "Dataset Decomposition",
+2024).
 """
 
 from collections import Counter
@@ -81,7 +82,7 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
 
 
 def binary_pieces(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Split each total into powers of two, longest first: the index of the total, and the length."""
+    """Split each total into powers of two, longest first: the total's index, and the length."""
     powers = max_length >> np.arange(max_length.bit_length())
     counts = totals[:, None] // powers
     counts[:, 1:] %= 2
@@ -92,7 +93,7 @@ def binary_pieces(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.n
 def _cut_documents(
     batches: Iterator[pa.RecordBatch], new_encoder: partial, end_id: int, max_length: int
 ) -> Iterator[pa.RecordBatch]:
-    """The pieces of one partition, each with its rank among the partition's pieces of its length."""
+    """The pieces of one partition, each with its rank among those of its length there."""
     encoder = new_encoder()
     seen: Counter = Counter()
     for rows in row_chunks(batches):

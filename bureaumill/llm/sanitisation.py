@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bureaumill.llm.frames import DOCUMENT_KEY, keyed_texts, with_fields, with_finding
 from bureaumill.llm.identifiers import find_identifiers
-from bureaumill.llm.spans import find_all, let, rewrite, with_reach
+from bureaumill.llm.spans import Slicer, find_all, let, rewrite, with_reach, with_slices
 from bureaumill.operators.joins import join_summary
 from bureaumill.sources.scratch import Scratch, checkpoint, scratch_space
 
@@ -49,8 +49,8 @@ def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
 
     The protected entities of a document are its direct identifiers. Each becomes ``[EMAIL]``,
     ``[IP]``, ``[CARD]`` or ``[PHONE]``. Every occurrence in the document of a term that discloses
-    one of them becomes a stem such as ``Ros*``, or ``[REMOVED]``. A document without identifiers has
-    nothing to protect and is left as it is.
+    one of them becomes a stem such as ``Ros*``, or ``[REMOVED]``. A document without identifiers
+    has nothing to protect and is left as it is.
 
     A null text has no spans and stays null. Repeated rows count as documents, but give no support,
     and get equal results. A null id is an id like any other.
@@ -104,14 +104,20 @@ def _risky_forms(texts: DataFrame, disclosure: Disclosure, scratch: Scratch) ->
 
 def _mentions(texts: DataFrame, reach: int) -> DataFrame:
     """Every identifier with the text around it. ``row`` tells repeated rows apart."""
+    text = F.col("text")
 
-    def mention(span: Column) -> Column:
-        start = F.greatest(span["start"] - reach, F.lit(0))
-        context = F.substring("text", start + 1, span["end"] + reach - start)
-        return F.struct(span["entity"].alias("entity"), context.alias("context"))
+    def in_context(spans: Column) -> Column:
+        def mentions(between: Slicer) -> Column:
+            def context(span: Column) -> Column:
+                return between(F.greatest(span["start"] - reach, F.lit(0)), span["end"] + reach)
+
+            contexts = F.transform(spans, context).alias("context")
+            return F.arrays_zip(spans["entity"].alias("entity"), contexts)
+
+        return F.when(F.size(spans) > 0, with_slices(text, mentions))
 
     return texts.withColumn("row", F.monotonically_increasing_id()).select(
-        *DOCUMENT_KEY, "row", F.inline(F.transform(find_identifiers(F.col("text")), mention))
+        *DOCUMENT_KEY, "row", F.inline(let(find_identifiers(text), in_context))
     )
 
 
@@ -172,7 +178,8 @@ def _spans(text: Column, risky: Column, stem_chars: int) -> Column:
         lambda left, right: left["start"] - right["start"],
     )
     outside = F.filter(
-        with_reach(ordered), lambda span: (span["kind"] != TERM_KIND) | (span["end"] > span["reach"])
+        with_reach(ordered),
+        lambda span: (span["kind"] != TERM_KIND) | (span["end"] > span["reach"]),
     )
     return F.when(risky.isNull(), identifiers).otherwise(
         F.transform(outside, lambda span: span.dropFields("reach"))

@@ -16,6 +16,8 @@ _FIXED_WIDTH = 4
 # Decoding swallows one leading mark, which must not be a character of the text.
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
+Slicer = Callable[[Column, Column], Column]
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, also where the body reads it in a loop."""
@@ -50,17 +52,26 @@ def with_reach(spans: Column) -> Column:
     return let(spans, extended)
 
 
+def with_slices(text: Column, body: Callable[[Slicer], Column]) -> Column:
+    """``body(between)``, where ``between(start, end)`` is a slice that costs just its length."""
+
+    def sliced(encoded: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            part = F.substring(encoded, start * _FIXED_WIDTH + 1, (end - start) * _FIXED_WIDTH)
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), _FIXED_WIDTH_CHARSET)
+
+        return body(between)
+
+    return let(F.encode(F.make_valid_utf8(text), _FIXED_WIDTH_CHARSET), sliced)
+
+
 def rewrite(text: Column, spans: Column) -> Column:
     """The text with each span's ``replacement`` in its place; spans come in order of their start.
 
     Nothing of overlapping spans is left, and a span within earlier ones adds nothing.
     """
 
-    def rewritten(encoded: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            kept = F.substring(encoded, start * _FIXED_WIDTH + 1, (end - start) * _FIXED_WIDTH)
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), kept), _FIXED_WIDTH_CHARSET)
-
+    def rewritten(between: Slicer) -> Column:
         def piece(span: Column) -> Column:
             replaced = F.concat(between(span["reach"], span["start"]), span["replacement"])
             return F.when(span["end"] > span["reach"], replaced)
@@ -68,8 +79,7 @@ def rewrite(text: Column, spans: Column) -> Column:
         rest = between(F.array_max(spans["end"]), F.length(text))
         return F.concat(F.array_join(F.transform(with_reach(spans), piece), ""), rest)
 
-    encoded = F.encode(F.make_valid_utf8(text), _FIXED_WIDTH_CHARSET)
-    return F.when(F.size(spans) > 0, let(encoded, rewritten)).otherwise(text)
+    return F.when(F.size(spans) > 0, with_slices(text, rewritten)).otherwise(text)
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -79,7 +89,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         distance = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(
             totals,
-            lambda total, index: combine(total, F.coalesce(F.get(totals, index - distance), F.lit(0))),
+            lambda total, at: combine(total, F.coalesce(F.get(totals, at - distance), F.lit(0))),
         )
 
     return let(

@@ -12,7 +12,8 @@ WITH texts AS (
     FROM texts WHERE doc_id IS NULL
 ), document_windows AS (
     SELECT doc_id, size, unnest(generate_series(1, len(words) - size + 1)) AS place, unnest([
-        array_to_string(words[i:i + size - 1], ' ') FOR i IN generate_series(1, len(words) - size + 1)
+        array_to_string(words[i:i + size - 1], ' ')
+        FOR i IN generate_series(1, len(words) - size + 1)
     ]) AS run
     FROM texts, (SELECT DISTINCT size FROM item_windows)
     WHERE doc_id IS NOT NULL

@@ -69,9 +69,10 @@ def remove_repeated_passages(
     ``n_removed``, ``removed_spans`` (word offsets, end exclusive) and ``kept_text``, in which kept
     words keep the white space after them.
 
-    A null text has no words and stays null. Repeats within one ``doc_id`` are kept, so repeated rows
-    get equal results. A row without an id is neither earlier nor later than any other. The last two
-    parameters bound the broadcast shard and an anchor's share of a task; they never change a result.
+    A null text has no words and stays null. Repeats within one ``doc_id`` are kept, so repeated
+    rows get equal results. A row without an id is neither earlier nor later than any other. The
+    last two parameters bound the broadcast shard and an anchor's share of a task; they never change
+    a result.
     """
     if min(min_words, crowded_above) < 1:
         raise ValueError("min_words and crowded_above must be positive")
@@ -108,7 +109,11 @@ def _shared_passages(
     )
     shared = scratch.stage(
         runs.groupBy("anchor")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("uses"))
+        .agg(
+            F.min("doc_id").alias("first"),
+            F.max("doc_id").alias("last"),
+            F.count("*").alias("uses"),
+        )
         .where(F.col("first") < F.col("last"))
     )
     earliest = (F.col("doc_id") == F.col("first")).alias("earliest")
@@ -156,7 +161,9 @@ def _match(
         {"part": F.pmod(F.xxhash64("passage_id"), parts), "search_on": parts > 1}
     )
     copies = leaders.where(parts > 1).select(
-        "*", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(False).alias("search_on")
+        "*",
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+        F.lit(False).alias("search_on"),
     )
     shards = passages.count() // _SHARD_PASSAGES + 1
 
@@ -216,13 +223,13 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         words = Words.split(rows["text"])
         runs = rows["runs"].flatten()
         owners = np.repeat(np.arange(len(rows)), rows["runs"].value_lengths().to_numpy())
-        offsets = runs.field("offset").to_numpy()
+        offsets, sizes = (runs.field(name).to_numpy() for name in ("offset", "size"))
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(owners),
                 "version": rows["version"].take(owners),
                 "start": rows["start"].to_numpy()[owners] + offsets,
-                "text": words.joined(words.offsets[owners] + offsets, runs.field("size").to_numpy()),
+                "text": words.joined(words.offsets[owners] + offsets, sizes),
                 **{name: runs.field(name) for name in ("anchor", "uses", "earliest")},
             }
         )

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bureaumill.llm.words import Words, offsets_of, ranges, run_sums, text_chunks
+from bureaumill.llm.words import Words, offsets_of, run_sums, text_chunks
 
 BUCKET_BITS = 18
 DIMENSIONS = 16

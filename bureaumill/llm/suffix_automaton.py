@@ -1,4 +1,4 @@
-"""A suffix automaton over the words of many passages, which knows where each sequence came first."""
+"""A suffix automaton over the words of many passages that knows where each sequence came first."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -8,7 +8,7 @@ _NO_STATE = -1
 
 
 class SuffixAutomaton(NamedTuple):
-    """Accepts every word sequence within its passages (Blumer et al., 1985). Lists are per state."""
+    """Accepts every word sequence in its passages (Blumer et al., 1985). Lists are per state."""
 
     moves: list[dict]
     link: list[int]
@@ -24,7 +24,7 @@ class SuffixAutomaton(NamedTuple):
         return automaton
 
     def matching_statistics(self, doc_id: int, words: Sequence) -> Iterator[int]:
-        """Per word, the length of the longest sequence ending there that an earlier document has."""
+        """Per word, the length of the longest sequence up to it that an earlier document has."""
         moves, link, length, first_doc = self
         state = matched = _ROOT
         for word in words:

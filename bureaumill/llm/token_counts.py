@@ -22,8 +22,8 @@ _COUNTS = pa.schema({"n_pretokens": pa.int64(), "n_tokens": pa.int64(), "log_pro
 def read_pieces(model: str = "piece_bpe_32k.model") -> dict[str, float]:
     """The ordinary pieces of a SentencePiece model with their log probabilities.
 
-    A unigram model's scores are taken as they are. A BPE model only ranks its pieces, which then get
-    probabilities by Zipf's law; counts under those are close to the BPE's own, but not equal.
+    A unigram model's scores are taken as they are. A BPE model only ranks its pieces, which then
+    get probabilities by Zipf's law; counts under those are close to the BPE's own, but not equal.
     """
     processor = SentencePieceProcessor(model_proto=tokenizer_file(model))
     special = (processor.is_control, processor.is_unknown, processor.is_byte, processor.is_unused)
@@ -45,7 +45,8 @@ def count_tokens(documents: DataFrame, pieces: Mapping[str, float]) -> DataFrame
     the word mark. Every task segments its different pre-tokens in a trie and adds up the counts at
     their ends, so nothing is shuffled.
 
-    A null or empty text has zero of each. Only the text is read, so repeated rows get equal results.
+    A null or empty text has zero of each. Only the text is read, so repeated rows get equal
+    results.
     """
 
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -107,7 +107,7 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[places]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """For all ``width`` consecutive words within a text: the text, and the start in ``flat``."""
+        """For all ``width`` consecutive words in a text: the text, and the start in ``flat``."""
         counts = np.maximum(self.counts - width + 1, 0)
         return np.repeat(np.arange(len(counts)), counts), ranges(self.offsets[:-1], counts)
 

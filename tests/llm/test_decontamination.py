@@ -39,7 +39,7 @@ def test_equals_brute_force_however_full_the_filter(spark, monkeypatch, filter_b
     texts += [*ODD_TEXTS, "ünï cödé", " ".join(words(0, 50_000)) + "_" + items[6]]
     rows = with_clashing_columns(documents(spark, enumerate(texts)))
     found = find_contamination(rows, benchmark(spark, enumerate(items))).orderBy("doc_id")
-    assert [(row.n_words, row.n_hit, row.item_ids, row.contaminated) for row in found.collect()] == [
+    assert found.select("n_words", "n_hit", "item_ids", "contaminated").collect() == [
         brute_force(text, items) for text in texts
     ]
 

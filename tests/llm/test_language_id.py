@@ -31,7 +31,7 @@ def verdicts(spark, model, texts):
 
 
 def test_scores_of_short_texts_are_calibrated(spark, model):
-    cases = [(prose(f"{lang}{n}", 1, LANGUAGES[lang]), lang) for lang in LANGUAGES for n in range(600)]
+    cases = [(prose(f"{n}", 1, LANGUAGES[lang]), lang) for n, lang in enumerate([*LANGUAGES] * 600)]
     rows = verdicts(spark, model, [text for text, _ in cases])
     right = np.array([row.lang_pred == lang for row, (_, lang) in zip(rows, cases)])
     rejected = np.array([row.rejected for row in rows])

@@ -54,7 +54,8 @@ def test_recall_over_several_blocks(spark, dimensions, spread):
     centres = random.normal(5, spread, (20, dimensions))
     vectors = centres[np.arange(3000) % 20] + random.normal(size=(3000, dimensions))
     table = embeddings(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(table, table.where("vec_id % 21 = 0"), sample_rows=500, block_rows=1100)
+    queries = table.where("vec_id % 21 = 0")
+    found = nearest_neighbours(table, queries, sample_rows=500, block_rows=1100)
     assert recall(found, vectors, range(0, 3000, 21)) >= 0.9
 
 

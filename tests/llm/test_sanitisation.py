@@ -45,7 +45,8 @@ def brute_force(text) -> list[tuple]:
 
 
 def sanitised(spark, texts, **settings) -> list:
-    rows = sanitise(with_clashing_columns(documents(spark, enumerate(texts))), Disclosure(**settings))
+    table = with_clashing_columns(documents(spark, enumerate(texts)))
+    rows = sanitise(table, Disclosure(**settings))
     return [row.sanitised_text for row in rows.orderBy("doc_id").collect()]
 
 

@@ -45,7 +45,7 @@ def outcome(cleaned) -> Counter:
 @given(st.lists(LETTERS, max_size=5), st.integers(0, 5), LETTERS)
 def test_matching_statistics(passages, doc_id, text):
     def longest(end: int) -> int:
-        held = (any(text[start:end] in other for other in passages[:doc_id]) for start in range(end))
+        held = (any(text[at:end] in other for other in passages[:doc_id]) for at in range(end))
         return sum(held)
 
     statistics = SuffixAutomaton.of(enumerate(passages)).matching_statistics(doc_id, text)
@@ -59,7 +59,8 @@ def test_fifty_words_go_and_forty_nine_stay(spark):
         (1, " ".join(passage * 2)),
         (3, " ".join(["other", *passage[1:]])),
     ]
-    first, second, third = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
+    cleaned = remove_repeated_passages(documents(spark, rows))
+    first, second, third = cleaned.orderBy("doc_id").collect()
     assert (first.kept_text, third.kept_text) == (first.text, third.text)
     assert second.kept_text == "Before\n\nafter  it"
     assert [tuple(span) for span in second.removed_spans] == [(1, 51)]
