@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 
 from bureaumill.functions.text import matches, strip
 from bureaumill.layouts.header import HEADER_WIDTH
-from bureaumill.layouts.segments import ALL_CODES, LINE_WIDTH
-from bureaumill.operators.frames import broadcast_if_small
-from bureaumill.operators.hits import code_array, code_of
+from bureaumill.layouts.segments import LINE_WIDTH, SEGMENTS
+from bureaumill.operators.hits import code_of
 from bureaumill.operators.joins import join_summary
 from bureaumill.operators.markers import MARKER_LENGTH, unclaimed_texts
 from bureaumill.operators.reports import TEXT, body, only_reports
 from bureaumill.sources.scratch import checkpoint
 
+# These three only decide ``is_credible``. Every code that is found is reported.
 MIN_REPORTS = 3
-# A real code mostly fills whole lines between its neighbours; leftovers of damaged segments don't.
-MIN_FRAMED_SHARE = 0.5
-# Damage also uncovers the odd "ST" of a city name, but nearly all of those stay in an address.
-MIN_UNCLAIMED_SHARE = 0.1
+# Damage also uncovers the odd "ST" of a city name, but nearly all of those stay in an address. So a
+# real code mostly stands outside known segments, or at least often, if it fills whole lines there.
+MOSTLY = 0.5
+OFTEN = 0.1
 # A column that fewer segments than this use counts as blank, since some segments are damaged.
 MAX_STRAY_SHARE = 0.1
 
@@ -39,11 +39,15 @@ VALUE_FORMS = {
 }
 
 _CODE = "[A-Z][A-Z0-9] "
-_FIRST_LINE = f"(?!{'|'.join(ALL_CODES)}){_CODE}.{{0,{LINE_WIDTH - MARKER_LENGTH - 1}}}"
+_FIRST_LINE = f"{_CODE}.{{0,{LINE_WIDTH - MARKER_LENGTH - 1}}}"
 _FURTHER_LINE = rf"(?!\s{_CODE}).{{2,{LINE_WIDTH}}}"
-# Unknown segments that follow one another from the start of an unclaimed stretch. The last
-# character of each is left to stand in front of the next.
-_UNKNOWN_SEGMENT = rf"(?s)\G\s++({_FIRST_LINE}(?:{_FURTHER_LINE})*+)"
+# A known segment is left unclaimed if a line feed hides its marker.
+_HIDDEN_SEGMENT = "|".join(
+    f"{code} .{{0,{segment.width - MARKER_LENGTH}}}" for code, segment in SEGMENTS.items()
+)
+# Segments that follow one another from the start of an unclaimed stretch. The last character of
+# each is left to stand in front of the next.
+_NEXT_SEGMENT = rf"(?s)\G\s++(?:{_HIDDEN_SEGMENT}|({_FIRST_LINE}(?:{_FURTHER_LINE})*+))"
 
 
 def propose_layouts(deliveries: DataFrame, min_reports: int = MIN_REPORTS) -> DataFrame:
@@ -51,19 +55,22 @@ def propose_layouts(deliveries: DataFrame, min_reports: int = MIN_REPORTS) -> Da
 
     ``start_offset`` and ``end_offset`` are a slice as in the known layouts. ``fill_share`` is the
     share of segments in which the field isn't blank, and ``type_share`` is the share of those
-    values that have the proposed type.
+    values that have the proposed type. A code without any field has one row of nulls for these.
+
+    No code is left out, however rare. ``framed_share`` of its segments fill whole lines, and
+    ``unclaimed_share`` of the reports that mention it have it outside all known segments.
+    ``is_credible`` sums that up, to tell a new layout from the leftovers of damaged segments.
     """
     reports = only_reports(deliveries)
-    candidates = checkpoint(unknown_segments(reports))
-    codes = _credible_codes(candidates, reports, min_reports)
-    intact = candidates.where("is_framed").join(broadcast_if_small(codes), "segment_code", "semi")
-    return codes.join(_with_types(_field_boundaries(intact), intact), "segment_code")
+    segments = checkpoint(unknown_segments(reports))
+    fields = _with_types(_field_boundaries(segments), segments)
+    return _evidence(segments, reports, min_reports).join(fields, "segment_code", "left")
 
 
 def unknown_segments(reports: DataFrame) -> DataFrame:
     """The stretches outside the header and all known segments that start with an unknown code."""
     gaps = unclaimed_texts(F.substr(body(), F.lit(HEADER_WIDTH + 1)))
-    texts = F.regexp_extract_all("gap", F.lit(_UNKNOWN_SEGMENT), 1)
+    texts = F.array_remove(F.regexp_extract_all("gap", F.lit(_NEXT_SEGMENT), 1), "")
     return (
         reports.select("id", "file_date", F.explode(gaps).alias("gap"))
         .select("id", "file_date", F.explode(texts).alias("segment_text"))
@@ -72,29 +79,24 @@ def unknown_segments(reports: DataFrame) -> DataFrame:
     )
 
 
-def _credible_codes(candidates: DataFrame, reports: DataFrame, min_reports: int) -> DataFrame:
-    """The codes that recur, fill whole lines, and aren't just words from other segments."""
-    recurring = checkpoint(
-        candidates.groupBy("segment_code")
-        .agg(
-            F.count("*").alias("n_segments"),
-            F.count_distinct("id").alias("n_reports"),
-            F.min("file_date").alias("first_seen"),
-            F.max("file_date").alias("last_seen"),
-            F.count_if("is_framed").alias("n_framed"),
-        )
-        .where(F.col("n_reports") >= min_reports)
-        .where(F.col("n_framed") >= MIN_FRAMED_SHARE * F.col("n_segments"))
+def _evidence(segments: DataFrame, reports: DataFrame, min_reports: int) -> DataFrame:
+    """Per code: how often it recurs, fills whole lines, and isn't just a word of other segments."""
+    codes = segments.groupBy("segment_code").agg(
+        F.count("*").alias("n_segments"),
+        F.count_distinct("id").alias("n_reports"),
+        F.min("file_date").alias("first_seen"),
+        F.max("file_date").alias("last_seen"),
+        F.avg(F.col("is_framed").cast("int")).alias("framed_share"),
     )
-    # Two characters allow fewer than a thousand codes.
-    codes = code_array([row.segment_code for row in recurring.collect()])
-    space = F.lit(" ")
-    mentioned = F.filter(codes, lambda code: F.contains(TEXT, F.concat(space, code, space)))
-    mentions = reports.select(F.explode(mentioned).alias("segment_code")).groupBy("segment_code")
-    return checkpoint(
-        recurring.join(mentions.count(), "segment_code", "left")
-        .where(F.col("n_segments") >= MIN_UNCLAIMED_SHARE * F.coalesce("count", F.lit(0)))
-        .drop("n_framed", "count")
+    words = F.array_distinct(F.regexp_extract_all(TEXT, F.lit(r"\s([A-Z][A-Z0-9])(?= )"), 1))
+    mentioned = reports.select(F.explode(words).alias("segment_code"))
+    mentions = mentioned.groupBy("segment_code").count()
+    unclaimed = F.least(F.col("n_segments") / F.col("count"), F.lit(1.0))
+    needed = F.when(F.col("framed_share") >= MOSTLY, OFTEN).otherwise(MOSTLY)
+    return codes.join(mentions, "segment_code", "left").select(
+        *codes.columns,
+        unclaimed.alias("unclaimed_share"),
+        ((F.col("n_reports") >= min_reports) & (unclaimed >= needed)).alias("is_credible"),
     )
 
 

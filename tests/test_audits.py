@@ -31,7 +31,9 @@ def test_planted_layouts_are_discovered(spark):
         return header() + address() + rent + permit + lost + record("QQ") * (n == 0) + score(700)
 
     reports = deliveries_frame(spark, [delivery(f"{n}", report(n)) for n in range(30)])
-    proposed = propose_layouts(reports).orderBy("segment_code", "field_number").collect()
+    rare, *proposed = propose_layouts(reports).orderBy("segment_code", "field_number").collect()
+    assert (rare.segment_code, rare.n_reports, rare.is_credible) == ("QQ", 1, False)
+    assert all(field.is_credible for field in proposed)
     assert [(f.segment_code, f.start_offset, f.end_offset, f.field_type) for f in proposed] == [
         ("X2", 3, 13, "date"),
         ("X2", 14, 89, "code"),
@@ -43,12 +45,25 @@ def test_planted_layouts_are_discovered(spark):
     assert {(field.n_reports, field.type_share) for field in proposed} == {(30, 1.0)}
 
 
-def test_a_word_that_damage_uncovers_now_and_then_is_no_code(spark):
+def test_a_word_that_damage_uncovers_now_and_then_is_not_credible(spark):
     intact = header() + address(city="ST G") + score(700)
     # Made-up damage: the first line of the address is blank.
     damaged = intact[:320] + " " * 80 + intact[400:]
     rows = [delivery(f"{n}", damaged if n < 5 else intact) for n in range(100)]
-    assert propose_layouts(deliveries_frame(spark, rows)).collect() == []
+    proposed = propose_layouts(deliveries_frame(spark, rows)).collect()
+    assert {(f.segment_code, f.unclaimed_share, f.is_credible) for f in proposed} == {
+        ("ST", 0.05, False)
+    }
+
+
+def test_an_unpadded_code_is_found_with_the_fields_that_it_holds(spark):
+    rows = [delivery(f"{n}", header() + f"XU 01/2023 ${n + 100} " + score(700)) for n in range(20)]
+    proposed = propose_layouts(deliveries_frame(spark, rows)).orderBy("field_number").collect()
+    assert [(f.segment_code, f.start_offset, f.end_offset, f.field_type) for f in proposed] == [
+        ("XU", 3, 10, "month"),
+        ("XU", 11, 15, "amount"),
+    ]
+    assert {(f.n_reports, f.framed_share, f.is_credible) for f in proposed} == {(20, 0, True)}
 
 
 def test_flag_links_of_a_month_that_was_appended_twice(spark, target, tmp_path):
