@@ -81,13 +81,24 @@ def top_ancestors(parents: DataFrame) -> DataFrame:
                 "node",
                 F.coalesce("ancestor", "node").alias("ancestor"),
                 F.col("node").alias("least"),
+                F.lit(False).alias("is_closed"),
             )
         )
-        # After as many steps as there are nodes, every chain has reached its loop and every loop
-        # has been walked in full. A top without a parent is a loop of one.
-        for _ in range(chains.count().bit_length()):
-            least = F.least("least", "onward.least").alias("least")
-            chains = scratch.stage(_with_onward(chains).select("node", "onward.ancestor", least))
+        # A chain is closed if it has the same least node as its continuation: it has then reached
+        # a loop. Once that holds wherever a chain ends, every loop has been walked in full. A top
+        # without a parent is a loop of one.
+        while True:
+            chains = scratch.stage(
+                _with_onward(chains).select(
+                    "node",
+                    "onward.ancestor",
+                    F.least("least", "onward.least").alias("least"),
+                    (F.col("least") == F.col("onward.least")).alias("is_closed"),
+                    F.col("onward.is_closed").alias("ends_closed"),
+                )
+            )
+            if chains.where(~F.col("ends_closed")).isEmpty():
+                break
         return checkpoint(_with_onward(chains).select("node", F.col("onward.least").alias("top")))
 
 
@@ -115,5 +126,5 @@ def _between_merged(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 def _with_onward(chains: DataFrame) -> DataFrame:
     """Add the chain that starts at each node's ancestor."""
-    onward = chains.select("node", F.struct("ancestor", "least")).toDF("via", "onward")
+    onward = chains.select("node", F.struct("ancestor", "least", "is_closed")).toDF("via", "onward")
     return chains.join(onward, F.col("ancestor") == F.col("via"))
