@@ -11,11 +11,17 @@ from bureaumill.analytics.features import first_score
 from bureaumill.functions.text import is_blank, strip
 from bureaumill.layouts.profiles import TYPED
 from bureaumill.layouts.tables import SegmentTable
-from bureaumill.operators.hits import hit_rows, report_hits, with_hits
-from bureaumill.operators.ordering import first_position, ordered_reports
+from bureaumill.operators.hits import code_of, report_hits, with_hits
 from bureaumill.operators.reports import PARTNER, header_value, of_partners, only_reports
 from bureaumill.operators.segments import typed_array, typed_fields, with_first_typed
-from bureaumill.operators.ties import COMPACT_ORDER, comparable_reports, latest_per, of_latest
+from bureaumill.operators.ties import (
+    COMPACT_ORDER,
+    RANKED_ORDER,
+    comparable_reports,
+    latest_per,
+    of_latest,
+    with_tie_rank,
+)
 from bureaumill.operators.timeline import join_as_of, with_trailing_count
 from bureaumill.operators.verdicts import by_table
 from bureaumill.sources.scratch import checkpoint
@@ -107,15 +113,15 @@ def merged_inquiries(deliveries: DataFrame) -> DataFrame:
 
 def public_records(deliveries: DataFrame) -> DataFrame:
     """Each bankruptcy, collection, judgment and garnishment once, in its latest reported state."""
-    codes = TYPED.codes(_RECORD_FIELDS)
-    found = with_hits(ordered_reports(of_partners(deliveries)), codes)
-    placed = found.withColumn("position", first_position(F.size("hits")))
-    record = by_table((TYPED.tables[name] for name in _RECORD_FIELDS), _public_record)
-    records = hit_rows(placed, codes, keep=[PARTNER, "file_date", "position"]).select(
-        "*", F.inline(record)
+    tables = [TYPED.tables[name] for name in _RECORD_FIELDS]
+    found = with_hits(comparable_reports(of_partners(deliveries)), TYPED.codes(_RECORD_FIELDS))
+    parsed = F.transform("hits", lambda hit: by_table(tables, _public_record, hit))
+    records = (
+        with_tie_rank(found.select(*COMPACT_ORDER, parsed.alias("records")))
+        .select(*RANKED_ORDER, F.posexplode("records").alias("index", "record"))
+        .select("*", "record.*")
     )
-    position = F.col("position") + F.col("order_in_segment")
-    state = F.max_by(F.struct("amount", "closed_month"), position)
+    state = F.max_by(F.struct("amount", "closed_month"), F.struct(*RANKED_ORDER, "index"))
     key = (PARTNER, "segment_code", "opened_month", "reference_no")
     return (
         records.where(F.isnotnull("opened_month"))
@@ -125,8 +131,13 @@ def public_records(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def applications_with_report(applications: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each application with its partner's newest report of the last 90 days, and its score."""
+def applications_with_report(
+    applications: DataFrame, deliveries: DataFrame, *keep: str
+) -> DataFrame:
+    """Each application with its partner's newest report of the last 90 days, and its score.
+
+    ``keep`` names further columns of the applications.
+    """
     found = comparable_reports(of_partners(deliveries)).select("*", report_hits(["BS"]))
     scored = found.select(*COMPACT_ORDER, first_score())
     daily = latest_per(scored, PARTNER, "file_date", n_reports=F.count("*"))
@@ -137,6 +148,7 @@ def applications_with_report(applications: DataFrame, deliveries: DataFrame) ->
         F.datediff("applied_on", "latest.file_date").alias("age_days"),
         "latest.score",
         "n_candidates",
+        *keep,
     )
 
 
@@ -145,12 +157,13 @@ def _first_and_last_seen() -> tuple[Column, Column]:
 
 
 def _public_record(table: SegmentTable, hit: Column) -> Column:
-    """An array with a kept hit's record under common field names; null for a rejected hit."""
+    """A kept hit's record under common field names; null for a rejected hit."""
     opened, number, amount, closed = (table.value(name, hit) for name in _RECORD_FIELDS[table.name])
     record = F.struct(
+        code_of(hit).alias("segment_code"),
         F.when(~is_blank(opened), opened).alias("opened_month"),
         strip(number).alias("reference_no"),
         amount.alias("amount"),
         F.when(~is_blank(closed), closed).alias("closed_month"),
     )
-    return F.when(table.keeps(hit), F.array(record))
+    return F.when(table.keeps(hit), record)

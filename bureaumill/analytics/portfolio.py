@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from bureaumill.functions.convert import to_digit
 from bureaumill.functions.months import file_month
 from bureaumill.functions.text import strip
-from bureaumill.layouts.segments import codes_of
 from bureaumill.operators.hits import with_hits
-from bureaumill.operators.ordering import first_position, ordered_reports
 from bureaumill.operators.reports import PARTNER, of_partners, only_reports
-from bureaumill.operators.segments import typed_fields, typed_hit_fields
+from bureaumill.operators.segments import typed_array, typed_fields
+from bureaumill.operators.ties import COMPACT_ORDER, RANKED_ORDER, comparable_reports, with_tie_rank
 
 # Revolving, instalment, open and mortgage accounts.
 ACCOUNT_TYPES = ("R", "I", "O", "M")
@@ -61,29 +60,28 @@ def balance_quantiles(deliveries: DataFrame) -> DataFrame:
 def roll_rates(deliveries: DataFrame) -> DataFrame:
     """How often accounts move from one payment rating to another between monthly observations."""
     account = (PARTNER, "member_number", "account_number")
-    found = with_hits(ordered_reports(of_partners(deliveries)), codes_of("trade_check"))
-    trades = typed_hit_fields(
-        found.withColumn("position", first_position(F.size("hits"))),
-        "trade_check",
-        ["member_number", "account_number", "rate_code", "balance"],
-        keep=[PARTNER, "file_date", "position"],
-    ).withColumns(
-        {
-            "member_number": strip("member_number"),
-            "account_number": strip("account_number"),
-            "rate": to_digit(F.col("rate_code")),
-            "position": F.col("position") + F.col("order_in_segment"),
-        }
+    trades = typed_array("TC", "member_number", "account_number", "rate_code", "balance")
+    found = with_hits(comparable_reports(of_partners(deliveries)), ["TC"])
+    trades = (
+        with_tie_rank(found.select(*COMPACT_ORDER, trades.alias("trades")))
+        .select(*RANKED_ORDER, F.posexplode("trades").alias("index", "trade"))
+        .select(
+            *RANKED_ORDER,
+            "index",
+            strip("trade.member_number").alias("member_number"),
+            strip("trade.account_number").alias("account_number"),
+            to_digit(F.col("trade.rate_code")).alias("from_rate"),
+            "trade.balance",
+        )
     )
     is_identified = (F.col("member_number") != "") & (F.col("account_number") != "")
+    last = F.max_by(F.struct("from_rate", "balance"), F.struct(*RANKED_ORDER[1:], "index"))
     # One row per account and month, which bounds the window below.
     observations = (
-        trades.where(is_identified & F.isnotnull("rate"))
+        trades.where(is_identified & F.isnotnull("from_rate"))
         .groupBy(*account, F.trunc("file_date", "month").alias("month"))
-        .agg(
-            F.max_by("rate", "position").alias("from_rate"),
-            F.max_by("balance", "position").alias("balance"),
-        )
+        .agg(last.alias("last"))
+        .select(*account, "month", "last.*")
     )
     next_rate = F.lead("from_rate").over(Window.partitionBy(*account).orderBy("month"))
     matrix = (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bureaumill.analytics import customers, links, members, portfolio, scores
+from bureaumill.analytics import accounts, backtest, customers, links, members, portfolio, scores
 from bureaumill.analytics.features import FEATURE_CODES, credit_features
 from bureaumill.operators.hits import report_hits
 from bureaumill.operators.reports import PARTNER, only_reports
@@ -42,6 +42,17 @@ def application_report_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.applications_with_report(applications, read_deliveries(spark, data_dir))
 
 
+def account_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that appeared, changed or vanished from one report of a partner to the next."""
+    return accounts.account_changes(read_deliveries(spark, data_dir))
+
+
+def score_cutoff_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approvals and defaults at every score cutoff, and how well the score ranks risk."""
+    applications = read_input(spark, data_dir, "loan_applications")
+    return backtest.cutoff_backtest(applications, read_deliveries(spark, data_dir))
+
+
 def delinquency_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balances and arrears by month and account type, with subtotals."""
     return portfolio.delinquency(read_deliveries(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bureaumill.functions.months import file_month
 from bureaumill.layouts.profiles import HEADER, RAW
 from bureaumill.operators.match_flags import split_flag_list
+from bureaumill.operators.reports import PARTNER
 from bureaumill.plans.summaries import match_flag, stored_rows
 from bureaumill.sources.warehouse import Warehouse
 
@@ -16,6 +17,38 @@ def stored_flag_links(warehouse: Warehouse) -> DataFrame:
     return flag_links(warehouse.table(HEADER).read(), stored_flags)
 
 
+def found_flags(warehouse: Warehouse) -> DataFrame:
+    """Per stored raw header and family that it lists: the list, and how many flags have a row."""
+    keys = ("id", "file_name", "file_date", PARTNER)
+    families = (
+        F.struct(
+            F.lit(name).alias("family"),
+            F.col(f"{name}_nrecords").alias("n_records"),
+            F.col(f"{name}_flag").alias("flag_list"),
+        )
+        for name in warehouse.profile.tables
+    )
+    lists = warehouse.table(HEADER).read().select(*keys, F.inline(F.array(*families)))
+    flags = split_flag_list(F.col("flag_list"))
+    lists = lists.dropna(subset="n_records").withColumn("list_digest", F.sha2("flag_list", 256))
+    stored_flags = stored_rows(warehouse, list(warehouse.profile.tables), match_flag)
+    found = (
+        lists.select("list_digest", F.explode(flags).alias("match_flag"))
+        .join(stored_flags, "match_flag", "semi")
+        .groupBy("list_digest")
+        .agg(F.count_distinct("match_flag").alias("n_found"))
+    )
+    # Empty lists are all alike, and would crowd one task of the join.
+    is_empty = F.col("flag_list") == ""
+    return (
+        lists.where(~is_empty)
+        .join(found, "list_digest", "left")
+        .unionByName(lists.where(is_empty), allowMissingColumns=True)
+        .drop("list_digest")
+        .fillna({"n_found": 0})
+    )
+
+
 def flag_links(header: DataFrame, stored_flags: DataFrame) -> DataFrame:
     """Per family and month: the listed flags that have a segment row, and those that dangle.
 

@@ -8,7 +8,7 @@ from bureaumill.audits.flags import flag_links
 from bureaumill.audits.intake import intake_funnel
 from bureaumill.audits.runs import check_requests, load_coverage
 from bureaumill.audits.yields import counter_reconciliation, hidden_losses, profile_yields
-from bureaumill.layouts.profiles import HEADER, RAW
+from bureaumill.layouts.profiles import RAW
 from bureaumill.operators.parsing import ParsedReports
 from bureaumill.operators.verdicts import kept_by
 from bureaumill.periods import HISTORY_WINDOW
@@ -34,8 +34,8 @@ def load_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family and month, the header flags that lead to no raw segment row."""
-    parsed = ParsedReports(read_deliveries(spark, data_dir), RAW)
-    return flag_links(parsed.table(HEADER), parsed.hits().where(kept_by(RAW)))
+    parsed = ParsedReports(read_deliveries(spark, data_dir), RAW, list(RAW.tables))
+    return flag_links(parsed.numbering.reports_with_flag_lists(), parsed.hits().where(kept_by(RAW)))
 
 
 def profile_yield_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from bureaumill.catalog import ready_made_queries
 from bureaumill.errors import RequestError
 from bureaumill.layouts.profiles import PROFILE_OPTIONS, get_profile
+from bureaumill.operators.window import MonthWindow
 from bureaumill.plans.backfill import run_backfill
 from bureaumill.plans.compaction import compact_warehouse
 from bureaumill.plans.corrections import ReportTable, SegmentRefresh
 from bureaumill.plans.load import restart_load, run_load
 from bureaumill.plans.progress import own_run_log
+from bureaumill.plans.repair import repair_tables
 from bureaumill.plans.request import APPEND, MODES
 from bureaumill.plans.run_log import resume_runs
+from bureaumill.plans.splitting import ReportSplitter
 from bureaumill.session import session_builder
 from bureaumill.sources.exports import ExportIntake
-from bureaumill.sources.inputs import read_table
+from bureaumill.sources.inputs import read_source, read_table
 from bureaumill.sources.warehouse import Warehouse
 from bureaumill.streaming.job import read_landing
 from bureaumill.streaming.latest_scores import LatestScoreStream
@@ -63,6 +66,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
         debug=args.debug,
         debug_rows=args.debug_rows,
         run_id=args.run_id,
+        database=args.database,
     )
     if args.debug:
         _show(result.row_counts())
@@ -72,7 +76,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def restart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Finish a load that stopped."""
-    built = restart_load(spark, args.target, args.run_id)
+    built = restart_load(spark, args.target, args.run_id, args.database)
     print(f"built {', '.join(built)}" if built else "nothing was left")
 
 
@@ -93,9 +97,28 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         args.last_month,
         options=args.options,
         months_per_step=args.months_per_step,
+        database=args.database,
     )
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the typed tables with the source, and rewrite the months that differ."""
+    months = (args.first_month, args.last_month)
+    found = repair_tables(
+        spark, args.source, args.target, *months, options=args.options, database=args.database
+    )
+    _show(found.where("n_missing + n_surplus > 0").orderBy("table_name", "file_month"))
+
+
+def split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut glued reports apart into the source table <target>/single_reports."""
+    deliveries, months = read_source(spark, args.source), None
+    if args.month:
+        window = MonthWindow.of(*args.month, *args.through)
+        deliveries, months = window.select(deliveries), window.months
+    ReportSplitter(spark, args.target).split(deliveries, months)
+
+
 def resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Finish the stopped runs of a run log."""
     loads = resume_runs(read_table(spark, args.run_log, "load_runs"), args.source, args.target)
@@ -103,26 +126,27 @@ def resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Read a folder of JSON lines into the source table <target>/deliveries."""
+    """Read the new files in a folder of JSON lines into the source table <target>/deliveries."""
     ExportIntake(spark, args.target).ingest(args.export)
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge corrections into <target>/reports, which is first filled from the source."""
+    """Merge new deliveries and corrections into the source table <target>/reports."""
     reports = ReportTable(spark, args.target)
-    reports.initialise(read_table(spark, args.source, "raw_reports"))
+    reports.take_deliveries(read_table(spark, args.source, "raw_reports"))
     reports.apply(read_table(spark, args.corrections, "report_corrections"))
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry corrections into the stored typed tables."""
-    warehouse = Warehouse(spark, args.target, get_profile("typed", *args.options))
+    warehouse = Warehouse(spark, args.target, get_profile("typed", *args.options), args.database)
     SegmentRefresh(warehouse).apply(read_table(spark, args.corrections, "report_corrections"))
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small writes in a profile's tables, and list the folders no longer in use."""
-    warehouse = Warehouse(spark, args.target, get_profile(args.profile, *args.options))
+    profile = get_profile(args.profile, *args.options)
+    warehouse = Warehouse(spark, args.target, profile, args.database)
     compact_warehouse(warehouse)
     for name in warehouse.profile.table_names:
         for folder in warehouse.table(name).unused_folders():
@@ -137,8 +161,12 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process the deliveries that land in a folder."""
+    if args.database and args.name != TypedLoadStream.name:
+        raise RequestError(f"only the stream {TypedLoadStream.name} keeps tables in a database")
+    options = {"database": args.database} if args.database else {}
+    job = STREAMS[args.name](spark, args.target, **options)
     deliveries = read_landing(spark, args.landing, args.files_per_batch)
-    STREAMS[args.name](spark, args.target).start(deliveries, args.every).awaitTermination()
+    job.start(deliveries, args.every).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -160,6 +188,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         for name in positionals:
             subparser.add_argument(name)
+        if job in (load, restart, backfill, repair, refresh, compact, stream):
+            subparser.add_argument("--database", help="keep the tables current by name in it")
         return subparser
 
     def profile_options(subparser: argparse.ArgumentParser, *profiles: str) -> None:
@@ -184,6 +214,10 @@ def _parser() -> argparse.ArgumentParser:
     filling = command(backfill, "source", "target", "first_month", "last_month")
     filling.add_argument("--months-per-step", type=int)
     profile_options(filling, "typed")
+    profile_options(command(repair, "source", "target", "first_month", "last_month"), "typed")
+    splitting = command(split, "source", "target")
+    splitting.add_argument("month", nargs="?", type=_year_and_month, help="YYYY-MM; default: all")
+    splitting.add_argument("--through", type=_year_and_month, default=(), help="the last month")
     command(resume, "run_log", "source", "target")
     command(ingest, "export", "target")
     command(merge, "source", "corrections", "target")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,7 +33,12 @@ def small_frame(
 
 
 def balanced(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Cluster rows for a partitioned write; large partitions are split and small ones combined."""
+    """Cluster rows for a partitioned write; large partitions are split and small ones combined.
+
+    Without adaptive execution a crowded partition would be one task, so the rows then stay put.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return rows
     return rows.hint("rebalance", *partition_by)
 
 
@@ -43,3 +48,8 @@ def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
     Adaptive execution would find that out too, but only after shuffling the join's other side.
     """
     return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows
+
+
+def row_digest(rows: DataFrame) -> Column:
+    """The SHA-256 digest of all columns, which stands in for a row where null equals null."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256))

@@ -9,17 +9,26 @@ over the reports within each range.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bureaumill.functions.text import zero_padded
 from bureaumill.functions.wide import in_wide_select
 from bureaumill.layouts.tables import SegmentTable
 from bureaumill.operators.frames import small_frame
-from bureaumill.operators.hits import code_array, hit_counts, hit_rows, place_of, with_hits
+from bureaumill.operators.hits import (
+    REPORT_KEYS,
+    code_array,
+    hit_counts,
+    hit_rows,
+    place_of,
+    report_hits,
+)
 from bureaumill.operators.markers import may_have_hit
-from bureaumill.operators.ordering import ordered_reports, sum_before
-from bureaumill.operators.reports import TEXT
+from bureaumill.operators.ordering import ORDER_RANGE, in_order_ranges, range_count
+from bureaumill.operators.reports import REPORT_ORDER, TEXT, only_reports
+from bureaumill.operators.ties import COMPACT_ORDER, comparable_reports
+from bureaumill.sources.scratch import Store, scratch_space
 
 COUNT_DIGITS = 10
 FLAG_SEPARATOR = ", "
@@ -29,27 +38,56 @@ _DATE_DIGITS = 8
 class HitNumbering:
     """The numbers of all hits of some tables in a set of deliveries.
 
-    Creating it counts the hits per range, in one scan; the frames that it returns are lazy.
+    Creating it searches each text once, shuffles the result once, and keeps it with ``store``:
+    the reports' texts if a header is to be built, and their hits if segment tables are.
     """
 
-    def __init__(self, deliveries: DataFrame, tables: Sequence[SegmentTable]):
+    def __init__(
+        self,
+        deliveries: DataFrame,
+        tables: Sequence[SegmentTable],
+        store: Store,
+        *,
+        with_texts: bool,
+        with_hits: bool,
+    ):
         self._tables = tuple(tables)
-        self._reports = ordered_reports(deliveries)
-        self._earlier_ranges = _count_earlier_ranges(self._reports, tables)
-
-    def flagged_hits(self, tables: Sequence[SegmentTable]) -> DataFrame:
-        """One row per hit of some of the tables, with its ``match_flag``."""
-        codes = _codes(tables)
-        counted = with_hits(self._reports, codes).select("*", hit_counts(codes, F.col("hits")))
-        numbered = self._numbered(counted, tables)
-        hits = hit_rows(numbered, codes, ("id", "file_date", "report_key", "code_starts"))
+        self._codes = codes = _codes(tables)
+        n_rows = deliveries.count()
+        self.ranges = range_count(deliveries, n_rows)
+        with scratch_space(deliveries.sparkSession) as scratch:
+            rows = in_order_ranges(deliveries, n_rows, scratch)
+            # Whichever is smaller crosses the shuffle: texts that are needed anyway, or the hits.
+            if with_texts:
+                reports = only_reports(rows).repartitionById(self.ranges, ORDER_RANGE)
+                found, order = self._searched(reports, with_hits), REPORT_ORDER
+            else:
+                reports = comparable_reports(rows, n_rows)
+                reports = reports.where(may_have_hit(F.col(TEXT), codes))
+                found = self._searched(reports, with_hits).repartitionById(self.ranges, ORDER_RANGE)
+                order = COMPACT_ORDER
+            earlier = Window.partitionBy(ORDER_RANGE).orderBy(*order)
+            earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+            in_range = (
+                F.sum(_count(codes, table.codes)).over(earlier).alias(f"{table.name}_in_range")
+                for table in tables
+            )
+            keep = (REPORT_ORDER if with_texts else REPORT_KEYS) + (("hits",) if with_hits else ())
+            stored = store(found.select(*keep, ORDER_RANGE, "hit_counts", *in_range))
+        self._numbered = _with_code_starts(stored, tables)
+
+    def flagged_hits(self, codes: Sequence[str]) -> DataFrame:
+        """One row per hit of some of the tables' codes, with its ``match_flag``."""
+        keep = (*REPORT_KEYS, "report_key", "code_starts")
         code = F.col("segment_code")
-        flag = _flag(code, place_of(code, codes) - 1, F.col("order_in_segment") - 1)
+        hits = hit_rows(self._numbered, self._codes, keep)
+        if len(codes) < len(self._codes):
+            hits = hits.where(code.isin(*codes))
+        flag = _flag(code, place_of(code, self._codes) - 1, F.col("order_in_segment") - 1)
         return hits.withColumn("match_flag", flag).drop("report_key", "code_starts")
 
     def reports_with_flag_lists(self) -> DataFrame:
         """Every report with ``<family>_nrecords`` and ``<family>_flag`` for each table."""
-        codes = _codes(self._tables)
 
         def flags_of(code: Column, code_index: Column) -> Column:
             repeated = F.array_repeat(code, F.get("hit_counts", code_index))
@@ -57,30 +95,17 @@ class HitNumbering:
 
         columns = {"file_date": in_wide_select("file_date")}
         for table in self._tables:
-            flags = ", ".join(f"flags[{codes.index(code)}]" for code in table.codes)
-            columns[f"{table.name}_nrecords"] = _count(codes, table.codes)
+            flags = ", ".join(f"flags[{self._codes.index(code)}]" for code in table.codes)
+            columns[f"{table.name}_nrecords"] = _count(self._codes, table.codes)
             columns[f"{table.name}_flag"] = F.expr(f"concat_ws('{FLAG_SEPARATOR}', {flags})")
-        numbered = self._numbered(self._reports.select("*", hit_counts(codes)), self._tables)
-        listed = numbered.withColumn("flags", F.transform(code_array(codes), flags_of))
+        listed = self._numbered.withColumn("flags", F.transform(code_array(self._codes), flags_of))
         return listed.withColumns(columns)
 
-    def _numbered(self, counted: DataFrame, tables: Sequence[SegmentTable]) -> DataFrame:
-        """Add what flags are made of: ``report_key``, and the number of each code's first hit."""
-        codes = _codes(tables)
-        in_range = {
-            f"{table.name}_in_range": sum_before(_count(codes, table.codes)) for table in tables
-        }
-        code_starts = (
-            F.expr(f"{table.name}_before + {table.name}_in_range") + _count(codes, table.codes[:n])
-            for table in tables
-            for n in range(len(table.codes))
-        )
-        report_key = F.concat("id", F.replace(F.col("file_date").cast("string"), F.lit("-")))
-        return (
-            counted.withColumns(in_range)
-            .join(F.broadcast(self._earlier_ranges), "order_range", "left")
-            .withColumns({"code_starts": F.array(*code_starts), "report_key": report_key})
-        )
+    def _searched(self, reports: DataFrame, with_hits: bool) -> DataFrame:
+        if not with_hits:
+            return reports.select("*", hit_counts(self._codes))
+        found = reports.select("*", report_hits(self._codes))
+        return found.select("*", hit_counts(self._codes, F.col("hits")))
 
 
 def split_flag_list(flag_list: Column) -> Column:
@@ -89,20 +114,28 @@ def split_flag_list(flag_list: Column) -> Column:
     return F.split(flag_list, f"{FLAG_SEPARATOR}(?<={flag_end}{FLAG_SEPARATOR})")
 
 
-def _count_earlier_ranges(reports: DataFrame, tables: Sequence[SegmentTable]) -> DataFrame:
-    """Per range and table, the hits in all earlier ranges. The number of ranges is bounded."""
-    codes = _codes(tables)
-    totals = sorted(
-        reports.where(may_have_hit(F.col(TEXT), codes))
-        .select("order_range", hit_counts(codes))
-        .groupBy("order_range")
-        .agg(*(F.sum(_count(codes, table.codes)).alias(table.name) for table in tables))
-        .collect()
+def _with_code_starts(stored: DataFrame, tables: Sequence[SegmentTable]) -> DataFrame:
+    """Add what flags are made of: ``report_key``, and the number of each code's first hit."""
+    code_starts = (
+        F.expr(f"{table.name}_before + coalesce({table.name}_in_range, 0)")
+        + _count(_codes(tables), table.codes[:n])
+        for table in tables
+        for n in range(len(table.codes))
     )
-    ranges = (row["order_range"] for row in totals)
+    report_key = F.concat("id", F.replace(F.col("file_date").cast("string"), F.lit("-")))
+    return stored.join(_count_earlier_ranges(stored, tables), ORDER_RANGE, "left").withColumns(
+        {"code_starts": F.array(*code_starts), "report_key": report_key}
+    )
+
+
+def _count_earlier_ranges(stored: DataFrame, tables: Sequence[SegmentTable]) -> DataFrame:
+    """Per range and table, the hits in all earlier ranges. Spark knows this frame's exact size."""
+    sums = (F.sum(_count(_codes(tables), table.codes)).alias(table.name) for table in tables)
+    totals = sorted(stored.groupBy(ORDER_RANGE).agg(*sums).collect())
+    ranges = (row[ORDER_RANGE] for row in totals)
     before = (accumulate([row[table.name] for row in totals], initial=0) for table in tables)
-    columns = ["order_range int", *(f"{table.name}_before bigint" for table in tables)]
-    return small_frame(reports.sparkSession, zip(ranges, *before), ", ".join(columns))
+    columns = [f"{ORDER_RANGE} int", *(f"{table.name}_before bigint" for table in tables)]
+    return small_frame(stored.sparkSession, zip(ranges, *before), ", ".join(columns))
 
 
 def _codes(tables: Sequence[SegmentTable]) -> list[str]:

@@ -1,87 +1,74 @@
 """Working through all reports in report order without putting them in one task.
 
-The order is cut into consecutive ranges at sampled rows. The cut points are fixed before the job
-starts, so a row's range follows from its values alone: separate jobs and retried tasks all agree on
-it, which would not hold for ``repartitionByRange``. Sampling reads only the key columns.
+The order is cut into consecutive ranges at sampled keys. The cut points are fixed before the job
+starts, so a row's range follows from its values alone and retried tasks agree on it. Unlike
+``repartitionByRange`` over the reports, the sampling neither reads nor collects a text.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from bureaumill.functions.wide import applied
 from bureaumill.operators.frames import small_frame
-from bureaumill.operators.reports import DELIVERY_KEY, TEXT
-from bureaumill.operators.ties import COMPACT_ORDER, comparable_reports
+from bureaumill.operators.reports import DELIVERY_KEY, TEXT, only_reports
+from bureaumill.operators.ties import TIE_RANK, ranked_by_text
 from bureaumill.sources.scratch import Scratch
 
-# Ranges vary in size. With several per shuffle partition, the partitions come out about even.
-RANGES_PER_PARTITION = 16
-# Bounds everything that is collected or broadcast per range, however large the input is.
-MAX_RANGES = 2**16
-MAX_SAMPLED_SHARE = 0.1
-_POSITION_BITS = 46
+ORDER_RANGE = "order_range"
+# A range is one task. There is one cut point per range, and never fewer ranges than partitions.
+ROWS_PER_RANGE = 200_000
+# With so many sampled keys in each, the sizes of the ranges vary by about a tenth.
+_SAMPLES_PER_RANGE = 100
 
 
-def ordered_reports(deliveries: DataFrame) -> DataFrame:
-    """The reports with all that :func:`sum_before` and :func:`first_position` need."""
-    n_rows = deliveries.count()
-    return comparable_reports(_in_order_ranges(deliveries, n_rows), n_rows)
-
-
-def sum_before(value: Column) -> Column:
-    """The sum of a value over the earlier reports of the same range."""
-    in_order = Window.partitionBy("order_range").orderBy(*COMPACT_ORDER)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-
-def first_position(n_items: Column) -> Column:
-    """A number that rises with report order, leaving room for ``n_items`` positions per report.
-
-    With it, each of a report's segments can carry its place in the order as a single number.
-    """
-    return F.shiftleft(F.col("order_range").cast("bigint"), _POSITION_BITS) + sum_before(n_items)
-
-
-def _in_order_ranges(deliveries: DataFrame, n_rows: int) -> DataFrame:
-    """Add an ``order_range``; a lower range never holds a row that is later in report order."""
+def range_count(deliveries: DataFrame, n_rows: int) -> int:
+    """How many ranges so many rows are cut into."""
     partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * RANGES_PER_PARTITION, MAX_RANGES)
-    fraction = min(wanted / max(n_rows, 1), MAX_SAMPLED_SHARE)
+    return max(partitions, math.ceil(n_rows / ROWS_PER_RANGE))
 
-    def sample(rows: DataFrame, *columns: Column | str) -> list[Row]:
-        return rows.select(*columns).sample(fraction, seed=0).collect()
 
-    key_hash = F.xxhash64(*DELIVERY_KEY).alias("key_hash")
-    cut_points = sample(deliveries, *DELIVERY_KEY, key_hash)
-    repeats = Counter(point.key_hash for point in cut_points)
-    crowded = [key for key, count in repeats.items() if count > RANGES_PER_PARTITION]
+def in_order_ranges(deliveries: DataFrame, n_rows: int, scratch: Scratch) -> DataFrame:
+    """Add an ``order_range``; a lower range never holds a report that is later in report order."""
+    cut_points = _cut_points(deliveries, DELIVERY_KEY, n_rows)
+    crowded = [key for key, repeats in Counter(cut_points).items() if repeats > 1]
     if not crowded:
         return _with_range(deliveries, DELIVERY_KEY, cut_points)
 
-    # A key that fills more than a partition must be cut as well: by text, and among exact copies by
-    # an arbitrary number, which is stored so that it stays the same.
-    finer = {"crowd_text": F.col(TEXT), "crowd_number": F.monotonically_increasing_id()}
-    crowd = deliveries.where(key_hash.isin(crowded)).withColumns(finer)
-    rows = deliveries.where(~key_hash.isin(crowded)).unionByName(
-        Scratch(deliveries.sparkSession).stage(crowd), allowMissingColumns=True
+    # A key that fills a whole range must be cut as well: by the rank of the text, and among exact
+    # copies by an arbitrary number, which is stored so that it stays the same.
+    key = F.struct(*DELIVERY_KEY)
+    schema = deliveries.select(key.alias("crowded")).schema
+    keys = F.broadcast(small_frame(deliveries.sparkSession, zip(crowded), schema))
+    crowd = deliveries.join(keys, key == F.col("crowded"), "semi")
+    others = deliveries.join(keys, key == F.col("crowded"), "anti")
+    crowd = scratch.stage(
+        ranked_by_text(scratch.stage(only_reports(crowd)), TEXT, scratch.stage).withColumn(
+            "copy", F.monotonically_increasing_id()
+        )
     )
-    keys = (*DELIVERY_KEY, *finer)
-    return _with_range(rows, keys, sample(rows, *keys)).drop(*finer)
+    rows = others.unionByName(crowd, allowMissingColumns=True)
+    finer = (*DELIVERY_KEY, TIE_RANK, "copy")
+    return _with_range(rows, finer, _cut_points(rows, finer, n_rows)).drop(TIE_RANK, "copy")
+
+
+def _cut_points(rows: DataFrame, keys: Sequence[str], n_rows: int) -> list[Row]:
+    """Evenly spaced keys in ascending order. The sample is sorted and thinned out by Spark."""
+    ranges = range_count(rows, n_rows)
+    sample = rows.select(*keys).sample(min(ranges * _SAMPLES_PER_RANGE / max(n_rows, 1), 1.0), 0)
+    ends_range = (F.monotonically_increasing_id() + 1) % _SAMPLES_PER_RANGE == 0
+    return sample.orderBy(*keys).where(ends_range).collect()[: ranges - 1]
 
 
 def _with_range(rows: DataFrame, keys: Sequence[str], cut_points: list[Row]) -> DataFrame:
     """Add the number of cut points at or before each row, found by binary search."""
-    points = sorted(
-        ({key: point[key] for key in keys} for point in cut_points),
-        key=lambda point: [(value is not None, value) for value in point.values()],
-    )
     schema = StructType().add("points", ArrayType(rows.select(*keys).schema))
-    steps = F.lit([1 << bit for bit in reversed(range(max(len(points).bit_length(), 1)))])
+    points = small_frame(rows.sparkSession, [(cut_points,)], schema)
+    steps = F.lit([1 << bit for bit in reversed(range(max(len(cut_points).bit_length(), 1)))])
 
     def points_passed(key: Column) -> Column:
         def advance(passed: Column, step: Column) -> Column:
@@ -93,7 +80,7 @@ def _with_range(rows: DataFrame, keys: Sequence[str], cut_points: list[Row]) ->
     # As a subquery, the points reach each task once and stay out of the text of the plan. A lambda
     # can't name a subquery itself, but the optimiser puts it in the place of the column.
     return (
-        rows.withColumn("cut_points", small_frame(rows.sparkSession, [(points,)], schema).scalar())
-        .withColumn("order_range", applied(points_passed, F.struct(*keys)))
+        rows.withColumn("cut_points", points.scalar())
+        .withColumn(ORDER_RANGE, applied(points_passed, F.struct(*keys)))
         .drop("cut_points")
     )

@@ -13,52 +13,71 @@ from bureaumill.operators.hits import explode_hits
 from bureaumill.operators.match_flags import HitNumbering
 from bureaumill.operators.reports import body, body_slice, only_reports
 from bureaumill.operators.segments import segment_rows
+from bureaumill.sources.scratch import Store, checkpoint
 
 
 class ParsedReports:
     """The header and the hits of some deliveries, for building the named tables of a profile.
 
-    A table's rows never depend on which other tables are named.
+    A segment table's rows never depend on which other tables are named. A raw header has counts and
+    flags for the ``listed`` families, by default the named ones, and nulls for all others. Raw hits
+    are numbered at once, and kept with ``store``.
     """
 
     def __init__(
-        self, deliveries: DataFrame, profile: Profile, table_names: Sequence[str] | None = None
+        self,
+        deliveries: DataFrame,
+        profile: Profile,
+        table_names: Sequence[str] | None = None,
+        listed: Sequence[str] = (),
+        store: Store = checkpoint,
     ):
         names = profile.table_names if table_names is None else table_names
         self.profile = profile
         self.families = [name for name in names if name != HEADER]
         self._reports = only_reports(deliveries)
-        self._numbering = None
-        if profile.keyed:
-            # The header lists the flags of every family.
-            numbered = profile.tables if HEADER in names else self.families
-            self._numbering = HitNumbering(deliveries, [profile.tables[name] for name in numbered])
+        wanted = {*self.families, *(listed if HEADER in names else ())}
+        numbered = [table for name, table in profile.tables.items() if name in wanted]
+        self.numbering = None
+        if profile.keyed and numbered:
+            self.numbering = HitNumbering(
+                deliveries,
+                numbered,
+                store,
+                with_texts=HEADER in names,
+                with_hits=bool(self.families),
+            )
 
     def hits(self, families: Sequence[str] | None = None) -> DataFrame:
         """One row per hit of some named families, by default all, from one search of the texts."""
-        families = self.families if families is None else families
-        if self._numbering:
-            return self._numbering.flagged_hits([self.profile.tables[name] for name in families])
-        return explode_hits(self._reports, self.profile.codes(families))
+        codes = self.profile.codes(self.families if families is None else families)
+        if self.numbering:
+            return self.numbering.flagged_hits(codes)
+        return explode_hits(self._reports, codes)
 
     def table(self, name: str) -> DataFrame:
         """The rows of one of the named tables."""
         if name != HEADER:
             return segment_rows(self.hits([name]), self.profile.tables[name])
-        reports = self._numbering.reports_with_flag_lists() if self._numbering else self._reports
+        reports = self.numbering.reports_with_flag_lists() if self.numbering else self._reports
         with_texts = reports.withColumns({"mfile": body(), "record": body_slice(0, HEADER_WIDTH)})
-        file_date = in_wide_select("file_date").alias("file_date")
-        values = {"file_date": file_date, **_header_values(self.profile)}
-        columns = (values.get(name, name) for name in self.profile.schema(HEADER).names)
+        values = {name: name for name in with_texts.columns} | _header_values(self.profile)
+        columns = (
+            values[column.name]
+            if column.name in values
+            else F.lit(None).cast(column.dataType).alias(column.name)
+            for column in self.profile.schema(HEADER)
+        )
         return with_texts.select(*columns)
 
 
 def parse_table(deliveries: DataFrame, profile: Profile, name: str) -> DataFrame:
-    """The header table or one segment table of a profile, over all given deliveries."""
-    return ParsedReports(deliveries, profile, [name]).table(name)
+    """One table of a profile over all given deliveries. A raw header lists every family."""
+    return ParsedReports(deliveries, profile, [name], listed=list(profile.tables)).table(name)
 
 
 @cache
 def _header_values(profile: Profile) -> dict[str, Column]:
-    record = F.col("record")
-    return {field.name: field.value(record).alias(field.name) for field in profile.header_fields}
+    values = {field.name: field.value(F.col("record")) for field in profile.header_fields}
+    values["file_date"] = in_wide_select("file_date")
+    return {name: value.alias(name) for name, value in values.items()}

@@ -3,35 +3,52 @@
 The text is the last criterion of report order and a hundred times larger than the others, yet it
 only matters for the few reports whose delivery key repeats. A pass over the key columns marks those
 keys in a bitmap of bounded size, and only marked reports carry their text on. As the bitmap fills
-up, more texts travel needlessly, but no result changes.
+up, more texts travel needlessly, but no result changes. Jobs that turn a report into many rows
+replace even those texts by their rank.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bureaumill.operators.hits import report_hits
+from bureaumill.operators.joins import join_summary
 from bureaumill.operators.reports import DELIVERY_KEY, PARTNER, TEXT, of_partners, only_reports
+from bureaumill.sources.scratch import Store, checkpoint
 
 TIE_TEXT = "tie_text"
 # Sorts the rows of comparable_reports exactly as report order does.
 COMPACT_ORDER = (*DELIVERY_KEY, TIE_TEXT)
+TIE_RANK = "tie_rank"
+# The same for the rows of with_tie_rank.
+RANKED_ORDER = (*DELIVERY_KEY, TIE_RANK)
+
+# A session setting: the largest bitmap that is broadcast. The default has four bits per row for
+# 130 million rows. Under one block there is no bitmap, and every text is shuffled.
+MAX_BITMAP_SETTING = "spark.bureaumill.maxBitmapBytes"
+DEFAULT_MAX_BITMAP_BYTES = 64 << 20
+# The most texts of one key that are sorted in one task.
+MAX_TIED_TEXTS = 50_000
 
 _BITS_PER_ROW = 4
 # Spark builds bitmaps in blocks of this many bits.
 _BLOCK_BITS = 2**15
-# Bounds the broadcast at 512 MB. A billion repeated keys then mark one report in five.
-MAX_BITMAP_BITS = 2**32
+_PIVOTS = 32
+_SHARE = ["tie_key", TIE_RANK]
 
 
 def with_repeat_mark(rows: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """Add ``may_repeat``: true for all rows that share their keys with another, and few others.
 
-    The bitmap is sized by ``n_rows``; the rows are counted unless the caller has done so.
+    The bitmap is built once, and sized by ``n_rows``; the rows are counted unless it is given.
     """
+    max_bytes = rows.sparkSession.conf.get(MAX_BITMAP_SETTING, str(DEFAULT_MAX_BITMAP_BYTES))
+    max_bits = 8 * int(max_bytes)
+    if max_bits < _BLOCK_BITS:
+        return rows.withColumn("may_repeat", F.lit(True))
     n_rows = rows.count() if n_rows is None else n_rows
-    bits = min(max(n_rows * _BITS_PER_ROW, _BLOCK_BITS), MAX_BITMAP_BITS)
+    bits = min(max(n_rows * _BITS_PER_ROW, _BLOCK_BITS), max_bits)
     slot = F.pmod("key_hash", bits) + 1
     block, position = F.bitmap_bucket_number(slot).alias("block"), F.bitmap_bit_position(slot)
 
@@ -39,7 +56,7 @@ def with_repeat_mark(rows: DataFrame, keys: Sequence[str], n_rows: int | None =
     repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1)
     # Shuffle the hashes; partial bitmaps would cost a whole block for nearly every one of them.
     by_block = repeated.select("key_hash", block).repartition("block").groupBy("block")
-    bitmap = by_block.agg(F.bitmap_construct_agg(position).alias("marks"))
+    bitmap = checkpoint(by_block.agg(F.bitmap_construct_agg(position).alias("marks")))
     looked_up = hashed.select("*", block).join(F.broadcast(bitmap), "block", "left")
     return looked_up.select(*rows.columns, _has_bit(F.col("marks"), position).alias("may_repeat"))
 
@@ -50,6 +67,36 @@ def comparable_reports(deliveries: DataFrame, n_rows: int | None = None) -> Data
     return reports.withColumn(TIE_TEXT, F.when(F.col("may_repeat"), F.col(TEXT))).drop("may_repeat")
 
 
+def with_tie_rank(described: DataFrame) -> DataFrame:
+    """Replace the ``tie_text`` of comparable reports by its rank. Only tied reports are shuffled.
+
+    The rows are stored first, so pass only the columns that are needed.
+    """
+    stored = checkpoint(described)
+    tied = ranked_by_text(stored.where(F.isnotnull(TIE_TEXT)), TIE_TEXT, checkpoint)
+    return stored.where(F.isnull(TIE_TEXT)).unionByName(tied, True).drop(TIE_TEXT)
+
+
+def ranked_by_text(stored: DataFrame, text: str, store: Store) -> DataFrame:
+    """Add ``tie_rank``: a short array that sorts the rows of one delivery key as their texts do.
+
+    The different texts of a crowded key are split around sampled pivots, as in a quicksort, until
+    each share fits one task. The pivots never leave the executors.
+    """
+    if _crowded(stored, DELIVERY_KEY).isEmpty():
+        rank = F.dense_rank().over(Window.partitionBy(*DELIVERY_KEY).orderBy(text))
+        return stored.withColumn(TIE_RANK, F.array(rank))
+
+    rows = stored.withColumns({"tie_key": F.struct(*DELIVERY_KEY), "digest": F.sha2(text, 256)})
+    no_rank = F.array().cast("array<int>").alias(TIE_RANK)
+    texts = store(rows.select("tie_key", no_rank, "digest", text).distinct())
+    while not (crowded := store(_crowded(texts, _SHARE))).isEmpty():
+        texts = _split_at_pivots(texts, text, crowded, store)
+    rank = F.array_append(TIE_RANK, F.row_number().over(Window.partitionBy(_SHARE).orderBy(text)))
+    ranks = texts.select("tie_key", "digest", rank.alias(TIE_RANK))
+    return join_summary(rows, ranks, ["tie_key", "digest"]).select(*stored.columns, TIE_RANK)
+
+
 def of_latest(value: Column | str) -> Column:
     """An aggregate over comparable reports: the value on the group's last one in report order.
 
@@ -72,6 +119,23 @@ def latest_hits(deliveries: DataFrame, codes: Sequence[str]) -> DataFrame:
     return latest_per(found, PARTNER)
 
 
+def _crowded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).count().where(F.col("count") > MAX_TIED_TEXTS)
+
+
+def _split_at_pivots(texts: DataFrame, text: str, crowded: DataFrame, store: Store) -> DataFrame:
+    """Extend the rank of each text in a crowded share by the number of pivots below it."""
+    pivots = store(
+        join_summary(texts, crowded, _SHARE)
+        .where(F.pmod(F.xxhash64("digest", TIE_RANK), "count") < _PIVOTS)
+        .groupBy(_SHARE)
+        .agg(F.collect_list(text).alias("pivots"))
+    )
+    below = F.size(F.filter(F.coalesce("pivots", F.array()), lambda pivot: pivot < F.col(text)))
+    split = texts.join(pivots, _SHARE, "left").withColumn(TIE_RANK, F.array_append(TIE_RANK, below))
+    return store(split.drop("pivots"))
+
+
 def _has_bit(bitmap: Column, position: Column) -> Column:
     """Whether a bit is set; a null bitmap has none."""
     byte = F.substring(bitmap, F.shiftright(position, 3).cast("int") + 1, 1)

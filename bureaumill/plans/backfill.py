@@ -9,7 +9,7 @@ from bureaumill.errors import RequestError
 from bureaumill.functions.months import file_month
 from bureaumill.layouts.profiles import get_profile
 from bureaumill.operators.window import MonthWindow
-from bureaumill.plans.build import build_tables
+from bureaumill.plans.build import are_months_mixed, build_tables
 from bureaumill.sources.inputs import read_source
 from bureaumill.sources.stored_table import Step
 from bureaumill.sources.warehouse import Warehouse
@@ -26,14 +26,16 @@ def run_backfill(
     *,
     options: Sequence[str] = (),
     months_per_step: int | None = None,
+    database: str | None = None,
 ) -> Warehouse:
     """Load each month (``YYYY-MM``) into every typed table for which no load has finished it.
 
     Progress is kept per month and table, so running the backfill again after a stop, or after some
-    monthly loads, adds only what is missing. All months are parsed together unless
-    ``months_per_step`` limits how much work one failure can cost.
+    monthly loads, adds only what is missing. A month without any delivery stays open for a later
+    call; reports that land after their month was loaded are found by a repair. All months are
+    parsed together unless ``months_per_step`` limits how much work one failure can cost.
     """
-    warehouse = Warehouse(spark, target, get_profile("typed", *options))
+    warehouse = Warehouse(spark, target, get_profile("typed", *options), database)
     months = MonthWindow.parse(first_month, last_month).months
     size = len(months) if months_per_step is None else months_per_step
     if size < 1:
@@ -54,16 +56,19 @@ def unfinished_months(warehouse: Warehouse, months: Sequence[str]) -> dict[str,
     return missing
 
 
-def _load_months(
-    deliveries: DataFrame, warehouse: Warehouse, missing: Mapping[str, list[str]]
-) -> None:
-    months = sorted({month for lacking in missing.values() for month in lacking})
-    in_window = MonthWindow.parse(months[0], months[-1]).select(deliveries)
+def _load_months(source: DataFrame, warehouse: Warehouse, lacking: Mapping[str, list[str]]) -> None:
+    asked = sorted({month for months in lacking.values() for month in months})
+    in_window = MonthWindow.parse(asked[0], asked[-1]).select(source)
+    deliveries = in_window.where(file_month().isin(asked))
+    delivered = {month for (month,) in deliveries.select(file_month()).distinct().collect()}
+    missing = {name: sorted(delivered.intersection(months)) for name, months in lacking.items()}
 
     def store(name: str, rows: DataFrame) -> None:
-        if missing[name] != months:
-            rows = rows.where(F.col("file_month").isin(missing[name]))
-        warehouse.table(name).append(rows, Step(BACKFILL_RUN, missing[name]))
+        months = missing[name]
+        if len(months) < len(delivered):
+            rows = rows.where(F.col("file_month").isin(months))
+        warehouse.table(name).append(rows, Step(BACKFILL_RUN, months, settled=months))
 
-    in_months = in_window.where(file_month().isin(months))
-    build_tables(in_months, warehouse.profile, list(missing), store)
+    names = [name for name, months in missing.items() if months]
+    mixed = are_months_mixed(source, warehouse.profile, sorted(delivered))
+    build_tables(deliveries, warehouse.profile, names, store, mixed_months=mixed)

@@ -1,8 +1,9 @@
-"""Building and storing many tables from one pass over the reports.
+"""Building and storing many tables from one search of the reports.
 
-The texts are searched once for all codes. Their hits are shuffled by family and month and staged on
-shared storage, so that each table is then a shuffle-free job that reads only its own hits and
-writes few, well-filled files per month. A crowded month is split by adaptive execution.
+The hits of all codes are staged by family on shared storage, so that each table is then a
+shuffle-free job that reads only its own hits. Tables are stored by month. Where months lie mixed in
+the source, rows are first shuffled by month, so that each month gets few, well-filled files;
+adaptive execution splits a crowded one. A typed load of a single month shuffles nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,7 +18,7 @@ from bureaumill.operators.frames import balanced
 from bureaumill.operators.hits import segment_property
 from bureaumill.operators.parsing import ParsedReports
 from bureaumill.operators.segments import segment_rows
-from bureaumill.sources.scratch import Scratch, scratch_space
+from bureaumill.sources.scratch import scratch_space
 from bureaumill.sources.stored_table import Step
 from bureaumill.sources.warehouse import Warehouse
 
@@ -27,24 +28,50 @@ def build_tables(
     profile: Profile,
     names: Sequence[str],
     store: Callable[[str, DataFrame], None],
+    *,
+    listed: Sequence[str] = (),
+    mixed_months: bool = True,
 ) -> None:
-    """Parse the deliveries and hand each named table's rows to ``store``.
+    """Parse the deliveries and hand each named table's rows, with their month, to ``store``.
 
     The segment tables are built side by side. The header follows once all of them are finished, so
-    whoever finds a report's header also finds its segments.
+    whoever finds a report's header also finds its segments. A raw header lists the named families
+    and the ``listed`` ones.
     """
     if not names:
         return
-    parsed = ParsedReports(deliveries, profile, names)
+
+    def by_month(rows: DataFrame, *within: str) -> DataFrame:
+        rows = rows.select("*", file_month())
+        return balanced(rows, *within, "file_month") if mixed_months else rows
+
     with scratch_space(deliveries.sparkSession) as scratch:
-        staged_hits = _stage_hits(parsed, scratch) if len(parsed.families) > 1 else None
+        parsed = ParsedReports(deliveries, profile, names, listed, scratch.stage)
+        if len(parsed.families) == 1:
+            store(parsed.families[0], by_month(parsed.table(parsed.families[0])))
+        elif parsed.families:
+            family = segment_property(F.col("segment_code"), "family")
+            hits = by_month(parsed.hits().withColumn("family", family), "family")
+            staged = scratch.stage(hits.drop("file_month"), "family")
+
+            def build(name: str) -> None:
+                table = profile.tables[name]
+                own = (F.col("family") == table.family) & F.col("segment_code").isin(*table.codes)
+                store(name, segment_rows(staged.where(own), table).select("*", file_month()))
+
+            in_parallel(deliveries.sparkSession, build, parsed.families)
+
+        if HEADER in names and parsed.numbering:
+            # The texts have been shuffled once. Whole ranges are large enough to fill their files.
+            header = parsed.table(HEADER).coalesce(parsed.numbering.ranges)
+            store(HEADER, header.select("*", file_month()))
+        elif HEADER in names:
+            store(HEADER, by_month(parsed.table(HEADER)))
 
-        def build(name: str) -> None:
-            store(name, _rows_by_month(parsed, staged_hits, name))
 
-        in_parallel(deliveries.sparkSession, build, parsed.families)
-        if HEADER in names:
-            build(HEADER)
+def are_months_mixed(source: DataFrame, profile: Profile, months: Sequence[str]) -> bool:
+    """Whether a task would meet many of the months. Numbering raw hits mixes any source."""
+    return len(months) > 1 and (profile.keyed or "file_month" not in source.columns)
 
 
 def append_tables(
@@ -56,18 +83,4 @@ def append_tables(
     def store(name: str, rows: DataFrame) -> None:
         warehouse.table(name).append(rows, step)
 
-    build_tables(deliveries, warehouse.profile, left, store)
-
-
-def _stage_hits(parsed: ParsedReports, scratch: Scratch) -> DataFrame:
-    family = segment_property(F.col("segment_code"), "family").alias("family")
-    hits = balanced(parsed.hits().select("*", family, file_month()), "family", "file_month")
-    return scratch.stage(hits.drop("file_month"), "family")
-
-
-def _rows_by_month(parsed: ParsedReports, staged_hits: DataFrame | None, name: str) -> DataFrame:
-    if name == HEADER or staged_hits is None:
-        return balanced(parsed.table(name).select("*", file_month()), "file_month")
-    table = parsed.profile.tables[name]
-    own = (F.col("family") == table.family) & F.col("segment_code").isin(*table.codes)
-    return segment_rows(staged_hits.where(own), table).select("*", file_month())
+    build_tables(deliveries, warehouse.profile, left, store, listed=names)

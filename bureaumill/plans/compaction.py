@@ -9,7 +9,7 @@ from bureaumill.sources.warehouse import Warehouse
 
 
 def compact_table(table: StoredTable, min_folders: int = 2) -> list[str]:
-    """Rewrite and return the partitions that have at least ``min_folders`` folders.
+    """Rewrite and return the partitions with at least ``min_folders`` folders; fold the manifest.
 
     Rows that are appended meanwhile stay as they are. Rewritten rows no longer belong to their run.
     """
@@ -19,6 +19,7 @@ def compact_table(table: StoredTable, min_folders: int = 2) -> list[str]:
     if scattered:
         rows = balanced(table.read_folders(scattered), table.partition_by)
         table.replace(scattered, rows, Step.unique("compaction"))
+    table.fold()
     return sorted(set(map(partition_of, scattered)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from bureaumill.errors import RequestError
 from bureaumill.functions.months import file_month
-from bureaumill.operators.frames import MAX_BROADCAST_ROWS, balanced
+from bureaumill.operators.frames import MAX_BROADCAST_ROWS, balanced, row_digest
 from bureaumill.operators.reports import REPORT_ORDER
 from bureaumill.operators.ties import with_repeat_mark
 from bureaumill.plans.build import build_tables
@@ -26,6 +26,8 @@ from bureaumill.sources.warehouse import Warehouse
 UPSERT = "upsert"
 DELETE = "delete"
 
+_LANDED_SCHEMA = INPUT_SCHEMAS["raw_reports"]
+_LANDED_COLUMNS = tuple(_LANDED_SCHEMA.names)
 _CHANGE_FIELDS = (StructField("change_id", LongType()), StructField("deleted", BooleanType()))
 
 
@@ -45,7 +47,7 @@ def last_deliveries(deliveries: DataFrame) -> DataFrame:
     # Most ids come only once, and those rows need no shuffle.
     repeated = marked.where("may_repeat").groupBy("id").agg(last).select("last.*")
     single = marked.where(~F.col("may_repeat"))
-    return single.select(*DELIVERY_COLUMNS).unionByName(repeated.select(*DELIVERY_COLUMNS))
+    return single.select(*_LANDED_COLUMNS).unionByName(repeated.select(*_LANDED_COLUMNS))
 
 
 class _ChangedIds:
@@ -84,7 +86,7 @@ class ReportTable:
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.stored = StoredTable(
-            spark, f"{target}/reports", StructType([*DELIVERY_SCHEMA, *_CHANGE_FIELDS])
+            spark, f"{target}/reports", StructType([*_LANDED_SCHEMA, *_CHANGE_FIELDS])
         )
         self.unknown_changes = StoredTable(
             spark,
@@ -92,13 +94,24 @@ class ReportTable:
             StructType.fromDDL(INPUT_SCHEMAS["report_corrections"]),
         )
 
-    def initialise(self, deliveries: DataFrame) -> None:
-        """Store the last delivery of each id, unless the table has been filled before."""
-        if self.stored.entries():
+    def take_deliveries(self, deliveries: DataFrame) -> None:
+        """Make the last delivery of each id its row, unless the id has had an upsert or delete.
+
+        Deliveries may come again, or in any order. Only those that could win are shuffled.
+        """
+        step = Step.unique("deliveries")
+        deliveries = deliveries.select(*_LANDED_COLUMNS)
+        if not self.stored.is_started():
+            rows = _unchanged(last_deliveries(deliveries))
+            self.stored.append(balanced(rows, "file_month"), step)
             return
-        unchanged = (F.lit(None).cast("bigint").alias("change_id"), F.lit(False).alias("deleted"))
-        rows = last_deliveries(deliveries).select("*", *unchanged, file_month())
-        self.stored.append(balanced(rows, "file_month"), Step("initial"))
+        with scratch_space(self.spark) as scratch:
+            stored = self.stored.read()
+            contested = _ChangedIds(scratch.stage(_challenging_ids(deliveries, stored)))
+            rivals = deliveries.unionByName(stored.select(*_LANDED_COLUMNS))
+            winners = last_deliveries(scratch.stage(contested.rows_in(rivals, F.col("id"))))
+            held = contested.rows_in(stored, F.col("id")).select(*_LANDED_COLUMNS)
+            _upsert_by_id(self.stored, _unchanged(scratch.stage(winners.subtract(held))), step)
 
     def apply(self, corrections: DataFrame) -> None:
         """Insert, replace and delete rows. Changes of any other type go to ``unknown_changes``."""
@@ -107,7 +120,9 @@ class ReportTable:
         with scratch_space(self.spark) as scratch:
             stored = self.stored.read()
             changes = scratch.stage(_not_yet_applied(winning_changes(corrections), stored))
-            _upsert_by_id(self.stored, changes.select("*", file_month()), step)
+            never_landed = F.lit(None).cast("timestamp_ntz").alias("loaded_at")
+            rows = changes.select("*", never_landed, file_month())
+            _upsert_by_id(self.stored, rows.select(*self.stored.schema.names), step)
 
     def current(self) -> DataFrame:
         """The current rows, with the change_id of the upsert that made each, if one did."""
@@ -171,6 +186,23 @@ def _is_understood() -> Column:
     return F.coalesce(F.col("change_type").isin(UPSERT, DELETE), F.lit(False))
 
 
+def _unchanged(deliveries: DataFrame) -> DataFrame:
+    no_change = (F.lit(None).cast("bigint").alias("change_id"), F.lit(False).alias("deleted"))
+    return deliveries.select(*_LANDED_COLUMNS, *no_change, file_month())
+
+
+def _challenging_ids(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids with a delivery that isn't their stored row, nor older, nor overruled by a change."""
+    digest = row_digest(deliveries).alias("digest")
+    new = deliveries.select("id", "loaded_at", digest).alias("new")
+    old = stored.select("id", "loaded_at", digest, "change_id").alias("old")
+    is_beaten = F.expr(
+        "new.id = old.id AND (old.change_id IS NOT NULL"
+        " OR new.loaded_at < old.loaded_at OR new.digest = old.digest)"
+    )
+    return new.join(old, is_beaten, "left_anti").select("id").distinct()
+
+
 def _not_yet_applied(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """Drop the changes whose id has already had the same change or a later one."""
     seen = applied.select(F.col("id").alias("seen_id"), F.col("change_id").alias("seen_change"))
@@ -180,5 +212,7 @@ def _not_yet_applied(changes: DataFrame, applied: DataFrame) -> DataFrame:
 
 def _upsert_by_id(table: StoredTable, rows: DataFrame, step: Step) -> None:
     ids = _ChangedIds(rows)
+    if not ids.count:
+        return
     months = ids.rows_in(table.read(), F.col("id")).select("file_month").distinct().collect()
     ids.swap_rows(table, [row.file_month for row in months], balanced(rows, "file_month"), step)

@@ -9,9 +9,10 @@ import json
 import logging
 import re
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,36 +25,41 @@ from bureaumill.operators.reports import first_deliveries, only_reports
 from bureaumill.operators.segments import segment_rows
 from bureaumill.operators.verdicts import by_table, kept_by
 from bureaumill.operators.window import MonthWindow
-from bureaumill.plans.build import build_tables
+from bureaumill.plans.build import are_months_mixed, build_tables
 from bureaumill.plans.request import APPEND, REPLACE, LoadRequest
 from bureaumill.plans.summaries import for_every_table, n_rows
-from bureaumill.sources.files import Folder
-from bureaumill.sources.inputs import full_source_name, read_source
+from bureaumill.sources.files import Folder, FreshFolder
+from bureaumill.sources.inputs import CATALOG_PREFIX, full_source_name, read_source
+from bureaumill.sources.pinned import pin_parts, read_pinned
 from bureaumill.sources.scratch import checkpoint
-from bureaumill.sources.stored_table import Step
-from bureaumill.sources.warehouse import Warehouse
+from bureaumill.sources.stored_table import Step, StoredTable
+from bureaumill.sources.warehouse import Warehouse, require_database
 
 _log = logging.getLogger(__name__)
 
 RUNS = "runs"
+RUN_SOURCES = "run_sources"
 
 
 class Load:
     """A run of the load, possibly over several attempts.
 
-    The run keeps to the source files that existed when it was created. Deliveries that land between
-    attempts would otherwise shift the match flags of the tables that are built later.
+    The run keeps to the source as it was when the run was created. Deliveries that land between
+    attempts would otherwise shift the match flags of the tables that are built later. It leaves
+    alone the months of a table that a replace, backfill or repair has settled since.
     """
 
-    def __init__(self, spark: SparkSession, target: str, run_id: str):
-        """Open a run from what is stored under the target."""
+    def __init__(self, spark: SparkSession, target: str, run_id: str, database: str | None = None):
+        """Open a run from what is stored under the target; by default with its own database."""
         runs = Folder(spark, f"{target}/{RUNS}")
         if not runs.exists(_run_file(run_id)):
             raise RequestError(f"there is no run {run_id!r} under {target}")
         self._stored = json.loads(runs.read_text(_run_file(run_id)))
+        self._listed_source: DataFrame | None = None
         self.run_id = run_id
         self.request = LoadRequest.from_dict(self._stored)
-        self.warehouse = Warehouse(spark, target, self.request.profile)
+        database = database or self._stored["database"]
+        self.warehouse = Warehouse(spark, target, self.request.profile, database)
 
     @classmethod
     def create(
@@ -63,24 +69,41 @@ class Load:
         target: str,
         request: LoadRequest,
         run_id: str | None = None,
+        database: str | None = None,
     ) -> "Load":
         """Store a new run. Asking again for the same run id and request opens the stored run."""
         now = datetime.now(UTC).replace(tzinfo=None)
         run_id = run_id or f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         runs = Folder(spark, f"{target}/{RUNS}")
         wanted = {"run_id": run_id, "source": full_source_name(spark, source), **request.to_dict()}
-        if not runs.exists(_run_file(run_id)):
-            files = read_source(spark, source).inputFiles()
-            stored = {**wanted, "started_at": now.isoformat(), "source_files": files}
-            runs.create_text(_run_file(run_id), json.dumps(stored))
+        if runs.exists(_run_file(run_id)):
+            load = cls(spark, target, run_id, database)
+            if any(load._stored[key] != value for key, value in wanted.items()):
+                raise RequestError(f"run {run_id!r} already exists with another source or request")
+            return load
+
+        require_database(spark, database)
+        warehouse = Warehouse(spark, target, request.profile)
+        settlements = {name: _settlements(warehouse.table(name)) for name in request.tables}
+        deliveries = read_source(spark, wanted["source"])
+        parts = FreshFolder(spark, f"{target}/{RUN_SOURCES}", f"{run_id}-")
+        state = {
+            "started_at": now.isoformat(),
+            "database": database,
+            "settlements": settlements,
+            "source_parts": parts.name,
+            "delivered_months": pin_parts(deliveries, request.window, parts.path),
+        }
+        runs.create_text(_run_file(run_id), json.dumps(wanted | state))
         load = cls(spark, target, run_id)
-        if any(load._stored[key] != value for key, value in wanted.items()):
-            raise RequestError(f"run {run_id!r} already exists with another source or request")
+        if not source.startswith(CATALOG_PREFIX):
+            # A frame of files keeps to those that it has listed, so it needs no check.
+            load._listed_source = deliveries
         return load
 
     def finished(self) -> dict[str, int]:
         """The finished tables, each with the attempt that finished it."""
-        step = Step(self.run_id, self.request.window.months)
+        step = Step(self.run_id, self._stored["delivered_months"])
         entries = {name: self.warehouse.table(name).entry(step) for name in self.request.tables}
         return {name: entry.step.attempt for name, entry in entries.items() if entry}
 
@@ -90,9 +113,8 @@ class Load:
         return [name for name in self.request.tables if name not in finished]
 
     def deliveries(self) -> DataFrame:
-        """The source rows that the run parses."""
-        source, files = self._stored["source"], self._stored["source_files"]
-        return self.request.window.select(read_source(self.warehouse.spark, source, files))
+        """The source rows that the run parses. Fails if the source no longer holds them all."""
+        return self._in_window(self._source())
 
     def run(self, only: Collection[str] | None = None) -> list[str]:
         """Build the tables that are left, or just some of them, and return their names."""
@@ -100,23 +122,45 @@ class Load:
         names = [name for name in left if only is None or name in only]
         if HEADER in names and names != left:
             raise RequestError("the header table can only be finished last")
-        months = self.request.window.months
-        step = Step(self.run_id, months, attempt=max(self.finished().values(), default=0) + 1)
-
-        def store(name: str, rows: DataFrame) -> None:
-            table = self.warehouse.table(name)
-            replaced = table.folders(months) if self.request.mode == REPLACE else []
-            table.replace(replaced, rows, step)
-
-        if names:
-            _log.info("run %s, attempt %d: building %s", self.run_id, step.attempt, names)
-            build_tables(self.deliveries(), self.request.profile, names, store)
+        if not names:
+            return []
+        request, source = self.request, self._source()
+        attempt = max(self.finished().values(), default=0) + 1
+        _log.info("run %s, attempt %d: building %s", self.run_id, attempt, names)
+        build_tables(
+            self._in_window(source),
+            request.profile,
+            names,
+            partial(self._store, attempt),
+            listed=[*request.tables, *request.built_before],
+            mixed_months=are_months_mixed(source, request.profile, request.window.months),
+        )
         return names
 
     def table(self, name: str) -> DataFrame:
         """The rows that this run has stored in a table."""
         return self.warehouse.table(name).read(run_id=self.run_id).drop("file_month")
 
+    def _source(self) -> DataFrame:
+        return self._listed_source or read_source(self.warehouse.spark, self._stored["source"])
+
+    def _in_window(self, source: DataFrame) -> DataFrame:
+        if source is self._listed_source:
+            return self.request.window.select(source)
+        parts = f"{self.warehouse.target}/{RUN_SOURCES}/{self._stored['source_parts']}"
+        return read_pinned(source, self.request.window, parts)
+
+    def _store(self, attempt: int, name: str, rows: DataFrame) -> None:
+        table = self.warehouse.table(name)
+        superseded = _settlements(table) - Counter(self._stored["settlements"][name])
+        months = [month for month in self.request.window.months if month not in superseded]
+        if months != self.request.window.months:
+            _log.warning("run %s: a later job has settled months of %s", self.run_id, name)
+            rows = rows.where(F.col("file_month").isin(months))
+        settled = months if self.request.mode == REPLACE else []
+        step = Step(self.run_id, self._stored["delivered_months"], attempt, settled)
+        table.replace(table.folders(settled) if settled else [], rows, step)
+
 
 class DryRun:
     """A load that parses the first few rows of its window and writes no table.
@@ -172,6 +216,7 @@ def run_load(
     debug: bool = False,
     debug_rows: int | None = None,
     run_id: str | None = None,
+    database: str | None = None,
 ) -> Load | DryRun:
     """Load one month, or the months from the begin through the end, from ``source`` to ``target``.
 
@@ -184,19 +229,27 @@ def run_load(
         debug: parse only the first few rows and leave the target untouched.
         debug_rows: how many rows that is; by default 20 for the raw profile and 200 for the typed.
         run_id: a name for the run. Calling again under the same name continues it.
+        database: a catalog database in which other jobs find each table's current rows by name.
     """
     window = MonthWindow.of(begin_year, begin_month, end_year, end_month)
     request = LoadRequest.of(get_profile(profile, *options), window, tables, header, mode)
     if debug:
         return DryRun(read_source(spark, source), request, debug_rows)
-    load = Load.create(spark, source, target, request, run_id)
+    load = Load.create(spark, source, target, request, run_id, database)
     load.run()
     return load
 
 
-def restart_load(spark: SparkSession, target: str, run_id: str) -> list[str]:
+def restart_load(
+    spark: SparkSession, target: str, run_id: str, database: str | None = None
+) -> list[str]:
     """Finish a stopped run from its stored state, and return the tables that this attempt built."""
-    return Load(spark, target, run_id).run()
+    return Load(spark, target, run_id, database).run()
+
+
+def _settlements(table: StoredTable) -> Counter:
+    """How often each month of the table has been settled."""
+    return Counter(month for entry in table.entries() for month in entry.step.settled)
 
 
 def _run_file(run_id: str) -> str:

@@ -4,16 +4,21 @@ Targets are made under the session's checkpoint folder. To load into a lasting t
 themselves or use the command line.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bureaumill.audits.flags import found_flags
 from bureaumill.concurrency import in_parallel
 from bureaumill.layouts.fields import MONTH
 from bureaumill.layouts.profiles import RAW, TYPED, get_profile
 from bureaumill.layouts.segments import SEGMENTS
 from bureaumill.layouts.typed import DORMANT_TABLE_NAMES
 from bureaumill.operators.frames import small_frame, union_all
-from bureaumill.periods import HISTORY, HISTORY_WINDOW, MONTHLY_RUN
+from bureaumill.operators.reports import TEXT
+from bureaumill.operators.window import MonthWindow
+from bureaumill.periods import HISTORY, HISTORY_WINDOW, MONTHLY_RUN, MONTHLY_WINDOW
 from bureaumill.plans import summaries
 from bureaumill.plans.backfill import run_backfill
 from bureaumill.plans.build import append_tables
@@ -26,17 +31,20 @@ from bureaumill.plans.hit_tables import (
     read_hits,
     rejected_hits,
 )
-from bureaumill.plans.load import DryRun, Load, run_load
-from bureaumill.plans.request import REPLACE
+from bureaumill.plans.load import DryRun, Load, restart_load, run_load
+from bureaumill.plans.request import REPLACE, LoadRequest
 from bureaumill.plans.run_log import resume_runs
+from bureaumill.plans.splitting import ReportSplitter
 from bureaumill.plans.summaries import for_every_table, max_flag, n_ids, n_rows, stored_rows
 from bureaumill.sources.inputs import input_path, read_deliveries, read_input
-from bureaumill.sources.scratch import new_folder
+from bureaumill.sources.scratch import checkpoint, new_folder
 from bureaumill.sources.stored_table import Step
 from bureaumill.sources.warehouse import Warehouse
 
 CREDIT_TABLES = ("collection", "trade_check", "inquries", "bureau_score")
 RELOADED_TABLES = ("trade_check", "inquries")
+LISTED_TABLES = ("trade_check", "address", "inquries")
+BEFORE_THE_STOP = ("address", "name", "death", "employment", "other_income", "bankruptcy")
 ALL_REPORTS = Step("all-reports")
 
 
@@ -98,6 +106,57 @@ def selected_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_every_table(summary, CREDIT_TABLES)
 
 
+def raw_selected_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load three raw tables and their header; per report and family, the flags that have a row."""
+    load = _load(spark, data_dir, *HISTORY, profile="raw", tables=LISTED_TABLES)
+    return found_flags(load.warehouse)
+
+
+def named_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, stop, resume and replace in a new database; what a reader sees by name after each."""
+    source, target = input_path(data_dir), new_folder(spark, "named")
+    database = f"reports_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{target}/catalog'")
+    months = HISTORY_WINDOW.months
+    split = months.index(MONTHLY_WINDOW.months[0])
+
+    def create(window: MonthWindow, **options: str) -> Load:
+        request = LoadRequest.of(TYPED, window, **options)
+        return Load.create(spark, source, target, request, database=database)
+
+    def seen(stage: str) -> DataFrame:
+        def read(name: str) -> DataFrame:
+            rows = spark.table(f"{database}.{TYPED.name}_{name}")
+            report_id = summaries.report_id(rows).alias("report_id")
+            return rows.select(F.lit(name).alias("table_name"), report_id, "file_date")
+
+        rows = union_all(in_parallel(spark, read, TYPED.table_names))
+        last_date = F.max("file_date").alias("last_date")
+        summary = rows.groupBy("table_name").agg(n_rows(), n_ids(), last_date)
+        summary = for_every_table(summary, TYPED.table_names)
+        return checkpoint(summary.select(F.lit(stage).alias("stage"), "*"))
+
+    create(MonthWindow.parse(months[0], months[split - 1])).run()
+    stages = [seen("loaded")]
+    stopped = create(MonthWindow.parse(months[split], months[-1]))
+    stopped.run(only=BEFORE_THE_STOP)
+    stages.append(seen("stopped"))
+    restart_load(spark, target, stopped.run_id, database)
+    stages.append(seen("resumed"))
+    create(MONTHLY_WINDOW, mode=REPLACE).run()
+    return union_all([*stages, seen("replaced")])
+
+
+def split_glued_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut all texts into single reports, quarantine those of other requests, and list them all."""
+    splitter = ReportSplitter(spark, new_folder(spark, "split"))
+    splitter.split(read_deliveries(spark, data_dir))
+    pieces = splitter.pieces().withColumnRenamed(TEXT, "piece_text")
+    return pieces.select(
+        "id", "file_date", "piece_no", "start_offset", "reference_no", "status", "piece_text"
+    )
+
+
 def typed_dormant_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the discontinued segments of all reports; per stored row, its first month and amount."""
     warehouse = _load_all_reports(spark, data_dir, "dormant", tables=DORMANT_TABLE_NAMES)
@@ -169,7 +228,7 @@ def resume_logged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the deliveries to one row per id, merge the corrections in, and return the table."""
     reports = ReportTable(spark, new_folder(spark, "merge"))
-    reports.initialise(read_deliveries(spark, data_dir))
+    reports.take_deliveries(read_deliveries(spark, data_dir))
     reports.apply(read_input(spark, data_dir, "report_corrections"))
     return reports.current()
 

@@ -17,13 +17,15 @@ class LoadRequest:
     """Build ``tables`` of a profile from the reports dated in a window.
 
     In append mode the rows are added to whatever is stored. In replace mode they become the only
-    rows of the window's months.
+    rows of the window's months. A raw header lists the flags of these tables, and of those that
+    were ``built_before`` from the same reports by some other job.
     """
 
     profile: Profile
     window: MonthWindow
     tables: tuple[str, ...]
     mode: str = APPEND
+    built_before: tuple[str, ...] = ()
 
     def __post_init__(self):
         if not self.tables:
@@ -57,6 +59,7 @@ class LoadRequest:
             "last_month": months[-1],
             "tables": list(self.tables),
             "mode": self.mode,
+            "built_before": list(self.built_before),
         }
 
     @classmethod
@@ -67,4 +70,5 @@ class LoadRequest:
             MonthWindow.parse(stored["first_month"], stored["last_month"]),
             tuple(stored["tables"]),
             stored["mode"],
+            tuple(stored["built_before"]),
         )

@@ -2,7 +2,7 @@
 
 from datetime import MAXYEAR, MINYEAR
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bureaumill.concurrency import in_parallel
@@ -68,18 +68,22 @@ def resume_runs(load_runs: DataFrame, source: str, target: str) -> dict[int, Loa
     """
     spark = load_runs.sparkSession
     left = F.array_except(F.array_intersect("known_tables", "need_pushed"), "already_pushed")
+    built = F.array_intersect("known_tables", "already_pushed")
     stopped = (
         real_runs(load_runs)
-        .select("run_id", "profile_name", "first_day", "last_day", left.alias("left"))
+        .withColumns({"left": left, "built": built})
+        .select("run_id", "profile_name", "first_day", "last_day", "left", "built")
         .where(F.size("left") > 0)
     )
-    loads = {}
-    for run in stopped.collect():
-        window = MonthWindow(run.first_day, run.last_day)
-        request = LoadRequest(get_profile(run.profile_name), window, tuple(run.left))
-        loads[run.run_id] = Load.create(spark, source, target, request, f"logged-{run.run_id}")
-    in_parallel(spark, Load.run, loads.values())
-    return loads
+
+    def resume(run: Row) -> tuple[int, Load]:
+        profile, window = get_profile(run.profile_name), MonthWindow(run.first_day, run.last_day)
+        request = LoadRequest(profile, window, tuple(run.left), built_before=tuple(run.built))
+        load = Load.create(spark, source, target, request, f"logged-{run.run_id}")
+        load.run()
+        return run.run_id, load
+
+    return dict(in_parallel(spark, resume, stopped.collect()))
 
 
 def _first_day(year: str, month: str) -> Column:

@@ -1,12 +1,15 @@
 """A Spark session with the settings that suit report parsing.
 
-The library itself runs in any session and never changes a session's settings.
+The library itself runs in any session. The one thing that it sets there is the context's checkpoint
+folder, if there is none yet.
 """
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Splits crowded months and join keys.
+    "spark.sql.adaptive.enabled": "true",
     # Report text compresses about sevenfold, so a small split already makes a large task.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",

@@ -1,24 +1,23 @@
 """Taking in deliveries that were exported as JSON lines."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from bureaumill.errors import RequestError
 from bureaumill.functions.months import NO_MONTH, file_month
 from bureaumill.operators.frames import balanced
+from bureaumill.sources.files import literal_path
 from bureaumill.sources.inputs import DELIVERY_COLUMNS, DELIVERY_SCHEMA
 from bureaumill.sources.scratch import scratch_space
 from bureaumill.sources.stored_table import Step, StoredTable
 
-_log = logging.getLogger(__name__)
-
 LOADED = "loaded"
 MALFORMED = "malformed"
 UNDATED = "undated"
 
 QUARANTINE_SCHEMA = StructType().add("source_file", StringType()).add("line", StringType())
+_FILES_SCHEMA = StructType().add("path", StringType()).add("length", LongType())
 
 _UNPARSED = "unparsed"
 _JSON_OPTIONS = {
@@ -28,13 +27,13 @@ _JSON_OPTIONS = {
 }
 
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
+def read_export(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per line: its ``status``, with the delivery if it is loaded and the line if it isn't.
 
     A line that isn't JSON is malformed. One that is, but has no readable ``file_date``, is undated.
     """
     schema = StructType([*DELIVERY_SCHEMA, StructField(_UNPARSED, StringType())])
-    lines = spark.read.text(folder).select(
+    lines = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("value").alias("line"),
         F.from_json("value", schema, _JSON_OPTIONS).alias("row"),
@@ -64,20 +63,26 @@ class ExportIntake:
         self.quarantine = StoredTable(
             spark, f"{target}/quarantined_lines", QUARANTINE_SCHEMA, partition_by="status"
         )
+        self.files = StoredTable(spark, f"{target}/ingested_files", _FILES_SCHEMA, "step")
 
-    def ingest(self, folder: str, export_id: str | None = None) -> None:
-        """Store the lines of an export, once per ``export_id``, which by default is its folder."""
-        step = Step(export_id or folder)
-        if self.deliveries.is_finished(step):
-            _log.warning("export %s has been taken in before, and is skipped", step.run_id)
-            return
-        with scratch_space(self.spark) as scratch:
-            parsed = read_export(self.spark, folder).select("*", file_month())
-            lines = scratch.stage(balanced(parsed, "file_month"), "status")
-            is_loaded = F.col("status") == LOADED
-            for table, belongs in ((self.quarantine, ~is_loaded), (self.deliveries, is_loaded)):
-                if not table.is_finished(step):
-                    table.append(lines.where(belongs).select(*table.schema.names), step)
+    def ingest(self, folder: str) -> None:
+        """Store the lines of those files of an export that have not been taken in before.
+
+        Files are known by their full paths, however the folder is spelled. They are first claimed
+        for a step, so that a call after a stop stores the rest of exactly those files.
+        """
+        listed = self.spark.read.format("binaryFile").load(folder).select("path", "length")
+        taken = self.files.read().select("path", F.col("length").alias("taken_length"))
+        compared = listed.join(taken, "path", "left")
+        if changed := compared.where(F.col("length") != F.col("taken_length")).first():
+            raise RequestError(f"{changed.path} has changed since it was taken in")
+        new = compared.where(F.isnull("taken_length"))
+        if not new.isEmpty():
+            step = Step.unique("export")
+            self.files.append(new.select("path", "length", F.lit(step.run_id).alias("step")), step)
+        for step in map(Step, self.files.partitions()):
+            if not self.deliveries.is_finished(step):
+                self._store_lines(step)
 
     def summary(self) -> DataFrame:
         """Per status and month: the lines and, if loaded, their null texts and characters."""
@@ -92,3 +97,14 @@ class ExportIntake:
             .unionByName(refused.agg(F.count("*").alias("n_rows")), allowMissingColumns=True)
             .fillna(0)
         )
+
+    def _store_lines(self, step: Step) -> None:
+        claimed = self.files.read([step.run_id]).select("path").collect()
+        paths = [literal_path(path) for (path,) in claimed]
+        with scratch_space(self.spark) as scratch:
+            parsed = read_export(self.spark, paths).select("*", file_month())
+            lines = scratch.stage(balanced(parsed, "file_month"), "status")
+            is_loaded = F.col("status") == LOADED
+            for table, belongs in ((self.quarantine, ~is_loaded), (self.deliveries, is_loaded)):
+                if not table.is_finished(step):
+                    table.append(lines.where(belongs).select(*table.schema.names), step)

@@ -1,5 +1,6 @@
 """Small bookkeeping files, on whichever file system Spark uses for a path."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,3 +68,8 @@ class FreshFolder(Folder):
     def discard(self) -> None:
         """Remove the folder with all that was written to it."""
         self._fs.delete(self._at(""), True)
+
+
+def literal_path(path: str) -> str:
+    """The path in a form in which nothing acts as a wildcard for Spark's readers."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

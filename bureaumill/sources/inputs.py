@@ -1,15 +1,10 @@
 """The input tables and their declared schemas."""
 
-import re
-from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
 from bureaumill.sources.files import Folder
-from bureaumill.sources.stored_table import DATA, MANIFEST, StoredTable
+from bureaumill.sources.stored_table import MANIFEST, StoredTable
 
 CATALOG_PREFIX = "table:"
 
@@ -71,47 +66,22 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_reports")
 
 
-def read_source(spark: SparkSession, source: str, files: Sequence[str] | None = None) -> DataFrame:
+def read_source(spark: SparkSession, source: str) -> DataFrame:
     """The deliveries in Parquet files, in a table stored by this library, or in ``table:<name>``.
 
-    A ``file_month`` partition column is kept, so that a month filter can skip folders. ``files``
-    restricts the read to files seen earlier, which hides deliveries that have landed since.
+    A ``file_month`` partition column is kept, so that a month filter can skip folders.
     """
     if source.startswith(CATALOG_PREFIX):
-        return _read_catalog_table(spark, source.removeprefix(CATALOG_PREFIX), files)
-    reader = spark.read.schema(DELIVERY_SCHEMA)
+        name = source.removeprefix(CATALOG_PREFIX)
+        spark.catalog.refreshTable(name)
+        table = spark.read.table(name)
+        month = [column for column in table.schema if column.name == "file_month"]
+        return table.to(StructType([*DELIVERY_SCHEMA, *month]))
     if Folder(spark, source).is_folder(MANIFEST):
-        deliveries = StoredTable(spark, source, DELIVERY_SCHEMA).read()
-        source = f"{source}/{DATA}"
-    else:
-        deliveries = reader.parquet(source)
-    if not _has_changed(deliveries, files):
-        return deliveries
-    if not files:
-        return deliveries.limit(0)
-    if Folder(spark, source).is_folder():
-        reader = reader.option("basePath", source)
-    return reader.parquet(*map(_literal_path, files))
+        return StoredTable(spark, source, DELIVERY_SCHEMA).read()
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(source)
 
 
 def full_source_name(spark: SparkSession, source: str) -> str:
     """A source written so that it means the same from any working directory."""
     return source if source.startswith(CATALOG_PREFIX) else Folder(spark, source).uri()
-
-
-def _read_catalog_table(spark: SparkSession, name: str, files: Sequence[str] | None) -> DataFrame:
-    table = spark.read.table(name)
-    if _has_changed(table, files):
-        path = F.parse_url("_metadata.file_path", F.lit("PATH"))
-        table = table.where(path.isin([urlsplit(uri).path for uri in files]))
-    month = [column for column in table.schema if column.name == "file_month"]
-    return table.to(StructType([*DELIVERY_SCHEMA, *month]))
-
-
-def _has_changed(deliveries: DataFrame, files: Sequence[str] | None) -> bool:
-    return files is not None and set(files) != set(deliveries.inputFiles())
-
-
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path in which nothing is encoded, and nothing acts as a wildcard."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,19 @@ from bureaumill.sources.files import FreshFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once and gives them back from shared storage: a checkpoint, or a staged table.
+Store = Callable[[DataFrame], DataFrame]
+
 # A staged table is read once or twice, by jobs that do much work per byte. Small row groups let
 # many tasks share one file, and dictionaries would cost more time than they save space.
 _STAGE_OPTIONS = {"parquet.block.size": 2 * 1024 * 1024, "parquet.enable.dictionary": False}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session falls back to a temporary one."""
+    """The session's checkpoint folder, which is handed to the Spark context if that has none yet.
+
+    Only a local session falls back to a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:

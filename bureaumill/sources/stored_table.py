@@ -4,6 +4,7 @@
 
     <table>/data/write_id=<random>/file_month=2024-02/part-*.parquet
     <table>/manifest/<step>.json
+    <table>/folded/<number of entries>.json
 
 Every write goes to a new folder. One small manifest entry then names the folders it adds and those
 it replaces. A job that stops in between leaves nothing visible, so repeating it cannot store a row
@@ -18,7 +19,7 @@ import json
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ _log = logging.getLogger(__name__)
 
 DATA = "data"
 MANIFEST = "manifest"
+FOLDED = "folded"
 # A stream adds an entry per batch. Beyond this many unread ones, Spark reads them in parallel.
 _ENTRIES_WORTH_A_JOB = 50
 
@@ -44,12 +46,14 @@ MANIFEST_SCHEMA = (
 class Step:
     """The work that a write finishes: a run's share of one table, for some months.
 
-    A step can be recorded only once per table, whichever attempt gets there.
+    A step can be recorded only once per table, whichever attempt gets there. After it, the table
+    holds all that is due for the ``settled`` months, so an older run must not add to them.
     """
 
     run_id: str
     months: list[str] = field(default_factory=list)
     attempt: int = 1
+    settled: list[str] = field(default_factory=list)
 
     @classmethod
     def unique(cls, purpose: str) -> "Step":
@@ -72,18 +76,26 @@ class Entry:
     replaced: list[str]
 
     @classmethod
-    def from_json(cls, text: str) -> "Entry":
-        """The entry in a manifest file."""
-        values = json.loads(text)
-        return cls(Step(**values.pop("step")), **values)
+    def from_dict(cls, values: dict) -> "Entry":
+        """The entry that was stored as these values."""
+        return cls(Step(**values["step"]), values["added"], values["replaced"])
 
 
 class StoredTable:
-    """A table under ``path`` with a declared schema and one text column to partition by."""
+    """A table under ``path`` with a declared schema and one text column to partition by.
+
+    ``on_change`` is called whenever this object has recorded a step.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: str = "file_month"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str = "file_month",
+        on_change: Callable[[], None] | None = None,
     ):
+        self._on_change = on_change
         self.spark = spark
         self.partition_by = partition_by
         self.schema = StructType([*schema.fields, StructField(partition_by, StringType())])
@@ -96,13 +108,28 @@ class StoredTable:
         return self._root.path
 
     def entries(self) -> list[Entry]:
-        """The whole manifest."""
-        names = self._root.list(MANIFEST)
-        if len(names) - len(self._entries) > _ENTRIES_WORTH_A_JOB:
-            files = self.spark.read.text(f"{self.path}/{MANIFEST}")
-            for name, text in files.select("_metadata.file_name", "value").collect():
-                self._entries[name] = Entry.from_json(text)
-        return [self._read_entry(name) for name in names]
+        """The manifest, without what :meth:`fold` has found to be of no further effect."""
+        return self._history()[1]
+
+    def fold(self) -> None:
+        """Sum up the manifest in one file, so that opening the table reads only later entries.
+
+        Only steps with current rows or with months are kept. Others may write meanwhile.
+        """
+        names, entries = self._history()
+        replaced = {folder for entry in entries for folder in entry.replaced}
+        remains = (Entry(entry.step, sorted(set(entry.added) - replaced), []) for entry in entries)
+        kept = [
+            asdict(entry)
+            for entry in remains
+            if entry.added or entry.step.months or entry.step.settled
+        ]
+        if names and not self._root.exists(name := f"{FOLDED}/{len(names):012}.json"):
+            self._root.create_text(name, json.dumps({"names": names, "entries": kept}))
+
+    def is_started(self) -> bool:
+        """Whether any step has been recorded, even if without rows."""
+        return bool(self._root.list(MANIFEST))
 
     def entry(self, step: Step) -> Entry | None:
         """The entry with which a step was recorded, if it was."""
@@ -186,6 +213,8 @@ class StoredTable:
         """Record a step as finished, which makes its rows visible all at once."""
         self._root.create_text(f"{MANIFEST}/{entry.step.file_name}", json.dumps(asdict(entry)))
         _log.info("run %s finished %s", entry.step.run_id, self.path)
+        if self._on_change:
+            self._on_change()
 
     def unused_folders(self) -> list[str]:
         """The paths of replaced rows and of unfinished writes, those still running included."""
@@ -199,9 +228,25 @@ class StoredTable:
     def _read_entry(self, name: str) -> Entry:
         """Entries never change, so each file is read only once."""
         if name not in self._entries:
-            self._entries[name] = Entry.from_json(self._root.read_text(f"{MANIFEST}/{name}"))
+            self._entries[name] = Entry.from_dict(self._read_json(f"{MANIFEST}/{name}"))
         return self._entries[name]
 
+    def _read_json(self, name: str) -> dict:
+        return json.loads(self._root.read_text(name))
+
+    def _history(self) -> tuple[list[str], list[Entry]]:
+        """The names of all entries, and the last fold followed by the entries that it lacks."""
+        folds = self._root.list(FOLDED)
+        fold = self._read_json(f"{FOLDED}/{folds[-1]}") if folds else {"names": [], "entries": []}
+        names = self._root.list(MANIFEST)
+        newer = sorted(set(names) - set(fold["names"]))
+        unread = [f"{self.path}/{MANIFEST}/{name}" for name in newer if name not in self._entries]
+        if len(unread) > _ENTRIES_WORTH_A_JOB:
+            files = self.spark.read.text(unread).select("_metadata.file_name", "value")
+            for name, text in files.collect():
+                self._entries[name] = Entry.from_dict(json.loads(text))
+        return names, [*map(Entry.from_dict, fold["entries"]), *map(self._read_entry, newer)]
+
     def _column_types(self) -> list[tuple[str, str]]:
         return [(column.name, column.dataType.simpleString()) for column in self.schema]
 

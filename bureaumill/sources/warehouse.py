@@ -1,30 +1,50 @@
 """The folder that loads write to."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
+from bureaumill.concurrency import in_parallel
+from bureaumill.errors import RequestError
 from bureaumill.layouts.profiles import Profile
 from bureaumill.sources.stored_table import StoredTable
 
 
 class Warehouse:
-    """The tables of one profile under a target folder, each at ``<target>/<profile>_<table>``."""
+    """The tables of one profile under a target folder, each at ``<target>/<profile>_<table>``.
+
+    Given a ``database``, every table is a view ``<profile>_<table>`` there. The view is brought up
+    to date now, in case a job stopped just before doing so, and after every write.
+    """
 
-    def __init__(self, spark: SparkSession, target: str, profile: Profile):
+    def __init__(
+        self, spark: SparkSession, target: str, profile: Profile, database: str | None = None
+    ):
         self.spark = spark
         self.target = target.rstrip("/")
         self.profile = profile
         self._tables: dict[str, StoredTable] = {}
+        self.database = database
+        if database:
+            self.create_views(database)
 
     def table(self, name: str) -> StoredTable:
         """The header table or a segment table, whether or not it has rows yet."""
         if name not in self._tables:
             path = f"{self.target}/{self.profile.name}_{name}"
-            self._tables[name] = StoredTable(self.spark, path, self.profile.schema(name))
+            view = f"{self.database}.{self.profile.name}_{name}"
+            publish = partial(self._create_view, name, view) if self.database else None
+            schema = self.profile.schema(name)
+            self._tables[name] = StoredTable(self.spark, path, schema, on_change=publish)
         return self._tables[name]
 
+    def view_name(self, name: str) -> str:
+        """The name under which a table is kept current in the warehouse's database."""
+        return f"{self.database}.{self.profile.name}_{name}"
+
     def loaded_table_names(self) -> list[str]:
         """The tables that some job has finished, even if without rows."""
-        return [name for name in self.profile.table_names if self.table(name).entries()]
+        return [name for name in self.profile.table_names if self.table(name).is_started()]
 
     def stored_table_names(self) -> list[str]:
         """The tables that hold rows."""
@@ -35,11 +55,27 @@ class Warehouse:
     ) -> None:
         """Make the tables' present rows available to SQL, by default as ``<profile>_<table>``.
 
-        With a ``database`` the views are kept in the catalog for other sessions; create them again
-        after each job that writes. ``numbered`` gives names like ``<prefix>segment_1_2_3_address``.
+        These views keep to the rows of this moment. With a ``database`` they are kept in the
+        catalog for other sessions. ``numbered`` gives names like ``<prefix>segment_1_2_3_address``.
         """
+        require_database(self.spark, database)
         prefix = f"{self.profile.name}_" if prefix is None else prefix
         kind, namespace = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
-        for name in self.profile.table_names:
-            view = f"{namespace}{prefix}{self.profile.numbered_name(name) if numbered else name}"
-            self.spark.sql(f"CREATE OR REPLACE {kind} {view} AS {self.table(name).as_sql()}")
+
+        def create(name: str) -> None:
+            spelling = self.profile.numbered_name(name) if numbered else name
+            self._create_view(name, f"{namespace}{prefix}{spelling}", kind)
+
+        in_parallel(self.spark, create, self.profile.table_names)
+
+    def _create_view(self, name: str, view: str, kind: str = "VIEW") -> None:
+        # Replacing a lasting view drops it first, so a reader might not find it; altering doesn't.
+        is_there = kind == "VIEW" and self.spark.catalog.tableExists(view)
+        verb = "ALTER" if is_there else "CREATE OR REPLACE"
+        self.spark.sql(f"{verb} {kind} {view} AS {self.table(name).as_sql()}")
+
+
+def require_database(spark: SparkSession, database: str | None) -> None:
+    """Refuse a database that is named but doesn't exist."""
+    if database and not spark.catalog.databaseExists(database):
+        raise RequestError(f"there is no database {database!r}")

@@ -1,5 +1,5 @@
 """Jobs that keep tables current while deliveries land.
 
-Deliveries can be months late and must still count, so no job here uses a watermark. Their state
-grows with the feed: run them on the RocksDB state store, as :mod:`bureaumill.session` does.
+Deliveries can be months late and must still count, so no job here uses a watermark. What a job must
+remember lies in narrow tables beside its result, and never includes a report's text.
 """

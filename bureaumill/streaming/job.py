@@ -2,19 +2,19 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from bureaumill.errors import RequestError
-from bureaumill.operators.frames import balanced
-from bureaumill.operators.reports import PARTNER
+from bureaumill.functions.months import file_month
+from bureaumill.operators.frames import balanced, broadcast_if_small
+from bureaumill.plans.compaction import compact_table
 from bureaumill.sources.inputs import DELIVERY_SCHEMA
-from bureaumill.sources.scratch import scratch_space
+from bureaumill.sources.scratch import Scratch, scratch_space
 from bureaumill.sources.stored_table import Step, StoredTable
 
-DEFAULT_BUCKETS = 16
+COMPACT_AFTER = 100
 
 
 def read_landing(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -25,19 +25,8 @@ def read_landing(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.parquet(folder)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
-
-    ``dropDuplicates`` would send every copy of a row to one task. As an aggregation, copies
-    collapse before the shuffle; a row is new as long as all its copies carry the same batch time.
-    """
-    timed = stream.withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return timed.groupBy(*stream.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
-
-
 class StreamJob(ABC):
-    """A stream into tables under ``target``. Its progress and state are kept there as well."""
+    """A stream into tables under ``target``. Its progress is kept there as well."""
 
     name: str
 
@@ -50,8 +39,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(deliveries)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.target}/streams/{self.name}")
+            .writeStream.option("checkpointLocation", f"{self.target}/streams/{self.name}")
             .foreachBatch(lambda batch, batch_id: self.store(batch, self._step(batch_id)))
             .trigger(**trigger)
             .start()
@@ -71,51 +59,80 @@ class StreamJob(ABC):
         return Step(f"{self.name}-{query_id}-{batch_id}")
 
 
-class MergeJob(StreamJob):
-    """A stream that merges each batch into one table, rewriting only the partitions it touches."""
+class DeltaJob(StreamJob):
+    """A stream whose batches only append, so that each writes in proportion to its own size.
+
+    The appended deltas are combined when they are read, and for good once there are many.
+    """
 
     schema: str
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, compact_after: int = COMPACT_AFTER):
         super().__init__(spark, target)
+        self.compact_after = compact_after
         self.table = StoredTable(
-            spark, f"{target}/{self.name}", StructType.fromDDL(self.schema), partition_by="part"
+            spark, f"{target}/{self.name}", StructType.fromDDL(self.schema), partition_by="layer"
         )
 
     @abstractmethod
-    def partition(self) -> Column:
-        """The partition of a row of the table or of a batch, as text."""
+    def delta(self, batch: DataFrame, step: Step, scratch: Scratch) -> DataFrame:
+        """What a batch adds to the table."""
 
     @abstractmethod
-    def merge(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """The new rows of some partitions, from their stored rows and a batch."""
+    def combine(self, deltas: DataFrame) -> DataFrame:
+        """The fewest rows that mean the same as some deltas, and may be combined with more."""
 
     def store(self, batch: DataFrame, step: Step) -> None:
+        if self.table.is_finished(step):
+            return
         with scratch_space(self.spark) as scratch:
-            # Even a repeated batch is computed, because that is what advances the stream's state.
-            updates = scratch.stage(batch)
-            if self.table.is_finished(step):
-                return
-            part = self.partition().alias("part")
-            touched = [row.part for row in updates.select(part).distinct().collect()]
-            folders = self.table.folders(touched)
-            merged = self.merge(self.table.read_folders(folders).drop("part"), updates)
-            self.table.replace(folders, balanced(merged.select("*", part), "part"), step)
+            self.table.append(self._in_layer(self.delta(batch, step, scratch), "delta"), step)
+        if len(self.table.folders(["delta"])) >= self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Replace all deltas by their combination."""
+        folders = self.table.folders()
+        combined = self.combine(self.table.read_folders(folders))
+        self.table.replace(folders, self._in_layer(combined, "base"), Step.unique("compaction"))
+        self.table.fold()
 
     def result(self) -> DataFrame:
-        """The stored rows."""
-        return self.table.read().drop("part")
+        """The current result."""
+        return self.combine(self.table.read())
 
+    def _in_layer(self, rows: DataFrame, layer: str) -> DataFrame:
+        return rows.withColumn("layer", F.lit(layer)).select(*self.table.schema.names)
 
-class PartnerMergeJob(MergeJob):
-    """A merge into buckets by partner. Their number is fixed for the life of the table."""
 
-    def __init__(self, spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, target)
-        self.buckets = buckets
-        if not all(part.endswith(f"-of-{buckets}") for part in self.table.partitions()):
-            raise RequestError(f"{self.table.path} was not written with {buckets} buckets")
+class DeduplicatingJob(DeltaJob):
+    """A job that counts each ``key`` once, however far apart its copies arrive.
+
+    A batch first stores its new keys under its own step. Repeating it then finds exactly those.
+    """
 
-    def partition(self) -> Column:
-        bucket = F.pmod(F.xxhash64(PARTNER), self.buckets).cast("string")
-        return F.concat(bucket, F.lit(f"-of-{self.buckets}"))
+    key: str
+
+    def __init__(self, spark: SparkSession, target: str, compact_after: int = COMPACT_AFTER):
+        super().__init__(spark, target, compact_after)
+        self.seen = StoredTable(spark, f"{target}/{self.name}_seen", StructType.fromDDL(self.key))
+
+    @abstractmethod
+    def summarise(self, new_keys: DataFrame) -> DataFrame:
+        """Rows for :meth:`combine` from the keys that a batch is the first to bring."""
+
+    def delta(self, batch: DataFrame, step: Step, scratch: Scratch) -> DataFrame:
+        if not self.seen.is_finished(step):
+            keys = scratch.stage(batch.select("*", file_month()).distinct())
+            months = [month for (month,) in keys.select("file_month").distinct().collect()]
+            whole = F.struct(*keys.columns).alias("key")
+            arrived, seen = keys.select(whole), self.seen.read(months).select(whole)
+            # Only the batch's own keys leave the scan of all those that were seen before.
+            repeats = seen.join(broadcast_if_small(arrived), "key", "semi")
+            new = arrived.join(repeats, "key", "left_anti").select("key.*")
+            self.seen.append(balanced(new, "file_month"), step)
+        return self.combine(self.summarise(self.seen.read(run_id=step.run_id)))
+
+    def compact(self) -> None:
+        super().compact()
+        compact_table(self.seen)

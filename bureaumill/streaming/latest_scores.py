@@ -1,64 +1,109 @@
 """Each partner's latest and previous score, while reports arrive in any order."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bureaumill.analytics.scores import with_score
-from bureaumill.operators.reports import PARTNER, REPORT_ORDER, of_partners, only_reports
-from bureaumill.streaming.job import PartnerMergeJob
+from bureaumill.operators.frames import broadcast_if_small
+from bureaumill.operators.reports import (
+    DELIVERY_KEY,
+    PARTNER,
+    TEXT,
+    of_partners,
+    only_reports,
+    text_digest,
+)
+from bureaumill.operators.ties import comparable_reports, latest_per
+from bureaumill.sources.files import literal_path
+from bureaumill.sources.inputs import DELIVERY_SCHEMA
+from bureaumill.sources.scratch import Scratch
+from bureaumill.sources.stored_table import Step
+from bureaumill.streaming.job import DeltaJob
 
 SHARP_DROP = 50
 
 
-class LatestScoreStream(PartnerMergeJob):
-    """Keeps one row per partner, with the scores of its last two scored days.
+class LatestScoreStream(DeltaJob):
+    """Keeps the scores of each partner's last two scored days.
 
-    The stream's state holds the last report of each partner and day, with the text that may have to
-    break a tie. Only the winners of changed days, without text, reach the table.
+    A stored report has a digest of its text and the name of its landing file. Only if a report with
+    the same keys and another text arrives are the two read back to break the tie, so landed files
+    must stay. If the new one wins, it is stored with the next ``revision``.
     """
 
     name = "partner_latest_score"
     schema = (
-        f"{PARTNER} string, id string, file_date date, score bigint, "
-        "previous_date date, previous_score bigint"
+        f"{PARTNER} string, file_date date, id string, file_name string, score bigint, "
+        "text_digest binary, source_file string, revision int"
     )
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
-        return (
-            with_score(only_reports(of_partners(deliveries)))
-            .groupBy(PARTNER, "file_date")
-            .agg(F.max_by(F.struct("id", "score"), F.struct(*REPORT_ORDER)).alias("winner"))
-            .select(PARTNER, "file_date", "winner.*")
+        return only_reports(of_partners(deliveries)).withColumn(
+            "source_file", F.col("_metadata.file_path")
         )
 
-    def merge(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        # A previous day never becomes the latest again, so it needs no id.
-        previous = stored.where(F.isnotnull("previous_date")).select(
-            PARTNER,
-            F.col("previous_date").alias("file_date"),
-            F.col("previous_score").alias("score"),
-        )
-        days = (
-            updates.withColumn("is_update", F.lit(True))
-            .unionByName(stored.select(*updates.columns), allowMissingColumns=True)
-            .unionByName(previous, allowMissingColumns=True)
+    def delta(self, batch: DataFrame, step: Step, scratch: Scratch) -> DataFrame:
+        scored = with_score(comparable_reports(batch)).select("*", text_digest())
+        daily = latest_per(scored, PARTNER, "file_date").withColumn("revision", F.lit(0))
+        arrived = scratch.stage(self.combine(daily).withColumn("key", F.struct(*DELIVERY_KEY)))
+
+        stored = self.table.read().withColumn("key", F.struct(*DELIVERY_KEY))
+        rivals = scratch.stage(
+            stored.join(broadcast_if_small(arrived.select("key")), "key", "semi")
+            .groupBy("key")
+            .agg(F.max(F.struct("revision", "text_digest", "source_file")).alias("rival"))
         )
-        # An update has already beaten its day's stored report, in the stream's state.
-        newest_first = Window.partitionBy(PARTNER).orderBy(F.desc("file_date"), F.desc("is_update"))
-        beaten = F.lag("file_date").over(newest_first).eqNullSafe(F.col("file_date"))
-        winners = days.withColumn("beaten", beaten).where(~F.col("beaten"))
-        ranked = winners.select(
-            PARTNER,
-            "id",
-            "file_date",
-            "score",
-            F.lead("file_date").over(newest_first).alias("previous_date"),
-            F.lead("score").over(newest_first).alias("previous_score"),
-            F.row_number().over(newest_first).alias("rank"),
+        unrivalled = arrived.join(rivals, "key", "left_anti")
+        tied = arrived.join(rivals, "key").where("text_digest != rival.text_digest")
+        return unrivalled.unionByName(self._with_greater_text(tied).select(*unrivalled.columns))
+
+    def combine(self, deltas: DataFrame) -> DataFrame:
+        # One row per partner and day, so that the calendar bounds the window.
+        rest = ("id", "file_name", "revision", "score", "text_digest", "source_file")
+        newest_first = Window.partitionBy(PARTNER).orderBy(F.desc("file_date"))
+        return (
+            deltas.groupBy(PARTNER, "file_date")
+            .agg(F.max(F.struct(*rest)).alias("last"))
+            .select(PARTNER, "file_date", "last.*", F.row_number().over(newest_first).alias("age"))
+            .where(F.col("age") <= 2)
         )
-        return ranked.where(F.col("rank") == 1).drop("rank")
 
     def result(self) -> DataFrame:
-        """The stored scores, with ``sharp_drop`` where the score fell by 50 points or more."""
-        fall = F.coalesce(F.col("previous_score") - F.col("score"), F.lit(0))
-        return super().result().drop("previous_date").withColumn("sharp_drop", fall >= SHARP_DROP)
+        """One row per partner, with ``sharp_drop`` where the score fell by 50 points or more."""
+        latest = F.max_by(F.struct("id", "file_date", "score"), "file_date")
+        previous = F.max(F.when(F.col("age") == 2, F.col("score")))
+        fall = F.coalesce(F.col("previous_score") - F.col("latest.score"), F.lit(0))
+        return (
+            self.combine(self.table.read())
+            .groupBy(PARTNER)
+            .agg(latest.alias("latest"), previous.alias("previous_score"))
+            .select(PARTNER, "latest.*", "previous_score", (fall >= SHARP_DROP).alias("sharp_drop"))
+        )
+
+    def _with_greater_text(self, tied: DataFrame) -> DataFrame:
+        """The reports whose text sorts after that of their stored rival."""
+        files = tied.select(F.explode(F.array("source_file", "rival.source_file"))).distinct()
+        paths = [literal_path(unquote(uri)) for (uri,) in files.collect()]
+        if not paths:
+            return tied
+        both_digests = F.array("text_digest", "rival.text_digest")
+        digests = tied.select(F.explode(both_digests).alias("digest"))
+        texts = (
+            self.spark.read.schema(DELIVERY_SCHEMA)
+            .parquet(*paths)
+            .select(text_digest().alias("digest"), TEXT)
+            .join(broadcast_if_small(digests), "digest", "semi")
+            .distinct()
+        )
+        is_greater = F.coalesce(
+            F.col("own_text") > F.col("rival_text"), F.raise_error("a landed file has changed")
+        )
+        return (
+            tied.withColumn("rival_digest", F.col("rival.text_digest"))
+            .join(texts.toDF("text_digest", "own_text"), "text_digest", "left")
+            .join(texts.toDF("rival_digest", "rival_text"), "rival_digest", "left")
+            .where(is_greater)
+            .withColumn("revision", F.col("rival.revision") + 1)
+        )

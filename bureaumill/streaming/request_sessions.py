@@ -4,35 +4,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bureaumill.operators.reports import PARTNER
-from bureaumill.streaming.job import PartnerMergeJob, first_arrivals
+from bureaumill.streaming.job import DeduplicatingJob
 
 MAX_GAP_DAYS = 30
 
 
-class RequestSessionStream(PartnerMergeJob):
+class RequestSessionStream(DeduplicatingJob):
     """Keeps each partner's sessions: runs of requests that are at most 30 days apart.
 
-    The stream only removes repeated requests. Sessions live in the table, where a late request can
-    still join two of them; Spark's session windows would need a watermark that drops it.
+    Each batch stores the sessions of its new requests, and sessions that are close enough are
+    combined. So a late request can still join two; Spark's session windows would have to drop it.
     """
 
     name = "request_sessions"
+    key = f"{PARTNER} string, id string, file_date date"
     schema = f"{PARTNER} string, first_date date, last_date date, n_requests bigint"
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
-        return first_arrivals(deliveries.select(PARTNER, "id", "file_date").dropna())
+        return deliveries.select(PARTNER, "id", "file_date").dropna()
 
-    def merge(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        # One span per partner and day, so that the calendar bounds the windows below.
-        days = updates.groupBy(
-            PARTNER, F.col("file_date").alias("first_date"), F.col("file_date").alias("last_date")
-        ).agg(F.count("*").alias("n_requests"))
+    def summarise(self, new_keys: DataFrame) -> DataFrame:
+        day = F.col("file_date")
+        return new_keys.withColumns({"first_date": day, "last_date": day, "n_requests": F.lit(1)})
+
+    def combine(self, deltas: DataFrame) -> DataFrame:
+        # One span per partner and first day, so that the calendar bounds the windows below.
+        spans = deltas.groupBy(PARTNER, "first_date").agg(
+            F.max("last_date").alias("last_date"), F.sum("n_requests").alias("n_requests")
+        )
         by_start = Window.partitionBy(PARTNER).orderBy("first_date")
         reached = F.max("last_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         opens = F.coalesce(F.datediff("first_date", reached) > MAX_GAP_DAYS, F.lit(True))
         return (
-            stored.unionByName(days)
-            .withColumn("opens", opens)
+            spans.withColumn("opens", opens)
             .withColumn("session", F.count_if("opens").over(by_start))
             .groupBy(PARTNER, "session")
             .agg(

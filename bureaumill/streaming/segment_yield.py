@@ -1,41 +1,36 @@
 """Weekly hit counts per segment code, to notice when the feed changes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.operators.hits import count_rows, hit_counts
 from bureaumill.operators.reports import only_reports, text_digest
-from bureaumill.streaming.job import MergeJob, first_arrivals
+from bureaumill.streaming.job import DeduplicatingJob
 
 
-class SegmentYieldStream(MergeJob):
+class SegmentYieldStream(DeduplicatingJob):
     """Keeps hits, deliveries and the most hits in one delivery current, per week and code.
 
-    Reports equal in id, date and text are one delivery, however far apart they arrive. The state
+    Reports equal in id, date and text are one delivery, however far apart they arrive. The job
     remembers a digest of each text rather than the text.
     """
 
     name = "segment_yield"
+    key = "id string, file_date date, text_digest binary, hit_counts array<int>"
     schema = (
         "week_start date, segment_code string, n_hits bigint, n_deliveries bigint, max_hits bigint"
     )
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
-        counted = only_reports(deliveries).select("id", "file_date", text_digest(), hit_counts())
-        week_start = F.trunc("file_date", "week").alias("week_start")
-        return first_arrivals(counted).select(week_start, "hit_counts")
-
-    def partition(self) -> Column:
-        return F.year("week_start").cast("string")
-
-    def merge(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        new = count_rows(updates).selectExpr("*", "1 AS n_deliveries", "n_hits AS max_hits")
-        return (
-            stored.unionByName(new)
-            .groupBy("week_start", "segment_code")
-            .agg(
-                F.sum("n_hits").alias("n_hits"),
-                F.sum("n_deliveries").alias("n_deliveries"),
-                F.max("max_hits").alias("max_hits"),
-            )
+        return only_reports(deliveries).select("id", "file_date", text_digest(), hit_counts())
+
+    def summarise(self, new_keys: DataFrame) -> DataFrame:
+        weekly = new_keys.select(F.trunc("file_date", "week").alias("week_start"), "hit_counts")
+        return count_rows(weekly).selectExpr("*", "1 AS n_deliveries", "n_hits AS max_hits")
+
+    def combine(self, deltas: DataFrame) -> DataFrame:
+        return deltas.groupBy("week_start", "segment_code").agg(
+            F.sum("n_hits").alias("n_hits"),
+            F.sum("n_deliveries").alias("n_deliveries"),
+            F.max("max_hits").alias("max_hits"),
         )

@@ -20,9 +20,15 @@ class TypedLoadStream(StreamJob):
 
     name = "typed_load"
 
-    def __init__(self, spark: SparkSession, target: str, options: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        options: Sequence[str] = (),
+        database: str | None = None,
+    ):
         super().__init__(spark, target)
-        self.warehouse = Warehouse(spark, target, get_profile("typed", *options))
+        self.warehouse = Warehouse(spark, target, get_profile("typed", *options), database)
 
     def store(self, batch: DataFrame, step: Step) -> None:
         append_tables(batch, self.warehouse, self.warehouse.profile.table_names, step)

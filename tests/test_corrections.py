@@ -67,7 +67,7 @@ def assert_refreshed(warehouse: Warehouse) -> None:
 
 @pytest.mark.parametrize("batches", BATCHINGS.values(), ids=BATCHINGS)
 def test_merging_does_not_depend_on_batches(spark, target, batches):
-    ReportTable(spark, target).initialise(deliveries_frame(spark, DELIVERIES))
+    ReportTable(spark, target).take_deliveries(deliveries_frame(spark, DELIVERIES))
     for changes in batches:
         ReportTable(spark, target).apply(corrections(spark, changes))
     table = ReportTable(spark, target)
@@ -83,12 +83,35 @@ def test_merging_does_not_depend_on_batches(spark, target, batches):
 
 def test_the_merged_table_can_be_loaded(spark, target):
     table = ReportTable(spark, target)
-    table.initialise(deliveries_frame(spark, DELIVERIES))
+    table.take_deliveries(deliveries_frame(spark, DELIVERIES))
     table.apply(corrections(spark, CHANGES))
     load = run_load(spark, table.stored.path, target, 2024, 1, 2024, 12, tables=["trade_check"])
     assert sorted(row.balance for row in load.table("trade_check").collect()) == [4, 8, 10]
 
 
+def test_later_merges_take_new_deliveries_but_undo_no_change(spark, target):
+    table = ReportTable(spark, target)
+    table.take_deliveries(deliveries_frame(spark, DELIVERIES))
+    table.apply(corrections(spark, CHANGES))
+    landed = [
+        *DELIVERIES,
+        *[delivery("fresh", report(11), "2024-05-01")] * 2,
+        delivery("kept", report(12), "2024-05-01", loaded_at="2024-06-01"),
+        delivery("resent", report(13), loaded_at="2024-01-01"),
+        delivery("gone", report(14), loaded_at="2024-06-01"),
+        delivery("moved", report(15), loaded_at="2024-06-01"),
+    ]
+    table.take_deliveries(deliveries_frame(spark, landed))
+    assert bag(table.current().select("id", "file_raw_content")) == {
+        (report_id, report(balance)): 1
+        for report_id, balance in dict(fresh=11, kept=12, resent=4, moved=8, new=10).items()
+    }
+
+    merged_files = files_under(target)
+    table.take_deliveries(deliveries_frame(spark, landed))
+    assert files_under(target) == merged_files
+
+
 def test_a_refresh_rewrites_only_affected_months_and_ignores_stale_changes(spark, refresh, target):
     trades = refresh.warehouse.table("trade_check")
     unaffected = trades.folders(["2023-06"])

@@ -1,12 +1,15 @@
 """Taking in JSON lines. The damaged lines are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
+from bureaumill.errors import RequestError
 from bureaumill.plans.load import run_load
 from bureaumill.sources.exports import ExportIntake, read_export
 from tests.builders import header, trade
+from tests.stops import stop_before_recording
 
 
 def line(report_id: str, text: str | None = "", day: str | None = "2024-02-10") -> str:
@@ -58,3 +61,19 @@ def test_an_export_is_taken_once_and_can_be_loaded(spark, export, target):
     assert intake.quarantine.read().count() == 1
     load = run_load(spark, intake.deliveries.path, target, 2024, 2, tables=["trade_check"])
     assert [row.balance for row in load.table("trade_check").collect()] == [100]
+
+
+def test_later_calls_take_each_new_file_once_however_the_folder_is_spelled(spark, export, target):
+    folder = export(line("a"), "{")
+    with stop_before_recording("deliveries"):
+        ExportIntake(spark, target).ingest(folder)
+    Path(folder, "more [1] 100%.json").write_text(line("b"))
+    intake = ExportIntake(spark, target)
+    for spelling in (f"{folder}/", f"file://{folder}/../export", f"{folder}/*.json"):
+        intake.ingest(spelling)
+    assert sorted(row.id for row in intake.deliveries.read().collect()) == ["a", "b"]
+    assert intake.quarantine.read().count() == 1
+
+    Path(folder, "rows.json").write_text(line("changed"))
+    with pytest.raises(RequestError, match="has changed"):
+        intake.ingest(folder)

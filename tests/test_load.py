@@ -233,3 +233,71 @@ def test_a_restart_sees_other_kinds_of_source_unchanged_too(spark, source, targe
     spark.catalog.refreshTable(table)
     restart_load(spark, target, "feb")
     assert report_ids(Warehouse(spark, target, TYPED), HEADER) == ["2024-02-01", "2024-02-29"]
+
+
+@pytest.mark.parametrize("kind", ["folder", "table", "view"])
+def test_a_restart_refuses_a_source_that_was_rewritten(spark, source, target, kind):
+    spark.catalog.createTable(f"rewritten_{kind}", source)
+    spark.sql(f"CREATE VIEW over_{kind} AS SELECT * FROM rewritten_{kind}")
+    name = {"folder": source, "table": "table:rewritten_table", "view": "table:over_view"}[kind]
+    with stop_before_recording("typed_trade_check"):
+        run_load(spark, name, target, 2024, 2, tables=TABLES, run_id="feb")
+    rewritten = deliveries_frame(spark, [delivery(day, REPORT + " ", day) for day in DAYS])
+    rewritten.write.parquet(source, mode="overwrite")
+    with pytest.raises(RequestError, match="source has changed"):
+        restart_load(spark, target, "feb")
+    assert Load(spark, target, "feb").left() == ["trade_check", HEADER]
+
+
+def test_only_the_files_of_the_window_are_pinned(spark, source, target):
+    other_month = [delivery("may", REPORT, "2024-05-01")]
+    write_rows(f"{source}/may.parquet", "raw_reports", other_month)
+    with stop_before_recording("typed_header"):
+        run_load(spark, source, target, 2024, 2, tables=[], run_id="feb")
+    assert spark.read.parquet(f"{target}/run_sources/feb-*").count() == 1
+    write_rows(f"{source}/may.parquet", "raw_reports", other_month * 2)
+    assert restart_load(spark, target, "feb") == [HEADER]
+
+
+def test_a_restart_leaves_out_the_months_that_were_replaced_since(spark, source, target):
+    with stop_before_recording("typed_header"):
+        run_load(spark, source, target, 2024, 2, 2024, 3, tables=["address"], run_id="stopped")
+    load = run_load(spark, source, target, 2024, 2, tables=["address"], mode="replace")
+    assert restart_load(spark, target, "stopped") == [HEADER]
+    assert report_ids(load.warehouse, HEADER) == list(DAYS[3:])
+    assert report_ids(load.warehouse, "address") == list(DAYS[3:])
+
+
+def test_a_month_without_deliveries_stays_open_for_the_next_backfill(spark, source, target):
+    run_load(spark, source, target, 2024, 4, tables=[])
+    run_backfill(spark, source, target, "2024-03", "2024-04")
+    write_rows(f"{source}/april.parquet", "raw_reports", [delivery("april", REPORT, "2024-04-02")])
+    warehouse = run_backfill(spark, f"{source}/", target, "2024-03", "2024-04")
+    for name in ("address", HEADER):
+        assert report_ids(warehouse, name) == ["2024-03-01", "april"]
+
+
+def test_a_raw_header_lists_only_the_chosen_families(spark, source, target):
+    load = run_load(spark, source, target, 2024, 3, profile="raw", tables=["address", "death"])
+    (row,) = load.table(HEADER).collect()
+    assert (row.address_nrecords, row.death_nrecords, row.death_flag) == (1, 0, "")
+    assert (row.trade_check_nrecords, row.trade_check_flag) == (None, None)
+
+
+def test_named_tables_follow_every_load_stop_and_replacement(spark, source, target):
+    def ids(table: str) -> list[str]:
+        return sorted(row[0] for row in spark.newSession().table(f"named.typed_{table}").collect())
+
+    request = {"tables": ["address"], "database": "named"}
+    with pytest.raises(RequestError, match="no database"):
+        run_load(spark, source, target, 2024, 2, **request)
+    spark.sql(f"CREATE DATABASE named LOCATION '{target}/catalog'")
+    run_load(spark, source, target, 2024, 3, **request)
+    with stop_before_recording("typed_header"):
+        run_load(spark, source, target, 2024, 2, run_id="feb", **request)
+    assert (ids("address"), ids(HEADER)) == (list(DAYS[3:]), ["2024-03-01"])
+    restart_load(spark, target, "feb")
+    run_load(spark, source, target, 2024, 3, mode="replace", **request)
+    assert ids("address") == ids(HEADER) == list(DAYS[3:])
+    for name in ("address", "death"):
+        assert spark.table(f"named.typed_{name}").drop("file_month").schema == TYPED.schema(name)

@@ -1,14 +1,16 @@
 """Numbering hits in report order, and finding the reports whose text matters for that order."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
-from pyspark.sql import functions as F
 
 from bureaumill.layouts.profiles import HEADER, RAW
-from bureaumill.operators.ordering import ordered_reports
+from bureaumill.operators.ordering import in_order_ranges
 from bureaumill.operators.parsing import parse_table
-from bureaumill.operators.ties import with_repeat_mark
+from bureaumill.operators.ties import MAX_BITMAP_SETTING, with_repeat_mark
+from bureaumill.sources.scratch import scratch_space, shared_folder
 from tests.builders import address, deliveries_frame, delivery, header, inquiry
 from tests.compare import bag
 
@@ -46,18 +48,48 @@ def test_flags_do_not_depend_on_how_the_source_is_laid_out(spark):
     assert bag(as_given) == bag(turned)
 
 
-def test_a_crowd_of_copies_is_split_and_still_numbered_without_gaps(spark, capsys):
-    crowd = [delivery("crowd", header() + inquiry(), partner="P5")] * 2_000
-    others = [delivery(f"{n}", header() + inquiry(), partner=f"P{n % 10}") for n in range(4_000)]
-    reports = deliveries_frame(spark, crowd + others)
+def range_sizes(deliveries) -> Counter:
+    with scratch_space(deliveries.sparkSession) as scratch:
+        ranges = in_order_ranges(deliveries, deliveries.count(), scratch).select("order_range")
+        return Counter(ranges.collect())
 
-    in_ranges = ordered_reports(reports).where("id = 'crowd'")
-    assert max(Counter(row.order_range for row in in_ranges.collect()).values()) < 500
 
-    counts = parse_table(reports, RAW, "inquries").select(F.right("match_flag", F.lit(10)))
-    counts.explain("formatted")
-    assert "cut_points" not in capsys.readouterr().out
-    assert sorted(int(row[0]) for row in counts.collect()) == list(range(6_000))
+def test_ranges_are_even_and_grow_with_the_input(spark, monkeypatch):
+    monkeypatch.setattr("bureaumill.operators.ordering.ROWS_PER_RANGE", 500)
+    rows = [delivery(f"{n}", "FULL", partner=f"P{n % 3}") for n in range(10_000)]
+    sizes = range_sizes(deliveries_frame(spark, rows))
+    assert len(sizes) >= 19 and max(sizes.values()) < 1_000
+
+
+def test_a_crowded_key_is_split_without_collecting_texts_or_leaving_scratch(spark, monkeypatch):
+    def numbered(n: int) -> str:
+        return header() + inquiry(member=f"{n:05}")
+
+    crowd = [delivery("crowd", numbered(max(n, 1_000)), partner="P1") for n in range(2_000)]
+    others = [delivery(f"{n}", numbered(n), partner="P2") for n in range(2_000, 4_000)]
+    reports = deliveries_frame(spark, crowd[::-1] + others)
+    collect = type(reports).collect
+
+    def collect_no_text(rows):
+        assert "FULL" not in str(collected := collect(rows))
+        return collected
+
+    monkeypatch.setattr(type(reports), "collect", collect_no_text)
+    assert max(range_sizes(reports).values()) < 900
+
+    monkeypatch.setattr("bureaumill.operators.ties.MAX_TIED_TEXTS", 60)
+    scratch_before = set(Path(urlsplit(shared_folder(spark)).path).glob("scratch-*"))
+    flags = parse_table(reports, RAW, "inquries").select("match_flag", "member_number").collect()
+    assert set(Path(urlsplit(shared_folder(spark)).path).glob("scratch-*")) == scratch_before
+    assert sorted((int(flag[-10:]), int(member)) for flag, member in flags) == [
+        (n, max(n, 1_000)) for n in range(4_000)
+    ]
+
+
+def test_without_room_for_a_bitmap_every_row_is_marked(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_BITMAP_SETTING, 0)
+    assert with_repeat_mark(session.range(5), ["id"]).where("may_repeat").count() == 5
 
 
 @pytest.mark.parametrize(

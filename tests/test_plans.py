@@ -36,15 +36,30 @@ ORDERED = [
 
 
 @pytest.fixture
-def plan_of(spark, tiny_dir, capsys):
+def plan_of(spark, tiny_dir, capsys, monkeypatch):
+    """The plans of all that a query stores on its way, followed by that of its result."""
+    frame_type = type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+
+    def explained(rows: DataFrame) -> DataFrame:
+        rows.explain("formatted")
+        return rows
+
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(explained(rows)))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(explained(rows))))
+
     def explain(name: str) -> str:
-        result: DataFrame = QUERIES[name](spark, tiny_dir)
-        result.explain("formatted")
+        explained(QUERIES[name](spark, tiny_dir))
         return capsys.readouterr().out
 
     return explain
 
 
+def shuffles(plan: str, column: str = "") -> int:
+    """How many exchanges carry the column."""
+    return sum(column in inputs for inputs in re.findall(r"\) Exchange\nInput .*", plan))
+
+
 @pytest.mark.parametrize("name", PER_REPORT)
 def test_work_on_single_reports_needs_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
@@ -59,9 +74,33 @@ def test_texts_are_read_and_searched_once(plan_of, name):
 
 @pytest.mark.parametrize("name", [*AGGREGATED, *ORDERED, "report_intake_funnel", "flag_link_audit"])
 def test_texts_stay_out_of_shuffles_unless_they_break_a_tie(plan_of, name):
-    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(name))
-    assert shuffled
-    assert not any("file_raw_content" in columns for columns in shuffled)
+    plan = plan_of(name)
+    assert shuffles(plan) and not shuffles(plan, "file_raw_content")
+
+
+@pytest.mark.parametrize("name", ["raw_header", "raw_monthly_load", "raw_selected_header"])
+def test_raw_headers_and_loads_search_and_shuffle_each_text_once(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("regexp_extract_all") == shuffles(plan, "file_raw_content") == 1
+
+
+@pytest.mark.parametrize("name", ["raw_address", "flag_link_audit", "header_address_join"])
+def test_hits_are_searched_and_numbered_once(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("regexp_extract_all") == shuffles(plan, "order_range") == 1
+    assert plan.count("partial_bitmap_construct_agg") == 1
+
+
+def test_a_typed_month_is_loaded_without_shuffling_reports_or_hits(plan_of):
+    plan = plan_of("typed_monthly_load")
+    assert "mfile" in plan and "segment_text" in plan
+    assert not any(shuffles(plan, text) for text in ("file_raw_content", "mfile", "segment_text"))
+
+
+@pytest.mark.parametrize("name", ["trade_roll_rates", "public_record_timeline"])
+def test_picking_last_rows_needs_no_global_order(plan_of, name):
+    plan = plan_of(name)
+    assert "order_range" not in plan and not shuffles(plan, "hits#")
 
 
 @pytest.mark.parametrize(

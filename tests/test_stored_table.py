@@ -1,13 +1,14 @@
 """What readers of a stored table see, and what stays on disk."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, create_autospec
 
 import pytest
 from pyspark.sql.types import StructType
 
 from bureaumill.operators.frames import small_frame
 from bureaumill.plans.compaction import compact_table
+from bureaumill.sources.files import Folder
 from bureaumill.sources.scratch import scratch_space, shared_folder
 from bureaumill.sources.stored_table import Entry, Step, StoredTable
 
@@ -85,6 +86,22 @@ def test_compaction_merges_folders_and_keeps_all_rows(open_table, rows):
     assert compact_table(table) == []
 
 
+def test_a_compacted_table_opens_without_reading_its_history(open_table, rows, monkeypatch):
+    table = open_table()
+    table.append(rows((1, "2024-01"), (2, "2024-02")), Step("a", ["2024-01", "2024-02"]))
+    table.replace(table.folders(["2024-02"]), rows((3, "2024-02")), Step("b"))
+    for number in range(30):
+        table.record(Entry(Step(f"batch-{number}"), [], []))
+    compact_table(table)
+    table.replace(table.folders(["2024-01"]), rows((4, "2024-01")), Step("c"))
+
+    reads = create_autospec(Folder.read_text, side_effect=Folder.read_text)
+    monkeypatch.setattr(Folder, "read_text", reads)
+    assert values(open_table().read()) == [3, 4]
+    assert reads.call_count == 2
+    assert open_table().is_finished(Step("batch-7"))
+
+
 def test_rows_of_another_schema_are_refused(open_table, rows):
     with pytest.raises(TypeError):
         open_table().write(rows((1, "2024-01")).selectExpr("string(value)", "file_month"))

@@ -114,16 +114,36 @@ def test_sessions_equal_a_plain_walk_whatever_the_batches(feed):
     assert bag(job.result()) == Counter(sessions)
 
 
-def test_the_number_of_buckets_cannot_change(spark, feed, target):
-    feed(RequestSessionStream, delivery("1", None))
-    with pytest.raises(ValueError):
-        RequestSessionStream(spark, target, buckets=3)
+@pytest.mark.parametrize("job_type", [LatestScoreStream, RequestSessionStream, SegmentYieldStream])
+def test_a_batch_writes_only_its_own_share_and_no_text(feed, target, job_type):
+    def reports(numbers: range) -> list:
+        days = (str(date(2020, 1, 1) + timedelta(weeks=number)) for number in numbers)
+        return [delivery("1", header() + score(700), day, partner=day) for day in days]
+
+    before = feed(job_type, *reports(range(200))).table.folders()
+    job = feed(job_type, *reports(range(199, 203)))
+    added = set(job.table.folders()) - set(before)
+    assert set(before) < set(job.table.folders()) and job.table.read_folders(added).count() == 3
+    assert "FULL" not in str(job.table.read().collect())
+    assert not list(Path(target).rglob("state"))
+
+    result = bag(job.result())
+    job.compact()
+    assert len(job.table.folders()) == 1
+    assert len(result) == 203 and bag(feed(job_type, *reports(range(5))).result()) == result
+
+
+def test_a_stop_between_keys_and_counts_loses_nothing(feed):
+    with stop_before_recording("request_sessions"):
+        feed(RequestSessionStream, delivery("1", None), delivery("2", None))
+    job = feed(RequestSessionStream, delivery("2", None), delivery("3", None))
+    assert [session.n_requests for session in job.result().collect()] == [3]
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, target):
     landing = tmp_path / "landing"
     landing.mkdir()
-    job = RequestSessionStream(spark, target)
+    job = RequestSessionStream(spark, target, compact_after=1)
     running = job.start(read_landing(spark, str(landing)), interval="100 milliseconds")
     try:
         for number, request_id in enumerate("112"):
