@@ -21,6 +21,7 @@ all there is to know. So no repeat is lost, and words, not hashes, decide every
 import math
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -33,7 +34,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from bureaumill.llm.frames import DOCUMENT_KEY, keyed_texts, narrowed_to, with_fields, with_finding
 from bureaumill.llm.suffix_automaton import SuffixAutomaton
 from bureaumill.llm.words import Words, ranges, row_chunks, sequence_hashes
-from bureaumill.operators.frames import union_all
 from bureaumill.operators.joins import join_summary
 from bureaumill.sources.scratch import Scratch, checkpoint, scratch_space
 
@@ -41,6 +41,9 @@ from bureaumill.sources.scratch import Scratch, checkpoint, scratch_space
 _PASSAGE_WINDOWS = 64
 _SHARD_PASSAGES = 512
 
+_PASSAGES = (
+    "doc_id long, version long, start long, text string, anchor long, uses long, earliest boolean"
+)
 # Words ``start`` to ``end`` of a document: repeated, or still unmatched if their text is given.
 _OUTCOME = pa.schema(
     [(name, pa.int64()) for name in (*DOCUMENT_KEY, "start", "end")] + [("text", pa.string())]
@@ -77,15 +80,12 @@ def remove_repeated_passages(
     if min(min_words, crowded_above) < 1:
         raise ValueError("min_words and crowded_above must be positive")
     stretches = keyed_texts(documents).dropna().withColumn("start", F.lit(0).cast("long"))
-    repeats = []
     with scratch_space(documents.sparkSession) as scratch:
-        for anchor_words in (math.ceil(min_words / 4), min_words):
-            passages = _shared_passages(stretches, min_words, anchor_words, scratch)
-            outcome = _match(passages, min_words, broadcast_passages, crowded_above, scratch)
-            repeats.append(outcome.where(F.col("text").isNull()))
-            stretches = outcome.dropna().drop("end")
+        search = _Search(min_words, broadcast_passages, crowded_above, scratch)
+        outcome = search.run(stretches, anchor_words=math.ceil(min_words / 4))
+        outcome = outcome.union(search.run(outcome.dropna().drop("end"), anchor_words=min_words))
         spans = F.collect_set(F.struct("start", "end")).alias("removed_spans")
-        found = checkpoint(union_all(repeats).groupBy(DOCUMENT_KEY).agg(spans))
+        found = checkpoint(outcome.where(F.isnull("text")).groupBy(DOCUMENT_KEY).agg(spans))
     cut_out = F.arrow_udf(_cut_out, from_arrow_schema(_CLEANED)).asNondeterministic()
     return with_fields(
         with_finding(documents, found, "removed_spans"),
@@ -93,94 +93,94 @@ def remove_repeated_passages(
     )
 
 
-def _shared_passages(
-    stretches: DataFrame, min_words: int, anchor_words: int, scratch: Scratch
-) -> DataFrame:
-    """The passages whose anchor several documents have, with its number of ``uses``.
+@dataclass(frozen=True)
+class _Search:
+    """One search of (doc_id, version, start, text) stretches for windows of earlier documents."""
 
-    Only anchors are shuffled to find them. ``earliest`` marks those of the first such document.
-    """
-    stretches = stretches.withColumn("stretch", F.xxhash64("version", "start", "text"))
-    runs = scratch.stage(
-        stretches.select("doc_id", "stretch", "text").mapInArrow(
-            partial(_anchor_runs, min_words=min_words, anchor_words=anchor_words),
-            "doc_id long, stretch long, anchor long, offset int, size int",
+    min_words: int
+    broadcast_passages: int
+    crowded_above: int
+    scratch: Scratch
+
+    def run(self, stretches: DataFrame, anchor_words: int) -> DataFrame:
+        """The stored outcome. Only anchors are shuffled to find the passages worth matching."""
+        stretches = stretches.withColumn("stretch", F.xxhash64("version", "start", "text"))
+        runs = self.scratch.stage(
+            stretches.select("doc_id", "stretch", "text").mapInArrow(
+                partial(_anchor_runs, min_words=self.min_words, anchor_words=anchor_words),
+                "doc_id long, stretch long, anchor long, offset int, size int",
+            )
         )
-    )
-    shared = scratch.stage(
-        runs.groupBy("anchor")
-        .agg(
-            F.min("doc_id").alias("first"),
-            F.max("doc_id").alias("last"),
-            F.count("*").alias("uses"),
+        holders = (F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        anchors = runs.groupBy("anchor").agg(*holders, F.count("*").alias("uses"))
+        shared = self.scratch.stage(anchors.where(F.col("first") < F.col("last")))
+        passages = self._passages(stretches, join_summary(runs, shared, ["anchor"]))
+
+        popular_from = self._popular_from(shared)
+        is_popular = F.col("uses") >= popular_from
+        needs_leader = is_popular | (F.col("uses") > self.crowded_above)
+        leaders = passages.where(F.col("earliest") & needs_leader).dropDuplicates(["anchor"])
+        leaders = self.scratch.stage(leaders)
+        automaton = tuple(_automaton(leaders.where(is_popular).toArrow()))
+        broadcast = stretches.sparkSession.sparkContext.broadcast(automaton)
+        in_place = (
+            passages.where(is_popular)
+            .withColumn("search_on", F.lit(True))
+            .mapInArrow(
+                partial(_match_broadcast, automaton=broadcast, min_words=self.min_words),
+                from_arrow_schema(_OUTCOME),
+            )
         )
-        .where(F.col("first") < F.col("last"))
-    )
-    earliest = (F.col("doc_id") == F.col("first")).alias("earliest")
-    wanted = scratch.stage(
-        join_summary(runs, shared, ["anchor"])
-        .groupBy("doc_id", "stretch")
-        .agg(F.collect_set(F.struct("offset", "size", "anchor", "uses", earliest)).alias("runs"))
-    )
-    passages = (
-        narrowed_to(stretches, wanted)
-        .join(wanted, ["doc_id", "stretch"])
-        .withColumn("runs", F.sort_array("runs"))
-        .mapInArrow(
-            _cut_passages,
-            "doc_id long, version long, start long, text string, "
-            "anchor long, uses long, earliest boolean",
+        routed = self._match_in_shards(passages.where(~is_popular), leaders.where(~is_popular))
+        outcome = self.scratch.stage(in_place.union(routed))
+        broadcast.destroy()
+        return outcome
+
+    def _passages(self, stretches: DataFrame, runs: DataFrame) -> DataFrame:
+        """The words of each run. ``earliest`` marks those of its anchor's first document."""
+        earliest = (F.col("doc_id") == F.col("first")).alias("earliest")
+        own_runs = F.collect_set(F.struct("offset", "size", "anchor", "uses", earliest))
+        wanted = self.scratch.stage(
+            runs.groupBy("doc_id", "stretch").agg(F.sort_array(own_runs).alias("runs"))
         )
-    )
-    return scratch.stage(passages.withColumn("passage_id", F.monotonically_increasing_id()))
-
-
-def _match(
-    passages: DataFrame,
-    min_words: int,
-    broadcast_passages: int,
-    crowded_above: int,
-    scratch: Scratch,
-) -> DataFrame:
-    """Stream every passage through the automaton of its shard."""
-    leaders = scratch.stage(passages.where("earliest").dropDuplicates(["anchor"]))
-    popular = checkpoint(leaders.orderBy(F.desc("uses"), "anchor").limit(broadcast_passages))
-    popular_anchors = F.broadcast(popular.select("anchor"))
-    automaton = passages.sparkSession.sparkContext.broadcast(tuple(_automaton(popular.toArrow())))
-    in_place = (
-        passages.join(popular_anchors, "anchor", "left_semi")
-        .withColumn("search_on", F.lit(True))
-        .mapInArrow(
-            partial(_match_broadcast, automaton=automaton, min_words=min_words),
-            from_arrow_schema(_OUTCOME),
+        return self.scratch.stage(
+            narrowed_to(stretches, wanted)
+            .join(wanted, ["doc_id", "stretch"])
+            .mapInArrow(_cut_passages, _PASSAGES)
+            .withColumn("passage_id", F.monotonically_increasing_id())
         )
-    )
 
-    parts = F.ceil(F.col("uses") / crowded_above)
-    members = passages.withColumns(
-        {"part": F.pmod(F.xxhash64("passage_id"), parts), "search_on": parts > 1}
-    )
-    copies = leaders.where(parts > 1).select(
-        "*",
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-        F.lit(False).alias("search_on"),
-    )
-    shards = passages.count() // _SHARD_PASSAGES + 1
-
-    def match_shard(shard: pa.Table) -> pa.Table:
-        return pa.table(_stream(shard, _automaton(shard), min_words))
-
-    routed = (
-        members.unionByName(copies)
-        .join(popular_anchors, "anchor", "left_anti")
-        .withColumn("shard", F.pmod(F.xxhash64("anchor", "part"), F.lit(shards)))
-        .select("shard", *DOCUMENT_KEY, "start", "text", "search_on")
-        .groupBy("shard")
-        .applyInArrow(match_shard, from_arrow_schema(_OUTCOME))
-    )
-    outcome = scratch.stage(in_place.unionByName(routed))
-    automaton.destroy()
-    return outcome
+    def _popular_from(self, anchors: DataFrame) -> int:
+        """The least number of uses from which all anchors fit into the broadcast shard."""
+        room = self.broadcast_passages
+        histogram = anchors.groupBy("uses").count().orderBy(F.desc("uses")).limit(room + 1)
+        for uses, count in histogram.collect():
+            if (room := room - count) < 0:
+                return uses + 1
+        return 0
+
+    def _match_in_shards(self, passages: DataFrame, leaders: DataFrame) -> DataFrame:
+        """Bring each shard's passages together. Every part of a crowded anchor gets its leader."""
+        min_words = self.min_words
+
+        def match_shard(shard: pa.Table) -> pa.Table:
+            return pa.table(_stream(shard, _automaton(shard), min_words))
+
+        parts = F.ceil(F.col("uses") / self.crowded_above)
+        members = passages.withColumns(
+            {"part": F.pmod(F.xxhash64("passage_id"), parts), "search_on": parts > 1}
+        )
+        copies = leaders.where(parts > 1).withColumns(
+            {"part": F.explode(F.sequence(F.lit(0), parts - 1)), "search_on": F.lit(False)}
+        )
+        shards = passages.count() // _SHARD_PASSAGES + 1
+        return (
+            members.unionByName(copies)
+            .withColumn("shard", F.pmod(F.xxhash64("anchor", "part"), F.lit(shards)))
+            .select("shard", *DOCUMENT_KEY, "start", "text", "search_on")
+            .groupBy("shard")
+            .applyInArrow(match_shard, from_arrow_schema(_OUTCOME))
+        )
 
 
 def _anchor_runs(
