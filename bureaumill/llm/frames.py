@@ -1,6 +1,9 @@
 """DataFrame steps that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bureaumill.operators.frames import MAX_BROADCAST_ROWS, broadcast_if_small
@@ -12,6 +15,8 @@ DOCUMENT_KEY = ["doc_id", "version"]
 # Spark's increasing row ids hold the partition above this many bits of the row's rank in it.
 _RANK_BITS = 33
 
+Tool = TypeVar("Tool")
+
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """Only (doc_id, version, text), so that no other column can clash with a working column."""
@@ -85,5 +90,18 @@ def block_offsets(rows: DataFrame, within: list[str], block: list[str]) -> DataF
     return broadcast_if_small(checkpoint(offsets))
 
 
+def once_per_worker(spark: SparkSession, make: Callable[[], Tool]) -> Callable[[], Tool]:
+    """``make`` for use in tasks, whose result the tasks of one worker process then share."""
+    # A worker unpickles a broadcast once, and keeps it for as long as its tasks use it.
+    made = spark.sparkContext.broadcast([])
+
+    def tool() -> Tool:
+        if not made.value:
+            made.value.append(make())
+        return made.value[0]
+
+    return tool
+
+
 def _key_of(documents: DataFrame) -> tuple[Column, Column]:
     return documents["doc_id"].cast("long"), F.xxhash64(documents["text"].cast("string"))

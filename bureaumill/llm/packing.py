@@ -7,7 +7,7 @@ sequence crosses documents and none needs padding (Pouransari et al., "Dataset D
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bureaumill.llm.frames import block_offsets, keyed_texts
+from bureaumill.llm.frames import block_offsets, keyed_texts, once_per_worker
 from bureaumill.llm.inputs import tokenizer_file
 from bureaumill.llm.tokenizing import ID_TYPE, TextEncoder
 from bureaumill.llm.words import offsets_of, row_chunks
@@ -49,9 +49,11 @@ def pack_documents(
         raise ValueError("max_length must be a power of two")
     if batch_tokens < 1 or batch_tokens % max_length:
         raise ValueError("batch_tokens must be a multiple of max_length")
-    encoder = partial(TextEncoder, tokenizer_file(tokenizer), special_tokens_as_text)
-    cut = partial(_cut_documents, new_encoder=encoder, end_id=end_id, max_length=max_length)
-    pieces = (scratch or Scratch(documents.sparkSession)).stage(
+    spark = documents.sparkSession
+    new_encoder = partial(TextEncoder, tokenizer_file(tokenizer), special_tokens_as_text)
+    encoder = once_per_worker(spark, new_encoder)
+    cut = partial(_cut_documents, encoder=encoder, end_id=end_id, max_length=max_length)
+    pieces = (scratch or Scratch(spark)).stage(
         keyed_texts(documents)
         .drop("version")
         .mapInArrow(cut, _PIECES)
@@ -91,13 +93,15 @@ def binary_pieces(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.n
 
 
 def _cut_documents(
-    batches: Iterator[pa.RecordBatch], new_encoder: partial, end_id: int, max_length: int
+    batches: Iterator[pa.RecordBatch],
+    encoder: Callable[[], TextEncoder],
+    end_id: int,
+    max_length: int,
 ) -> Iterator[pa.RecordBatch]:
     """The pieces of one partition, each with its rank among those of its length there."""
-    encoder = new_encoder()
     seen: Counter = Counter()
     for rows in row_chunks(batches):
-        ids, offsets = encoder.encode(rows["text"])
+        ids, offsets = encoder().encode(rows["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         totals = np.diff(offsets) + 1
         owners, lengths = binary_pieces(totals, max_length)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
-from bureaumill.llm.frames import with_fields
+from bureaumill.llm.frames import once_per_worker, with_fields
 from bureaumill.llm.inputs import tokenizer_file
 from bureaumill.llm.unigram import UnigramVocabulary
 from bureaumill.llm.words import WordMemo, Words, run_sums, text_chunks
@@ -48,13 +49,13 @@ def count_tokens(documents: DataFrame, pieces: Mapping[str, float]) -> DataFrame
     A null or empty text has zero of each. Only the text is read, so repeated rows get equal
     results.
     """
+    segmenter = once_per_worker(documents.sparkSession, partial(_segmenter, pieces))
 
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segment = WordMemo(UnigramVocabulary(pieces).segment)
         for texts in text_chunks(batches):
             words = Words.split(texts)
             distinct, places = words.distinct()
-            per_word = np.fromiter(chain.from_iterable(segment(distinct)), np.float64)
+            per_word, _ = segmenter()(distinct)
             tokens, log_prob = run_sums(per_word.reshape(-1, 2)[places], words.offsets).T
             columns = [words.counts, tokens.astype(np.int64), log_prob]
             yield pa.record_batch(columns, schema=_COUNTS).to_struct_array()
@@ -67,3 +68,14 @@ def token_totals(counted: DataFrame, *by: str) -> DataFrame:
     """The ``documents`` and ``tokens`` per group of counted documents, or of the whole corpus."""
     tokens = F.coalesce(F.sum("n_tokens"), F.lit(0))
     return counted.groupBy(*by).agg(F.count("*").alias("documents"), tokens.alias("tokens"))
+
+
+def _segmenter(pieces: Mapping[str, float]) -> WordMemo:
+    """Gives two numbers per word: its token count and its log probability."""
+    vocabulary = UnigramVocabulary(pieces)
+
+    def segment(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        pairs = chain.from_iterable(vocabulary.segment(words))
+        return np.fromiter(pairs, np.float64), np.full(len(words), 2)
+
+    return WordMemo(segment, np.dtype(np.float64))

@@ -12,7 +12,8 @@ from bureaumill.llm.words import WordMemo, Words, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-_TEXTS_PER_CALL = 1024
+_PORTION = 128
+_SEPARATOR = " \x01 "
 _SPACING_PROBE = " It's  two\twords,\r\nor 42 - é\x0b.\x0c"
 
 
@@ -20,7 +21,7 @@ class TextEncoder:
     """Turns texts into ids, adding no special token.
 
     If the tokenizer drops white space, the ids of a text are those of its words. Each different
-    word is then encoded once per task, which is several times faster and gives the same ids.
+    word is then encoded about once, which is several times faster and gives the same ids.
     """
 
     def __init__(self, definition: bytes, special_tokens_as_text: bool):
@@ -29,26 +30,40 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.encode_special_tokens = special_tokens_as_text
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        whole, *parts = self._packed_ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._word_ids = WordMemo(self._packed_ids) if whole == b"".join(parts) else None
+        whole, _ = self._encode_texts([_SPACING_PROBE])
+        by_word, _ = self._encode_texts(_SPACING_PROBE.split())
+        drops_space = np.array_equal(whole, by_word)
+        self._word_ids = WordMemo(self._encode_words, ID_TYPE) if drops_space else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it. Null is empty."""
         if self._word_ids is None:
-            return _concatenated(list(self._packed_ids(texts.fill_null("").to_pylist())))
+            ids, sizes = self._encode_texts(texts.fill_null("").to_pylist())
+            return ids, offsets_of(sizes)
         words = Words.split(texts)
         distinct, places = words.distinct()
-        ids, offsets = _concatenated(self._word_ids(distinct))
-        sizes = np.diff(offsets)[places]
-        return ids[ranges(offsets[places], sizes)], offsets_of(sizes)[words.offsets]
+        ids, sizes = self._word_ids(distinct)
+        starts, sizes = offsets_of(sizes)[places], sizes[places]
+        return ids[ranges(starts, sizes)], offsets_of(sizes)[words.offsets]
 
-    def _packed_ids(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            portion = texts[start : start + _TEXTS_PER_CALL]
+    def _encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has."""
+        ids, sizes = array("I"), []
+        for portion in _portions(texts):
             for encoding in self._tokenizer.encode_batch_fast(portion, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+                ids.fromlist(encoding.ids)
+                sizes.append(len(encoding))
+        return np.array(ids, ID_TYPE), np.array(sizes, np.int64)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words. A call costs more than a word, so they are strung together."""
+        separator, _ = self._encode_texts([_SEPARATOR])
+        ids, _ = self._encode_texts([_SEPARATOR.join([*some, ""]) for some in _portions(words)])
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(ends) != len(words):
+            return self._encode_texts(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
-def _concatenated(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, packed), np.int64) // ID_TYPE.itemsize
-    return np.frombuffer(b"".join(packed), np.uint32).astype(ID_TYPE), offsets_of(sizes)
+
+def _portions(texts: list[str]) -> Iterator[list[str]]:
+    return (texts[start : start + _PORTION] for start in range(0, len(texts), _PORTION))

@@ -12,6 +12,7 @@ import xxhash
 CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 256
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SLOT = np.dtype([("check", np.uint64), ("start", np.int32), ("size", np.int32)])
 
 
 def chunk_ranges(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> list[slice]:
@@ -103,8 +104,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         distinct, places = self.distinct()
-        spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[places]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, _spellings(distinct)), np.uint64)[places]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For all ``width`` consecutive words in a text: the text, and the start in ``flat``."""
@@ -118,22 +118,51 @@ class Words:
 
 
 class WordMemo:
-    """Remembers a costly result per word. Once it is full, new words are computed each time."""
-
-    CAPACITY = 400_000
-    LONGEST_WORD = 40
-
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
+    """Remembers a few costly numbers per word, in a table of fixed size.
+
+    ``compute`` gives the numbers of some words in one array, and how many each word has. One half
+    of a word's 128-bit hash picks its slot, and the other tells whether the slot still holds it.
+    """
+
+    def __init__(
+        self,
+        compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        dtype: np.dtype,
+        slots: int = 1 << 22,
+    ):
         self._compute = compute
-        self._known: dict = {}
-
-    def __call__(self, distinct: pa.Array) -> list:
-        words = distinct.to_numpy(zero_copy_only=False)
-        results = list(map(self._known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        new_words = words[missing].tolist()
-        for place, word, result in zip(missing, new_words, self._compute(new_words), strict=True):
-            results[place] = result
-            if len(self._known) < self.CAPACITY and len(word) <= self.LONGEST_WORD:
-                self._known[word] = result
-        return results
+        self._slots = np.zeros(slots, _SLOT)
+        self._pool = np.empty(2 * slots, dtype)
+        self._used = 0
+
+    def __call__(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """What ``compute`` would give for these words."""
+        digests = b"".join(map(xxhash.xxh3_128_digest, _spellings(distinct)))
+        places, checks = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        places = places % len(self._slots)
+        slots = self._slots[places]
+        is_new = slots["check"] != checks
+        new_words = distinct.filter(is_new).to_numpy(zero_copy_only=False).tolist()
+        new_numbers, slots["size"][is_new] = self._compute(new_words)
+
+        are_new = np.repeat(is_new, slots["size"])
+        numbers = np.empty(len(are_new), self._pool.dtype)
+        numbers[~are_new] = self._pool[ranges(slots["start"][~is_new], slots["size"][~is_new])]
+        numbers[are_new] = new_numbers
+        slots["check"] = checks
+        self._remember(places[is_new], slots[is_new], new_numbers)
+        return numbers, slots["size"]
+
+    def _remember(self, places: np.ndarray, slots: np.ndarray, numbers: np.ndarray) -> None:
+        end = self._used + len(numbers)
+        if end > len(self._pool):
+            self._slots["check"], self._used = 0, 0
+            return
+        slots["start"] = self._used + offsets_of(slots["size"])[:-1]
+        self._slots[places] = slots
+        self._pool[self._used : end] = numbers
+        self._used = end
+
+
+def _spellings(words: pa.Array) -> np.ndarray:
+    return words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
