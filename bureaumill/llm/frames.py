@@ -60,12 +60,12 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return documents.join(keys, same, "left_anti")
 
 
-def narrowed_to(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Before a join on ``doc_id``, keep unwanted texts out of its shuffle if the ids are few."""
-    ids = checkpoint(wanted.select("doc_id").distinct())
-    if ids.count() > MAX_BROADCAST_ROWS:
-        return texts
-    return texts.join(F.broadcast(ids), "doc_id", "left_semi")
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Before a join on a number, keep unwanted rows out of its shuffle if few keys are wanted."""
+    keys = checkpoint(wanted.select(key).distinct())
+    if keys.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(keys), key, "left_semi")
 
 
 def partition_of(row_id: str) -> Column:

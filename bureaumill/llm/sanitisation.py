@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bureaumill.llm.frames import DOCUMENT_KEY, keyed_texts, with_fields, with_finding
+from bureaumill.llm.frames import DOCUMENT_KEY, keyed_texts, narrowed_to, with_fields, with_finding
 from bureaumill.llm.identifiers import find_identifiers
 from bureaumill.llm.spans import Slicer, find_all, let, rewrite, with_reach, with_slices
 from bureaumill.operators.joins import join_summary
@@ -79,8 +79,10 @@ def _risky_forms(texts: DataFrame, disclosure: Disclosure, scratch: Scratch) ->
         )
     )
     pairs = scratch.stage(_supported(meetings, ["entity", "form"], "joint_docs", disclosure))
+    form_hash = F.xxhash64("form").alias("form_hash")
+    held = texts.select(F.explode(_forms(F.col("text"), disclosure.stem_chars)).alias("form"))
     forms = (
-        texts.select(F.explode(_forms(F.col("text"), disclosure.stem_chars)).alias("form"))
+        narrowed_to(held.select("form", form_hash), pairs.select(form_hash), "form_hash")
         .groupBy("form")
         .agg(F.count("*").alias("form_docs"))
     )
