@@ -10,13 +10,15 @@ WITH texts AS (
         FOR place IN generate_series(1, greatest(len(words) - 9, least(len(words), 1)))
     ]) AS run
     FROM texts WHERE doc_id IS NULL
-), document_windows AS (
-    SELECT doc_id, size, unnest(generate_series(1, len(words) - size + 1)) AS place, unnest([
-        array_to_string(words[i:i + size - 1], ' ')
-        FOR i IN generate_series(1, len(words) - size + 1)
-    ]) AS run
-    FROM texts, (SELECT DISTINCT size FROM item_windows)
+), stretches AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+    ) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
     WHERE doc_id IS NOT NULL
+), document_windows AS (
+    SELECT doc_id, size, place, array_to_string(ahead[:size], ' ') AS run
+    FROM stretches JOIN (SELECT DISTINCT size FROM item_windows) ON size <= len(ahead)
 ), hit_words AS (
     SELECT doc_id, item_id, unnest(range(place, place + size)) AS place
     FROM document_windows JOIN item_windows USING (size, run)

@@ -4,14 +4,17 @@ WITH RECURSIVE texts AS (
         '[^ \t-\r]+'
     ) AS words
     FROM documents
-), shingle_sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[place:place + 4], ' ')
-        FOR place IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))
-    ]) AS shingles
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
     FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM places
+    QUALIFY place <= greatest(n - 4, 1)
 ), elements AS (
-    SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM shingle_sets
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles
 ), links AS (
     SELECT a.doc_id, b.doc_id AS other
     FROM elements a JOIN elements b USING (shingle)
@@ -24,8 +27,8 @@ WITH RECURSIVE texts AS (
 )
 SELECT
     doc_id,
-    any_value(len(shingles)) AS n_shingles,
+    coalesce(any_value(n), 0) AS n_shingles,
     min(origin) AS component_id,
     min(origin) = doc_id AS kept
-FROM shingle_sets JOIN reached USING (doc_id)
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, n FROM elements) USING (doc_id)
 GROUP BY doc_id
