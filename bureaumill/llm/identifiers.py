@@ -1,6 +1,8 @@
 """Direct identifiers in a text: e-mail and IP addresses, card and telephone numbers."""
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from bureaumill.functions.arrays import array_sum
 from bureaumill.llm.spans import find_all
 
+_IN_EVERY_KIND = "[0-9@]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -56,6 +59,12 @@ KINDS = {
 }
 
 
+def may_have_identifier(text: Column) -> Column:
+    """Whether some pattern matches, valid or not. Never null."""
+    matches = reduce(operator.or_, (text.rlike(kind.pattern) for kind in KINDS.values()))
+    return text.isNotNull() & text.rlike(_IN_EVERY_KIND) & matches
+
+
 def find_identifiers(text: Column) -> Column:
     """The identifiers as (start, end, kind, entity), ordered by start and then as in ``KINDS``.
 
@@ -64,7 +73,7 @@ def find_identifiers(text: Column) -> Column:
     """
     found = F.concat(*(_of_kind(text, order, name) for order, name in enumerate(KINDS)))
     ordered = F.transform(F.sort_array(found), lambda span: span.dropFields("order"))
-    return F.when(text.rlike("[0-9@]"), ordered).otherwise(F.array())
+    return F.when(text.rlike(_IN_EVERY_KIND), ordered).otherwise(F.array())
 
 
 def _of_kind(text: Column, order: int, name: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.llm.frames import DOCUMENT_KEY, keyed_texts, narrowed_to, with_fields, with_finding
-from bureaumill.llm.identifiers import find_identifiers
+from bureaumill.llm.identifiers import find_identifiers, may_have_identifier
 from bureaumill.llm.spans import Slicer, find_all, let, rewrite, with_reach, with_slices
 from bureaumill.operators.joins import join_summary
 from bureaumill.sources.scratch import Scratch, checkpoint, scratch_space
@@ -57,13 +57,18 @@ def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
     """
     with scratch_space(documents.sparkSession) as scratch:
         risky = checkpoint(_risky_forms(keyed_texts(documents), disclosure, scratch))
+    # The risky forms travel in the column that the result replaces, so they clash with no other.
+    risky = risky.withColumnRenamed("forms", "spans")
     text = F.col("text").cast("string")
     result = let(
         _spans(text, F.col("spans"), disclosure.stem_chars),
         lambda spans: F.struct(spans.alias("spans"), rewrite(text, spans).alias("sanitised_text")),
     )
-    risky = risky.withColumnRenamed("forms", "spans")
-    return with_fields(with_finding(documents, risky, "spans"), result)
+    # Most texts have nothing to protect, and stay out of the join.
+    is_suspect = may_have_identifier(text)
+    suspects = with_finding(documents.where(is_suspect), risky, "spans")
+    clean = documents.where(~is_suspect).withColumns({"spans": F.array(), "sanitised_text": text})
+    return with_fields(suspects, result).union(clean)
 
 
 def _risky_forms(texts: DataFrame, disclosure: Disclosure, scratch: Scratch) -> DataFrame:
