@@ -20,16 +20,17 @@ from bureaumill.operators.ties import TIE_RANK, ranked_by_text
 from bureaumill.sources.scratch import Scratch
 
 ORDER_RANGE = "order_range"
-# A range is one task. There is one cut point per range, and never fewer ranges than partitions.
+# A range is one task, and there is one cut point per range.
 ROWS_PER_RANGE = 200_000
 # With so many sampled keys in each, the sizes of the ranges vary by about a tenth.
 _SAMPLES_PER_RANGE = 100
 
 
 def range_count(deliveries: DataFrame, n_rows: int) -> int:
-    """How many ranges so many rows are cut into."""
+    """How many ranges the rows are cut into; at least one per partition, unless rows are few."""
     partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, math.ceil(n_rows / ROWS_PER_RANGE))
+    least = min(partitions, n_rows // _SAMPLES_PER_RANGE + 1)
+    return max(least, math.ceil(n_rows / ROWS_PER_RANGE))
 
 
 def in_order_ranges(deliveries: DataFrame, n_rows: int, scratch: Scratch) -> DataFrame:
