@@ -22,6 +22,8 @@ from bureaumill.sources.scratch import Scratch
 ORDER_RANGE = "order_range"
 # A range is one task, and there is one cut point per range.
 ROWS_PER_RANGE = 200_000
+# Smaller ranges keep all partitions busy, but each writes a file per table.
+MIN_ROWS_PER_RANGE = 4_000
 # With so many sampled keys in each, the sizes of the ranges vary by about a tenth.
 _SAMPLES_PER_RANGE = 100
 
@@ -29,7 +31,7 @@ _SAMPLES_PER_RANGE = 100
 def range_count(deliveries: DataFrame, n_rows: int) -> int:
     """How many ranges the rows are cut into; at least one per partition, unless rows are few."""
     partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    least = min(partitions, n_rows // _SAMPLES_PER_RANGE + 1)
+    least = min(partitions, n_rows // MIN_ROWS_PER_RANGE + 1)
     return max(least, math.ceil(n_rows / ROWS_PER_RANGE))
 
 

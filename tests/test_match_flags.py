@@ -38,13 +38,15 @@ def test_flags_count_by_report_then_code_then_position_and_include_rejected_hits
     )
 
 
-def test_flags_do_not_depend_on_how_the_source_is_laid_out(spark):
+@pytest.mark.parametrize("table", ["inquries", HEADER])
+def test_flags_depend_neither_on_the_layout_nor_on_the_ranges(spark, monkeypatch, table):
     rows = [
         delivery(f"{n % 97}", header() + inquiry() * (n % 4), partner=f"P{n % 11}")
         for n in range(600)
     ]
-    as_given = parse_table(deliveries_frame(spark, rows), RAW, "inquries")
-    turned = parse_table(deliveries_frame(spark, rows[::-1]).repartition(13), RAW, "inquries")
+    as_given = parse_table(deliveries_frame(spark, rows), RAW, table)
+    monkeypatch.setattr("bureaumill.operators.ordering.ROWS_PER_RANGE", 100)
+    turned = parse_table(deliveries_frame(spark, rows[::-1]).repartition(13), RAW, table)
     assert bag(as_given) == bag(turned)
 
 
@@ -75,6 +77,7 @@ def test_a_crowded_key_is_split_without_collecting_texts_or_leaving_scratch(spar
         return collected
 
     monkeypatch.setattr(type(reports), "collect", collect_no_text)
+    monkeypatch.setattr("bureaumill.operators.ordering.ROWS_PER_RANGE", 500)
     assert max(range_sizes(reports).values()) < 900
 
     monkeypatch.setattr("bureaumill.operators.ties.MAX_TIED_TEXTS", 60)
