@@ -32,7 +32,8 @@ def range_count(deliveries: DataFrame, n_rows: int) -> int:
     """How many ranges the rows are cut into; at least one per partition, unless rows are few."""
     partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     least = min(partitions, n_rows // MIN_ROWS_PER_RANGE + 1)
-    return max(least, math.ceil(n_rows / ROWS_PER_RANGE))
+    # Two even for a handful of rows, so that the plan is the same at every size.
+    return max(2, least, math.ceil(n_rows / ROWS_PER_RANGE))
 
 
 def in_order_ranges(deliveries: DataFrame, n_rows: int, scratch: Scratch) -> DataFrame:
