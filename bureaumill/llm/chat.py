@@ -13,7 +13,7 @@ learned exactly once.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from bureaumill.llm.frames import block_offsets, partition_of, rank_of
+from bureaumill.llm.frames import block_offsets, once_per_worker, partition_of, rank_of
 from bureaumill.llm.inputs import tokenizer_file
 from bureaumill.llm.tokenizing import TextEncoder
 from bureaumill.operators.frames import broadcast_if_small
@@ -83,7 +83,8 @@ def rotate_perspectives(
         .select("key.conv_id", "part", "turns.speaker", "turns.text")
     )
     schema = StructType([dialogues.schema["conv_id"], *from_arrow_schema(_EXAMPLE)])
-    return dialogues.mapInArrow(partial(_examples, tokenizer=tokenizer_file(tokenizer)), schema)
+    template = once_per_worker(turns.sparkSession, partial(_Template, tokenizer_file(tokenizer)))
+    return dialogues.mapInArrow(partial(_examples, template=template), schema)
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
@@ -166,13 +167,14 @@ def _header(speaker: str) -> str:
     return f"user name={name}\n"
 
 
-def _examples(batches: Iterator[pa.RecordBatch], tokenizer: bytes) -> Iterator[pa.RecordBatch]:
-    template = _Template(tokenizer)
+def _examples(
+    batches: Iterator[pa.RecordBatch], template: Callable[[], _Template]
+) -> Iterator[pa.RecordBatch]:
     for dialogues in batches:
         schema = _EXAMPLE.insert(0, dialogues.schema.field("conv_id"))
         examples, tokens = [], 0
         for conv_id, part, speakers, texts in zip(*dialogues.columns):
-            for example in template.perspectives(speakers.as_py(), texts.as_py()):
+            for example in template().perspectives(speakers.as_py(), texts.as_py()):
                 examples.append({"conv_id": conv_id.as_py(), "part": part.as_py(), **example})
                 tokens += len(example["token_ids"])
                 if tokens >= _BATCH_TOKENS:

@@ -8,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from bureaumill.llm.byte_pairs import rank_encoding
 from bureaumill.llm.words import WordMemo, Words, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 
 _PORTION = 128
+# The split pattern of a rank encoding runs out of stack in about a million spaces.
+_MAX_RANKED_CHARS = 100_000
 _SEPARATOR = " \x01 "
 _SPACING_PROBE = " It's  two\twords,\r\nor 42 - é\x0b.\x0c"
 
@@ -21,7 +24,8 @@ class TextEncoder:
     """Turns texts into ids, adding no special token.
 
     If the tokenizer drops white space, the ids of a text are those of its words. Each different
-    word is then encoded about once, which is several times faster and gives the same ids.
+    word is then encoded about once, which is several times faster and gives the same ids. So does
+    encoding a plain byte-level vocabulary by its merge ranks.
     """
 
     def __init__(self, definition: bytes, special_tokens_as_text: bool):
@@ -30,6 +34,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.encode_special_tokens = special_tokens_as_text
         self.vocabulary_size = self._tokenizer.get_vocab_size()
+        self._ranks = rank_encoding(definition) if special_tokens_as_text else None
         whole, _ = self._encode_texts([_SPACING_PROBE])
         by_word, _ = self._encode_texts(_SPACING_PROBE.split())
         drops_space = np.array_equal(whole, by_word)
@@ -50,11 +55,17 @@ class TextEncoder:
         """The ids of all texts in one array, and how many each text has."""
         ids, sizes = array("I"), []
         for portion in _portions(texts):
-            for encoding in self._tokenizer.encode_batch_fast(portion, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                sizes.append(len(encoding))
+            for own in self._encode_portion(portion):
+                ids.fromlist(own)
+                sizes.append(len(own))
         return np.array(ids, ID_TYPE), np.array(sizes, np.int64)
 
+    def _encode_portion(self, texts: list[str]) -> Iterator[list[int]]:
+        if self._ranks and max(map(len, texts)) <= _MAX_RANKED_CHARS:
+            return map(self._ranks.encode_ordinary, texts)
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return (encoding.ids for encoding in encodings)
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same for words. A call costs more than a word, so they are strung together."""
         separator, _ = self._encode_texts([_SEPARATOR])
