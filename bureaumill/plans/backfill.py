@@ -11,7 +11,7 @@ from bureaumill.layouts.profiles import get_profile
 from bureaumill.operators.window import MonthWindow
 from bureaumill.plans.build import are_months_mixed, build_tables
 from bureaumill.sources.inputs import read_source
-from bureaumill.sources.stored_table import Step
+from bureaumill.sources.stored_table import Entry, Step
 from bureaumill.sources.warehouse import Warehouse
 
 BACKFILL_RUN = "backfill"
@@ -63,12 +63,12 @@ def _load_months(source: DataFrame, warehouse: Warehouse, lacking: Mapping[str,
     delivered = {month for (month,) in deliveries.select(file_month()).distinct().collect()}
     missing = {name: sorted(delivered.intersection(months)) for name, months in lacking.items()}
 
-    def store(name: str, rows: DataFrame) -> None:
+    def prepare(name: str, rows: DataFrame) -> Entry:
         months = missing[name]
         if len(months) < len(delivered):
             rows = rows.where(F.col("file_month").isin(months))
-        warehouse.table(name).append(rows, Step(BACKFILL_RUN, months, settled=months))
+        return warehouse.table(name).prepare(rows, Step(BACKFILL_RUN, months, settled=months))
 
     names = [name for name, months in missing.items() if months]
     mixed = are_months_mixed(source, warehouse.profile, sorted(delivered))
-    build_tables(deliveries, warehouse.profile, names, store, mixed_months=mixed)
+    build_tables(deliveries, warehouse, names, prepare, mixed_months=mixed)

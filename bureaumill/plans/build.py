@@ -6,6 +6,7 @@ the source, rows are first shuffled by month, so that each month gets few, well-
 adaptive execution splits a crowded one. A typed load of a single month shuffles nothing.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,59 +15,70 @@ from pyspark.sql import functions as F
 from bureaumill.concurrency import in_parallel
 from bureaumill.functions.months import file_month
 from bureaumill.layouts.profiles import HEADER, Profile
+from bureaumill.layouts.tables import SegmentTable
 from bureaumill.operators.frames import balanced
 from bureaumill.operators.hits import segment_property
 from bureaumill.operators.parsing import ParsedReports
 from bureaumill.operators.segments import segment_rows
 from bureaumill.sources.scratch import scratch_space
-from bureaumill.sources.stored_table import Step
+from bureaumill.sources.stored_table import Entry, Step
 from bureaumill.sources.warehouse import Warehouse
 
+# Writes the rows of a named table, and returns the entry to record; None if nothing changes.
+Prepare = Callable[[str, DataFrame], Entry | None]
+
 
 def build_tables(
     deliveries: DataFrame,
-    profile: Profile,
+    warehouse: Warehouse,
     names: Sequence[str],
-    store: Callable[[str, DataFrame], None],
+    prepare: Prepare,
     *,
     listed: Sequence[str] = (),
     mixed_months: bool = True,
 ) -> None:
-    """Parse the deliveries and hand each named table's rows, with their month, to ``store``.
+    """Parse the deliveries and store each named table's rows, with their month, by ``prepare``.
 
-    The segment tables are built side by side. The header follows once all of them are finished, so
-    whoever finds a report's header also finds its segments. A raw header lists the named families
-    and the ``listed`` ones.
+    All tables are written side by side. The header is recorded only once the others are finished,
+    so whoever finds a report's header also finds its segments. A raw header lists the named
+    families and the ``listed`` ones.
     """
     if not names:
         return
+    spark, profile = deliveries.sparkSession, warehouse.profile
 
     def by_month(rows: DataFrame, *within: str) -> DataFrame:
         rows = rows.select("*", file_month())
         return balanced(rows, *within, "file_month") if mixed_months else rows
 
-    with scratch_space(deliveries.sparkSession) as scratch:
-        parsed = ParsedReports(deliveries, profile, names, listed, scratch.stage)
+    def store(name: str, rows: DataFrame) -> None:
+        if entry := prepare(name, rows):
+            warehouse.table(name).record(entry)
+
+    def store_segments() -> None:
         if len(parsed.families) == 1:
             store(parsed.families[0], by_month(parsed.table(parsed.families[0])))
         elif parsed.families:
             family = segment_property(F.col("segment_code"), "family")
             hits = by_month(parsed.hits().withColumn("family", family), "family")
             staged = scratch.stage(hits.drop("file_month"), "family")
-
-            def build(name: str) -> None:
-                table = profile.tables[name]
-                own = (F.col("family") == table.family) & F.col("segment_code").isin(*table.codes)
-                store(name, segment_rows(staged.where(own), table).select("*", file_month()))
-
-            in_parallel(deliveries.sparkSession, build, parsed.families)
-
-        if HEADER in names and parsed.numbering:
-            # The texts have been shuffled once. Whole ranges are large enough to fill their files.
-            header = parsed.table(HEADER).coalesce(parsed.numbering.ranges)
-            store(HEADER, header.select("*", file_month()))
-        elif HEADER in names:
-            store(HEADER, by_month(parsed.table(HEADER)))
+            tables = [profile.tables[name] for name in parsed.families]
+            in_parallel(spark, lambda table: store(table.name, _own_rows(staged, table)), tables)
+
+    def prepare_header() -> Entry | None:
+        if HEADER not in names:
+            return None
+        if not parsed.numbering:
+            return prepare(HEADER, by_month(parsed.table(HEADER)))
+        # The texts have been shuffled once. Whole ranges are large enough to fill their files.
+        header = parsed.table(HEADER).coalesce(parsed.numbering.ranges)
+        return prepare(HEADER, header.select("*", file_month()))
+
+    with scratch_space(spark) as scratch:
+        parsed = ParsedReports(deliveries, profile, names, listed, scratch.stage)
+        _, header_entry = in_parallel(spark, operator.call, [store_segments, prepare_header])
+    if header_entry:
+        warehouse.table(HEADER).record(header_entry)
 
 
 def are_months_mixed(source: DataFrame, profile: Profile, months: Sequence[str]) -> bool:
@@ -80,7 +92,12 @@ def append_tables(
     """Append the deliveries to each named table that has not finished the step before."""
     left = [name for name in names if not warehouse.table(name).is_finished(step)]
 
-    def store(name: str, rows: DataFrame) -> None:
-        warehouse.table(name).append(rows, step)
+    def prepare(name: str, rows: DataFrame) -> Entry:
+        return warehouse.table(name).prepare(rows, step)
+
+    build_tables(deliveries, warehouse, left, prepare, listed=names)
+
 
-    build_tables(deliveries, warehouse.profile, left, store, listed=names)
+def _own_rows(staged_hits: DataFrame, table: SegmentTable) -> DataFrame:
+    own = (F.col("family") == table.family) & F.col("segment_code").isin(*table.codes)
+    return segment_rows(staged_hits.where(own), table).select("*", file_month())

@@ -20,7 +20,7 @@ from bureaumill.plans.build import build_tables
 from bureaumill.plans.summaries import report_id, stored_rows
 from bureaumill.sources.inputs import DELIVERY_COLUMNS, DELIVERY_SCHEMA, INPUT_SCHEMAS
 from bureaumill.sources.scratch import scratch_space
-from bureaumill.sources.stored_table import Step, StoredTable
+from bureaumill.sources.stored_table import Entry, Step, StoredTable
 from bureaumill.sources.warehouse import Warehouse
 
 UPSERT = "upsert"
@@ -63,9 +63,9 @@ class _ChangedIds:
         """The rows that belong to a changed id."""
         return rows.join(self._ids, id_column == F.col("changed_id"), "semi")
 
-    def swap_rows(
+    def prepare_swap(
         self, table: StoredTable, months: Collection[str], new_rows: DataFrame, step: Step
-    ) -> None:
+    ) -> Entry:
         """Rewrite the months without the rows of these ids, and add new rows to any month."""
         replaced = table.folders(months)
         stored = table.read_folders(replaced)
@@ -73,7 +73,7 @@ class _ChangedIds:
         if not self._are_few:
             # A shuffled join scatters the rows, which otherwise stay together by month.
             untouched = balanced(untouched, "file_month")
-        table.replace(replaced, untouched.unionByName(new_rows), step)
+        return table.prepare(untouched.unionByName(new_rows), step, replaced)
 
 
 class ReportTable:
@@ -168,10 +168,11 @@ class SegmentRefresh:
                 return
             months = self._months_holding(ids, names)
 
-            def store(name: str, corrected: DataFrame) -> None:
-                ids.swap_rows(self.warehouse.table(name), months.get(name, []), corrected, step)
+            def prepare(name: str, corrected: DataFrame) -> Entry:
+                table = self.warehouse.table(name)
+                return ids.prepare_swap(table, months.get(name, []), corrected, step)
 
-            build_tables(changes, self.warehouse.profile, names, store)
+            build_tables(changes, self.warehouse, names, prepare)
             noted = changes.select("id", "change_id", "deleted", file_month())
             _upsert_by_id(self.applied, noted, step)
 
@@ -215,4 +216,5 @@ def _upsert_by_id(table: StoredTable, rows: DataFrame, step: Step) -> None:
     if not ids.count:
         return
     months = ids.rows_in(table.read(), F.col("id")).select("file_month").distinct().collect()
-    ids.swap_rows(table, [row.file_month for row in months], balanced(rows, "file_month"), step)
+    by_month = balanced(rows, "file_month")
+    table.record(ids.prepare_swap(table, [row.file_month for row in months], by_month, step))

@@ -32,7 +32,7 @@ from bureaumill.sources.files import Folder, FreshFolder
 from bureaumill.sources.inputs import CATALOG_PREFIX, full_source_name, read_source
 from bureaumill.sources.pinned import pin_parts, read_pinned
 from bureaumill.sources.scratch import checkpoint
-from bureaumill.sources.stored_table import Step, StoredTable
+from bureaumill.sources.stored_table import Entry, Step, StoredTable
 from bureaumill.sources.warehouse import Warehouse, require_database
 
 _log = logging.getLogger(__name__)
@@ -129,9 +129,9 @@ class Load:
         _log.info("run %s, attempt %d: building %s", self.run_id, attempt, names)
         build_tables(
             self._in_window(source),
-            request.profile,
+            self.warehouse,
             names,
-            partial(self._store, attempt),
+            partial(self._prepare, attempt),
             listed=[*request.tables, *request.built_before],
             mixed_months=are_months_mixed(source, request.profile, request.window.months),
         )
@@ -150,7 +150,7 @@ class Load:
         parts = f"{self.warehouse.target}/{RUN_SOURCES}/{self._stored['source_parts']}"
         return read_pinned(source, self.request.window, parts)
 
-    def _store(self, attempt: int, name: str, rows: DataFrame) -> None:
+    def _prepare(self, attempt: int, name: str, rows: DataFrame) -> Entry:
         table = self.warehouse.table(name)
         superseded = _settlements(table) - Counter(self._stored["settlements"][name])
         months = [month for month in self.request.window.months if month not in superseded]
@@ -159,7 +159,7 @@ class Load:
             rows = rows.where(F.col("file_month").isin(months))
         settled = months if self.request.mode == REPLACE else []
         step = Step(self.run_id, self._stored["delivered_months"], attempt, settled)
-        table.replace(table.folders(settled) if settled else [], rows, step)
+        return table.prepare(rows, step, table.folders(settled) if settled else [])
 
 
 class DryRun:

@@ -11,7 +11,7 @@ from bureaumill.operators.window import MonthWindow
 from bureaumill.plans.build import build_tables
 from bureaumill.plans.summaries import for_every_table
 from bureaumill.sources.inputs import read_source
-from bureaumill.sources.stored_table import Step
+from bureaumill.sources.stored_table import Entry, Step
 from bureaumill.sources.warehouse import Warehouse
 
 _FINDINGS = (
@@ -42,18 +42,19 @@ def repair_tables(
     run_id = Step.unique("repair").run_id
     findings = []
 
-    def reconcile(name: str, due: DataFrame) -> None:
+    def reconcile(name: str, due: DataFrame) -> Entry | None:
         table = warehouse.table(name)
         compared = _differences(table.read(window.months), due).collect()
         findings.extend((name, *month) for month in compared)
         if wrong := sorted(row.file_month for row in compared if row.n_missing or row.n_surplus):
             rows = balanced(due.where(F.col("file_month").isin(wrong)), "file_month")
-            table.replace(table.folders(wrong), rows, Step(run_id, wrong, settled=wrong))
+            return table.prepare(rows, Step(run_id, wrong, settled=wrong), table.folders(wrong))
+        return None
 
     names = warehouse.profile.table_names
     deliveries = window.select(read_source(spark, source))
     # Only the rows of months that differ are written, so only they are clustered by month.
-    build_tables(deliveries, warehouse.profile, names, reconcile, mixed_months=False)
+    build_tables(deliveries, warehouse, names, reconcile, mixed_months=False)
     found = small_frame(spark, findings, _FINDINGS)
     return for_every_table(found, names, window.months).select(found.columns)
 

@@ -195,7 +195,11 @@ class StoredTable:
 
     def replace(self, folders: Collection[str], rows: DataFrame, step: Step) -> None:
         """Put rows in the place of those in some folders. A partition may end up empty."""
-        self.record(Entry(step, self.write(rows), list(folders)))
+        self.record(self.prepare(rows, step, folders))
+
+    def prepare(self, rows: DataFrame, step: Step, replacing: Collection[str] = ()) -> Entry:
+        """Write the rows of a step, and return the entry that is left to :meth:`record`."""
+        return Entry(step, self.write(rows), list(replacing))
 
     def write(self, rows: DataFrame) -> list[str]:
         """Write rows that no reader sees yet, and return their folders."""

@@ -268,6 +268,16 @@ def test_a_restart_leaves_out_the_months_that_were_replaced_since(spark, source,
     assert report_ids(load.warehouse, "address") == list(DAYS[3:])
 
 
+@pytest.mark.parametrize("profile", [RAW, TYPED], ids=["raw", "typed"])
+def test_a_written_header_is_unseen_until_its_segments_are_stored(spark, source, target, profile):
+    with stop_before_recording(f"{profile.name}_address"):
+        run_load(spark, source, target, 2024, 2, profile=profile.name, tables=TABLES, run_id="feb")
+    warehouse = Warehouse(spark, target, profile)
+    assert warehouse.table(HEADER).unused_folders() and report_ids(warehouse, HEADER) == []
+    assert restart_load(spark, target, "feb") == ["address", HEADER]
+    assert report_ids(warehouse, HEADER) == report_ids(warehouse, "address") == list(DAYS[3:5])
+
+
 def test_a_month_without_deliveries_stays_open_for_the_next_backfill(spark, source, target):
     run_load(spark, source, target, 2024, 4, tables=[])
     run_backfill(spark, source, target, "2024-03", "2024-04")
