@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bureaumill.operators.bitmaps import with_mark
 from bureaumill.operators.hits import report_hits
 from bureaumill.operators.joins import join_summary
 from bureaumill.operators.reports import DELIVERY_KEY, PARTNER, TEXT, of_partners, only_reports
@@ -24,16 +25,10 @@ TIE_RANK = "tie_rank"
 # The same for the rows of with_tie_rank.
 RANKED_ORDER = (*DELIVERY_KEY, TIE_RANK)
 
-# A session setting: the largest bitmap that is broadcast. The default has four bits per row for
-# 130 million rows. Under one block there is no bitmap, and every text is shuffled.
-MAX_BITMAP_SETTING = "spark.bureaumill.maxBitmapBytes"
-DEFAULT_MAX_BITMAP_BYTES = 64 << 20
 # The most texts of one key that are sorted in one task.
 MAX_TIED_TEXTS = 50_000
 
 _BITS_PER_ROW = 4
-# Spark builds bitmaps in blocks of this many bits.
-_BLOCK_BITS = 2**15
 _PIVOTS = 32
 _SHARE = ["tie_key", TIE_RANK]
 
@@ -43,22 +38,10 @@ def with_repeat_mark(rows: DataFrame, keys: Sequence[str], n_rows: int | None =
 
     The bitmap is built once, and sized by ``n_rows``; the rows are counted unless it is given.
     """
-    max_bytes = rows.sparkSession.conf.get(MAX_BITMAP_SETTING, str(DEFAULT_MAX_BITMAP_BYTES))
-    max_bits = 8 * int(max_bytes)
-    if max_bits < _BLOCK_BITS:
-        return rows.withColumn("may_repeat", F.lit(True))
     n_rows = rows.count() if n_rows is None else n_rows
-    bits = min(max(n_rows * _BITS_PER_ROW, _BLOCK_BITS), max_bits)
-    slot = F.pmod("key_hash", bits) + 1
-    block, position = F.bitmap_bucket_number(slot).alias("block"), F.bitmap_bit_position(slot)
-
     hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
     repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1)
-    # Shuffle the hashes; partial bitmaps would cost a whole block for nearly every one of them.
-    by_block = repeated.select("key_hash", block).repartition("block").groupBy("block")
-    bitmap = checkpoint(by_block.agg(F.bitmap_construct_agg(position).alias("marks")))
-    looked_up = hashed.select("*", block).join(F.broadcast(bitmap), "block", "left")
-    return looked_up.select(*rows.columns, _has_bit(F.col("marks"), position).alias("may_repeat"))
+    return with_mark(hashed, repeated, n_rows * _BITS_PER_ROW, "may_repeat")
 
 
 def comparable_reports(deliveries: DataFrame, n_rows: int | None = None) -> DataFrame:
@@ -134,10 +117,3 @@ def _split_at_pivots(texts: DataFrame, text: str, crowded: DataFrame, store: Sto
     below = F.size(F.filter(F.coalesce("pivots", F.array()), lambda pivot: pivot < F.col(text)))
     split = texts.join(pivots, _SHARE, "left").withColumn(TIE_RANK, F.array_append(TIE_RANK, below))
     return store(split.drop("pivots"))
-
-
-def _has_bit(bitmap: Column, position: Column) -> Column:
-    """Whether a bit is set; a null bitmap has none."""
-    byte = F.substring(bitmap, F.shiftright(position, 3).cast("int") + 1, 1)
-    value = F.conv(F.hex(byte), 16, 10).cast("int")
-    return F.getbit(value, (position % 8).cast("int")).eqNullSafe(1)

@@ -7,9 +7,10 @@ from urllib.parse import urlsplit
 import pytest
 
 from bureaumill.layouts.profiles import HEADER, RAW
+from bureaumill.operators.bitmaps import MAX_BITMAP_SETTING
 from bureaumill.operators.ordering import in_order_ranges
 from bureaumill.operators.parsing import parse_table
-from bureaumill.operators.ties import MAX_BITMAP_SETTING, with_repeat_mark
+from bureaumill.operators.ties import with_repeat_mark
 from bureaumill.sources.scratch import scratch_space, shared_folder
 from tests.builders import address, deliveries_frame, delivery, header, inquiry
 from tests.compare import bag
