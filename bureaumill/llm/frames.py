@@ -6,6 +6,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bureaumill.operators.bitmaps import with_mark
 from bureaumill.operators.frames import MAX_BROADCAST_ROWS, broadcast_if_small
 from bureaumill.sources.scratch import checkpoint
 
@@ -14,6 +15,8 @@ DOCUMENT_KEY = ["doc_id", "version"]
 
 # Spark's increasing row ids hold the partition above this many bits of the row's rank in it.
 _RANK_BITS = 33
+# A bitmap of this size marks about 3% of the unwanted rows.
+_BITS_PER_KEY = 32
 
 Tool = TypeVar("Tool")
 
@@ -52,20 +55,41 @@ def with_finding(documents: DataFrame, findings: DataFrame, name: str) -> DataFr
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose key is not among the stored ``unwanted`` rows."""
-    doc_id, version = _key_of(documents)
+    """The documents whose key is not among the stored ``unwanted`` rows.
+
+    Few keys are broadcast. Otherwise, only the documents that may be unwanted are shuffled.
+    """
     names = [unused_name(documents, f"unwanted_{name}") for name in DOCUMENT_KEY]
-    keys = broadcast_if_small(unwanted.select(DOCUMENT_KEY).toDF(*names))
-    same = doc_id.eqNullSafe(F.col(names[0])) & (version == F.col(names[1]))
-    return documents.join(keys, same, "left_anti")
+
+    def lacking(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        doc_id, version = _key_of(rows)
+        same = doc_id.eqNullSafe(F.col(names[0])) & (version == F.col(names[1]))
+        return rows.join(keys, same, "left_anti")
+
+    keys = unwanted.select(DOCUMENT_KEY).toDF(*names)
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return lacking(documents, F.broadcast(keys))
+    suspects, others = sifted(documents, unwanted)
+    return lacking(suspects, keys).union(others)
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Before a join on a number, keep unwanted rows out of its shuffle if few keys are wanted."""
+    """Before a join on a number, keep unwanted rows out of its shuffle: all, or else most."""
     keys = checkpoint(wanted.select(key).distinct())
-    if keys.count() > MAX_BROADCAST_ROWS:
-        return rows
-    return rows.join(F.broadcast(keys), key, "left_semi")
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return sifted(rows, keys, key)[0]
+
+
+def sifted(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The rows whose number may be among the stored ``wanted`` ones, and those whose can't be.
+
+    Null equals null. No row is shuffled, however many are wanted.
+    """
+    key_hash = F.xxhash64(F.col(key).cast("long")).alias("key_hash")
+    packed = rows.select(F.struct("*").alias("row"), key_hash)
+    marked = with_mark(packed, wanted.select(key_hash), wanted.count() * _BITS_PER_KEY, "suspect")
+    return marked.where("suspect").select("row.*"), marked.where("NOT suspect").select("row.*")
 
 
 def partition_of(row_id: str) -> Column:
