@@ -7,7 +7,8 @@ itself shows which terms do: the pointwise mutual information of an entity and a
 
 is how much of the entity's information content, IC = -log P(entity), the term discloses. A term is
 risky if PMI >= IC / alpha (Sánchez and Batet, "C-sanitized", 2016). It is generalised to its first
-letters if those are harmless, and removed if not. All probabilities are shares of all documents.
+letters if those are harmless, and removed if not. All probabilities are shares of all documents,
+and an entity meets a term in every document that holds both, however far apart.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bureaumill.llm.frames import DOCUMENT_KEY, keyed_texts, narrowed_to, with_fields, with_finding
 from bureaumill.llm.identifiers import find_identifiers, may_have_identifier
-from bureaumill.llm.spans import Slicer, find_all, let, rewrite, with_reach, with_slices
+from bureaumill.llm.spans import find_all, let, rewrite, with_reach
 from bureaumill.operators.joins import join_summary
 from bureaumill.sources.scratch import Scratch, checkpoint, scratch_space
 
@@ -34,13 +35,11 @@ class Disclosure:
     alpha: float = 1.1
     # The pair must meet in so many different texts, so that copies of one text prove nothing.
     min_support: int = 3
-    # They meet if they are this close at most, which keeps the pairs of a long text linear.
-    context_chars: int = 1000
     # A generalised term keeps so many letters.
     stem_chars: int = 3
 
     def __post_init__(self):
-        if min(self.alpha, self.min_support, self.context_chars, self.stem_chars) < 1:
+        if min(self.alpha, self.min_support, self.stem_chars) < 1:
             raise ValueError("every disclosure setting must be at least 1")
 
 
@@ -73,33 +72,18 @@ def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
 
 def _risky_forms(texts: DataFrame, disclosure: Disclosure, scratch: Scratch) -> DataFrame:
     """Per document that has any, the terms and stems that disclose one of its entities."""
-    mentions = scratch.stage(_mentions(texts, disclosure.context_chars))
-    entities = scratch.stage(_supported(mentions, ["entity"], "entity_docs", disclosure))
-    meetings = scratch.stage(
-        join_summary(mentions, entities.select("entity"), ["entity"]).select(
-            *DOCUMENT_KEY,
-            "row",
-            "entity",
-            F.explode(_forms(F.col("context"), disclosure.stem_chars)).alias("form"),
-        )
-    )
-    pairs = scratch.stage(_supported(meetings, ["entity", "form"], "joint_docs", disclosure))
-    form_hash = F.xxhash64("form").alias("form_hash")
-    held = texts.select(F.explode(_forms(F.col("text"), disclosure.stem_chars)).alias("form"))
-    forms = (
-        narrowed_to(held.select("form", form_hash), pairs.select(form_hash), "form_hash")
-        .groupBy("form")
-        .agg(F.count("*").alias("form_docs"))
-    )
-
     documents = max(texts.count(), 1)
-    information = F.log(documents / F.col("entity_docs"))
-    disclosed = information + F.log(F.col("joint_docs") / F.col("form_docs"))
-    # Rare words meet a very common entity by chance; this keeps that chance under 1 / documents.
-    no_accident = F.col("joint_docs") * disclosed >= F.log(F.lit(documents))
+    holders = scratch.stage(_holders(texts))
+    mentions = scratch.stage(_mentions(holders, disclosure))
+    forms = _counted_forms(narrowed_to(holders, mentions, "version"), texts, disclosure, scratch)
+
+    # A pair that is harmless even if it meets as often as its counts allow need not be counted.
+    may_disclose = _discloses(F.least("entity_docs", "holder_docs"), documents, disclosure.alpha)
+    meetings = scratch.stage(mentions.join(forms, ["version", "row"]).where(may_disclose))
+    pair = ["entity", "form", "entity_docs", "form_docs"]
     risky = (
-        join_summary(join_summary(pairs, forms, ["form"]), entities, ["entity"])
-        .where((disclosed * disclosure.alpha >= information) & (disclosed > 0) & no_accident)
+        _supported(meetings, pair, "joint_docs", disclosure)
+        .where(_discloses(F.col("joint_docs"), documents, disclosure.alpha))
         .select("entity", "form")
     )
     return (
@@ -109,31 +93,66 @@ def _risky_forms(texts: DataFrame, disclosure: Disclosure, scratch: Scratch) ->
     )
 
 
-def _mentions(texts: DataFrame, reach: int) -> DataFrame:
-    """Every identifier with the text around it. ``row`` tells repeated rows apart."""
-    text = F.col("text")
+def _discloses(joint_docs: Column, documents: int, alpha: float) -> Column:
+    """Whether a pair is risky if it meets in so many documents. If so, it is in more as well."""
+    information = F.log(documents / F.col("entity_docs"))
+    disclosed = information + F.log(joint_docs / F.col("form_docs"))
+    # Rare words meet a very common entity by chance; this keeps that chance under 1 / documents.
+    no_accident = joint_docs * disclosed >= F.log(F.lit(documents))
+    return (disclosed * alpha >= information) & (disclosed > 0) & no_accident
+
+
+def _holders(texts: DataFrame) -> DataFrame:
+    """The texts that have identifiers, with their ``entities``. ``row`` tells repeats apart."""
+    entities = F.array_distinct(find_identifiers(F.col("text"))["entity"])
+    found = texts.withColumns({"row": F.monotonically_increasing_id(), "entities": entities})
+    return found.where(F.size("entities") > 0)
+
 
-    def in_context(spans: Column) -> Column:
-        def mentions(between: Slicer) -> Column:
-            def context(span: Column) -> Column:
-                return between(F.greatest(span["start"] - reach, F.lit(0)), span["end"] + reach)
+def _mentions(holders: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Each document's supported entities, with their ``entity_docs``.
 
-            contexts = F.transform(spans, context).alias("context")
-            return F.arrays_zip(spans["entity"].alias("entity"), contexts)
+    Entities that are in just the same texts are disclosed by the same terms, so one stands for all.
+    That keeps the pairs of a recurring list of addresses linear.
+    """
+    mentions = holders.select(*DOCUMENT_KEY, "row", F.explode("entities").alias("entity"))
+    digest = F.struct(F.bit_xor("version"), F.bit_xor(F.xxhash64("version"))).alias("texts_digest")
+    entities = (
+        _supported(mentions, ["entity"], "entity_docs", disclosure, digest)
+        .groupBy("texts_digest", "entity_docs")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return join_summary(mentions, entities.drop("texts_digest"), ["entity"])
 
-        return F.when(F.size(spans) > 0, with_slices(text, mentions))
 
-    return texts.withColumn("row", F.monotonically_increasing_id()).select(
-        *DOCUMENT_KEY, "row", F.inline(let(find_identifiers(text), in_context))
+def _counted_forms(
+    holders: DataFrame, texts: DataFrame, disclosure: Disclosure, scratch: Scratch
+) -> DataFrame:
+    """Each holder's supported forms, with ``holder_docs`` and, over all texts, ``form_docs``."""
+    form = F.explode(_forms(F.col("text"), disclosure.stem_chars)).alias("form")
+    form_hash = F.xxhash64("form").alias("form_hash")
+    held = holders.select("version", "row", form)
+    supported = scratch.stage(_supported(held, ["form"], "holder_docs", disclosure))
+    everywhere = texts.select(form).select("form", form_hash)
+    counts = (
+        narrowed_to(everywhere, supported.select(form_hash), "form_hash")
+        .groupBy("form")
+        .agg(F.count("*").alias("form_docs"))
     )
+    return join_summary(held, counts.join(supported, "form"), ["form"])
 
 
-def _supported(rows: DataFrame, keys: list[str], name: str, disclosure: Disclosure) -> DataFrame:
-    """The keys that enough different texts have, with their number of documents."""
-    per_text = rows.select(*keys, "version", "row").distinct().groupBy(*keys, "version").count()
+def _supported(
+    rows: DataFrame, keys: list[str], name: str, disclosure: Disclosure, *of_texts: Column
+) -> DataFrame:
+    """The keys that enough different texts have, with their number of documents.
+
+    There is one row per key and document. ``of_texts`` are aggregates over the different texts.
+    """
+    per_text = rows.groupBy(*keys, "version").count()
     return (
         per_text.groupBy(keys)
-        .agg(F.sum("count").alias(name), F.count("*").alias("support"))
+        .agg(F.sum("count").alias(name), F.count("*").alias("support"), *of_texts)
         .where(F.col("support") >= disclosure.min_support)
         .drop("support")
     )

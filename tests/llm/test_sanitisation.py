@@ -1,8 +1,10 @@
 """Every address, number and name here is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ FRAGMENTS = [
     "a@b.co", "x_y", "@", ".", "-", "+", " ", "_", "é😀", "1", "0255", "256", "10.0.0.1", "(", "\n",
     "4111 1111 1111 1111", "4111111111111112", "+1 (555) 010-2030", "378282246310005",
 ]
+FILLER = "and so on " * 300
 
 
 def is_valid(kind: str, value: str) -> bool:
@@ -44,6 +47,30 @@ def brute_force(text) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
+def disclosing_words(texts, disclosure: Disclosure) -> list[set]:
+    """Per text of addresses and words between spaces, the risky words, by trying every pair."""
+    places = defaultdict(set)
+    for place, text in enumerate(texts):
+        for word in text.split():
+            places[word].add(place)
+
+    def discloses(word: str, address: str) -> bool:
+        joint = places[word] & places[address]
+        information = math.log(len(texts) / len(places[address]))
+        disclosed = information + math.log(len(joint) / len(places[word]))
+        return (
+            len({texts[place] for place in joint}) >= disclosure.min_support
+            and disclosed * disclosure.alpha >= information
+            and len(joint) * disclosed >= math.log(len(texts))
+        )
+
+    def risky(words: set) -> set:
+        addresses = {word for word in words if "@" in word}
+        return {word for word in words - addresses for one in addresses if discloses(word, one)}
+
+    return [risky(set(text.split())) for text in texts]
+
+
 def sanitised(spark, texts, **settings) -> list:
     table = with_clashing_columns(documents(spark, enumerate(texts)))
     rows = sanitise(table, Disclosure(**settings))
@@ -85,6 +112,40 @@ def test_alpha_sets_how_much_a_term_may_disclose(spark, alpha, town):
     assert sanitised(spark, texts, alpha=alpha)[3:5] == [f"n3 {town} [EMAIL]", "Tarn"]
 
 
+def test_a_term_far_from_its_entity_is_evidence_too(spark):
+    gaps = [""] * 4 + [FILLER] * 6
+    texts = [f"n{n} Qwyx {gap}a@b.co" for n, gap in enumerate(gaps)] + ["and so on a b co"] * 90
+    assert sanitised(spark, texts)[:10] == [
+        f"n{n} [REMOVED] {gap}[EMAIL]" for n, gap in enumerate(gaps)
+    ]
+
+
+@pytest.mark.parametrize("alpha", [1, 1.7])
+def test_terms_equal_a_count_of_all_pairs(spark, alpha):
+    generator = random.Random(0)
+
+    def letter() -> str:
+        people = generator.sample(range(40), generator.randrange(4))
+        names = [f"{kind}{n}" for n in people for kind in "xyz" if generator.random() < 0.6]
+        addresses = [f"p{n}@b.co q{n // 2}@b.co r{n}@b.co" for n in people]
+        return " ".join([*names, FILLER, *(one for one in addresses if generator.random() < 0.8)])
+
+    texts = [letter() for _ in range(200)]
+    texts += texts[:30]
+    rows = sanitise(documents(spark, enumerate(texts)), Disclosure(alpha)).orderBy("doc_id")
+    found = [
+        {row.text[span.start : span.end] for span in row.spans if span.kind == "term"}
+        for row in rows.collect()
+    ]
+    assert any(found) and found == disclosing_words(texts, Disclosure(alpha))
+
+
+def test_a_recurring_list_of_addresses(spark):
+    listed = " ".join(f"p{n}@b.co" for n in range(3000))
+    texts = [f"n{n} Qwyx {listed}" for n in range(3)] + ["b co"] * 40
+    assert sanitised(spark, texts)[:3] == [f"n{n} [REMOVED]" + " [EMAIL]" * 3000 for n in range(3)]
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     texts = ["rare words beside a@b.co"] * 10 + ["other"] * 50
     assert sanitised(spark, texts)[0] == "rare words beside [EMAIL]"
