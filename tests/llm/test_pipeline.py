@@ -5,7 +5,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from bureaumill.llm.inputs import tokenizer_file
 from bureaumill.operators.frames import small_frame
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import documents, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Made-up languages, benchmark item and address.
@@ -69,5 +69,18 @@ def test_run_packs_what_the_stages_keep(spark, folder, cleaned):
         assert np.frombuffer(piece.token_ids, "<u4").tolist() == expected
 
 
+def test_a_disclosing_name_is_masked_however_far_from_the_address(spark, tmp_path):
+    # The name and the letters are made up for the test.
+    gaps = [""] * 9 + ["and so on " * 150]
+    texts = [f"n{n} Qwyx {gap}{ADDRESS}" for n, gap in enumerate(gaps)]
+    others = ["and so on kalo mail example"] * 90
+    table = documents(spark, enumerate(texts + others))
+    rows = corpus_pipeline.mask_personal_data(spark, table, str(tmp_path)).collect()
+    assert [row.text for row in sorted(rows)] == [
+        *(f"n{n} [REMOVED] {gap}[EMAIL]" for n, gap in enumerate(gaps)),
+        *others,
+    ]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []
