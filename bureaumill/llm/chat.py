@@ -20,7 +20,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,12 +54,14 @@ def rotate_perspectives(
     conversations: DataFrame,
     speaker: str = "role",
     tokenizer: str = "byte_bpe_50k.json",
-    max_turns: int = 512,
+    max_turns: int | None = None,
 ) -> DataFrame:
     """One example per conversation and participant, from rows of (conv_id, turn, speaker, text).
 
-    - ``conv_id``, ``part``, ``n_turns``: a conversation of more than ``max_turns`` turns is cut
-      into consecutive parts, each rendered for those who speak in it. No turn is dropped.
+    - ``conv_id``, ``part``, ``n_turns``: a conversation is rendered whole, as part 0. Only if
+      ``max_turns`` is given is a longer one cut into consecutive parts, each rendered for those who
+      speak in it. A part then opens with all earlier system turns and the turn before it, which are
+      outside the loss and ``n_turns``. No turn is dropped.
     - ``perspective``: who is the assistant. ``system`` stays the system and has no perspective.
     - ``text`` with ``loss_spans`` in code points, and ``token_ids`` with ``loss_mask``. The two
       turn markers get the first ids after the vocabulary, so no message can forge one.
@@ -68,30 +70,33 @@ def rotate_perspectives(
     A null text is empty, a null speaker is ``unknown``, and rows without a ``conv_id`` form one
     conversation. Other columns are ignored, and no participants give no rows.
     """
-    if max_turns < 1:
+    if max_turns is not None and max_turns < 1:
         raise ValueError("max_turns must be positive")
     turns = conversations.select(
         F.struct("conv_id").alias("key"),
         "turn",
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        F.lit(False).alias("is_context"),
     )
     dialogues = (
         _in_parts(turns, max_turns)
         .groupBy("key", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns"))
-        .select("key.conv_id", "part", "turns.speaker", "turns.text")
+        .agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "is_context"))).alias("turns"))
+        .select("key.conv_id", "part", "turns.speaker", "turns.text", "turns.is_context")
     )
     schema = StructType([dialogues.schema["conv_id"], *from_arrow_schema(_EXAMPLE)])
     template = once_per_worker(turns.sparkSession, partial(_Template, tokenizer_file(tokenizer)))
     return dialogues.mapInArrow(partial(_examples, template=template), schema)
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+def _in_parts(turns: DataFrame, max_turns: int | None) -> DataFrame:
     """Add each turn's ``part``. Long conversations are numbered over many tasks."""
+    first_part = F.lit(0).cast("long")
+    if max_turns is None:
+        return turns.withColumn("part", first_part)
     counts = turns.groupBy("key").count()
     long_keys = checkpoint(counts.where(F.col("count") > max_turns).select("key"))
-    first_part = F.lit(0).cast("long")
     if long_keys.isEmpty():
         return turns.withColumn("part", first_part)
     long_keys = broadcast_if_small(long_keys)
@@ -105,9 +110,19 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     placed = ordered.join(block_offsets(ordered, [], ["partition"]), "partition").withColumn(
         "place", F.col("rows_before") + rank_of("row_id")
     )
-    starts = placed.groupBy("key").agg(F.min("place").alias("start"))
-    long_turns = join_summary(placed, starts, ["key"]).select(
-        *turns.columns, F.floor((F.col("place") - F.col("start")) / max_turns).alias("part")
+    bounds = placed.groupBy("key").agg(F.min("place").alias("start"), F.max("place").alias("end"))
+
+    def part_at(place: Column) -> Column:
+        return F.floor((F.least(place, F.col("end")) - F.col("start")) / max_turns)
+
+    # A system turn holds until the end; any other is what the next turn answers.
+    needed_until = F.when(F.col("speaker") == SYSTEM, F.col("end")).otherwise(F.col("place") + 1)
+    own_part = part_at(F.col("place"))
+    long_turns = (
+        join_summary(placed, bounds, ["key"])
+        .withColumn("part", F.explode(F.sequence(own_part, part_at(needed_until))))
+        .withColumn("is_context", F.col("part") > own_part)
+        .select(*turns.columns, "part")
     )
     short_turns = turns.join(long_keys, "key", "left_anti")
     return short_turns.withColumn("part", first_part).union(long_turns)
@@ -127,31 +142,41 @@ class _Template:
         self._end = _Piece(TURN_END, np.array([self._encoder.vocabulary_size + 1]))
         self._line_break, self._assistant = self._encode(["\n", "assistant\n"])
 
-    def perspectives(self, speakers: list[str], texts: list[str]) -> Iterator[dict]:
+    def perspectives(
+        self, speakers: list[str], texts: list[str], is_context: list[bool]
+    ) -> Iterator[dict]:
         """The examples of one dialogue. Its messages are encoded once for all of them."""
         parties = sorted(set(speakers))
         pieces = self._encode([*map(_header, parties), *texts])
         headers, messages = dict(zip(parties, pieces)), pieces[len(parties) :]
-        for party in parties:
-            if party != SYSTEM:
-                yield self._render(party, speakers, headers | {party: self._assistant}, messages)
+        # Turns that are repeated as context sort before the part's own.
+        first_own = sum(is_context)
+        for party in sorted(set(speakers[first_own:]) - {SYSTEM}):
+            own_headers = headers | {party: self._assistant}
+            yield self._render(party, speakers, own_headers, messages, first_own)
 
     def _encode(self, texts: list[str]) -> list[_Piece]:
         ids, offsets = self._encoder.encode(pa.array(texts, pa.string()))
         return list(map(_Piece, texts, np.split(ids, offsets[1:-1])))
 
     def _render(
-        self, party: str, speakers: list[str], headers: dict[str, _Piece], messages: list[_Piece]
+        self,
+        party: str,
+        speakers: list[str],
+        headers: dict[str, _Piece],
+        messages: list[_Piece],
+        first_own: int,
     ) -> dict:
         pieces, learned = [], []
-        for speaker, message in zip(speakers, messages):
+        for place, (speaker, message) in enumerate(zip(speakers, messages)):
+            is_learned = speaker == party and place >= first_own
             pieces += [self._start, headers[speaker], message, self._end, self._line_break]
-            learned += [False, False, speaker == party, speaker == party, False]
+            learned += [False, False, is_learned, is_learned, False]
         ends = np.cumsum([len(piece.text) for piece in pieces])
         edges = ends[:-1][np.diff(learned)].tolist()
         return {
             "perspective": party,
-            "n_turns": len(speakers),
+            "n_turns": len(speakers) - first_own,
             "text": "".join(piece.text for piece in pieces),
             "loss_spans": list(zip(edges[::2], edges[1::2])),
             "token_ids": np.concatenate([piece.ids for piece in pieces]).astype(np.int32),
@@ -173,8 +198,8 @@ def _examples(
     for dialogues in batches:
         schema = _EXAMPLE.insert(0, dialogues.schema.field("conv_id"))
         examples, tokens = [], 0
-        for conv_id, part, speakers, texts in zip(*dialogues.columns):
-            for example in template().perspectives(speakers.as_py(), texts.as_py()):
+        for conv_id, part, *turns in zip(*dialogues.columns):
+            for example in template().perspectives(*(field.as_py() for field in turns)):
                 examples.append({"conv_id": conv_id.as_py(), "part": part.as_py(), **example})
                 tokens += len(example["token_ids"])
                 if tokens >= _BATCH_TOKENS:

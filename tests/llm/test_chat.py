@@ -1,5 +1,6 @@
 """All dialogues here are made up for the tests."""
 
+import re
 from collections import Counter
 from itertools import compress
 
@@ -74,6 +75,31 @@ def test_a_long_conversation_is_cut_into_parts_without_losing_a_turn(spark):
     assert [text for row in rows for text in learned(row)] == [*texts, *texts, "short"]
 
 
+def test_a_long_conversation_is_rendered_whole(spark):
+    said = [(1, turn, "ab"[turn % 2], f"t{turn}") for turn in range(1200)]
+    rows = examples(spark, [(1, -1, "system", "Be brief."), *said])
+    assert [(row.part, row.n_turns) for row in rows] == [(0, 1201)] * 2
+    for side, row in enumerate(rows):
+        assert row.text.startswith("<|im_start|>system\nBe brief.")
+        assert learned(row) == [text for *_, text in said[side::2]]
+
+
+def test_parts_repeat_the_system_and_the_turn_before_outside_the_loss(spark, decode):
+    speakers = ["system", "a", "b", "system", "b", "a", "a", "b"]
+    turns = [(1, turn, speaker, f"t{turn}") for turn, speaker in enumerate(speakers)]
+    rows = examples(spark, turns, max_turns=2)
+    assert [(row.part, re.findall(r"t\d", row.text), learned(row)) for row in rows] == [
+        (0, ["t0", "t1"], ["t1"]),
+        (1, ["t0", "t1", "t2", "t3"], ["t2"]),
+        (2, ["t0", "t3", "t4", "t5"], ["t5"]),
+        (2, ["t0", "t3", "t4", "t5"], ["t4"]),
+        (3, ["t0", "t3", "t5", "t6", "t7"], ["t6"]),
+        (3, ["t0", "t3", "t5", "t6", "t7"], ["t7"]),
+    ]
+    for row in rows:
+        assert decode(compress(row.token_ids, row.loss_mask)) == learned(row)[0] + TURN_END
+
+
 def test_no_conversations(spark):
     assert examples(spark, []) == []
 
