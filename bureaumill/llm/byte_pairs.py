@@ -5,7 +5,7 @@ import json
 from tiktoken import Encoding
 
 # How a byte-level pre-tokenizer splits a text.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PLAIN_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _OTHER_STEPS = ("normalizer", "truncation", "padding")
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
@@ -39,4 +39,4 @@ def rank_encoding(definition: bytes) -> Encoding | None:
     if not ids.keys() >= set(tokens) or merged != sorted(set(merged), key=ids.get):
         return None
     ranks = {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
-    return Encoding("byte-pairs", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return Encoding("byte-pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

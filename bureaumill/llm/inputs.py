@@ -10,7 +10,7 @@ from bureaumill.sources.inputs import input_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``benchmark``, ``embeddings`` or ``conversations`` of a data folder."""
+    """A folder's ``documents``, ``labels``, ``benchmark``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(input_path(data_dir, name))
 
 

@@ -6,8 +6,11 @@ Bulky outputs, such as token ids and cleaned texts, are reported by their checks
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bureaumill.llm.bpe import decode_ids, encode_texts, read_ranks
 from bureaumill.llm.chat import rotate_perspectives
 from bureaumill.llm.decontamination import find_contamination
+from bureaumill.llm.filter_audit import audit_filter_orders, judge_documents
+from bureaumill.llm.hard_negatives import mine_hard_negatives
 from bureaumill.llm.identifiers import KINDS
 from bureaumill.llm.inputs import read_corpus_table
 from bureaumill.llm.language_id import fit_language_model, identify_language
@@ -124,5 +127,28 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of five positives, of every row whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The byte-level BPE ids of every document, and the bytes that they decode to."""
+    ranks = read_ranks()
+    return decode_ids(encode_texts(_documents(spark, data_dir), ranks), ranks).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five quality filters remove in each of their 120 orders."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return audit_filter_orders(judge_documents(_documents(spark, data_dir)), labels)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")

@@ -67,6 +67,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, _spellings(words)), np.uint64)
+
+
 def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for every ``width`` consecutive hashes along the last axis."""
     count = max(hashes.shape[-1] - width + 1, 0)
@@ -104,7 +109,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         distinct, places = self.distinct()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, _spellings(distinct)), np.uint64)[places]
+        return word_hashes(distinct)[places]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For all ``width`` consecutive words in a text: the text, and the start in ``flat``."""

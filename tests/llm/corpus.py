@@ -58,7 +58,7 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 def restated(data_dir: str, name: str) -> pa.Table:
     """The result of a query's SQL restatement in DuckDB."""
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "embeddings", "labels"):
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(statement(name)).to_arrow_table()
 
