@@ -17,21 +17,21 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _VERDICT = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
-# Each sampled text gives excerpts of these many words, so that short texts are learned too.
-_EXCERPT_WORDS = (1, 2, 4, 8, 16, 48)
+# Beside each whole text, the model learns excerpts of these many words, to know short texts too.
+_EXCERPT_WORDS = (1, 2, 4, 8, 16)
 _CALIBRATION_EVERY = 5
 
 
 def fit_language_model(
-    labelled: DataFrame, sample_rows: int = 4000, sample_chars: int = 1000, seed: int = 0
+    labelled: DataFrame, sample_rows: int = 4000, seed: int = 0
 ) -> SubwordClassifier | None:
     """Train and calibrate on ``text`` and ``lang``; None if no row has both a label and a letter.
 
     The sample is the same however the rows are partitioned. It holds at most ``sample_rows``
-    different texts, an equal share at most per language, and ``sample_chars`` characters from a
-    random place in each. Every fifth text of a language is held out for the calibration.
+    different texts, each whole, and an equal share at most per language. Every fifth text of a
+    language is held out for the calibration.
     """
-    sample = _sample(labelled, sample_rows, sample_chars, seed).toArrow()
+    sample = _sample(labelled, sample_rows, seed).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
     if not sample.num_rows:
         return None
@@ -39,9 +39,9 @@ def fit_language_model(
     labels = sorted(set(sample["lang"].to_pylist()))
     random = np.random.default_rng(seed)
     held_out = sample["rank"].to_numpy() % _CALIBRATION_EVERY == 0
-    model = train(*_excerpts(sample.filter(~held_out), labels, random), labels, random)
+    model = train(*_examples(sample.filter(~held_out), labels, random), labels, random)
     calibration = sample.filter(held_out) if held_out.any() else sample
-    return model.calibrated(*_excerpts(calibration, labels, random))
+    return model.calibrated(*_examples(calibration, labels, random))
 
 
 def identify_language(
@@ -52,7 +52,8 @@ def identify_language(
     A text is rejected if its language is less probable than ``min_score``, or if it is unlike any
     learned language. A null text, one without a letter, and any text if there is no model, is
     ``und`` with score 0, and rejected. Ties go to the first language in alphabetical order. Only
-    the text is read, so repeated rows get equal results. Nothing is shuffled.
+    the text is read, so repeated rows get equal results and no rows give none. A task's memory
+    grows with its longest text. Nothing is shuffled.
     """
 
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -63,7 +64,7 @@ def identify_language(
     return with_fields(documents, verdict(F.col("text").cast("string")))
 
 
-def _sample(labelled: DataFrame, rows: int, chars: int, seed: int) -> DataFrame:
+def _sample(labelled: DataFrame, rows: int, seed: int) -> DataFrame:
     """Each language's texts compete for its share of slots. Only their hashes are shuffled."""
     share = max(rows // max(labelled.select("lang").dropna().distinct().count(), 1), 1)
     texts = (
@@ -78,33 +79,30 @@ def _sample(labelled: DataFrame, rows: int, chars: int, seed: int) -> DataFrame:
         .orderBy("rank", "lang")
         .limit(rows)
     )
-    place = F.pmod("draw", F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int")
-    return (
-        texts.join(F.broadcast(winners), ["lang", "draw"])
-        .select("lang", "rank", F.substring("text", place + 1, chars).alias("text"))
-        .distinct()
-    )
+    drawn = texts.join(F.broadcast(winners), ["lang", "draw"])
+    return drawn.select("lang", "rank", "text").distinct()
 
 
-def _excerpts(
+def _examples(
     sample: pa.Table, labels: list[str], random: np.random.Generator
 ) -> tuple[pa.Array, np.ndarray]:
-    excerpts, targets = [], []
+    examples, targets = [], []
     for text, lang in zip(sample["text"].to_pylist(), sample["lang"].to_pylist()):
-        words = [word for word in text.split() if any(map(str.isalpha, word))]
+        words = [word for word in text.split() if word.isalpha() or any(map(str.isalpha, word))]
+        examples.append(text)
         for size in _EXCERPT_WORDS:
             start = random.integers(max(len(words) - size, 0) + 1)
-            excerpts.append(" ".join(words[start : start + size]))
-            targets.append(labels.index(lang))
-    return pa.array(excerpts), np.array(targets)
+            examples.append(" ".join(words[start : start + size]))
+        targets += [labels.index(lang)] * (len(_EXCERPT_WORDS) + 1)
+    return pa.array(examples, pa.large_string()), np.array(targets)
 
 
 def _verdicts(texts: pa.Array, model: SubwordClassifier | None, min_score: float) -> pa.Array:
     undetermined = pa.scalar((UNDETERMINED, 0.0, True), pa.struct(_VERDICT))
     if model is None:
         return pa.repeat(undetermined, len(texts))
-    best, scores, familiarity = model.classify(texts)
-    rejected = (scores < min_score) | (familiarity < model.min_familiarity)
+    best, scores, unfamiliar = model.classify(texts)
+    rejected = (scores < min_score) | unfamiliar
     verdicts = pa.record_batch([pa.array(model.labels).take(best), scores, rejected], _VERDICT)
     has_letter = pc.match_substring_regex(texts, _LETTER)
     return pc.if_else(has_letter, verdicts.to_struct_array(), undetermined)

@@ -2,16 +2,20 @@
 
 The model follows Joulin et al., "Bag of Tricks for Efficient Text Classification", 2017. Its
 features are the runs of one to four bytes in each lower-cased word, word boundaries included.
+
+A softmax only chooses among the labels that it knows. To notice a text of none of them, the model
+also measures its *familiarity*: how common its subwords are, on average, under the chosen label.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from bureaumill.llm.words import Words, offsets_of, run_sums, text_chunks
+from bureaumill.llm.words import Words, offsets_of, ranges, run_sums, text_chunks
 
 BUCKET_BITS = 18
 DIMENSIONS = 16
@@ -24,12 +28,17 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _EPOCHS = 5
 _LEAST_STEPS = 20_000
 _LEARNING_RATE = 0.5
-_CHUNK_CELLS = 8 << 20
+# Hashing needs some sixty bytes for each of the text, so it takes this much at a time.
+_HASHED_BYTES = 1 << 19
+_HASHED_WORDS = 1 << 15
 
 # The calibration tries these factors on the logits, and these powers of the text's length.
 _SCALES = np.geomspace(0.1, 4, 17)
 _LENGTH_POWERS = (0.0, 0.25, 0.5)
 _USUAL_SUBWORDS = 100
+_RELIABILITY_BINS = 10
+# At most this share of the held-out texts counts as unfamiliar.
+_FALSE_REJECTIONS = 0.01
 
 
 @dataclass(frozen=True)
@@ -37,27 +46,36 @@ class SubwordClassifier:
     """A fitted model.
 
     Both layers are linear, so the logits of a text's mean embedding are the mean of its subwords'
-    logits. ``buckets`` holds those, and in a last column whether training saw the bucket at all.
+    logits. ``buckets`` holds those in one column per label, and the familiarities in as many more.
     """
 
     labels: list[str]
     buckets: np.ndarray
     scale: float = 1.0
     length_power: float = 0.0
-    min_familiarity: float = 0.0
+    # Probabilities that the softmax claims, and how often it is right when it claims them.
+    reliability: tuple[Sequence[float], Sequence[float]] = ((0, 1), (0, 1))
+    min_familiarity: np.ndarray | float = 0.0
+    tolerance: float = 0.0
 
     def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per text: the best label's index, its probability, and the share of known subwords."""
+        """Per text: the best label's index, its probability, and whether the text is unfamiliar."""
         logits, familiarity, subwords = self._averages(texts)
         probabilities = _softmax(logits * self._sharpness(subwords))
-        return probabilities.argmax(axis=1), probabilities.max(axis=1), familiarity
+        best = probabilities.argmax(axis=1)
+        unfamiliar = self._shortfall(familiarity, best, subwords) > self.tolerance
+        return best, np.interp(probabilities.max(axis=1), *self.reliability), unfamiliar
 
     def calibrated(self, texts: pa.Array, targets: np.ndarray) -> "SubwordClassifier":
-        """The model with its probabilities and its bound on familiarity fitted to held-out texts.
+        """The model with its probabilities and its bounds on familiarity fitted to held-out texts.
 
         This is temperature scaling in which a longer text may be surer. The targets are smoothed as
-        in Platt's method, so that a small sample without errors can't claim certainty. A text is
-        unfamiliar with under half the known subwords that 99% of the held-out texts have.
+        in Platt's method, so that a small sample without errors can't claim certainty. What
+        bias is left in the best label's probability is taken out by histogram binning.
+
+        The other labels show each label what a foreign text looks like: its bound lies halfway
+        between its own texts and those of the nearest other. Short texts stray further by chance,
+        which the tolerance allows for.
         """
         logits, familiarity, subwords = self._averages(texts)
         classes = len(self.labels)
@@ -66,32 +84,48 @@ class SubwordClassifier:
         def log_loss(model: SubwordClassifier) -> float:
             return -(wanted * _log_softmax(logits * model._sharpness(subwords))).sum()
 
-        bound = float(np.quantile(familiarity, 0.01) / 2)
+        typical = np.zeros((classes, classes))
+        for label in np.unique(targets):
+            typical[label] = np.median(familiarity[targets == label], axis=0)
+        own = typical.diagonal()
+        foreign = np.minimum((typical - np.diag(own)).max(axis=0), own)
+        bounded = replace(self, min_familiarity=(own + foreign) / 2)
+        shortfalls = bounded._shortfall(familiarity, logits.argmax(axis=1), subwords)
+        tolerance = max(float(np.quantile(shortfalls, 1 - _FALSE_REJECTIONS)), 0)
         candidates = (
-            replace(self, scale=float(scale), length_power=power, min_familiarity=bound)
+            replace(bounded, scale=float(scale), length_power=power, tolerance=tolerance)
             for power in _LENGTH_POWERS
             for scale in _SCALES
         )
-        return min(candidates, key=log_loss)
+        model = min(candidates, key=log_loss)
+        claims = _softmax(logits * model._sharpness(subwords)).max(axis=1)
+        return replace(model, reliability=_reliability(claims, logits.argmax(axis=1) == targets))
 
     def _sharpness(self, subwords: np.ndarray) -> np.ndarray:
         return self.scale * (subwords[:, None] / _USUAL_SUBWORDS) ** self.length_power
 
+    def _shortfall(
+        self, familiarity: np.ndarray, best: np.ndarray, subwords: np.ndarray
+    ) -> np.ndarray:
+        """How far each text is below its label's bound, weighted as the error of a mean is."""
+        return (self.min_familiarity - familiarity)[np.arange(len(best)), best] * np.sqrt(subwords)
+
     def _averages(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Mean logits, mean familiarity and number of subwords of each text."""
-        chunks = text_chunks([texts], _CHUNK_CELLS // self.buckets.shape[1])
-        sums = np.concatenate([self._sums(chunk) for chunk in chunks])
-        means = sums / np.maximum(sums[:, -1:], 1)
-        return means[:, :-2], means[:, -2], sums[:, -1]
+        """Mean logits, mean familiarities and number of subwords of each text."""
+        sums = np.concatenate([self._sums(chunk) for chunk in text_chunks([texts])])
+        return *np.hsplit(sums[:, :-1] / np.maximum(sums[:, -1:], 1), 2), sums[:, -1]
 
     def _sums(self, texts: pa.Array) -> np.ndarray:
         """Each different word is looked up once. The last column counts the subwords."""
         words = Words.split(texts)
         distinct, places = words.distinct()
-        subwords, offsets = hashed_subwords(distinct)
-        per_word = run_sums(self.buckets.take(subwords, axis=0), offsets)
-        per_word = np.column_stack([per_word, np.diff(offsets)])
-        return run_sums(per_word.take(places, axis=0), words.offsets)
+        per_word, done = np.empty((self.buckets.shape[1] + 1, len(distinct))), 0
+        for some in text_chunks([distinct]):
+            subwords, offsets = hashed_subwords(some)
+            sums = run_sums(self.buckets.take(subwords, axis=0), offsets)
+            per_word[:, done : done + len(some)] = [*sums.T, np.diff(offsets)]
+            done += len(some)
+        return np.column_stack([run_sums(row.take(places), words.offsets) for row in per_word])
 
 
 def hashed_subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,27 +163,65 @@ def train(
     epochs = max(_EPOCHS, _LEAST_STEPS // len(examples))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for step, example in enumerate(order):
-        buckets, shares = examples[example]
-        rows = embeddings[buckets]
-        hidden = shares @ rows
-        error = _softmax(hidden @ output)
-        error[targets[example]] -= 1
-        error *= _LEARNING_RATE * (1 - step / len(order))
-        embeddings[buckets] = rows - np.outer(shares, output @ error)
-        output -= np.outer(hidden, error)
-
-    seen = np.zeros(len(embeddings), np.float32)
-    for buckets, _ in examples:
-        seen[buckets] = 1
-    return SubwordClassifier(labels, np.column_stack([embeddings @ output, seen]))
+        rate = _LEARNING_RATE * (1 - step / len(order))
+        descend(embeddings, output, *examples[example], targets[example], rate)
+
+    # A familiarity is about the logarithm of how much commoner a bucket is than the average one.
+    frequencies = np.zeros((len(embeddings), len(labels)), np.float32)
+    for (buckets, shares), target in zip(examples, targets):
+        frequencies[buckets, target] += shares
+    frequencies *= len(frequencies) / np.maximum(frequencies.sum(axis=0), 1)
+    return SubwordClassifier(labels, np.hstack([embeddings @ output, np.log1p(frequencies)]))
+
+
+def descend(
+    embeddings: np.ndarray,
+    output: np.ndarray,
+    buckets: np.ndarray,
+    shares: np.ndarray,
+    target: int,
+    rate: float,
+) -> None:
+    """Move both layers, in place, against the gradient of one text's log loss."""
+    rows = embeddings[buckets]
+    hidden = shares @ rows
+    error = _softmax(hidden @ output)
+    error[target] -= 1
+    error *= rate
+    embeddings[buckets] = rows - np.outer(shares, output @ error)
+    output -= np.outer(hidden, error)
 
 
 def _subword_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for chunk in text_chunks([texts], 1 << 19):
+    """Per text, its different buckets and their shares. A long text is counted part by part."""
+    for chunk in text_chunks([texts], _HASHED_BYTES):
+        words = Words.split(chunk)
+        n_parts = words.counts // _HASHED_WORDS + 1
+        skipped = ranges(0 * n_parts, n_parts) * _HASHED_WORDS
+        sizes = np.minimum(np.repeat(words.counts, n_parts) - skipped, _HASHED_WORDS)
+        parts = _bucket_counts(words.joined(np.repeat(words.offsets[:-1], n_parts) + skipped, sizes))
+        for count in n_parts:
+            buckets, counts = map(np.concatenate, zip(*islice(parts, count)))
+            if count > 1:
+                buckets, places = np.unique(buckets, return_inverse=True)
+                counts = np.bincount(places, counts)
+            yield buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
+
+
+def _bucket_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for chunk in text_chunks([texts], _HASHED_BYTES):
         subwords, offsets = hashed_subwords(chunk)
-        for own in np.split(subwords, offsets[1:-1]):
-            buckets, counts = np.unique(own, return_counts=True)
-            yield buckets, (counts / max(len(own), 1)).astype(np.float32)
+        yield from (np.unique(own, return_counts=True) for own in np.split(subwords, offsets[1:-1]))
+
+
+def _reliability(claims: np.ndarray, is_right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean claim and the share of right ones per bin, smoothed and made to rise."""
+    _, bins, sizes = np.unique(
+        np.ceil(claims * _RELIABILITY_BINS), return_inverse=True, return_counts=True
+    )
+    claimed = np.bincount(bins, claims) / sizes
+    observed = (np.bincount(bins, is_right) + claimed) / (sizes + 1)
+    return np.append(0, claimed), np.append(0, np.minimum.accumulate(observed[::-1])[::-1])
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:

@@ -1,10 +1,13 @@
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bureaumill.llm.language_id import fit_language_model, identify_language
 from bureaumill.llm.queries import document_languages
+from bureaumill.llm.subword_classifier import BUCKET_BITS, SubwordClassifier, descend
 from bureaumill.operators.frames import small_frame
 from tests.llm.corpus import documents, plan_of, prose, table_rows, with_clashing_columns
 
@@ -61,6 +64,68 @@ def test_unknown_scripts_get_a_learned_language_but_are_rejected(spark, model):
         assert row.lang_pred in LANGUAGES and row.rejected
 
 
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_an_unknown_language_of_the_same_script_is_rejected(spark, small_dir, large_dir, left_out):
+    known = spark.read.parquet(f"{small_dir}/documents.parquet").where(f"lang <> '{left_out}'")
+    judged = identify_language(
+        spark.read.parquet(f"{large_dir}/documents.parquet"), fit_language_model(known)
+    )
+    rejected = dict(judged.selectExpr("lang", "int(rejected)").groupBy("lang").avg().collect())
+    assert rejected.pop(left_out) >= 0.9 and max(rejected.values()) < 0.02
+
+
+def test_the_end_of_a_long_text_is_learned_too(spark):
+    rows = [("kalo " * 100_000 + "züber " * 50_000, "aa"), ("kalo mita " * 100, "bb")]
+    (row,) = verdicts(spark, fit_language_model(small_frame(spark, rows, LABELLED)), ["züber"])
+    assert (row.lang_pred, row.rejected) == ("aa", False)
+
+
+def test_scores_equal_a_plain_forward_pass(model):
+    def probabilities(text: str) -> np.ndarray:
+        padded = [f" {word} ".encode() for word in re.findall(r"[^\W\d_]+", text.lower())]
+        runs = [
+            word[start : start + size]
+            for word in padded
+            for size in range(1, 5)
+            for start in range(len(word) - size + 1)
+        ]
+        hashes = [int.from_bytes(run) * 0x9E3779B1 % 2**32 for run in runs if run != b" "]
+        logits = model.buckets[np.array(hashes) >> (32 - BUCKET_BITS), :3].mean(axis=0, dtype=float)
+        weights = np.exp(logits * model.scale * (len(hashes) / 100) ** model.length_power)
+        return weights / weights.sum()
+
+    texts = [prose(n, n, sounds) + ", É 7" for sounds in LANGUAGES.values() for n in range(1, 9)]
+    best, scores, _ = model.classify(pa.array(texts))
+    expected = np.array([probabilities(text) for text in texts])
+    assert best.tolist() == expected.argmax(axis=1).tolist()
+    assert scores == pytest.approx(expected.max(axis=1), rel=1e-4)
+
+
+def test_a_training_step_follows_the_gradient():
+    random = np.random.default_rng(0)
+    layers = [random.normal(size=(4, 3)), random.normal(size=(3, 2))]
+    buckets, shares = np.array([0, 2]), np.array([0.25, 0.75])
+    stepped = [layer.copy() for layer in layers]
+    descend(*stepped, buckets, shares, target=1, rate=1)
+
+    def loss() -> float:
+        logits = shares @ layers[0][buckets] @ layers[1]
+        return np.logaddexp(*logits) - logits[1]
+
+    for layer, after in zip(layers, stepped):
+        for cell in np.ndindex(layer.shape):
+            before, value = loss(), layer[cell]
+            layer[cell] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(value - after[cell], abs=1e-5)
+            layer[cell] = value
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    undecided = SubwordClassifier(["aa", "bb"], np.ones((1 << BUCKET_BITS, 4), np.float32))
+    (row,) = verdicts(spark, undecided, ["kalo"])
+    assert (row.lang_pred, row.score, row.rejected) == ("aa", 0.5, False)
+
+
 def test_model_does_not_depend_on_partitions(labelled, model):
     assert (fit_language_model(labelled.repartition(5)).buckets == model.buckets).all()
 
