@@ -54,6 +54,13 @@ def with_finding(documents: DataFrame, findings: DataFrame, name: str) -> DataFr
     return documents.join(found, same, "left").withColumn(name, F.col(packed)[name]).drop(packed)
 
 
+def with_rare_finding(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """The same for stored findings. Most documents that have none stay out of the join."""
+    suspects, others = sifted(documents, findings)
+    nothing = F.lit(None).cast(findings.schema[name].dataType)
+    return with_finding(suspects, findings, name).union(others.withColumn(name, nothing))
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose key is not among the stored ``unwanted`` rows.
 

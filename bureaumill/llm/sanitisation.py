@@ -16,7 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bureaumill.llm.frames import DOCUMENT_KEY, keyed_texts, narrowed_to, with_fields, with_finding
+from bureaumill.llm.frames import (
+    DOCUMENT_KEY,
+    keyed_texts,
+    narrowed_to,
+    with_fields,
+    with_rare_finding,
+)
 from bureaumill.llm.identifiers import find_identifiers, may_have_identifier
 from bureaumill.llm.spans import find_all, let, rewrite, with_reach
 from bureaumill.operators.joins import join_summary
@@ -46,53 +52,70 @@ class Disclosure:
 def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """Add ``spans`` (start, end, kind, replacement) and ``sanitised_text``.
 
-    The protected entities of a document are its direct identifiers. Each becomes ``[EMAIL]``,
-    ``[IP]``, ``[CARD]`` or ``[PHONE]``. Every occurrence in the document of a term that discloses
-    one of them becomes a stem such as ``Ros*``, or ``[REMOVED]``. A document without identifiers
-    has nothing to protect and is left as it is.
+    The protected entities are the corpus's direct identifiers. Each becomes ``[EMAIL]``, ``[IP]``,
+    ``[CARD]`` or ``[PHONE]``. A term that discloses one becomes a stem such as ``Ros*``, or
+    ``[REMOVED]``, in every document, also in one without the identifier. A document with neither
+    identifiers nor such terms is left as it is.
 
-    A null text has no spans and stays null. Repeated rows count as documents, but give no support,
-    and get equal results. A null id is an id like any other.
+    A null text has no spans and stays null, and a text of any length is searched whole. Repeated
+    rows count as documents, but give no support, and get equal results. A null id is an id like any
+    other. Spans with one start are ordered by kind. No rows give no rows.
     """
+    texts = keyed_texts(documents)
     with scratch_space(documents.sparkSession) as scratch:
-        risky = checkpoint(_risky_forms(keyed_texts(documents), disclosure, scratch))
+        risky = checkpoint(_risky_forms(texts, disclosure, scratch))
     # The risky forms travel in the column that the result replaces, so they clash with no other.
-    risky = risky.withColumnRenamed("forms", "spans")
+    marked = with_rare_finding(documents, risky.withColumnRenamed("forms", "spans"), "spans")
     text = F.col("text").cast("string")
-    result = let(
-        _spans(text, F.col("spans"), disclosure.stem_chars),
-        lambda spans: F.struct(spans.alias("spans"), rewrite(text, spans).alias("sanitised_text")),
-    )
-    # Most texts have nothing to protect, and stay out of the join.
-    is_suspect = may_have_identifier(text)
-    suspects = with_finding(documents.where(is_suspect), risky, "spans")
-    clean = documents.where(~is_suspect).withColumns({"spans": F.array(), "sanitised_text": text})
-    return with_fields(suspects, result).union(clean)
+
+    def result(spans: Column, sanitised_text: Column) -> Column:
+        return F.struct(spans.alias("spans"), sanitised_text.alias("sanitised_text"))
+
+    found = _spans(text, F.col("spans"), disclosure.stem_chars)
+    rewritten = let(found, lambda spans: result(spans, rewrite(text, spans)))
+    is_suspect = F.isnotnull("spans") | may_have_identifier(text)
+    return with_fields(marked, F.when(is_suspect, rewritten).otherwise(result(F.array(), text)))
 
 
 def _risky_forms(texts: DataFrame, disclosure: Disclosure, scratch: Scratch) -> DataFrame:
-    """Per document that has any, the terms and stems that disclose one of its entities."""
+    """Per document that has any, the terms and stems that disclose some entity."""
     documents = max(texts.count(), 1)
     holders = scratch.stage(_holders(texts))
     mentions = scratch.stage(_mentions(holders, disclosure))
-    forms = _counted_forms(narrowed_to(holders, mentions, "version"), texts, disclosure, scratch)
+    holders = narrowed_to(holders, mentions, "version")
+    forms = _counted_forms(holders, texts, disclosure, scratch)
 
     # A pair that is harmless even if it meets as often as its counts allow need not be counted.
     may_disclose = _discloses(F.least("entity_docs", "holder_docs"), documents, disclosure.alpha)
-    meetings = scratch.stage(mentions.join(forms, ["version", "row"]).where(may_disclose))
-    pair = ["entity", "form", "entity_docs", "form_docs"]
-    risky = (
+    meetings = mentions.join(forms, ["version", "row"]).where(may_disclose)
+    pair = ["entity", "form", "entity_docs", "form_docs", "holder_docs"]
+    risky = scratch.stage(
         _supported(meetings, pair, "joint_docs", disclosure)
         .where(_discloses(F.col("joint_docs"), documents, disclosure.alpha))
-        .select("entity", "form")
+        .select("form", (F.col("form_docs") > F.col("holder_docs")).alias("is_elsewhere"))
+        .distinct()
     )
+    # The counts tell whether any text but the holders' has to be searched again.
+    searched = holders if risky.where("is_elsewhere").isEmpty() else texts
     return (
-        meetings.join(scratch.stage(risky), ["entity", "form"], "left_semi")
+        _occurrences(searched, risky, disclosure, DOCUMENT_KEY)
+        .join(risky, "form", "left_semi")
         .groupBy(DOCUMENT_KEY)
         .agg(F.collect_set("form").alias("forms"))
     )
 
 
+def _occurrences(
+    texts: DataFrame, wanted: DataFrame, disclosure: Disclosure, keep: list[str]
+) -> DataFrame:
+    """One row per text and form in it, for the stored wanted forms and few others."""
+    if wanted.isEmpty():
+        texts = texts.limit(0)
+    form_hash = F.xxhash64("form").alias("form_hash")
+    forms = texts.select(*keep, F.explode(_forms(F.col("text"), disclosure.stem_chars)).alias("form"))
+    return narrowed_to(forms.select("*", form_hash), wanted.select(form_hash), "form_hash")
+
+
 def _discloses(joint_docs: Column, documents: int, alpha: float) -> Column:
     """Whether a pair is risky if it meets in so many documents. If so, it is in more as well."""
     information = F.log(documents / F.col("entity_docs"))
@@ -130,15 +153,10 @@ def _counted_forms(
 ) -> DataFrame:
     """Each holder's supported forms, with ``holder_docs`` and, over all texts, ``form_docs``."""
     form = F.explode(_forms(F.col("text"), disclosure.stem_chars)).alias("form")
-    form_hash = F.xxhash64("form").alias("form_hash")
     held = holders.select("version", "row", form)
     supported = scratch.stage(_supported(held, ["form"], "holder_docs", disclosure))
-    everywhere = texts.select(form).select("form", form_hash)
-    counts = (
-        narrowed_to(everywhere, supported.select(form_hash), "form_hash")
-        .groupBy("form")
-        .agg(F.count("*").alias("form_docs"))
-    )
+    everywhere = _occurrences(texts, supported, disclosure, [])
+    counts = everywhere.groupBy("form").agg(F.count("*").alias("form_docs"))
     return join_summary(held, counts.join(supported, "form"), ["form"])
 
 

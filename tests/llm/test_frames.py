@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from bureaumill.llm.frames import keyed_texts, narrowed_to, sifted, without
+from bureaumill.llm.frames import keyed_texts, narrowed_to, sifted, with_rare_finding, without
+from bureaumill.llm.memory import BATCH_BYTES, BATCH_BYTES_SETTING, bound_batches
 from bureaumill.operators.bitmaps import MAX_BITMAP_SETTING
 from tests.llm.corpus import documents, plan_of, with_clashing_columns
 
@@ -41,3 +42,22 @@ def test_dropping_is_exact_for_odd_rows(spark, no_room_for_keys):
     kept = without(table, keyed_texts(documents(spark, gone)))
     assert kept.dtypes == table.dtypes
     assert Counter(row[:2] for row in kept.collect()) == Counter(staying)
+
+
+def test_texts_without_findings_stay_out_of_the_join(spark):
+    table = documents(spark, [(n, f"text {n}") for n in range(1000)])
+    findings = keyed_texts(table).where("doc_id < 10").withColumnRenamed("text", "found")
+    result = with_rare_finding(table, findings, "found")
+    assert sorted(row.doc_id for row in result.collect() if row.found) == list(range(10))
+    branches = result._jdf.queryExecution().optimizedPlan().children()
+    assert ["version" in branches.apply(n).toString() for n in range(2)] == [True, False]
+    assert result.count() == 1000 and sifted(table, findings)[0].count() < 15
+
+
+@pytest.mark.parametrize("own, expected", [(None, str(BATCH_BYTES)), ("1g", "1g")])
+def test_batches_are_bounded_unless_the_session_has_its_own_bound(spark, own, expected):
+    session = spark.newSession()
+    if own:
+        session.conf.set(BATCH_BYTES_SETTING, own)
+    bound_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == expected

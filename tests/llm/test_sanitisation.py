@@ -68,7 +68,8 @@ def disclosing_words(texts, disclosure: Disclosure) -> list[set]:
         addresses = {word for word in words if "@" in word}
         return {word for word in words - addresses for one in addresses if discloses(word, one)}
 
-    return [risky(set(text.split())) for text in texts]
+    everywhere = set().union(*(risky(set(text.split())) for text in texts))
+    return [everywhere & set(text.split()) for text in texts]
 
 
 def sanitised(spark, texts, **settings) -> list:
@@ -109,7 +110,12 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
 def test_alpha_sets_how_much_a_term_may_disclose(spark, alpha, town):
     # The address has 4 bits of information, and the town discloses 3 of them.
     texts = [f"n{n} Tarn a@b.co" for n in range(4)] + ["Tarn"] * 4 + ["a b co"] * 56
-    assert sanitised(spark, texts, alpha=alpha)[3:5] == [f"n3 {town} [EMAIL]", "Tarn"]
+    assert sanitised(spark, texts, alpha=alpha)[3:5] == [f"n3 {town} [EMAIL]", town]
+
+
+def test_a_disclosing_term_goes_even_where_its_entity_is_not(spark):
+    texts = [f"n{n} Qwyx a@b.co" for n in range(9)] + ["ask Qwyx"] + ["ask a b co"] * 90
+    assert sanitised(spark, texts)[8:] == ["n8 [REMOVED] [EMAIL]", "ask [REMOVED]", *texts[10:]]
 
 
 def test_a_term_far_from_its_entity_is_evidence_too(spark):
