@@ -1,12 +1,14 @@
 """From raw documents to training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return rows with the columns that they were given.
+but the last return rows with the columns that they were given, whatever their names; the last
+ignores all but id and text. Every stage reads texts of any length whole, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bureaumill.errors import RequestError
 from bureaumill.llm.decontamination import drop_contaminated
 from bureaumill.llm.inputs import read_corpus_table
 from bureaumill.llm.language_id import fit_language_model, identify_language
@@ -19,16 +21,22 @@ from bureaumill.sources.scratch import scratch_space
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model trained on the documents' own ``lang`` labels rejects.
 
-    Null and letterless texts always go. Without any label no language is known, and all go.
+    Null and letterless texts always go, and repeated rows stay or go together. A text that is tied
+    between languages is judged by its score like any other. A table that has rows, but none with
+    both a label and a letter, is refused.
     """
-    judged = identify_language(_beside_whole_rows(docs), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if model is None and not docs.isEmpty():
+        raise RequestError("no document has both a lang and a letter, so all would be dropped")
+    judged = identify_language(_beside_whole_rows(docs), model)
     return judged.where(~F.col("rejected")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id.
 
-    Rows without an id or without words belong to no group and stay.
+    Rows without an id or without words belong to no group and stay. All rows with a kept id stay,
+    repeated ones included.
     """
     return drop_near_duplicates(docs)
 
@@ -44,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rewrite identifiers and the terms that disclose them; ``n_chars`` follows a changed text.
 
-    Every row stays, and a null text stays null.
+    Every row stays, a null text stays null, and repeated rows are rewritten alike.
     """
     changed = F.size("spans") > 0
     rewritten = F.col("row").withField("text", F.col("sanitised_text"))
@@ -56,7 +64,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every document into sequences of token ids. A null or empty text is its end id alone."""
+    """Cut every document into sequences of token ids.
+
+    A null or empty text is its end id alone. Every row is packed, also a repeated one.
+    """
     return pack_documents(docs)
 
 

@@ -3,6 +3,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from bureaumill.errors import RequestError
 from bureaumill.llm.inputs import tokenizer_file
 from bureaumill.operators.frames import small_frame
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -82,5 +83,10 @@ def test_a_disclosing_name_is_masked_however_far_from_the_address(spark, tmp_pat
     ]
 
 
+def test_a_corpus_without_labels_is_refused(spark, tmp_path):
+    with pytest.raises(RequestError, match="all would be dropped"):
+        corpus_pipeline.run(spark, write_folder(spark, tmp_path, [(1, "kalo mita", None)]))
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []
