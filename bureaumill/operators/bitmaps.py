@@ -4,7 +4,7 @@ The keys' hashes are marked in a broadcast bitmap of bounded size. As it fills u
 marked needlessly, but none is ever missed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bureaumill.sources.scratch import checkpoint
@@ -15,7 +15,12 @@ MAX_BITMAP_SETTING = "spark.bureaumill.maxBitmapBytes"
 DEFAULT_MAX_BITMAP_BYTES = 64 << 20
 
 # Spark builds bitmaps in blocks of this many bits.
-_BLOCK_BITS = 2**15
+BLOCK_BITS = 2**15
+
+
+def max_bitmap_bits(spark: SparkSession) -> int:
+    """The size of the largest bitmap that the session allows."""
+    return 8 * int(spark.conf.get(MAX_BITMAP_SETTING, str(DEFAULT_MAX_BITMAP_BYTES)))
 
 
 def with_mark(rows: DataFrame, wanted: DataFrame, bits: int, name: str) -> DataFrame:
@@ -23,22 +28,21 @@ def with_mark(rows: DataFrame, wanted: DataFrame, bits: int, name: str) -> DataF
 
     The bitmap is built once, with the given number of bits or as many as the setting allows.
     """
-    max_bytes = rows.sparkSession.conf.get(MAX_BITMAP_SETTING, str(DEFAULT_MAX_BITMAP_BYTES))
-    max_bits = 8 * int(max_bytes)
-    if max_bits < _BLOCK_BITS:
+    max_bits = max_bitmap_bits(rows.sparkSession)
+    if max_bits < BLOCK_BITS:
         return rows.withColumn(name, F.lit(True)).drop("key_hash")
-    slot = F.pmod("key_hash", min(max(bits, _BLOCK_BITS), max_bits)) + 1
+    slot = F.pmod("key_hash", min(max(bits, BLOCK_BITS), max_bits)) + 1
     block, position = F.bitmap_bucket_number(slot).alias("block"), F.bitmap_bit_position(slot)
 
     # Shuffle the hashes; partial bitmaps would cost a whole block for nearly every one of them.
     by_block = wanted.select("key_hash", block).repartition("block").groupBy("block")
     bitmap = checkpoint(by_block.agg(F.bitmap_construct_agg(position).alias("marks")))
     looked_up = rows.select("*", block).join(F.broadcast(bitmap), "block", "left")
-    mark = _has_bit(F.col("marks"), position).alias(name)
+    mark = has_bit(F.col("marks"), position).alias(name)
     return looked_up.select(*rows.drop("key_hash").columns, mark)
 
 
-def _has_bit(bitmap: Column, position: Column) -> Column:
+def has_bit(bitmap: Column, position: Column) -> Column:
     """Whether a bit is set; a null bitmap has none."""
     byte = F.substring(bitmap, F.shiftright(position, 3).cast("int") + 1, 1)
     value = F.conv(F.hex(byte), 16, 10).cast("int")

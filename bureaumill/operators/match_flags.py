@@ -7,6 +7,7 @@ over the reports within each range.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +28,7 @@ from bureaumill.operators.hits import (
 from bureaumill.operators.markers import may_have_hit
 from bureaumill.operators.ordering import ORDER_RANGE, in_order_ranges, range_count
 from bureaumill.operators.reports import REPORT_ORDER, TEXT, only_reports
-from bureaumill.operators.ties import COMPACT_ORDER, comparable_reports
+from bureaumill.operators.ties import COMPACT_ORDER, describe_comparable, placed_if_many
 from bureaumill.sources.scratch import Store, scratch_space
 
 COUNT_DIGITS = 10
@@ -56,16 +57,16 @@ class HitNumbering:
         n_rows = deliveries.count()
         self.ranges = range_count(deliveries, n_rows)
         with scratch_space(deliveries.sparkSession) as scratch:
-            rows = in_order_ranges(deliveries, n_rows, scratch)
             # Whichever is smaller crosses the shuffle: texts that are needed anyway, or the hits.
             if with_texts:
+                rows = in_order_ranges(deliveries, n_rows, scratch)
                 reports = only_reports(rows).repartitionById(self.ranges, ORDER_RANGE)
                 found, order = self._searched(reports, with_hits), REPORT_ORDER
             else:
-                reports = comparable_reports(rows, n_rows)
-                reports = reports.where(may_have_hit(F.col(TEXT), codes))
-                found = self._searched(reports, with_hits).repartitionById(self.ranges, ORDER_RANGE)
-                order = COMPACT_ORDER
+                rows = in_order_ranges(placed_if_many(deliveries, n_rows), n_rows, scratch)
+                search = partial(self._without_texts, with_hits=with_hits)
+                found = describe_comparable(rows, n_rows, search, scratch.stage)
+                found, order = found.repartitionById(self.ranges, ORDER_RANGE), COMPACT_ORDER
             earlier = Window.partitionBy(ORDER_RANGE).orderBy(*order)
             earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
             in_range = (
@@ -101,6 +102,10 @@ class HitNumbering:
         listed = self._numbered.withColumn("flags", F.transform(code_array(self._codes), flags_of))
         return listed.withColumns(columns)
 
+    def _without_texts(self, reports: DataFrame, with_hits: bool) -> DataFrame:
+        candidates = reports.where(may_have_hit(F.col(TEXT), self._codes))
+        return self._searched(candidates, with_hits).drop(TEXT)
+
     def _searched(self, reports: DataFrame, with_hits: bool) -> DataFrame:
         if not with_hits:
             return reports.select("*", hit_counts(self._codes))

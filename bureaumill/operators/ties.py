@@ -3,18 +3,21 @@
 The text is the last criterion of report order and a hundred times larger than the others, yet it
 only matters for the few reports whose delivery key repeats. A pass over the key columns marks those
 keys in a bitmap of bounded size, and only marked reports carry their text on. As the bitmap fills
-up, more texts travel needlessly, but no result changes. Jobs that turn a report into many rows
-replace even those texts by their rank.
+up, more texts travel needlessly, but no result changes. Before that happens, reports that know their
+place in a file can be marked exactly by that instead. Jobs that turn a report into many rows replace
+even the tied texts by their rank.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bureaumill.operators.bitmaps import with_mark
+from bureaumill.operators.bitmaps import BLOCK_BITS, max_bitmap_bits, with_mark
+from bureaumill.operators.frames import union_all
 from bureaumill.operators.hits import report_hits
 from bureaumill.operators.joins import join_summary
+from bureaumill.operators.places import ROW, marked_waves, with_places
 from bureaumill.operators.reports import DELIVERY_KEY, PARTNER, TEXT, of_partners, only_reports
 from bureaumill.sources.scratch import Store, checkpoint
 
@@ -46,8 +49,26 @@ def with_repeat_mark(rows: DataFrame, keys: Sequence[str], n_rows: int | None =
 
 def comparable_reports(deliveries: DataFrame, n_rows: int | None = None) -> DataFrame:
     """The reports with a ``tie_text``: their text if it may have to break a tie, else null."""
-    reports = only_reports(with_repeat_mark(deliveries, DELIVERY_KEY, n_rows))
-    return reports.withColumn(TIE_TEXT, F.when(F.col("may_repeat"), F.col(TEXT))).drop("may_repeat")
+    return _with_tie_text(with_repeat_mark(deliveries, DELIVERY_KEY, n_rows))
+
+
+def placed_if_many(deliveries: DataFrame, n_rows: int) -> DataFrame:
+    """Add the rows' places if they have any, and are too many for one bitmap of their keys."""
+    is_too_small = BLOCK_BITS <= max_bitmap_bits(deliveries.sparkSession) < n_rows * _BITS_PER_ROW
+    return with_places(deliveries) if is_too_small else deliveries
+
+
+def describe_comparable(
+    deliveries: DataFrame, n_rows: int, describe: Callable[[DataFrame], DataFrame], store: Store
+) -> DataFrame:
+    """``describe(comparable_reports(deliveries))``, where it takes each report on its own.
+
+    Placed deliveries are described and stored wave by wave, so that each text is still read once.
+    """
+    if ROW not in deliveries.columns:
+        return describe(comparable_reports(deliveries, n_rows))
+    waves = marked_waves(deliveries, DELIVERY_KEY, store)
+    return union_all(store(describe(_with_tie_text(wave))) for wave in waves)
 
 
 def with_tie_rank(described: DataFrame) -> DataFrame:
@@ -102,6 +123,11 @@ def latest_hits(deliveries: DataFrame, codes: Sequence[str]) -> DataFrame:
     return latest_per(found, PARTNER)
 
 
+def _with_tie_text(marked: DataFrame) -> DataFrame:
+    tie_text = F.when(F.col("may_repeat"), F.col(TEXT))
+    return only_reports(marked).withColumn(TIE_TEXT, tie_text).drop("may_repeat")
+
+
 def _crowded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > MAX_TIED_TEXTS)
 

@@ -10,9 +10,11 @@ from bureaumill.layouts.profiles import HEADER, RAW
 from bureaumill.operators.bitmaps import MAX_BITMAP_SETTING
 from bureaumill.operators.ordering import in_order_ranges
 from bureaumill.operators.parsing import parse_table
+from bureaumill.operators.places import marked_waves, with_places
 from bureaumill.operators.ties import with_repeat_mark
-from bureaumill.sources.scratch import scratch_space, shared_folder
-from tests.builders import address, deliveries_frame, delivery, header, inquiry
+from bureaumill.sources.inputs import read_source
+from bureaumill.sources.scratch import checkpoint, scratch_space, shared_folder
+from tests.builders import address, deliveries_frame, delivery, header, inquiry, write_rows
 from tests.compare import bag
 
 
@@ -104,3 +106,41 @@ def test_every_repeated_key_is_marked_at_any_bitmap_size(spark, assumed_rows, ne
     marked = with_repeat_mark(rows, ["key"], assumed_rows).where("may_repeat")
     assert marked.where("id < 6000").count() == 6_000
     assert marked.count() <= 6_000 + needless_marks
+
+
+@pytest.fixture
+def with_small_bitmaps(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_BITMAP_SETTING, 4096)
+    return session
+
+
+def write_files(folder: Path, crowd: int = 0) -> str:
+    """Three files of 3000 reports. The first 50 ids are in all, with texts in reverse file order."""
+    for file in range(3):
+        tied = [delivery(f"{n}", header(f"N{9 - file}") + address(f"{file}")) for n in range(50)]
+        single = [delivery(f"{file}-{n}", "FULL " + address()) for n in range(2950)]
+        write_rows(folder / f"file {file}%.parquet", "raw_reports", single + tied + tied[:1] * crowd)
+    return str(folder)
+
+
+def test_waves_mark_only_repeated_keys_and_open_only_their_own_files(with_small_bitmaps, tmp_path):
+    rows = with_places(read_source(with_small_bitmaps, write_files(tmp_path)))
+    waves = [wave.select("id", "may_repeat") for wave in marked_waves(rows, ["id"], checkpoint)]
+    with_small_bitmaps.conf.set("spark.sql.adaptive.enabled", False)
+    assert len(waves) == 3
+    for wave in waves:
+        marks = dict(wave.collect())
+        assert (len(marks), {key for key in marks if marks[key]}) == (3000, {*map(str, range(50))})
+        scan = wave._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numFiles").value() == 1
+
+
+@pytest.mark.parametrize("crowd", [0, 6000])
+def test_flags_are_the_same_when_reports_are_read_in_waves(
+    spark, with_small_bitmaps, tmp_path, monkeypatch, crowd
+):
+    source = write_files(tmp_path, crowd)
+    at_once = bag(parse_table(read_source(spark, source), RAW, "address"))
+    monkeypatch.delattr("bureaumill.operators.ties.comparable_reports")
+    assert bag(parse_table(read_source(with_small_bitmaps, source), RAW, "address")) == at_once
