@@ -23,7 +23,8 @@ MIN_REPORTS = 3
 # real code mostly stands outside known segments, or at least often, if it fills whole lines there.
 MOSTLY = 0.5
 OFTEN = 0.1
-# A column that fewer segments than this use counts as blank, since some segments are damaged.
+# Some segments are damaged, so a column that fewer than this use doesn't join two fields into one.
+# Such columns are still proposed as a field where they stand apart from all others.
 MAX_STRAY_SHARE = 0.1
 
 # The types that a field can get, by the form of its stripped values. The first match counts.
@@ -50,20 +51,22 @@ _HIDDEN_SEGMENT = "|".join(
 _NEXT_SEGMENT = rf"(?s)\G\s++(?:{_HIDDEN_SEGMENT}|({_FIRST_LINE}(?:{_FURTHER_LINE})*+))"
 
 
-def propose_layouts(deliveries: DataFrame, min_reports: int = MIN_REPORTS) -> DataFrame:
+def propose_layouts(
+    deliveries: DataFrame, min_reports: int = MIN_REPORTS, stray_share: float = MAX_STRAY_SHARE
+) -> DataFrame:
     """One row per unknown code and proposed field, with the evidence for both.
 
     ``start_offset`` and ``end_offset`` are a slice as in the known layouts. ``fill_share`` is the
     share of segments in which the field isn't blank, and ``type_share`` is the share of those
     values that have the proposed type. A code without any field has one row of nulls for these.
 
-    No code is left out, however rare. ``framed_share`` of its segments fill whole lines, and
+    No code or field is left out for being rare. ``framed_share`` of a code's segments fill lines, and
     ``unclaimed_share`` of the reports that mention it have it outside all known segments.
     ``is_credible`` sums that up, to tell a new layout from the leftovers of damaged segments.
     """
     reports = only_reports(deliveries)
     segments = checkpoint(unknown_segments(reports))
-    fields = _with_types(_field_boundaries(segments), segments)
+    fields = _with_types(_field_boundaries(segments, stray_share), segments)
     return _evidence(segments, reports, min_reports).join(fields, "segment_code", "left")
 
 
@@ -100,17 +103,23 @@ def _evidence(segments: DataFrame, reports: DataFrame, min_reports: int) -> Data
     )
 
 
-def _field_boundaries(segments: DataFrame) -> DataFrame:
+def _field_boundaries(segments: DataFrame, stray_share: float) -> DataFrame:
     """A field starts with a run of used columns, and its padding reaches to the next separator."""
     characters = segments.select("segment_code", F.posexplode(F.split("segment_text", "")))
     columns = characters.groupBy("segment_code", "pos").agg(
         F.count_if(F.col("col").rlike(r"(?U)\S")).alias("n_used")
     )
     of_code = Window.partitionBy("segment_code")
+    share = F.col("n_used") / F.max("n_used").over(of_code)
+    run = F.col("pos") - F.row_number().over(of_code.orderBy("pos"))
+    is_beside_common = F.max("is_common").over(Window.partitionBy("segment_code", "run"))
     runs = (
-        columns.withColumn("share", F.col("n_used") / F.max("n_used").over(of_code))
-        .where((F.col("pos") >= MARKER_LENGTH) & (F.col("share") > MAX_STRAY_SHARE))
-        .withColumn("run", F.col("pos") - F.row_number().over(of_code.orderBy("pos")))
+        columns.withColumn("is_common", share > stray_share)
+        .where((F.col("pos") >= MARKER_LENGTH) & (F.col("n_used") > 0))
+        .withColumn("run", run)
+        .withColumn("is_stray", is_beside_common & ~F.col("is_common"))
+        .where(~F.col("is_stray"))
+        .withColumn("run", run)
         .groupBy("segment_code", "run")
         .agg(F.min("pos").alias("start_offset"), F.max("pos").alias("last_used"))
     )

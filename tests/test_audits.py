@@ -66,6 +66,19 @@ def test_an_unpadded_code_is_found_with_the_fields_that_it_holds(spark):
     assert {(f.n_reports, f.framed_share, f.is_credible) for f in proposed} == {(20, 0, True)}
 
 
+def test_a_field_that_few_segments_fill_is_proposed_too(spark):
+    def report(n: int) -> str:
+        return header() + record("XR", {3: "01/2023", 30: "$75" * (n == 0), 50: "A"}) + score(700)
+
+    reports = deliveries_frame(spark, [delivery(f"{n}", report(n)) for n in range(20)])
+    proposed = propose_layouts(reports).orderBy("field_number").collect()
+    assert [(f.start_offset, f.field_type, f.fill_share) for f in proposed] == [
+        (3, "month", 1),
+        (30, "amount", 0.05),
+        (50, "code", 1),
+    ]
+
+
 def test_flag_links_of_a_month_that_was_appended_twice(spark, target, tmp_path):
     rejected = address(city="LONGTOWN")
     rows = [delivery("a, b", header() + address() + rejected), delivery("c", header() + rejected)]
