@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bureaumill.analytics import accounts, backtest, customers, links, members, portfolio, scores
 from bureaumill.analytics.features import FEATURE_CODES, credit_features
+from bureaumill.analytics.vintages import vintage_curves
 from bureaumill.operators.hits import report_hits
 from bureaumill.operators.reports import PARTNER, only_reports
 from bureaumill.periods import SCORE_BASELINE_YEAR
@@ -63,6 +64,11 @@ def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.balance_quantiles(read_deliveries(spark, data_dir))
 
 
+def trade_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per opening year, the share of accounts that have gone bad by each age."""
+    return vintage_curves(read_deliveries(spark, data_dir))
+
+
 def trade_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix of moves between payment ratings."""
     return portfolio.roll_rates(read_deliveries(spark, data_dir))
