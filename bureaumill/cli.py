@@ -4,26 +4,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bureaumill.catalog import ready_made_queries
-from bureaumill.errors import RequestError
+from bureaumill.errors import ConflictError, RequestError
+from bureaumill.layouts.dated import parse_layouts
 from bureaumill.layouts.profiles import PROFILE_OPTIONS, get_profile
 from bureaumill.operators.window import MonthWindow
 from bureaumill.plans.backfill import run_backfill
 from bureaumill.plans.compaction import compact_warehouse
-from bureaumill.plans.corrections import ReportTable, SegmentRefresh
+from bureaumill.plans.corrections import ReportTable, SegmentRefresh, apply_corrections
 from bureaumill.plans.load import restart_load, run_load
 from bureaumill.plans.progress import own_run_log
 from bureaumill.plans.repair import repair_tables
 from bureaumill.plans.request import APPEND, MODES
+from bureaumill.plans.retention import purge_reports
 from bureaumill.plans.run_log import resume_runs
 from bureaumill.plans.splitting import ReportSplitter
 from bureaumill.session import session_builder
 from bureaumill.sources.exports import ExportIntake
-from bureaumill.sources.inputs import read_source, read_table
+from bureaumill.sources.inputs import LANDED_SCHEMA, read_source, read_table
 from bureaumill.sources.warehouse import Warehouse
 from bureaumill.streaming.job import read_landing
 from bureaumill.streaming.latest_scores import LatestScoreStream
@@ -36,6 +40,8 @@ STREAMS = {
     for job in (TypedLoadStream, SegmentYieldStream, LatestScoreStream, RequestSessionStream)
 }
 SHOWN_ROWS = 100
+# The exit status of a job that another has got ahead of, and that may be run again.
+REFUSED = 75
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -48,6 +54,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.job(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
     except RequestError as error:
         parser.error(str(error))
+    except ConflictError as error:
+        parser.exit(REFUSED, f"refused: {error}\n")
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,6 +68,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
         *args.through,
         profile=args.profile,
         options=args.options,
+        layouts=parse_layouts(args.layouts.read_text()) if args.layouts else (),
         tables=args.tables,
         header=args.header,
         mode=args.mode,
@@ -67,6 +76,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
         debug_rows=args.debug_rows,
         run_id=args.run_id,
         database=args.database,
+        buckets=args.buckets,
     )
     if args.debug:
         _show(result.row_counts())
@@ -112,7 +122,7 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def split(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut glued reports apart into the source table <target>/single_reports."""
-    deliveries, months = read_source(spark, args.source), None
+    deliveries, months = read_source(spark, args.source, LANDED_SCHEMA), None
     if args.month:
         window = MonthWindow.of(*args.month, *args.through)
         deliveries, months = window.select(deliveries), window.months
@@ -133,7 +143,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new deliveries and corrections into the source table <target>/reports."""
     reports = ReportTable(spark, args.target)
-    reports.take_deliveries(read_table(spark, args.source, "raw_reports"))
+    reports.take_deliveries(read_source(spark, args.source, LANDED_SCHEMA))
     reports.apply(read_table(spark, args.corrections, "report_corrections"))
 
 
@@ -143,6 +153,19 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     SegmentRefresh(warehouse).apply(read_table(spark, args.corrections, "report_corrections"))
 
 
+def correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry corrections into both <target>/reports and the stored typed tables."""
+    warehouse = Warehouse(spark, args.target, get_profile("typed", *args.options), args.database)
+    apply_corrections(warehouse, read_table(spark, args.corrections, "report_corrections"))
+
+
+def purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove inactive customers' old reports from the raw tables; list the folders to erase."""
+    applications = read_table(spark, args.applications, "loan_applications")
+    for folder in purge_reports(spark, args.target, applications, args.cutoff):
+        print(folder)
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small writes in a profile's tables, and list the folders no longer in use."""
     profile = get_profile(args.profile, *args.options)
@@ -154,7 +177,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Point views in a catalog database at the present rows of a profile's tables."""
+    """Name a profile's tables in a catalog database, where all later jobs keep them current."""
     warehouse = Warehouse(spark, args.target, get_profile(args.profile, *args.options))
     warehouse.create_views(args.database, args.prefix, args.numbered)
 
@@ -188,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         for name in positionals:
             subparser.add_argument(name)
-        if job in (load, restart, backfill, repair, refresh, compact, stream):
+        if job in (load, restart, backfill, repair, refresh, correct, compact, stream):
             subparser.add_argument("--database", help="keep the tables current by name in it")
         return subparser
 
@@ -207,6 +230,8 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--mode", choices=MODES, default=APPEND)
     loading.add_argument("--debug", action="store_true", help="parse a few rows and store nothing")
     loading.add_argument("--debug-rows", type=int, help="the number of rows for --debug")
+    loading.add_argument("--layouts", type=Path, help="a JSON file of new or changed layouts")
+    loading.add_argument("--buckets", type=int, help="file a new target's rows by report, for joins")
     loading.add_argument("--run-id", help="a name under which the run can be restarted")
 
     command(restart, "target", "run_id")
@@ -222,6 +247,9 @@ def _parser() -> argparse.ArgumentParser:
     command(ingest, "export", "target")
     command(merge, "source", "corrections", "target")
     profile_options(command(refresh, "corrections", "target"), "typed")
+    profile_options(command(correct, "corrections", "target"), "typed")
+    purging = command(purge, "target", "applications")
+    purging.add_argument("cutoff", type=date.fromisoformat, help="YYYY-MM-DD")
     profile_options(command(compact, "target"), *PROFILE_OPTIONS)
     publishing = command(publish, "target", "database")
     publishing.add_argument("--prefix", help="the start of every view's name")

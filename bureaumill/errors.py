@@ -1,5 +1,9 @@
-"""The error for mistakes that the caller can correct."""
+"""The errors that the caller can act on."""
 
 
 class RequestError(ValueError):
     """A job was asked for something impossible, such as month 13 or an unknown table."""
+
+
+class ConflictError(RuntimeError):
+    """Another job changed what this one relied on. Nothing of the refused write is visible."""

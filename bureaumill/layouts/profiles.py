@@ -7,15 +7,20 @@ from functools import cache
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from bureaumill.errors import RequestError
+from bureaumill.layouts.dated import Layout, with_layouts
 from bureaumill.layouts.fields import TEXT, Field
 from bureaumill.layouts.header import COUNTER_SLOTS, HEADER_FIELDS
 from bureaumill.layouts.raw import raw_tables
+from bureaumill.layouts.segments import Segment
 from bureaumill.layouts.tables import SegmentTable
-from bureaumill.layouts.typed import typed_tables
+from bureaumill.layouts.typed import DORMANT_TABLE_NAMES, typed_tables
 
 HEADER = "header"
+# Where a profile that splits glued reports keeps the pieces of other requests.
+QUARANTINE = "quarantined_pieces"
 
-PROFILE_OPTIONS = {"raw": ("strict",), "typed": ("dormant", "year_first")}
+SPLIT = "split"
+PROFILE_OPTIONS = {"raw": ("strict",), "typed": ("dormant", "year_first", SPLIT)}
 
 # Two tables go by other names in the numbered scheme.
 _NUMBERED_SPELLINGS = {
@@ -28,6 +33,19 @@ def _strings(*names: str) -> list[StructField]:
     return [StructField(name, StringType()) for name in names]
 
 
+def _report_columns(text: str) -> list[StructField]:
+    file_date = StructField("file_date", DateType())
+    return [*_strings("id", "file_name"), file_date, *_strings("business_partner_id", text)]
+
+
+# What a piece of a text has beside the columns of its report.
+PIECE_FIELDS = (
+    StructField("piece_no", LongType()),
+    StructField("start_offset", LongType()),
+    *_strings("reference_no", "status"),
+)
+
+
 @dataclass(frozen=True, eq=False)
 class Profile:
     """A header table and a set of segment tables.
@@ -42,16 +60,41 @@ class Profile:
     tables: Mapping[str, SegmentTable]
     keyed: bool
     debug_rows: int
+    layouts: tuple[Layout, ...] = ()
+
+    @property
+    def splits(self) -> bool:
+        """Whether texts are cut into single reports before they are parsed."""
+        return SPLIT in self.options
+
+    @property
+    def report_tables(self) -> tuple[str, ...]:
+        """The tables that hold whole reports or pieces of them, not segments."""
+        return (QUARANTINE, HEADER) if self.splits else (HEADER,)
 
     @property
     def table_names(self) -> tuple[str, ...]:
         """All tables in load order. The header is last: once it is stored, its segments are."""
-        return (*self.tables, HEADER)
+        return (*self.tables, *self.report_tables)
+
+    @property
+    def segments(self) -> dict[str, Segment]:
+        """How the codes of all tables are found and described."""
+        return {code: one for table in self.tables.values() for code, one in table.segments.items()}
+
+    def extended(self, options: Iterable[str] = (), layouts: Iterable[Layout] = ()) -> "Profile":
+        """The profile with more options and layouts."""
+        options = tuple(dict.fromkeys([*self.options, *options]))
+        layouts = tuple(dict.fromkeys([*self.layouts, *layouts]))
+        if (options, layouts) == (self.options, self.layouts):
+            return self
+        return get_profile(self.name, *options, layouts=layouts)
 
     def codes(self, table_names: Iterable[str] | None = None) -> tuple[str, ...]:
         """The codes that the named tables take, by default those of all tables."""
         names = self.tables if table_names is None else table_names
-        return tuple(code for name in names if name != HEADER for code in self.tables[name].codes)
+        tables = (self.tables[name] for name in names if name not in self.report_tables)
+        return tuple(code for table in tables for code in table.codes)
 
     def table_named(self, name: str) -> str:
         """The table that goes by a name, in either of its spellings."""
@@ -59,7 +102,8 @@ class Profile:
 
     def numbered_name(self, table_name: str) -> str:
         """A table's name with the numbers that its codes have in the header's segment counter."""
-        numbers = [COUNTER_SLOTS.index(code) + 1 for code in self.codes([table_name])] or [0]
+        codes = [code for code in self.codes([table_name]) if code in COUNTER_SLOTS]
+        numbers = [COUNTER_SLOTS.index(code) + 1 for code in codes] or [0]
         spelling = _NUMBERED_SPELLINGS.get(table_name, table_name)
         return "_".join(["segment", *map(str, numbers), spelling])
 
@@ -67,6 +111,8 @@ class Profile:
         """The declared schema of a table."""
         if table_name == HEADER:
             return self._header_schema()
+        if table_name == QUARANTINE:
+            return StructType([*_report_columns("file_raw_content"), *PIECE_FIELDS])
         return StructType(
             [
                 *(_strings("match_flag") if self.keyed else ()),
@@ -79,14 +125,8 @@ class Profile:
         )
 
     def _header_schema(self) -> StructType:
-        schema = StructType(
-            [
-                *_strings("id", "file_name"),
-                StructField("file_date", DateType()),
-                *_strings("business_partner_id", "file_raw_content" if self.keyed else "mfile"),
-                *(field.column for field in self.header_fields),
-            ]
-        )
+        keys = _report_columns("file_raw_content" if self.keyed else "mfile")
+        schema = StructType([*keys, *(field.column for field in self.header_fields)])
         if self.keyed:
             for family in self.tables:
                 schema.add(f"{family}_nrecords", LongType()).add(f"{family}_flag", StringType())
@@ -94,19 +134,25 @@ class Profile:
 
 
 @cache
-def get_profile(name: str, *options: str) -> Profile:
-    """The profile ``raw`` or ``typed``, with any of its options switched on."""
+def get_profile(name: str, *options: str, layouts: tuple[Layout, ...] = ()) -> Profile:
+    """The profile ``raw`` or ``typed``, with any of its options on; the latter with any layouts."""
     if name not in PROFILE_OPTIONS:
         raise RequestError(f"unknown profile {name!r}; choose from {list(PROFILE_OPTIONS)}")
     if unknown := sorted(set(options) - set(PROFILE_OPTIONS[name])):
         raise RequestError(f"unknown options {unknown}; {name} has {PROFILE_OPTIONS[name]}")
-    switches = dict.fromkeys(options, True)
+    for layout in layouts:
+        layout.require(name == "typed", "can only be given to the typed profile")
+        is_closed = layout.table in (HEADER, QUARANTINE, *DORMANT_TABLE_NAMES)
+        layout.require(not is_closed, "is for a table that takes no layouts")
+    switches = {option: True for option in options if option != SPLIT}
     if name == "raw":
         printed = tuple(replace(field, kind=TEXT) for field in HEADER_FIELDS)
         tables = {table.name: table for table in raw_tables(**switches)}
         return Profile(name, options, printed, tables, keyed=True, debug_rows=20)
-    tables = {table.name: table for table in typed_tables(**switches)}
-    return Profile(name, options, HEADER_FIELDS, tables, keyed=False, debug_rows=200)
+    tables = with_layouts({table.name: table for table in typed_tables(**switches)}, layouts)
+    return Profile(
+        name, options, HEADER_FIELDS, tables, keyed=False, debug_rows=200, layouts=layouts
+    )
 
 
 RAW = get_profile("raw")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bureaumill.functions.checks import Check
 from bureaumill.layouts.fields import TEXT, Field
-from bureaumill.layouts.segments import SEGMENTS, codes_of
+from bureaumill.layouts.segments import SEGMENTS, Segment, codes_of
 
 
 @dataclass(frozen=True)
@@ -42,10 +42,15 @@ class SegmentTable:
         """The codes whose hits the table takes."""
         return tuple(self.layouts)
 
+    @property
+    def segments(self) -> Mapping[str, Segment]:
+        """How the table's codes are found and described."""
+        return {code: SEGMENTS[code] for code in self.codes}
+
     @property
     def family(self) -> str:
         """The family that the table's codes belong to."""
-        return SEGMENTS[self.codes[0]].family
+        return self.segments[self.codes[0]].family
 
     @property
     def fields(self) -> tuple[Field, ...]:

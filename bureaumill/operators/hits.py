@@ -5,14 +5,14 @@ turn into rows. Its elements are the hits' texts; those of *located* hits are st
 the offset, which costs a second search.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.functions.wide import applied
 from bureaumill.layouts.header import COUNT_WIDTH, COUNTER_SLOTS
-from bureaumill.layouts.segments import ALL_CODES, SEGMENTS
+from bureaumill.layouts.segments import ALL_CODES, SEGMENTS, Segment
 from bureaumill.operators import markers
 from bureaumill.operators.reports import TEXT, body
 
@@ -34,23 +34,30 @@ def place_of(code: Column, codes: Sequence[str]) -> Column:
     return F.find_in_set(code, F.lit(",".join(codes)))
 
 
-def segment_property(code: Column, name: str, codes: Sequence[str] = ALL_CODES) -> Column:
+def segment_property(
+    code: Column,
+    name: str,
+    codes: Sequence[str] = ALL_CODES,
+    segments: Mapping[str, Segment] = SEGMENTS,
+) -> Column:
     """Look up ``family``, ``description`` or ``width`` for one of the codes."""
-    values = [getattr(SEGMENTS[known], name) for known in codes]
+    values = [getattr(segments[known], name) for known in codes]
     if len(set(values)) == 1:
         return F.lit(values[0])
     return F.element_at(F.lit(values), place_of(code, codes))
 
 
-def report_hits(codes: Sequence[str]) -> Column:
+def report_hits(codes: Sequence[str], segments: Mapping[str, Segment] = SEGMENTS) -> Column:
     """``hits``: an array with the texts of a report's hits of the codes, in order of position."""
-    return markers.hit_texts(body(), codes).alias("hits")
+    return markers.hit_texts(body(), codes, segments).alias("hits")
 
 
-def with_hits(reports: DataFrame, codes: Sequence[str]) -> DataFrame:
+def with_hits(
+    reports: DataFrame, codes: Sequence[str], segments: Mapping[str, Segment] = SEGMENTS
+) -> DataFrame:
     """Add :func:`report_hits`. Reports without a hit may be dropped before they are searched."""
     candidates = reports.where(markers.may_have_hit(F.col(TEXT), codes))
-    return candidates.select("*", report_hits(codes))
+    return candidates.select("*", report_hits(codes, segments))
 
 
 def hit_rows(

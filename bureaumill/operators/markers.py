@@ -9,14 +9,14 @@ is several times faster than one pass per code.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bureaumill.functions.arrays import running_sum
-from bureaumill.layouts.segments import SEGMENTS
+from bureaumill.layouts.segments import SEGMENTS, Segment
 
 MARKER_LENGTH = 3
 # A plain byte search is about ten times faster than the pattern, but needs one pass per code.
@@ -35,12 +35,15 @@ def hit_markers(body: Column, codes: Sequence[str]) -> Column:
     return F.regexp_extract_all(body, F.lit(_marker_pattern(codes)), 0)
 
 
-def hit_texts(body: Column, codes: Sequence[str]) -> Column:
+def hit_texts(
+    body: Column, codes: Sequence[str], segments: Mapping[str, Segment] = SEGMENTS
+) -> Column:
     """The text of every hit from its code to the end of its last field, in order of position.
 
     The text is captured by looking ahead, not consumed, so hits inside it are still found.
     """
-    pattern = f"{_marker_pattern(codes)}(?<={_text_ahead(codes)}.{{{MARKER_LENGTH}}})"
+    marker, text = _marker_pattern(codes, segments), _text_ahead(codes, segments)
+    pattern = f"{marker}(?<={text}.{{{MARKER_LENGTH}}})"
     return F.regexp_extract_all(body, F.lit(pattern), 2)
 
 
@@ -72,17 +75,17 @@ def hit_offsets(strides: Column) -> Column:
     return F.slice(running_sum(strides), 1, F.size(strides) - 1)
 
 
-def _text_ahead(codes: Sequence[str]) -> str:
+def _text_ahead(codes: Sequence[str], segments: Mapping[str, Segment] = SEGMENTS) -> str:
     """Captures the segment that starts here, without consuming it."""
-    texts = (f"{code} .{{0,{SEGMENTS[code].width - MARKER_LENGTH}}}+" for code in codes)
+    texts = (f"{code} .{{0,{segments[code].width - MARKER_LENGTH}}}+" for code in codes)
     return f"(?=({'|'.join(texts)}))"
 
 
-def _marker_pattern(codes: Sequence[str]) -> str:
+def _marker_pattern(codes: Sequence[str], segments: Mapping[str, Segment] = SEGMENTS) -> str:
     """Matches the code and its trailing space, once per hit. It has one group, for its own use."""
     never = "(?!)"
-    loose = "|".join(code for code in codes if not SEGMENTS[code].anchored) or never
-    anchored = "|".join(code for code in codes if SEGMENTS[code].anchored) or never
+    loose = "|".join(code for code in codes if not segments[code].anchored) or never
+    anchored = "|".join(code for code in codes if segments[code].anchored) or never
 
     # The pattern starts with the cheapest test there is, since that runs at every position.
     first, second = ("".join(sorted(set(letters))) for letters in zip(*codes))

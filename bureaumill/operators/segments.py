@@ -15,7 +15,8 @@ from bureaumill.operators.hits import hit_rows, segment_property, with_hits
 
 def segment_rows(hits: DataFrame, table: SegmentTable) -> DataFrame:
     """The table's rows from hits of its codes. A ``match_flag`` of the hits is passed on."""
-    description = segment_property(F.col("segment_code"), "description", table.codes)
+    code = F.col("segment_code")
+    description = segment_property(code, "description", table.codes, table.segments)
     return hits.where(_is_kept(table)).select(
         *(["match_flag"] if "match_flag" in hits.columns else []),
         F.col("id").alias("bus_ptnr"),

@@ -12,6 +12,8 @@ HISTORY = (2021, 1, 2024, 9)
 SCORE_BASELINE_YEAR = 2021
 # Models learn from the time before this day, and are tested on the time from it on.
 MODEL_TEST_FROM = date(2024, 1, 1)
+# The reports of inactive customers are kept only from this day on.
+RETENTION_CUTOFF = date(2023, 1, 1)
 
 MONTHLY_WINDOW = MonthWindow.of(*MONTHLY_RUN)
 HISTORY_WINDOW = MonthWindow.of(*HISTORY)

@@ -9,9 +9,10 @@ from bureaumill.errors import RequestError
 from bureaumill.functions.months import file_month
 from bureaumill.layouts.profiles import get_profile
 from bureaumill.operators.window import MonthWindow
-from bureaumill.plans.build import are_months_mixed, build_tables
-from bureaumill.sources.inputs import read_source
-from bureaumill.sources.stored_table import Entry, Step
+from bureaumill.plans.build import are_months_mixed
+from bureaumill.plans.changes import build_current
+from bureaumill.sources.file_dates import read_months
+from bureaumill.sources.stored_table import Entry, Step, StoredTable
 from bureaumill.sources.warehouse import Warehouse
 
 BACKFILL_RUN = "backfill"
@@ -42,33 +43,40 @@ def run_backfill(
         raise RequestError("months_per_step must be positive")
     for start in range(0, len(months), size):
         if missing := unfinished_months(warehouse, months[start : start + size]):
-            _load_months(read_source(spark, source), warehouse, missing)
+            _load_months(source, warehouse, missing)
     return warehouse
 
 
 def unfinished_months(warehouse: Warehouse, months: Sequence[str]) -> dict[str, list[str]]:
     """For each table that lacks some of the months, those months."""
-    missing = {}
-    for name in warehouse.profile.table_names:
-        loaded = {month for entry in warehouse.table(name).entries() for month in entry.step.months}
-        if lacking := [month for month in months if month not in loaded]:
-            missing[name] = lacking
-    return missing
+    names = warehouse.profile.table_names
+    missing = {name: _unfinished(warehouse.table(name), months) for name in names}
+    return {name: lacking for name, lacking in missing.items() if lacking}
 
 
-def _load_months(source: DataFrame, warehouse: Warehouse, lacking: Mapping[str, list[str]]) -> None:
+def _unfinished(table: StoredTable, months: Sequence[str]) -> list[str]:
+    loaded = {month for entry in table.entries() for month in entry.step.months}
+    return [month for month in months if month not in loaded]
+
+
+def _load_months(source: str, warehouse: Warehouse, lacking: Mapping[str, list[str]]) -> None:
     asked = sorted({month for months in lacking.values() for month in months})
-    in_window = MonthWindow.parse(asked[0], asked[-1]).select(source)
+    files = read_months(warehouse.spark, source, warehouse.target, asked)
+    in_window = MonthWindow.parse(asked[0], asked[-1]).select(files)
     deliveries = in_window.where(file_month().isin(asked))
     delivered = {month for (month,) in deliveries.select(file_month()).distinct().collect()}
     missing = {name: sorted(delivered.intersection(months)) for name, months in lacking.items()}
 
-    def prepare(name: str, rows: DataFrame) -> Entry:
-        months = missing[name]
+    def prepare(name: str, rows: DataFrame) -> Entry | None:
+        # Another job may have loaded months since they were chosen, or do so while they are written.
+        table = warehouse.table(name)
+        basis, months = table.snapshot(missing[name]), _unfinished(table, missing[name])
+        if not months:
+            return None
         if len(months) < len(delivered):
             rows = rows.where(F.col("file_month").isin(months))
-        return warehouse.table(name).prepare(rows, Step(BACKFILL_RUN, months, settled=months))
+        return table.prepare(rows, Step(BACKFILL_RUN, months, settled=months), basis=basis)
 
     names = [name for name, months in missing.items() if months]
-    mixed = are_months_mixed(source, warehouse.profile, sorted(delivered))
-    build_tables(deliveries, warehouse, names, prepare, mixed_months=mixed)
+    mixed = are_months_mixed(files, warehouse.profile, sorted(delivered))
+    build_current(deliveries, warehouse, names, prepare, mixed_months=mixed)

@@ -3,7 +3,8 @@
 The hits of all codes are staged by family on shared storage, so that each table is then a
 shuffle-free job that reads only its own hits. Tables are stored by month. Where months lie mixed in
 the source, rows are first shuffled by month, so that each month gets few, well-filled files;
-adaptive execution splits a crowded one. A typed load of a single month shuffles nothing.
+adaptive execution splits a crowded one. A typed load of a single month shuffles nothing, unless its
+tables have buckets.
 """
 
 import operator
@@ -14,14 +15,14 @@ from pyspark.sql import functions as F
 
 from bureaumill.concurrency import in_parallel
 from bureaumill.functions.months import file_month
-from bureaumill.layouts.profiles import HEADER, Profile
+from bureaumill.layouts.profiles import HEADER, QUARANTINE, Profile
 from bureaumill.layouts.tables import SegmentTable
 from bureaumill.operators.frames import balanced
 from bureaumill.operators.hits import segment_property
 from bureaumill.operators.parsing import ParsedReports
 from bureaumill.operators.segments import segment_rows
 from bureaumill.sources.scratch import scratch_space
-from bureaumill.sources.stored_table import Entry, Step
+from bureaumill.sources.stored_table import Entry
 from bureaumill.sources.warehouse import Warehouse
 
 # Writes the rows of a named table, and returns the entry to record; None if nothing changes.
@@ -46,6 +47,8 @@ def build_tables(
     if not names:
         return
     spark, profile = deliveries.sparkSession, warehouse.profile
+    # Writing buckets brings the months together in any case.
+    mixed_months = mixed_months and not warehouse.buckets
 
     def by_month(rows: DataFrame, *within: str) -> DataFrame:
         rows = rows.select("*", file_month())
@@ -59,12 +62,17 @@ def build_tables(
         if len(parsed.families) == 1:
             store(parsed.families[0], by_month(parsed.table(parsed.families[0])))
         elif parsed.families:
-            family = segment_property(F.col("segment_code"), "family")
+            code = F.col("segment_code")
+            family = segment_property(code, "family", profile.codes(), profile.segments)
             hits = by_month(parsed.hits().withColumn("family", family), "family")
             staged = scratch.stage(hits.drop("file_month"), "family")
             tables = [profile.tables[name] for name in parsed.families]
             in_parallel(spark, lambda table: store(table.name, _own_rows(staged, table)), tables)
 
+    def store_quarantine() -> None:
+        if QUARANTINE in names:
+            store(QUARANTINE, by_month(parsed.table(QUARANTINE)))
+
     def prepare_header() -> Entry | None:
         if HEADER not in names:
             return None
@@ -76,7 +84,8 @@ def build_tables(
 
     with scratch_space(spark) as scratch:
         parsed = ParsedReports(deliveries, profile, names, listed, scratch.stage)
-        _, header_entry = in_parallel(spark, operator.call, [store_segments, prepare_header])
+        jobs = [store_segments, store_quarantine, prepare_header]
+        *_, header_entry = in_parallel(spark, operator.call, jobs)
     if header_entry:
         warehouse.table(HEADER).record(header_entry)
 
@@ -86,18 +95,6 @@ def are_months_mixed(source: DataFrame, profile: Profile, months: Sequence[str])
     return len(months) > 1 and (profile.keyed or "file_month" not in source.columns)
 
 
-def append_tables(
-    deliveries: DataFrame, warehouse: Warehouse, names: Sequence[str], step: Step
-) -> None:
-    """Append the deliveries to each named table that has not finished the step before."""
-    left = [name for name in names if not warehouse.table(name).is_finished(step)]
-
-    def prepare(name: str, rows: DataFrame) -> Entry:
-        return warehouse.table(name).prepare(rows, step)
-
-    build_tables(deliveries, warehouse, left, prepare, listed=names)
-
-
 def _own_rows(staged_hits: DataFrame, table: SegmentTable) -> DataFrame:
     own = (F.col("family") == table.family) & F.col("segment_code").isin(*table.codes)
     return segment_rows(staged_hits.where(own), table).select("*", file_month())

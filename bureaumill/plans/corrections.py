@@ -5,30 +5,26 @@ the last change that they applied to an id, deletes included, so changes may com
 order. Only the months that hold or receive a changed report are rewritten.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from bureaumill.errors import RequestError
 from bureaumill.functions.months import file_month
-from bureaumill.operators.frames import MAX_BROADCAST_ROWS, balanced, row_digest
+from bureaumill.operators.frames import balanced, row_digest
+from bureaumill.operators.key_sets import KeySet
 from bureaumill.operators.reports import REPORT_ORDER
 from bureaumill.operators.ties import with_repeat_mark
-from bureaumill.plans.build import build_tables
-from bureaumill.plans.summaries import report_id, stored_rows
-from bureaumill.sources.inputs import DELIVERY_COLUMNS, DELIVERY_SCHEMA, INPUT_SCHEMAS
+from bureaumill.plans.changes import CHANGE_FIELDS, ChangeLog, not_yet_applied, upsert_by_id
+from bureaumill.sources.inputs import DELIVERY_COLUMNS, INPUT_SCHEMAS, LANDED_SCHEMA
 from bureaumill.sources.scratch import scratch_space
-from bureaumill.sources.stored_table import Entry, Step, StoredTable
+from bureaumill.sources.stored_table import Step, StoredTable
 from bureaumill.sources.warehouse import Warehouse
 
 UPSERT = "upsert"
 DELETE = "delete"
 
-_LANDED_SCHEMA = INPUT_SCHEMAS["raw_reports"]
-_LANDED_COLUMNS = tuple(_LANDED_SCHEMA.names)
-_CHANGE_FIELDS = (StructField("change_id", LongType()), StructField("deleted", BooleanType()))
+_LANDED_COLUMNS = tuple(LANDED_SCHEMA.names)
 
 
 def winning_changes(corrections: DataFrame) -> DataFrame:
@@ -50,32 +46,6 @@ def last_deliveries(deliveries: DataFrame) -> DataFrame:
     return single.select(*_LANDED_COLUMNS).unionByName(repeated.select(*_LANDED_COLUMNS))
 
 
-class _ChangedIds:
-    """The ids of some staged changes, broadcast if a count shows that they are few."""
-
-    def __init__(self, changes: DataFrame):
-        ids = changes.select(F.col("id").alias("changed_id"))
-        self.count = ids.count()
-        self._are_few = self.count <= MAX_BROADCAST_ROWS
-        self._ids = F.broadcast(ids) if self._are_few else ids
-
-    def rows_in(self, rows: DataFrame, id_column: Column) -> DataFrame:
-        """The rows that belong to a changed id."""
-        return rows.join(self._ids, id_column == F.col("changed_id"), "semi")
-
-    def prepare_swap(
-        self, table: StoredTable, months: Collection[str], new_rows: DataFrame, step: Step
-    ) -> Entry:
-        """Rewrite the months without the rows of these ids, and add new rows to any month."""
-        replaced = table.folders(months)
-        stored = table.read_folders(replaced)
-        untouched = stored.join(self._ids, report_id(stored) == F.col("changed_id"), "left_anti")
-        if not self._are_few:
-            # A shuffled join scatters the rows, which otherwise stay together by month.
-            untouched = balanced(untouched, "file_month")
-        return table.prepare(untouched.unionByName(new_rows), step, replaced)
-
-
 class ReportTable:
     """One current row per report id, under ``<target>/reports``.
 
@@ -86,7 +56,7 @@ class ReportTable:
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.stored = StoredTable(
-            spark, f"{target}/reports", StructType([*_LANDED_SCHEMA, *_CHANGE_FIELDS])
+            spark, f"{target}/reports", StructType([*LANDED_SCHEMA, *CHANGE_FIELDS])
         )
         self.unknown_changes = StoredTable(
             spark,
@@ -99,30 +69,31 @@ class ReportTable:
 
         Deliveries may come again, or in any order. Only those that could win are shuffled.
         """
-        step = Step.unique("deliveries")
+        step, basis = Step.unique("deliveries"), self.stored.snapshot()
         deliveries = deliveries.select(*_LANDED_COLUMNS)
-        if not self.stored.is_started():
+        if not basis.folders:
             rows = _unchanged(last_deliveries(deliveries))
-            self.stored.append(balanced(rows, "file_month"), step)
+            self.stored.rewrite(basis, balanced(rows, "file_month"), step)
             return
         with scratch_space(self.spark) as scratch:
-            stored = self.stored.read()
-            contested = _ChangedIds(scratch.stage(_challenging_ids(deliveries, stored)))
+            stored = self.stored.read_folders(basis.folders)
+            contested = KeySet(scratch.stage(_challenging_ids(deliveries, stored)))
             rivals = deliveries.unionByName(stored.select(*_LANDED_COLUMNS))
             winners = last_deliveries(scratch.stage(contested.rows_in(rivals, F.col("id"))))
             held = contested.rows_in(stored, F.col("id")).select(*_LANDED_COLUMNS)
-            _upsert_by_id(self.stored, _unchanged(scratch.stage(winners.subtract(held))), step)
+            new = _unchanged(scratch.stage(winners.subtract(held)))
+            upsert_by_id(self.stored, basis, new, step)
 
     def apply(self, corrections: DataFrame) -> None:
         """Insert, replace and delete rows. Changes of any other type go to ``unknown_changes``."""
-        step = Step.unique("corrections")
+        step, basis = Step.unique("corrections"), self.stored.snapshot()
         self._set_aside(corrections, step)
         with scratch_space(self.spark) as scratch:
-            stored = self.stored.read()
-            changes = scratch.stage(_not_yet_applied(winning_changes(corrections), stored))
+            stored = self.stored.read_folders(basis.folders)
+            changes = scratch.stage(not_yet_applied(winning_changes(corrections), stored))
             never_landed = F.lit(None).cast("timestamp_ntz").alias("loaded_at")
             rows = changes.select("*", never_landed, file_month())
-            _upsert_by_id(self.stored, rows.select(*self.stored.schema.names), step)
+            upsert_by_id(self.stored, basis, rows.select(*self.stored.schema.names), step)
 
     def current(self) -> DataFrame:
         """The current rows, with the change_id of the upsert that made each, if one did."""
@@ -144,43 +115,28 @@ class SegmentRefresh:
         if warehouse.profile.keyed:
             raise RequestError("raw tables can't be corrected by report; reload their months")
         self.warehouse = warehouse
-        self.applied = StoredTable(
-            warehouse.spark,
-            f"{warehouse.target}/applied_changes",
-            StructType([DELIVERY_SCHEMA["id"], *_CHANGE_FIELDS]),
-        )
+        self.log = ChangeLog(warehouse)
 
     def apply(self, corrections: DataFrame) -> None:
         """Remove every row of each changed report, and add the rows of its corrected text.
 
-        The changes are noted as applied last. After a stop, applying them again is harmless for the
-        tables that were already done, and completes the others.
+        The changes are logged first. A table that doesn't get them now, because this job stops or
+        the table is not loaded yet, gets them from whichever job writes next.
         """
-        step = Step.unique("corrections")
-        names = self.warehouse.loaded_table_names()
-        if not names:
-            raise RequestError(f"no typed table has been loaded under {self.warehouse.target}")
-        with scratch_space(self.warehouse.spark) as scratch:
-            pending = _not_yet_applied(winning_changes(corrections), self.applied.read())
-            changes = scratch.stage(pending)
-            ids = _ChangedIds(changes)
-            if not ids.count:
-                return
-            months = self._months_holding(ids, names)
-
-            def prepare(name: str, corrected: DataFrame) -> Entry:
-                table = self.warehouse.table(name)
-                return ids.prepare_swap(table, months.get(name, []), corrected, step)
-
-            build_tables(changes, self.warehouse, names, prepare)
-            noted = changes.select("id", "change_id", "deleted", file_month())
-            _upsert_by_id(self.applied, noted, step)
-
-    def _months_holding(self, ids: _ChangedIds, names: list[str]) -> dict[str, list[str]]:
-        """Per table, the months with rows of a changed report."""
-        stored = stored_rows(self.warehouse, names, report_id)
-        changed = ids.rows_in(stored, F.col("report_id"))
-        return dict(changed.groupBy("table_name").agg(F.collect_set("file_month")).collect())
+        self.log.add(winning_changes(corrections))
+        self.log.catch_up()
+
+    def with_change_id(self, rows: DataFrame) -> DataFrame:
+        """Add to rows with a ``report_id`` the change_id of the upsert that they stem from, if any."""
+        changes = self.log.table.read().select(F.col("id").alias("report_id"), "change_id")
+        return rows.join(changes, "report_id", "left")
+
+
+def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
+    """Carry corrections into both the report table and the typed tables of a target."""
+    refresh = SegmentRefresh(warehouse)
+    ReportTable(warehouse.spark, warehouse.target).apply(corrections)
+    refresh.apply(corrections)
 
 
 def _is_understood() -> Column:
@@ -202,19 +158,3 @@ def _challenging_ids(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
         " OR new.loaded_at < old.loaded_at OR new.digest = old.digest)"
     )
     return new.join(old, is_beaten, "left_anti").select("id").distinct()
-
-
-def _not_yet_applied(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """Drop the changes whose id has already had the same change or a later one."""
-    seen = applied.select(F.col("id").alias("seen_id"), F.col("change_id").alias("seen_change"))
-    outdated = (F.col("id") == F.col("seen_id")) & (F.col("change_id") <= F.col("seen_change"))
-    return changes.join(seen, outdated, "left_anti")
-
-
-def _upsert_by_id(table: StoredTable, rows: DataFrame, step: Step) -> None:
-    ids = _ChangedIds(rows)
-    if not ids.count:
-        return
-    months = ids.rows_in(table.read(), F.col("id")).select("file_month").distinct().collect()
-    by_month = balanced(rows, "file_month")
-    table.record(ids.prepare_swap(table, [row.file_month for row in months], by_month, step))

@@ -18,20 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bureaumill.errors import RequestError
+from bureaumill.layouts.dated import Layout
 from bureaumill.layouts.profiles import HEADER, get_profile
 from bureaumill.operators.frames import union_all
 from bureaumill.operators.parsing import ParsedReports
-from bureaumill.operators.reports import first_deliveries, only_reports
+from bureaumill.operators.reports import first_deliveries
 from bureaumill.operators.segments import segment_rows
 from bureaumill.operators.verdicts import by_table, kept_by
 from bureaumill.operators.window import MonthWindow
-from bureaumill.plans.build import are_months_mixed, build_tables
+from bureaumill.plans.build import are_months_mixed
+from bureaumill.plans.changes import build_current
+from bureaumill.plans.claims import Claims
 from bureaumill.plans.request import APPEND, REPLACE, LoadRequest
 from bureaumill.plans.summaries import for_every_table, n_rows
+from bureaumill.sources.file_dates import read_months
 from bureaumill.sources.files import Folder, FreshFolder
-from bureaumill.sources.inputs import CATALOG_PREFIX, full_source_name, read_source
+from bureaumill.sources.inputs import CATALOG_PREFIX, full_source_name, read_source, stored_source
 from bureaumill.sources.pinned import pin_parts, read_pinned
 from bureaumill.sources.scratch import checkpoint
+from bureaumill.sources.settings import Settings
 from bureaumill.sources.stored_table import Entry, Step, StoredTable
 from bureaumill.sources.warehouse import Warehouse, require_database
 
@@ -46,11 +51,12 @@ class Load:
 
     The run keeps to the source as it was when the run was created. Deliveries that land between
     attempts would otherwise shift the match flags of the tables that are built later. It leaves
-    alone the months of a table that a replace, backfill or repair has settled since.
+    alone the months of a table that a replace, backfill or repair has settled since, and stores no
+    report that has been corrected or deleted, before the run or since.
     """
 
     def __init__(self, spark: SparkSession, target: str, run_id: str, database: str | None = None):
-        """Open a run from what is stored under the target; by default with its own database."""
+        """Open a run from what is stored under the target."""
         runs = Folder(spark, f"{target}/{RUNS}")
         if not runs.exists(_run_file(run_id)):
             raise RequestError(f"there is no run {run_id!r} under {target}")
@@ -58,8 +64,8 @@ class Load:
         self._listed_source: DataFrame | None = None
         self.run_id = run_id
         self.request = LoadRequest.from_dict(self._stored)
-        database = database or self._stored["database"]
         self.warehouse = Warehouse(spark, target, self.request.profile, database)
+        self._claims = Claims(self.warehouse)
 
     @classmethod
     def create(
@@ -70,6 +76,7 @@ class Load:
         request: LoadRequest,
         run_id: str | None = None,
         database: str | None = None,
+        buckets: int | None = None,
     ) -> "Load":
         """Store a new run. Asking again for the same run id and request opens the stored run."""
         now = datetime.now(UTC).replace(tzinfo=None)
@@ -78,22 +85,22 @@ class Load:
         wanted = {"run_id": run_id, "source": full_source_name(spark, source), **request.to_dict()}
         if runs.exists(_run_file(run_id)):
             load = cls(spark, target, run_id, database)
-            if any(load._stored[key] != value for key, value in wanted.items()):
+            if any(load._stored.get(key, []) != value for key, value in wanted.items()):
                 raise RequestError(f"run {run_id!r} already exists with another source or request")
             return load
 
         require_database(spark, database)
-        warehouse = Warehouse(spark, target, request.profile)
-        settlements = {name: _settlements(warehouse.table(name)) for name in request.tables}
-        deliveries = read_source(spark, wanted["source"])
+        months, state = request.window.months, {"started_at": now.isoformat()}
+        if stored := stored_source(spark, wanted["source"]):
+            state["source_folders"] = stored.folders(months)
+        deliveries = _read_source(spark, target, wanted | state, months)
+        warehouse = Warehouse(spark, target, request.profile, database, buckets)
         parts = FreshFolder(spark, f"{target}/{RUN_SOURCES}", f"{run_id}-")
-        state = {
-            "started_at": now.isoformat(),
-            "database": database,
-            "settlements": settlements,
-            "source_parts": parts.name,
-            "delivered_months": pin_parts(deliveries, request.window, parts.path),
-        }
+        state["source_parts"] = parts.name
+        state["delivered_months"] = pin_parts(deliveries, request.window, parts.path)
+        if request.mode == REPLACE:
+            state["claim"] = Claims(warehouse).stake(run_id, request.tables, months)
+        state["settlements"] = {name: _settlements(warehouse.table(name)) for name in request.tables}
         runs.create_text(_run_file(run_id), json.dumps(wanted | state))
         load = cls(spark, target, run_id)
         if not source.startswith(CATALOG_PREFIX):
@@ -127,11 +134,12 @@ class Load:
         request, source = self.request, self._source()
         attempt = max(self.finished().values(), default=0) + 1
         _log.info("run %s, attempt %d: building %s", self.run_id, attempt, names)
-        build_tables(
+        build_current(
             self._in_window(source),
             self.warehouse,
             names,
             partial(self._prepare, attempt),
+            replacing=request.window if request.mode == REPLACE else None,
             listed=[*request.tables, *request.built_before],
             mixed_months=are_months_mixed(source, request.profile, request.window.months),
         )
@@ -142,7 +150,9 @@ class Load:
         return self.warehouse.table(name).read(run_id=self.run_id).drop("file_month")
 
     def _source(self) -> DataFrame:
-        return self._listed_source or read_source(self.warehouse.spark, self._stored["source"])
+        spark, target = self.warehouse.spark, self.warehouse.target
+        months = self.request.window.months
+        return self._listed_source or _read_source(spark, target, self._stored, months)
 
     def _in_window(self, source: DataFrame) -> DataFrame:
         if source is self._listed_source:
@@ -159,7 +169,14 @@ class Load:
             rows = rows.where(F.col("file_month").isin(months))
         settled = months if self.request.mode == REPLACE else []
         step = Step(self.run_id, self._stored["delivered_months"], attempt, settled)
-        return table.prepare(rows, step, table.folders(settled) if settled else [])
+        if not settled:
+            return table.prepare(rows, step)
+        basis = table.snapshot(settled)
+        require_claim = partial(self._claims.require_held, self._stored.get("claim", -1), name)
+        require_claim(settled)
+        entry = table.prepare(rows, step, basis.folders, basis)
+        require_claim(settled)
+        return entry
 
 
 class DryRun:
@@ -182,8 +199,8 @@ class DryRun:
         """The rows that a real run would store in a table for the sample."""
         if name not in self.request.tables:
             raise RequestError(f"table {name!r} is not part of the request")
-        if name == HEADER:
-            return self._parsed.table(HEADER)
+        if name in self.request.profile.report_tables:
+            return self._parsed.table(name)
         table = self.request.profile.tables[name]
         return segment_rows(self._hits.where(F.col("segment_code").isin(*table.codes)), table)
 
@@ -193,8 +210,8 @@ class DryRun:
         if self._parsed.families:
             name = by_table(profile.tables.values(), lambda table, _: F.lit(table.name))
             counted.append(self._hits.where(kept_by(profile)).select(name.alias("table_name")))
-        if HEADER in self.request.tables:
-            counted.append(only_reports(self._sample).select(F.lit(HEADER).alias("table_name")))
+        for whole in set(profile.report_tables).intersection(self.request.tables):
+            counted.append(self._parsed.table(whole).select(F.lit(whole).alias("table_name")))
         summary = union_all(counted).groupBy("table_name").agg(n_rows())
         return for_every_table(summary, self.request.tables)
 
@@ -210,6 +227,7 @@ def run_load(
     *,
     profile: str = "typed",
     options: Sequence[str] = (),
+    layouts: Iterable[Layout] = (),
     tables: Iterable[str] | None = None,
     header: bool = True,
     mode: str = APPEND,
@@ -217,12 +235,14 @@ def run_load(
     debug_rows: int | None = None,
     run_id: str | None = None,
     database: str | None = None,
+    buckets: int | None = None,
 ) -> Load | DryRun:
     """Load one month, or the months from the begin through the end, from ``source`` to ``target``.
 
     Args:
         profile: ``raw`` for fields as printed with match flags, ``typed`` for converted values.
-        options: ``strict`` for the raw profile; ``dormant`` and ``year_first`` for the typed one.
+        options: ``strict`` if raw; ``dormant``, ``year_first`` and ``split`` if typed.
+        layouts: new kinds of segment, and later versions of any, for the typed profile.
         tables: the segment tables to build, by default all.
         header: whether to build the header table.
         mode: ``append`` adds to what is stored; ``replace`` replaces the window's months.
@@ -230,12 +250,16 @@ def run_load(
         debug_rows: how many rows that is; by default 20 for the raw profile and 200 for the typed.
         run_id: a name for the run. Calling again under the same name continues it.
         database: a catalog database in which other jobs find each table's current rows by name.
+        buckets: the files per month by report, which spare joins of named tables their shuffle.
+
+    The target remembers the last two, the layouts and ``split`` for all later jobs.
     """
     window = MonthWindow.of(begin_year, begin_month, end_year, end_month)
-    request = LoadRequest.of(get_profile(profile, *options), window, tables, header, mode)
+    known = Settings(spark, target, profile).completed(get_profile(profile, *options))
+    request = LoadRequest.of(known.extended(layouts=layouts), window, tables, header, mode)
     if debug:
         return DryRun(read_source(spark, source), request, debug_rows)
-    load = Load.create(spark, source, target, request, run_id, database)
+    load = Load.create(spark, source, target, request, run_id, database, buckets)
     load.run()
     return load
 
@@ -247,6 +271,16 @@ def restart_load(
     return Load(spark, target, run_id, database).run()
 
 
+def _read_source(spark: SparkSession, target: str, run: dict, months: list[str]) -> DataFrame:
+    """A stored table keeps the folders that it replaces, so a run can go on reading its own."""
+    if "source_folders" not in run:
+        return read_months(spark, run["source"], target, months)
+    stored = stored_source(spark, run["source"])
+    if not (stored and stored.still_has(run["source_folders"])):
+        raise RequestError("the source has changed, and the folders that the run read are gone")
+    return stored.read_folders(run["source_folders"])
+
+
 def _settlements(table: StoredTable) -> Counter:
     """How often each month of the table has been settled."""
     return Counter(month for entry in table.entries() for month in entry.step.settled)

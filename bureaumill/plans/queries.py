@@ -11,18 +11,27 @@ from pyspark.sql import functions as F
 
 from bureaumill.audits.flags import found_flags
 from bureaumill.concurrency import in_parallel
+from bureaumill.errors import ConflictError
+from bureaumill.layouts.announced import FIRST_VERSIONS, SECOND_VERSIONS
 from bureaumill.layouts.fields import MONTH
-from bureaumill.layouts.profiles import RAW, TYPED, get_profile
+from bureaumill.layouts.profiles import HEADER, RAW, SPLIT, TYPED, get_profile
 from bureaumill.layouts.segments import SEGMENTS
 from bureaumill.layouts.typed import DORMANT_TABLE_NAMES
 from bureaumill.operators.frames import small_frame, union_all
+from bureaumill.operators.joins import join_header
 from bureaumill.operators.reports import TEXT
 from bureaumill.operators.window import MonthWindow
-from bureaumill.periods import HISTORY, HISTORY_WINDOW, MONTHLY_RUN, MONTHLY_WINDOW
+from bureaumill.periods import (
+    HISTORY,
+    HISTORY_WINDOW,
+    MONTHLY_RUN,
+    MONTHLY_WINDOW,
+    RETENTION_CUTOFF,
+)
 from bureaumill.plans import summaries
 from bureaumill.plans.backfill import run_backfill
-from bureaumill.plans.build import append_tables
-from bureaumill.plans.corrections import ReportTable, SegmentRefresh
+from bureaumill.plans.changes import append_tables
+from bureaumill.plans.corrections import ReportTable, SegmentRefresh, apply_corrections
 from bureaumill.plans.hit_tables import (
     all_hits,
     append_hits,
@@ -33,6 +42,7 @@ from bureaumill.plans.hit_tables import (
 )
 from bureaumill.plans.load import DryRun, Load, restart_load, run_load
 from bureaumill.plans.request import REPLACE, LoadRequest
+from bureaumill.plans.retention import purge_reports
 from bureaumill.plans.run_log import resume_runs
 from bureaumill.plans.splitting import ReportSplitter
 from bureaumill.plans.summaries import for_every_table, max_flag, n_ids, n_rows, stored_rows
@@ -45,6 +55,7 @@ CREDIT_TABLES = ("collection", "trade_check", "inquries", "bureau_score")
 RELOADED_TABLES = ("trade_check", "inquries")
 LISTED_TABLES = ("trade_check", "address", "inquries")
 BEFORE_THE_STOP = ("address", "name", "death", "employment", "other_income", "bankruptcy")
+JOIN_BUCKETS = 4
 ALL_REPORTS = Step("all-reports")
 
 
@@ -115,8 +126,7 @@ def raw_selected_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, stop, resume and replace in a new database; what a reader sees by name after each."""
     source, target = input_path(data_dir), new_folder(spark, "named")
-    database = f"reports_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION '{target}/catalog'")
+    database = _new_database(spark, target)
     months = HISTORY_WINDOW.months
     split = months.index(MONTHLY_WINDOW.months[0])
 
@@ -237,15 +247,114 @@ def refresh_corrected_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all reports, then refresh the corrected ones; per table and month, all and new rows."""
     refresh = SegmentRefresh(_load_all_reports(spark, data_dir))
     refresh.apply(read_input(spark, data_dir, "report_corrections"))
-    corrected = refresh.applied.read().select(F.col("id").alias("report_id"), "change_id")
     return (
-        stored_rows(refresh.warehouse, TYPED.table_names, summaries.report_id)
-        .join(corrected, "report_id", "left")
+        refresh.with_change_id(stored_rows(refresh.warehouse, TYPED.table_names, summaries.report_id))
         .groupBy("table_name", "file_month")
         .agg(n_rows(), F.count("change_id").alias("n_corrected"))
     )
 
 
+def warehouse_upkeep_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load single reports, stop, correct, restart and load on; per table and month, what is stored."""
+    target, (year, month) = new_folder(spark, "upkeep"), MONTHLY_RUN
+    reports = ReportTable(spark, target)
+    reports.take_deliveries(read_deliveries(spark, data_dir))
+    source, profile = reports.stored.path, get_profile("typed", SPLIT)
+
+    run_load(spark, source, target, *HISTORY[:2], year - 1, 12, options=[SPLIT])
+    request = LoadRequest.of(profile, MonthWindow.of(year, 1, year, month))
+    stopped = Load.create(spark, source, target, request)
+    stopped.run(only=["trade_check"])
+    corrections = read_input(spark, data_dir, "report_corrections")
+    apply_corrections(Warehouse(spark, target, TYPED), corrections)
+    restart_load(spark, target, stopped.run_id)
+    warehouse = run_load(spark, source, target, year, month + 1, *HISTORY[2:]).warehouse
+
+    rows = stored_rows(warehouse, TYPED.table_names, summaries.report_id, summaries.value_sum)
+    summary = (
+        SegmentRefresh(warehouse)
+        .with_change_id(rows)
+        .groupBy("table_name", "file_month")
+        .agg(
+            n_rows(),
+            n_ids(),
+            F.count("change_id").alias("n_corrected"),
+            F.sum("value_sum").alias("value_sum"),
+        )
+    )
+    return for_every_table(summary, TYPED.table_names, HISTORY_WINDOW.months).select(summary.columns)
+
+
+def competing_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two loads replace the same month; which is refused, and whose rows each month has in the end."""
+    source, target = input_path(data_dir), new_folder(spark, "competing")
+    year, month = MONTHLY_RUN
+    windows = {"earlier": MonthWindow.of(year, 1, year, month), "later": MONTHLY_WINDOW}
+    loads = [
+        Load.create(
+            spark, source, target, LoadRequest.of(TYPED, window, RELOADED_TABLES, mode=REPLACE), name
+        )
+        for name, window in windows.items()
+    ]
+    refused = []
+    for load in loads:
+        try:
+            load.run()
+        except ConflictError:
+            refused.append(load.run_id)
+    for run_id in refused:
+        restart_load(spark, target, run_id)
+
+    def rows_of(load: Load, name: str) -> DataFrame:
+        labels = {"run_id": load.run_id, "was_refused": load.run_id in refused, "table_name": name}
+        rows = load.warehouse.table(name).read(run_id=load.run_id)
+        return rows.select(*(F.lit(value).alias(key) for key, value in labels.items()), "file_month")
+
+    rows = union_all(rows_of(load, name) for load in loads for name in load.request.tables)
+    return rows.groupBy(rows.columns).agg(n_rows())
+
+
+def bucketed_header_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load headers and addresses into buckets by report, and join the two named tables in place."""
+    target = new_folder(spark, "bucketed")
+    storage = {"database": _new_database(spark, target), "buckets": JOIN_BUCKETS}
+    load = run_load(spark, input_path(data_dir), target, *HISTORY, tables=["address"], **storage)
+    return join_header(load.warehouse.read(HEADER), load.warehouse.read("address"))
+
+
+def layout_change_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two supplied kinds of segment before and after each gains a field, and list all rows."""
+    source, target = input_path(data_dir), new_folder(spark, "layouts")
+    names = [layout.table for layout in FIRST_VERSIONS]
+    year = min(layout.valid_from.year for layout in SECOND_VERSIONS)
+    dates = read_deliveries(spark, data_dir).agg(F.min("file_date"), F.max("file_date")).first()
+    years = [year - 1, year, *(day.year for day in dates if day)]
+    for window, layouts in (
+        ((min(years), 1, year - 1, 12), FIRST_VERSIONS),
+        ((year, 1, max(years), 12), FIRST_VERSIONS + SECOND_VERSIONS),
+    ):
+        run_load(spark, source, target, *window, layouts=layouts, tables=names, header=False)
+
+    phones, rents = (Warehouse(spark, target, TYPED).read(name) for name in names)
+    rows = phones.unionByName(rents, allowMissingColumns=True)
+    first = ["bus_ptnr", "file_date", "segment_code", "order_in_segment", "layout_version"]
+    return rows.select(*first, *rows.drop(*first, "segment_description").columns)
+
+
+def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all raw tables and purge old reports; per table and month, the rows removed and kept."""
+    warehouse, key = Warehouse(spark, new_folder(spark, "purge"), RAW), ["table_name", "file_month"]
+    append_tables(read_deliveries(spark, data_dir), warehouse, RAW.table_names, ALL_REPORTS)
+    before = checkpoint(stored_rows(warehouse, RAW.table_names).groupBy(key).agg(n_rows()))
+    applications = read_input(spark, data_dir, "loan_applications")
+    purge_reports(spark, warehouse.target, applications, RETENTION_CUTOFF)
+
+    rows = stored_rows(warehouse, RAW.table_names, summaries.match_flag)
+    after = rows.groupBy(key).agg(F.count("*").alias("n_kept"), max_flag())
+    n_removed = (F.col("n_rows") - F.col("n_kept")).alias("n_removed")
+    return before.join(after, key, "left").fillna(0).select(*key, n_removed, "n_kept", "max_flag")
+
+
 def segment_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every hit of all codes with its position and text, and return the table."""
     table = hits_table(spark, new_folder(spark, "hits"))
@@ -264,6 +373,12 @@ def _load(spark: SparkSession, data_dir: str, *window: int, **options) -> Load |
     return run_load(spark, input_path(data_dir), new_folder(spark, "load"), *window, **options)
 
 
+def _new_database(spark: SparkSession, target: str) -> str:
+    database = f"reports_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{target}/catalog'")
+    return database
+
+
 def _load_all_reports(
     spark: SparkSession, data_dir: str, *options: str, tables: tuple[str, ...] = TYPED.table_names
 ) -> Warehouse:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from bureaumill.layouts.profiles import get_profile
 from bureaumill.operators.frames import balanced, row_digest, small_frame
 from bureaumill.operators.window import MonthWindow
-from bureaumill.plans.build import build_tables
+from bureaumill.plans.changes import build_current
 from bureaumill.plans.summaries import for_every_table
-from bureaumill.sources.inputs import read_source
+from bureaumill.sources.file_dates import read_months
 from bureaumill.sources.stored_table import Entry, Step
 from bureaumill.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def repair_tables(
 
     That mends months which were skipped, appended twice, or loaded before late reports landed.
     Rows are compared by content and every copy counts; a table's month that agrees is not written.
-    The source is taken as the truth, so after corrections it must be the merged report table.
+    The source is taken as the truth for all reports that no refresh has corrected or deleted.
 
     Returns, per table and month, the rows that were stored, missing and surplus.
     """
@@ -44,17 +44,19 @@ def repair_tables(
 
     def reconcile(name: str, due: DataFrame) -> Entry | None:
         table = warehouse.table(name)
-        compared = _differences(table.read(window.months), due).collect()
+        basis = table.snapshot(window.months)
+        compared = _differences(table.read_folders(basis.folders), due).collect()
         findings.extend((name, *month) for month in compared)
         if wrong := sorted(row.file_month for row in compared if row.n_missing or row.n_surplus):
             rows = balanced(due.where(F.col("file_month").isin(wrong)), "file_month")
-            return table.prepare(rows, Step(run_id, wrong, settled=wrong), table.folders(wrong))
+            step = Step(run_id, wrong, settled=wrong)
+            return table.prepare(rows, step, basis.folders_of(wrong), basis)
         return None
 
     names = warehouse.profile.table_names
-    deliveries = window.select(read_source(spark, source))
+    deliveries = window.select(read_months(spark, source, target, window.months))
     # Only the rows of months that differ are written, so only they are clustered by month.
-    build_tables(deliveries, warehouse, names, reconcile, mixed_months=False)
+    build_current(deliveries, warehouse, names, reconcile, replacing=window, mixed_months=False)
     found = small_frame(spark, findings, _FINDINGS)
     return for_every_table(found, names, window.months).select(found.columns)
 

@@ -4,7 +4,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from bureaumill.errors import RequestError
-from bureaumill.layouts.profiles import HEADER, Profile, get_profile
+from bureaumill.layouts.dated import Layout
+from bureaumill.layouts.profiles import Profile, get_profile
 from bureaumill.operators.window import MonthWindow
 
 APPEND = "append"
@@ -46,7 +47,7 @@ class LoadRequest:
     ) -> "LoadRequest":
         """A request for some segment tables, by default all, with or without the header table."""
         chosen = profile.tables if segment_tables is None else segment_tables
-        names = [profile.table_named(name) for name in chosen] + ([HEADER] if header else [])
+        names = [*map(profile.table_named, chosen), *(profile.report_tables if header else ())]
         return cls(profile, window, tuple(dict.fromkeys(names)), mode)
 
     def to_dict(self) -> dict:
@@ -55,6 +56,7 @@ class LoadRequest:
         return {
             "profile_name": self.profile.name,
             "options": list(self.profile.options),
+            "layouts": [layout.to_dict() for layout in self.profile.layouts],
             "first_month": months[0],
             "last_month": months[-1],
             "tables": list(self.tables),
@@ -65,8 +67,9 @@ class LoadRequest:
     @classmethod
     def from_dict(cls, stored: dict) -> "LoadRequest":
         """The inverse of :meth:`to_dict`."""
+        layouts = map(Layout.from_dict, stored.get("layouts", ()))
         return cls(
-            get_profile(stored["profile_name"], *stored["options"]),
+            get_profile(stored["profile_name"]).extended(stored["options"], layouts),
             MonthWindow.parse(stored["first_month"], stored["last_month"]),
             tuple(stored["tables"]),
             stored["mode"],

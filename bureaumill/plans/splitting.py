@@ -1,54 +1,17 @@
-"""Cutting texts that hold several reports into single ones, before they are loaded.
+"""Storing a source with its glued reports cut apart, for any job to read in its place."""
 
-Otherwise the segments of another request would be stored under this report's id.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bureaumill.functions.arrays import running_sum
 from bureaumill.functions.months import file_month
-from bureaumill.functions.text import cut, strip
-from bureaumill.functions.wide import applied
-from bureaumill.layouts.header import BODY_START, HEADER_FIELDS
+from bureaumill.layouts.profiles import PIECE_FIELDS
 from bureaumill.operators.frames import balanced
-from bureaumill.operators.reports import TEXT, body, only_reports
-from bureaumill.sources.inputs import DELIVERY_SCHEMA
+from bureaumill.operators.pieces import is_own, report_pieces
+from bureaumill.sources.inputs import LANDED_SCHEMA
 from bureaumill.sources.stored_table import Step, StoredTable
 
-OWN = "own"
-FOREIGN = "foreign"
-NO_HEADER = "no_header"
-
-PIECE_SCHEMA = (
-    StructType(list(DELIVERY_SCHEMA))
-    .add("piece_no", "long")
-    .add("start_offset", "long")
-    .add("reference_no", "string")
-    .add("status", "string")
-)
-
-_FIELDS = {field.name: field for field in HEADER_FIELDS}
-# A header is told from a stray word by its two record codes.
-_HEADER_START = (
-    f"(?s)(?={BODY_START} )"
-    f"(?=.{{{_FIELDS['record_code_ss'].start}}}SS)(?=.{{{_FIELDS['record_code_so'].start}}}SO)"
-)
-
-
-def report_pieces(deliveries: DataFrame) -> DataFrame:
-    """One delivery per header in a report's body, with the text up to the next header.
-
-    A piece is ``own`` if it has the customer reference of the report's first piece, else
-    ``foreign``. Text before the first header is dropped, and a body without one is a single piece
-    with the status ``no_header``. Nothing is shuffled.
-    """
-    # The added character gives every body a first part that lies before any header.
-    parts = F.split(F.concat(F.lit(" "), body()), _HEADER_START)
-    keys = (name for name in DELIVERY_SCHEMA.names if name != TEXT)
-    pieces = only_reports(deliveries).select(*keys, F.inline(applied(_described, parts)))
-    return pieces.select(*PIECE_SCHEMA.names)
+PIECE_SCHEMA = StructType([*LANDED_SCHEMA, *PIECE_FIELDS])
 
 
 class ReportSplitter:
@@ -64,40 +27,13 @@ class ReportSplitter:
         So a repeated call stores nothing twice, and takes in what has landed since.
         """
         step = Step.unique("split")
-        pieces = report_pieces(deliveries).select("*", file_month())
+        pieces = report_pieces(deliveries.to(LANDED_SCHEMA)).select("*", file_month())
         if months is not None:
             pieces = pieces.where(F.col("file_month").isin(months))
-        is_own = F.col("status") == OWN
-        for table, belongs in ((self.quarantine, ~is_own), (self.reports, is_own)):
+        for table, belongs in ((self.quarantine, ~is_own()), (self.reports, is_own())):
             rows = balanced(pieces.where(belongs), "file_month")
-            table.replace(table.folders(months), rows, step)
+            table.rewrite(table.snapshot(months), rows, step)
 
     def pieces(self) -> DataFrame:
         """The stored pieces of both tables."""
         return self.reports.read().unionByName(self.quarantine.read())
-
-
-def _reference(piece: Column) -> Column:
-    field = _FIELDS["customer_reference_no"]
-    return strip(cut(piece, field.start, field.end))
-
-
-def _described(parts: Column) -> Column:
-    def piece(text: Column, number: Column, start: Column, status: Column) -> Column:
-        return F.struct(
-            text.alias(TEXT),
-            number.cast("bigint").alias("piece_no"),
-            start.cast("bigint").alias("start_offset"),
-            _reference(text).alias("reference_no"),
-            status.alias("status"),
-        )
-
-    def with_header(end_before: Column, index: Column) -> Column:
-        text = parts[index + 1]
-        status = F.when(_reference(text) == _reference(parts[1]), OWN).otherwise(FOREIGN)
-        return piece(text, index + 1, end_before - 1, status)
-
-    ends = running_sum(F.transform(parts, lambda part: F.length(part)))
-    whole = piece(F.substr(parts[0], F.lit(2)), F.lit(1), F.lit(0), F.lit(NO_HEADER))
-    pieces = F.transform(F.slice(ends, 1, F.size(parts) - 1), with_header)
-    return F.when(F.size(parts) > 1, pieces).otherwise(F.array(whole))

@@ -1,5 +1,6 @@
 """Small bookkeeping files, on whichever file system Spark uses for a path."""
 
+import os
 import re
 import uuid
 
@@ -29,6 +30,10 @@ class Folder:
         """Whether the path, or an entry below it, is an existing folder."""
         return self._fs.isDirectory(self._at(name))
 
+    def is_file(self) -> bool:
+        """Whether the path is a single file."""
+        return self._fs.isFile(self._at(""))
+
     def list(self, name: str = "") -> list[str]:
         """The sorted visible names in the folder or a subfolder; none if it doesn't exist."""
         if not self.exists(name):
@@ -53,9 +58,15 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        try:
+            if self._fs.getUri().getScheme() == "file":
+                # A local rename would replace a file that has just appeared; a link doesn't.
+                os.link(*(self._fs.pathToFile(path).getPath() for path in (draft, target)))
+            elif self._fs.exists(target) or not self._fs.rename(draft, target):
+                error = FileExistsError if self._fs.exists(target) else OSError
+                raise error(f"{self.path}/{name}")
+        finally:
             self._fs.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name}")
 
 
 class FreshFolder(Folder):

@@ -19,9 +19,11 @@ DELIVERY_SCHEMA = StructType(
     ]
 )
 DELIVERY_COLUMNS = tuple(DELIVERY_SCHEMA.names)
+# The same with the time at which it landed.
+LANDED_SCHEMA = StructType([*DELIVERY_SCHEMA, StructField("loaded_at", TimestampNTZType())])
 
 INPUT_SCHEMAS = {
-    "raw_reports": StructType([*DELIVERY_SCHEMA, StructField("loaded_at", TimestampNTZType())]),
+    "raw_reports": LANDED_SCHEMA,
     "report_corrections": (
         "change_id bigint, change_type string, id string, file_name string, file_date date, "
         "business_partner_id string, file_raw_content string, received_at timestamp_ntz"
@@ -66,20 +68,32 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "raw_reports")
 
 
-def read_source(spark: SparkSession, source: str) -> DataFrame:
+def read_source(
+    spark: SparkSession, source: str, schema: StructType = DELIVERY_SCHEMA
+) -> DataFrame:
     """The deliveries in Parquet files, in a table stored by this library, or in ``table:<name>``.
 
-    A ``file_month`` partition column is kept, so that a month filter can skip folders.
+    A column that the source lacks is null. A ``file_month`` partition column is kept, so that a
+    month filter can skip folders.
     """
     if source.startswith(CATALOG_PREFIX):
         name = source.removeprefix(CATALOG_PREFIX)
         spark.catalog.refreshTable(name)
         table = spark.read.table(name)
         month = [column for column in table.schema if column.name == "file_month"]
-        return table.to(StructType([*DELIVERY_SCHEMA, *month]))
-    if Folder(spark, source).is_folder(MANIFEST):
-        return StoredTable(spark, source, DELIVERY_SCHEMA).read()
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(source)
+        return table.to(StructType([*schema, *month]))
+    if stored := stored_source(spark, source, schema):
+        return stored.read()
+    return spark.read.schema(schema).parquet(source)
+
+
+def stored_source(
+    spark: SparkSession, source: str, schema: StructType = DELIVERY_SCHEMA
+) -> StoredTable | None:
+    """The source as a table stored by this library, if it is one."""
+    if source.startswith(CATALOG_PREFIX) or not Folder(spark, source).is_folder(MANIFEST):
+        return None
+    return StoredTable(spark, source, schema)
 
 
 def full_source_name(spark: SparkSession, source: str) -> str:

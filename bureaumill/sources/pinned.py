@@ -6,7 +6,7 @@ as a table. Later reads hide parts that are new, and refuse to go on if one is g
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bureaumill.errors import RequestError
@@ -36,6 +36,13 @@ def read_pinned(source: DataFrame, window: MonthWindow, path: str) -> DataFrame:
     return window.select(_with_part(source)).join(known, "part", "semi").drop("part")
 
 
+def file_identity(rows: DataFrame) -> Column:
+    """The path, size and time of change of each row's file."""
+    file = rows.metadataColumn("_metadata")
+    changed = F.unix_millis(file["file_modification_time"])
+    return F.concat_ws(" ", file["file_path"], file["file_size"], changed)
+
+
 def _pinned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_PARTS_SCHEMA).parquet(path)
 
@@ -46,9 +53,6 @@ def _parts(source: DataFrame, window: MonthWindow) -> DataFrame:
 
 def _with_part(source: DataFrame) -> DataFrame:
     try:
-        file = source.metadataColumn("_metadata")
+        return source.withColumn("part", file_identity(source))
     except AnalysisException:
         return source.withColumn("part", F.concat(F.lit("row "), F.hex(row_digest(source))))
-    changed = F.unix_millis(file["file_modification_time"])
-    identity = F.concat_ws(" ", file["file_path"], file["file_size"], changed)
-    return source.withColumn("part", identity)

@@ -3,38 +3,41 @@
 ::
 
     <table>/data/write_id=<random>/file_month=2024-02/part-*.parquet
-    <table>/manifest/<step>.json
-    <table>/folded/<number of entries>.json
+    <table>/manifest/<number>.json
+    <table>/folds/<number of entries>.json
 
 Every write goes to a new folder. One small manifest entry then names the folders it adds and those
 it replaces. A job that stops in between leaves nothing visible, so repeating it cannot store a row
 twice, and a table can be rewritten from its own rows without a moment in which they are missing.
 
+Jobs may write at the same time. Entries are numbered, so each is checked against all before it, and
+refused if another job has changed what its rows were made from.
+
 Nothing is deleted: :meth:`StoredTable.unused_folders` lists what a retention policy may remove.
-Appends may run at the same time; a partition must have only one job rewriting it at a time.
 """
 
 import hashlib
 import json
 import logging
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from bureaumill.errors import ConflictError
+from bureaumill.sources.buckets import Buckets
 from bureaumill.sources.files import Folder, FreshFolder
+from bureaumill.sources.journal import Journal, numbered
 
 _log = logging.getLogger(__name__)
 
 DATA = "data"
 MANIFEST = "manifest"
-FOLDED = "folded"
-# A stream adds an entry per batch. Beyond this many unread ones, Spark reads them in parallel.
-_ENTRIES_WORTH_A_JOB = 50
+FOLDS = "folds"
 
 MANIFEST_SCHEMA = (
     "step struct<run_id: string, months: array<string>, attempt: int>, "
@@ -61,30 +64,78 @@ class Step:
         return cls(f"{purpose}-{uuid.uuid4().hex}")
 
     @property
-    def file_name(self) -> str:
-        """The name of the step's manifest entry."""
-        identity = json.dumps([self.run_id, self.months])
-        return f"{hashlib.sha256(identity.encode()).hexdigest()[:32]}.json"
+    def key(self) -> str:
+        """What all attempts at the step have in common."""
+        return hashlib.sha256(json.dumps([self.run_id, self.months]).encode()).hexdigest()[:32]
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The folders of some partitions, or of all, and the table's version, at one moment."""
+
+    partitions: Collection[str] | None
+    folders: list[str]
+    version: int
+
+    def folders_of(self, partitions: Collection[str]) -> list[str]:
+        """The folders of some of the partitions."""
+        return [folder for folder in self.folders if partition_of(folder) in partitions]
 
 
 @dataclass(frozen=True)
 class Entry:
-    """A finished step with the partition folders that it added and replaced."""
+    """A finished step with the partition folders that it added and replaced.
+
+    The greatest ``version`` among the entries is the table's, and a lower one is refused. So is an
+    entry whose ``basis`` no longer holds, or that replaces a folder which is already gone.
+    """
 
     step: Step
     added: list[str]
     replaced: list[str]
+    version: int | None = None
+    basis: Snapshot | None = field(default=None, compare=False)
+
+    def to_dict(self) -> dict:
+        """The values to store. The basis matters only until then."""
+        return {name: value for name, value in asdict(self).items() if name != "basis"}
 
     @classmethod
     def from_dict(cls, values: dict) -> "Entry":
         """The entry that was stored as these values."""
-        return cls(Step(**values["step"]), values["added"], values["replaced"])
+        return cls(**values | {"step": Step(**values["step"])})
+
+
+class _History(NamedTuple):
+    """The manifest's files, the one of each step's key, and the entries that have an effect."""
+
+    names: list[str]
+    steps: dict[str, str]
+    entries: list[Entry]
+
+    @property
+    def version(self) -> int:
+        return max((entry.version or 0 for entry in self.entries), default=0)
+
+    def folders(
+        self, partitions: Collection[str] | None = None, run_id: str | None = None
+    ) -> list[str]:
+        replaced = {folder for entry in self.entries for folder in entry.replaced}
+        wanted = None if partitions is None else set(partitions)
+        return sorted(
+            folder
+            for entry in self.entries
+            if run_id in (None, entry.step.run_id)
+            for folder in entry.added
+            if folder not in replaced and (wanted is None or partition_of(folder) in wanted)
+        )
 
 
 class StoredTable:
     """A table under ``path`` with a declared schema and one text column to partition by.
 
-    ``on_change`` is called whenever this object has recorded a step.
+    A column that the schema gains is null in older rows. ``on_change`` is called whenever this
+    object has recorded a step.
     """
 
     def __init__(
@@ -94,65 +145,75 @@ class StoredTable:
         schema: StructType,
         partition_by: str = "file_month",
         on_change: Callable[[], None] | None = None,
+        buckets: Buckets | None = None,
     ):
         self._on_change = on_change
         self.spark = spark
         self.partition_by = partition_by
+        self.buckets = buckets
         self.schema = StructType([*schema.fields, StructField(partition_by, StringType())])
         self._root = Folder(spark, path)
-        self._entries: dict[str, Entry] = {}
+        self._manifest = Journal(spark, f"{self.path}/{MANIFEST}")
+        self._known: _History | None = None
 
     @property
     def path(self) -> str:
         """The table's folder."""
         return self._root.path
 
+    @property
+    def data_uri(self) -> str:
+        """The full path of the folder that all writes go to."""
+        return f"{self._root.uri()}/{DATA}"
+
     def entries(self) -> list[Entry]:
-        """The manifest, without what :meth:`fold` has found to be of no further effect."""
-        return self._history()[1]
+        """The manifest, less some of what :meth:`fold` has found to be of no further effect."""
+        return self._history().entries
 
     def fold(self) -> None:
         """Sum up the manifest in one file, so that opening the table reads only later entries.
 
-        Only steps with current rows or with months are kept. Others may write meanwhile.
+        Only steps with current rows, months or the table's version are kept. Others may write
+        meanwhile.
         """
-        names, entries = self._history()
-        replaced = {folder for entry in entries for folder in entry.replaced}
-        remains = (Entry(entry.step, sorted(set(entry.added) - replaced), []) for entry in entries)
+        history = self._history()
+        if not history.names or self._root.exists(name := f"{FOLDS}/{numbered(len(history.names))}"):
+            return
+        current = set(history.folders())
+        newest = max(history.entries, key=lambda entry: entry.version or 0)
         kept = [
-            asdict(entry)
-            for entry in remains
-            if entry.added or entry.step.months or entry.step.settled
+            replace(entry, added=added, replaced=[]).to_dict()
+            for entry in history.entries
+            if (added := sorted(current.intersection(entry.added)))
+            or entry.step.months
+            or entry.step.settled
+            or entry is newest
         ]
-        if names and not self._root.exists(name := f"{FOLDED}/{len(names):012}.json"):
-            self._root.create_text(name, json.dumps({"names": names, "entries": kept}))
+        self._root.create_text(name, json.dumps({"steps": history.steps, "entries": kept}))
 
     def is_started(self) -> bool:
         """Whether any step has been recorded, even if without rows."""
-        return bool(self._root.list(MANIFEST))
+        return bool(self._manifest.names())
 
     def entry(self, step: Step) -> Entry | None:
         """The entry with which a step was recorded, if it was."""
-        return self._read_entry(step.file_name) if self.is_finished(step) else None
+        name = self._history().steps.get(step.key)
+        return name and Entry.from_dict(*self._manifest.read([name]))
 
     def is_finished(self, step: Step) -> bool:
         """Whether the step has been recorded."""
-        return self._root.exists(f"{MANIFEST}/{step.file_name}")
+        return step.key in self._history().steps
 
     def folders(
         self, partitions: Collection[str] | None = None, run_id: str | None = None
     ) -> list[str]:
         """The folders that hold the current rows, optionally only of some partitions or one run."""
-        entries = self.entries()
-        replaced = {folder for entry in entries for folder in entry.replaced}
-        wanted = None if partitions is None else set(partitions)
-        return sorted(
-            folder
-            for entry in entries
-            if run_id in (None, entry.step.run_id)
-            for folder in entry.added
-            if folder not in replaced and (wanted is None or partition_of(folder) in wanted)
-        )
+        return self._history().folders(partitions, run_id)
+
+    def snapshot(self, partitions: Collection[str] | None = None) -> Snapshot:
+        """The present state, to be the basis of a write that depends on it."""
+        history = self._history()
+        return Snapshot(partitions, history.folders(partitions), history.version)
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
@@ -164,6 +225,10 @@ class StoredTable:
         """The current rows, optionally only of some partitions or one run."""
         return self.read_folders(self.folders(partitions, run_id))
 
+    def still_has(self, folders: Collection[str]) -> bool:
+        """Whether the folders, current or replaced, can all be read."""
+        return all(self._root.exists(f"{DATA}/{folder}") for folder in folders)
+
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders."""
         if not folders:
@@ -173,22 +238,6 @@ class StoredTable:
         reader = self.spark.read.schema(self.schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{folder}" for folder in folders)).drop("write_id")
 
-    def as_sql(self) -> str:
-        """A SELECT of the current rows that needs no manifest: it names their folders."""
-        partitions_by_write = defaultdict(list)
-        for folder in self.folders():
-            write, partition = map(partition_of, folder.split("/"))
-            partitions_by_write[write].append(f"'{partition}'")
-        if not partitions_by_write:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._column_types())
-            return f"SELECT {', '.join(nulls)} LIMIT 0"
-        current = " OR ".join(
-            f"(write_id = '{write}' AND {self.partition_by} IN ({', '.join(partitions)}))"
-            for write, partitions in partitions_by_write.items()
-        )
-        files = f"parquet.`{self._root.uri()}/{DATA}`"
-        return f"SELECT {', '.join(self.schema.names)} FROM {files} WHERE {current}"
-
     def append(self, rows: DataFrame, step: Step) -> None:
         """Add rows."""
         self.replace([], rows, step)
@@ -197,9 +246,19 @@ class StoredTable:
         """Put rows in the place of those in some folders. A partition may end up empty."""
         self.record(self.prepare(rows, step, folders))
 
-    def prepare(self, rows: DataFrame, step: Step, replacing: Collection[str] = ()) -> Entry:
+    def rewrite(self, basis: Snapshot, rows: DataFrame, step: Step) -> None:
+        """Put rows in the place of a snapshot's, provided that its partitions are still the same."""
+        self.record(self.prepare(rows, step, basis.folders, basis))
+
+    def prepare(
+        self,
+        rows: DataFrame,
+        step: Step,
+        replacing: Collection[str] = (),
+        basis: Snapshot | None = None,
+    ) -> Entry:
         """Write the rows of a step, and return the entry that is left to :meth:`record`."""
-        return Entry(step, self.write(rows), list(replacing))
+        return Entry(step, self.write(rows), list(replacing), basis=basis)
 
     def write(self, rows: DataFrame) -> list[str]:
         """Write rows that no reader sees yet, and return their folders."""
@@ -207,7 +266,10 @@ class StoredTable:
             raise TypeError(f"{self.path} is declared as {self._column_types()}, not {rows.dtypes}")
         # The prefix keeps Spark from taking an id of digits for a number.
         folder = FreshFolder(self.spark, f"{self.path}/{DATA}", "write_id=w")
-        rows.write.partitionBy(self.partition_by).parquet(folder.path)
+        if self.buckets:
+            self.buckets.write(rows, self.partition_by, folder.uri())
+        else:
+            rows.write.partitionBy(self.partition_by).parquet(folder.path)
         partitions = folder.list()
         if not partitions:
             folder.discard()
@@ -215,7 +277,11 @@ class StoredTable:
 
     def record(self, entry: Entry) -> None:
         """Record a step as finished, which makes its rows visible all at once."""
-        self._root.create_text(f"{MANIFEST}/{entry.step.file_name}", json.dumps(asdict(entry)))
+        while True:
+            history = self._history()
+            self._refuse_conflicts(entry, history)
+            if self._manifest.add_after(history.names, entry.to_dict()):
+                break
         _log.info("run %s finished %s", entry.step.run_id, self.path)
         if self._on_change:
             self._on_change()
@@ -229,27 +295,36 @@ class StoredTable:
             unused += sorted(folders - current) if folders & current else [write]
         return [f"{self.path}/{DATA}/{folder}" for folder in unused]
 
-    def _read_entry(self, name: str) -> Entry:
-        """Entries never change, so each file is read only once."""
-        if name not in self._entries:
-            self._entries[name] = Entry.from_dict(self._read_json(f"{MANIFEST}/{name}"))
-        return self._entries[name]
-
-    def _read_json(self, name: str) -> dict:
-        return json.loads(self._root.read_text(name))
-
-    def _history(self) -> tuple[list[str], list[Entry]]:
-        """The names of all entries, and the last fold followed by the entries that it lacks."""
-        folds = self._root.list(FOLDED)
-        fold = self._read_json(f"{FOLDED}/{folds[-1]}") if folds else {"names": [], "entries": []}
-        names = self._root.list(MANIFEST)
-        newer = sorted(set(names) - set(fold["names"]))
-        unread = [f"{self.path}/{MANIFEST}/{name}" for name in newer if name not in self._entries]
-        if len(unread) > _ENTRIES_WORTH_A_JOB:
-            files = self.spark.read.text(unread).select("_metadata.file_name", "value")
-            for name, text in files.collect():
-                self._entries[name] = Entry.from_dict(json.loads(text))
-        return names, [*map(Entry.from_dict, fold["entries"]), *map(self._read_entry, newer)]
+    def _refuse_conflicts(self, entry: Entry, history: _History) -> None:
+        if entry.step.key in history.steps:
+            raise FileExistsError(f"{self.path} has already finished run {entry.step.run_id}")
+        changed = set(entry.replaced) - set(history.folders())
+        if entry.basis:
+            changed |= set(entry.basis.folders) ^ set(history.folders(entry.basis.partitions))
+        if changed:
+            partition = partition_of(min(changed))
+            raise ConflictError(f"another job has changed {partition} of {self.path}; run it again")
+        if entry.version is not None and entry.version < history.version:
+            raise ConflictError(f"{self.path} has had newer corrections meanwhile; run it again")
+
+    def _history(self) -> _History:
+        """What this object knows, at first the last fold, followed by the entries that it lacks."""
+        known = self._known or self._last_fold()
+        names = self._manifest.names()
+        if len(names) > len(known.names):
+            newer = sorted(set(names) - set(known.names))
+            entries = [Entry.from_dict(values) for values in self._manifest.read(newer)]
+            steps = {entry.step.key: name for entry, name in zip(entries, newer)}
+            known = _History(names, known.steps | steps, known.entries + entries)
+        self._known = known
+        return known
+
+    def _last_fold(self) -> _History:
+        if not (folds := self._root.list(FOLDS)):
+            return _History([], {}, [])
+        fold = json.loads(self._root.read_text(f"{FOLDS}/{folds[-1]}"))
+        entries = [Entry.from_dict(values) for values in fold["entries"]]
+        return _History(sorted(fold["steps"].values()), fold["steps"], entries)
 
     def _column_types(self) -> list[tuple[str, str]]:
         return [(column.name, column.dataType.simpleString()) for column in self.schema]

@@ -1,46 +1,75 @@
 """The folder that loads write to."""
 
+import logging
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bureaumill.concurrency import in_parallel
 from bureaumill.errors import RequestError
 from bureaumill.layouts.profiles import Profile
+from bureaumill.sources.buckets import Buckets
+from bureaumill.sources.named_tables import NamedTable, Naming
+from bureaumill.sources.settings import Settings
 from bureaumill.sources.stored_table import StoredTable
 
+_log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """The tables of one profile under a target folder, each at ``<target>/<profile>_<table>``.
 
-    Given a ``database``, every table is a view ``<profile>_<table>`` there. The view is brought up
-    to date now, in case a job stopped just before doing so, and after every write.
+    The target remembers what it is given here, and every later job follows it untold:
+
+    - the profile's supplied layouts, and that it splits glued reports;
+    - a ``database``, in which each table is kept current as ``<profile>_<table>``;
+    - a number of ``buckets`` by report id and date, which must be given before any row is stored.
+
+    Opening it brings the names up to date, in case a job stopped just before doing so.
     """
 
     def __init__(
-        self, spark: SparkSession, target: str, profile: Profile, database: str | None = None
+        self,
+        spark: SparkSession,
+        target: str,
+        profile: Profile,
+        database: str | None = None,
+        buckets: int | None = None,
     ):
+        require_database(spark, database)
         self.spark = spark
         self.target = target.rstrip("/")
-        self.profile = profile
+        self._settings = Settings(spark, target, profile.name)
+        self.profile = self._settings.remember_profile(profile)
         self._tables: dict[str, StoredTable] = {}
-        self.database = database
-        if database:
-            self.create_views(database)
+        self.buckets = self._settings.buckets()
+        if buckets not in (None, self.buckets):
+            self._start_buckets(buckets)
+
+        namings = self._namings()
+        for naming in set(self._settings.namings()) - set(namings):
+            _log.warning("this catalog has no database %s, so its names stay behind", naming.database)
+        self._publish(namings)
+        if database and (naming := Naming(database, f"{profile.name}_")) not in namings:
+            self._add_naming(naming)
 
     def table(self, name: str) -> StoredTable:
-        """The header table or a segment table, whether or not it has rows yet."""
+        """One of the profile's tables, whether or not it has rows yet."""
         if name not in self._tables:
-            path = f"{self.target}/{self.profile.name}_{name}"
-            view = f"{self.database}.{self.profile.name}_{name}"
-            publish = partial(self._create_view, name, view) if self.database else None
-            schema = self.profile.schema(name)
-            self._tables[name] = StoredTable(self.spark, path, schema, on_change=publish)
+            self._tables[name] = StoredTable(
+                self.spark,
+                f"{self.target}/{self.profile.name}_{name}",
+                self.profile.schema(name),
+                on_change=lambda: self._update_names(self._namings(), name),
+                buckets=self._buckets_of(name),
+            )
         return self._tables[name]
 
-    def view_name(self, name: str) -> str:
-        """The name under which a table is kept current in the warehouse's database."""
-        return f"{self.database}.{self.profile.name}_{name}"
+    def read(self, name: str) -> DataFrame:
+        """A table's current rows; by its name if it has one, as only then Spark uses its buckets."""
+        if namings := self._namings():
+            return self.spark.table(namings[0].of(self.profile, name)).drop("file_month")
+        return self.table(name).read().drop("file_month")
 
     def loaded_table_names(self) -> list[str]:
         """The tables that some job has finished, even if without rows."""
@@ -53,26 +82,56 @@ class Warehouse:
     def create_views(
         self, database: str | None = None, prefix: str | None = None, numbered: bool = False
     ) -> None:
-        """Make the tables' present rows available to SQL, by default as ``<profile>_<table>``.
+        """Make the tables available to SQL with their ``file_month``, by which readers skip folders.
 
-        These views keep to the rows of this moment. With a ``database`` they are kept in the
-        catalog for other sessions. ``numbered`` gives names like ``<prefix>segment_1_2_3_address``.
+        With a ``database``, the names are kept current from now on. Without, they are temporary and
+        keep to the rows of this moment. They are ``<profile>_<table>`` unless a ``prefix`` is given;
+        ``numbered`` gives names like ``<prefix>segment_1_2_3_address``.
         """
         require_database(self.spark, database)
         prefix = f"{self.profile.name}_" if prefix is None else prefix
-        kind, namespace = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
-
-        def create(name: str) -> None:
+        if database:
+            self._add_naming(Naming(database, prefix, numbered, with_month=True))
+            return
+        for name in self.profile.table_names:
             spelling = self.profile.numbered_name(name) if numbered else name
-            self._create_view(name, f"{namespace}{prefix}{spelling}", kind)
-
-        in_parallel(self.spark, create, self.profile.table_names)
-
-    def _create_view(self, name: str, view: str, kind: str = "VIEW") -> None:
-        # Replacing a lasting view drops it first, so a reader might not find it; altering doesn't.
-        is_there = kind == "VIEW" and self.spark.catalog.tableExists(view)
-        verb = "ALTER" if is_there else "CREATE OR REPLACE"
-        self.spark.sql(f"{verb} {kind} {view} AS {self.table(name).as_sql()}")
+            self.table(name).read().createOrReplaceTempView(f"{prefix}{spelling}")
+
+    def _start_buckets(self, count: int) -> None:
+        if count < 1 or (self.buckets is None and self.stored_table_names()):
+            raise RequestError("buckets must be positive, and be given before any row is stored")
+        self._settings.remember_buckets(count)
+        self.buckets, self._tables = count, {}
+
+    def _buckets_of(self, name: str) -> Buckets | None:
+        if not self.buckets:
+            return None
+        report_id = "bus_ptnr" if name in self.profile.tables else "id"
+        databases = [naming.database for naming in self._namings()]
+        database = databases[0] if databases else self.spark.catalog.currentDatabase()
+        return Buckets(self.buckets, (report_id, "file_date"), database)
+
+    def _namings(self) -> list[Naming]:
+        """The namings that this session can reach. Of two with the same names, the later counts."""
+        latest = {(n.database, n.prefix, n.numbered): n for n in self._settings.namings()}
+        return [n for n in latest.values() if self.spark.catalog.databaseExists(n.database)]
+
+    def _add_naming(self, naming: Naming) -> None:
+        names = self.profile.table_names
+        in_parallel(self.spark, lambda name: self._named(naming, name).declare(), names)
+        self._settings.remember_naming(naming)
+        self._publish(self._namings())
+
+    def _publish(self, namings: list[Naming]) -> None:
+        if namings:
+            in_parallel(self.spark, partial(self._update_names, namings), self.profile.table_names)
+
+    def _update_names(self, namings: list[Naming], name: str) -> None:
+        for naming in namings:
+            self._named(naming, name).update()
+
+    def _named(self, naming: Naming, name: str) -> NamedTable:
+        return NamedTable(self.table(name), naming.of(self.profile, name), naming.with_month)
 
 
 def require_database(spark: SparkSession, database: str | None) -> None:

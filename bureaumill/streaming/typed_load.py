@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bureaumill.layouts.profiles import get_profile
-from bureaumill.plans.build import append_tables
+from bureaumill.plans.changes import append_tables
 from bureaumill.sources.stored_table import Step
 from bureaumill.sources.warehouse import Warehouse
 from bureaumill.streaming.job import StreamJob

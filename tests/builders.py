@@ -50,6 +50,11 @@ def header(
     return record("FULL", {80: last_name, 106: first_name, 162: sin, 172: birth, 210: alert}, 4)
 
 
+def full_header(reference: str) -> str:
+    """A header with the record codes by which a glued report is recognised."""
+    return record("FULL", {5: reference, 160: "SS", 190: "SO"}, 4)
+
+
 def address(
     number: str = "12", street: str = "MAIN ST", city: str = "TOWN", code: str = "CA"
 ) -> str:

@@ -1,10 +1,11 @@
 """Making jobs stop at the worst moment."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from bureaumill.sources.stored_table import Entry, StoredTable
 
@@ -26,3 +27,19 @@ def stop_before_recording(table_folder: str) -> Iterator[None]:
 
 def files_under(folder: str) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def interrupted_by(table_folder: str, other_job: Callable[[], object]) -> Iterator[None]:
+    """Run another job once, just after the block has written rows of the table."""
+    write, waiting = StoredTable.write, [other_job]
+
+    def write_then_yield(table: StoredTable, rows: DataFrame) -> list[str]:
+        folders = write(table, rows)
+        if waiting and table.path.endswith(f"/{table_folder}"):
+            waiting.pop()()
+        return folders
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "write", write_then_yield)
+        yield

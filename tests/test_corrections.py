@@ -126,7 +126,7 @@ def test_a_refresh_rewrites_only_affected_months_and_ignores_stale_changes(spark
 
 
 def test_changes_too_many_to_broadcast_give_the_same_tables(spark, refresh, monkeypatch):
-    monkeypatch.setattr("bureaumill.plans.corrections.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("bureaumill.operators.key_sets.MAX_BROADCAST_ROWS", 0)
     refresh.apply(corrections(spark, CHANGES))
     assert_refreshed(refresh.warehouse)
 

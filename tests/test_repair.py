@@ -1,9 +1,10 @@
 """Repairing stored tables, and cutting glued reports apart before they are loaded."""
 
 from bureaumill.cli import main
+from bureaumill.operators.pieces import report_pieces
 from bureaumill.plans.load import run_load
 from bureaumill.plans.repair import repair_tables
-from bureaumill.plans.splitting import ReportSplitter, report_pieces
+from bureaumill.plans.splitting import ReportSplitter
 from tests.builders import deliveries_frame, delivery, header, record, trade, write_rows
 from tests.stops import files_under
 

@@ -1,11 +1,13 @@
 """What readers of a stored table see, and what stays on disk."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock, create_autospec
 
 import pytest
 from pyspark.sql.types import StructType
 
+from bureaumill.errors import ConflictError
 from bureaumill.operators.frames import small_frame
 from bureaumill.plans.compaction import compact_table
 from bureaumill.sources.files import Folder
@@ -70,6 +72,45 @@ def test_replacing_can_empty_a_partition_and_deletes_nothing(open_table, rows, t
     assert files <= set(Path(target).rglob("*"))
 
 
+@pytest.mark.parametrize("stored", [[], [(1, "2024-01")]], ids=["empty month", "filled month"])
+def test_of_two_rewrites_of_one_month_the_second_is_refused(open_table, rows, stored):
+    open_table().append(rows(*stored), Step("a"))
+    first, second = (open_table().snapshot(["2024-01"]) for _ in range(2))
+    other_month = open_table().snapshot(["2024-02"])
+    open_table().rewrite(first, rows((2, "2024-01")), Step("b"))
+    with pytest.raises(ConflictError, match="2024-01"):
+        open_table().rewrite(second, rows((3, "2024-01")), Step("c"))
+    open_table().rewrite(other_month, rows((4, "2024-02")), Step("d"))
+    assert values(open_table().read()) == [2, 4]
+
+
+def test_simultaneous_appends_all_count_but_only_one_replacement(open_table):
+    def is_recorded(entry: Entry) -> bool:
+        try:
+            open_table().record(entry)
+        except ConflictError:
+            return False
+        return True
+
+    old = ["write_id=old/file_month=2024-01"]
+    open_table().record(Entry(Step("old"), old, []))
+    entries = [
+        Entry(Step(f"{n}"), [f"write_id=w{n}/file_month=2024-01"], old * (n % 2)) for n in range(24)
+    ]
+    with ThreadPoolExecutor(12) as pool:
+        recorded = list(pool.map(is_recorded, entries))
+    assert all(recorded[::2]) and sum(recorded[1::2]) == 1
+    assert len(open_table().folders()) == 13
+
+
+def test_rows_of_an_older_version_are_refused_even_after_a_fold(open_table):
+    open_table().record(Entry(Step("a"), [], [], version=2))
+    open_table().record(Entry(Step("b"), [], []))
+    open_table().fold()
+    with pytest.raises(ConflictError, match="newer corrections"):
+        open_table().record(Entry(Step("c"), [], [], version=1))
+
+
 def test_a_long_manifest_is_read_whole(open_table):
     entries = [Entry(Step(f"batch-{number:02}"), [], []) for number in range(60)]
     for entry in entries:
