@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bureaumill.llm.frames import with_fields
+from bureaumill.llm.memory import bound_batches, then_release
 from bureaumill.llm.subword_classifier import SubwordClassifier, train
 from bureaumill.llm.words import text_chunks
 
@@ -55,10 +56,11 @@ def identify_language(
     the text is read, so repeated rows get equal results and no rows give none. A task's memory
     grows with its longest text. Nothing is shuffled.
     """
+    bound_batches(documents.sparkSession)
 
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_chunks(batches):
-            yield _verdicts(texts.fill_null(""), model, min_score)
+        chunks = text_chunks(batches)
+        return then_release(_verdicts(texts.fill_null(""), model, min_score) for texts in chunks)
 
     verdict = F.arrow_udf(verdicts, from_arrow_schema(_VERDICT)).asNondeterministic()
     return with_fields(documents, verdict(F.col("text").cast("string")))

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from bureaumill.llm.frames import block_offsets, keyed_texts, once_per_worker
 from bureaumill.llm.inputs import tokenizer_file
-from bureaumill.llm.tokenizing import ID_TYPE, TextEncoder
+from bureaumill.llm.memory import bound_batches, then_release
+from bureaumill.llm.packed import pack_runs
+from bureaumill.llm.tokenizing import TextEncoder
 from bureaumill.llm.words import offsets_of, row_chunks
 from bureaumill.sources.scratch import Scratch
 
@@ -41,15 +43,17 @@ def pack_documents(
     - ``sequence_id``: gapless from 0, bucket after bucket, in input order within a bucket.
     - ``batch``: numbers the batches of a bucket; all but its last hold ``batch_tokens`` tokens.
 
-    A null or empty text gives the single id ``end_id``. Every row is packed, also a repeated one or
-    one without an id; other columns are ignored, and no rows give no sequences. The ids are written
-    once to ``scratch``, from where the result is read. They are never shuffled.
+    A null or empty text gives the single id ``end_id``, and a very long one as many sequences of
+    ``max_length`` as it fills. Every row is packed, also a repeated one or one without an id; other
+    columns are ignored, and no rows give no sequences. The ids are written once to ``scratch``,
+    from where the result is read. They are never shuffled.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
     if batch_tokens < 1 or batch_tokens % max_length:
         raise ValueError("batch_tokens must be a multiple of max_length")
     spark = documents.sparkSession
+    bound_batches(spark)
     new_encoder = partial(TextEncoder, tokenizer_file(tokenizer), special_tokens_as_text)
     encoder = once_per_worker(spark, new_encoder)
     cut = partial(_cut_documents, encoder=encoder, end_id=end_id, max_length=max_length)
@@ -100,7 +104,7 @@ def _cut_documents(
 ) -> Iterator[pa.RecordBatch]:
     """The pieces of one partition, each with its rank among those of its length there."""
     seen: Counter = Counter()
-    for rows in row_chunks(batches):
+    for rows in then_release(row_chunks(batches)):
         ids, offsets = encoder().encode(rows["text"])
         ids = np.insert(ids, offsets[1:], end_id)
         totals = np.diff(offsets) + 1
@@ -110,15 +114,13 @@ def _cut_documents(
         for length, count in zip(*np.unique(lengths, return_counts=True)):
             ranks[lengths == length] = seen[length] + np.arange(count)
             seen[length] += count
-        byte_bounds = pa.array(bounds * ID_TYPE.itemsize).cast(pa.int32())
-        buffers = [None, byte_bounds.buffers()[1], pa.py_buffer(ids)]
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(owners),
                 "start": bounds[:-1] - offsets_of(totals)[owners],
                 "length": lengths,
                 "doc_tokens": totals[owners],
-                "token_ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+                "token_ids": pack_runs(ids, bounds),
                 "rank": ranks,
             }
         )
