@@ -43,39 +43,45 @@ class Coder:
         return np.packbits(signs, axis=1).view(np.uint64)[:, 0]
 
 
-class MultiIndex:
-    """One hash table per substring of the codes.
+class SubstringTable:
+    """Codes by one of their substrings: one table of a multi-index, or a part of one.
 
-    Two codes within distance r differ in at most r // 4 bits in one of their four substrings. So
-    each step of the radius needs just one more ring of keys in one table (Norouzi, Punjani and
+    Two codes within distance r differ in at most (r - t) // 4 bits of some substring t of the four.
+    So each step of the radius needs just one more ring of keys in one table (Norouzi, Punjani and
     Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
     """
 
-    def __init__(self, codes: np.ndarray):
-        self._codes = codes
-        keys = codes.view(np.uint16).reshape(-1, SUBSTRINGS).T
-        self._rows = [np.argsort(table, kind="stable") for table in keys]
-        self._sizes = [np.bincount(table, minlength=1 << SUBSTRING_BITS) for table in keys]
-        self._starts = [offsets_of(sizes) for sizes in self._sizes]
-        flipped_bits = np.bitwise_count(np.arange(1 << SUBSTRING_BITS))
-        self._rings = [np.flatnonzero(flipped_bits == bits) for bits in range(SUBSTRING_BITS + 1)]
-
-    def around(self, code: np.uint64, count: int, slack: int) -> np.ndarray:
-        """Every row within ``slack`` bits beyond the distance of the ``count``-th nearest code."""
-        keys = np.array([code]).view(np.uint16)
-        distances = np.full(len(self._codes), CODE_BITS + 1, np.uint8)
-        limit = None
-        for radius in range(CODE_BITS + 1):
-            ring, table = divmod(radius, SUBSTRINGS)
-            probes = self._rings[ring] ^ keys[table]
-            places = ranges(self._starts[table][probes], self._sizes[table][probes])
-            rows = self._rows[table][places]
-            distances[rows] = np.bitwise_count(self._codes[rows] ^ code)
-            if limit is None and np.count_nonzero(distances <= radius) >= count:
-                limit = radius + slack
-            if radius == limit:
-                break
-        return np.flatnonzero(distances <= radius)
+    def __init__(self, codes: np.ndarray, table: int):
+        self._codes, self._table = codes, table
+        keys = substring(codes, table)
+        self._rows = np.argsort(keys, kind="stable")
+        self._keys, self._sizes = np.unique(keys, return_counts=True)
+        self._starts = offsets_of(self._sizes)
+
+    def probed_keys(self, code: np.uint64, radius: int) -> np.ndarray:
+        """The places of the filled keys that the pigeonhole principle can't rule out."""
+        differences = np.bitwise_count(self._keys ^ substring(code, self._table))
+        return np.flatnonzero(differences <= reach(radius, self._table))
+
+    def within(self, code: np.uint64, radius: int) -> np.ndarray:
+        """The rows within the radius that this table finds and no earlier one does, in order."""
+        probed = self.probed_keys(code, radius)
+        rows = self._rows[ranges(self._starts[probed], self._sizes[probed])]
+        rows = rows[np.bitwise_count(self._codes[rows] ^ code) <= radius]
+        for earlier in range(self._table):
+            differences = np.bitwise_count(substring(self._codes[rows] ^ code, earlier))
+            rows = rows[differences > reach(radius, earlier)]
+        return np.sort(rows)
+
+
+def substring(codes: np.ndarray, table: int) -> np.ndarray:
+    """The key of each code in one table."""
+    return (codes >> np.uint64(table * SUBSTRING_BITS)).astype(np.uint16)
+
+
+def reach(radius: int, table: int) -> int:
+    """In how many bits a key may differ in a table; negative if the table needn't be probed."""
+    return (radius - table) // SUBSTRINGS
 
 
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:

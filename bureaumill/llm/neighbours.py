@@ -1,27 +1,38 @@
 """Approximate nearest neighbours by multi-index hashing.
 
-Rows and queries are dealt into blocks of bounded size. A task indexes the binary codes of one block
-of rows, retrieves for each query of one block all codes within a Hamming radius, and reranks them
-by their true distance. The best of each block are then merged.
+Every vector gets a learned binary code, which is indexed under each of its four substrings. The
+first bits of a substring name a *cell* of that table; there are more cells as there are more rows,
+and a crowded one is split by id. Queries are sent only to the cells whose keys they probe:
 
-The radius adapts to each query: it reaches the k-th nearest code, plus a slack that is measured
-against brute force so that the wanted recall is met.
+1. A query's own cells tell how far its k-th nearest code is at most. A slack, measured against
+   brute force for the wanted recall, is added to give its radius.
+2. The cells that the pigeonhole principle allows give every code within that radius, each once.
+   Those rows are reranked by their true distance, and the best of all cells are merged.
+
+Vectors without structure need a wide radius, at which few cells can be ruled out.
 """
 
+import math
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from bureaumill.llm.binary_codes import CODE_BITS, SUBSTRING_BITS, Coder, MultiIndex
+from bureaumill.llm.binary_codes import CODE_BITS, SUBSTRING_BITS, SUBSTRINGS, Coder, SubstringTable
 from bureaumill.operators.frames import small_frame
+from bureaumill.sources.scratch import checkpoint
 
-# A block holds about one row per key of a substring, and no more than this many components.
+# A task gets about one row per key of a substring at most, and no more than this many components.
 _BLOCK_COMPONENTS = 1 << 21
 _CALIBRATION_QUERIES = 256
 
+_CELL = ["table", "cell"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_RADII = pa.schema({"code": pa.int64(), "radius": pa.int64()})
 
 
 def nearest_neighbours(
@@ -40,39 +51,117 @@ def nearest_neighbours(
     fitted on at most ``sample_rows`` vectors, and every vector is indexed.
 
     A query never finds its own id, and finds all others if there are fewer than ``k``. A row takes
-    no part if its id is null, or its vector is null, zero, not finite throughout, or not of the
-    most common length. Rows with one id count as one, at their least distance.
+    no part if its id is null, or its vector is null, zero or not finite throughout. A shorter
+    vector is filled up with zeros. Rows with one id count as one, at their least distance. No rows
+    give no results.
     """
     if min(k, sample_rows, block_rows) < 1 or not 0 < recall <= 1:
         raise ValueError("k and the numbers of rows must be positive, and recall at most 1")
     vectors, queries = _usable(vectors), _usable(queries)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
+    (rows, row_length), (n_queries, query_length) = (
+        side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (vectors, queries)
+    )
+    if not (rows and n_queries):
         return _ranked(small_frame(vectors.sparkSession, [], from_arrow_schema(_FOUND)), k)
-    dimensions, rows = commonest
-    fits = F.size("embedding") == dimensions
-    vectors, queries = vectors.where(fits), queries.where(fits)
+    dimensions = max(row_length, query_length)
+    zeros = F.array_repeat(F.lit(0).cast("float"), dimensions - F.size("embedding"))
+    filled = F.concat("embedding", zeros)
+    vectors, queries = (side.withColumn("embedding", filled) for side in (vectors, queries))
 
     drawn = vectors.where(F.pmod(_draw(seed), F.lit(rows)) < sample_rows)
     sample = _matrix(drawn.orderBy(_draw(seed)).limit(sample_rows).toArrow())
     coder = Coder.fit(sample, np.random.default_rng(seed))
     slack = _calibrated_slack(sample, coder.encode(sample), k, recall)
 
-    def search(block: pa.Table, asked: pa.Table) -> pa.Table:
-        if not (block.num_rows and asked.num_rows):
-            return _FOUND.empty_table()
-        return _search_block(block, asked, coder, k, slack)
+    def encode(embeddings: pa.Array) -> pa.Array:
+        return pa.array(coder.encode(_matrix(pa.table({"embedding": embeddings}))).view(np.int64))
 
+    code = F.arrow_udf(encode, "long")("embedding")
+    vectors, queries = (checkpoint(side.withColumn("code", code)) for side in (vectors, queries))
     block_rows = max(min(block_rows, _BLOCK_COMPONENTS // dimensions), 1)
-    blocks = {"rows": rows // block_rows + 1, "queries": queries.count() // block_rows + 1}
-    tiles = [
-        side.withColumn(own, F.pmod(_draw(seed), F.lit(blocks[own])).cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        .groupBy(*blocks)
-        for side, own, other in ((vectors, "rows", "queries"), (queries, "queries", "rows"))
-    ]
-    return _ranked(tiles[0].cogroup(tiles[1]).applyInArrow(search, from_arrow_schema(_FOUND)), k)
+    index = CellIndex(vectors, rows, block_rows)
+
+    at_home = index.routed(queries.select("code").distinct(), F.lit(SUBSTRINGS - 1))
+    bounds = index.meet(["vec_id", "code"], at_home, partial(_radii, k=k), _RADII, everywhere=False)
+    radii = bounds.groupBy("code").agg(F.min("radius").alias("radius"))
+    radius = F.least(F.col("radius") + slack, F.lit(CODE_BITS))
+    queries = checkpoint(queries.join(radii, "code", "left").withColumn("radius", radius))
+    probing = index.routed(queries, F.col("radius"))
+    return _ranked(index.meet(vectors.columns, probing, partial(_search, k=k), _FOUND), k)
+
+
+class CellIndex:
+    """Stored rows with a ``vec_id`` and a ``code``, dealt into the cells of all four tables."""
+
+    def __init__(self, coded: DataFrame, n_rows: int, block_rows: int):
+        self._block_rows = block_rows
+        self._bits = min(math.ceil(math.log2(max(n_rows / block_rows, 2))), SUBSTRING_BITS)
+        self._rows = self.routed(coded, F.lit(SUBSTRINGS - 1))
+        self._parts = self._parts_of(self._rows, "row_parts")
+
+    def routed(self, coded: DataFrame, radius: Column) -> DataFrame:
+        """One row for each ``table`` and ``cell`` in which a search of that radius probes a key."""
+        # Sorted by their number of bits, the changes within any reach come first.
+        changes = np.argsort(np.bitwise_count(np.arange(1 << self._bits)), kind="stable")
+        counts = np.cumsum([0, *(math.comb(self._bits, bits) for bits in range(self._bits + 1))])
+        reach = F.least(F.floor((radius - F.col("table")) / SUBSTRINGS), F.lit(self._bits))
+        within_reach = F.slice(_numbers(changes), 1, _numbers(counts)[reach.cast("int") + 1])
+        lower_bits = (F.col("table") + 1) * SUBSTRING_BITS - self._bits
+        shifted = F.call_function("shiftrightunsigned", F.col("code"), lower_bits)
+        own = shifted.bitwiseAND((1 << self._bits) - 1)
+        return (
+            coded.withColumn("table", F.explode(_numbers(np.arange(SUBSTRINGS))))
+            .withColumn("cell", F.explode(within_reach))
+            .withColumn("cell", own.bitwiseXOR(F.col("cell")))
+        )
+
+    def meet(
+        self,
+        columns: list[str],
+        routed: DataFrame,
+        search: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: pa.Schema,
+        everywhere: bool = True,
+    ) -> DataFrame:
+        """Search some columns of each cell for its routed queries: all its parts, or just one."""
+        # There are at most 2^18 cells.
+        parts = F.broadcast(self._parts.join(self._parts_of(routed, "query_parts"), _CELL))
+
+        def one_of(count: str, *keys: str) -> Column:
+            return F.pmod(F.xxhash64(F.lit(count), *keys), count)
+
+        def all_of(count: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+        def search_if_filled(block: pa.Table, asked: pa.Table) -> pa.Table:
+            return search(block, asked) if len(block) and len(asked) else schema.empty_table()
+
+        rows = (
+            self._rows.select(*columns, *_CELL)
+            .join(parts, _CELL)
+            .withColumn("row_part", one_of("row_parts", "vec_id"))
+            .withColumn("query_part", all_of("query_parts"))
+        )
+        queries = (
+            routed.join(parts, _CELL)
+            .withColumn("row_part", all_of("row_parts") if everywhere else one_of("row_parts", "code"))
+            .withColumn("query_part", one_of("query_parts", *routed.columns))
+        )
+        # Both sides stem in part from one table; naming the columns anew keeps theirs apart.
+        rows, queries = (
+            side.toDF(*side.columns).groupBy(*_CELL, "row_part", "query_part")
+            for side in (rows, queries)
+        )
+        return rows.cogroup(queries).applyInArrow(search_if_filled, from_arrow_schema(schema))
+
+    def _parts_of(self, routed: DataFrame, name: str) -> DataFrame:
+        parts = F.ceil(F.count("*") / self._block_rows).alias(name)
+        return checkpoint(routed.groupBy(_CELL).agg(parts))
+
+
+def _numbers(values: np.ndarray) -> Column:
+    """A constant array that is a single value in the plan, however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -122,15 +211,28 @@ def _calibrated_slack(sample: np.ndarray, codes: np.ndarray, k: int, recall: flo
     return max(int(np.quantile(needed, recall, method="higher")), 0)
 
 
-def _search_block(block: pa.Table, asked: pa.Table, coder: Coder, k: int, slack: int) -> pa.Table:
+def _codes(rows: pa.Table) -> np.ndarray:
+    return rows["code"].to_numpy().view(np.uint64)
+
+
+def _radii(block: pa.Table, asked: pa.Table, k: int) -> pa.Table:
+    """Per code, the distance within which the block has k ids beside any one, if it has so many."""
+    block = block.sort_by([("vec_id", "ascending"), ("code", "ascending")])
+    codes = _codes(block)[np.unique(block["vec_id"].to_numpy(), return_index=True)[1]]
+    if len(codes) <= k:
+        return _RADII.empty_table()
+    within = (np.bincount(np.bitwise_count(codes ^ code)).cumsum() for code in _codes(asked))
+    return pa.table([asked["code"], [counts.searchsorted(k + 1) for counts in within]], schema=_RADII)
+
+
+def _search(block: pa.Table, asked: pa.Table, k: int) -> pa.Table:
     block = block.sort_by("vec_id")
-    ids, vectors, queries = block["vec_id"].to_numpy(), _matrix(block), _matrix(asked)
-    index = MultiIndex(coder.encode(vectors))
-    # Among so many rows there are k ids beside the query's own.
-    enough = k + 1 + len(ids) - len(np.unique(ids))
+    ids, vectors = block["vec_id"].to_numpy(), _matrix(block)
+    index = SubstringTable(_codes(block), block["table"][0].as_py())
+    query_ids, radii = asked["vec_id"].to_numpy(), asked["radius"].to_pylist()
     found = []
-    for query_id, query, code in zip(asked["vec_id"].to_numpy(), queries, coder.encode(queries)):
-        rows = index.around(code, enough, slack)
+    for query_id, query, code, radius in zip(query_ids, _matrix(asked), _codes(asked), radii):
+        rows = index.within(code, radius)
         rows = rows[ids[rows] != query_id]
         candidates, firsts = np.unique(ids[rows], return_index=True)
         scores = np.minimum.reduceat(_distances(vectors[rows], query), firsts)

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from bureaumill.llm.binary_codes import Coder, MultiIndex
-from bureaumill.llm.neighbours import nearest_neighbours
+from bureaumill.llm.binary_codes import SUBSTRINGS, Coder, SubstringTable
+from bureaumill.llm.neighbours import CellIndex, nearest_neighbours
 from bureaumill.llm.queries import embedding_neighbours
 from bureaumill.operators.frames import small_frame
 from tests.llm.corpus import table_rows, with_clashing_columns
@@ -31,11 +32,26 @@ def recall(found, vectors: np.ndarray, queries: range) -> float:
 @pytest.mark.parametrize("count, slack", [(1, 0), (5, 0), (5, 3), (40, 9), (3000, 64)])
 def test_probing_finds_every_code_within_the_radius(count, slack):
     codes = np.random.default_rng(0).integers(0, 2**64, 3000, dtype=np.uint64)
-    index = MultiIndex(codes)
+    tables = [SubstringTable(codes, table) for table in range(SUBSTRINGS)]
     for code in codes[:10] ^ np.uint64(0b1011):
         distances = np.bitwise_count(codes ^ code)
-        within = np.flatnonzero(distances <= np.sort(distances)[count - 1] + slack)
-        assert index.around(code, count, slack).tolist() == within.tolist()
+        radius = int(np.sort(distances)[count - 1]) + slack
+        found = np.concatenate([table.within(code, radius) for table in tables])
+        assert sorted(found) == np.flatnonzero(distances <= radius).tolist()
+
+
+@pytest.mark.parametrize("radius, n_cells", [(0, 1), (3, 4), (6, 34), (9, 134)])
+def test_a_query_goes_only_to_cells_that_it_probes_and_misses_no_code(spark, radius, n_cells):
+    random = np.random.default_rng(0)
+    bits = np.uint64(1) << np.argsort(random.random((500, 64)))[:, :radius].astype(np.uint64)
+    near = bits.sum(axis=1).view(np.int64) ^ -12345
+    rows = small_frame(spark, enumerate(near.tolist()), "vec_id long, code long")
+    # Each of the four tables has 1024 cells.
+    index = CellIndex(rows, 1 << 20, 1 << 10)
+    probed = index.routed(small_frame(spark, [(-12345,)], "code long"), F.lit(radius))
+    assert probed.count() == n_cells
+    met = index.routed(rows, F.lit(SUBSTRINGS - 1)).join(probed, ["table", "cell"], "semi")
+    assert met.select("vec_id").distinct().count() == len(near)
 
 
 def test_learned_rotation_loses_less_than_a_random_one():
@@ -66,13 +82,20 @@ def test_ties_go_to_the_smaller_id_in_every_block(spark):
 
 
 def test_unusable_and_repeated_rows(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [4.0, 4.0]), (1, [4.0, 4.0]), (2, [1.0, 2.0])]
     table = embeddings(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     found = nearest_neighbours(table, table.where("vec_id NOT IN (1, 2)"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 2.0), (0, 2, 1, 5.0)]
 
 
+def test_vectors_of_all_lengths_are_searched(spark):
+    table = embeddings(spark, [(0, [1.0, 0.0]), (1, [1.0, 3.0]), (2, [1.0, 0.0, 4.0]), (3, [2.0])])
+    found = nearest_neighbours(table, table.where("vec_id IN (0, 2)"), k=2)
+    expected = [(0, 1, 3, 1.0), (0, 2, 1, 3.0), (2, 1, 0, 4.0), (2, 2, 3, 17**0.5)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     assert nearest_neighbours(embeddings(spark, rows), embeddings(spark, rows)).collect() == []
