@@ -10,8 +10,9 @@ The same holds for every prefix of the piece, so the search reaches each positio
 Pieces and tokens are bytes spelled as Latin-1 text, since the automaton matches only text.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
-from functools import cache, lru_cache, partial
+from functools import cache, partial
 from itertools import pairwise
 from math import inf
 
@@ -20,7 +21,7 @@ import ahocorasick
 # A moment in the merging of a token: the rank of the next merge, and the first and last part.
 Stage = tuple[float, str, str]
 
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 20
 
 
 class BacktrackingEncoder:
@@ -29,13 +30,18 @@ class BacktrackingEncoder:
     def __init__(self, ranks: Mapping[str, int]):
         self._ranks = ranks
         self._stages = cache(partial(merge_stages, ranks=ranks))
-        self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
-        self._shorter = {token: self._longest_prefix(token) for token in ranks}
-        # The automaton finds the tokens that end at a position. Read backwards, they start there.
-        self._automaton = ahocorasick.Automaton()
-        for token in ranks:
-            self._automaton.add_word(token[::-1], token)
-        self._automaton.make_automaton()
+        self._followers: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs = 0
+        self._max_size = max(map(len, ranks))
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        # For each state of the automaton, the longest token on the way to it.
+        self._longest = {"": ""}
+        for token in sorted(ranks):
+            self._automaton.add_word(token)
+            for size in range(1, len(token)):
+                self._longest.setdefault(token[:size], self._longest[token[: size - 1]])
+            self._longest[token] = token
+        self._shorter = {token: self._longest[token[:-1]] for token in ranks}
 
     def split(self, piece: str) -> list[str]:
         """The tokens that merging by rank gives, the leftmost first among equal ranks.
@@ -44,29 +50,32 @@ class BacktrackingEncoder:
         """
         if piece in self._ranks:
             return [piece]
-        size = len(piece)
-        longest = [""] * (size + 1)
-        for from_end, token in self._automaton.iter(piece[::-1]):
-            start = size - 1 - from_end
-            if len(token) > len(longest[start]):
-                longest[start] = token
-
         # The empty token stands before the first, and after the shortest at each position.
-        tokens, position, token = [""], 0, longest[0]
+        tokens, position, size = [""], 0, len(piece)
         while position < size:
-            if not token:
-                position -= len(tokens[-1])
-                token = self._shorter[tokens.pop()]
-            elif self.may_follow(tokens[-1], token):
-                tokens.append(token)
-                position += len(token)
-                token = longest[position]
-            else:
+            ahead = piece[position : position + self._max_size]
+            token = self._longest[ahead[: self._automaton.longest_prefix(ahead)]]
+            while not (token and self.may_follow(tokens[-1], token)):
+                if not token:
+                    token = tokens.pop()
+                    position -= len(token)
                 token = self._shorter[token]
+            tokens.append(token)
+            position += len(token)
         return tokens[1:]
 
-    def _may_follow(self, left: str, right: str) -> bool:
-        """Replay the merges of both tokens by rank, and see if one across the border comes first."""
+    def may_follow(self, left: str, right: str) -> bool:
+        """Whether two tokens are compatible. A bounded number of answers is remembered."""
+        answer = self._followers[left].get(right)
+        if answer is None:
+            self._pairs += 1
+            if self._pairs % _REMEMBERED_PAIRS == 0:
+                self._followers.clear()
+            answer = self._followers[left][right] = self._replay(left, right)
+        return answer
+
+    def _replay(self, left: str, right: str) -> bool:
+        """Go through both tokens' merges by rank, and see if one across the border comes first."""
         right_stages = self._stages(right)
         is_reachable = right_stages[-1][1] == right
         if not (left and is_reachable):

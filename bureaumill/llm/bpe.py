@@ -5,8 +5,8 @@ stores them. Neither direction shuffles. The vocabulary is all that a task needs
 """
 
 import base64
-from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from bureaumill.llm.words import offsets_of, ranges, text_chunks
 Ranks = dict[bytes, int]
 
 # Only short pieces are remembered, so that their number bounds the memory.
-_REMEMBERED_PIECES = 1 << 18
+_REMEMBERED_PIECES = 1 << 19
 _SHORT_PIECE = 64
 # The pieces of a longer text are taken one by one, not listed.
 _LISTED_CHARS = 1 << 20
@@ -45,11 +45,11 @@ def encode_texts(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTER
 
     There are no special tokens; their spellings are ordinary text. A null or empty text has no ids.
     A text of any length is encoded whole, in time and memory proportional to it. Among merges of
-    equal rank the leftmost comes first. Only the text is read, so repeated rows get equal ids, other
-    columns stay unless they have one of the two names, and no rows give no rows.
+    equal rank the leftmost comes first. Only the text is read, so repeated rows get equal ids,
+    other columns stay unless they have one of the two names, and no rows give no rows.
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
-        raise RequestError(f"the vocabulary lacks {len(missing)} single bytes, such as {missing[0]}")
+        raise RequestError(f"the vocabulary lacks single bytes, such as {missing[0]}")
     bound_batches(documents.sparkSession)
     encoder = once_per_worker(documents.sparkSession, partial(_TextEncoder, ranks, pattern))
 
@@ -79,34 +79,39 @@ def decode_ids(rows: DataFrame, ranks: Ranks) -> DataFrame:
     return rows.withColumn("decoded", F.when(F.isnotnull("token_ids"), decoded))
 
 
-class _TextEncoder:
-    def __init__(self, ranks: Ranks, pattern: str):
+class _PieceIds(dict):
+    """The packed ids of any piece. Those of short ones are remembered."""
+
+    def __init__(self, ranks: Ranks):
         spelled = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._split = BacktrackingEncoder(spelled).split
-        self._id_of = {
-            token: rank.to_bytes(ID_TYPE.itemsize, "little") for token, rank in spelled.items()
-        }.__getitem__
+        packed = (rank.to_bytes(ID_TYPE.itemsize, "little") for rank in spelled.values())
+        self._id_of = dict(zip(spelled, packed)).get
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = b"".join(map(self._id_of, self._split(piece.encode().decode("latin-1"))))
+        if len(self) == _REMEMBERED_PIECES:
+            self.clear()
+        if len(piece) <= _SHORT_PIECE:
+            self[piece] = ids
+        return ids
+
+
+class _TextEncoder:
+    def __init__(self, ranks: Ranks, pattern: str):
         self._pattern = regex.compile(pattern)
-        self._remembered = lru_cache(_REMEMBERED_PIECES)(self._piece_ids)
+        self._ids = _PieceIds(ranks)
 
     def ids(self, text: str) -> bytes:
         """The packed ids of a text."""
-        if len(text) > _LISTED_CHARS or self._pattern.groups:
-            return self._one_by_one(match[0] for match in self._pattern.finditer(text))
-        pieces = self._pattern.findall(text, concurrent=False)
-        if max(map(len, pieces), default=0) > _SHORT_PIECE:
-            return self._one_by_one(pieces)
-        return b"".join(map(self._remembered, pieces))
-
-    def _one_by_one(self, pieces: Iterable[str]) -> bytes:
+        if len(text) <= _LISTED_CHARS and not self._pattern.groups:
+            pieces = self._pattern.findall(text, concurrent=False)
+            return b"".join(map(self._ids.__getitem__, pieces))
         ids = bytearray()
-        for piece in pieces:
-            ids += self._piece_ids(piece) if len(piece) > _SHORT_PIECE else self._remembered(piece)
+        for match in self._pattern.finditer(text):
+            ids += self._ids[match[0]]
         return bytes(ids)
 
-    def _piece_ids(self, piece: str) -> bytes:
-        return b"".join(map(self._id_of, self._split(piece.encode().decode("latin-1"))))
-
 
 class _Decoder:
     def __init__(self, ranks: Ranks):

@@ -3,6 +3,7 @@ import random
 import sys
 import unicodedata
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -32,7 +33,7 @@ def library(ranks, pattern=SPLIT_PATTERN):
 
 
 def merged(piece: str, ranks: dict[str, int]) -> list[str]:
-    """The definition: merge the pair of the lowest rank, the leftmost of equals, until none is left."""
+    """The definition: merge the pair of the lowest rank, leftmost first, until none is left."""
     parts = [piece] if piece in ranks else list(piece)
     while pairs := [
         (ranks[first + second], place)
@@ -75,9 +76,10 @@ def test_ties_merge_from_the_left_and_the_longest_match_can_be_wrong():
 
 def test_steps_grow_in_proportion_to_the_piece(ranks):
     def steps(size: int) -> int:
-        encoder.may_follow.cache_clear()
-        encoder.split("".join(random.Random(0).choices(["ther", "e", "....", "ing", "a"], k=size)))
-        return sum(encoder.may_follow.cache_info()[:2])
+        piece = "".join(random.Random(0).choices(["ther", "e", "....", "ing", "a"], k=size))
+        with patch.object(encoder, "may_follow", wraps=encoder.may_follow) as may_follow:
+            encoder.split(piece)
+        return may_follow.call_count
 
     encoder = BacktrackingEncoder({token.decode("latin-1"): rank for token, rank in ranks.items()})
     assert steps(100_000) < 110 * steps(1_000)
