@@ -60,8 +60,8 @@ def propose_layouts(
     share of segments in which the field isn't blank, and ``type_share`` is the share of those
     values that have the proposed type. A code without any field has one row of nulls for these.
 
-    No code or field is left out for being rare. ``framed_share`` of a code's segments fill lines, and
-    ``unclaimed_share`` of the reports that mention it have it outside all known segments.
+    No code or field is left out for being rare. ``framed_share`` of a code's segments fill lines,
+    and ``unclaimed_share`` of the reports that mention it have it outside all known segments.
     ``is_credible`` sums that up, to tell a new layout from the leftovers of damaged segments.
     """
     reports = only_reports(deliveries)

@@ -17,7 +17,12 @@ from bureaumill.layouts.profiles import PROFILE_OPTIONS, get_profile
 from bureaumill.operators.window import MonthWindow
 from bureaumill.plans.backfill import run_backfill
 from bureaumill.plans.compaction import compact_warehouse
-from bureaumill.plans.corrections import ReportTable, SegmentRefresh, apply_corrections
+from bureaumill.plans.corrections import (
+    ReportTable,
+    SegmentRefresh,
+    apply_corrections,
+    apply_deliveries,
+)
 from bureaumill.plans.load import restart_load, run_load
 from bureaumill.plans.progress import own_run_log
 from bureaumill.plans.repair import repair_tables
@@ -153,9 +158,10 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     SegmentRefresh(warehouse).apply(read_table(spark, args.corrections, "report_corrections"))
 
 
-def correct(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Carry corrections into both <target>/reports and the stored typed tables."""
+def upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge, and carry corrected, late and redelivered reports into the typed tables."""
     warehouse = Warehouse(spark, args.target, get_profile("typed", *args.options), args.database)
+    apply_deliveries(warehouse, read_source(spark, args.source, LANDED_SCHEMA))
     apply_corrections(warehouse, read_table(spark, args.corrections, "report_corrections"))
 
 
@@ -211,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         for name in positionals:
             subparser.add_argument(name)
-        if job in (load, restart, backfill, repair, refresh, correct, compact, stream):
+        if job in (load, restart, backfill, repair, refresh, upkeep, compact, stream):
             subparser.add_argument("--database", help="keep the tables current by name in it")
         return subparser
 
@@ -231,7 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--debug", action="store_true", help="parse a few rows and store nothing")
     loading.add_argument("--debug-rows", type=int, help="the number of rows for --debug")
     loading.add_argument("--layouts", type=Path, help="a JSON file of new or changed layouts")
-    loading.add_argument("--buckets", type=int, help="file a new target's rows by report, for joins")
+    loading.add_argument("--buckets", type=int, help="bucket a new target's tables by report")
     loading.add_argument("--run-id", help="a name under which the run can be restarted")
 
     command(restart, "target", "run_id")
@@ -247,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     command(ingest, "export", "target")
     command(merge, "source", "corrections", "target")
     profile_options(command(refresh, "corrections", "target"), "typed")
-    profile_options(command(correct, "corrections", "target"), "typed")
+    profile_options(command(upkeep, "source", "corrections", "target"), "typed")
     purging = command(purge, "target", "applications")
     purging.add_argument("cutoff", type=date.fromisoformat, help="YYYY-MM-DD")
     profile_options(command(compact, "target"), *PROFILE_OPTIONS)

@@ -3,9 +3,9 @@
 The text is the last criterion of report order and a hundred times larger than the others, yet it
 only matters for the few reports whose delivery key repeats. A pass over the key columns marks those
 keys in a bitmap of bounded size, and only marked reports carry their text on. As the bitmap fills
-up, more texts travel needlessly, but no result changes. Before that happens, reports that know their
-place in a file can be marked exactly by that instead. Jobs that turn a report into many rows replace
-even the tied texts by their rank.
+up, more texts travel needlessly, but no result changes. Before that happens, reports that know
+their place in a file can be marked exactly by that instead. Jobs that turn a report into many rows
+replace even the tied texts by their rank.
 """
 
 from collections.abc import Callable, Sequence

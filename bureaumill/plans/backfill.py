@@ -68,7 +68,7 @@ def _load_months(source: str, warehouse: Warehouse, lacking: Mapping[str, list[s
     missing = {name: sorted(delivered.intersection(months)) for name, months in lacking.items()}
 
     def prepare(name: str, rows: DataFrame) -> Entry | None:
-        # Another job may have loaded months since they were chosen, or do so while they are written.
+        # Another job may have loaded months since they were chosen, or do so during the write.
         table = warehouse.table(name)
         basis, months = table.snapshot(missing[name]), _unfinished(table, missing[name])
         if not months:

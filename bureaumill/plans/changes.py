@@ -1,14 +1,16 @@
 """Keeping the typed tables in line with corrections, in whatever order the jobs run.
 
-The *change log* of a target holds the last upsert or delete of every corrected report. It grows in
-numbered batches, and each table records the last batch that it has had as its *version*. Two rules
-follow for every job that writes a typed table:
+The *change log* of a target holds the last upsert or delete of every corrected report, and may hold
+deliveries that came too late for their load. It grows in numbered batches, and each table records
+the last batch that it has had as its *version*. Every job that writes a typed table follows two
+rules:
 
 - It first gives the table the batches that it lacks. A table thus holds the corrected reports of
   its version exactly once, in whichever months they lie, and none that were deleted.
 - It takes no report of the log from its own source, however old or new that source is.
 
-If the table gets a newer version while the job is writing, its rows are refused when it records them.
+If the table gets a newer version while the job is writing, its rows are refused when it records
+them.
 """
 
 from collections.abc import Collection, Sequence
@@ -52,7 +54,7 @@ class ChangeLog:
             upsert_by_id(self.table, known, rows, Step.unique("changes"), batch)
 
     def catch_up(self, names: Collection[str] = ()) -> Snapshot:
-        """Bring the loaded tables and the named ones up to the log, and return the log as it was."""
+        """Bring the loaded tables and the named ones up to the log, and return its state."""
         warehouse, known = self.warehouse, self.table.snapshot()
         if not known.version:
             return known
@@ -110,7 +112,8 @@ def build_current(
             changes = log.table.read_folders(known.folders)
             # The log only ever grows, but few of its ids are in any one load.
             overruled = scratch.stage(changes.select("id").join(deliveries, "id", "semi"))
-            deliveries = KeySet(overruled).without(deliveries.select(*DELIVERY_COLUMNS), F.col("id"))
+            deliveries = deliveries.select(*DELIVERY_COLUMNS)
+            deliveries = KeySet(overruled).without(deliveries, F.col("id"))
             if replacing:
                 deliveries = deliveries.union(replacing.select(changes).select(*DELIVERY_COLUMNS))
         build_tables(deliveries, warehouse, names, with_version, **options)
@@ -131,10 +134,13 @@ def append_tables(
 
 
 def not_yet_applied(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """Drop the changes whose id has already had the same change or a later one."""
+    """Drop the changes whose id has already had the same change or a later one.
+
+    A delivery has no change_id. It follows any other delivery, but never an upsert or delete.
+    """
     seen = applied.select(F.col("id").alias("seen_id"), F.col("change_id").alias("seen_change"))
-    outdated = (F.col("id") == F.col("seen_id")) & (F.col("change_id") <= F.col("seen_change"))
-    return changes.join(seen, outdated, "left_anti")
+    is_no_later = F.isnull("change_id") | (F.col("change_id") <= F.col("seen_change"))
+    return changes.join(seen.dropna(), (F.col("id") == F.col("seen_id")) & is_no_later, "left_anti")
 
 
 def upsert_by_id(

@@ -5,6 +5,8 @@ the last change that they applied to an id, deletes included, so changes may com
 order. Only the months that hold or receive a changed report are rewritten.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,10 +66,13 @@ class ReportTable:
             StructType.fromDDL(INPUT_SCHEMAS["report_corrections"]),
         )
 
-    def take_deliveries(self, deliveries: DataFrame) -> None:
+    def take_deliveries(
+        self, deliveries: DataFrame, before_storing: Callable[[DataFrame], None] | None = None
+    ) -> None:
         """Make the last delivery of each id its row, unless the id has had an upsert or delete.
 
         Deliveries may come again, or in any order. Only those that could win are shuffled.
+        ``before_storing`` is shown the rows that a table which already has some is about to gain.
         """
         step, basis = Step.unique("deliveries"), self.stored.snapshot()
         deliveries = deliveries.select(*_LANDED_COLUMNS)
@@ -82,6 +87,8 @@ class ReportTable:
             winners = last_deliveries(scratch.stage(contested.rows_in(rivals, F.col("id"))))
             held = contested.rows_in(stored, F.col("id")).select(*_LANDED_COLUMNS)
             new = _unchanged(scratch.stage(winners.subtract(held)))
+            if before_storing:
+                before_storing(new)
             upsert_by_id(self.stored, basis, new, step)
 
     def apply(self, corrections: DataFrame) -> None:
@@ -127,11 +134,30 @@ class SegmentRefresh:
         self.log.catch_up()
 
     def with_change_id(self, rows: DataFrame) -> DataFrame:
-        """Add to rows with a ``report_id`` the change_id of the upsert that they stem from, if any."""
+        """Add to rows with a ``report_id`` the change_id of their upsert, if they have one."""
         changes = self.log.table.read().select(F.col("id").alias("report_id"), "change_id")
         return rows.join(changes, "report_id", "left")
 
 
+def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Merge deliveries into a target's report table, and carry on those that no load would bring.
+
+    These are the reports that land after their month was loaded, and those that supersede an
+    earlier delivery of their id. The typed tables must be loaded from the report table.
+    """
+    log, reports = SegmentRefresh(warehouse).log, ReportTable(warehouse.spark, warehouse.target)
+    tables = map(warehouse.table, warehouse.profile.table_names)
+    loaded = {month for table in tables for entry in table.entries() for month in entry.step.months}
+
+    def log_if_too_late(new: DataFrame) -> None:
+        is_late = F.col("file_month").isin(*loaded)
+        superseding = new.where(~is_late).join(reports.stored.read(), "id", "semi")
+        log.add(new.where(is_late).unionByName(superseding).drop("file_month"))
+
+    reports.take_deliveries(deliveries, log_if_too_late)
+    log.catch_up()
+
+
 def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Carry corrections into both the report table and the typed tables of a target."""
     refresh = SegmentRefresh(warehouse)

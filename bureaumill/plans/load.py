@@ -100,7 +100,9 @@ class Load:
         state["delivered_months"] = pin_parts(deliveries, request.window, parts.path)
         if request.mode == REPLACE:
             state["claim"] = Claims(warehouse).stake(run_id, request.tables, months)
-        state["settlements"] = {name: _settlements(warehouse.table(name)) for name in request.tables}
+        state["settlements"] = {
+            name: _settlements(warehouse.table(name)) for name in request.tables
+        }
         runs.create_text(_run_file(run_id), json.dumps(wanted | state))
         load = cls(spark, target, run_id)
         if not source.startswith(CATALOG_PREFIX):

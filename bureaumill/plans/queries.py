@@ -247,15 +247,16 @@ def refresh_corrected_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all reports, then refresh the corrected ones; per table and month, all and new rows."""
     refresh = SegmentRefresh(_load_all_reports(spark, data_dir))
     refresh.apply(read_input(spark, data_dir, "report_corrections"))
+    rows = stored_rows(refresh.warehouse, TYPED.table_names, summaries.report_id)
     return (
-        refresh.with_change_id(stored_rows(refresh.warehouse, TYPED.table_names, summaries.report_id))
+        refresh.with_change_id(rows)
         .groupBy("table_name", "file_month")
         .agg(n_rows(), F.count("change_id").alias("n_corrected"))
     )
 
 
 def warehouse_upkeep_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load single reports, stop, correct, restart and load on; per table and month, what is stored."""
+    """Load single reports, stop, correct, restart and load on; per table and month, its rows."""
     target, (year, month) = new_folder(spark, "upkeep"), MONTHLY_RUN
     reports = ReportTable(spark, target)
     reports.take_deliveries(read_deliveries(spark, data_dir))
@@ -282,21 +283,19 @@ def warehouse_upkeep_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("value_sum").alias("value_sum"),
         )
     )
-    return for_every_table(summary, TYPED.table_names, HISTORY_WINDOW.months).select(summary.columns)
+    every_month = for_every_table(summary, TYPED.table_names, HISTORY_WINDOW.months)
+    return every_month.select(summary.columns)
 
 
 def competing_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two loads replace the same month; which is refused, and whose rows each month has in the end."""
+    """Two loads replace the same month; which is refused, and whose rows each month keeps."""
     source, target = input_path(data_dir), new_folder(spark, "competing")
     year, month = MONTHLY_RUN
     windows = {"earlier": MonthWindow.of(year, 1, year, month), "later": MONTHLY_WINDOW}
-    loads = [
-        Load.create(
-            spark, source, target, LoadRequest.of(TYPED, window, RELOADED_TABLES, mode=REPLACE), name
-        )
-        for name, window in windows.items()
-    ]
-    refused = []
+    loads, refused = [], []
+    for run_id, window in windows.items():
+        request = LoadRequest.of(TYPED, window, RELOADED_TABLES, mode=REPLACE)
+        loads.append(Load.create(spark, source, target, request, run_id))
     for load in loads:
         try:
             load.run()
@@ -307,8 +306,8 @@ def competing_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rows_of(load: Load, name: str) -> DataFrame:
         labels = {"run_id": load.run_id, "was_refused": load.run_id in refused, "table_name": name}
-        rows = load.warehouse.table(name).read(run_id=load.run_id)
-        return rows.select(*(F.lit(value).alias(key) for key, value in labels.items()), "file_month")
+        columns = (F.lit(value).alias(column) for column, value in labels.items())
+        return load.warehouse.table(name).read(run_id=load.run_id).select(*columns, "file_month")
 
     rows = union_all(rows_of(load, name) for load in loads for name in load.request.tables)
     return rows.groupBy(rows.columns).agg(n_rows())
@@ -342,7 +341,7 @@ def layout_change_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all raw tables and purge old reports; per table and month, the rows removed and kept."""
+    """Store all raw tables and purge old reports; per table and month, rows gone and kept."""
     warehouse, key = Warehouse(spark, new_folder(spark, "purge"), RAW), ["table_name", "file_month"]
     append_tables(read_deliveries(spark, data_dir), warehouse, RAW.table_names, ALL_REPORTS)
     before = checkpoint(stored_rows(warehouse, RAW.table_names).groupBy(key).agg(n_rows()))

@@ -16,7 +16,7 @@ from bureaumill.operators.match_flags import split_flag_list
 from bureaumill.operators.reports import PARTNER
 from bureaumill.plans.summaries import match_flag, stored_rows
 from bureaumill.sources.scratch import Scratch, scratch_space
-from bureaumill.sources.stored_table import Step
+from bureaumill.sources.stored_table import Step, StoredTable
 from bureaumill.sources.warehouse import Warehouse
 
 
@@ -29,8 +29,9 @@ def purge_reports(
     partner always expires. A header's segments are those that its flag lists name, so other rows of
     the same id and date stay. Only the months of a table that lose a row are written again.
 
-    The headers go last, so repeating a stopped purge still finds their segments. Returns the folders
-    that no table uses any more. They may hold removed rows; delete them while no job is writing.
+    The headers go last, so repeating a stopped purge still finds their segments. Returns the
+    folders that no table uses any more. They may hold removed rows; delete them while no job is
+    writing.
     """
     warehouse, step = Warehouse(spark, target, RAW), Step.unique("purge")
     table = warehouse.table(HEADER)
@@ -52,13 +53,14 @@ def purge_reports(
             kept = inactive.without(stored, F.when(is_old, F.col(PARTNER)))
             table.record(table.prepare(kept, step, replaced, basis))
 
-    unused = in_parallel(spark, lambda name: warehouse.table(name).unused_folders(), RAW.table_names)
+    unused = in_parallel(spark, StoredTable.unused_folders, map(warehouse.table, RAW.table_names))
     return [folder for folders in unused for folder in folders]
 
 
 def _flag_lists() -> Column:
     lists = F.array(*(f"{name}_flag" for name in RAW.tables))
-    return F.map_filter(F.map_from_arrays(F.lit([*RAW.tables]), lists), lambda _, flags: flags != "")
+    by_table = F.map_from_arrays(F.lit([*RAW.tables]), lists)
+    return F.map_filter(by_table, lambda _, flags: flags != "")
 
 
 def _remove_segments(
@@ -80,6 +82,7 @@ def _remove_segments(
         table = warehouse.table(name)
         basis = table.snapshot(months)
         own = KeySet(flags.where(F.col("table_name") == name).select("match_flag"))
-        table.rewrite(basis, own.without(table.read_folders(basis.folders), F.col("match_flag")), step)
+        kept = own.without(table.read_folders(basis.folders), F.col("match_flag"))
+        table.rewrite(basis, kept, step)
 
     in_parallel(warehouse.spark, lambda row: rewrite(*row), affected.collect())

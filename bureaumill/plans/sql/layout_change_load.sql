@@ -15,7 +15,8 @@ WITH gaps AS (
         file_date >= if(is_phone, DATE '2024-02-15', DATE '2024-06-01') AS is_new
     FROM located JOIN reports USING (report_no)
 )
-SELECT id AS bus_ptnr, file_date, segment_code, order_in_segment, if(is_new, 2, 1) AS layout_version,
+SELECT id AS bus_ptnr, file_date, segment_code, order_in_segment,
+    if(is_new, 2, 1) AS layout_version,
     hit[7:10] || hit[4:5] AS date_reported,
     CASE WHEN is_phone THEN hit[12:14] END AS telephone_area_code,
     CASE WHEN is_phone THEN hit[16:23] END AS telephone_number,

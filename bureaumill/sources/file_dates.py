@@ -33,7 +33,7 @@ class FileDates:
         self._table = StoredTable(spark, f"{target}/source_files", schema, partition_by="source")
 
     def files(self) -> DataFrame:
-        """Each present file's ``path``, rows, first and last date, and months. Opens only new ones."""
+        """Each file's ``path``, rows, first and last date, and months. Opens only new ones."""
         listing = self.spark.read.format("binaryFile").load(self.source)
         listed = listing.select("path", file_identity(listing).alias("part"))
         listed = listed.coalesce(self.spark.sparkContext.defaultParallelism)
@@ -69,7 +69,8 @@ class FileDates:
 def read_months(spark: SparkSession, source: str, target: str, months: Sequence[str]) -> DataFrame:
     """A source without the files that have no row in the months. Other rows may still be among it.
 
-    Catalog tables and sources with month folders skip files by themselves, and are read as they are.
+    Catalog tables and sources with month folders skip files by themselves, and are read as they
+    are.
     """
     deliveries = read_source(spark, source)
     has_own_index = source.startswith(CATALOG_PREFIX) or "file_month" in deliveries.columns

@@ -44,7 +44,7 @@ class NamedTable:
         self._columns = [name for name in self._types if with_month or name != table.partition_by]
 
     def declare(self) -> dict[str, str]:
-        """Create the table if it is new, and return its properties. Refuses that of another owner."""
+        """Create the table if it is new, and return its properties. Refuses another target's."""
         table, owner = self._table, _digest(self._table.data_uri)
         if not self._spark.catalog.tableExists(self._parts):
             location = table.data_uri.replace("\\", "\\\\").replace("'", "\\'")

@@ -177,7 +177,8 @@ class StoredTable:
         meanwhile.
         """
         history = self._history()
-        if not history.names or self._root.exists(name := f"{FOLDS}/{numbered(len(history.names))}"):
+        name = f"{FOLDS}/{numbered(len(history.names))}"
+        if not history.names or self._root.exists(name):
             return
         current = set(history.folders())
         newest = max(history.entries, key=lambda entry: entry.version or 0)
@@ -190,6 +191,7 @@ class StoredTable:
             or entry is newest
         ]
         self._root.create_text(name, json.dumps({"steps": history.steps, "entries": kept}))
+        self._known = None
 
     def is_started(self) -> bool:
         """Whether any step has been recorded, even if without rows."""
@@ -247,7 +249,7 @@ class StoredTable:
         self.record(self.prepare(rows, step, folders))
 
     def rewrite(self, basis: Snapshot, rows: DataFrame, step: Step) -> None:
-        """Put rows in the place of a snapshot's, provided that its partitions are still the same."""
+        """Put rows in the place of a snapshot's, if its partitions are still the same."""
         self.record(self.prepare(rows, step, basis.folders, basis))
 
     def prepare(

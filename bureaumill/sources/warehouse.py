@@ -48,7 +48,7 @@ class Warehouse:
 
         namings = self._namings()
         for naming in set(self._settings.namings()) - set(namings):
-            _log.warning("this catalog has no database %s, so its names stay behind", naming.database)
+            _log.warning("there is no database %s here, so its names stay behind", naming.database)
         self._publish(namings)
         if database and (naming := Naming(database, f"{profile.name}_")) not in namings:
             self._add_naming(naming)
@@ -66,7 +66,7 @@ class Warehouse:
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
-        """A table's current rows; by its name if it has one, as only then Spark uses its buckets."""
+        """A table's current rows; by name if it has one, which lets Spark use its buckets."""
         if namings := self._namings():
             return self.spark.table(namings[0].of(self.profile, name)).drop("file_month")
         return self.table(name).read().drop("file_month")
@@ -82,11 +82,11 @@ class Warehouse:
     def create_views(
         self, database: str | None = None, prefix: str | None = None, numbered: bool = False
     ) -> None:
-        """Make the tables available to SQL with their ``file_month``, by which readers skip folders.
+        """Make the tables available to SQL with the ``file_month`` by which readers skip files.
 
         With a ``database``, the names are kept current from now on. Without, they are temporary and
-        keep to the rows of this moment. They are ``<profile>_<table>`` unless a ``prefix`` is given;
-        ``numbered`` gives names like ``<prefix>segment_1_2_3_address``.
+        keep to the rows of this moment. They are ``<profile>_<table>`` unless a ``prefix`` is
+        given; ``numbered`` gives names like ``<prefix>segment_1_2_3_address``.
         """
         require_database(self.spark, database)
         prefix = f"{self.profile.name}_" if prefix is None else prefix

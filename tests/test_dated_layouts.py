@@ -61,10 +61,8 @@ def test_a_built_in_layout_can_move_and_gain_fields(spark):
         for day in (14, 15)
     ]
     scores = parse_table(deliveries_frame(spark, rows), profile, "bureau_score")
-    assert sorted(scores.select("bus_ptnr", "product_score", "model", "layout_version").collect()) == [
-        ("new 15", 700, "NEW", 2),
-        ("old 14", 700, None, None),
-    ]
+    listed = scores.select("bus_ptnr", "product_score", "model", "layout_version").collect()
+    assert sorted(listed) == [("new 15", 700, "NEW", 2), ("old 14", 700, None, None)]
 
 
 def test_a_kind_of_segment_does_not_exist_before_its_first_date(spark):

@@ -116,11 +116,12 @@ def with_small_bitmaps(spark):
 
 
 def write_files(folder: Path, crowd: int = 0) -> str:
-    """Three files of 3000 reports. The first 50 ids are in all, with texts in reverse file order."""
+    """Three files of 3000 reports. The first 50 ids are in all, with texts in falling order."""
     for file in range(3):
         tied = [delivery(f"{n}", header(f"N{9 - file}") + address(f"{file}")) for n in range(50)]
         single = [delivery(f"{file}-{n}", "FULL " + address()) for n in range(2950)]
-        write_rows(folder / f"file {file}%.parquet", "raw_reports", single + tied + tied[:1] * crowd)
+        rows = single + tied + tied[:1] * crowd
+        write_rows(folder / f"file {file}%.parquet", "raw_reports", rows)
     return str(folder)
 
 

@@ -1,6 +1,7 @@
 """Loads, restarts, corrections and replacements that meet in any order."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -86,7 +87,7 @@ def test_a_month_that_is_appended_after_its_correction_holds_the_report_once(job
 
 
 @pytest.mark.parametrize("max_keys", [0, 1000], ids=["bitmap", "broadcast"])
-def test_corrections_may_come_before_any_load_of_the_uncorrected_source(jobs, monkeypatch, max_keys):
+def test_corrections_may_precede_a_load_of_the_uncorrected_source(jobs, monkeypatch, max_keys):
     monkeypatch.setattr("bureaumill.operators.key_sets.MAX_BROADCAST_ROWS", max_keys)
     jobs.refresh()
     jobs.load()
@@ -155,12 +156,9 @@ def test_a_first_load_takes_in_the_refresh_that_ran_meanwhile(jobs):
 
 def test_of_two_loads_that_replace_one_month_the_earlier_is_refused(jobs, tmp_path):
     newer = write_rows(tmp_path / "newer.parquet", "raw_reports", [delivery("newer", report(9))])
-    later = Jobs(jobs.spark, newer, jobs.target)
+    later = partial(Jobs(jobs.spark, newer, jobs.target).load, 2, 2, mode="replace", run_id="fast")
     jobs.load()
-    with (
-        interrupted_by("typed_trade_check", lambda: later.load(2, 2, mode="replace", run_id="fast")),
-        pytest.raises(ConflictError, match="fast"),
-    ):
+    with interrupted_by("typed_trade_check", later), pytest.raises(ConflictError, match="fast"):
         jobs.load(mode="replace", run_id="slow")
     restart_load(jobs.spark, jobs.target, "slow")
     assert jobs.stored() == [("fixed", 4), ("later", 5), ("newer", 9)]
@@ -185,6 +183,28 @@ def test_a_target_that_splits_does_so_for_later_loads_and_corrections(jobs):
     ]
 
 
+def test_upkeep_carries_late_and_redelivered_reports_into_loaded_months(jobs, tmp_path, target):
+    def upkeep(name: str, deliveries, changes) -> None:
+        landed = write_rows(tmp_path / f"{name}.parquet", "raw_reports", deliveries)
+        changed = write_rows(tmp_path / f"{name}-changes.parquet", "report_corrections", changes)
+        main(["upkeep", landed, changed, target])
+
+    jobs.source = f"{target}/reports"
+    upkeep("first", DELIVERIES, CHANGES[:1])
+    jobs.load(2, 2)
+    since = [
+        delivery("late", report(8)),
+        delivery("on time", report(9), "2024-03-02"),
+        delivery("kept", report(10), "2024-03-02", loaded_at="2024-03-02"),
+        delivery("moved", report(11), loaded_at="2024-03-02"),
+        delivery("gone", report(12), loaded_at="2024-03-02"),
+    ]
+    upkeep("second", DELIVERIES + since, CHANGES)
+    jobs.load(3, 3)
+    assert dict(jobs.stored()) == dict(CURRENT) | {"late": 8, "on time": 9, "kept": 10}
+    assert len(jobs.stored()) == 6
+
+
 def test_split_merge_and_load_follow_one_another(spark, jobs, tmp_path, target):
     landed = [
         delivery("a", report(1) + report(2, "THEIRS"), loaded_at="2024-03-02"),
