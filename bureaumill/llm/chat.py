@@ -68,7 +68,8 @@ def rotate_perspectives(
 
     Turns are ordered by number, nulls first; ties by speaker and text. A repeated row counts once.
     A null text is empty, a null speaker is ``unknown``, and rows without a ``conv_id`` form one
-    conversation. Other columns are ignored, and no participants give no rows.
+    conversation. A message of any length is rendered whole. Other columns are ignored, and no
+    participants give no rows.
     """
     if max_turns is not None and max_turns < 1:
         raise ValueError("max_turns must be positive")

@@ -64,7 +64,8 @@ def find_contamination(
 
     A null text has no words, and an item without words no window. An item without an id causes hits
     but isn't listed. Repeated documents get equal results, and repeated items count once. A null
-    ``doc_id`` is an id like any other. Other columns are ignored.
+    ``doc_id`` is an id like any other. A text of any length is searched whole. Other columns are
+    ignored, no documents give no rows, and an empty benchmark contaminates none.
     """
     with scratch_space(documents.sparkSession) as scratch:
         item_windows = scratch.stage(_item_windows(benchmark, overlap.window_words))

@@ -48,9 +48,9 @@ def mine_hard_negatives(
     ``percent`` of its own, ends included; a negative score has no such band.
 
     A row takes no part if its id, label or vector is null, or a component is null or not finite.
-    A shorter vector is filled up with zeros. Of rows with one id, only the least by label as text and
-    then by components counts. No rows give no triples. Vectors so long that their scores might not
-    fit 64 bits fail the job.
+    A shorter vector is filled up with zeros. Of rows with one id, only the least by label as text
+    and then by components counts. No rows give no triples. Vectors so long that their scores might
+    not fit 64 bits fail the job.
     """
     if min(positives, negatives, scale, block_rows) < 1 or not 0 <= percent[0] < percent[1]:
         raise ValueError("numbers must be positive, and percent a rising pair from 0 on")

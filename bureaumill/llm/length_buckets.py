@@ -1,11 +1,11 @@
 """Exact search for large inner products, pruned by length and by single coordinates.
 
 This is the COORD method of Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries
-in a Matrix Product", 2015. Vectors are put into buckets of similar length. To reach a score, a vector
-of a bucket must lie within some angle of the anchor. That bounds each coordinate of its direction,
-most tightly where the anchor's own is large, and the vectors within those bounds are one stretch of
-the coordinate's sorted list. Only vectors that are in the stretches of all focus coordinates are
-multiplied out.
+in a Matrix Product", 2015. Vectors are put into buckets of similar length. To reach a score, a
+vector of a bucket must lie within some angle of the anchor. That bounds each coordinate of its
+direction, most tightly where the anchor's own is large, and the vectors within those bounds are one
+stretch of the coordinate's sorted list. Only vectors that are in the stretches of all focus
+coordinates are multiplied out.
 
 All vectors have whole components, so one that isn't zero has a length of at least 1.
 """

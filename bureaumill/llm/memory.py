@@ -1,4 +1,4 @@
-"""Keeping Python workers small. They outlive their tasks, so what one job leaves burdens the next."""
+"""Keeping Python workers small. They outlive a job, so what it leaves burdens the next."""
 
 import ctypes
 import gc

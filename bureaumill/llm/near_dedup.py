@@ -64,7 +64,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     A null text or one without words has no shingles and is linked with nothing. Rows with one id
     are one document with several texts. A row without an id is linked with nothing, has no
-    component and is kept. Other columns are ignored.
+    component and is kept. A text of any length is shingled whole, and a pair exactly at the
+    threshold is linked. Other columns are ignored, and no rows give no rows.
     """
     texts = keyed_texts(documents)
     with scratch_space(documents.sparkSession) as scratch:

@@ -142,9 +142,10 @@ class CellIndex:
             .withColumn("row_part", one_of("row_parts", "vec_id"))
             .withColumn("query_part", all_of("query_parts"))
         )
+        searched_parts = all_of("row_parts") if everywhere else one_of("row_parts", "code")
         queries = (
             routed.join(parts, _CELL)
-            .withColumn("row_part", all_of("row_parts") if everywhere else one_of("row_parts", "code"))
+            .withColumn("row_part", searched_parts)
             .withColumn("query_part", one_of("query_parts", *routed.columns))
         )
         # Both sides stem in part from one table; naming the columns anew keeps theirs apart.
@@ -222,7 +223,8 @@ def _radii(block: pa.Table, asked: pa.Table, k: int) -> pa.Table:
     if len(codes) <= k:
         return _RADII.empty_table()
     within = (np.bincount(np.bitwise_count(codes ^ code)).cumsum() for code in _codes(asked))
-    return pa.table([asked["code"], [counts.searchsorted(k + 1) for counts in within]], schema=_RADII)
+    radii = [counts.searchsorted(k + 1) for counts in within]
+    return pa.table([asked["code"], radii], schema=_RADII)
 
 
 def _search(block: pa.Table, asked: pa.Table, k: int) -> pa.Table:

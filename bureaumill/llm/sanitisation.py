@@ -112,8 +112,9 @@ def _occurrences(
     if wanted.isEmpty():
         texts = texts.limit(0)
     form_hash = F.xxhash64("form").alias("form_hash")
-    forms = texts.select(*keep, F.explode(_forms(F.col("text"), disclosure.stem_chars)).alias("form"))
-    return narrowed_to(forms.select("*", form_hash), wanted.select(form_hash), "form_hash")
+    form = F.explode(_forms(F.col("text"), disclosure.stem_chars)).alias("form")
+    forms = texts.select(*keep, form).select("*", form_hash)
+    return narrowed_to(forms, wanted.select(form_hash), "form_hash")
 
 
 def _discloses(joint_docs: Column, documents: int, alpha: float) -> Column:

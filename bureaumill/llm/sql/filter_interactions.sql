@@ -19,7 +19,8 @@ WITH texts AS (
     FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) AS numbers(step)
     WHERE len(list_distinct([a.letter, b.letter, c.letter, d.letter, e.letter])) = 5
 ), fates AS (
-    SELECT *, coalesce(list_min([n FOR n IN range(1, 6) IF contains(fails, filter_order[n])]), 6) AS exit
+    SELECT *,
+        coalesce(list_min([n FOR n IN range(1, 6) IF contains(fails, filter_order[n])]), 6) AS exit
     FROM (SELECT *, count(*) AS n_documents FROM judged GROUP BY ALL), steps
 ), counted AS (
     SELECT part, filter_order, step,

@@ -199,7 +199,8 @@ def _subword_shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         n_parts = words.counts // _HASHED_WORDS + 1
         skipped = ranges(0 * n_parts, n_parts) * _HASHED_WORDS
         sizes = np.minimum(np.repeat(words.counts, n_parts) - skipped, _HASHED_WORDS)
-        parts = _bucket_counts(words.joined(np.repeat(words.offsets[:-1], n_parts) + skipped, sizes))
+        starts = np.repeat(words.offsets[:-1], n_parts) + skipped
+        parts = _bucket_counts(words.joined(starts, sizes))
         for count in n_parts:
             buckets, counts = map(np.concatenate, zip(*islice(parts, count)))
             if count > 1:

@@ -46,8 +46,9 @@ def count_tokens(documents: DataFrame, pieces: Mapping[str, float]) -> DataFrame
     the word mark. Every task segments its different pre-tokens in a trie and adds up the counts at
     their ends, so nothing is shuffled.
 
-    A null or empty text has zero of each. Only the text is read, so repeated rows get equal
-    results.
+    A null or empty text has zero of each, and a text of any length is counted whole. Of equally
+    probable segmentations, the one with the longer last piece counts. Only the text is read, so
+    repeated rows get equal results, and no rows give no rows.
     """
     segmenter = once_per_worker(documents.sparkSession, partial(_segmenter, pieces))
 

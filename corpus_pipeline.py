@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return rows with the columns that they were given, whatever their names; the last
-ignores all but id and text. Every stage reads texts of any length whole, and gives no rows for none.
+ignores all but id and text. Every stage reads texts of any length whole, and gives no rows for
+none.
 """
 
 from pyspark.sql import DataFrame, SparkSession

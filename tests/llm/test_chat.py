@@ -1,5 +1,6 @@
 """All dialogues here are made up for the tests."""
 
+import random
 import re
 from collections import Counter
 from itertools import compress
@@ -45,6 +46,25 @@ def test_each_participant_becomes_the_assistant(spark, decode):
     assert decode(compress(ana.token_ids, ana.loss_mask)) == "Hi<|im_end|>Bye<|im_end|>"
 
 
+def test_examples_equal_a_plain_rendering(spark):
+    encode = Tokenizer.from_buffer(tokenizer_file("byte_bpe_50k.json")).encode
+    generator = random.Random(0)
+    choices = (range(1, 20), range(6), ["system", "Ana", "Ben", "Cy"], ["", "Hi", " é 😀\n", "a  b"])
+    turns = [tuple(map(generator.choice, choices)) for _ in range(150)]
+    expected = []
+    for conv_id, party in sorted({(turn[0], turn[2]) for turn in turns if turn[2] != "system"}):
+        text, ids, mask = "", [], []
+        for _, _, speaker, said in sorted({turn for turn in turns if turn[0] == conv_id}):
+            role = {party: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
+            text += f"{TURN_START}{role}\n{said}{TURN_END}\n"
+            opening, message = [50257, *encode(f"{role}\n").ids], [*encode(said).ids, 50258]
+            ids += [*opening, *message, *encode("\n").ids]
+            mask += [False] * len(opening) + [speaker == party] * len(message) + [False]
+        expected.append((conv_id, party, text, ids, mask))
+    rows = examples(spark, turns)
+    assert [(r.conv_id, r.perspective, r.text, r.token_ids, r.loss_mask) for r in rows] == expected
+
+
 def test_tokens_give_back_odd_and_very_long_texts(spark, decode):
     texts = [*ODD_TEXTS, "long text " * 50_000]
     turns = [(1, turn, "ab"[turn % 2], text) for turn, text in enumerate(texts)]

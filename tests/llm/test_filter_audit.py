@@ -69,8 +69,9 @@ def applied_in_every_order(rows, labels) -> list[tuple]:
 @pytest.mark.parametrize("shard_bytes", [2_000, 1 << 24])
 def test_the_matrix_counts_every_word_under_one_dictionary(spark, shard_bytes):
     texts = [*ODD_TEXTS, "a A a", *(" ".join(words(n, 5 * n, 300)) for n in range(60))]
+    table = documents(spark, enumerate(texts))
     with scratch_space(spark) as scratch:
-        matrix = TermMatrix(documents(spark, enumerate(texts)), F.col("doc_id"), scratch, shard_bytes)
+        matrix = TermMatrix(table, F.col("doc_id"), scratch, shard_bytes)
         entries, rows = matrix.dictionary().collect(), matrix.rows().orderBy("label").collect()
     terms = {entry.term_id: entry.term for entry in entries}
     assert len(terms) == len(set(terms.values())) == len(entries)

@@ -48,7 +48,7 @@ SHAPES = {
     "even": RANDOM.normal(size=(900, 16)),
     "lengths far apart": RANDOM.normal(size=(2500, 3)) * RANDOM.lognormal(0, 2, (2500, 1)),
     "full of ties and zeros": RANDOM.integers(-2, 3, (1500, 3)) / 256,
-    "a third are one vector": np.where(np.arange(900)[:, None] % 3, RANDOM.normal(size=(900, 5)), 1),
+    "a third alike": np.where(np.arange(900)[:, None] % 3, RANDOM.normal(size=(900, 5)), 1),
     "too large for floats": RANDOM.normal(size=(400, 4)) * 1e6,
 }
 
@@ -98,7 +98,7 @@ def test_both_ends_of_the_band_count(spark):
 def test_unusable_repeated_and_shorter_rows(spark):
     usable = [*labelled(SHAPES["even"][:40]), (40, [], 0), (41, [3.0], 1), (42, [0.5] * 20, 2)]
     broken = [None, [1.0, None], [np.nan], [np.inf, 1.0]]
-    unusable = [(None, [9.0], 0), (50, [9.0], None), *((60 + n, v, 0) for n, v in enumerate(broken))]
+    unusable = [(None, [9.0], 0), (50, [9.0], None), *((n, v, 0) for n, v in enumerate(broken, 60))]
     repeated = [*usable[:9], (0, [9.0] * 16, 3), (1, [99.0], 0)]
     assert mined(spark, [*repeated, *unusable, *usable], block_rows=15) == by_all_pairs(usable)
 

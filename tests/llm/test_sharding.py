@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from bureaumill.llm.queries import shuffled_shards
 from bureaumill.llm.sharding import (
@@ -63,6 +64,33 @@ def test_order_is_random_and_set_by_the_seed(spark):
     assert 45 < ((cells - 80) ** 2 / 80).sum() < 130
 
 
+def test_the_shuffle_equals_its_four_steps_done_on_lists(spark):
+    def draw(seed: int, partition: int, rank: int) -> bytes:
+        seeded = xxhash.xxh64_intdigest(seed.to_bytes(4, "little", signed=True), 42)
+        return xxhash.xxh64_digest((partition << 33 | rank).to_bytes(8, "little"), seeded)
+
+    matrix = communication_matrix([50] * 4, 3, np.random.default_rng(7))
+    received = [[], [], []]
+    for partition, counts in enumerate(matrix):
+        draws = [int.from_bytes(draw(7, partition, rank), signed=True) for rank in range(50)]
+        permuted = np.argsort(draws).tolist()
+        for rank, (row, shard) in enumerate(zip(permuted, np.repeat(range(3), counts))):
+            received[shard].append((draw(~7, partition, rank), 50 * partition + row))
+    expected = [
+        (row, shard, slot)
+        for shard, rows in enumerate(received)
+        for slot, (_, row) in enumerate(sorted(rows))
+    ]
+    sharded = shuffle_into_shards(spark.range(200, numPartitions=4), shards=3, seed=7)
+    assert sorted(sharded.collect()) == sorted(expected)
+
+
+def test_a_null_text_has_the_size_and_checksum_of_an_empty_one(spark, tmp_path):
+    documents(spark, [(1, None), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = shuffled_shards(spark, str(tmp_path)).select("size", "text_crc32").collect()
+    assert rows == [(1, 0), (1, 0)]
+
+
 def test_shards_are_stored_apart(spark, target):
     write_shards(shuffle_into_shards(spark.range(50), shards=3), target)
     sizes = [spark.read.parquet(f"{target}/shard={shard}").count() for shard in range(3)]

@@ -43,6 +43,11 @@ def test_trie_gives_the_best_of_all_segmentations(words):
         assert (score, tokens) == pytest.approx(max(segmentations(f"▁{word}")))
 
 
+def test_a_tie_goes_to_the_longer_last_piece():
+    tied = UnigramVocabulary({"▁": -1.0, "a": -1.0, "b": -2.0, "ab": -3.0})
+    assert tied.segment(["ab"]) == [(2, -4.0)]
+
+
 def test_a_shared_prefix_is_scored_once():
     walked = []
 
