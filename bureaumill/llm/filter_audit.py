@@ -14,7 +14,9 @@ The filters, on whole texts:
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import permutations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ class Limits:
     min_words: int = 200
     min_distinct_percent: int = 50
     max_capital_percent: int = 3
-    unwanted: str = "[#$%&*|]"
+    unwanted_symbols: str = "#$%&*|"
 
 
 def judge_documents(
@@ -41,12 +43,13 @@ def judge_documents(
     limits: Limits = Limits(),
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``part``, ``n_words``, ``n_distinct``, and the letters that it ``fails``.
+    """Per row: ``doc_id``, ``part``, ``n_words``, ``n_distinct``, and the letters it ``fails``.
 
-    A null text is empty, and so fails A and is a copy of other empty texts. A null part is the empty
-    string. Texts of any length are judged whole, and compared by their SHA-256 digests. Repeated
-    rows are separate documents, but rows tied in their id are not copies of each other. A row without
-    an id neither is a copy nor has one. Other columns are ignored, and no rows give no rows.
+    A null text is empty, and so fails A and is a copy of other empty texts. A null part is the
+    empty string. Texts of any length are judged whole, and compared by their SHA-256 digests.
+    Repeated rows are separate documents, but rows tied in their id are not copies of each other. A
+    row without an id neither is a copy nor has one. Other columns are ignored, and no rows give no
+    rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     capitals = F.regexp_count(text, F.lit("[A-Z]")).cast("long")
@@ -54,7 +57,7 @@ def judge_documents(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"),
         (100 * capitals > limits.max_capital_percent * F.length(text).cast("long")).alias("loud"),
-        text.rlike(limits.unwanted).alias("unwanted"),
+        reduce(or_, map(text.contains, limits.unwanted_symbols), F.lit(False)).alias("unwanted"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
     )
     failures = (
@@ -89,7 +92,8 @@ def audit_filter_orders(judged: DataFrame, labels: DataFrame, filters: str = FIL
       its Shapley value.
 
     ``filters`` may be any of the letters. Every part has all its rows, zeros included. A document
-    without a label, or with a null one, is neither good nor toxic; of repeated labels, any 1 counts.
+    without a label, or with a null one, is neither good nor toxic; of repeated labels, any 1
+    counts.
     """
     orders = F.split(F.lit(" ".join(map("".join, permutations(filters)))), " ")
     steps = (

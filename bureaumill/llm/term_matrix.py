@@ -7,7 +7,7 @@ The dictionary is as distributed as the matrix: no task and no broadcast ever ho
 2. Each bucket numbers the words that it gets from all shards, and answers with their ids.
 3. Each shard puts those ids in the place of its own numbers.
 
-There are as many buckets as full shards, so a bucket holds about as many words as a shard has.
+There are about as many buckets as shards, so a bucket gets about as many words as a shard has.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -36,6 +36,7 @@ from bureaumill.sources.scratch import Scratch
 
 SHARD_BYTES = 16 << 20
 
+_USUAL_TEXT_BYTES = 4096
 _NUMBER = np.dtype("<u4")
 # A counted shard has one row per document, with the first two, and one per bucket, with the others.
 _COUNTED = "columns binary, counts binary, bucket long, terms string, shard long"
@@ -70,8 +71,9 @@ class TermMatrix:
     ):
         bound_batches(documents.sparkSession)
         texts = documents.select(label.alias("label"), F.col("text").cast("string"))
-        total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        self._buckets = total_bytes // shard_bytes + 1
+        # Partitions or rows tell the size well enough, and neither needs the texts to be read.
+        full_shards = texts.count() * _USUAL_TEXT_BYTES // shard_bytes
+        self._buckets = max(texts.rdd.getNumPartitions(), full_shards + 1)
         self._label = texts.schema["label"].dataType
         count = partial(_count_shards, shard_bytes=shard_bytes, buckets=self._buckets)
         counted = texts.mapInArrow(count, self._labelled(_COUNTED))
