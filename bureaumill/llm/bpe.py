@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bureaumill.errors import RequestError
 from bureaumill.llm.backtracking import BacktrackingEncoder
 from bureaumill.llm.byte_pairs import SPLIT_PATTERN
-from bureaumill.llm.frames import once_per_worker
+from bureaumill.llm.frames import once_per_worker, with_fields
 from bureaumill.llm.inputs import tokenizer_file
 from bureaumill.llm.memory import bound_batches
 from bureaumill.llm.packed import pack_runs, unpack_runs
@@ -27,8 +27,8 @@ from bureaumill.llm.words import offsets_of, ranges, text_chunks
 # The rank of each token, which is also its id.
 Ranks = dict[bytes, int]
 
-# Only short pieces are remembered, so that their number bounds the memory.
-_REMEMBERED_PIECES = 1 << 19
+# Only short pieces are remembered, so that their number bounds the memory: about 170 MB of words.
+_REMEMBERED_PIECES = 1_300_000
 _SHORT_PIECE = 64
 # The pieces of a longer text are taken one by one, not listed.
 _LISTED_CHARS = 1 << 20
@@ -40,27 +40,35 @@ def read_ranks(name: str = "byte_bpe_multi_50k.tiktoken") -> Ranks:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_texts(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(
+    documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, and_decode: bool = False
+) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``. Each match of the pattern is encoded on its own.
 
     There are no special tokens; their spellings are ordinary text. A null or empty text has no ids.
     A text of any length is encoded whole, in time and memory proportional to it. Among merges of
     equal rank the leftmost comes first. Only the text is read, so repeated rows get equal ids,
     other columns stay unless they have one of the two names, and no rows give no rows.
+
+    ``and_decode`` adds what :func:`decode_ids` would, without a second Python worker for each task.
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise RequestError(f"the vocabulary lacks single bytes, such as {missing[0]}")
     bound_batches(documents.sparkSession)
     encoder = once_per_worker(documents.sparkSession, partial(_TextEncoder, ranks, pattern))
+    decoder = once_per_worker(documents.sparkSession, partial(_Decoder, ranks))
+    names = ["token_ids", "decoded"] if and_decode else ["token_ids"]
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_chunks(batches):
-            yield pa.array(map(encoder().ids, texts.fill_null("").to_pylist()), pa.binary())
+            ids = pa.array(map(encoder().ids, texts.fill_null("").to_pylist()), pa.binary())
+            fields = [ids, decoder().spell(ids)] if and_decode else [ids]
+            yield pa.StructArray.from_arrays(fields, names)
 
     # The optimiser would otherwise encode a text once for every use of its ids.
-    ids = F.arrow_udf(encode, "binary").asNondeterministic()(F.col("text").cast("string"))
-    n_tokens = (F.length("token_ids") / ID_TYPE.itemsize).cast("long")
-    return documents.withColumn("token_ids", ids).withColumn("n_tokens", n_tokens)
+    udf = F.arrow_udf(encode, ", ".join(f"{name} binary" for name in names)).asNondeterministic()
+    encoded = with_fields(documents, udf(F.col("text").cast("string")))
+    return encoded.withColumn("n_tokens", (F.length("token_ids") / ID_TYPE.itemsize).cast("long"))
 
 
 def decode_ids(rows: DataFrame, ranks: Ranks) -> DataFrame:

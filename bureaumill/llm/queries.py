@@ -135,8 +135,7 @@ def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The byte-level BPE ids of every document, and the bytes that they decode to."""
-    ranks = read_ranks()
-    return decode_ids(encode_texts(_documents(spark, data_dir), ranks), ranks).select(
+    return encode_texts(_documents(spark, data_dir), read_ranks(), and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
