@@ -31,7 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from bureaumill.llm.frames import DOCUMENT_KEY, keyed_texts, narrowed_to, with_fields, with_finding
+from bureaumill.llm.frames import (
+    DOCUMENT_KEY,
+    keyed_texts,
+    narrowed_to,
+    with_fields,
+    with_rare_finding,
+)
 from bureaumill.llm.suffix_automaton import SuffixAutomaton
 from bureaumill.llm.words import Words, ranges, row_chunks, sequence_hashes
 from bureaumill.operators.joins import join_summary
@@ -73,9 +79,9 @@ def remove_repeated_passages(
     words keep the white space after them.
 
     A null text has no words and stays null. Repeats within one ``doc_id`` are kept, so repeated
-    rows get equal results. A row without an id is neither earlier nor later than any other. The
-    last two parameters bound the broadcast shard and an anchor's share of a task; they never change
-    a result.
+    rows get equal results. A row without an id is neither earlier nor later than any other. A text
+    of any length is searched whole, and no rows give no rows. The last two parameters bound the
+    broadcast shard and an anchor's share of a task; they never change a result.
     """
     if min(min_words, crowded_above) < 1:
         raise ValueError("min_words and crowded_above must be positive")
@@ -88,7 +94,7 @@ def remove_repeated_passages(
         found = checkpoint(outcome.where(F.isnull("text")).groupBy(DOCUMENT_KEY).agg(spans))
     cut_out = F.arrow_udf(_cut_out, from_arrow_schema(_CLEANED)).asNondeterministic()
     return with_fields(
-        with_finding(documents, found, "removed_spans"),
+        with_rare_finding(documents, found, "removed_spans"),
         cut_out(F.col("text").cast("string"), "removed_spans"),
     )
 
