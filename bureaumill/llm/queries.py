@@ -6,7 +6,7 @@ Bulky outputs, such as token ids and cleaned texts, are reported by their checks
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bureaumill.llm.bpe import decode_ids, encode_texts, read_ranks
+from bureaumill.llm.bpe import encode_texts, read_ranks
 from bureaumill.llm.chat import rotate_perspectives
 from bureaumill.llm.decontamination import find_contamination
 from bureaumill.llm.filter_audit import audit_filter_orders, judge_documents

@@ -98,7 +98,7 @@ def test_scores_equal_a_plain_forward_pass(model):
     best, scores, _ = model.classify(pa.array(texts))
     expected = np.array([probabilities(text) for text in texts])
     assert best.tolist() == expected.argmax(axis=1).tolist()
-    assert scores == pytest.approx(expected.max(axis=1), rel=1e-4)
+    assert scores == pytest.approx(np.interp(expected.max(axis=1), *model.reliability), rel=1e-4)
 
 
 def test_a_training_step_follows_the_gradient():
