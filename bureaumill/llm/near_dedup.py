@@ -5,10 +5,12 @@
 3. Each member of a bucket is verified against the bucket's first, and union-find groups the links.
    That settles nearly every bucket with linear work, however large it is.
 4. A bucket is still *open* if its other members lie in several groups. Members with too little in
-   common with other groups to reach the threshold leave it; the rest are verified tile by tile.
+   common with other groups to reach the threshold leave it.
+5. Open buckets that overlap are merged into a *pool*, so that documents which meet in many bands
+   are compared once. Each pool is verified tile by tile.
 
-So the groups are those that verifying every pair in every bucket would give, while no bucket is
-capped, expanded into pairs, or brought into one task. Links are confirmed on full sets.
+So the groups have every link that verifying all pairs in every bucket would give, while no bucket
+is capped, expanded into pairs, or brought into one task. Links are confirmed on full sets.
 """
 
 from collections.abc import Iterator
@@ -41,7 +43,7 @@ class Similarity:
     # 85% with less than one in ten billion. Lower thresholds need more or shorter bands.
     bands: int = 32
     band_size: int = 4
-    # The shingles in one block of an open bucket; two blocks make a tile. Never changes a result.
+    # The shingles in one block of a pool; two blocks make a tile. No size loses a bucket's link.
     block_shingles: int = 200_000
 
     def __post_init__(self):
@@ -99,6 +101,34 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return without(documents, near_duplicate_groups(documents, similarity).where(~F.col("kept")))
 
 
+def pooled_buckets(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Replace the ``bucket`` of stored members by a ``pool``, which holds each document once.
+
+    Members of a bucket with several groups share a pool; other buckets are settled, and left out.
+    Buckets with the same smallest group are merged, unless they overlap so little that their tiles
+    would copy more text together than apart.
+    """
+    names = (
+        members.groupBy("bucket")
+        .agg(F.min("group").alias("pool"), F.max("group").alias("last"))
+        .where(F.col("pool") < F.col("last"))
+        .drop("last")
+    )
+    named = scratch.stage(join_summary(members, names, ["bucket"]))
+    apart = _tilings(named, ["pool", "bucket"], similarity).groupBy("pool")
+    choices = (
+        _tilings(named.drop("bucket").distinct(), ["pool"], similarity)
+        .join(apart.agg(F.sum("copied").alias("copied_apart")), "pool")
+        .select("pool", (F.col("copied") <= F.col("copied_apart")).alias("merged"))
+    )
+    return (
+        join_summary(named, choices, ["pool"])
+        .withColumn("pool", F.when(F.col("merged"), F.col("pool")).otherwise(F.col("bucket")))
+        .drop("bucket", "merged")
+        .distinct()
+    )
+
+
 def _links_between_classes(
     classes: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
@@ -124,7 +154,8 @@ def _links_between_classes(
         return links
     hopeful = _with_enough_in_common(unsettled, texts, similarity, scratch)
     unsettled = scratch.stage(unsettled.join(hopeful, DOCUMENT_KEY, "left_semi"))
-    return links.union(scratch.stage(_links_in_tiles(unsettled, texts, similarity)))
+    pools = scratch.stage(pooled_buckets(unsettled, similarity, scratch))
+    return links.union(scratch.stage(_links_in_tiles(pools, texts, similarity)))
 
 
 def _links_to_firsts(others: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -169,21 +200,25 @@ def _with_enough_in_common(
     )
 
 
-def _links_in_tiles(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify the members of different groups in each bucket, two blocks at a time.
+def _tilings(members: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
+    """Per key: the largest group, its blocks and the others', and the shingles in all tiles.
 
-    The bucket's largest group fills blocks of its own, which need not meet each other.
+    The largest group fills blocks of its own, which need not meet each other.
     """
-    weights = unsettled.groupBy("bucket", "group").agg(F.sum("n_shingles").alias("weight"))
-    layouts = (
-        weights.groupBy("bucket")
-        .agg(
-            F.max_by("group", F.struct("weight", "group")).alias("major"),
-            F.ceil(F.max("weight") / similarity.block_shingles).alias("major_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / similarity.block_shingles).alias("blocks"),
-        )
-        .where(F.col("blocks") > 0)
+    largest, rest = F.max("weight"), F.sum("weight") - F.max("weight")
+    major_blocks, blocks = (F.ceil(part / similarity.block_shingles) for part in (largest, rest))
+    copied = largest.cast("double") * blocks + rest.cast("double") * (major_blocks + blocks)
+    weights = members.groupBy(*keys, "group").agg(F.sum("n_shingles").alias("weight"))
+    return weights.groupBy(*keys).agg(
+        F.max_by("group", F.struct("weight", "group")).alias("major"),
+        major_blocks.alias("major_blocks"),
+        blocks.alias("blocks"),
+        copied.alias("copied"),
     )
+
+
+def _links_in_tiles(pools: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verify the members of different groups in each pool, two blocks at a time."""
     # Blocks of the largest group are numbered below 0, all others from 0.
     in_major, draw = F.col("group") == F.col("major"), F.xxhash64(*DOCUMENT_KEY)
     block = F.when(in_major, -1 - F.pmod(draw, "major_blocks")).otherwise(F.pmod(draw, "blocks"))
@@ -195,12 +230,12 @@ def _links_in_tiles(unsettled: DataFrame, texts: DataFrame, similarity: Similari
         return _verify_tile(tile, similarity)
 
     return (
-        join_summary(unsettled, layouts, ["bucket"])
-        .select(*DOCUMENT_KEY, "bucket", "group", block.alias("block"), partners.alias("partners"))
+        join_summary(pools, _tilings(pools, ["pool"], similarity), ["pool"])
+        .select(*DOCUMENT_KEY, "pool", "group", block.alias("block"), partners.alias("partners"))
         .join(texts, DOCUMENT_KEY)
         .withColumn("partner", F.explode("partners"))
         .select(
-            F.xxhash64("bucket", F.least(*ends), F.greatest(*ends)).alias("tile"), "group", "text"
+            F.xxhash64("pool", F.least(*ends), F.greatest(*ends)).alias("tile"), "group", "text"
         )
         .groupBy("tile")
         .applyInArrow(verify_tile, _LINKS)

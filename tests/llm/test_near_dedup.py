@@ -4,7 +4,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from bureaumill.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
+from bureaumill.llm.near_dedup import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    pooled_buckets,
+)
 from bureaumill.llm.queries import near_duplicates
 from bureaumill.llm.superminhash import _draw, signatures
 from bureaumill.llm.union_find import smallest_linked
@@ -28,6 +33,20 @@ def brute_force(texts: list[list[str]]) -> list[int]:
     return groups
 
 
+def pools_of(spark, buckets: list[list[int]], similarity: Similarity) -> list[list[int]]:
+    """The pools of buckets of documents with 100 shingles, whose group is their id's thousands."""
+    rows = [
+        (doc_id, 0, 100, -1 - bucket, doc_id // 1000)
+        for bucket, members in enumerate(buckets)
+        for doc_id in members
+    ]
+    schema = "doc_id long, version long, n_shingles long, bucket long, group long"
+    with scratch_space(spark) as scratch:
+        pools = pooled_buckets(small_frame(spark, rows, schema), similarity, scratch)
+        listed = pools.groupBy("pool").agg({"doc_id": "collect_list"}).collect()
+    return sorted(sorted(members) for _, members in listed)
+
+
 def test_early_stopping_changes_no_signature():
     sets = [random_set(np.random.default_rng(size), size) for size in (1, 2, 9, 40, 300)]
     for members, signature in zip(sets, signatures(sets, 16)):
@@ -73,6 +92,16 @@ def test_crowded_buckets_lose_no_link(spark, block_shingles):
     assert [row.component_id for row in groups.orderBy("doc_id").collect()] == brute_force(texts)
 
 
+def test_documents_that_meet_in_many_bands_share_one_pool(spark):
+    buckets = [[1, 1000]] * 20 + [[1, 2, 1000], [2, 2000], [5000, 6000], [7000, 7001]]
+    assert pools_of(spark, buckets, Similarity()) == [[1, 2, 1000, 2000], [5000, 6000]]
+
+
+def test_buckets_stay_apart_where_a_pool_would_copy_more_text(spark):
+    buckets = [[n, 1000 * n] for n in range(1, 40)]
+    assert pools_of(spark, buckets, Similarity(block_shingles=200)) == buckets
+
+
 def test_threshold_short_texts_and_odd_rows(spark):
     long = words(0, 200_000)
     cases = [
