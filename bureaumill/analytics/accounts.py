@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from bureaumill.functions.text import strip
 from bureaumill.functions.wide import applied
-from bureaumill.operators.hits import report_hits
 from bureaumill.operators.reports import PARTNER, of_partners
 from bureaumill.operators.segments import typed_array
-from bureaumill.operators.ties import comparable_reports, of_latest
+from bureaumill.operators.ties import of_latest, searched_reports
 
 ACCOUNT_KEY = ("member_number", "account_number")
 TRACKED = ("balance", "past_due", "rate_code")
@@ -21,9 +20,9 @@ def account_changes(deliveries: DataFrame) -> DataFrame:
     compared with an empty one. Snapshots are compared as maps within one row, so accounts that stay
     the same never become rows, and the calendar bounds a partner's share of the window.
     """
-    found = comparable_reports(of_partners(deliveries)).select("*", report_hits(["TC"]))
+    accounts = _by_account(typed_array("TC", *ACCOUNT_KEY, *TRACKED))
     snapshots = (
-        found.withColumn("accounts", _by_account(typed_array("TC", *ACCOUNT_KEY, *TRACKED)))
+        searched_reports(of_partners(deliveries), ["TC"], accounts.alias("accounts"))
         .groupBy(PARTNER, "file_date")
         .agg(of_latest("accounts").alias("accounts"))
     )

@@ -4,6 +4,8 @@ One partner, the walk-in account, can hold a large share of all reports. Every j
 aggregates first, and opens windows only over one row per partner and day.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +13,15 @@ from bureaumill.analytics.features import first_score
 from bureaumill.functions.text import is_blank, strip
 from bureaumill.layouts.profiles import TYPED
 from bureaumill.layouts.tables import SegmentTable
-from bureaumill.operators.hits import code_of, report_hits, with_hits
+from bureaumill.operators.hits import code_of, with_hits
 from bureaumill.operators.reports import PARTNER, header_value, of_partners, only_reports
 from bureaumill.operators.segments import typed_array, typed_fields, with_first_typed
 from bureaumill.operators.ties import (
-    COMPACT_ORDER,
     RANKED_ORDER,
-    comparable_reports,
+    described_reports,
     latest_per,
     of_latest,
+    searched_reports,
     with_tie_rank,
 )
 from bureaumill.operators.timeline import join_as_of, with_trailing_count
@@ -41,12 +43,13 @@ _RECORD_FIELDS = {
 
 def latest_profiles(deliveries: DataFrame) -> DataFrame:
     """One record per partner, taken from its latest report alone."""
-    described = comparable_reports(of_partners(deliveries)).select(
-        *COMPACT_ORDER,
+    described = searched_reports(
+        of_partners(deliveries),
+        ["CA", "ES", "BS"],
         strip(header_value("last_name")).alias("last_name"),
         strip(header_value("first_name")).alias("first_name"),
         header_value("subjects_birth_age_date").alias("birth_date"),
-        report_hits(["CA", "ES", "BS"]),
+        "hits",
     )
     latest = latest_per(
         described, PARTNER, n_reports=F.count("*"), first_file_date=F.min("file_date")
@@ -77,10 +80,14 @@ def address_periods(deliveries: DataFrame) -> DataFrame:
     """Each partner's current addresses as periods. ``valid_to`` is exclusive, or null if open."""
     names = ("street_number", "street", "postal_code")
     address = F.struct(*(strip(field).alias(name) for field, name in zip(ADDRESS_FIELDS, names)))
+
+    def with_address(reports: DataFrame) -> DataFrame:
+        return with_first_typed(reports, "CA", *ADDRESS_FIELDS)
+
     daily = (
-        with_first_typed(comparable_reports(of_partners(deliveries)), "CA", *ADDRESS_FIELDS)
+        described_reports(of_partners(deliveries), with_address, address.alias("address"))
         .groupBy(PARTNER, "file_date")
-        .agg(of_latest(address).alias("address"))
+        .agg(of_latest("address").alias("address"))
     )
     by_day = Window.partitionBy(PARTNER).orderBy("file_date")
     periods = (
@@ -114,10 +121,10 @@ def merged_inquiries(deliveries: DataFrame) -> DataFrame:
 def public_records(deliveries: DataFrame) -> DataFrame:
     """Each bankruptcy, collection, judgment and garnishment once, in its latest reported state."""
     tables = [TYPED.tables[name] for name in _RECORD_FIELDS]
-    found = with_hits(comparable_reports(of_partners(deliveries)), TYPED.codes(_RECORD_FIELDS))
+    search = partial(with_hits, codes=TYPED.codes(_RECORD_FIELDS))
     parsed = F.transform("hits", lambda hit: by_table(tables, _public_record, hit))
     records = (
-        with_tie_rank(found.select(*COMPACT_ORDER, parsed.alias("records")))
+        with_tie_rank(described_reports(of_partners(deliveries), search, parsed.alias("records")))
         .select(*RANKED_ORDER, F.posexplode("records").alias("index", "record"))
         .select("*", "record.*")
     )
@@ -138,8 +145,7 @@ def applications_with_report(
 
     ``keep`` names further columns of the applications.
     """
-    found = comparable_reports(of_partners(deliveries)).select("*", report_hits(["BS"]))
-    scored = found.select(*COMPACT_ORDER, first_score())
+    scored = searched_reports(of_partners(deliveries), ["BS"], first_score())
     daily = latest_per(scored, PARTNER, "file_date", n_reports=F.count("*"))
     return join_as_of(applications, daily, PARTNER, "applied_on", MAX_REPORT_AGE_DAYS).select(
         "application_id",

@@ -1,6 +1,7 @@
 """Balances, arrears and payment behaviour across all reported credit accounts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from bureaumill.functions.text import strip
 from bureaumill.operators.hits import with_hits
 from bureaumill.operators.reports import PARTNER, of_partners, only_reports
 from bureaumill.operators.segments import typed_array, typed_fields
-from bureaumill.operators.ties import COMPACT_ORDER, RANKED_ORDER, comparable_reports, with_tie_rank
+from bureaumill.operators.ties import RANKED_ORDER, described_reports, with_tie_rank
 
 # Revolving, instalment, open and mortgage accounts.
 ACCOUNT_TYPES = ("R", "I", "O", "M")
@@ -61,9 +62,9 @@ def roll_rates(deliveries: DataFrame) -> DataFrame:
     """How often accounts move from one payment rating to another between monthly observations."""
     account = (PARTNER, "member_number", "account_number")
     trades = typed_array("TC", "member_number", "account_number", "rate_code", "balance")
-    found = with_hits(comparable_reports(of_partners(deliveries)), ["TC"])
+    search = partial(with_hits, codes=["TC"])
     trades = (
-        with_tie_rank(found.select(*COMPACT_ORDER, trades.alias("trades")))
+        with_tie_rank(described_reports(of_partners(deliveries), search, trades.alias("trades")))
         .select(*RANKED_ORDER, F.posexplode("trades").alias("index", "trade"))
         .select(
             *RANKED_ORDER,

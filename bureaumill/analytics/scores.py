@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bureaumill.functions.months import file_month
 from bureaumill.operators.reports import PARTNER, of_partners, only_reports
 from bureaumill.operators.segments import with_first_typed
-from bureaumill.operators.ties import comparable_reports, of_latest
+from bureaumill.operators.ties import described_reports, of_latest
 
 BAND_WIDTH = 50
 # The stability index pools all scores below the second band, and all from the last band on.
@@ -24,7 +24,7 @@ def with_score(reports: DataFrame) -> DataFrame:
 def band_migration(deliveries: DataFrame) -> DataFrame:
     """How partners move between score bands from one scored day to the next."""
     daily = (
-        with_score(comparable_reports(of_partners(deliveries)))
+        described_reports(of_partners(deliveries), with_score, "score")
         .groupBy(PARTNER, "file_date")
         .agg(of_latest("score").alias("score"))
     )

@@ -9,7 +9,7 @@ from bureaumill.analytics.features import FEATURE_CODES, credit_features
 from bureaumill.models.classifier import train_and_report
 from bureaumill.operators.hits import report_hits
 from bureaumill.operators.reports import PARTNER, of_partners
-from bureaumill.operators.ties import COMPACT_ORDER, comparable_reports, latest_per
+from bureaumill.operators.ties import COMPACT_ORDER, described_reports, latest_per
 from bureaumill.operators.timeline import join_as_of
 from bureaumill.sources.scratch import checkpoint
 
@@ -50,8 +50,7 @@ def default_probabilities(
 
 def application_features(applications: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add the model's inputs, from the partner's last report on or before the application day."""
-    found = comparable_reports(of_partners(deliveries)).select("*", report_hits(FEATURE_CODES))
-    described = credit_features(found, *COMPACT_ORDER)
+    described = described_reports(of_partners(deliveries), _report_features)
     daily = latest_per(described, PARTNER, "file_date", n_reports=F.count("*"))
     as_of = join_as_of(applications, daily, PARTNER, "applied_on")
     return as_of.withColumns(
@@ -59,6 +58,10 @@ def application_features(applications: DataFrame, deliveries: DataFrame) -> Data
     )
 
 
+def _report_features(reports: DataFrame) -> DataFrame:
+    return credit_features(reports.select("*", report_hits(FEATURE_CODES)), *COMPACT_ORDER)
+
+
 def _features() -> dict[str, Column]:
     """The inputs by name; a missing one counts as 0."""
     report = F.col("latest")

@@ -18,7 +18,7 @@ from bureaumill.models.classifier import train_and_report
 from bureaumill.operators.hits import code_of, declared_count, located_hit_rows, with_located_hits
 from bureaumill.operators.overlap import hit_end
 from bureaumill.operators.reports import header_value
-from bureaumill.operators.ties import COMPACT_ORDER, RANKED_ORDER, comparable_reports, with_tie_rank
+from bureaumill.operators.ties import RANKED_ORDER, described_reports, with_tie_rank
 from bureaumill.operators.verdicts import by_table
 from bureaumill.sources.scratch import checkpoint
 
@@ -68,10 +68,9 @@ def genuine_probabilities(
 def described_hits(deliveries: DataFrame) -> DataFrame:
     """Each distinct hit with its ``traits`` as bits, from the latest report that has it."""
     # The hits are reduced to their traits first, so that ordering the reports moves no text.
-    reports = with_located_hits(comparable_reports(deliveries)).withColumns(
-        {"hits": F.transform("hits", _in_context), "counter": header_value("segment_counter")}
-    )
-    ranked = with_tie_rank(reports.select(*COMPACT_ORDER, "hits", "counter"))
+    traits = F.transform("hits", _in_context).alias("hits")
+    counter = header_value("segment_counter").alias("counter")
+    ranked = with_tie_rank(described_reports(deliveries, with_located_hits, traits, counter))
     placed = ranked.withColumn("position", F.struct(*RANKED_ORDER))
     hits = located_hit_rows(placed, keep=["id", "file_date", "position", "counter"])
     declared = to_integer(declared_count(F.col("counter"), F.col("segment_code")))

@@ -71,6 +71,31 @@ def describe_comparable(
     return union_all(store(describe(_with_tie_text(wave))) for wave in waves)
 
 
+def described_reports(
+    deliveries: DataFrame, describe: Callable[[DataFrame], DataFrame], *columns: Column | str
+) -> DataFrame:
+    """``describe(reports)`` with the columns that put it in report order, and some or all others.
+
+    ``describe`` takes each report on its own. Of reports read from Parquet files, hardly any but
+    the tied ones keep their text, however many there are.
+    """
+
+    def narrow(reports: DataFrame) -> DataFrame:
+        described = describe(reports)
+        return described.select(*COMPACT_ORDER, *columns) if columns else described.drop(TEXT)
+
+    n_rows = deliveries.count()
+    return describe_comparable(placed_if_many(deliveries, n_rows), n_rows, narrow, checkpoint)
+
+
+def searched_reports(
+    deliveries: DataFrame, codes: Sequence[str], *columns: Column | str
+) -> DataFrame:
+    """The same for columns that follow from each report and its ``hits`` of some codes."""
+    hits = report_hits(codes)
+    return described_reports(deliveries, lambda reports: reports.select("*", hits), *columns)
+
+
 def with_tie_rank(described: DataFrame) -> DataFrame:
     """Replace the ``tie_text`` of comparable reports by its rank. Only tied reports are shuffled.
 
@@ -119,8 +144,7 @@ def latest_per(described: DataFrame, *group: str, **aggregates: Column) -> DataF
 
 def latest_hits(deliveries: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Per partner, the keys of its latest report and that report's ``hits`` of some codes."""
-    found = comparable_reports(of_partners(deliveries)).select(*COMPACT_ORDER, report_hits(codes))
-    return latest_per(found, PARTNER)
+    return latest_per(searched_reports(of_partners(deliveries), codes, "hits"), PARTNER)
 
 
 def _with_tie_text(marked: DataFrame) -> DataFrame:
