@@ -19,8 +19,11 @@ HEADER = "header"
 # Where a profile that splits glued reports keeps the pieces of other requests.
 QUARANTINE = "quarantined_pieces"
 
+DORMANT = "dormant"
 SPLIT = "split"
-PROFILE_OPTIONS = {"raw": ("strict",), "typed": ("dormant", "year_first", SPLIT)}
+# These change what a table's rows mean, so a target keeps to them once a job has used them.
+LASTING_OPTIONS = ("year_first", SPLIT)
+PROFILE_OPTIONS = {"raw": ("strict",), "typed": (DORMANT, *LASTING_OPTIONS)}
 
 # Two tables go by other names in the numbered scheme.
 _NUMBERED_SPELLINGS = {

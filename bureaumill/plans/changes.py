@@ -55,9 +55,10 @@ class ChangeLog:
 
     def catch_up(self, names: Collection[str] = ()) -> Snapshot:
         """Bring the loaded tables and the named ones up to the log, and return its state."""
-        warehouse, known = self.warehouse, self.table.snapshot()
+        known = self.table.snapshot()
         if not known.version:
             return known
+        warehouse = self.warehouse.with_every_loaded_table()
         wanted = {*names, *warehouse.loaded_table_names()}
         tables = (name for name in warehouse.profile.table_names if name in wanted)
         states = ((name, warehouse.table(name).snapshot()) for name in tables)
@@ -65,22 +66,10 @@ class ChangeLog:
             oldest = min(state.version for state in behind.values())
             pending = self.table.read_folders(known.folders).where(F.col("batch") > oldest)
             with scratch_space(warehouse.spark) as scratch:
-                self._apply(scratch.stage(pending.select(*DELIVERY_COLUMNS)), behind, known.version)
+                changes = scratch.stage(pending.select(*DELIVERY_COLUMNS))
+                _apply(changes, warehouse, behind, known.version)
         return known
 
-    def _apply(self, changes: DataFrame, behind: dict[str, Snapshot], version: int) -> None:
-        """Remove every row of each changed report, and add the rows of its corrected text."""
-        step, ids = Step.unique("corrections"), KeySet(changes.select("id"))
-        changed = ids.rows_in(stored_rows(self.warehouse, [*behind], report_id), F.col("report_id"))
-        months = dict(changed.groupBy("table_name").agg(F.collect_set("file_month")).collect())
-
-        def prepare(name: str, corrected: DataFrame) -> Entry:
-            table = self.warehouse.table(name)
-            entry = _prepare_swap(table, behind[name], ids, months.get(name, []), corrected, step)
-            return replace(entry, version=version)
-
-        build_tables(changes, self.warehouse, [*behind], prepare)
-
 
 def build_current(
     deliveries: DataFrame,
@@ -156,6 +145,22 @@ def upsert_by_id(
     table.record(replace(entry, version=version))
 
 
+def _apply(
+    changes: DataFrame, warehouse: Warehouse, behind: dict[str, Snapshot], version: int
+) -> None:
+    """Remove every row of each changed report, and add the rows of its corrected text."""
+    step, ids = Step.unique("corrections"), KeySet(changes.select("id"))
+    changed = ids.rows_in(stored_rows(warehouse, [*behind], report_id), F.col("report_id"))
+    months = dict(changed.groupBy("table_name").agg(F.collect_set("file_month")).collect())
+
+    def prepare(name: str, corrected: DataFrame) -> Entry:
+        table = warehouse.table(name)
+        entry = _prepare_swap(table, behind[name], ids, months.get(name, []), corrected, step)
+        return replace(entry, version=version)
+
+    build_tables(changes, warehouse, [*behind], prepare)
+
+
 def _prepare_swap(
     table: StoredTable,
     basis: Snapshot,

@@ -18,6 +18,7 @@ from bureaumill.operators.key_sets import KeySet
 from bureaumill.operators.reports import REPORT_ORDER
 from bureaumill.operators.ties import with_repeat_mark
 from bureaumill.plans.changes import CHANGE_FIELDS, ChangeLog, not_yet_applied, upsert_by_id
+from bureaumill.plans.progress import pinned_months
 from bureaumill.sources.inputs import DELIVERY_COLUMNS, INPUT_SCHEMAS, LANDED_SCHEMA
 from bureaumill.sources.scratch import scratch_space
 from bureaumill.sources.stored_table import Step, StoredTable
@@ -142,12 +143,13 @@ class SegmentRefresh:
 def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Merge deliveries into a target's report table, and carry on those that no load would bring.
 
-    These are the reports that land after their month was loaded, and those that supersede an
-    earlier delivery of their id. The typed tables must be loaded from the report table.
+    These are the reports that land after a load of their month has begun, and those that supersede
+    an earlier delivery of their id. The typed tables must be loaded from the report table.
     """
     log, reports = SegmentRefresh(warehouse).log, ReportTable(warehouse.spark, warehouse.target)
     tables = map(warehouse.table, warehouse.profile.table_names)
     loaded = {month for table in tables for entry in table.entries() for month in entry.step.months}
+    loaded |= pinned_months(warehouse.spark, warehouse.target, warehouse.profile.name)
 
     def log_if_too_late(new: DataFrame) -> None:
         is_late = F.col("file_month").isin(*loaded)

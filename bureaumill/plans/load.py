@@ -254,7 +254,7 @@ def run_load(
         database: a catalog database in which other jobs find each table's current rows by name.
         buckets: the files per month by report, which spare joins of named tables their shuffle.
 
-    The target remembers the last two, the layouts and ``split`` for all later jobs.
+    The target remembers the last two, the layouts, ``split`` and ``year_first`` for all later jobs.
     """
     window = MonthWindow.of(begin_year, begin_month, end_year, end_month)
     known = Settings(spark, target, profile).completed(get_profile(profile, *options))

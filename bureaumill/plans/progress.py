@@ -34,6 +34,16 @@ def load_progress(spark: SparkSession, target: str) -> DataFrame:
     return progress.withColumn("status", status)
 
 
+def pinned_months(spark: SparkSession, target: str, profile_name: str) -> set[str]:
+    """The months for which some load has fixed its deliveries, even if it has stored none yet."""
+    runs = Folder(spark, f"{target}/{RUNS}")
+    if not runs.is_folder():
+        return set()
+    reader = spark.read.schema("profile_name string, delivered_months array<string>")
+    own = reader.json(runs.path).where(F.col("profile_name") == profile_name)
+    return {month for (month,) in own.select(F.explode("delivered_months")).distinct().collect()}
+
+
 def own_run_log(spark: SparkSession, target: str) -> DataFrame:
     """One row per run with its needed, finished and left tables; ``started_at`` is in UTC.
 

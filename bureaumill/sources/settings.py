@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from bureaumill.errors import RequestError
 from bureaumill.layouts.dated import Layout
-from bureaumill.layouts.profiles import SPLIT, Profile
+from bureaumill.layouts.profiles import LASTING_OPTIONS, Profile
 from bureaumill.sources.journal import Journal
 from bureaumill.sources.named_tables import Naming
 
@@ -18,9 +18,9 @@ class Settings:
         self._journal = Journal(spark, f"{target.rstrip('/')}/settings/{profile_name}")
 
     def completed(self, profile: Profile) -> Profile:
-        """The profile with the layouts that the target knows, and splitting if it has split."""
+        """The profile with the layouts and the lasting options that the target knows."""
         layouts = [Layout.from_dict(one) for some in self._all("layouts") for one in some]
-        return profile.extended([SPLIT] * any(self._all(SPLIT)), layouts)
+        return profile.extended(self._options(), layouts)
 
     def namings(self) -> list[Naming]:
         """The ways in which the tables are named in the catalog, oldest first."""
@@ -36,9 +36,10 @@ class Settings:
             names, whole = self._journal.names(), self.completed(profile)
             known = [one for some in self._all("layouts") for one in some]
             new = [one for one in map(Layout.to_dict, whole.layouts) if one not in known]
-            if not new and whole.splits == any(self._all(SPLIT)):
+            options = [option for option in LASTING_OPTIONS if option in whole.options]
+            if not new and options == self._options():
                 return whole
-            self._journal.add_after(names, {"layouts": new, SPLIT: whole.splits})
+            self._journal.add_after(names, {"layouts": new, **dict.fromkeys(options, True)})
 
     def remember_naming(self, naming: Naming) -> None:
         """Have every later write bring these names up to date."""
@@ -52,5 +53,8 @@ class Settings:
         if self.buckets() != count:
             raise RequestError(f"the tables have {self.buckets()} buckets, not {count}")
 
+    def _options(self) -> list[str]:
+        return [option for option in LASTING_OPTIONS if any(self._all(option))]
+
     def _all(self, key: str) -> list:
         return [record[key] for record in self._journal.read() if key in record]

@@ -135,7 +135,7 @@ class StoredTable:
     """A table under ``path`` with a declared schema and one text column to partition by.
 
     A column that the schema gains is null in older rows. ``on_change`` is called whenever this
-    object has recorded a step.
+    object has recorded a step, and ``before_change`` may refuse one by raising.
     """
 
     def __init__(
@@ -146,8 +146,9 @@ class StoredTable:
         partition_by: str = "file_month",
         on_change: Callable[[], None] | None = None,
         buckets: Buckets | None = None,
+        before_change: Callable[[], None] | None = None,
     ):
-        self._on_change = on_change
+        self._before_change, self._on_change = before_change, on_change
         self.spark = spark
         self.partition_by = partition_by
         self.buckets = buckets
@@ -282,6 +283,8 @@ class StoredTable:
         while True:
             history = self._history()
             self._refuse_conflicts(entry, history)
+            if self._before_change:
+                self._before_change()
             if self._manifest.add_after(history.names, entry.to_dict()):
                 break
         _log.info("run %s finished %s", entry.step.run_id, self.path)

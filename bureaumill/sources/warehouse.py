@@ -6,12 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bureaumill.concurrency import in_parallel
-from bureaumill.errors import RequestError
-from bureaumill.layouts.profiles import Profile
+from bureaumill.errors import ConflictError, RequestError
+from bureaumill.layouts.profiles import DORMANT, Profile
+from bureaumill.layouts.typed import DORMANT_TABLE_NAMES
 from bureaumill.sources.buckets import Buckets
+from bureaumill.sources.files import Folder
 from bureaumill.sources.named_tables import NamedTable, Naming
 from bureaumill.sources.settings import Settings
-from bureaumill.sources.stored_table import StoredTable
+from bureaumill.sources.stored_table import MANIFEST, StoredTable
 
 _log = logging.getLogger(__name__)
 
@@ -21,7 +23,7 @@ class Warehouse:
 
     The target remembers what it is given here, and every later job follows it untold:
 
-    - the profile's supplied layouts, and that it splits glued reports;
+    - the profile's supplied layouts, and its options ``split`` and ``year_first``;
     - a ``database``, in which each table is kept current as ``<profile>_<table>``;
     - a number of ``buckets`` by report id and date, which must be given before any row is stored.
 
@@ -62,9 +64,25 @@ class Warehouse:
                 self.profile.schema(name),
                 on_change=lambda: self._update_names(self._namings(), name),
                 buckets=self._buckets_of(name),
+                before_change=partial(self._refuse_if_outdated, name),
             )
         return self._tables[name]
 
+    def reopened(self, *options: str) -> "Warehouse":
+        """The warehouse with more options, and with what other jobs have since told the target."""
+        profile = self._settings.completed(self.profile.extended(options))
+        if profile is self.profile and self.buckets == self._settings.buckets():
+            return self
+        return Warehouse(self.spark, self.target, profile)
+
+    def with_every_loaded_table(self) -> "Warehouse":
+        """:meth:`reopened`, with the discontinued tables too if some job has loaded one."""
+        root, prefix = Folder(self.spark, self.target), self.profile.name
+        others = (name for name in DORMANT_TABLE_NAMES if name not in self.profile.tables)
+        if any(root.exists(f"{prefix}_{name}/{MANIFEST}") for name in others):
+            return self.reopened(DORMANT)
+        return self.reopened()
+
     def read(self, name: str) -> DataFrame:
         """A table's current rows; by name if it has one, which lets Spark use its buckets."""
         if namings := self._namings():
@@ -97,6 +115,16 @@ class Warehouse:
             spelling = self.profile.numbered_name(name) if numbered else name
             self.table(name).read().createOrReplaceTempView(f"{prefix}{spelling}")
 
+    def _refuse_if_outdated(self, name: str) -> None:
+        """Rows rewritten under an older schema would lose the columns that it lacks."""
+        known = self._settings.completed(self.profile)
+        redefined = {layout.table for layout in known.layouts if layout not in self.profile.layouts}
+        has_new_buckets = self.buckets != self._settings.buckets()
+        if name in redefined or known.options != self.profile.options or has_new_buckets:
+            raise ConflictError(
+                f"another job has given {name} new layouts, options or buckets; run this one again"
+            )
+
     def _start_buckets(self, count: int) -> None:
         if count < 1 or (self.buckets is None and self.stored_table_names()):
             raise RequestError("buckets must be positive, and be given before any row is stored")

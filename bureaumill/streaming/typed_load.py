@@ -15,7 +15,8 @@ class TypedLoadStream(StreamJob):
     """Appends every arriving report exactly once to the typed header and segment tables.
 
     Each table records the batches that it has taken. A batch that was stopped halfway therefore
-    completes the other tables when it is repeated, and leaves the finished ones alone.
+    completes the other tables when it is repeated, and leaves the finished ones alone. Layouts that
+    another job gives the target count from the next batch on.
     """
 
     name = "typed_load"
@@ -31,4 +32,5 @@ class TypedLoadStream(StreamJob):
         self.warehouse = Warehouse(spark, target, get_profile("typed", *options), database)
 
     def store(self, batch: DataFrame, step: Step) -> None:
+        self.warehouse = self.warehouse.reopened()
         append_tables(batch, self.warehouse, self.warehouse.profile.table_names, step)

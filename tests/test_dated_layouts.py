@@ -7,13 +7,16 @@ from datetime import date
 import pytest
 
 from bureaumill.cli import main
-from bureaumill.errors import RequestError
+from bureaumill.errors import ConflictError, RequestError
 from bureaumill.layouts.dated import Layout, parse_layouts
 from bureaumill.layouts.fields import AMOUNT, INTEGER, MONTH, Field
 from bureaumill.layouts.profiles import RAW, TYPED
 from bureaumill.operators.parsing import parse_table
+from bureaumill.plans.compaction import compact_table
 from bureaumill.plans.load import restart_load, run_load
+from bureaumill.sources.stored_table import Step
 from bureaumill.sources.warehouse import Warehouse
+from bureaumill.streaming.typed_load import TypedLoadStream
 from tests.builders import deliveries_frame, delivery, header, record, write_rows
 from tests.stops import files_under, stop_before_recording
 
@@ -51,6 +54,27 @@ def test_a_table_gains_a_column_without_rewriting_its_rows(spark, tmp_path, targ
         ]
 
 
+def test_a_job_that_began_before_a_new_column_cannot_write_it_away(spark, tmp_path, target):
+    rows = [delivery("1", PERMITS, "2024-02-15")]
+    source = write_rows(tmp_path / "source.parquet", "raw_reports", rows)
+    earlier = Warehouse(spark, target, TYPED.extended(layouts=[FIRST]))
+    for _ in range(2):
+        run_load(spark, source, target, 2024, 2, layouts=[SECOND], tables=["permit"], header=False)
+
+    with pytest.raises(ConflictError, match="layouts"):
+        compact_table(earlier.table("permit"))
+    table = earlier.reopened().table("permit")
+    assert compact_table(table) == ["2024-02"]
+    assert table.read().select("fee").collect() == [(2000,)] * 2
+
+
+def test_a_running_stream_takes_up_new_layouts_with_its_next_batch(spark, target):
+    stream = TypedLoadStream(spark, target)
+    later = Warehouse(spark, target, TYPED.extended(layouts=[FIRST, SECOND]))
+    stream.store(deliveries_frame(spark, [delivery("1", PERMITS, "2024-02-15")]), Step("batch"))
+    assert later.read("permit").select("layout_version", "fee").collect() == [(2, 2000)]
+
+
 def test_a_built_in_layout_can_move_and_gain_fields(spark):
     fields = (Field("product_score", 40, 45, INTEGER), Field("model", 85, 88))
     profile = TYPED.extended(layouts=[Layout("bureau_score", 2, fields, CHANGE_DAY)])

@@ -7,18 +7,23 @@ import pytest
 
 from bureaumill.cli import main
 from bureaumill.errors import ConflictError
-from bureaumill.layouts.profiles import HEADER, QUARANTINE, TYPED
+from bureaumill.layouts.profiles import HEADER, QUARANTINE, TYPED, get_profile
 from bureaumill.operators.frames import small_frame
 from bureaumill.plans.backfill import run_backfill
 from bureaumill.plans.changes import append_tables
 from bureaumill.plans.compaction import compact_warehouse
-from bureaumill.plans.corrections import ReportTable, SegmentRefresh, apply_corrections
+from bureaumill.plans.corrections import (
+    ReportTable,
+    SegmentRefresh,
+    apply_corrections,
+    apply_deliveries,
+)
 from bureaumill.plans.load import restart_load, run_load
 from bureaumill.plans.repair import repair_tables
 from bureaumill.sources.inputs import INPUT_SCHEMAS, read_source
 from bureaumill.sources.stored_table import Step
 from bureaumill.sources.warehouse import Warehouse
-from tests.builders import deliveries_frame, delivery, full_header, trade, write_rows
+from tests.builders import deliveries_frame, delivery, full_header, record, trade, write_rows
 from tests.stops import interrupted_by, stop_before_recording
 
 
@@ -205,6 +210,29 @@ def test_upkeep_carries_late_and_redelivered_reports_into_loaded_months(jobs, tm
     assert len(jobs.stored()) == 6
 
 
+def test_a_report_that_lands_before_a_stopped_load_has_stored_anything_is_not_lost(jobs):
+    jobs.use_report_table(DELIVERIES[:1])
+    with stop_before_recording("typed_trade_check"):
+        jobs.load(run_id="stopped")
+    apply_deliveries(jobs.warehouse(), deliveries_frame(jobs.spark, [delivery("late", report(8))]))
+    restart_load(jobs.spark, jobs.target, "stopped")
+    assert jobs.stored() == [("kept", 1), ("late", 8)]
+
+
+def test_a_refresh_needs_none_of_the_options_that_the_tables_were_loaded_with(jobs, tmp_path):
+    text = report(1) + record("NR", {5: "03/2020", 13: "S"}) + record("LO", {3: "03/2020"})
+    rows = [delivery("gone", text), delivery("fixed", text)]
+    jobs.source = write_rows(tmp_path / "dated.parquet", "raw_reports", rows)
+    options, tables = ["dormant", "year_first"], ["non_responsibility", "local_special_service"]
+    jobs.load(options=options, tables=tables, header=False)
+    corrected = delivery("fixed", text.replace("03/2020", "04/2020"))
+    jobs.refresh([CHANGES[0], (2, "upsert", *corrected)])
+
+    warehouse = Warehouse(jobs.spark, jobs.target, get_profile("typed", *options))
+    stored = [warehouse.read(name).select("bus_ptnr", "date_reported").collect() for name in tables]
+    assert stored == [[("fixed", "202004")]] * 2
+
+
 def test_split_merge_and_load_follow_one_another(spark, jobs, tmp_path, target):
     landed = [
         delivery("a", report(1) + report(2, "THEIRS"), loaded_at="2024-03-02"),
