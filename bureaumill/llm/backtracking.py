@@ -94,10 +94,6 @@ class BacktrackingEncoder:
             else:
                 return True
 
-    def _longest_prefix(self, token: str) -> str:
-        prefixes = (token[:size] for size in reversed(range(1, len(token))))
-        return next((prefix for prefix in prefixes if prefix in self._ranks), "")
-
 
 def merge_stages(token: str, ranks: Mapping[str, int]) -> list[Stage]:
     """The stages through which a token's bytes go. After the last, whose rank is infinite, none."""
