@@ -11,7 +11,7 @@ from bureaumill.layouts.header import HEADER_WIDTH
 from bureaumill.layouts.profiles import HEADER, QUARANTINE, Profile
 from bureaumill.operators.hits import hit_rows, with_hits
 from bureaumill.operators.match_flags import HitNumbering
-from bureaumill.operators.pieces import is_own, report_pieces
+from bureaumill.operators.pieces import is_own, report_pieces, stray_pieces
 from bureaumill.operators.reports import body, body_slice, only_reports
 from bureaumill.operators.segments import segment_rows
 from bureaumill.sources.scratch import Store, checkpoint
@@ -37,8 +37,8 @@ class ParsedReports:
         self.profile = profile
         self.families = [name for name in names if name not in profile.report_tables]
         if profile.splits:
-            self._pieces = report_pieces(deliveries)
-            deliveries = self._pieces.where(is_own()).select(*deliveries.columns)
+            self._strays = stray_pieces(deliveries)
+            deliveries = report_pieces(deliveries).where(is_own()).select(*deliveries.columns)
         self._reports = only_reports(deliveries)
         wanted = {*self.families, *(listed if HEADER in names else ())}
         numbered = [table for name, table in profile.tables.items() if name in wanted]
@@ -62,7 +62,7 @@ class ParsedReports:
     def table(self, name: str) -> DataFrame:
         """The rows of one of the named tables."""
         if name == QUARANTINE:
-            return self._pieces.where(~is_own()).select(*self.profile.schema(name).names)
+            return self._strays.select(*self.profile.schema(name).names)
         if name != HEADER:
             return segment_rows(self.hits([name]), self.profile.tables[name])
         reports = self.numbering.reports_with_flag_lists() if self.numbering else self._reports

@@ -3,6 +3,9 @@
 Otherwise the segments of another request would be stored under this report's id.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +22,12 @@ NO_HEADER = "no_header"
 
 _FIELDS = {field.name: field for field in HEADER_FIELDS}
 # A header is told from a stray word by its two record codes.
-_HEADER_START = (
-    f"(?s)(?={BODY_START} )"
-    f"(?=.{{{_FIELDS['record_code_ss'].start}}}SS)(?=.{{{_FIELDS['record_code_so'].start}}}SO)"
-)
+_HEADER_MARKS = {
+    0: f"{BODY_START} ",
+    _FIELDS["record_code_ss"].start: "SS",
+    _FIELDS["record_code_so"].start: "SO",
+}
+_HEADER_START = "(?s)" + "".join(f"(?=.{{{at}}}{mark})" for at, mark in _HEADER_MARKS.items())
 
 
 def report_pieces(deliveries: DataFrame) -> DataFrame:
@@ -32,41 +37,57 @@ def report_pieces(deliveries: DataFrame) -> DataFrame:
     ``foreign``. Text before the first header is dropped, and a body without one is a single piece
     with the status ``no_header``. Nothing is shuffled.
     """
-    # The added character gives every body a first part that lies before any header.
-    text = F.concat(F.lit(" "), body())
-    # Few bodies have the word again, and in all others the pattern can stop at its first match.
-    most_parts = F.when(F.locate(f"{BODY_START} ", text, 3) > 0, -1).otherwise(2)
-    pieces = F.inline(applied(_described, F.split(text, F.lit(_HEADER_START), most_parts)))
+    pieces = F.inline(applied(_pieces_of, body()))
     cut_up = only_reports(deliveries).select(*deliveries.drop(TEXT).columns, pieces)
     return cut_up.select(*deliveries.columns, *(field.name for field in PIECE_FIELDS))
 
 
+def stray_pieces(deliveries: DataFrame) -> DataFrame:
+    """The pieces that are not ``own``. Only the texts that can have one are cut."""
+    return report_pieces(deliveries.where(~applied(_is_single, body()))).where(~is_own())
+
+
 def is_own() -> Column:
     """Whether a piece belongs to the report that it was delivered in."""
     return F.col("status") == OWN
 
 
+def _pieces_of(text: Column) -> Column:
+    whole = F.array(_piece(text, F.lit(1), F.lit(0), F.lit(OWN)))
+    # The added character gives every body a first part that lies before any header.
+    parts = F.split(F.concat(F.lit(" "), text), _HEADER_START)
+    return F.when(_is_single(text), whole).otherwise(applied(_described, parts))
+
+
+def _is_single(text: Column) -> Column:
+    """Whether a body starts with a header and can't hold another, so that it needs no pattern."""
+    marks = (cut(text, at, at + len(mark)) == mark for at, mark in _HEADER_MARKS.items())
+    rest = F.substr(text.cast("binary"), F.lit(2)).cast("string")
+    return reduce(operator.and_, marks) & ~rest.contains(_HEADER_MARKS[0])
+
+
 def _reference(piece: Column) -> Column:
     field = _FIELDS["customer_reference_no"]
     return strip(cut(piece, field.start, field.end))
 
 
-def _described(parts: Column) -> Column:
-    def piece(text: Column, number: Column, start: Column, status: Column) -> Column:
-        return F.struct(
-            text.alias(TEXT),
-            number.cast("bigint").alias("piece_no"),
-            start.cast("bigint").alias("start_offset"),
-            _reference(text).alias("reference_no"),
-            status.alias("status"),
-        )
+def _piece(text: Column, number: Column, start: Column, status: Column) -> Column:
+    return F.struct(
+        text.alias(TEXT),
+        number.cast("bigint").alias("piece_no"),
+        start.cast("bigint").alias("start_offset"),
+        _reference(text).alias("reference_no"),
+        status.alias("status"),
+    )
+
 
+def _described(parts: Column) -> Column:
     def with_header(end_before: Column, index: Column) -> Column:
         text = parts[index + 1]
         status = F.when(_reference(text) == _reference(parts[1]), OWN).otherwise(FOREIGN)
-        return piece(text, index + 1, end_before - 1, status)
+        return _piece(text, index + 1, end_before - 1, status)
 
     ends = running_sum(F.transform(parts, lambda part: F.length(part)))
-    whole = piece(F.substr(parts[0], F.lit(2)), F.lit(1), F.lit(0), F.lit(NO_HEADER))
+    whole = _piece(F.substr(parts[0], F.lit(2)), F.lit(1), F.lit(0), F.lit(NO_HEADER))
     pieces = F.transform(F.slice(ends, 1, F.size(parts) - 1), with_header)
     return F.when(F.size(parts) > 1, pieces).otherwise(F.array(whole))

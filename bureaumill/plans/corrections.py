@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from bureaumill.errors import RequestError
 from bureaumill.functions.months import file_month
-from bureaumill.operators.frames import balanced, row_digest
+from bureaumill.operators.frames import balanced, broadcast_if_small, row_digest
 from bureaumill.operators.key_sets import KeySet
 from bureaumill.operators.reports import REPORT_ORDER
 from bureaumill.operators.ties import with_repeat_mark
@@ -137,7 +137,7 @@ class SegmentRefresh:
     def with_change_id(self, rows: DataFrame) -> DataFrame:
         """Add to rows with a ``report_id`` the change_id of their upsert, if they have one."""
         changes = self.log.table.read().select(F.col("id").alias("report_id"), "change_id")
-        return rows.join(changes, "report_id", "left")
+        return rows.join(broadcast_if_small(changes), "report_id", "left")
 
 
 def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:

@@ -272,15 +272,19 @@ def warehouse_upkeep_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = run_load(spark, source, target, year, month + 1, *HISTORY[2:]).warehouse
 
     rows = stored_rows(warehouse, TYPED.table_names, summaries.report_id, summaries.value_sum)
+    key, value_sum = ["table_name", "file_month"], F.sum("value_sum").alias("value_sum")
+    # A report's rows lie together, so they are summed up before anything is shuffled or joined.
+    by_report = rows.groupBy(*key, "report_id").agg(n_rows(), value_sum)
+    corrected_rows = F.when(F.isnotnull("change_id"), F.col("n_rows")).otherwise(0)
     summary = (
         SegmentRefresh(warehouse)
-        .with_change_id(rows)
-        .groupBy("table_name", "file_month")
+        .with_change_id(by_report)
+        .groupBy(key)
         .agg(
-            n_rows(),
-            n_ids(),
-            F.count("change_id").alias("n_corrected"),
-            F.sum("value_sum").alias("value_sum"),
+            F.sum("n_rows").alias("n_rows"),
+            F.count("report_id").alias("n_ids"),
+            F.sum(corrected_rows).alias("n_corrected"),
+            value_sum,
         )
     )
     every_month = for_every_table(summary, TYPED.table_names, HISTORY_WINDOW.months)
