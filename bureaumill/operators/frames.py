@@ -53,3 +53,16 @@ def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
 def row_digest(rows: DataFrame) -> Column:
     """The SHA-256 digest of all columns, which stands in for a row where null equals null."""
     return F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256))
+
+
+def flat_row_digest(rows: DataFrame) -> Column:
+    """A digest as exact as :func:`row_digest`, for rows of texts, numbers and dates.
+
+    The values are only joined, which spares escaping them and hashing their names. Boundaries and
+    nulls are marked with a NUL, so a row that holds one is written as JSON, which has none.
+    """
+    texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    values = (F.expr(f"coalesce(string(`{name}`), chr(0) || '-')") for name in rows.columns)
+    joined = F.concat_ws("\0,", F.lit(""), *values)
+    content = F.when(texts.contains("\0"), F.to_json(F.struct(*rows.columns))).otherwise(joined)
+    return F.unhex(F.sha2(content, 256))

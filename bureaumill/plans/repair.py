@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bureaumill.functions.wide import in_wide_select
 from bureaumill.layouts.profiles import get_profile
-from bureaumill.operators.frames import balanced, row_digest, small_frame
+from bureaumill.operators.frames import balanced, flat_row_digest, small_frame
 from bureaumill.operators.window import MonthWindow
 from bureaumill.plans.changes import build_current
 from bureaumill.plans.summaries import for_every_table
@@ -63,8 +64,10 @@ def repair_tables(
 
 def _differences(stored: DataFrame, due: DataFrame) -> DataFrame:
     """One row per month. Only a digest of each row is shuffled."""
+    month = in_wide_select("file_month").alias("file_month")
+    digest = flat_row_digest(stored).alias("digest")
     stored, due = (
-        rows.select("file_month", row_digest(rows).alias("digest"), F.lit(sign).alias("sign"))
+        rows.select(month, digest, F.lit(sign).alias("sign"))
         for rows, sign in ((stored, 1), (due, -1))
     )
     return (

@@ -1,6 +1,9 @@
 """Repairing stored tables, and cutting glued reports apart before they are loaded."""
 
+from itertools import product
+
 from bureaumill.cli import main
+from bureaumill.operators.frames import flat_row_digest, small_frame
 from bureaumill.operators.pieces import report_pieces
 from bureaumill.plans.load import run_load
 from bureaumill.plans.repair import repair_tables
@@ -37,6 +40,16 @@ def test_repair_compares_content_and_writes_only_what_differs(spark, tmp_path, t
     assert files_under(target) == repaired_files
 
 
+def test_only_equal_rows_share_a_digest(spark):
+    # Made-up values that imitate the digest's own marks.
+    texts = [None, "", "a", "aa", "1", "-", "\0-", "\0,", "a\0,", "\0,a", '{"a":"\\u0000-"}']
+    values = list(product(texts, texts, [None, 1]))
+    rows = small_frame(spark, values * 2, "a string, b string, n bigint")
+    digests = [bytes(digest) for (digest,) in rows.select(flat_row_digest(rows)).collect()]
+    assert len(set(digests)) == len(values)
+    assert digests[: len(values)] == digests[len(values) :]
+
+
 def request(reference: str, balance: int) -> str:
     return record("FULL", {5: reference, 160: "SS", 190: "SO"}, 4) + trade(f"${balance}")
 
