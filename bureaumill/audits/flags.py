@@ -1,6 +1,6 @@
 """Following the flag lists of raw headers into the raw segment tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bureaumill.functions.months import file_month
@@ -10,6 +10,9 @@ from bureaumill.operators.reports import PARTNER
 from bureaumill.plans.summaries import match_flag, stored_rows
 from bureaumill.sources.warehouse import Warehouse
 
+# Flags that differ only in their code and in this many last digits are looked up together.
+_ENDING_DIGITS = 3
+
 
 def stored_flag_links(warehouse: Warehouse) -> DataFrame:
     """:func:`flag_links` for the raw tables under a target."""
@@ -29,22 +32,26 @@ def found_flags(warehouse: Warehouse) -> DataFrame:
         for name in warehouse.profile.tables
     )
     lists = warehouse.table(HEADER).read().select(*keys, F.inline(F.array(*families)))
-    flags = split_flag_list(F.col("flag_list"))
-    lists = lists.dropna(subset="n_records").withColumn("list_digest", F.sha2("flag_list", 256))
-    stored_flags = stored_rows(warehouse, list(warehouse.profile.tables), match_flag)
-    found = (
-        lists.select("list_digest", F.explode(flags).alias("match_flag"))
-        .join(stored_flags, "match_flag", "semi")
-        .groupBy("list_digest")
-        .agg(F.count_distinct("match_flag").alias("n_found"))
+    lists = lists.dropna(subset="n_records")
+    stored = (
+        stored_rows(warehouse, list(warehouse.profile.tables), match_flag)
+        .groupBy(_stem(F.col("match_flag")).alias("stem"))
+        .agg(F.collect_set("match_flag").alias("stored"))
     )
+    # A list's flags are numbered in a row, so nearly all lists have one stem and need one lookup.
+    flags = split_flag_list(F.col("flag_list"))
+    has_one_stem = F.size(F.array_distinct(F.transform(flags, _stem))) == 1
     # Empty lists are all alike, and would crowd one task of the join.
     is_empty = F.col("flag_list") == ""
+    at_once = (
+        lists.where(~is_empty & has_one_stem)
+        .withColumn("stem", _stem(flags[0]))
+        .join(stored, "stem", "left")
+        .select(*lists.columns, F.array_size(F.array_intersect("stored", flags)).alias("n_found"))
+    )
     return (
-        lists.where(~is_empty)
-        .join(found, "list_digest", "left")
+        at_once.unionByName(_found_one_by_one(lists.where(~has_one_stem), stored))
         .unionByName(lists.where(is_empty), allowMissingColumns=True)
-        .drop("list_digest")
         .fillna({"n_found": 0})
     )
 
@@ -88,3 +95,21 @@ def flag_links(header: DataFrame, stored_flags: DataFrame) -> DataFrame:
         F.sum("n_headers").alias("n_headers"),
         F.sum(all_dangling).alias("n_headers_all_dangling"),
     )
+
+
+def _stem(flag: Column) -> Column:
+    """A flag without its code and ending. However often a report repeats, few flags share it."""
+    return F.substring(flag, 3, F.length(flag) - 2 - _ENDING_DIGITS)
+
+
+def _found_one_by_one(lists: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``n_found`` to flag lists of any length, given the ``stored`` flags of each stem."""
+    lists, flag = lists.withColumn("list_digest", F.sha2("flag_list", 256)), F.col("flag")
+    found = (
+        lists.select("list_digest", F.explode(split_flag_list(F.col("flag_list"))).alias("flag"))
+        .withColumn("stem", _stem(flag))
+        .join(stored, "stem", "left")
+        .groupBy("list_digest")
+        .agg(F.count_distinct(F.when(F.array_contains("stored", flag), flag)).alias("n_found"))
+    )
+    return lists.join(found, "list_digest", "left").drop("list_digest")

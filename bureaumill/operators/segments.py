@@ -13,8 +13,8 @@ from bureaumill.layouts.tables import SegmentTable
 from bureaumill.operators.hits import hit_rows, segment_property, with_hits
 
 
-def segment_rows(hits: DataFrame, table: SegmentTable) -> DataFrame:
-    """The table's rows from hits of its codes. A ``match_flag`` of the hits is passed on."""
+def segment_rows(hits: DataFrame, table: SegmentTable, *keep: str) -> DataFrame:
+    """The table's rows from hits of its codes. A ``match_flag`` and ``keep`` are passed on."""
     code = F.col("segment_code")
     description = segment_property(code, "description", table.codes, table.segments)
     return hits.where(_is_kept(table)).select(
@@ -25,6 +25,7 @@ def segment_rows(hits: DataFrame, table: SegmentTable) -> DataFrame:
         "segment_code",
         description.alias("segment_description"),
         in_wide_select("order_in_segment").alias("order_in_segment"),
+        *keep,
     )
 
 

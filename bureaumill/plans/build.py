@@ -65,7 +65,10 @@ def build_tables(
             code = F.col("segment_code")
             family = segment_property(code, "family", profile.codes(), profile.segments)
             hits = by_month(parsed.hits().withColumn("family", family), "family")
-            staged = scratch.stage(hits.drop("file_month"), "family")
+            staged = scratch.stage(hits.drop("file_month"), "family").select("*", file_month())
+            if profile.keyed:
+                # Otherwise the write sorts the sliced rows, which take far more memory than hits.
+                staged = staged.sortWithinPartitions("file_month")
             tables = [profile.tables[name] for name in parsed.families]
             in_parallel(spark, lambda table: store(table.name, _own_rows(staged, table)), tables)
 
@@ -82,7 +85,7 @@ def build_tables(
         header = parsed.table(HEADER).coalesce(parsed.numbering.ranges)
         return prepare(HEADER, header.select("*", file_month()))
 
-    with scratch_space(spark) as scratch:
+    with scratch_space(spark, warehouse.text_compression) as scratch:
         parsed = ParsedReports(deliveries, profile, names, listed, scratch.stage)
         jobs = [store_segments, store_quarantine, prepare_header]
         *_, header_entry = in_parallel(spark, operator.call, jobs)
@@ -97,4 +100,4 @@ def are_months_mixed(source: DataFrame, profile: Profile, months: Sequence[str])
 
 def _own_rows(staged_hits: DataFrame, table: SegmentTable) -> DataFrame:
     own = (F.col("family") == table.family) & F.col("segment_code").isin(*table.codes)
-    return segment_rows(staged_hits.where(own), table).select("*", file_month())
+    return segment_rows(staged_hits.where(own), table, "file_month")

@@ -24,11 +24,15 @@ class Buckets:
         columns = ", ".join(self.columns)
         return f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {self.count} BUCKETS"
 
-    def write(self, rows: DataFrame, partition_by: str, path: str) -> None:
+    def write(
+        self, rows: DataFrame, partition_by: str, path: str, compression: str | None = None
+    ) -> None:
         """Write to a new path. A bucket gets one file per partition, or more if it is crowded."""
         numbered = rows.withColumn("_bucket", F.pmod(F.hash(*self.columns), F.lit(self.count)))
         writer = balanced(numbered, partition_by, "_bucket").drop("_bucket").write
         writer = writer.bucketBy(self.count, *self.columns).sortBy(*self.columns)
+        if compression:
+            writer = writer.option("compression", compression)
         name = f"{self.database}.write_{uuid.uuid4().hex}"
         try:
             writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=path)

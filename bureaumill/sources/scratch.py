@@ -47,10 +47,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """The intermediate tables of one job."""
+    """The intermediate tables of one job, in the session's ``compression`` unless one is given."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, compression: str | None = None):
         self.spark = spark
+        self.compression = compression
         self.folder = FreshFolder(spark, shared_folder(spark), "scratch-")
 
     def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -59,14 +60,15 @@ class Scratch:
         Unlike a checkpoint, the result can be read by column and partition, and has a known size.
         """
         path = FreshFolder(self.spark, self.folder.path, "stage-").path
-        rows.write.options(**_STAGE_OPTIONS).partitionBy(*partition_by).parquet(path)
+        writer = rows.write.options(**_STAGE_OPTIONS).partitionBy(*partition_by)
+        writer.parquet(path, compression=self.compression)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+def scratch_space(spark: SparkSession, compression: str | None = None) -> Iterator[Scratch]:
     """Room for tables that are needed only until the block ends."""
-    scratch = Scratch(spark)
+    scratch = Scratch(spark, compression)
     try:
         yield scratch
     finally:

@@ -135,7 +135,8 @@ class StoredTable:
     """A table under ``path`` with a declared schema and one text column to partition by.
 
     A column that the schema gains is null in older rows. ``on_change`` is called whenever this
-    object has recorded a step, and ``before_change`` may refuse one by raising.
+    object has recorded a step, and ``before_change`` may refuse one by raising. New files get the
+    session's ``compression`` unless one is given.
     """
 
     def __init__(
@@ -147,11 +148,13 @@ class StoredTable:
         on_change: Callable[[], None] | None = None,
         buckets: Buckets | None = None,
         before_change: Callable[[], None] | None = None,
+        compression: str | None = None,
     ):
         self._before_change, self._on_change = before_change, on_change
         self.spark = spark
         self.partition_by = partition_by
         self.buckets = buckets
+        self.compression = compression
         self.schema = StructType([*schema.fields, StructField(partition_by, StringType())])
         self._root = Folder(spark, path)
         self._manifest = Journal(spark, f"{self.path}/{MANIFEST}")
@@ -270,9 +273,10 @@ class StoredTable:
         # The prefix keeps Spark from taking an id of digits for a number.
         folder = FreshFolder(self.spark, f"{self.path}/{DATA}", "write_id=w")
         if self.buckets:
-            self.buckets.write(rows, self.partition_by, folder.uri())
+            self.buckets.write(rows, self.partition_by, folder.uri(), self.compression)
         else:
-            rows.write.partitionBy(self.partition_by).parquet(folder.path)
+            writer = rows.write.partitionBy(self.partition_by)
+            writer.parquet(folder.path, compression=self.compression)
         partitions = folder.list()
         if not partitions:
             folder.discard()

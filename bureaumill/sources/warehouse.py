@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bureaumill.concurrency import in_parallel
 from bureaumill.errors import ConflictError, RequestError
-from bureaumill.layouts.profiles import DORMANT, Profile
+from bureaumill.layouts.profiles import DORMANT, HEADER, Profile
 from bureaumill.layouts.typed import DORMANT_TABLE_NAMES
 from bureaumill.sources.buckets import Buckets
 from bureaumill.sources.files import Folder
@@ -55,6 +55,11 @@ class Warehouse:
         if database and (naming := Naming(database, f"{profile.name}_")) not in namings:
             self._add_naming(naming)
 
+    @property
+    def text_compression(self) -> str | None:
+        """A denser codec for raw loads, which stage their texts before storing them; else none."""
+        return "zstd" if self.profile.keyed else None
+
     def table(self, name: str) -> StoredTable:
         """One of the profile's tables, whether or not it has rows yet."""
         if name not in self._tables:
@@ -65,6 +70,7 @@ class Warehouse:
                 on_change=lambda: self._update_names(self._namings(), name),
                 buckets=self._buckets_of(name),
                 before_change=partial(self._refuse_if_outdated, name),
+                compression=self.text_compression if name == HEADER else None,
             )
         return self._tables[name]
 
