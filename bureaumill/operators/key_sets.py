@@ -20,19 +20,24 @@ class KeySet:
         self._keys = F.broadcast(keys) if self._are_few else keys
 
     def rows_in(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The rows that have one of the keys."""
-        return rows.join(self._keys, key == F.col("_key"), "semi")
+        """The rows that have one of the keys. Of many keys, a bitmap drops most others in place."""
+        suspects = rows if self._are_few else self._sifted(rows, key)[0]
+        return suspects.join(self._keys, key == F.col("_key"), "semi")
 
     def without(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows that have none of the keys. Of many keys, a bitmap clears most rows in place."""
         if self._are_few:
             return rows.join(self._keys, key == F.col("_key"), "left_anti")
-        hashes = self._keys.select(F.xxhash64("_key").alias("key_hash"))
-        hashed = rows.select(F.struct("*").alias("row"), F.xxhash64(key).alias("key_hash"))
-        marked = with_mark(hashed, hashes, self.count * _BITS_PER_KEY, "suspect")
-        suspects, others = (marked.where(side).select("row.*") for side in ("suspect", "!suspect"))
+        suspects, others = self._sifted(rows, key)
         cleared = suspects.join(self._keys, key == F.col("_key"), "left_anti")
         if "file_month" in rows.columns:
             # The join scatters its rows, which otherwise stay together by month.
             cleared = balanced(cleared, "file_month")
         return others.union(cleared)
+
+    def _sifted(self, rows: DataFrame, key: Column) -> list[DataFrame]:
+        """The rows that may have one of the keys, and those that can't."""
+        hashes = self._keys.select(F.xxhash64("_key").alias("key_hash"))
+        hashed = rows.select(F.struct("*").alias("row"), F.xxhash64(key).alias("key_hash"))
+        marked = with_mark(hashed, hashes, self.count * _BITS_PER_KEY, "suspect")
+        return [marked.where(side).select("row.*") for side in ("suspect", "!suspect")]

@@ -44,10 +44,12 @@ def purge_reports(
         applied = applications.where(F.col("applied_on") >= day)
         active = headers.where(~is_old).select(PARTNER).union(applied.select(PARTNER))
         old = headers.where(is_old).select(PARTNER, "file_month", _flag_lists().alias("lists"))
-        expired = scratch.stage(old.join(scratch.stage(active.distinct()), PARTNER, "left_anti"))
+        # The partners are settled first, so that the flag lists of active ones stay where they are.
+        inactive = KeySet(scratch.stage(old.select(PARTNER).dropna().subtract(active.distinct())))
+        of_inactive = inactive.rows_in(old, F.col(PARTNER))
+        expired = scratch.stage(of_inactive.union(old.where(F.isnull(PARTNER))).drop(PARTNER))
         if months := [month for (month,) in expired.select("file_month").distinct().collect()]:
             _remove_segments(warehouse, expired, months, step, scratch)
-            inactive = KeySet(scratch.stage(expired.select(PARTNER).dropna().distinct()))
             replaced = basis.folders_of(months)
             stored = table.read_folders(replaced).where(~is_old | F.isnotnull(PARTNER))
             kept = inactive.without(stored, F.when(is_old, F.col(PARTNER)))
@@ -70,13 +72,10 @@ def _remove_segments(
     flag = F.explode(split_flag_list(F.col("flags"))).alias("match_flag")
     flags = scratch.stage(lists.select(flag, "table_name"), "table_name")
     # Lists also name rejected hits, so only the tables can tell where there are rows to remove.
-    affected = (
-        stored_rows(warehouse, [*RAW.tables], match_flag)
-        .where(F.col("file_month").isin(months))
-        .join(flags, ["table_name", "match_flag"], "semi")
-        .groupBy("table_name")
-        .agg(F.collect_set("file_month"))
-    )
+    stored = stored_rows(warehouse, [*RAW.tables], match_flag)
+    key = F.concat("table_name", F.lit(" "), "match_flag")
+    listed = KeySet(flags.select(key)).rows_in(stored.where(F.col("file_month").isin(months)), key)
+    affected = listed.groupBy("table_name").agg(F.collect_set("file_month"))
 
     def rewrite(name: str, months: list[str]) -> None:
         table = warehouse.table(name)

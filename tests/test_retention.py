@@ -7,8 +7,11 @@ import pytest
 from bureaumill.cli import main
 from bureaumill.layouts.profiles import HEADER
 from bureaumill.plans.load import run_load
+from bureaumill.plans.retention import purge_reports
+from bureaumill.sources.inputs import read_table
 from tests.builders import address, delivery, header, inquiry, write_rows
 from tests.stops import files_under, stop_before_recording
+from tests.work import counted_work, without_size_guesses
 
 
 def report(number: str) -> str:
@@ -62,3 +65,19 @@ def test_a_stopped_purge_is_completed_and_touches_only_what_expires(
     purged_files = files_under(target)
     main(purge)
     assert files_under(target) == purged_files
+
+
+@pytest.mark.parametrize("max_keys", [0, 1000], ids=["bitmap", "broadcast"])
+def test_the_flags_of_kept_reports_are_not_shuffled(spark, tmp_path, target, monkeypatch, max_keys):
+    monkeypatch.setattr("bureaumill.operators.key_sets.MAX_BROADCAST_ROWS", max_keys)
+    session = without_size_guesses(spark)
+    rows = [delivery(f"{n}", header() + address() * 100, "2022-11-30", "P3") for n in range(50)]
+    rows.append(delivery("old", report("inactive"), "2022-11-30", "P1"))
+    source = write_rows(tmp_path / "source.parquet", "raw_reports", rows)
+    loans = write_rows(tmp_path / "loans.parquet", "loan_applications", APPLICATIONS)
+    applications = read_table(session, loans, "loan_applications")
+    load = run_load(session, source, target, 2022, 11, profile="raw", tables=["address"])
+    with counted_work(session) as work:
+        purge_reports(session, target, applications, date(2023, 1, 15))
+    assert [load.warehouse.read(name).count() for name in (HEADER, "address")] == [50, 5_000]
+    assert work["shuffled"] < 500
